@@ -16,6 +16,7 @@ from termtally.errors import OutputError
 from termtally.sources import storage
 
 FINISHED_MARKER = "_FINISHED"
+CURRENT = "current"
 VERSION_NAME = re.compile(r"v(\d{6,})")
 
 
@@ -74,16 +75,32 @@ class Output:
     def ensure(self, write: Callable[[str], object]) -> str:
         """The finished version, written now by ``write(folder)`` if there is none yet."""
         if self.latest() is None:
-            with self.publish() as folder:
+            with self.publish(overwrite=True) as folder:
                 write(folder)
         return self.current()
 
 
+def resolve(spark: SparkSession, path: str) -> str:
+    """The path with ``<output>/current`` replaced by that output's newest finished version."""
+    output, found, rest = f"{path}/".partition(f"/{CURRENT}/")
+    if not found or storage.exists(spark, f"{output}/{CURRENT}"):
+        return path
+    return f"{Output(spark, output).current()}/{rest}".rstrip("/")
+
+
+def recorded_settings(spark: SparkSession, folder: str) -> dict:
+    """The settings with which the resumable run in a folder was started."""
+    version = Output(spark, f"{folder}/settings").current()
+    return storage.read_json(spark, f"{version}/settings.json")
+
+
 def require_same_settings(spark: SparkSession, folder: str, settings: dict) -> None:
     """Record the settings of a resumable run, and refuse to resume it with other ones."""
-    record = Output(spark, f"{folder}/settings").ensure(
+    if not storage.exists(spark, f"{folder}/settings"):
+        Output(spark, folder).require_unused()
+    Output(spark, f"{folder}/settings").ensure(
         lambda version: storage.write_json(spark, f"{version}/settings.json", settings)
     )
-    recorded = storage.read_json(spark, f"{record}/settings.json")
+    recorded = recorded_settings(spark, folder)
     if recorded != settings:
         raise OutputError(f"{folder} was started with {recorded}, not {settings}")

@@ -22,6 +22,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require_absent(spark: SparkSession, *paths: str) -> None:
+    """Fail if any of the paths is taken."""
+    for path in paths:
+        if exists(spark, path):
+            raise OutputError(f"{path} already exists")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether there is a file at the path."""
     system, location = _locate(spark, path)
@@ -42,6 +49,13 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def folders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
+    """The sorted names of the subfolders that hold a file of the given name."""
+    system, location = _locate(spark, f"{folder}/*/{file_name}")
+    matches = system.globStatus(location) or []
+    return sorted(match.getPath().getParent().getName() for match in matches)
+
+
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """The path as a URI that means the same on every machine."""
     system, location = _locate(spark, path)

@@ -1,5 +1,8 @@
 """The standard tables of a data folder, each stored as ``<name>.parquet``."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 LABELLED_DOCS = "doc_id bigint, label string, content string"
@@ -53,3 +56,14 @@ def write_table(table: DataFrame, path: str, folders: tuple[str, ...] = ()) -> D
     rows = table.hint("rebalance", *folders) if folders else table
     rows.write.parquet(path, partitionBy=list(folders))
     return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
+
+
+def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write independent tables into subfolders at the same time, and reopen them."""
+    spark = next(iter(tables.values())).sparkSession
+    with ThreadPoolExecutor(len(tables)) as pool:
+        writes = {
+            name: pool.submit(inheritable_thread_target(spark)(write_table), rows, f"{folder}/{name}")
+            for name, rows in tables.items()
+        }
+    return {name: write.result() for name, write in writes.items()}
