@@ -59,7 +59,7 @@ def stream_class_volumes(
         set_aside.record(batch_id, batch.dropna(subset=["reason"]))
         timely = batch.where(F.col("reason").isNull()).select("doc_id", published_on, "content")
         classified = classify(with_tokens(timely), scorer).withColumn("n_docs", F.lit(1))
-        volumes.record(batch_id, _sum_volumes(classified))
+        volumes.record(batch_id, _sum_volumes(classified.dropna(subset=["predicted"])))
 
     stories = new_stories(spark, inbox, pace).withColumn("reason", reason)
     return start(stories, folder, process, pace)
