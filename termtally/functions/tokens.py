@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from termtally.functions.vectors import let
+
 
 def _no_tokens() -> Column:
     return F.array().cast("array<string>")
@@ -60,6 +62,25 @@ def with_marker(tokens: Column) -> Column:
     return F.concat(tokens, F.array(F.lit(None)))
 
 
+def term_repeats(tokens: Column) -> Column:
+    """Each distinct ``term`` of a document with its ``repeats``, found without a shuffle."""
+
+    def runs(ordered: Column) -> Column:
+        positions = F.sequence(F.lit(0), F.size(ordered))
+        changes = F.filter(positions, lambda i: ~F.get(ordered, i).eqNullSafe(F.get(ordered, i - 1)))
+        return let(
+            changes,
+            lambda edges: F.transform(
+                F.slice(edges, 2, F.size(edges)),
+                lambda end, k: F.struct(
+                    ordered[end - 1].alias("term"), (end - edges[k]).alias("repeats")
+                ),
+            ),
+        )
+
+    return let(F.sort_array(tokens), runs)
+
+
 def cut_at_hyphen(term: Column) -> Column:
     """The part of a term before its first hyphen."""
     return F.substring_index(term, "-", 1)

@@ -4,38 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtally.functions.scores import best_lane, micros, replace_lane
-from termtally.functions.tokens import with_marker
+from termtally.functions.tokens import term_repeats, with_marker
 from termtally.operators.counting import class_term_counts, labelled
-from termtally.operators.formulas import multinomial
+from termtally.operators.formulas import Weights
 from termtally.operators.joins import Lookup
 from termtally.operators.model import Model
 from termtally.operators.ranking import top_per_group
 from termtally.operators.reuse import materialize
-from termtally.operators.scoring import MARKER_HEAT, Scorer
-
-
-def _marked_tokens(docs: DataFrame) -> tuple[DataFrame, list[str]]:
-    """A row per token and one for the marker, and the columns that describe their document."""
-    sized = docs.withColumn("n_tokens", F.size("tokens").cast("bigint"))
-    carried = [column for column in sized.columns if column != "tokens"]
-    return sized.select(*carried, F.explode(with_marker(F.col("tokens"))).alias("term")), carried
-
-
-def _by_term(counts: DataFrame) -> Lookup:
-    return Lookup(counts, ["term"], F.when(F.col("term").isNull(), MARKER_HEAT).otherwise(F.col("n")))
+from termtally.operators.scoring import Scorer, marked_tokens, marker_first
 
 
 def lookup_term_counts(docs: DataFrame, model: Model) -> DataFrame:
     """Per document and class: the tokens that the class has seen, and the sum of their counts."""
-    counts = Model(model.scoring_counts(), model.class_stats).to_tally()
-    tokens, carried = _marked_tokens(docs.select("doc_id", "tokens"))
+    raw_counts = Weights(
+        model.class_stats.selectExpr("label", "0L AS bias", "0L AS slope"),
+        model.scoring_counts().selectExpr("label", "term", "n AS weight"),
+    )
+    cells = F.arrays_zip("labels", "hits", "scores")
     return (
-        labelled(_by_term(counts).join(tokens))
-        .groupBy(*carried, F.col("label").alias("candidate"))
-        .agg(
-            F.count("term").alias("n_hits"),
-            F.sum(F.when(F.col("term").isNull(), 0).otherwise(F.col("n"))).alias("count_sum"),
-        )
+        Scorer.of(raw_counts)
+        .score(docs.select("doc_id", "tokens"), count_hits=True)
+        .select("doc_id", "n_tokens", F.inline(cells).alias("candidate", "n_hits", "count_sum"))
         .select("doc_id", "candidate", "n_tokens", "n_hits", "count_sum")
     )
 
@@ -45,7 +34,8 @@ class Vocabulary:
 
     def __init__(self, counts: DataFrame):
         """``counts`` is a tally, or any table of ``term`` and ``n``."""
-        self._lookup = _by_term(materialize(counts.groupBy("term").agg(F.sum("n").alias("n"))))
+        terms = materialize(counts.groupBy("term").agg(F.sum("n").alias("n")))
+        self._lookup = Lookup(terms, ["term"], marker_first(F.col("n")))
 
     @classmethod
     def of_documents(cls, docs: DataFrame) -> "Vocabulary":
@@ -55,7 +45,7 @@ class Vocabulary:
 
     def count_unseen(self, docs: DataFrame) -> DataFrame:
         """Replace ``tokens`` by ``n_tokens`` and ``n_unseen``, those with an unknown term."""
-        tokens, carried = _marked_tokens(docs)
+        tokens, carried = marked_tokens(docs)
         unseen = F.count_if(F.col("term").isNotNull() & F.col("n").isNull())
         return self._lookup.join(tokens).groupBy(*carried).agg(unseen.alias("n_unseen"))
 
@@ -92,43 +82,41 @@ def unseen_term_rates(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def _contests(docs: DataFrame, scorer: Scorer) -> DataFrame:
-    """Each document's ``predicted`` class and ``runner_up``, if it has both."""
+    """Each document's ``predicted`` class, its ``runner_up``, and the gap of their slopes."""
     scores = F.col("scores")
     second = best_lane(replace_lane(scores, F.col("best"), F.lit(None).cast("double")))
-    pairs = scorer.score(docs).withColumn("best", best_lane(scores)).select(
-        "doc_id",
-        F.get("labels", "best").alias("predicted"),
-        F.get("labels", second).alias("runner_up"),
+    scored = scorer.score(docs).withColumn("best", best_lane(scores))
+    contests = materialize(
+        scored.select(
+            "doc_id",
+            F.get("labels", "best").alias("predicted"),
+            F.get("labels", second).alias("runner_up"),
+        )
+    )
+    slopes = scorer.candidates.select("label", "slope")
+    return (
+        contests.join(slopes.toDF("predicted", "first_slope"), "predicted")
+        .join(slopes.toDF("runner_up", "second_slope"), "runner_up")
+        .selectExpr("doc_id", "predicted", "runner_up", "first_slope - second_slope AS slope_gap")
     )
-    return materialize(pairs).dropna(subset=["runner_up"])
 
 
-def explain_predictions(docs: DataFrame, model: Model, k: int = 5) -> DataFrame:
+def explain_predictions(docs: DataFrame, scorer: Scorer, k: int = 5) -> DataFrame:
     """The ``k`` terms that most pushed each document toward its winner and off the runner-up.
 
     A term's ``weight`` is its occurrences times the difference of its two log likelihoods.
     Terms that push the other way, or not at all, are left out.
     """
     docs = docs.select("doc_id", "tokens")
-    weights = multinomial(model)
-    scorer = Scorer(weights)
-    contest = ["doc_id", "predicted", "runner_up"]
-    sides = (
-        docs.join(_contests(docs, scorer), "doc_id")
-        .select(*contest, F.explode_outer("tokens").alias("term"))
-        .dropna(subset=["term"])
-        .groupBy(*contest, "term")
-        .agg(F.count("*").alias("occurrences"))
-        .withColumn("label", F.explode(F.array("predicted", "runner_up")))
+    contests = _contests(docs, scorer)
+    terms = docs.join(contests, "doc_id").select(
+        *contests.columns, F.inline(term_repeats(F.col("tokens")))
     )
-    found = Lookup(weights.terms, ["label", "term"], F.col("weight")).join(sides)
-    sign = F.when(F.col("label") == F.col("predicted"), 1).otherwise(-1)
-    difference = F.sum(sign * (F.zeroifnull("weight") + F.col("slope")))
     pushes = (
-        found.join(scorer.candidates, "label")
-        .groupBy(*contest, "term", "occurrences")
-        .agg((F.col("occurrences") * difference).alias("weight"))
-        .where(micros(F.col("weight")) > 0)
+        scorer.weigh(terms, first="predicted", second="runner_up")
+        .withColumn("weight", F.expr("repeats * (first - second + slope_gap)"))
+        .withColumn("rounded", micros(F.col("weight")))
+        .where(F.col("rounded") > 0)
     )
-    top = top_per_group(pushes, ["doc_id"], [micros(F.col("weight")).desc(), F.col("term")], k)
+    top = top_per_group(pushes, ["doc_id"], [F.desc("rounded"), F.col("term")], k)
     return top.select("doc_id", "place", "predicted", "runner_up", "term", "weight")

@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from termtally.operators.reuse import materialize
+from termtally.session import smallest_heap
 
 BROADCAST_SETTING = "spark.termtally.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 256 << 20
+HEAP_TO_BROADCAST_RATIO = 16
 LABELS_PER_PAGE = 10_000
 HEAT_LEVELS_PER_DOUBLING = 16
 
 
 def broadcast_budget(spark: SparkSession) -> int:
-    """The most bytes of rows that one broadcast may hold."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """The most bytes of rows that one broadcast may hold: as set, or a small share of a heap."""
+    setting = spark.conf.get(BROADCAST_SETTING, None)
+    if setting is not None:
+        return int(setting)
+    return min(MAX_BROADCAST_BYTES, smallest_heap(spark) // HEAP_TO_BROADCAST_RATIO)
 
 
 def _row_bytes(table: DataFrame) -> Column:
@@ -100,8 +105,13 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
 
 def with_totals(rows: DataFrame, by: Sequence[str] = (), **totals: Column) -> DataFrame:
     """Add aggregates over each ``by`` group to its rows, without moving the group to one task."""
-    summary = rows.groupBy(*by).agg(*[value.alias(name) for name, value in totals.items()])
-    return attach(rows, summary, by)
+    values = [value.alias(name) for name, value in totals.items()]
+    if rows.isLocal() and not by:
+        # With constants added, a literal table is still one, and reading it takes no job.
+        summary = rows.coalesce(1).agg(*values)
+        found = zip(summary.schema, summary.collect()[0])
+        return rows.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in found})
+    return attach(rows, rows.groupBy(*by).agg(*values), by)
 
 
 def repeat_for(rows: DataFrame, name: str, values: Sequence) -> DataFrame:

@@ -18,8 +18,8 @@ from termtally.functions.vectors import constant_vector, vector_sum
 from termtally.operators.joins import Lookup
 from termtally.operators.model import Model, train
 from termtally.operators.ranking import index_labels
-from termtally.operators.reuse import materialize
-from termtally.operators.scoring import MARKER_HEAT
+from termtally.operators.reuse import cached, materialize
+from termtally.operators.scoring import marker_first
 
 
 def _occurrences(docs: DataFrame, *carried: str) -> DataFrame:
@@ -67,9 +67,8 @@ class Mixture:
         weights = counts.select(
             "term", F.when(is_marker, constant_vector(log_priors)).otherwise(gains).alias("weights")
         )
-        heat = F.when(is_marker, MARKER_HEAT).otherwise(F.array_max("weights"))
         sums = (
-            Lookup(weights, ["term"], heat)
+            Lookup(weights, ["term"], marker_first(F.array_max("weights")))
             .join(_occurrences(self.docs, "doc_id"))
             .groupBy("doc_id")
             .agg(vector_sum("weights", self.width).alias("sums"), F.count("term").alias("length"))
@@ -133,8 +132,9 @@ def em_with_unlabelled(
     mixture = Mixture(docs, width, n_terms, anchor, other_tokens)
 
     counts = anchor
-    for _ in range(n_iterations):
-        counts = mixture.maximize(_memberships(mixture.score(counts)))
+    with cached(docs):
+        for _ in range(n_iterations):
+            counts = mixture.maximize(_memberships(mixture.score(counts)))
 
     tally = (
         counts.unionByName(untouched)

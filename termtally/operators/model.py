@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termtally.functions.tokens import skip_first_token, with_marker
 from termtally.operators import counting
-from termtally.operators.joins import attach
+from termtally.operators.joins import with_totals
 from termtally.operators.reuse import materialize, pin
 
 
@@ -68,8 +68,14 @@ class Model:
         """The term counts in which tokens are looked up."""
         if not self.preset.cut_hyphens:
             return self.term_counts
-        collapsed = counting.collapse_hyphen_terms(self.term_counts, self.by)
-        return collapsed.select(*self.by, "label", "term", "n")
+        # A hyphenated term sorts after the plain term that it is cut to. Only those few need
+        # their text compared; between their winner and a plain term, a flag decides.
+        keys = [*self.by, "label", "term"]
+        has_hyphen = F.col("term").contains("-")
+        cut = counting.collapse_hyphen_terms(self.term_counts.where(has_hyphen), self.by)
+        plain = self.term_counts.where(~has_hyphen).select(*keys, "n", F.lit(False).alias("cut"))
+        rivals = plain.union(cut.select(*keys, "n", F.lit(True))).repartition("term")
+        return rivals.groupBy(*keys).agg(F.max_by("n", "cut").alias("n"))
 
 
 def train(docs: DataFrame, preset: Preset = DOCUMENTED, by: Sequence[str] = ()) -> Model:
@@ -100,7 +106,7 @@ def train_variants(docs: DataFrame, name: str, variants: Mapping[object, Column]
 def class_priors(doc_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``total_docs``, each class's unsmoothed share of them as ``prior``, and ``log_prior``."""
     prior = F.try_divide("n_docs", "total_docs")
-    with_total = attach(doc_counts, counting.total_docs(doc_counts, by), by)
+    with_total = with_totals(doc_counts, by, total_docs=F.sum("n_docs"))
     return with_total.withColumns({"prior": prior, "log_prior": F.log(prior)})
 
 

@@ -13,7 +13,7 @@ NEGLIGIBLE_POSTERIOR = 1e-12
 
 def scorer_for(model: Model) -> Scorer:
     """A scorer for the formula that the model was trained for."""
-    return Scorer(multinomial(model))
+    return Scorer.of(multinomial(model))
 
 
 def best_class(scored: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ Either way the vocabulary stays a distributed table, and the tokens of a documen
 in the task that read it unless they are too rare for the broadcast (see ``Lookup``).
 """
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from termtally.functions.tokens import with_marker
@@ -22,10 +23,21 @@ from termtally.operators.formulas import Weights
 from termtally.operators.joins import Lookup, attach
 from termtally.operators.reuse import literal_table, materialize, rows_if_small
 
-# Every document looks up its marker, so no term is needed more often.
 MARKER_HEAT = 1e100
 
 
+def marker_first(heat: Column) -> Column:
+    """A term's heat for a ``Lookup``, topped by the marker, which every document looks up."""
+    return F.when(F.col("term").isNull(), MARKER_HEAT).otherwise(heat)
+
+
+def marked_tokens(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """A ``term`` row per token and one for the marker, and the columns of their document."""
+    sized = docs.withColumn("n_tokens", F.size("tokens").cast("bigint"))
+    carried = [column for column in sized.columns if column != "tokens"]
+    return sized.select(*carried, F.explode(with_marker(F.col("tokens"))).alias("term")), carried
+
+
 def _entries(weights: Weights, classes: DataFrame) -> DataFrame:
     """All weights in one table: biases have a null term, and shared weights a null label."""
     biases = classes.select(*weights.by, "label", F.col("bias").alias("weight"))
@@ -35,68 +47,140 @@ def _entries(weights: Weights, classes: DataFrame) -> DataFrame:
     return entries.unionByName(weights.vocabulary, allowMissingColumns=True)
 
 
-class _PackedLayout:
+class Scorer(ABC):
+    """Weights, prepared once to score any number of batches of documents.
+
+    Attributes:
+        candidates: the classes that can win, with their ``bias`` and ``slope``.
+    """
+
+    def __init__(self, weights: Weights, candidates: DataFrame, table: DataFrame):
+        self.candidates = candidates
+        self._by = weights.by
+        self._length = "n_tokens" if weights.vocabulary is None else "n_known"
+        self._table = materialize(table)
+        self._lookups: dict[tuple[str, ...], Lookup] = {}
+
+    @staticmethod
+    def of(weights: Weights) -> "Scorer":
+        """A scorer in the layout that suits the number of classes."""
+        classes = rows_if_small(weights.classes)
+        if classes is None:
+            return _SparseScorer(weights)
+        models = defaultdict(list)
+        for row in sorted(classes, key=lambda row: row.label):
+            models[tuple(row[key] for key in weights.by)].append(row)
+        if any(len(rows) > MAX_LANES for rows in models.values()):
+            return _SparseScorer(weights)
+        return _PackedScorer(weights, models)
+
+    def _look_up(self, rows: DataFrame, *on: str) -> DataFrame:
+        if on not in self._lookups:
+            self._lookups[on] = Lookup(self._table, on, marker_first(F.col("heat")))
+        return self._lookups[on].join(rows)
+
+    def score(self, docs: DataFrame, count_hits: bool = False) -> DataFrame:
+        """Replace ``tokens`` by ``n_tokens``, the candidates' ``labels`` and their ``scores``.
+
+        A document's own ``label`` becomes ``actual``. Its other columns are carried along as
+        grouping keys, so they must identify it and should be short. A document that has the
+        ``by`` columns is scored by its own model; one that lacks them gets a row per model.
+        ``count_hits`` adds ``hits``, the number of tokens that each candidate has a weight for.
+        """
+        tokens, carried = marked_tokens(docs.withColumnRenamed("label", "actual"))
+        own_keys = [key for key in self._by if key in carried]
+        keys = carried + [key for key in self._by if key not in carried]
+        found = self._look_up(tokens, *own_keys, "term").where("heat IS NOT NULL OR term IS NULL")
+        score = f"total + coalesce(shared, 0) + {self._length} * slope"
+        return self._add_up(found, keys, count_hits).select(
+            *keys,
+            F.expr("coalesce(labels, array()) AS labels"),
+            F.expr(f"coalesce(zip_with(sums, slopes, (total, slope) -> {score}), array()) AS scores"),
+            *(["hits"] if count_hits else []),
+        )
+
+    @abstractmethod
+    def _add_up(self, found: DataFrame, keys: list[str], count_hits: bool) -> DataFrame:
+        """Per document: arrays ``labels``, ``slopes`` and ``sums``; ``shared`` and ``n_known``."""
+
+    @abstractmethod
+    def weigh(self, rows: DataFrame, **classes: str) -> DataFrame:
+        """For each ``name=column``, add the weight of the row's ``term`` in the class it names."""
+
+
+class _PackedScorer(Scorer):
     """One row per term, with a lane for each class."""
 
     def __init__(self, weights: Weights, models: dict[tuple, list[Row]]):
         spark, by = weights.classes.sparkSession, weights.by
-        self._by = by
-        self._width = max(map(len, models.values()), default=1)
         lanes = literal_table(
             spark,
             [(*row, lane) for rows in models.values() for lane, row in enumerate(rows)],
-            weights.classes.withColumn("lane", F.lit(0)).schema,
+            weights.classes.selectExpr("*", "0 AS lane").schema,
         )
-        self.classes = lanes.drop("lane")
-        as_arrays = [F.array("label").alias("labels"), F.array("slope").alias("slopes")]
-        self._lane_names = literal_table(
+        self._lanes = lanes.select(*by, "label", "lane")
+        self._width = max(map(len, models.values()), default=1)
+        self._legend = literal_table(
             spark,
             [
                 (*key, [row.label for row in rows], [row.slope for row in rows])
                 for key, rows in models.items()
             ],
-            lanes.select(*by, *as_arrays).schema,
+            lanes.selectExpr(*by, "array(label) AS labels", "array(slope) AS slopes").schema,
         )
         # Shuffling before the aggregation moves narrow rows instead of half-filled wide ones.
-        self.table = (
-            _entries(weights, self.classes)
-            .join(lanes.select(*by, "label", "lane"), [*by, "label"], "left")
-            .where(F.col("lane").isNotNull() | F.col("label").isNull())
+        table = (
+            _entries(weights, lanes)
+            .join(self._lanes, [*by, "label"], "left")
+            .where("lane IS NOT NULL OR label IS NULL")
             .repartition("term")
             .groupBy(*by, "term")
             .agg(
                 *pack_lanes("weight", self._width),
-                F.max(F.when(F.col("lane").isNull(), F.col("weight"))).alias("shared"),
-                F.sum(F.abs("weight")).alias("heat"),
+                F.expr("max(if(lane IS NULL, weight, NULL)) AS shared"),
+                F.expr("sum(abs(weight)) AS heat"),
             )
         )
-
-    def add_up(self, hits: DataFrame, keys: list[str]) -> DataFrame:
-        sums = hits.groupBy(*keys).agg(
-            per_lane(f"sum({PACKED_LANE})", self._width).alias("sums"),
+        super().__init__(weights, lanes.drop("lane"), table)
+
+    def _add_up(self, found: DataFrame, keys: list[str], count_hits: bool) -> DataFrame:
+        arrays = {"sums": f"sum({PACKED_LANE})"}
+        if count_hits:
+            arrays["hits"] = f"count({PACKED_LANE}, term)"
+        sums = found.groupBy(*keys).agg(
+            *[per_lane(lane, self._width).alias(name) for name, lane in arrays.items()],
             F.sum("shared").alias("shared"),
             F.count("shared").alias("n_known"),
         )
-        named = attach(sums, self._lane_names, self._by)
-        return named.withColumn("sums", F.slice("sums", 1, F.array_size("labels")))
+        in_use = {name: F.expr(f"slice({name}, 1, array_size(labels))") for name in arrays}
+        return attach(sums, self._legend, self._by).withColumns(in_use)
+
+    def weigh(self, rows: DataFrame, **classes: str) -> DataFrame:
+        found = self._look_up(rows, *self._by, "term")
+        weight = F.zeroifnull(F.expr(PACKED_LANE.format(lane="lane")))
+        for name, column in classes.items():
+            lanes = self._lanes.withColumnRenamed("label", column)
+            found = found.join(lanes, [*self._by, column], "left").withColumn(name, weight).drop("lane")
+        return found.select(*rows.columns, *classes)
 
 
-class _SparseLayout:
+class _SparseScorer(Scorer):
     """One row per class and term, for any number of classes."""
 
     def __init__(self, weights: Weights):
-        self._by = weights.by
-        self.classes = materialize(weights.classes)
-        self.table = _entries(weights, self.classes).withColumn("heat", F.abs("weight"))
+        candidates = materialize(weights.classes)
+        table = _entries(weights, candidates).withColumn("heat", F.abs("weight"))
+        super().__init__(weights, candidates, table)
 
-    def add_up(self, hits: DataFrame, keys: list[str]) -> DataFrame:
-        cells = hits.groupBy(*keys, "label").agg(
+    def _add_up(self, found: DataFrame, keys: list[str], count_hits: bool) -> DataFrame:
+        cells = found.groupBy(*keys, "label").agg(
             F.sum("weight").alias("total"), F.count("term").alias("n_hits")
         )
         is_shared = F.col("label").isNull()
-        cell = F.when(F.col("slope").isNotNull(), F.struct("label", "slope", "total"))
+        arrays = {"labels": "label", "slopes": "slope", "sums": "total", "hits": "n_hits"}
+        cell = F.when(F.col("slope").isNotNull(), F.struct(*arrays.values()))
         rows = (
-            cells.join(self.classes, [*self._by, "label"], "left")
+            cells.join(self.candidates, [*self._by, "label"], "left")
             .groupBy(*keys)
             .agg(
                 F.sort_array(F.collect_list(cell)).alias("cells"),
@@ -104,66 +188,10 @@ class _SparseLayout:
                 F.sum(F.when(is_shared, F.col("n_hits")).otherwise(0)).alias("n_known"),
             )
         )
-        fields = {"labels": "cells.label", "slopes": "cells.slope", "sums": "cells.total"}
-        return rows.withColumns({name: F.col(field) for name, field in fields.items()})
-
-
-def _choose_layout(weights: Weights) -> _PackedLayout | _SparseLayout:
-    classes = rows_if_small(weights.classes)
-    if classes is None:
-        return _SparseLayout(weights)
-    models = defaultdict(list)
-    for row in sorted(classes, key=lambda row: row.label):
-        models[tuple(row[key] for key in weights.by)].append(row)
-    if any(len(rows) > MAX_LANES for rows in models.values()):
-        return _SparseLayout(weights)
-    return _PackedLayout(weights, models)
-
-
-class Scorer:
-    """Weights, prepared once to score any number of batches of documents."""
-
-    def __init__(self, weights: Weights):
-        self._by = weights.by
-        self._length = "n_tokens" if weights.vocabulary is None else "n_known"
-        self._layout = _choose_layout(weights)
-        self._table = materialize(self._layout.table)
-        self._lookups: dict[tuple[str, ...], Lookup] = {}
-
-    @property
-    def candidates(self) -> DataFrame:
-        """The classes that can win, with their ``bias`` and ``slope``."""
-        return self._layout.classes
-
-    def _lookup(self, on: tuple[str, ...]) -> Lookup:
-        if on not in self._lookups:
-            heat = F.when(F.col("term").isNull(), MARKER_HEAT).otherwise(F.col("heat"))
-            self._lookups[on] = Lookup(self._table, on, heat)
-        return self._lookups[on]
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Replace ``tokens`` by ``n_tokens``, the candidates' ``labels`` and their ``scores``.
-
-        A document's own ``label`` becomes ``actual``. Its other columns are carried along as
-        grouping keys, so they must identify it and should be short. A document that has the
-        ``by`` columns is scored by its own model; one that lacks them gets a row per model.
-        """
-        docs = docs.withColumnRenamed("label", "actual").withColumn(
-            "n_tokens", F.size("tokens").cast("bigint")
-        )
-        carried = [column for column in docs.columns if column != "tokens"]
-        own_keys = [key for key in self._by if key in carried]
-        keys = carried + [key for key in self._by if key not in carried]
+        return rows.withColumns({name: F.col("cells")[field] for name, field in arrays.items()})
 
-        tokens = docs.select(*carried, F.explode(with_marker(F.col("tokens"))).alias("term"))
-        found = self._lookup((*own_keys, "term")).join(tokens)
-        hits = found.where(F.col("heat").isNotNull() | F.col("term").isNull())
-        scores = F.expr(
-            "zip_with(sums, slopes, (total, slope) -> "
-            f"total + coalesce(shared, 0) + {self._length} * slope)"
-        )
-        return self._layout.add_up(hits, keys).select(
-            *keys,
-            F.coalesce("labels", F.array()).alias("labels"),
-            F.coalesce(scores, F.array()).alias("scores"),
-        )
+    def weigh(self, rows: DataFrame, **classes: str) -> DataFrame:
+        for name, column in classes.items():
+            found = self._look_up(rows.withColumn("label", F.col(column)), *self._by, "label", "term")
+            rows = found.select(*rows.columns, F.zeroifnull("weight").alias(name))
+        return rows

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtally.functions.scores import margin
-from termtally.operators.counting import add_tallies, tally
+from termtally.operators.counting import add_tallies, labelled, tally
+from termtally.operators.formulas import multinomial
 from termtally.operators.model import Model
-from termtally.operators.prediction import best_class, scorer_for
+from termtally.operators.prediction import best_class
 from termtally.operators.reuse import materialize
+from termtally.operators.scoring import Scorer
 
 
 def self_train(
@@ -19,25 +21,19 @@ def self_train(
     leads by ``min_lead``. Only they are counted, and added to the model's counts. A pass that
     adopts nothing is the last.
     """
-    docs = unlabelled.select("doc_id", "tokens")
-    adoptions = docs.limit(0).select(
-        "doc_id",
-        F.lit(None).cast("bigint").alias("adopted_round"),
-        F.lit(None).cast("string").alias("adopted_label"),
+    waiting = unlabelled.select("doc_id", "tokens")
+    adoptions = waiting.limit(0).selectExpr(
+        "doc_id", "bigint(NULL) AS adopted_round", "string(NULL) AS adopted_label"
     )
     is_clear = F.coalesce(margin(F.col("scores")) >= min_lead, F.lit(True))
     for number in range(1, max_passes + 1):
-        waiting = docs.join(adoptions, "doc_id", "left_anti")
-        verdicts = best_class(scorer_for(model).score(waiting)).select(
-            "doc_id",
-            F.lit(number).cast("bigint").alias("adopted_round"),
-            F.when(is_clear, F.col("predicted")).alias("adopted_label"),
-        )
-        adopted = materialize(verdicts).dropna(subset=["adopted_label"])
-        if adopted.isEmpty():
+        scored = Scorer.of(multinomial(model).needed_for(waiting)).score(waiting)
+        label = F.when(is_clear, F.col("predicted")).alias("label")
+        judged = materialize(waiting.join(best_class(scored).select("doc_id", label), "doc_id"))
+        intake, waiting = labelled(judged), judged.where(F.col("label").isNull()).drop("label")
+        if intake.isEmpty():
             break
-        adoptions = adoptions.unionByName(adopted)
-        intake = docs.join(adopted, "doc_id").withColumnRenamed("adopted_label", "label")
+        adoptions = adoptions.union(intake.select("doc_id", F.lit(number), "label"))
         counts = add_tallies(model.to_tally(), tally(model.preset.training_view(intake)))
         model = Model.from_tally(materialize(counts), model.preset)
     return model, adoptions

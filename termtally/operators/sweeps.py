@@ -20,7 +20,7 @@ SWITCHES = ("drop_first", "cut_hyphens", "add_docs")
 
 
 def _predictions(test: DataFrame, variants: Weights) -> DataFrame:
-    return classify(test, Scorer(variants.needed_for(test)))
+    return classify(test, Scorer.of(variants.needed_for(test)))
 
 
 def _settings(test: DataFrame, **values: Sequence) -> DataFrame:

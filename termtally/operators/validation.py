@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from termtally.functions.dates import utc_date
 from termtally.functions.scores import lane_of, replace_lane
+from termtally.functions.tokens import term_repeats
 from termtally.operators import counting
 from termtally.operators.corpus import latest_reviews
 from termtally.operators.evaluation import class_outcomes, confusion_counts, is_correct
 from termtally.operators.formulas import multinomial
-from termtally.operators.joins import Lookup, candidate_classes, repeat_for
+from termtally.operators.joins import candidate_classes, repeat_for
 from termtally.operators.model import DOCUMENTED, Model, Preset, class_priors, train, train_variants
 from termtally.operators.prediction import best_class, classify, predict, scorer_for
 from termtally.operators.reuse import materialize, pin
@@ -51,22 +52,20 @@ def cross_validate(docs: DataFrame, n_folds: int) -> DataFrame:
     )
 
 
-def _own_class_without_document(docs: DataFrame, model: Model) -> DataFrame:
+def _own_class_without_document(docs: DataFrame, model: Model, scorer: Scorer) -> DataFrame:
     """Each document's ``own_score`` under its class's counts less its own, and ``total_docs``."""
-    terms = (
-        docs.select("doc_id", "label", F.explode_outer("tokens").alias("term"))
-        .groupBy("doc_id", "label", "term")
-        .agg(F.count("term").alias("own"))
+    terms = docs.select(
+        "doc_id", F.col("label").alias("actual"), F.inline_outer(term_repeats(F.col("tokens")))
     )
-    own, n = F.col("own"), F.col("n")
+    # A weight is ln(n + 1), so the scorer's table serves for the counts as well.
+    others = F.rint(F.exp("weight")) - 1 - F.col("repeats")
     evidence = (
-        Lookup(model.term_counts, ["label", "term"], n)
-        .join(terms)
-        .groupBy("doc_id", "label")
+        scorer.weigh(terms, weight="actual")
+        .groupBy("doc_id", F.col("actual").alias("label"))
         .agg(
-            F.sum(own).alias("length"),
-            F.count_if(n == own).alias("n_unique"),
-            F.zeroifnull(F.sum(own * F.log1p(n - own))).alias("gain"),
+            F.zeroifnull(F.sum("repeats")).alias("length"),
+            F.count_if(others == 0).alias("n_unique"),
+            F.zeroifnull(F.sum(F.col("repeats") * F.log(others + 1))).alias("gain"),
         )
     )
     tokens_left = F.col("n_tokens") - F.col("length")
@@ -88,7 +87,8 @@ def leave_one_out(docs: DataFrame) -> DataFrame:
     """
     docs = counting.labelled(docs)
     model = train(docs)
-    scored = scorer_for(model).score(docs).join(_own_class_without_document(docs, model), "doc_id")
+    scorer = scorer_for(model)
+    scored = scorer.score(docs).join(_own_class_without_document(docs, model, scorer), "doc_id")
     shifted = F.zip_with(
         "scores",
         F.array_repeat(-F.log1p(-1 / F.col("total_docs")), F.size("labels")),
@@ -151,7 +151,7 @@ def daily_test_then_train(docs: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     models = _daily_models(reviewed)
     outcomes = (
-        classify(reviewed.drop("known_from"), Scorer(multinomial(models)))
+        classify(reviewed.drop("known_from"), Scorer.of(multinomial(models)))
         .groupBy("day")
         .agg(F.count("*").alias("n_docs"), F.count_if(is_correct()).alias("n_correct"))
     )

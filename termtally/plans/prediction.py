@@ -49,20 +49,20 @@ def predict_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_shared_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test document's best class with textbook smoothing, which ignores unknown tokens."""
     data = DataFolder(spark, data_dir)
-    return prediction.classify(data.held_out(), Scorer(formulas.shared_vocabulary(data.model())))
+    return prediction.classify(data.held_out(), Scorer.of(formulas.shared_vocabulary(data.model())))
 
 
 def predict_complement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test document's best class by the complement formula, suited to uneven classes."""
     data = DataFolder(spark, data_dir)
-    return prediction.classify(data.held_out(), Scorer(formulas.complement(data.model())))
+    return prediction.classify(data.held_out(), Scorer.of(formulas.complement(data.model())))
 
 
 def predict_bernoulli(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test document's best class by the terms it has and lacks, suited to short texts."""
     data = DataFolder(spark, data_dir)
     weights = formulas.bernoulli(train(with_distinct_tokens(data.training())))
-    return prediction.classify(with_distinct_tokens(data.held_out()), Scorer(weights))
+    return prediction.classify(with_distinct_tokens(data.held_out()), Scorer.of(weights))
 
 
 def candidate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def route_by_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five terms that most favoured each test document's winner over its runner-up."""
     data = DataFolder(spark, data_dir)
-    return explanation.explain_predictions(data.held_out(), data.model())
+    return explanation.explain_predictions(data.held_out(), data.scorer())
 
 
 def classify_by_each_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
