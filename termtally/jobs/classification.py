@@ -15,6 +15,7 @@ from termtally.sources.models import holds_model, load_model
 from termtally.sources.outputs import Output, resolve
 from termtally.sources.tables import write_table, write_tables
 from termtally.sources.text_files import read_model_lines
+from termtally.streaming.training import holds_live_model, live_model
 
 DEFAULT_CONFIDENCE = 0.9
 REVIEW_FOLDER = "any"
@@ -31,12 +32,14 @@ class OpenedModel:
 def open_model(
     spark: SparkSession, location: str, strict: bool = False, max_digits: int = NARROW_DIGITS
 ) -> OpenedModel:
-    """Load a model saved as tables, or else as text, which is scored as ``compat``.
+    """Load a model saved as tables, kept by a stream, or written as text (scored as ``compat``).
 
     Malformed text lines are set aside as ``quarantine``, or stop the job if ``strict``.
     """
     if holds_model(spark, location):
         return OpenedModel(load_model(spark, location), {})
+    if holds_live_model(spark, location):
+        return OpenedModel(live_model(spark, location), {})
     lines = read_model_lines(spark, resolve(spark, location))
     parsed = text_models.parse_model_lines(lines, max_digits)
     if strict:

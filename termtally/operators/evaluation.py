@@ -98,19 +98,25 @@ def summary_metrics(metrics: DataFrame) -> DataFrame:
 def confusion_report(counts: DataFrame, labels: Sequence[str]) -> DataFrame:
     """A row per ``actual`` class and a column per predicted class, for the chosen classes."""
     blanks = literal_table(counts.sparkSession, [(label,) for label in labels], "actual string")
-    cells = [
-        F.sum(F.when(F.col("predicted") == label, F.col("n")).otherwise(0)).alias(label)
-        for label in labels
-    ]
     chosen = counts.where(F.col("actual").isin(*labels))
-    return chosen.unionByName(blanks, allowMissingColumns=True).groupBy("actual").agg(*cells)
+    predicted = F.col("predicted")
+    cells = [F.sum(F.when(predicted == label, F.col("n")).otherwise(0)) for label in labels]
+    rows = chosen.unionByName(blanks, allowMissingColumns=True).groupBy("actual").agg(*cells)
+    return _laid_out(rows, labels, labels)
 
 
 def metrics_report(metrics: DataFrame, labels: Sequence[str]) -> DataFrame:
     """A row per ``metric``, a column per chosen class, and their unweighted mean ``macro``."""
     chosen = metrics.where(F.col("label").isin(*labels))
     value = F.col("value")
-    cells = [F.max(F.when(F.col("label") == label, value)).alias(label) for label in labels]
-    macro = F.when(F.count(value) == len(labels), F.avg(value)).alias("macro")
+    cells = [F.max(F.when(F.col("label") == label, value)) for label in labels]
+    macro = F.when(F.count(value) == len(labels), F.avg(value))
     values = chosen.unpivot("label", list(METRICS), "metric", "value")
-    return values.groupBy("metric").agg(*cells, macro)
+    return _laid_out(values.groupBy("metric").agg(*cells, macro), METRICS, [*labels, "macro"])
+
+
+def _laid_out(rows: DataFrame, row_names: Sequence[str], column_names: Sequence[str]) -> DataFrame:
+    """Order a report's few rows, and only then name its columns: a label can be any text."""
+    heading = rows.columns[0]
+    position = F.array_position(F.lit(list(row_names)), F.col(heading))
+    return rows.coalesce(1).sortWithinPartitions(position).toDF(heading, *column_names)

@@ -8,8 +8,7 @@ from termtally.jobs import corpus as jobs
 from termtally.operators import corpus, splitting
 from termtally.operators.model import COMPAT
 from termtally.plans.data_folder import DataFolder
-from termtally.sources.corpus import list_corpus, open_corpus
-from termtally.sources.tables import write_table
+from termtally.sources import corpus as sources
 
 
 def _as_tree(data: DataFolder) -> str:
@@ -20,7 +19,7 @@ def _as_tree(data: DataFolder) -> str:
 
 
 def _listed_from_tree(data: DataFolder) -> DataFrame:
-    return open_corpus(data.spark, _as_tree(data), data.table("class_list")).read()
+    return sources.open_corpus(data.spark, _as_tree(data), data.table("class_list")).read()
 
 
 def split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's role and class, and whether that class is listed, from its path alone."""
     data = DataFolder(spark, data_dir)
-    files = list_corpus(spark, data.table("corpus_files"))
+    files = sources.list_corpus(spark, data.table("corpus_files"))
     return corpus.manifest(files, data.table("class_list"))
 
 
@@ -94,10 +93,10 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That split stored under ``split=`` and ``label=`` folders, and read back."""
+    """That split stored in a folder per side and class, and read back."""
     data = DataFolder(spark, data_dir)
     split = splitting.stratified_split(data.table("train_docs"))
-    return write_table(split, data.output("split"), ("split", "label"))
+    return sources.write_split(split, data.output("split"))
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:

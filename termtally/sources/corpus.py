@@ -12,7 +12,7 @@ from termtally.operators.corpus import CLASS_KEY, documents_among, select_classe
 from termtally.operators.reuse import literal_table, materialize
 from termtally.sources import storage, trees
 from termtally.sources.outputs import resolve
-from termtally.sources.tables import spread
+from termtally.sources.tables import spread, write_table
 
 Source = str | DataFrame
 Classes = DataFrame | Sequence[str]
@@ -160,3 +160,12 @@ def read_documents(
     if not isinstance(source, DataFrame):
         table = spread(table, "doc_id")
     return table if labels is None else select_classes(table, labels)
+
+
+def write_split(docs: DataFrame, path: str) -> DataFrame:
+    """Store split documents under ``split=/class=`` folders, and reopen them.
+
+    The label stays in the files as well, because a folder cannot be named by the empty text.
+    """
+    placed = docs.withColumn("class", F.col("label"))
+    return write_table(placed, path, ("split", "class")).drop("class")

@@ -10,6 +10,7 @@ from termtally.operators.corpus import with_tokens
 from termtally.operators.counting import add_tallies, tally
 from termtally.operators.model import DOCUMENTED, Model, Preset
 from termtally.operators.reuse import cached
+from termtally.sources import storage
 from termtally.sources.outputs import recorded_settings, require_same_settings
 from termtally.sources.tables import SCHEMAS
 from termtally.streaming.arrivals import Pace, arriving, start
@@ -26,6 +27,11 @@ def _tally(docs: DataFrame, preset: Preset) -> DataFrame:
     return tally(preset.training_view(with_tokens(docs)))
 
 
+def holds_live_model(spark: SparkSession, folder: str) -> bool:
+    """Whether one of the streams of this module keeps its model in a folder."""
+    return storage.exists(spark, _counts(spark, folder).folder)
+
+
 def live_model(spark: SparkSession, folder: str) -> Model:
     """The model as of the last finished batch. Counts that fell to zero are gone."""
     preset = Preset(**recorded_settings(spark, folder))
@@ -71,8 +77,8 @@ def stream_model_upkeep(
     def process(batch: DataFrame, batch_id: int) -> None:
         applied = edits.read(before=batch_id)
         quarantine.record(batch_id, changes.rejected_changes(batch))
-        edits.record(batch_id, fresh := changes.fresh_edits(batch, applied))
-        with cached(fresh):
+        with cached(changes.fresh_edits(batch, applied)) as fresh:
+            edits.record(batch_id, fresh)
             counts.record(batch_id, changes.tally_of_edits(base, applied, fresh, preset))
 
     return start(arriving(spark, inbox, CHANGES, pace), folder, process, pace)

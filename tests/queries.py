@@ -1,29 +1,16 @@
-"""Finding the ready-made queries and the SQL that lies beside them."""
+"""The ready-made queries and the SQL that lies beside them."""
 
-import importlib
-import inspect
-import pkgutil
+from importlib import import_module
+from importlib.util import find_spec
 
-from termtally import plans
+from termtally.plans.catalog import all_queries
 
-_MODULES = {
-    info.name: importlib.import_module(f"{plans.__name__}.{info.name}")
-    for info in pkgutil.iter_modules(plans.__path__)
-}
-
-QUERIES = {
-    name: function
-    for module in _MODULES.values()
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+QUERIES = all_queries()
 
 
 def _sql_of(name: str) -> str | None:
-    module = _MODULES.get(f"{QUERIES[name].__module__.rpartition('.')[2]}_sql")
-    return getattr(module, name.upper(), None)
+    module = f"{QUERIES[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
 SQL = {name: sql for name in QUERIES if (sql := _sql_of(name))}
