@@ -32,8 +32,10 @@ def _parsed_lines(spark: SparkSession, source: Source, strict: bool, max_digits:
     lines = open_table(spark, source)
     if lines is None:
         location = resolve(spark, source)
-        if any(storage.exists(spark, path) for path in text_files.model_paths(location).values()):
-            lines = text_files.read_model_lines(spark, location)
+        paths = text_files.model_paths(location)
+        present = {name: path for name, path in paths.items() if storage.exists(spark, path)}
+        if present:
+            lines = text_files.read_model_lines(spark, present)
         else:
             lines = text_files.read_model_collection(spark, location)
     if "model_id" not in lines.columns:

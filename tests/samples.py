@@ -6,8 +6,6 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from termtally.operators.reuse import literal_table
 from termtally.sources.tables import SCHEMAS
@@ -27,6 +25,13 @@ ODD_TERMS = [
 ]
 ODD_LABELS = ["ASKEV", "BRUVIA", "askev", "NOR-TH", "01", "1", "B c+d", "Å=%20", "A!"]
 
+ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
 
 def documents(spark, rows):
     """Documents from ``(doc_id, label, text)``, where the text is words or a list of tokens."""
@@ -44,6 +49,34 @@ def at(day: float) -> datetime:
     return datetime(2024, 3, 1, tzinfo=timezone.utc) + timedelta(days=day)
 
 
+BASE_DOCS = [(1, "a", "x\ny"), (2, "gone", "x\nz"), (3, "b", "y\ny"), (4, "b", ""), (5, "a", "x\nv")]
+CHANGE_BATCHES = [
+    [
+        (10, 1, "put", "a", "same\ninstant", at(5)),
+        (11, 1, "put", "b", "x\nrelabelled", at(5)),
+        (12, 2, "delete", None, None, at(5)),
+        (13, 3, "delete", None, None, at(5)),
+        (14, 4, "PUT", "a", "unknown\nop", at(5)),
+        (15, 6, "put", "a", "first\ndraft", at(5)),
+    ],
+    [
+        (20, 1, "put", "a", "too\nlate", at(4)),
+        (21, 2, "put", "gone", "too\nlate", at(4)),
+        (22, 3, "put", "a", "back\nagain", at(6)),
+        (23, 5, "put", None, "x\nv", at(6)),
+        (24, 6, "put", "new", "x\ny", at(6)),
+        (25, 99, "delete", None, None, at(6)),
+    ],
+]
+EDITED_DOCS = [
+    (1, "b", "x\nrelabelled"),
+    (3, "a", "back\nagain"),
+    (4, "b", ""),
+    (5, None, "x\nv"),
+    (6, "new", "x\ny"),
+]
+
+
 def story(rng: random.Random, label: str | None, focus: float = 0.4) -> list[str]:
     """Tokens of which a share of about ``focus`` are typical of the label."""
 
@@ -73,7 +106,8 @@ def write_files(root: Path, files: dict[str, str | bytes]) -> str:
 
 def write_rows(path: Path, name: str, rows) -> None:
     """Write rows as one Parquet file in the schema of a standard table."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    fields = [field.split() for field in SCHEMAS[name].split(",")]
+    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
     path.parent.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row)) for row in rows]
     pq.write_table(pa.Table.from_pylist(records, schema), path)
