@@ -66,17 +66,18 @@ def term_repeats(tokens: Column) -> Column:
     """Each distinct ``term`` of a document with its ``repeats``, found without a shuffle."""
 
     def runs(ordered: Column) -> Column:
-        positions = F.sequence(F.lit(0), F.size(ordered))
-        changes = F.filter(positions, lambda i: ~F.get(ordered, i).eqNullSafe(F.get(ordered, i - 1)))
-        return let(
-            changes,
-            lambda edges: F.transform(
+        def is_edge(i: Column) -> Column:
+            return ~F.get(ordered, i).eqNullSafe(F.get(ordered, i - 1))
+
+        def between(edges: Column) -> Column:
+            return F.transform(
                 F.slice(edges, 2, F.size(edges)),
                 lambda end, k: F.struct(
                     ordered[end - 1].alias("term"), (end - edges[k]).alias("repeats")
                 ),
-            ),
-        )
+            )
+
+        return let(F.filter(F.sequence(F.lit(0), F.size(ordered)), is_edge), between)
 
     return let(F.sort_array(tokens), runs)
 

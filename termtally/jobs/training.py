@@ -57,7 +57,7 @@ def train_model(
     if table is not None:
         require_unique_ids(read_documents(spark, table))
     docs = with_tokens(read_documents(spark, source, classes, taxonomy))
-    scope = {} if classes is None else {"classes": label_table(spark, classes)}
+    scope = {} if classes is None else {"classes": label_table(spark, classes, taxonomy)}
     save_model(train(docs, preset), folder, overwrite, scope)
     return load_model(spark, folder)
 

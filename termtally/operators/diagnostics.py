@@ -130,10 +130,10 @@ def precision_recall_by_threshold(
 
 def calibration_bins(scored: DataFrame, n_bins: int = 10) -> DataFrame:
     """Stated confidence against real accuracy, in equal bands of confidence."""
-    band = F.least(F.floor(micros(F.col("confidence")) * n_bins / MICROS_PER_UNIT), F.lit(n_bins - 1))
+    band = F.floor(micros(F.col("confidence")) * n_bins / MICROS_PER_UNIT)
     return (
         with_confidence(scored.where(F.size("labels") > 0))
-        .groupBy(band.alias("bin"))
+        .groupBy(F.least(band, F.lit(n_bins - 1)).alias("bin"))
         .agg(
             F.count("*").alias("n_docs"),
             F.avg("confidence").alias("mean_confidence"),

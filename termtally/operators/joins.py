@@ -98,7 +98,7 @@ class Lookup:
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of a summary that has one row per ``by``, or one row in all."""
     if by:
-        return rows.join(summary, list(by), "left")
+        return rows.join(F.broadcast(summary) if summary.isLocal() else summary, list(by), "left")
     values = summary.select(F.struct("*")).scalar()
     return rows.withColumn("_summary", values).select(*rows.columns, "_summary.*")
 
@@ -106,12 +106,14 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
 def with_totals(rows: DataFrame, by: Sequence[str] = (), **totals: Column) -> DataFrame:
     """Add aggregates over each ``by`` group to its rows, without moving the group to one task."""
     values = [value.alias(name) for name, value in totals.items()]
-    if rows.isLocal() and not by:
-        # With constants added, a literal table is still one, and reading it takes no job.
-        summary = rows.coalesce(1).agg(*values)
-        found = zip(summary.schema, summary.collect()[0])
-        return rows.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in found})
-    return attach(rows, rows.groupBy(*by).agg(*values), by)
+    if not rows.isLocal():
+        return attach(rows, rows.groupBy(*by).agg(*values), by)
+    # A literal table is small: it needs no shuffle, and with constants added it is still one.
+    summary = rows.coalesce(1).groupBy(*by).agg(*values)
+    if by:
+        return attach(rows.coalesce(1), F.broadcast(summary), by)
+    found = zip(summary.schema, summary.collect()[0])
+    return rows.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in found})
 
 
 def repeat_for(rows: DataFrame, name: str, values: Sequence) -> DataFrame:

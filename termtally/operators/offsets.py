@@ -70,10 +70,9 @@ class _Search:
 
     def best_of(self, trials: list[list[int]]) -> _Standing:
         """Measure several sets of offsets in one pass."""
+        each_trial = F.posexplode(constant_vector(trials, "array<bigint>"))
         outcomes = (
-            self._docs.select(
-                "*", F.posexplode(constant_vector(trials, "array<bigint>")).alias("trial", "offsets")
-            )
+            self._docs.select("*", each_trial.alias("trial", "offsets"))
             .withColumn("winner", F.array_min(_shifted(F.col("offsets")))["lane"])
             .groupBy("trial", "winner")
             .agg(F.count_if(F.col("winner") == F.col("own")), F.count("*"))
@@ -94,9 +93,10 @@ class _Search:
 
     def _handovers(self, offsets: list[int]) -> DataFrame:
         """Documents that pass from ``loser`` to ``taker`` once ``mover`` shifts by ``step``."""
-        ranked = self._docs.withColumn("rivals", F.sort_array(_shifted(constant_vector(offsets, "bigint"))))
-        pairs = ranked.select(
-            "own", F.col("rivals")[0].alias("first"), F.posexplode_outer("rivals").alias("place", "rival")
+        current = constant_vector(offsets, "bigint")
+        ranked = self._docs.withColumn("rivals", F.sort_array(_shifted(current)))
+        pairs = ranked.selectExpr(
+            "own", "rivals[0] AS first", "posexplode_outer(rivals) AS (place, rival)"
         ).where(F.col("place") > 0)
         first, rival = F.col("first"), F.col("rival")
         wins_ties = (rival["lane"] < first["lane"]).cast("int")
@@ -114,11 +114,12 @@ class _Search:
         # Any rival can take a document by rising. When the winner sinks, only the next one does.
         step = F.col("step")
         mover = F.when(step > 0, F.col("taker")).when(F.col("is_next"), F.col("loser"))
-        moved_to = constant_vector(offsets, "bigint")[F.col("mover")] + step
+        steps = F.sequence(F.lit(-2 * self._limit), F.lit(2 * self._limit))
+        in_range = F.abs(current[F.col("mover")] + step) <= self._limit
         return (
-            counted.withColumn("step", F.explode(F.sequence(F.lit(-2 * self._limit), F.lit(2 * self._limit))))
+            counted.withColumn("step", F.explode(steps))
             .withColumn("mover", mover)
-            .where((F.abs(step) >= F.col("least_step")) & (F.abs(moved_to) <= self._limit))
+            .where((F.abs(step) >= F.col("least_step")) & in_range)
         )
 
     def promising_moves(self, now: _Standing, min_gain: float) -> list[tuple[int, int]]:

@@ -92,10 +92,11 @@ class Scorer(ABC):
         keys = carried + [key for key in self._by if key not in carried]
         found = self._look_up(tokens, *own_keys, "term").where("heat IS NOT NULL OR term IS NULL")
         score = f"total + coalesce(shared, 0) + {self._length} * slope"
+        scores = f"zip_with(sums, slopes, (total, slope) -> {score})"
         return self._add_up(found, keys, count_hits).select(
             *keys,
             F.expr("coalesce(labels, array()) AS labels"),
-            F.expr(f"coalesce(zip_with(sums, slopes, (total, slope) -> {score}), array()) AS scores"),
+            F.expr(f"coalesce({scores}, array()) AS scores"),
             *(["hits"] if count_hits else []),
         )
 
@@ -118,7 +119,7 @@ class _PackedScorer(Scorer):
             [(*row, lane) for rows in models.values() for lane, row in enumerate(rows)],
             weights.classes.selectExpr("*", "0 AS lane").schema,
         )
-        self._lanes = lanes.select(*by, "label", "lane")
+        self._lanes = F.broadcast(lanes.select(*by, "label", "lane"))
         self._width = max(map(len, models.values()), default=1)
         self._legend = literal_table(
             spark,
@@ -160,7 +161,8 @@ class _PackedScorer(Scorer):
         weight = F.zeroifnull(F.expr(PACKED_LANE.format(lane="lane")))
         for name, column in classes.items():
             lanes = self._lanes.withColumnRenamed("label", column)
-            found = found.join(lanes, [*self._by, column], "left").withColumn(name, weight).drop("lane")
+            with_lane = found.join(lanes, [*self._by, column], "left")
+            found = with_lane.withColumn(name, weight).drop("lane")
         return found.select(*rows.columns, *classes)
 
 
@@ -192,6 +194,7 @@ class _SparseScorer(Scorer):
 
     def weigh(self, rows: DataFrame, **classes: str) -> DataFrame:
         for name, column in classes.items():
-            found = self._look_up(rows.withColumn("label", F.col(column)), *self._by, "label", "term")
+            wanted = rows.withColumn("label", F.col(column))
+            found = self._look_up(wanted, *self._by, "label", "term")
             rows = found.select(*rows.columns, F.zeroifnull("weight").alias(name))
         return rows

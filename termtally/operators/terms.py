@@ -29,8 +29,8 @@ def select_terms_chi_square(docs: DataFrame, k: int = 100) -> DataFrame:
 
     # The determinant of the 2 x 2 table of class against term. Its products outgrow 64 bits.
     excess = exact("n") * exact("total_docs") - exact("n_all") * exact("n_docs")
-    total = F.col("total_docs").cast("double")
-    margins = F.col("n_all") * (total - F.col("n_all")) * F.col("n_docs") * (total - F.col("n_docs"))
+    total, with_term, in_class = F.col("total_docs").cast("double"), F.col("n_all"), F.col("n_docs")
+    margins = with_term * (total - with_term) * in_class * (total - in_class)
     tied = pairs.withColumn("excess", excess.cast("double")).where(F.col("excess") > 0)
     chi2 = (total * F.pow("excess", 2) / margins).alias("chi2")
     return _top_terms(tied.select("label", "term", F.col("n").alias("n_docs"), chi2), "chi2", k)

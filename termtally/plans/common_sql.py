@@ -68,8 +68,8 @@ INPUTS = f"""
     listed_corpus AS (SELECT * FROM corpus SEMI JOIN class_list USING (taxonomy, label)),
     reviews AS (
         SELECT * FROM doc_reviews
-        QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY reviewed_at DESC, review_id DESC) = 1
-            AND label IS NOT NULL),
+        QUALIFY label IS NOT NULL AND row_number() OVER (
+            PARTITION BY doc_id ORDER BY reviewed_at DESC, review_id DESC) = 1),
     edits AS (
         SELECT * FROM train_changes WHERE op IN ('put', 'delete')
         QUALIFY row_number() OVER (
@@ -166,7 +166,9 @@ def documented(source: str = "test") -> str:
     return f"{counted()}, {DOCUMENTED}, {scored(source)}"
 
 
-def measured(classes: str = "SELECT v, label FROM stats UNION SELECT v, actual FROM scoring") -> str:
+def measured(
+    classes: str = "SELECT v, label FROM stats UNION SELECT v, actual FROM scoring",
+) -> str:
     """Steps ``metrics`` and ``macro``, from the ``predictions`` for some classes."""
     return f"""
     outcomes AS (

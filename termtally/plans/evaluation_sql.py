@@ -78,8 +78,9 @@ CLASS_METRICS = statement(
 
 MACRO_METRICS = statement(
     documented("labelled_test"),
-    measured("""
-        SELECT v, actual AS label FROM predictions INTERSECT SELECT v, predicted FROM predictions"""),
+    measured(
+        "SELECT v, actual AS label FROM predictions INTERSECT SELECT v, predicted FROM predictions"
+    ),
     "SELECT max(COLUMNS(* EXCLUDE (v))) FROM macro",
 )
 

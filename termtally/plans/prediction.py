@@ -13,6 +13,7 @@ from termtally.operators.scoring import Scorer
 from termtally.operators.splitting import stratified_split
 from termtally.operators.validation import hold_out
 from termtally.plans.data_folder import DataFolder
+from termtally.session import together
 
 
 def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +133,6 @@ def compare_saved_and_retrained(spark: SparkSession, data_dir: str) -> DataFrame
     def winners(scorer: Scorer, name: str) -> DataFrame:
         return prediction.classify(stories, scorer).select("doc_id", F.col("predicted").alias(name))
 
-    moves = winners(data.saved_scorer(), "old_class").join(
-        winners(data.scorer(), "new_class"), "doc_id"
-    )
+    old, new = together(spark, data.saved_scorer, data.scorer)
+    moves = winners(old, "old_class").join(winners(new, "new_class"), "doc_id")
     return moves.dropna().groupBy("old_class", "new_class").agg(F.count("*").alias("n_docs"))

@@ -60,6 +60,7 @@ def read_model(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     location = data.output("text-model")
     write_text_model(data.model().to_tally().where(text_models.fits_text_format()), location)
-    parsed = text_models.parse_model_lines(read_model_lines(spark, location), model_text.WIDE_DIGITS)
+    lines = read_model_lines(spark, location)
+    parsed = text_models.parse_model_lines(lines, model_text.WIDE_DIGITS)
     loaded = text_models.model_from_lines(parsed)
     return loaded.term_counts.join(loaded.class_stats, "label")

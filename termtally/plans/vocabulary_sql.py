@@ -15,7 +15,8 @@ SELECT_TERMS_CHI_SQUARE = statement(
                    / ((a + b) * (c + d) * (a + c) * (b + d)) AS chi2
         FROM tables WHERE a * d > b * c)""",
     """
-    SELECT label, row_number() OVER (PARTITION BY label ORDER BY round(chi2, 6) DESC, term) AS place,
+    SELECT label,
+           row_number() OVER (PARTITION BY label ORDER BY round(chi2, 6) DESC, term) AS place,
            term, n_docs, chi2
     FROM tied QUALIFY place <= 100""",
 )

@@ -1,7 +1,9 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and ways to make full use of one."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -31,3 +33,13 @@ def smallest_heap(spark: SparkSession) -> int:
     heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
     context = spark.sparkContext._jsc.sc()
     return heap if context.isLocal() else min(heap, context.executorMemory() << 20)
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, so that no core waits for the end of a small job.
+
+    Returns their results in order, or raises the first error once all of them have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

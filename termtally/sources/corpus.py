@@ -62,11 +62,13 @@ def class_table(spark: SparkSession, classes: Classes) -> DataFrame:
     return literal_table(spark, names, "taxonomy string, label string")
 
 
-def label_table(spark: SparkSession, labels: Classes) -> DataFrame:
-    """Distinct ``label`` values, from a table or from a list."""
-    if isinstance(labels, DataFrame):
-        return labels.select("label").distinct()
-    return literal_table(spark, [(label,) for label in sorted(set(labels))], "label string")
+def label_table(spark: SparkSession, labels: Classes, taxonomy: str | None = None) -> DataFrame:
+    """Distinct ``label`` values, from a list or from a table's rows of one taxonomy or of all."""
+    if not isinstance(labels, DataFrame):
+        return literal_table(spark, [(label,) for label in sorted(set(labels))], "label string")
+    if taxonomy is not None and "taxonomy" in labels.columns:
+        labels = labels.where(F.col("taxonomy") == taxonomy)
+    return labels.select("label").distinct()
 
 
 def describe_inputs(source: Source, classes: Classes | None) -> dict:
@@ -80,7 +82,9 @@ def describe_inputs(source: Source, classes: Classes | None) -> dict:
     return {"source": source if isinstance(source, str) else "a DataFrame", "classes": chosen}
 
 
-def _class_files(spark: SparkSession, root: str, folders: DataFrame | None, depth: int) -> DataFrame:
+def _class_files(
+    spark: SparkSession, root: str, folders: DataFrame | None, depth: int
+) -> DataFrame:
     """The document files at ``depth``, in the given folders or else in all of them."""
 
     def in_place(entries: DataFrame, level: int) -> DataFrame:
@@ -131,8 +135,8 @@ def list_corpus(spark: SparkSession, source: Source) -> DataFrame:
     return (trees.list_tree(spark, source) if table is None else table).select("file_path")
 
 
-def _read_class_folders(spark: SparkSession, root: str, labels: Classes | None) -> DataFrame:
-    folders = None if labels is None else label_table(spark, labels).toDF("file_path")
+def _read_class_folders(spark: SparkSession, root: str, labels: DataFrame | None) -> DataFrame:
+    folders = None if labels is None else labels.toDF("file_path")
     path = F.col("file_path")
     return trees.read_files(root, _class_files(spark, root, folders, 2)).select(
         path.alias("doc_id"), paths.label_from_path(path).alias("label"), "content"
@@ -151,7 +155,8 @@ def read_documents(
     table = open_table(spark, source)
     if table is None:
         root = resolve(spark, f"{source}/{taxonomy}" if taxonomy else source)
-        return _read_class_folders(spark, root, labels)
+        chosen = None if labels is None else label_table(spark, labels, taxonomy)
+        return _read_class_folders(spark, root, chosen)
     if "doc_id" not in table.columns:
         files = documents_among(table.select("file_path", "content"))
         table = files.withColumnRenamed("file_path", "doc_id")

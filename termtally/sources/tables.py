@@ -1,10 +1,11 @@
 """The standard tables of a data folder, each stored as ``<name>.parquet``."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from termtally.session import together
+
 LABELLED_DOCS = "doc_id bigint, label string, content string"
 MODEL_LINES = "file_name string, line_no bigint, line string"
 
@@ -60,10 +61,6 @@ def write_table(table: DataFrame, path: str, folders: tuple[str, ...] = ()) -> D
 
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Write independent tables into subfolders at the same time, and reopen them."""
+    writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
     spark = next(iter(tables.values())).sparkSession
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(spark)(write_table), rows, f"{folder}/{name}")
-            for name, rows in tables.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
+    return dict(zip(tables, together(spark, *writes)))

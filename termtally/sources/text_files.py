@@ -1,7 +1,7 @@
 """Text models on disk: ``job1``, ``job2`` and ``job3``, each a file or a folder of parts."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from termtally.errors import ModelError
 from termtally.functions.model_text import MODEL_FILES, format_model_line
 from termtally.operators.ranking import number_chunks
 from termtally.operators.text_models import model_files
+from termtally.session import together
 from termtally.sources import storage
 
 SPLIT_KEY = ["_path", "_offset"]
@@ -85,5 +86,9 @@ def write_text_model(counts: DataFrame, location: str | Mapping[str, str]) -> No
 
 def export_model_lines(lines: DataFrame, location: str) -> None:
     """Turn a table of a model's lines back into its three files, line for line."""
-    for name, path in model_paths(location).items():
+
+    def export(name: str, path: str) -> None:
         lines.where(F.col("file_name") == name).orderBy("line_no").select("line").write.text(path)
+
+    files = model_paths(location).items()
+    together(lines.sparkSession, *[partial(export, name, path) for name, path in files])

@@ -52,7 +52,8 @@ def stream_class_volumes(
     """
     volumes, set_aside = class_volumes(spark, folder), set_aside_stories(spark, folder)
     delay = F.unix_micros("received_at") - F.unix_micros("published_at")
-    reason = F.when(delay.isNull(), "undated").when(delay > max_delay_hours * MICROS_PER_HOUR, "late")
+    is_late = delay > max_delay_hours * MICROS_PER_HOUR
+    reason = F.when(delay.isNull(), "undated").when(is_late, "late")
     published_on = utc_date(F.col("published_at")).alias("published_on")
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -49,7 +49,13 @@ def at(day: float) -> datetime:
     return datetime(2024, 3, 1, tzinfo=timezone.utc) + timedelta(days=day)
 
 
-BASE_DOCS = [(1, "a", "x\ny"), (2, "gone", "x\nz"), (3, "b", "y\ny"), (4, "b", ""), (5, "a", "x\nv")]
+BASE_DOCS = [
+    (1, "a", "x\ny"),
+    (2, "gone", "x\nz"),
+    (3, "b", "y\ny"),
+    (4, "b", ""),
+    (5, "a", "x\nv"),
+]
 CHANGE_BATCHES = [
     [
         (10, 1, "put", "a", "same\ninstant", at(5)),

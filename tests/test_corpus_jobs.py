@@ -70,7 +70,8 @@ def test_packing_and_unpacking_keeps_every_byte(spark, tmp_path):
 
     with pytest.raises(OutputError, match="already exists"):
         pack_corpus(spark, source, pack)
-    assert len(pack_corpus(spark, source, pack, bytes_per_file=50, overwrite=True).inputFiles()) == 3
+    repacked = pack_corpus(spark, source, pack, bytes_per_file=50, overwrite=True)
+    assert len(repacked.inputFiles()) == 3
 
 
 def test_an_incomplete_pack_is_not_published(spark, tree, tmp_path, monkeypatch):

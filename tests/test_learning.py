@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
 
@@ -89,15 +90,17 @@ def test_discovered_clusters_follow_the_hidden_classes(spark):
 
 
 def test_temperature_has_the_least_loss(spark):
-    rng = random.Random(1)
-    rows = [("a", ["a", "b", "c"], [rng.gauss(lead, 20) for lead in (25, 0, 0)]) for _ in range(300)]
-    rows.append(("b", ["a", "b", "c"], [-3e5, -3e5 - 900, -4e5]))
+    rng, labels = random.Random(1), ["a", "b", "c"]
+    rows = [("a", labels, [rng.gauss(lead, 20) for lead in (25, 0, 0)]) for _ in range(300)]
+    rows.append(("b", labels, [-3e5, -3e5 - 900, -4e5]))
 
     def loss(t):
-        losses = [log_sum_exp([s / t for s in ss]) - ss[names.index(a)] / t for a, names, ss in rows]
-        return sum(losses) / len(losses)
+        return fmean(
+            log_sum_exp([score / t for score in scores]) - scores[labels.index(actual)] / t
+            for actual, _, scores in rows
+        )
 
-    untrained = ("x", ["a", "b", "c"], [0.0, 1.0, 2.0])
+    untrained = ("x", labels, [0.0, 1.0, 2.0])
     fit = fit_temperature(literal_table(spark, [*rows, untrained], SCORED)).first()
     assert fit.n_docs == len(rows)
     assert (fit.loss_before, fit.loss_after) == pytest.approx((loss(1), loss(fit.temperature)))

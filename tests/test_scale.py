@@ -28,7 +28,8 @@ def test_lookup_is_a_left_join_for_any_budget(spark, configure, budget):
     configure({joins.BROADCAST_SETTING: budget})
     entries = [(f"t{i}", 2**i + copy) for i in range(30) for copy in range(2)] + [(None, 5)]
     keys = ["t29"] * 40 + ["unknown"] * 40 + ["t0", "t7", None]
-    lookup = joins.Lookup(literal_table(spark, entries, "term string, n bigint"), ["term"], F.col("n"))
+    table = literal_table(spark, entries, "term string, n bigint")
+    lookup = joins.Lookup(table, ["term"], F.col("n"))
     found = lookup.join(literal_table(spark, [(key,) for key in keys], "term string"))
     matches = {key: [n for term, n in entries if term == key] or [None] for key in keys}
     assert_rows(found, [(key, n) for key in keys for n in matches[key]])

@@ -80,8 +80,8 @@ def test_streamed_counts_equal_batch_counts(spark, tmp_path, folder, run_with_cr
     inbox = Inbox(tmp_path, "train_docs")
     inbox.deliver(BASE_DOCS[:2])
     inbox.deliver([*BASE_DOCS[2:], (9, None, "unlabelled")])
-    one_by_one = Pace(max_files=1)
-    run_with_crashes(lambda: training.stream_train_counts(spark, inbox.path, folder, pace=one_by_one))
+    singly = Pace(max_files=1)
+    run_with_crashes(lambda: training.stream_train_counts(spark, inbox.path, folder, pace=singly))
     expected = train(with_tokens(table(spark, "train_docs", BASE_DOCS)))
     assert_rows(open_model(spark, folder).model.to_tally(), expected.to_tally().collect())
 
