@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark stops generating code for an aggregation of about 100 fields.
-MAX_LANES = 80
+MAX_LANES = 64
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

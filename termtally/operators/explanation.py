@@ -22,7 +22,7 @@ def lookup_term_counts(docs: DataFrame, model: Model) -> DataFrame:
     )
     cells = F.arrays_zip("labels", "hits", "scores")
     return (
-        Scorer.of(raw_counts)
+        Scorer(raw_counts)
         .score(docs.select("doc_id", "tokens"), count_hits=True)
         .select("doc_id", "n_tokens", F.inline(cells).alias("candidate", "n_hits", "count_sum"))
         .select("doc_id", "candidate", "n_tokens", "n_hits", "count_sum")

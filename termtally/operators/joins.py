@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from termtally.operators.reuse import materialize
+from termtally.operators.reuse import materialize, summarize
 from termtally.session import smallest_heap
 
 BROADCAST_SETTING = "spark.termtally.broadcastBytes"
@@ -105,13 +105,12 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
 
 def with_totals(rows: DataFrame, by: Sequence[str] = (), **totals: Column) -> DataFrame:
     """Add aggregates over each ``by`` group to its rows, without moving the group to one task."""
-    values = [value.alias(name) for name, value in totals.items()]
+    summary = summarize(rows, by, **totals)
     if not rows.isLocal():
-        return attach(rows, rows.groupBy(*by).agg(*values), by)
-    # A literal table is small: it needs no shuffle, and with constants added it is still one.
-    summary = rows.coalesce(1).groupBy(*by).agg(*values)
+        return attach(rows, summary, by)
     if by:
-        return attach(rows.coalesce(1), F.broadcast(summary), by)
+        return attach(rows, F.broadcast(summary), by)
+    # With constants added, a literal table is still one, and reading it takes no job.
     found = zip(summary.schema, summary.collect()[0])
     return rows.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in found})
 

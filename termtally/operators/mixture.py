@@ -17,7 +17,7 @@ from termtally.functions.tokens import with_marker
 from termtally.functions.vectors import constant_vector, vector_sum
 from termtally.operators.joins import Lookup
 from termtally.operators.model import Model, train
-from termtally.operators.ranking import index_labels
+from termtally.operators.ranking import class_count, index_labels
 from termtally.operators.reuse import cached, materialize
 from termtally.operators.scoring import marker_first
 
@@ -117,7 +117,7 @@ def em_with_unlabelled(
     """
     model, docs = train(labelled), unlabelled.select("doc_id", "tokens")
     classes = index_labels(model.class_stats.select("label"))
-    width = classes.count()
+    width = class_count(classes)
     if not width:
         nothing = {"predicted": F.lit(None).cast("string"), "score": F.lit(None).cast("double")}
         tally = model.to_tally().withColumn("n", F.col("n").cast("double"))

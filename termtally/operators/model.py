@@ -74,7 +74,7 @@ class Model:
         has_hyphen = F.col("term").contains("-")
         cut = counting.collapse_hyphen_terms(self.term_counts.where(has_hyphen), self.by)
         plain = self.term_counts.where(~has_hyphen).select(*keys, "n", F.lit(False).alias("cut"))
-        rivals = plain.union(cut.select(*keys, "n", F.lit(True))).repartition("term")
+        rivals = plain.union(cut.select(*keys, "n", F.lit(True)))
         return rivals.groupBy(*keys).agg(F.max_by("n", "cut").alias("n"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from termtally.functions.metrics import f1_or_zero
 from termtally.functions.scores import MICROS_PER_UNIT, lane_of, micros
 from termtally.functions.vectors import constant_vector, let
-from termtally.operators.ranking import index_labels
+from termtally.operators.ranking import class_count
 from termtally.operators.reuse import materialize
 
 
@@ -167,8 +167,7 @@ def tune_class_offsets(
 
     The search ends when no change of a single offset gains more than ``min_gain``.
     """
-    classes = index_labels(candidates.select("label"))
-    n_classes = classes.count()
+    n_classes = class_count(candidates)
     start = now = _Standing([], [], [], 0.0)
     if n_classes:
         search = _Search(scored, n_classes, limit)
@@ -176,7 +175,7 @@ def tune_class_offsets(
         while moves := search.promising_moves(now, min_gain):
             now = search.best_of(_combinations(now.offsets, moves))
     offset = constant_vector(now.offsets, "bigint")[F.col("label_index")]
-    return classes.select(
+    return candidates.select(
         "label",
         offset.alias("score_offset"),
         F.lit(start.macro_f1).alias("f1_before"),

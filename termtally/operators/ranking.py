@@ -1,7 +1,8 @@
 """Numbering and ranking rows without sorting a whole table or group in one task."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,17 +32,27 @@ def number_chunks(
     return marked.join(shift_table, keys).select(*kept, number.alias(name))
 
 
-def index_labels(classes: DataFrame, order: Sequence[str] = ("label",)) -> DataFrame:
+def index_labels(classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``label_index``: each class's position, from 0, in the byte order of the labels."""
     rows = rows_if_small(classes)
     if rows is None:
+        order = [*by, "label"]
         ordered = materialize(classes).repartitionByRange(*order).sortWithinPartitions(*order)
         ranges = ordered.withColumn("_range", F.spark_partition_id())
-        return number_chunks(ranges, ["_range"], "label_index")
+        return number_chunks(ranges, ["_range"], "label_index", by)
     # Python compares strings by code point, which is also the order of their UTF-8 bytes.
-    rows.sort(key=lambda row: [row[column] for column in order])
-    schema = classes.withColumn("label_index", F.lit(0).cast("bigint")).schema
-    return literal_table(classes.sparkSession, [(*row, i) for i, row in enumerate(rows)], schema)
+    rows.sort(key=lambda row: row.label)
+    positions = defaultdict(count)
+    numbered = [(*row, next(positions[tuple(row[key] for key in by)])) for row in rows]
+    schema = classes.selectExpr("*", "0L AS label_index").schema
+    return literal_table(classes.sparkSession, numbered, schema)
+
+
+def class_count(indexed: DataFrame) -> int:
+    """The number of classes that ``index_labels`` numbered, in the largest model if several."""
+    if indexed.isLocal():
+        return max((row.label_index + 1 for row in indexed.collect()), default=0)
+    return indexed.agg(F.zeroifnull(F.max("label_index") + 1)).first()[0]
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,3 +58,9 @@ def pin(frame: DataFrame) -> DataFrame:
     if rows is None:
         return materialize(frame)
     return literal_table(frame.sparkSession, rows, frame.schema)
+
+
+def summarize(frame: DataFrame, by: Sequence[str | Column] = (), **values: Column) -> DataFrame:
+    """Named aggregates per ``by``. A literal table is known to be small, and skips the shuffle."""
+    rows = frame.coalesce(1) if frame.isLocal() else frame
+    return rows.groupBy(*by).agg(*[value.alias(name) for name, value in values.items()])

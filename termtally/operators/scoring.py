@@ -1,27 +1,24 @@
 """Scoring documents against every candidate class: look up each token, then sum per document.
 
-Two layouts of the weights give the same scores:
+A term's weights are packed into an array with one *lane* per class, so a token costs one lookup
+and one row however many classes know it. More than ``MAX_LANES`` classes are cut into *tiles*
+of lanes, and a token then meets only the tiles in which some class knows it.
 
-* With up to ``MAX_LANES`` classes per model, a term's weights are packed into one array. A
-  token then costs one lookup and one row, however many classes know it.
-* With more classes the weights stay one row per class and term, and a token meets only the
-  classes that know it.
-
-Either way the vocabulary stays a distributed table, and the tokens of a document are summed
-in the task that read it unless they are too rare for the broadcast (see ``Lookup``).
+The vocabulary stays a distributed table. The tokens of a document are summed in the task that
+read it, unless they are too rare for the broadcast (see ``Lookup``).
 """
 
-from abc import ABC, abstractmethod
-from collections import defaultdict
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtally.functions.tokens import with_marker
 from termtally.functions.vectors import MAX_LANES, PACKED_LANE, pack_lanes, per_lane
 from termtally.operators.formulas import Weights
 from termtally.operators.joins import Lookup, attach
-from termtally.operators.reuse import literal_table, materialize, rows_if_small
+from termtally.operators.ranking import class_count, index_labels
+from termtally.operators.reuse import materialize, pin, summarize
 
 MARKER_HEAT = 1e100
 
@@ -38,41 +35,64 @@ def marked_tokens(docs: DataFrame) -> tuple[DataFrame, list[str]]:
     return sized.select(*carried, F.explode(with_marker(F.col("tokens"))).alias("term")), carried
 
 
-def _entries(weights: Weights, classes: DataFrame) -> DataFrame:
-    """All weights in one table: biases have a null term, and shared weights a null label."""
-    biases = classes.select(*weights.by, "label", F.col("bias").alias("weight"))
-    entries = weights.terms.unionByName(biases, allowMissingColumns=True)
-    if weights.vocabulary is None:
-        return entries
-    return entries.unionByName(weights.vocabulary, allowMissingColumns=True)
+def _in_order(column: str, position: str) -> Column:
+    """Aggregate: a column's values as an array, ordered by their position."""
+    return F.expr(f"sort_array(collect_list(struct({position}, {column}))).{column}")
 
 
-class Scorer(ABC):
+class Scorer:
     """Weights, prepared once to score any number of batches of documents.
 
     Attributes:
-        candidates: the classes that can win, with their ``bias`` and ``slope``.
+        candidates: the classes that can win, with their ``bias``, ``slope`` and ``label_index``.
     """
 
-    def __init__(self, weights: Weights, candidates: DataFrame, table: DataFrame):
-        self.candidates = candidates
-        self._by = weights.by
+    def __init__(self, weights: Weights):
+        self._by = list(weights.by)
         self._length = "n_tokens" if weights.vocabulary is None else "n_known"
-        self._table = materialize(table)
+        self.candidates = index_labels(weights.classes, self._by)
+
+        n_classes = max(1, class_count(self.candidates))
+        n_tiles = ceil(n_classes / MAX_LANES)
+        self._width = ceil(n_classes / n_tiles)
+        self._tile = ["tile"] if n_tiles > 1 else []
+        self._place = {
+            "tile": F.expr(f"int(coalesce(label_index, 0) div {self._width})"),
+            "lane": F.expr(f"int(label_index % {self._width})"),
+        }
+        self._legend = pin(
+            summarize(
+                self.candidates,
+                [*self._by, *(self._place[key].alias(key) for key in self._tile)],
+                labels=_in_order("label", "label_index"),
+                slopes=_in_order("slope", "label_index"),
+            )
+        )
+        self._table = materialize(self._pack(weights))
         self._lookups: dict[tuple[str, ...], Lookup] = {}
 
-    @staticmethod
-    def of(weights: Weights) -> "Scorer":
-        """A scorer in the layout that suits the number of classes."""
-        classes = rows_if_small(weights.classes)
-        if classes is None:
-            return _SparseScorer(weights)
-        models = defaultdict(list)
-        for row in sorted(classes, key=lambda row: row.label):
-            models[tuple(row[key] for key in weights.by)].append(row)
-        if any(len(rows) > MAX_LANES for rows in models.values()):
-            return _SparseScorer(weights)
-        return _PackedScorer(weights, models)
+    def _pack(self, weights: Weights) -> DataFrame:
+        """A row per term and tile. The biases are the marker's weights.
+
+        A weight that all classes share has no label, and rides in the first tile.
+        """
+        biases = self.candidates.selectExpr(*self._by, "label", "bias AS weight")
+        entries = weights.terms.unionByName(biases, allowMissingColumns=True)
+        if weights.vocabulary is not None:
+            entries = entries.unionByName(weights.vocabulary, allowMissingColumns=True)
+        # Shuffling before the aggregation moves narrow rows instead of half-filled wide ones.
+        return (
+            attach(entries, self.candidates, [*self._by, "label"])
+            .where("label_index IS NOT NULL OR label IS NULL")
+            .withColumns(self._place)
+            .repartition("term")
+            .groupBy(*self._by, *self._tile, "term")
+            .agg(
+                *pack_lanes("weight", self._width),
+                F.expr("max(if(lane IS NULL, weight, NULL)) AS shared"),
+                F.expr("sum(abs(weight)) AS heat"),
+            )
+        )
 
     def _look_up(self, rows: DataFrame, *on: str) -> DataFrame:
         if on not in self._lookups:
@@ -91,110 +111,40 @@ class Scorer(ABC):
         own_keys = [key for key in self._by if key in carried]
         keys = carried + [key for key in self._by if key not in carried]
         found = self._look_up(tokens, *own_keys, "term").where("heat IS NOT NULL OR term IS NULL")
+        hits = {"hits": f"count({PACKED_LANE}, term)"} if count_hits else {}
         score = f"total + coalesce(shared, 0) + {self._length} * slope"
-        scores = f"zip_with(sums, slopes, (total, slope) -> {score})"
-        return self._add_up(found, keys, count_hits).select(
-            *keys,
-            F.expr("coalesce(labels, array()) AS labels"),
-            F.expr(f"coalesce({scores}, array()) AS scores"),
-            *(["hits"] if count_hits else []),
+        return self._add_up(found, keys, sums=f"sum({PACKED_LANE})", **hits).selectExpr(
+            *[f"`{key}`" for key in keys],
+            "coalesce(labels, array()) AS labels",
+            f"coalesce(zip_with(sums, slopes, (total, slope) -> {score}), array()) AS scores",
+            *hits,
         )
 
-    @abstractmethod
-    def _add_up(self, found: DataFrame, keys: list[str], count_hits: bool) -> DataFrame:
-        """Per document: arrays ``labels``, ``slopes`` and ``sums``; ``shared`` and ``n_known``."""
-
-    @abstractmethod
-    def weigh(self, rows: DataFrame, **classes: str) -> DataFrame:
-        """For each ``name=column``, add the weight of the row's ``term`` in the class it names."""
-
-
-class _PackedScorer(Scorer):
-    """One row per term, with a lane for each class."""
-
-    def __init__(self, weights: Weights, models: dict[tuple, list[Row]]):
-        spark, by = weights.classes.sparkSession, weights.by
-        lanes = literal_table(
-            spark,
-            [(*row, lane) for rows in models.values() for lane, row in enumerate(rows)],
-            weights.classes.selectExpr("*", "0 AS lane").schema,
-        )
-        self._lanes = F.broadcast(lanes.select(*by, "label", "lane"))
-        self._width = max(map(len, models.values()), default=1)
-        self._legend = literal_table(
-            spark,
-            [
-                (*key, [row.label for row in rows], [row.slope for row in rows])
-                for key, rows in models.items()
-            ],
-            lanes.selectExpr(*by, "array(label) AS labels", "array(slope) AS slopes").schema,
-        )
-        # Shuffling before the aggregation moves narrow rows instead of half-filled wide ones.
-        table = (
-            _entries(weights, lanes)
-            .join(self._lanes, [*by, "label"], "left")
-            .where("lane IS NOT NULL OR label IS NULL")
-            .repartition("term")
-            .groupBy(*by, "term")
-            .agg(
-                *pack_lanes("weight", self._width),
-                F.expr("max(if(lane IS NULL, weight, NULL)) AS shared"),
-                F.expr("sum(abs(weight)) AS heat"),
-            )
-        )
-        super().__init__(weights, lanes.drop("lane"), table)
-
-    def _add_up(self, found: DataFrame, keys: list[str], count_hits: bool) -> DataFrame:
-        arrays = {"sums": f"sum({PACKED_LANE})"}
-        if count_hits:
-            arrays["hits"] = f"count({PACKED_LANE}, term)"
-        sums = found.groupBy(*keys).agg(
-            *[per_lane(lane, self._width).alias(name) for name, lane in arrays.items()],
+    def _add_up(self, found: DataFrame, keys: list[str], **per_class: str) -> DataFrame:
+        """One row per document, with an array over all its candidates for each aggregate."""
+        totals = found.groupBy(*keys, *self._tile).agg(
+            *[per_lane(value, self._width).alias(name) for name, value in per_class.items()],
             F.sum("shared").alias("shared"),
             F.count("shared").alias("n_known"),
         )
-        in_use = {name: F.expr(f"slice({name}, 1, array_size(labels))") for name in arrays}
-        return attach(sums, self._legend, self._by).withColumns(in_use)
+        in_use = {name: F.expr(f"slice({name}, 1, array_size(labels))") for name in per_class}
+        tiles = attach(totals, self._legend, self._by + self._tile).withColumns(in_use)
+        if not self._tile:
+            return tiles
+        arrays = ["labels", "slopes", *per_class]
+        return tiles.groupBy(*keys).agg(
+            *[F.flatten(_in_order(name, "tile")).alias(name) for name in arrays],
+            *[F.sum(name).alias(name) for name in ("shared", "n_known")],
+        )
 
     def weigh(self, rows: DataFrame, **classes: str) -> DataFrame:
-        found = self._look_up(rows, *self._by, "term")
+        """For each ``name=column``, add the weight of the row's ``term`` in the class it names."""
         weight = F.zeroifnull(F.expr(PACKED_LANE.format(lane="lane")))
+        found = rows if self._tile else self._look_up(rows, *self._by, "term")
         for name, column in classes.items():
-            lanes = self._lanes.withColumnRenamed("label", column)
-            with_lane = found.join(lanes, [*self._by, column], "left")
-            found = with_lane.withColumn(name, weight).drop("lane")
+            wanted = found.withColumn("label", F.col(column))
+            placed = attach(wanted, self.candidates, [*self._by, "label"]).withColumns(self._place)
+            if self._tile:
+                placed = self._look_up(placed, *self._by, "tile", "term")
+            found = placed.select(*found.columns, weight.alias(name))
         return found.select(*rows.columns, *classes)
-
-
-class _SparseScorer(Scorer):
-    """One row per class and term, for any number of classes."""
-
-    def __init__(self, weights: Weights):
-        candidates = materialize(weights.classes)
-        table = _entries(weights, candidates).withColumn("heat", F.abs("weight"))
-        super().__init__(weights, candidates, table)
-
-    def _add_up(self, found: DataFrame, keys: list[str], count_hits: bool) -> DataFrame:
-        cells = found.groupBy(*keys, "label").agg(
-            F.sum("weight").alias("total"), F.count("term").alias("n_hits")
-        )
-        is_shared = F.col("label").isNull()
-        arrays = {"labels": "label", "slopes": "slope", "sums": "total", "hits": "n_hits"}
-        cell = F.when(F.col("slope").isNotNull(), F.struct(*arrays.values()))
-        rows = (
-            cells.join(self.candidates, [*self._by, "label"], "left")
-            .groupBy(*keys)
-            .agg(
-                F.sort_array(F.collect_list(cell)).alias("cells"),
-                F.sum(F.when(is_shared, F.col("total"))).alias("shared"),
-                F.sum(F.when(is_shared, F.col("n_hits")).otherwise(0)).alias("n_known"),
-            )
-        )
-        return rows.withColumns({name: F.col("cells")[field] for name, field in arrays.items()})
-
-    def weigh(self, rows: DataFrame, **classes: str) -> DataFrame:
-        for name, column in classes.items():
-            wanted = rows.withColumn("label", F.col(column))
-            found = self._look_up(wanted, *self._by, "label", "term")
-            rows = found.select(*rows.columns, F.zeroifnull("weight").alias(name))
-        return rows

@@ -27,7 +27,7 @@ def self_train(
     )
     is_clear = F.coalesce(margin(F.col("scores")) >= min_lead, F.lit(True))
     for number in range(1, max_passes + 1):
-        scored = Scorer.of(multinomial(model).needed_for(waiting)).score(waiting)
+        scored = Scorer(multinomial(model).needed_for(waiting)).score(waiting)
         label = F.when(is_clear, F.col("predicted")).alias("label")
         judged = materialize(waiting.join(best_class(scored).select("doc_id", label), "doc_id"))
         intake, waiting = labelled(judged), judged.where(F.col("label").isNull()).drop("label")

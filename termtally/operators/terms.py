@@ -60,7 +60,7 @@ def class_similarity(model: Model) -> DataFrame:
     """
     by = list(model.by)
     with_text = model.class_stats.where(F.col("n_tokens") > 0)
-    classes = index_labels(with_text.select(*by, "label", "n_tokens"), [*by, "label"])
+    classes = index_labels(with_text.select(*by, "label", "n_tokens"), by)
     index = F.col("label_index")
     shares = model.to_tally().join(classes, [*by, "label"]).select(
         *by,
@@ -78,7 +78,7 @@ def class_similarity(model: Model) -> DataFrame:
     sums = (
         join_null_safe(shares, tiles, [*by, "term"], "inner")
         .where(F.col("tile") <= F.col("other_tile"))
-        .groupBy("label_index", "other_tile")
+        .groupBy(*by, "label_index", "other_tile")
         .agg(
             per_lane(f"count({PACKED_LANE})", CLASSES_PER_TILE).alias("n_shared"),
             per_lane(f"sum(least(share, coalesce({PACKED_LANE}, 0)))", CLASSES_PER_TILE).alias(
@@ -86,16 +86,16 @@ def class_similarity(model: Model) -> DataFrame:
             ),
         )
     )
-    cells = sums.select(
-        index.alias("a"), "other_tile", F.posexplode(F.arrays_zip("n_shared", "overlap"))
-    ).select("a", (F.col("other_tile") * CLASSES_PER_TILE + F.col("pos")).alias("b"), "col.*")
+    lanes = F.posexplode(F.arrays_zip("n_shared", "overlap")).alias("lane", "cell")
+    other = F.col("other_tile") * CLASSES_PER_TILE + F.col("lane")
+    cells = sums.select("*", lanes).select(*by, index.alias("a"), other.alias("b"), "cell.*")
 
     def named(side: str) -> DataFrame:
         return classes.select(*by, index.alias(side), F.col("label").alias(f"label_{side}"))
 
     return (
         cells.where(F.col("a") < F.col("b"))
-        .join(named("a"), "a")
+        .join(named("a"), [*by, "a"])
         .join(named("b"), [*by, "b"])
         .select(*by, "label_a", "label_b", "n_shared", "overlap")
     )

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from termtally.operators import scoring
 from termtally.operators.joins import BROADCAST_SETTING
 from termtally.operators.reuse import SMALL_ROWS_SETTING
 from termtally.session import build_session
@@ -48,9 +49,10 @@ def configure(spark):
 
 
 @pytest.fixture(params=["fits", "large_vocabulary", "many_classes"])
-def any_size(request, configure):
+def any_size(request, configure, monkeypatch):
     """Run a test three times, with bounds so low that tiny inputs take the paths of huge ones."""
     if request.param != "fits":
         configure({BROADCAST_SETTING: 1500, "spark.sql.autoBroadcastJoinThreshold": -1})
     if request.param == "many_classes":
         configure({SMALL_ROWS_SETTING: 1})
+        monkeypatch.setattr(scoring, "MAX_LANES", 2)

@@ -43,14 +43,14 @@ def test_worked_example(spark, preset, stats, scores):
 
 
 def test_shared_vocabulary_gives_the_textbook_scores(spark, any_size):
-    scorer = Scorer.of(formulas.shared_vocabulary(train(documents(spark, TEXTBOOK))))
+    scorer = Scorer(formulas.shared_vocabulary(train(documents(spark, TEXTBOOK))))
     doc = documents(spark, [(5, None, f"{TEXTBOOK[4][2]} unheard-of")])
     assert scorer.score(doc).first().scores == pytest.approx([-8.107690, -8.906681], abs=1e-6)
 
 
 def test_bernoulli_gives_the_textbook_scores(spark):
     docs = with_distinct_tokens(documents(spark, TEXTBOOK))
-    scorer = Scorer.of(formulas.bernoulli(train(docs), min_docs=1))
+    scorer = Scorer(formulas.bernoulli(train(docs), min_docs=1))
     china = 3 / 4 * 4 / 5 * (1 / 5) ** 2 * (1 - 2 / 5) ** 3
     other = 1 / 4 * (2 / 3) ** 3 * (1 - 1 / 3) ** 3
     found = scorer.score(docs.where("doc_id = 5")).first().scores
@@ -99,7 +99,7 @@ def test_predictions_match_brute_force(spark, any_size):
     assert_rows(found, expected_predictions(training, test))
 
 
-@pytest.mark.parametrize("n_classes", [MAX_LANES, 3 * MAX_LANES])
+@pytest.mark.parametrize("n_classes", [MAX_LANES, 3 * MAX_LANES + 1])
 def test_many_classes(spark, n_classes):
     training = [(i, f"c{i}", [f"t{i}", f"t{i // 3}", "all"]) for i in range(n_classes)]
     found = predict(documents(spark, training), train(documents(spark, training)))
