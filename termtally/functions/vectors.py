@@ -8,6 +8,8 @@ slower. The wide expressions are written as SQL text, which Spark parses in a si
 import json
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,10 +47,8 @@ PACKED_LANE = "get(packed, {lane} - first_lane)"
 
 
 def vector_sum(vector: str, width: int) -> Column:
-    """Aggregate: the lane-by-lane sum of a column of ``width`` doubles."""
+    """Aggregate: the lane-by-lane sum of a column of ``width`` doubles, skipping nulls."""
     if width <= MAX_LANES:
         return per_lane(f"sum({vector}[{{lane}}])", width)
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-    from pyspark.ml.stat import Summarizer
-
-    return vector_to_array(Summarizer.sum(array_to_vector(F.col(vector))))
+    dense = array_to_vector(F.coalesce(vector, F.array_repeat(F.lit(0.0), width)))
+    return vector_to_array(Summarizer.sum(dense))

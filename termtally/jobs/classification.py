@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from termtally.functions.model_text import NARROW_DIGITS
 from termtally.operators import text_models
-from termtally.operators.corpus import with_tokens, without_repeats
+from termtally.operators.corpus import with_tokens
 from termtally.operators.model import Model
 from termtally.operators.prediction import predict, route_by_confidence, scorer_for
-from termtally.sources.corpus import Source, read_documents
+from termtally.sources.corpus import Source, read_unlabelled
 from termtally.sources.models import holds_model, load_model
 from termtally.sources.outputs import Output, resolve
 from termtally.sources.tables import write_table, write_tables
@@ -48,10 +48,6 @@ def open_model(
     return OpenedModel(model, {"quarantine": text_models.malformed_lines(parsed)})
 
 
-def _distinct_documents(spark: SparkSession, source: Source) -> DataFrame:
-    return without_repeats(read_documents(spark, source).select("doc_id", "content"))
-
-
 def classify_documents(
     spark: SparkSession,
     model_location: str,
@@ -64,7 +60,7 @@ def classify_documents(
     """Write ``predictions``: each distinct document's most likely class and its score."""
     opened = open_model(spark, model_location, strict, max_digits)
     with Output(spark, output).publish(overwrite) as version:
-        predictions = predict(with_tokens(_distinct_documents(spark, source)), opened.model)
+        predictions = predict(with_tokens(read_unlabelled(spark, source)), opened.model)
         return write_tables(version, predictions=predictions, **opened.set_aside)["predictions"]
 
 
@@ -79,7 +75,7 @@ def route_documents(
 
     Every run publishes a whole new version, in which each document has exactly one place.
     """
-    docs = _distinct_documents(spark, source)
+    docs = read_unlabelled(spark, source)
     verdicts = route_by_confidence(scorer_for(model).score(with_tokens(docs)), min_confidence)
     routed = verdicts.select("doc_id", "predicted", "confidence", "route").join(docs, "doc_id")
     folder = F.when(F.col("route") == "filed", F.col("predicted")).otherwise(REVIEW_FOLDER)

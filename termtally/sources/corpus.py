@@ -1,5 +1,6 @@
 """Opening documents wherever they lie: in a folder tree, a Parquet table or a job's output."""
 
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termtally.errors import InputError
 from termtally.functions import paths
-from termtally.operators.corpus import CLASS_KEY, documents_among, select_classes
+from termtally.operators.corpus import CLASS_KEY, documents_among, select_classes, without_repeats
 from termtally.operators.reuse import literal_table, materialize
 from termtally.sources import storage, trees
 from termtally.sources.outputs import resolve
@@ -17,19 +18,21 @@ from termtally.sources.tables import spread, write_table
 Source = str | DataFrame
 Classes = DataFrame | Sequence[str]
 
+PARQUET_MAGIC = b"PAR1"
+TABLE_PARTS = ("*.parquet", "*=*/*.parquet", "*=*/*=*")
+
 
 def open_table(spark: SparkSession, source: Source) -> DataFrame | None:
-    """The table at a source, or None if the source is a tree of plain files."""
+    """The table at a source, or None if the source consists of plain files."""
     if isinstance(source, DataFrame):
         return source
     source = resolve(spark, source)
     if not storage.exists(spark, source):
         raise InputError(f"{source} does not exist")
-    is_table = (
-        storage.is_file(spark, source)
-        or storage.exists(spark, f"{source}/_SUCCESS")
-        or storage.any_match(spark, f"{source}/{{*.parquet,taxonomy=*,label=*}}")
-    )
+    if storage.is_file(spark, source):
+        is_table = storage.read_start(spark, source, len(PARQUET_MAGIC)) == PARQUET_MAGIC
+    else:
+        is_table = any(storage.any_match(spark, f"{source}/{part}") for part in TABLE_PARTS)
     return read_parquet(spark, source) if is_table else None
 
 
@@ -143,6 +146,16 @@ def _read_class_folders(spark: SparkSession, root: str, labels: DataFrame | None
     )
 
 
+def _as_documents(table: DataFrame, source: Source) -> DataFrame:
+    """Give a table of files its ``doc_id``. A table that the caller built keeps its layout."""
+    if "content" not in table.columns or not {"doc_id", "file_path"} & set(table.columns):
+        raise InputError(f"documents need content and doc_id or file_path, not {table.columns}")
+    if "doc_id" not in table.columns:
+        files = documents_among(table.select("file_path", "content"))
+        table = files.withColumnRenamed("file_path", "doc_id")
+    return table if isinstance(source, DataFrame) else spread(table, "doc_id")
+
+
 def read_documents(
     spark: SparkSession, source: Source, labels: Classes | None = None, taxonomy: str | None = None
 ) -> DataFrame:
@@ -157,14 +170,25 @@ def read_documents(
         root = resolve(spark, f"{source}/{taxonomy}" if taxonomy else source)
         chosen = None if labels is None else label_table(spark, labels, taxonomy)
         return _read_class_folders(spark, root, chosen)
-    if "doc_id" not in table.columns:
-        files = documents_among(table.select("file_path", "content"))
-        table = files.withColumnRenamed("file_path", "doc_id")
+    docs = _as_documents(table, source)
     if taxonomy is not None:
-        table = table.where(F.col("taxonomy") == taxonomy)
-    if not isinstance(source, DataFrame):
-        table = spread(table, "doc_id")
-    return table if labels is None else select_classes(table, labels)
+        docs = docs.where(F.col("taxonomy") == taxonomy)
+    return docs if labels is None else select_classes(docs, labels)
+
+
+def read_unlabelled(spark: SparkSession, source: Source) -> DataFrame:
+    """Distinct ``doc_id`` and ``content``, from a table, one file, or a folder of any depth."""
+    table = open_table(spark, source)
+    if table is not None:
+        return without_repeats(_as_documents(table, source).select("doc_id", "content"))
+    root = resolve(spark, source)
+    if storage.is_file(spark, root):
+        entry = (posixpath.basename(root), storage.size_of(spark, root))
+        root = posixpath.dirname(root) or "."
+        files = literal_table(spark, [entry], "file_path string, n_bytes bigint")
+    else:
+        files = trees.list_tree(spark, root).where(~F.col("file_path").rlike(paths.HIDDEN_SEGMENT))
+    return trees.read_files(root, files).select(F.col("file_path").alias("doc_id"), "content")
 
 
 def write_split(docs: DataFrame, path: str) -> DataFrame:

@@ -17,7 +17,7 @@ from termtally.sources import storage
 
 FINISHED_MARKER = "_FINISHED"
 CURRENT = "current"
-VERSION_NAME = re.compile(r"v(\d{6,})")
+VERSION_NAME = re.compile(r"v(\d{6})")
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
@@ -37,16 +37,17 @@ class Output:
     spark: SparkSession
     path: str
 
-    def _numbers(self) -> list[int]:
-        matches = map(VERSION_NAME.fullmatch, storage.names_in(self.spark, self.path))
-        return sorted(int(match[1]) for match in matches if match)
+    def _numbers(self) -> Iterator[int]:
+        """The version numbers in use, highest first."""
+        matches = map(VERSION_NAME.fullmatch, storage.names_from_last(self.spark, self.path))
+        return (int(match[1]) for match in matches if match)
 
     def _version(self, number: int) -> str:
         return f"{self.path}/v{number:06d}"
 
     def latest(self) -> str | None:
         """The folder of the newest finished version, if there is one."""
-        versions = map(self._version, reversed(self._numbers()))
+        versions = map(self._version, self._numbers())
         return next((folder for folder in versions if is_finished(self.spark, folder)), None)
 
     def current(self) -> str:
@@ -58,8 +59,9 @@ class Output:
 
     def require_unused(self) -> None:
         """Fail if the folder holds anything but the leftovers of stopped runs."""
-        names = storage.names_in(self.spark, self.path)
-        if not all(map(VERSION_NAME.fullmatch, names)) or self.latest():
+        names = storage.names_from_last(self.spark, self.path)
+        only_versions = all(map(VERSION_NAME.fullmatch, names))
+        if storage.is_file(self.spark, self.path) or not only_versions or self.latest():
             raise OutputError(f"{self.path} already exists; ask to overwrite it")
 
     @contextmanager
@@ -67,7 +69,7 @@ class Output:
         """Yield a new version's folder, and finish it if the block ends without an error."""
         if not overwrite:
             self.require_unused()
-        folder = self._version(max(self._numbers(), default=0) + 1)
+        folder = self._version(next(self._numbers(), 0) + 1)
         storage.make_folder(self.spark, folder)
         yield folder
         mark_finished(self.spark, folder)

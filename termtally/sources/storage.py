@@ -3,6 +3,8 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -35,25 +37,23 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder of a few entries; none if it is missing."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
-
-
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a glob pattern matches anything."""
     system, location = _locate(spark, pattern)
     return bool(system.globStatus(location))
 
 
-def folders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
-    """The sorted names of the subfolders that hold a file of the given name."""
-    system, location = _locate(spark, f"{folder}/*/{file_name}")
-    matches = system.globStatus(location) or []
-    return sorted(match.getPath().getParent().getName() for match in matches)
+def names_from_last(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder in descending order, fetched as needed; none if it is missing."""
+    system, pattern = _locate(spark, f"{folder}/*")
+    ascending = system.globStatus(pattern) or []
+    return (entry.getPath().getName() for entry in reversed(ascending))
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def absolute_uri(spark: SparkSession, path: str) -> str:
@@ -78,11 +78,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file. Fails if the file exists."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def write_json(spark: SparkSession, path: str, value: dict) -> None:
@@ -90,14 +87,16 @@ def write_json(spark: SparkSession, path: str, value: dict) -> None:
     create_file(spark, path, json.dumps(value, indent=2, sort_keys=True) + "\n")
 
 
+def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The first bytes of a file, or all of a shorter one."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(n_bytes))
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read a small JSON file."""
-    system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
-        return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
+    return json.loads(read_start(spark, path, size_of(spark, path)))
 
 
 def shared_folder(spark: SparkSession) -> str:

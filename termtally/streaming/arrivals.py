@@ -3,11 +3,14 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from termtally.operators.corpus import without_repeats
 from termtally.operators.reuse import cached
+from termtally.sources.tables import SCHEMAS
 
 # State that holds every id ever seen belongs on disk, not on the executors' heaps.
 STATE_SETTINGS = {
@@ -17,6 +20,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -38,17 +43,43 @@ def arriving(spark: SparkSession, inbox: str, schema: str, pace: Pace) -> DataFr
     return spark.readStream.schema(schema).options(**options).parquet(inbox)
 
 
+def new_stories(spark: SparkSession, inbox: str, pace: Pace) -> DataFrame:
+    """Arriving stories, each the first time it comes. The stream remembers ids, not texts.
+
+    A stream's deduplication has no partial step, so a story that is resent in bulk would flood
+    the one task that owns its id. Each reading task therefore drops the copies that it sees.
+    """
+
+    def drop_nearby_copies(batches):
+        import numpy as np
+
+        for batch in batches:
+            yield batch.take(np.unique(batch["doc_id"], return_index=True)[1])
+
+    stories = arriving(spark, inbox, SCHEMAS["incoming_docs"], pace)
+    return without_repeats(stories.mapInArrow(drop_nearby_copies, stories.schema))
+
+
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not made itself, for the length of a block."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Adjust the session while a stream starts; the stream keeps its own copy of the settings."""
+    conf, context = spark.conf, spark.sparkContext
+    settings = {name: conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+    if context.master.startswith("local"):
+        # Stateful partitions are never merged, and one machine gains nothing from more than cores.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    with _STARTING:
+        before = {name: conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    conf.unset(name)
+                else:
+                    conf.set(name, value)
 
 
 def start(
@@ -68,5 +99,5 @@ def start(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(run).trigger(**trigger)
-    with _defaults(rows.sparkSession, STATE_SETTINGS):
+    with _stream_settings(rows.sparkSession):
         return writer.option("checkpointLocation", f"{folder}/progress").start()

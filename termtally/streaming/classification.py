@@ -11,7 +11,7 @@ from termtally.operators.prediction import classify
 from termtally.operators.reuse import cached
 from termtally.operators.scoring import Scorer
 from termtally.sources.tables import SCHEMAS
-from termtally.streaming.arrivals import Pace, arriving, start
+from termtally.streaming.arrivals import Pace, arriving, new_stories, start
 from termtally.streaming.ledger import Ledger
 
 STORY_STATE = (
@@ -20,11 +20,6 @@ STORY_STATE = (
 )
 
 
-def new_stories(spark: SparkSession, inbox: str, pace: Pace) -> DataFrame:
-    """Arriving stories, each the first time it comes. The stream remembers ids, not texts."""
-    return without_repeats(arriving(spark, inbox, SCHEMAS["incoming_docs"], pace))
-
-
 def predictions(spark: SparkSession, folder: str) -> Ledger:
     """The table that ``stream_classify`` appends to."""
     schema = "doc_id bigint, feed string, predicted string, score double"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termtally.operators.reuse import literal_table
 from termtally.sources import storage
-from termtally.sources.outputs import FINISHED_MARKER, mark_finished
+from termtally.sources.outputs import FINISHED_MARKER, is_finished, mark_finished
 
 OPENING_BATCH = -1
 
@@ -22,26 +22,38 @@ class Ledger:
     """A folder with one entry per batch, which counts once its marker file is there.
 
     Without ``merge`` the table is its entries one after the other. With it, the table is
-    ``merge`` of them, such as a sum per key, and every ``compact_every``-th entry stores that
-    result as a total, so reading never goes back further than that.
+    ``merge`` of them, such as a sum per key. Once at least ``min_entries`` have piled up and
+    they outweigh the first, the next entry stores the merged total, and reading starts from
+    there. A large table is thus rewritten rarely, however small the batches are.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    compact_every: int = 10
+    min_entries: int = 10
 
     def _live_entries(self, before: int | None) -> list[str]:
+        """The folders of the finished entries, from the newest back to the last total."""
         live = []
-        for name in storage.folders_holding(self.spark, self.folder, FINISHED_MARKER):
-            if before is None or name < _prefix(before):
-                live = [name] if "-total-" in name else [*live, name]
+        for name in storage.names_from_last(self.spark, self.folder):
+            entry = f"{self.folder}/{name}"
+            if (before is None or name < _prefix(before)) and is_finished(self.spark, entry):
+                live.append(entry)
+                if "-total-" in name:
+                    break
         return live
 
+    def _is_due_for_total(self, batch_id: int) -> bool:
+        live = self._live_entries(batch_id) if self.merge else []
+        if len(live) < self.min_entries:
+            return False
+        newest, oldest = (storage.size_of(self.spark, entry) for entry in (live[0], live[-1]))
+        return newest * (len(live) - 1) >= oldest
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood before a batch, which is what a replay of it needs."""
-        paths = [f"{self.folder}/{name}/rows" for name in self._live_entries(before)]
+        paths = [f"{entry}/rows" for entry in self._live_entries(before)]
         if not paths:
             return literal_table(self.spark, [], self.schema)
         rows = self.spark.read.schema(self.schema).parquet(*paths)
@@ -57,7 +69,7 @@ class Ledger:
         if self.has(batch_id):
             return
         kind = "batch"
-        if self.merge and len(self._live_entries(batch_id)) >= self.compact_every:
+        if self._is_due_for_total(batch_id):
             kind, rows = "total", self.merge(self.read(batch_id).unionByName(rows))
         entry = f"{self.folder}/{_prefix(batch_id)}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{entry}/rows")

@@ -9,8 +9,7 @@ from termtally.operators.corpus import with_tokens
 from termtally.operators.explanation import Vocabulary
 from termtally.operators.prediction import classify
 from termtally.operators.scoring import Scorer
-from termtally.streaming.arrivals import Pace, start
-from termtally.streaming.classification import new_stories
+from termtally.streaming.arrivals import Pace, new_stories, start
 from termtally.streaming.ledger import Ledger
 
 UNKNOWN_FEED = "unknown"

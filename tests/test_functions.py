@@ -97,5 +97,5 @@ def test_utc_date_ignores_the_session_time_zone(spark):
 @pytest.mark.parametrize("width", [3, MAX_LANES + 1])
 def test_vector_sum(spark, width):
     vector = [float(lane) for lane in range(width)]
-    rows = literal_table(spark, [(vector,)] * 4, "v array<double>")
+    rows = literal_table(spark, [(vector,)] * 4 + [(None,)], "v array<double>")
     assert rows.agg(vector_sum("v", width)).first()[0] == pytest.approx([4 * x for x in vector])

@@ -32,6 +32,17 @@ def test_classification_writes_predictions_and_quarantine(spark, model_location,
     assert_rows(spark.read.parquet(f"{output}/v000001/quarantine"), [("job2", 3, "broken")])
 
 
+def test_classifying_a_folder_or_a_single_file(spark, model_location, tmp_path):
+    folder = write_files(tmp_path / "in", {"one": "b\nb", "deep/er/two": "a", "_SUCCESS": ""})
+
+    def winners(source):
+        locations = model_location, source, str(tmp_path / "out")
+        return classification.classify_documents(spark, *locations, overwrite=True).drop("score")
+
+    assert_rows(winners(folder), [("one", "B"), ("deep/er/two", "A")])
+    assert_rows(winners(f"{folder}/one"), [("one", "B")])
+
+
 def test_evaluation_of_class_folders_with_one_missing(spark, model_location, tmp_path):
     files = {"A/1": "a\n", "A/empty": "", "B/1": "b\n", "B/2": "a\n", "UNKNOWN/1": "a\n"}
     test = write_files(tmp_path / "test", files)

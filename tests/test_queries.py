@@ -1,15 +1,33 @@
 """Every ready-made query against the SQL that states its result."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
 from tests.comparing import assert_matches_sql
 from tests.queries import QUERIES, SQL
-from tests.samples import awkward_tables, write_data_folder
+from tests.samples import awkward_tables, textless_tables, write_data_folder
 
 FORBIDDEN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# Queries that must still give their rows when no class can be predicted.
+WITHOUT_CANDIDATES = (
+    "classify_with_saved_model",
+    "compare_presets",
+    "cross_validate",
+    "identify_language",
+    "learned_linear_baseline",
+    "pruning_sweep",
+    "route_by_confidence",
+    "self_training",
+    "summary_metrics",
+)
+CASES = [
+    *product(QUERIES, ["sample", "awkward"]),
+    *product(WITHOUT_CANDIDATES, ["textless"]),
+]
+
 
 def check_query(spark, name, folder):
     result = QUERIES[name](spark, str(folder))
@@ -27,6 +45,7 @@ def outcomes(request, spark, data_root, tmp_path_factory):
     folders = {
         "sample": data_root / "sf0.001",
         "awkward": write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        "textless": write_data_folder(tmp_path_factory.mktemp("textless"), textless_tables()),
     }
     selected = [
         (item.callspec.params["name"], item.callspec.params["data"])
@@ -41,7 +60,6 @@ def outcomes(request, spark, data_root, tmp_path_factory):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward"])
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name, data", CASES)
 def test_query_gives_the_stated_result(outcomes, name, data):
     outcomes[name, data].result()

@@ -72,6 +72,23 @@ def test_scoring_tokenizes_once_and_shuffles_only_document_sums(spark, sample):
     assert "Python" not in plan
 
 
+def test_a_flood_of_one_unknown_term_is_split_among_tasks(spark, sample, configure):
+    adaptive = "spark.sql.adaptive"
+    configure(
+        {
+            joins.BROADCAST_SETTING: 10_000,
+            f"{adaptive}.forceOptimizeSkewedJoin": False,
+            f"{adaptive}.skewJoin.skewedPartitionThresholdInBytes": 1000,
+            f"{adaptive}.advisoryPartitionSizeInBytes": 1000,
+        }
+    )
+    flood = spark.range(0, 20_000, 1, 8).selectExpr("id AS doc_id", "array('unheard') AS tokens")
+    model = train(with_tokens(read_table(spark, sample, "train_docs")))
+    winners = predict(flood, model).groupBy("predicted").count()
+    assert [row["count"] for row in winners.collect()] == [20_000]
+    assert "skew=true" in plan_of(winners)
+
+
 def test_splitting_does_not_shuffle_the_documents(spark, sample):
     plan = plan_of(stratified_split(read_table(spark, sample, "train_docs")))
     assert "hashpartitioning" not in plan and "Window" not in plan

@@ -67,7 +67,7 @@ def run_with_crashes(monkeypatch):
 
 def test_ledger_compacts_and_ignores_a_repeated_batch(spark, tmp_path):
     schema = "key string, n bigint"
-    sums = ledger.Ledger(spark, str(tmp_path), schema, add_tallies, compact_every=3)
+    sums = ledger.Ledger(spark, str(tmp_path), schema, add_tallies, min_entries=3)
     assert_rows(sums.read(), [])
     for batch_id in (0, 1, 1, 2, 3, 3, 4, 5):
         sums.record(batch_id, literal_table(spark, [("a", 1), ("b", (-1) ** batch_id)], schema))
