@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termtally.functions.model_text import NARROW_DIGITS
 from termtally.operators import text_models
 from termtally.operators.corpus import with_tokens
+from termtally.operators.joins import join_by_document
 from termtally.operators.model import Model
 from termtally.operators.prediction import predict, route_by_confidence, scorer_for
 from termtally.sources.corpus import Source, read_unlabelled
@@ -77,7 +78,7 @@ def route_documents(
     """
     docs = read_unlabelled(spark, source)
     verdicts = route_by_confidence(scorer_for(model).score(with_tokens(docs)), min_confidence)
-    routed = verdicts.select("doc_id", "predicted", "confidence", "route").join(docs, "doc_id")
+    routed = join_by_document(verdicts.select("doc_id", "predicted", "confidence", "route"), docs)
     folder = F.when(F.col("route") == "filed", F.col("predicted")).otherwise(REVIEW_FOLDER)
     with Output(spark, output).publish(overwrite=True) as version:
         placed = routed.withColumn("folder", folder)

@@ -58,6 +58,7 @@ def update_model(spark: SparkSession, folder: str, trained_on: Source, changes:
     """
     saved = SavedModel(spark, folder)
     model, applied = saved.load(), saved.table("edits")
+    model.require_plain("an update")
     changes = require_table(spark, changes)
     fresh = materialize(edit_rules.fresh_edits(changes, applied))
     base = require_table(spark, trained_on)

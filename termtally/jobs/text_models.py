@@ -132,11 +132,11 @@ def export_text_model(
 ) -> DataFrame:
     """Write a model that was saved as tables in the text format, and return its lines.
 
-    What the format cannot carry goes to ``quarantine``.
+    What the format cannot carry goes to ``quarantine``. Neither can it carry the formula:
+    whoever loads the text scores it as ``compat``.
     """
     model = load_model(spark, model_folder)
-    if model.by:
-        raise ValueError(f"a text model holds one model, not one per {model.by}")
+    model.require_plain("the text format")
     counts = model.to_tally()
     with Output(spark, output).publish(overwrite) as version:
         write_table(text_models.rejected_counts(counts), f"{version}/quarantine")

@@ -24,8 +24,12 @@ def labels_of(*tables: DataFrame) -> DataFrame:
 
 
 def confusion_counts(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``n``, the documents of each pair of ``actual`` and ``predicted`` class that occurs."""
-    return predictions.groupBy(*by, "actual", "predicted").agg(F.count("*").alias("n"))
+    """``n``, the documents of each pair of ``actual`` and ``predicted`` class that occurs.
+
+    Documents whose class is unknown are left out.
+    """
+    known = predictions.where(F.col("actual").isNotNull())
+    return known.groupBy(*by, "actual", "predicted").agg(F.count("*").alias("n"))
 
 
 def confusion_matrix(counts: DataFrame, classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:

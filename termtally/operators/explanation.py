@@ -7,8 +7,9 @@ from termtally.functions.scores import best_lane, micros, replace_lane
 from termtally.functions.tokens import term_repeats, with_marker
 from termtally.operators.counting import class_term_counts, labelled
 from termtally.operators.formulas import Weights
-from termtally.operators.joins import Lookup
+from termtally.operators.joins import Lookup, join_by_document
 from termtally.operators.model import Model
+from termtally.operators.prediction import scorer_for
 from termtally.operators.ranking import top_per_group
 from termtally.operators.reuse import materialize
 from termtally.operators.scoring import Scorer, marked_tokens, marker_first
@@ -66,7 +67,7 @@ def unseen_term_rates(docs: DataFrame, model: Model) -> DataFrame:
     )
     in_class = (
         class_term_counts(docs)
-        .join(model.term_counts, ["label", "term"], "left_anti")
+        .join(model.term_counts.hint("merge"), ["label", "term"], "left_anti")
         .groupBy("label")
         .agg(F.sum("n").alias("n_unseen_in_class"))
     )
@@ -101,15 +102,16 @@ def _contests(docs: DataFrame, scorer: Scorer) -> DataFrame:
     )
 
 
-def explain_predictions(docs: DataFrame, scorer: Scorer, k: int = 5) -> DataFrame:
+def explain_predictions(docs: DataFrame, model: Model, k: int = 5) -> DataFrame:
     """The ``k`` terms that most pushed each document toward its winner and off the runner-up.
 
     A term's ``weight`` is its occurrences times the difference of its two log likelihoods.
     Terms that push the other way, or not at all, are left out.
     """
-    docs = docs.select("doc_id", "tokens")
+    model.require_plain("an explanation")
+    docs, scorer = docs.select("doc_id", "tokens"), scorer_for(model)
     contests = _contests(docs, scorer)
-    terms = docs.join(contests, "doc_id").select(
+    terms = join_by_document(docs, contests).select(
         *contests.columns, F.inline(term_repeats(F.col("tokens")))
     )
     pushes = (

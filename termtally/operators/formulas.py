@@ -6,14 +6,17 @@
 that. Only pairs of class and term that occurred in training need a row.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termtally.functions.tokens import hashed_tokens
+from termtally.operators.corpus import with_distinct_tokens
 from termtally.operators.joins import attach, with_totals
-from termtally.operators.model import Model, class_priors
+from termtally.operators.model import Model, class_priors, train
 from termtally.operators.reuse import materialize
 
 
@@ -26,12 +29,18 @@ class Weights:
         terms: ``label``, ``term`` and ``weight``.
         vocabulary: ``term`` and a ``weight`` that all classes share. If it is given, other
             tokens are ignored and do not count toward a document's length.
+        features: turns a document's tokens into the terms that are looked up, if they differ.
     """
 
     classes: DataFrame
     terms: DataFrame
     by: tuple[str, ...] = ()
     vocabulary: DataFrame | None = None
+    features: Callable[[Column], Column] | None = None
+
+    def scoring_view(self, docs: DataFrame) -> DataFrame:
+        """The documents with the tokens that are looked up."""
+        return docs.withColumn("tokens", self.features(F.col("tokens"))) if self.features else docs
 
     def needed_for(self, docs: DataFrame) -> "Weights":
         """Leave out the terms that none of the documents holds. Their scores do not change.
@@ -39,21 +48,22 @@ class Weights:
         This costs a pass over the documents and pays when many variants of a model are tried.
         """
         keys = [key for key in self.by if key in docs.columns]
-        needed = docs.select(*keys, F.explode_outer("tokens").alias("term")).distinct()
+        term = F.explode_outer("tokens").alias("term")
+        needed = self.scoring_view(docs).select(*keys, term).distinct()
         return replace(self, terms=self.terms.join(needed, [*keys, "term"], "left_semi"))
 
     def tagged(self, **tags: object) -> "Weights":
         """The same weights with constant key columns, ready to be put ``side_by_side``."""
         columns = {name: F.lit(value) for name, value in tags.items()}
         classes, terms = self.classes.withColumns(columns), self.terms.withColumns(columns)
-        return Weights(classes, terms, (*self.by, *tags))
+        return replace(self, classes=classes, terms=terms, by=(*self.by, *tags))
 
 
 def side_by_side(variants: list[Weights]) -> Weights:
     """Several tagged classifiers as one set of weights, to be scored in one pass."""
     classes = reduce(DataFrame.unionByName, [variant.classes for variant in variants])
     terms = reduce(DataFrame.unionByName, [variant.terms for variant in variants])
-    return Weights(classes, terms, variants[0].by)
+    return replace(variants[0], classes=classes, terms=terms)
 
 
 def _classes(stats: DataFrame, bias: Column, slope: Column, by: tuple[str, ...] = ()) -> DataFrame:
@@ -78,6 +88,7 @@ def multinomial(model: Model, alpha: Column | float = 1.0) -> Weights:
         _classes(candidates, F.col("log_prior"), -F.log(denominator / alpha), model.by),
         _terms(model.scoring_counts(), F.log1p(F.col("n") / alpha), model.by),
         model.by,
+        features=partial(hashed_tokens, n_buckets=model.n_buckets) if model.n_buckets else None,
     )
 
 
@@ -88,8 +99,7 @@ def with_term_totals(term_counts: DataFrame) -> DataFrame:
 
 def pooled_vocabulary(model: Model) -> DataFrame:
     """Each term of any class, with ``n_all``, its count over all classes."""
-    if model.by:
-        raise ValueError(f"a pooled vocabulary needs a single model, not one per {model.by}")
+    model.require_plain("a pooled vocabulary")
     return model.term_counts.groupBy("term").agg(F.sum("n").alias("n_all"))
 
 
@@ -128,13 +138,14 @@ def complement(model: Model) -> Weights:
     )
 
 
-def bernoulli(model: Model, min_docs: int = 5) -> Weights:
+def bernoulli(docs: DataFrame, min_docs: int = 5) -> Weights:
     """Scores by which terms are present and absent (McCallum and Nigam, 1998).
 
-    Train and score on documents whose tokens are distinct. The vocabulary is the terms of at
-    least ``min_docs`` documents. The bias is the score of a document that lacks all of them,
-    so scoring never has to visit an absent term.
+    It is trained here, because it counts documents where the others count occurrences. The
+    vocabulary is the terms of at least ``min_docs`` documents. The bias is the score of a
+    document that lacks all of them, so scoring never has to visit an absent term.
     """
+    model = train(with_distinct_tokens(docs))
     common = F.col("n_all") >= min_docs
     counts = materialize(with_term_totals(model.term_counts).where(common))
     vocabulary = counts.select("term", F.lit(0.0).alias("weight")).distinct()
@@ -149,4 +160,5 @@ def bernoulli(model: Model, min_docs: int = 5) -> Weights:
         _classes(classes, F.col("log_prior") + all_absent, -F.log(smoothed_docs)),
         _terms(terms, F.log1p("n") - absence),
         vocabulary=vocabulary,
+        features=F.array_distinct,
     )

@@ -55,6 +55,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def join_by_document(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two tables that both have a row per document.
+
+    Neither is ever broadcast: Spark would size them by their compressed source files, which
+    are many times smaller than the tokens and scores derived from them.
+    """
+    return left.join(right.hint("merge"), "doc_id", how)
+
+
 class Lookup:
     """A stored table, prepared for left joins from many rows with very uneven keys.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from termtally.functions.scores import best_lane, posteriors
 from termtally.functions.tokens import with_marker
 from termtally.functions.vectors import constant_vector, vector_sum
-from termtally.operators.joins import Lookup
+from termtally.operators.joins import Lookup, join_by_document
 from termtally.operators.model import Model, train
 from termtally.operators.ranking import class_count, index_labels
 from termtally.operators.reuse import cached, materialize
@@ -45,7 +45,7 @@ class Mixture:
 
     def maximize(self, memberships: DataFrame) -> DataFrame:
         """Weighted ``counts`` per term, from each document's ``weights``."""
-        weighted = self.docs.join(memberships.withColumnRenamed("weights", "counts"), "doc_id")
+        weighted = join_by_document(self.docs, memberships.withColumnRenamed("weights", "counts"))
         rows = _occurrences(weighted, "counts")
         if self.anchor is not None:
             rows = rows.unionByName(self.anchor)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termtally.errors import ModelError
 from termtally.functions.tokens import skip_first_token, with_marker
 from termtally.operators import counting
 from termtally.operators.joins import with_totals
@@ -44,12 +45,16 @@ PRESETS = {"documented": DOCUMENTED, "compat": COMPAT}
 
 @dataclass(frozen=True)
 class Model:
-    """Term counts and class statistics: one model, or one for each value of ``by``."""
+    """Term counts and class statistics: one model, or one for each value of ``by``.
+
+    With ``n_buckets``, the terms are the numbers of that many hash buckets instead of text.
+    """
 
     term_counts: DataFrame
     class_stats: DataFrame
     preset: Preset = DOCUMENTED
     by: tuple[str, ...] = ()
+    n_buckets: int | None = None
 
     @classmethod
     def from_tally(
@@ -59,6 +64,11 @@ class Model:
         stats = pin(counting.tally_classes(counts, by))
         return cls(counting.tally_terms(counts), stats, preset, tuple(by))
 
+    def require_plain(self, purpose: str) -> None:
+        """Fail unless this is a single model over whole terms."""
+        if self.by or self.n_buckets:
+            raise ModelError(f"{purpose} needs a single model whose terms are not hashed")
+
     def to_tally(self) -> DataFrame:
         """The model's counts in one table that can be added to."""
         documents = self.class_stats.select(*self.by, "label", F.col("n_docs").alias("n"))

@@ -49,6 +49,7 @@ class Scorer:
 
     def __init__(self, weights: Weights):
         self._by = list(weights.by)
+        self._view = weights.scoring_view
         self._length = "n_tokens" if weights.vocabulary is None else "n_known"
         self.candidates = index_labels(weights.classes, self._by)
 
@@ -107,7 +108,7 @@ class Scorer:
         ``by`` columns is scored by its own model; one that lacks them gets a row per model.
         ``count_hits`` adds ``hits``, the number of tokens that each candidate has a weight for.
         """
-        tokens, carried = marked_tokens(docs.withColumnRenamed("label", "actual"))
+        tokens, carried = marked_tokens(self._view(docs).withColumnRenamed("label", "actual"))
         own_keys = [key for key in self._by if key in carried]
         keys = carried + [key for key in self._by if key not in carried]
         found = self._look_up(tokens, *own_keys, "term").where("heat IS NOT NULL OR term IS NULL")

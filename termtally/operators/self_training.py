@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from termtally.functions.scores import margin
 from termtally.operators.counting import add_tallies, labelled, tally
 from termtally.operators.formulas import multinomial
+from termtally.operators.joins import join_by_document
 from termtally.operators.model import Model
 from termtally.operators.prediction import best_class
 from termtally.operators.reuse import materialize
@@ -29,7 +30,7 @@ def self_train(
     for number in range(1, max_passes + 1):
         scored = Scorer(multinomial(model).needed_for(waiting)).score(waiting)
         label = F.when(is_clear, F.col("predicted")).alias("label")
-        judged = materialize(waiting.join(best_class(scored).select("doc_id", label), "doc_id"))
+        judged = materialize(join_by_document(waiting, best_class(scored).select("doc_id", label)))
         intake, waiting = labelled(judged), judged.where(F.col("label").isNull()).drop("label")
         if intake.isEmpty():
             break

@@ -62,18 +62,14 @@ def approx_frequent_terms(
     )
 
 
-def with_hashed_tokens(docs: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """The documents with each token replaced by the number of its hash bucket."""
-    return docs.withColumn("tokens", hashed_tokens(F.col("tokens"), n_buckets))
-
-
 def train_hashed(docs: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> Model:
     """A documented model with at most ``n_buckets`` counters per class.
 
     Terms that share a bucket would shrink the vocabulary in the denominator, so its size is
     estimated from the share of buckets that stayed empty (linear counting).
     """
-    model = train(with_hashed_tokens(docs, n_buckets))
+    model = train(docs.withColumn("tokens", hashed_tokens(F.col("tokens"), n_buckets)))
     filled = F.least(F.col("n_terms"), F.lit(n_buckets - 0.5)) / n_buckets
     n_terms = F.least(F.round(-n_buckets * F.log1p(-filled)).cast("bigint"), F.col("n_tokens"))
-    return replace(model, class_stats=model.class_stats.withColumn("n_terms", n_terms))
+    stats = model.class_stats.withColumn("n_terms", n_terms)
+    return replace(model, class_stats=stats, n_buckets=n_buckets)

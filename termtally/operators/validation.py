@@ -16,7 +16,7 @@ from termtally.operators import counting
 from termtally.operators.corpus import latest_reviews
 from termtally.operators.evaluation import class_outcomes, confusion_counts, is_correct
 from termtally.operators.formulas import multinomial
-from termtally.operators.joins import candidate_classes, repeat_for
+from termtally.operators.joins import candidate_classes, join_by_document, repeat_for
 from termtally.operators.model import DOCUMENTED, Model, Preset, class_priors, train, train_variants
 from termtally.operators.prediction import best_class, classify, predict, scorer_for
 from termtally.operators.reuse import materialize, pin
@@ -88,7 +88,7 @@ def leave_one_out(docs: DataFrame) -> DataFrame:
     docs = counting.labelled(docs)
     model = train(docs)
     scorer = scorer_for(model)
-    scored = scorer.score(docs).join(_own_class_without_document(docs, model, scorer), "doc_id")
+    scored = join_by_document(scorer.score(docs), _own_class_without_document(docs, model, scorer))
     shifted = F.zip_with(
         "scores",
         F.array_repeat(-F.log1p(-1 / F.col("total_docs")), F.size("labels")),
@@ -145,7 +145,7 @@ def daily_test_then_train(docs: DataFrame, reviews: DataFrame) -> DataFrame:
     received_on = utc_date(F.col("received_at"))
     known_from = F.date_add(F.greatest(received_on, utc_date(F.col("reviewed_at"))), 1)
     reviewed = materialize(
-        docs.join(counting.labelled(latest_reviews(reviews)), "doc_id").select(
+        join_by_document(docs, counting.labelled(latest_reviews(reviews))).select(
             "doc_id", "label", "tokens", received_on.alias("day"), known_from.alias("known_from")
         )
     )

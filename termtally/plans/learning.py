@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termtally.operators import discovery, mixture, sketches
+from termtally.operators.joins import join_by_document
 from termtally.operators.linear_baseline import LinearBaseline
 from termtally.operators.prediction import predict
 from termtally.operators.self_training import self_train
@@ -18,7 +19,7 @@ def self_training(spark: SparkSession, data_dir: str) -> DataFrame:
     stories = data.incoming()
     model, adoptions = self_train(data.model(), stories)
     save_model(model, data.output("model"))
-    final = predict(stories, model).join(adoptions, "doc_id", "left")
+    final = join_by_document(predict(stories, model), adoptions, "left")
     return final.select(*adoptions.columns, "predicted")
 
 
@@ -39,10 +40,9 @@ def discover_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_hashed_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test document's best class under a saved model of bounded size."""
     data = DataFolder(spark, data_dir)
-    folder, n_buckets = data.output("hashed-model"), sketches.DEFAULT_BUCKETS
-    save_model(sketches.train_hashed(data.training(), n_buckets), folder, n_buckets=n_buckets)
-    docs = sketches.with_hashed_tokens(data.held_out(), n_buckets)
-    return predict(docs, load_model(spark, folder)).drop("score")
+    folder = data.output("hashed-model")
+    save_model(sketches.train_hashed(data.training()), folder)
+    return predict(data.held_out(), load_model(spark, folder)).drop("score")
 
 
 def learned_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

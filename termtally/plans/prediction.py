@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termtally.jobs import classification as jobs
 from termtally.operators import explanation, formulas, joins, prediction
-from termtally.operators.corpus import with_distinct_tokens, with_tokens
+from termtally.operators.corpus import with_tokens
 from termtally.operators.evaluation import labels_of
 from termtally.operators.model import COMPAT, train
 from termtally.operators.reuse import pin
@@ -62,8 +62,7 @@ def predict_complement(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_bernoulli(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test document's best class by the terms it has and lacks, suited to short texts."""
     data = DataFolder(spark, data_dir)
-    weights = formulas.bernoulli(train(with_distinct_tokens(data.training())))
-    return prediction.classify(with_distinct_tokens(data.held_out()), Scorer(weights))
+    return prediction.classify(data.held_out(), Scorer(formulas.bernoulli(data.training())))
 
 
 def candidate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +114,7 @@ def route_by_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five terms that most favoured each test document's winner over its runner-up."""
     data = DataFolder(spark, data_dir)
-    return explanation.explain_predictions(data.held_out(), data.scorer())
+    return explanation.explain_predictions(data.held_out(), data.model())
 
 
 def classify_by_each_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,5 +133,5 @@ def compare_saved_and_retrained(spark: SparkSession, data_dir: str) -> DataFrame
         return prediction.classify(stories, scorer).select("doc_id", F.col("predicted").alias(name))
 
     old, new = together(spark, data.saved_scorer, data.scorer)
-    moves = winners(old, "old_class").join(winners(new, "new_class"), "doc_id")
+    moves = joins.join_by_document(winners(old, "old_class"), winners(new, "new_class"))
     return moves.dropna().groupBy("old_class", "new_class").agg(F.count("*").alias("n_docs"))

@@ -27,17 +27,21 @@ def write_manifest(
     tables: Mapping[str, tuple[str, DataFrame]],
     preset: Preset,
     by: tuple[str, ...] = (),
-    **details: object,
+    n_buckets: int | None = None,
 ) -> None:
     """Describe a model, given each of its tables with its path inside the model's folder."""
-    formula = next((name for name, known in PRESETS.items() if known == preset), "custom")
-    described = {
-        name: {"path": path, "schema": table.schema.toNullable().toDDL()}
-        for name, (path, table) in tables.items()
+    manifest = {
+        "formula": next((name for name, known in PRESETS.items() if known == preset), "custom"),
+        "preset": asdict(preset),
+        "by": by,
+        "n_buckets": n_buckets,
+        "tables": {
+            name: {"path": path, "schema": table.schema.toNullable().toDDL()}
+            for name, (path, table) in tables.items()
+        },
     }
-    manifest = {"formula": formula, "preset": asdict(preset), "by": by, "tables": described}
-    spark = tables[TERM_COUNTS][1].sparkSession
-    storage.write_json(spark, f"{version}/{MANIFEST}", manifest | details)
+    _, term_counts = tables[TERM_COUNTS]
+    storage.write_json(term_counts.sparkSession, f"{version}/{MANIFEST}", manifest)
 
 
 def save_model(
@@ -45,9 +49,8 @@ def save_model(
     folder: str,
     overwrite: bool = False,
     extra_tables: Mapping[str, DataFrame] | None = None,
-    **details: object,
 ) -> None:
-    """Publish a model, with any further tables and JSON details that belong to it."""
+    """Publish a model, with any further tables that belong to it."""
     keys = [*model.by, "label"]
     stats = model.class_stats.hint("rebalance")
     tables = {
@@ -60,7 +63,7 @@ def save_model(
         write_tables(version, **tables)
         prefix = version.removeprefix(f"{folder}/")
         placed = {name: (f"{prefix}/{name}", table) for name, table in tables.items()}
-        write_manifest(version, placed, model.preset, model.by, **details)
+        write_manifest(version, placed, model.preset, model.by, model.n_buckets)
 
 
 def _model_version(spark: SparkSession, folder: str) -> str | None:
@@ -93,9 +96,9 @@ class SavedModel:
 
     def load(self) -> Model:
         """The model, ready to score with."""
-        by = tuple(self.manifest["by"])
+        preset, by = Preset(**self.manifest["preset"]), tuple(self.manifest["by"])
         stats = counting.class_stats(self.table(DOC_COUNTS), self.table(CLASS_TOTALS), by)
-        return Model(self.table(TERM_COUNTS), pin(stats), Preset(**self.manifest["preset"]), by)
+        return Model(self.table(TERM_COUNTS), pin(stats), preset, by, self.manifest["n_buckets"])
 
 
 def load_model(spark: SparkSession, folder: str) -> Model:

@@ -46,7 +46,7 @@ def stream_class_volumes(
 ) -> StreamingQuery:
     """Count stories per UTC publication day and predicted class.
 
-    Lateness is judged from a story's own two times. A watermark would judge it from whichever
+    Lateness follows from a story's own two times. A watermark would take it from whichever
     stories happened to come earlier, and the counts would depend on the batches.
     """
     volumes, set_aside = class_volumes(spark, folder), set_aside_stories(spark, folder)

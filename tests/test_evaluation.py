@@ -62,8 +62,8 @@ def test_undefined_values_spread_or_count_as_zero(spark):
     )
 
 
-def test_a_document_without_a_winner_is_only_a_miss(spark):
-    report = report_of(spark, [("A", "A"), ("A", None)], "A")
+def test_no_winner_is_only_a_miss_and_no_label_is_nothing(spark):
+    report = report_of(spark, [("A", "A"), ("A", None), (None, "A")], "A")
     assert_rows(report.metrics, [("A", 1, 0, 1, 1.0, 0.5, 2 / 3)])
 
 

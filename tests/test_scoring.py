@@ -5,10 +5,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from termtally import COMPAT, DOCUMENTED, Model, predict, scorer_for, train
+from termtally import COMPAT, DOCUMENTED, Model, predict, train
 from termtally.functions.vectors import MAX_LANES
 from termtally.operators import counting, formulas
-from termtally.operators.corpus import with_distinct_tokens
 from termtally.operators.explanation import explain_predictions, lookup_term_counts
 from termtally.operators.model import class_priors, term_likelihoods
 from termtally.operators.prediction import class_scores
@@ -49,8 +48,8 @@ def test_shared_vocabulary_gives_the_textbook_scores(spark, any_size):
 
 
 def test_bernoulli_gives_the_textbook_scores(spark):
-    docs = with_distinct_tokens(documents(spark, TEXTBOOK))
-    scorer = Scorer(formulas.bernoulli(train(docs), min_docs=1))
+    docs = documents(spark, TEXTBOOK)
+    scorer = Scorer(formulas.bernoulli(docs, min_docs=1))
     china = 3 / 4 * 4 / 5 * (1 / 5) ** 2 * (1 - 2 / 5) ** 3
     other = 1 / 4 * (2 / 3) ** 3 * (1 - 1 / 3) ** 3
     found = scorer.score(docs.where("doc_id = 5")).first().scores
@@ -135,6 +134,6 @@ def test_lookups_and_explanations(spark, any_size):
     model, doc = train(documents(spark, TEXTBOOK)), documents(spark, TEXTBOOK[4:])
     assert_rows(lookup_term_counts(doc, model), [(5, "china", 5, 3, 15), (5, "other", 5, 5, 5)])
     assert_rows(
-        explain_predictions(doc, scorer_for(model)),
+        explain_predictions(doc, model),
         [(5, i, "other", "china", term, math.log(4)) for i, term in [(1, "japan"), (2, "tokyo")]],
     )
