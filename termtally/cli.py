@@ -129,7 +129,9 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
 
 
 def _model(spark: SparkSession, location: str) -> Model:
-    return classification.open_model(spark, location, strict=True, max_digits=WIDE_DIGITS).model
+    model = classification.open_model(spark, location, strict=True, max_digits=WIDE_DIGITS).model
+    model.require_single("this command")
+    return model
 
 
 # Arguments that are given as text but that a job takes as an object.
@@ -137,7 +139,7 @@ LOADERS: dict[str, Callable[[SparkSession, str], object]] = {
     "base": require_table,
     "model": _model,
     "scorer": lambda spark, location: scorer_for(_model(spark, location)),
-    "vocabulary": lambda spark, location: Vocabulary(_model(spark, location).to_tally()),
+    "vocabulary": lambda spark, location: Vocabulary.of_model(_model(spark, location)),
     "preset": lambda _, name: PRESETS[name],
     "pace": lambda _, interval: Pace(interval),
 }

@@ -76,6 +76,7 @@ def route_documents(
 
     Every run publishes a whole new version, in which each document has exactly one place.
     """
+    model.require_single("routing")
     docs = read_unlabelled(spark, source)
     verdicts = route_by_confidence(scorer_for(model).score(with_tokens(docs)), min_confidence)
     routed = join_by_document(verdicts.select("doc_id", "predicted", "confidence", "route"), docs)

@@ -67,10 +67,17 @@ def evaluate_saved_model(
     max_digits: int = NARROW_DIGITS,
     overwrite: bool = False,
 ) -> Report:
-    """Test a saved model on the documents of the classes that it can predict."""
+    """Test a saved model on the documents of the classes that it can predict.
+
+    ``taxonomy`` picks the documents of a corpus, and the model if there is one per taxonomy.
+    """
     opened = open_model(spark, model_location, strict, max_digits)
+    model = opened.model
+    if taxonomy is not None and "taxonomy" in model.by:
+        model = model.only("taxonomy", taxonomy)
+    model.require_single("an evaluation")
     with Output(spark, report_folder).publish(overwrite) as version:
-        scorer = scorer_for(opened.model)
+        scorer = scorer_for(model)
         classes = scorer.candidates.select("label")
         test = read_documents(spark, test_source, classes, taxonomy)
         predictions = classify(with_tokens(test.select("doc_id", "label", "content")), scorer)

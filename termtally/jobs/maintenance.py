@@ -18,6 +18,7 @@ from termtally.sources.tables import write_table, write_tables
 
 
 def _all_edits(applied: DataFrame | None, fresh: DataFrame) -> DataFrame:
+    fresh = fresh.drop("previous")
     return fresh if applied is None else edit_rules.latest_edits(applied.unionByName(fresh))
 
 
@@ -60,9 +61,8 @@ def update_model(spark: SparkSession, folder: str, trained_on: Source, changes:
     model, applied = saved.load(), saved.table("edits")
     model.require_plain("an update")
     changes = require_table(spark, changes)
-    fresh = materialize(edit_rules.fresh_edits(changes, applied))
-    base = require_table(spark, trained_on)
-    difference = edit_rules.tally_of_edits(base, applied, fresh, model.preset)
+    fresh = materialize(edit_rules.fresh_edits(changes, require_table(spark, trained_on), applied))
+    difference = edit_rules.tally_of_edits(fresh, model.preset)
     classes = saved.table("classes")
     if classes is not None:
         difference = difference.join(classes, "label", "left_semi")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termtally.operators.corpus import with_tokens
 from termtally.operators.counting import tally
-from termtally.operators.joins import broadcast_if_small
+from termtally.operators.joins import broadcast_if_small, join_by_document
 from termtally.operators.model import DOCUMENTED, Preset
 from termtally.operators.ranking import latest_per_key
 
@@ -24,10 +24,6 @@ def _has_known_op() -> Column:
     return F.coalesce(F.col("op").isin(PUT, DELETE), F.lit(False))
 
 
-def _puts(edits: DataFrame) -> DataFrame:
-    return edits.where(F.col("op") == PUT)
-
-
 def rejected_changes(changes: DataFrame) -> DataFrame:
     """The distinct changes whose ``op`` is neither ``put`` nor ``delete``."""
     return changes.where(~_has_known_op()).dropDuplicates(["change_id"])
@@ -38,14 +34,24 @@ def latest_edits(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes.where(_has_known_op()), ["doc_id"], CHANGE_ORDER)
 
 
-def fresh_edits(changes: DataFrame, applied: DataFrame | None) -> DataFrame:
-    """The deciding changes that are newer than the edits already applied."""
-    edits = latest_edits(changes)
-    if applied is None:
-        return edits
-    versions = applied.select("doc_id", F.struct(*CHANGE_ORDER).alias("_applied"))
-    is_newer = F.col("_applied").isNull() | (F.struct(*CHANGE_ORDER) > F.col("_applied"))
-    return edits.join(versions, "doc_id", "left").where(is_newer).select(*changes.columns)
+def fresh_edits(changes: DataFrame, *history: DataFrame | None) -> DataFrame:
+    """The deciding changes that are news, each with the ``previous`` version that it replaces.
+
+    ``history`` is the edits already applied and any documents, which are older than every
+    change. It is only filtered, never shuffled whole, while the changed ids fit a broadcast.
+    """
+    versions = changes.limit(0)
+    for table in filter(None, history):
+        versions = versions.unionByName(table, allowMissingColumns=True).select(*changes.columns)
+    touched = versions.join(broadcast_if_small(changes.select("doc_id")), "doc_id", "left_semi")
+    previous = latest_per_key(touched, ["doc_id"], CHANGE_ORDER).select(
+        "doc_id",
+        F.struct(*CHANGE_ORDER).alias("_age"),
+        F.when(~F.col("op").eqNullSafe(DELETE), F.struct("label", "content")).alias("previous"),
+    )
+    is_newer = F.col("_age").isNull() | (F.struct(*CHANGE_ORDER) > F.col("_age"))
+    fresh = join_by_document(latest_edits(changes), previous, "left").where(is_newer)
+    return fresh.select(*changes.columns, "previous")
 
 
 def apply_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
@@ -54,23 +60,13 @@ def apply_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
     While the edited ids fit a broadcast, the untouched documents are not shuffled.
     """
     untouched = docs.join(broadcast_if_small(edits.select("doc_id")), "doc_id", "left_anti")
-    written = _puts(edits).select(*DOCUMENT, "change_id")
+    written = edits.where(F.col("op") == PUT).select(*DOCUMENT, "change_id")
     return untouched.unionByName(written, allowMissingColumns=True)
 
 
-def tally_of_edits(
-    base: DataFrame, applied: DataFrame | None, fresh: DataFrame, preset: Preset = DOCUMENTED
-) -> DataFrame:
-    """What fresh edits add to and take from the tally of ``base`` as edited by ``applied``.
-
-    Only the edited documents are tokenized: their old text counts -1 and their new text +1.
-    """
-    edited = broadcast_if_small(fresh.select("doc_id"))
-    old = base.join(edited, "doc_id", "left_semi")
-    if applied is not None:
-        old = apply_edits(old, applied.join(edited, "doc_id", "left_semi"))
-    versions = old.select(*DOCUMENT, F.lit(-1).alias("sign")).unionByName(
-        _puts(fresh).select(*DOCUMENT, F.lit(1).alias("sign"))
-    )
-    counts = tally(preset.training_view(with_tokens(versions)), weight=F.col("sign"))
-    return counts.where(F.col("n") != 0)
+def tally_of_edits(fresh: DataFrame, preset: Preset = DOCUMENTED) -> DataFrame:
+    """What fresh edits do to a tally: their previous text counts -1 and their new text +1."""
+    removed = fresh.select("previous.*", F.lit(-1).alias("sign"))
+    added = fresh.where(F.col("op") == PUT).select("label", "content", F.lit(1).alias("sign"))
+    versions = preset.training_view(with_tokens(removed.unionByName(added)))
+    return tally(versions, weight=F.col("sign")).where(F.col("n") != 0)

@@ -123,4 +123,4 @@ def _laid_out(rows: DataFrame, row_names: Sequence[str], column_names: Sequence[
     """Order a report's few rows, and only then name its columns: a label can be any text."""
     heading = rows.columns[0]
     position = F.array_position(F.lit(list(row_names)), F.col(heading))
-    return rows.coalesce(1).sortWithinPartitions(position).toDF(heading, *column_names)
+    return rows.orderBy(position).toDF(heading, *column_names)

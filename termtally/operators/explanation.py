@@ -17,6 +17,7 @@ from termtally.operators.scoring import Scorer, marked_tokens, marker_first
 
 def lookup_term_counts(docs: DataFrame, model: Model) -> DataFrame:
     """Per document and class: the tokens that the class has seen, and the sum of their counts."""
+    model.require_plain("a lookup of counts")
     raw_counts = Weights(
         model.class_stats.selectExpr("label", "0L AS bias", "0L AS slope"),
         model.scoring_counts().selectExpr("label", "term", "n AS weight"),
@@ -38,6 +39,12 @@ class Vocabulary:
         terms = materialize(counts.groupBy("term").agg(F.sum("n").alias("n")))
         self._lookup = Lookup(terms, ["term"], marker_first(F.col("n")))
 
+    @classmethod
+    def of_model(cls, model: Model) -> "Vocabulary":
+        """The terms that a model was trained on."""
+        model.require_plain("a vocabulary")
+        return cls(model.to_tally())
+
     @classmethod
     def of_documents(cls, docs: DataFrame) -> "Vocabulary":
         """The terms of the labelled documents."""
@@ -57,7 +64,7 @@ def unseen_term_rates(docs: DataFrame, model: Model) -> DataFrame:
     ``n_blind_docs`` counts the documents of which the model knows no token. They go to
     whichever class charges least for an unseen token, which is usually the smallest.
     """
-    per_document = Vocabulary(model.to_tally()).count_unseen(labelled(docs))
+    per_document = Vocabulary.of_model(model).count_unseen(labelled(docs))
     is_blind = (F.col("n_tokens") > 0) & (F.col("n_unseen") == F.col("n_tokens"))
     anywhere = per_document.groupBy("label").agg(
         F.count("*").alias("n_docs"),

@@ -1,7 +1,7 @@
 """Training multinomial Naive Bayes models. A model stores counts, never probabilities."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,10 +64,25 @@ class Model:
         stats = pin(counting.tally_classes(counts, by))
         return cls(counting.tally_terms(counts), stats, preset, tuple(by))
 
+    def only(self, key: str, value: object) -> "Model":
+        """The model, or models, for one value of one of the ``by`` columns."""
+        return replace(
+            self,
+            term_counts=self.term_counts.where(F.col(key) == value).drop(key),
+            class_stats=self.class_stats.where(F.col(key) == value).drop(key),
+            by=tuple(other for other in self.by if other != key),
+        )
+
+    def require_single(self, purpose: str) -> None:
+        """Fail if this is several models side by side."""
+        if self.by:
+            raise ModelError(f"{purpose} needs a single model, not one per {', '.join(self.by)}")
+
     def require_plain(self, purpose: str) -> None:
-        """Fail unless this is a single model over whole terms."""
-        if self.by or self.n_buckets:
-            raise ModelError(f"{purpose} needs a single model whose terms are not hashed")
+        """Fail unless this is a single model whose terms are text."""
+        self.require_single(purpose)
+        if self.n_buckets:
+            raise ModelError(f"{purpose} needs a model whose terms are not hashed")
 
     def to_tally(self) -> DataFrame:
         """The model's counts in one table that can be added to."""

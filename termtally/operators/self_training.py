@@ -22,6 +22,7 @@ def self_train(
     leads by ``min_lead``. Only they are counted, and added to the model's counts. A pass that
     adopts nothing is the last.
     """
+    model.require_plain("self-training")
     waiting = unlabelled.select("doc_id", "tokens")
     adoptions = waiting.limit(0).selectExpr(
         "doc_id", "bigint(NULL) AS adopted_round", "string(NULL) AS adopted_label"

@@ -43,6 +43,7 @@ def _accuracies(test: DataFrame, variants: Weights, values: Sequence) -> DataFra
 
 def smoothing_sweep(model: Model, test: DataFrame, alphas: Sequence[float]) -> DataFrame:
     """Accuracy per smoothing constant; ``is_best`` marks the smallest of the most accurate."""
+    model.require_single("a sweep")
     alphas = [float(alpha) for alpha in alphas]
     copies = replace(
         model,
@@ -58,6 +59,7 @@ def smoothing_sweep(model: Model, test: DataFrame, alphas: Sequence[float]) -> D
 
 def pruning_sweep(model: Model, test: DataFrame, min_counts: Sequence[int]) -> DataFrame:
     """Model size (``n_entries``) and accuracy when counts below ``min_count`` are dropped."""
+    model.require_plain("pruning")
     kept = F.col("term").isNull() | (F.col("n") >= F.col("min_count"))
     counts = repeat_for(model.to_tally(), "min_count", min_counts).where(kept)
     pruned = Model.from_tally(counts, model.preset, ["min_count"])

@@ -12,6 +12,8 @@ from termtally.operators.corpus import without_repeats
 from termtally.operators.reuse import cached
 from termtally.sources.tables import SCHEMAS
 
+BatchStep = Callable[[DataFrame, int], None]
+
 # State that holds every id ever seen belongs on disk, not on the executors' heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -82,22 +84,26 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
                     conf.set(name, value)
 
 
-def start(
-    rows: DataFrame, folder: str, process: Callable[[DataFrame, int], None], pace: Pace
-) -> StreamingQuery:
-    """Call ``process(batch, batch_id)`` for each micro-batch, keeping progress in the folder.
+def read_once(process: BatchStep) -> BatchStep:
+    """Wrap the batch step of a stateful stream, whose batches must be read exactly once.
 
-    After a stop Spark replays the last batch with the same id and the same rows.
+    Reading a batch is what commits the state, even on a replay that has nothing left to write.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            # Reading the whole batch commits the stream's state, even on a replay that
-            # finds nothing left to write.
             batch.count()
             process(batch, batch_id)
 
+    return run
+
+
+def start(rows: DataFrame, folder: str, process: BatchStep, pace: Pace) -> StreamingQuery:
+    """Call ``process(batch, batch_id)`` for each micro-batch, keeping progress in the folder.
+
+    After a stop Spark replays the last batch with the same id and the same rows.
+    """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(run).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(process).trigger(**trigger)
     with _stream_settings(rows.sparkSession):
         return writer.option("checkpointLocation", f"{folder}/progress").start()

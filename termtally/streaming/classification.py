@@ -11,7 +11,7 @@ from termtally.operators.prediction import classify
 from termtally.operators.reuse import cached
 from termtally.operators.scoring import Scorer
 from termtally.sources.tables import SCHEMAS
-from termtally.streaming.arrivals import Pace, arriving, new_stories, start
+from termtally.streaming.arrivals import Pace, arriving, new_stories, read_once, start
 from termtally.streaming.ledger import Ledger
 
 STORY_STATE = (
@@ -32,6 +32,7 @@ def stream_classify(
     """Append exactly one prediction per story, under a model that was prepared beforehand."""
     table = predictions(spark, folder)
 
+    @read_once
     def process(batch: DataFrame, batch_id: int) -> None:
         table.record(batch_id, classify(with_tokens(batch), scorer))
 

@@ -9,7 +9,7 @@ from termtally.operators.corpus import with_tokens
 from termtally.operators.explanation import Vocabulary
 from termtally.operators.prediction import classify
 from termtally.operators.scoring import Scorer
-from termtally.streaming.arrivals import Pace, new_stories, start
+from termtally.streaming.arrivals import Pace, new_stories, read_once, start
 from termtally.streaming.ledger import Ledger
 
 UNKNOWN_FEED = "unknown"
@@ -55,6 +55,7 @@ def stream_class_volumes(
     reason = F.when(delay.isNull(), "undated").when(is_late, "late")
     published_on = utc_date(F.col("published_at")).alias("published_on")
 
+    @read_once
     def process(batch: DataFrame, batch_id: int) -> None:
         set_aside.record(batch_id, batch.dropna(subset=["reason"]))
         timely = batch.where(F.col("reason").isNull()).select("doc_id", published_on, "content")
@@ -94,6 +95,7 @@ def stream_vocabulary_drift(
     """
     windows = _windows(spark, folder)
 
+    @read_once
     def process(batch: DataFrame, batch_id: int) -> None:
         stories = vocabulary.count_unseen(with_tokens(batch)).withColumn("n_docs", F.lit(1))
         starts = F.sequence(F.date_sub("day", window_days - 1), "day")

@@ -75,10 +75,9 @@ def stream_model_upkeep(
     counts.record(OPENING_BATCH, _tally(base, preset))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        applied = edits.read(before=batch_id)
         quarantine.record(batch_id, changes.rejected_changes(batch))
-        with cached(changes.fresh_edits(batch, applied)) as fresh:
-            edits.record(batch_id, fresh)
-            counts.record(batch_id, changes.tally_of_edits(base, applied, fresh, preset))
+        with cached(changes.fresh_edits(batch, base, edits.read(before=batch_id))) as fresh:
+            edits.record(batch_id, fresh.drop("previous"))
+            counts.record(batch_id, changes.tally_of_edits(fresh, preset))
 
     return start(arriving(spark, inbox, CHANGES, pace), folder, process, pace)

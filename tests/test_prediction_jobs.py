@@ -93,3 +93,9 @@ def test_the_whole_flow_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     assert [len(list((folder / step).iterdir())) for step in ("split", "model")] == [1, 1]
     with pytest.raises(OutputError, match="was started with"):
         run(seed=1)
+
+    saved = str(folder / "model"), corpus, str(tmp_path / "again")
+    with pytest.raises(ModelError, match="one per taxonomy"):
+        evaluation.evaluate_saved_model(spark, *saved)
+    report = evaluation.evaluate_saved_model(spark, *saved, taxonomy="t")
+    assert_rows(report.metrics.select("label", "tp"), [("a b", 5), ("c", 5)])

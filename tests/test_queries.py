@@ -52,7 +52,7 @@ def outcomes(request, spark, data_root, tmp_path_factory):
         for item in request.session.items
         if item.module is request.module
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (name, data): pool.submit(check_query, spark, name, folders[data])
         for name, data in selected

@@ -129,7 +129,7 @@ def test_a_running_stream_counts_timely_stories_only(spark, model, tmp_path, fol
 
 
 def test_a_late_story_joins_its_windows(spark, model, tmp_path, folder):
-    inbox, vocabulary = Inbox(tmp_path, "incoming_docs"), Vocabulary(model.to_tally())
+    inbox, vocabulary = Inbox(tmp_path, "incoming_docs"), Vocabulary.of_model(model)
     for delivery in ([(1, None, at(2), at(2), "a\nnew")], [(2, "unknown", at(1.99), at(25), None)]):
         inbox.deliver(delivery)
         stream = monitoring.stream_vocabulary_drift(spark, vocabulary, inbox.path, folder, 2)
