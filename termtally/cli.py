@@ -87,6 +87,7 @@ ARGUMENTS = {
 TEXT_OPTIONS = "--strict --max-digits --overwrite"
 
 COMMANDS: dict[str, tuple[Callable, str]] = {
+    "manifest": (corpus.list_manifest, "source --classes"),
     "split": (corpus.split_corpus, "source output classes --ratio --seed --as-files --overwrite"),
     "pack": (corpus.pack_corpus, "source output --classes --bytes-per-file --overwrite"),
     "unpack": (corpus.unpack_corpus, "source root"),

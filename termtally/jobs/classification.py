@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termtally.functions.model_text import NARROW_DIGITS
 from termtally.operators import text_models
-from termtally.operators.corpus import with_tokens
+from termtally.operators.corpus import with_tokens, without_repeats
 from termtally.operators.joins import join_by_document
 from termtally.operators.model import Model
 from termtally.operators.prediction import predict, route_by_confidence, scorer_for
@@ -58,7 +58,10 @@ def classify_documents(
     max_digits: int = NARROW_DIGITS,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Write ``predictions``: each distinct document's most likely class and its score."""
+    """Write ``predictions``: each document's most likely class and its score.
+
+    Rows that share a ``doc_id`` must be copies, and give one prediction.
+    """
     opened = open_model(spark, model_location, strict, max_digits)
     with Output(spark, output).publish(overwrite) as version:
         predictions = predict(with_tokens(read_unlabelled(spark, source)), opened.model)
@@ -79,7 +82,8 @@ def route_documents(
     model.require_single("routing")
     docs = read_unlabelled(spark, source)
     verdicts = route_by_confidence(scorer_for(model).score(with_tokens(docs)), min_confidence)
-    routed = join_by_document(verdicts.select("doc_id", "predicted", "confidence", "route"), docs)
+    verdicts = verdicts.select("doc_id", "predicted", "confidence", "route")
+    routed = join_by_document(verdicts, without_repeats(docs))
     folder = F.when(F.col("route") == "filed", F.col("predicted")).otherwise(REVIEW_FOLDER)
     with Output(spark, output).publish(overwrite=True) as version:
         placed = routed.withColumn("folder", folder)

@@ -1,4 +1,4 @@
-"""Preparing a labelled corpus: splitting it, and packing its many small files."""
+"""Preparing a labelled corpus: listing it, splitting it, and packing its many small files."""
 
 import logging
 from dataclasses import dataclass
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from termtally.errors import OutputError
 from termtally.functions.paths import document_key
-from termtally.operators.corpus import CLASS_KEY
+from termtally.operators.corpus import CLASS_KEY, manifest
 from termtally.operators.splitting import DEFAULT_RATIO, DEFAULT_SEED, stratified_split
-from termtally.sources.corpus import Classes, Corpus, Source, class_table, open_corpus
+from termtally.sources.corpus import Classes, Corpus, Source, class_table, list_corpus, open_corpus
 from termtally.sources.outputs import Output
 from termtally.sources.tables import write_table
 from termtally.sources.trees import write_tree
@@ -30,6 +30,11 @@ class Split:
     empty_classes: DataFrame
 
 
+def list_manifest(spark: SparkSession, source: Source, classes: Classes = ()) -> DataFrame:
+    """List a corpus without reading it: which files are documents, and of which class."""
+    return manifest(list_corpus(spark, source), class_table(spark, classes))
+
+
 def split_documents(corpus: Corpus, ratio: float, seed: int) -> DataFrame:
     """The corpus's documents with their ``split``, drawn from their paths alone."""
     key = document_key(F.col("file_path"))

@@ -50,7 +50,8 @@ class Scorer:
     def __init__(self, weights: Weights):
         self._by = list(weights.by)
         self._view = weights.scoring_view
-        self._length = "n_tokens" if weights.vocabulary is None else "n_known"
+        self._length = "n_tokens" if weights.vocabulary is None else "n_known div n_copies"
+        self._divide = "div" if dict(weights.terms.dtypes)["weight"] == "bigint" else "/"
         self.candidates = index_labels(weights.classes, self._by)
 
         n_classes = max(1, class_count(self.candidates))
@@ -107,26 +108,35 @@ class Scorer:
         grouping keys, so they must identify it and should be short. A document that has the
         ``by`` columns is scored by its own model; one that lacks them gets a row per model.
         ``count_hits`` adds ``hits``, the number of tokens that each candidate has a weight for.
+
+        Exact copies of a document give one row. Their sums are divided by their number of
+        markers, which spares the shuffle of all text that removing them first would take.
         """
         tokens, carried = marked_tokens(self._view(docs).withColumnRenamed("label", "actual"))
         own_keys = [key for key in self._by if key in carried]
         keys = carried + [key for key in self._by if key not in carried]
         found = self._look_up(tokens, *own_keys, "term").where("heat IS NOT NULL OR term IS NULL")
-        hits = {"hits": f"count({PACKED_LANE}, term)"} if count_hits else {}
-        score = f"total + coalesce(shared, 0) + {self._length} * slope"
-        return self._add_up(found, keys, sums=f"sum({PACKED_LANE})", **hits).selectExpr(
-            *[f"`{key}`" for key in keys],
-            "coalesce(labels, array()) AS labels",
-            f"coalesce(zip_with(sums, slopes, (total, slope) -> {score}), array()) AS scores",
-            *hits,
+
+        per_class = {"sums": f"sum({PACKED_LANE})"}
+        score = f"(total + coalesce(shared, 0)) {self._divide} n_copies + {self._length} * slope"
+        results = {
+            "labels": "labels",
+            "scores": f"zip_with(sums, slopes, (total, slope) -> {score})",
+        }
+        if count_hits:
+            per_class["hits"] = f"count({PACKED_LANE}, term)"
+            results["hits"] = "transform(hits, n -> n div n_copies)"
+        return self._add_up(found, keys, per_class).select(
+            *keys, *[F.expr(f"coalesce({sql}, array()) AS {name}") for name, sql in results.items()]
         )
 
-    def _add_up(self, found: DataFrame, keys: list[str], **per_class: str) -> DataFrame:
+    def _add_up(self, found: DataFrame, keys: list[str], per_class: dict[str, str]) -> DataFrame:
         """One row per document, with an array over all its candidates for each aggregate."""
         totals = found.groupBy(*keys, *self._tile).agg(
             *[per_lane(value, self._width).alias(name) for name, value in per_class.items()],
-            F.sum("shared").alias("shared"),
-            F.count("shared").alias("n_known"),
+            F.expr("sum(shared) AS shared"),
+            F.expr("count(shared) AS n_known"),
+            F.expr("count_if(term IS NULL) AS n_copies"),
         )
         in_use = {name: F.expr(f"slice({name}, 1, array_size(labels))") for name in per_class}
         tiles = attach(totals, self._legend, self._by + self._tile).withColumns(in_use)
@@ -135,7 +145,9 @@ class Scorer:
         arrays = ["labels", "slopes", *per_class]
         return tiles.groupBy(*keys).agg(
             *[F.flatten(_in_order(name, "tile")).alias(name) for name in arrays],
-            *[F.sum(name).alias(name) for name in ("shared", "n_known")],
+            F.sum("shared").alias("shared"),
+            F.sum("n_known").alias("n_known"),
+            F.max("n_copies").alias("n_copies"),
         )
 
     def weigh(self, rows: DataFrame, **classes: str) -> DataFrame:

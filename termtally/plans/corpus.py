@@ -38,8 +38,7 @@ def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's role and class, and whether that class is listed, from its path alone."""
     data = DataFolder(spark, data_dir)
-    files = sources.list_corpus(spark, data.table("corpus_files"))
-    return corpus.manifest(files, data.table("class_list"))
+    return jobs.list_manifest(spark, data.table("corpus_files"), data.table("class_list"))
 
 
 def scan_token_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ class DataFolder:
         return read_table(self.spark, self.data_dir, name)
 
     def texts(self, name: str, key: str = "doc_id") -> DataFrame:
-        """A table whose text is about to be tokenized."""
+        """A table with a unique key, whose text is about to be tokenized."""
         return spread(self.table(name), key)
 
     def output(self, purpose: str) -> str:
@@ -55,10 +55,18 @@ class DataFolder:
         """The tokenized test documents whose class is known."""
         return labelled(self.held_out())
 
-    def incoming(self, *columns: str) -> DataFrame:
-        """The distinct incoming stories, tokenized, with any further columns."""
-        stories = self.texts("incoming_docs").select("doc_id", *columns, "content")
-        return with_tokens(without_repeats(stories))
+    def deliveries(self) -> DataFrame:
+        """The incoming stories' text as it was delivered, copies included."""
+        return spread(self.table("incoming_docs").select("doc_id", "content"))
+
+    def incoming(self) -> DataFrame:
+        """The tokenized deliveries. Scoring them gives one row per story."""
+        return with_tokens(self.deliveries())
+
+    def distinct_incoming(self, *columns: str) -> DataFrame:
+        """Each incoming story once, tokenized, with any further columns: fit to be counted."""
+        scan = self.table("incoming_docs").select("doc_id", *columns, "content")
+        return with_tokens(spread(without_repeats(scan), "doc_id", scan=scan))
 
     def corpus(self) -> DataFrame:
         """The tokenized documents of the raw corpus, with their taxonomy and label."""

@@ -16,7 +16,7 @@ from termtally.sources.tables import write_table
 def self_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and as what each incoming story was adopted, and its class under the saved result."""
     data = DataFolder(spark, data_dir)
-    stories = data.incoming()
+    stories = data.distinct_incoming()
     model, adoptions = self_train(data.model(), stories)
     save_model(model, data.output("model"))
     final = join_by_document(predict(stories, model), adoptions, "left")
@@ -26,7 +26,8 @@ def self_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def em_with_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming story's class after fitting to the labelled and incoming stories together."""
     data = DataFolder(spark, data_dir)
-    counts, predictions = mixture.em_with_unlabelled(data.listed(data.training()), data.incoming())
+    labelled, stories = data.listed(data.training()), data.distinct_incoming()
+    counts, predictions = mixture.em_with_unlabelled(labelled, stories)
     with Output(spark, data.output("weighted-model")).publish() as version:
         write_table(counts, f"{version}/counts")
     return predictions
@@ -34,7 +35,7 @@ def em_with_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming stories grouped without labels, with the terms that describe each group."""
-    return discovery.discover_classes(DataFolder(spark, data_dir).incoming())
+    return discovery.discover_classes(DataFolder(spark, data_dir).distinct_incoming())
 
 
 def predict_hashed_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming story's class under the text model in use, loaded from its files."""
     data = DataFolder(spark, data_dir)
-    stories, output = data.texts("incoming_docs"), data.output("predictions")
+    stories, output = data.deliveries(), data.output("predictions")
     return jobs.classify_documents(spark, data.saved_model_files(), stories, output)
 
 
@@ -107,8 +107,7 @@ def top_classes_with_posteriors(spark: SparkSession, data_dir: str) -> DataFrame
 def route_by_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming stories, filed by class where the model is sure and set out for review if not."""
     data = DataFolder(spark, data_dir)
-    stories = data.texts("incoming_docs")
-    return jobs.route_documents(spark, data.model(), stories, data.output("routed"))
+    return jobs.route_documents(spark, data.model(), data.deliveries(), data.output("routed"))
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

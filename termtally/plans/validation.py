@@ -28,7 +28,8 @@ def leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_test_then_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's reviewed stories a nightly retrained model would have got right."""
     data = DataFolder(spark, data_dir)
-    return validation.daily_test_then_train(data.incoming("received_at"), data.table("doc_reviews"))
+    stories = data.distinct_incoming("received_at")
+    return validation.daily_test_then_train(stories, data.table("doc_reviews"))
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termtally.errors import InputError
 from termtally.functions import paths
-from termtally.operators.corpus import CLASS_KEY, documents_among, select_classes, without_repeats
+from termtally.operators.corpus import CLASS_KEY, documents_among, select_classes
 from termtally.operators.reuse import literal_table, materialize
 from termtally.sources import storage, trees
 from termtally.sources.outputs import resolve
@@ -153,7 +153,7 @@ def _as_documents(table: DataFrame, source: Source) -> DataFrame:
     if "doc_id" not in table.columns:
         files = documents_among(table.select("file_path", "content"))
         table = files.withColumnRenamed("file_path", "doc_id")
-    return table if isinstance(source, DataFrame) else spread(table, "doc_id")
+    return table if isinstance(source, DataFrame) else spread(table)
 
 
 def read_documents(
@@ -177,10 +177,10 @@ def read_documents(
 
 
 def read_unlabelled(spark: SparkSession, source: Source) -> DataFrame:
-    """Distinct ``doc_id`` and ``content``, from a table, one file, or a folder of any depth."""
+    """``doc_id`` and ``content``, from a table, one file, or a folder of any depth."""
     table = open_table(spark, source)
     if table is not None:
-        return without_repeats(_as_documents(table, source).select("doc_id", "content"))
+        return _as_documents(table, source).select("doc_id", "content")
     root = resolve(spark, source)
     if storage.is_file(spark, root):
         entry = (posixpath.basename(root), storage.size_of(spark, root))

@@ -39,13 +39,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a scan of few splits among all cores. A large scan is left as it is.
+def spread(rows: DataFrame, *unique_key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Share a small input among all cores. A large one is left as it is.
 
     Tokenizing costs far more than reading, and Parquet cannot be split below a row group.
+    Dealing the rows by a unique key saves later shuffles on it. ``scan`` is the table that the
+    rows were read from, if they are not that table itself.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, *unique_key) if n_splits < cores else rows
 
 
 def write_table(table: DataFrame, path: str, folders: tuple[str, ...] = ()) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termtally.operators.corpus import with_tokens, without_repeats
+from termtally.operators.corpus import with_tokens
 from termtally.operators.counting import add_tallies
 from termtally.operators.joins import broadcast_if_small
 from termtally.operators.prediction import classify
@@ -75,7 +75,7 @@ def stream_review_confusion(
     states = Ledger(spark, f"{folder}/stories", STORY_STATE, _story_states)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        stories = without_repeats(batch.where(F.col("review").isNull()).drop("review"))
+        stories = batch.where(F.col("review").isNull()).drop("review")
         reviews = batch.dropna(subset=["review"]).drop("content")
         events = classify(with_tokens(stories), scorer).unionByName(reviews, True)
         with cached(_story_states(events)) as news:

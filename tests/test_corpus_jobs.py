@@ -6,10 +6,8 @@ import pytest
 from pyspark.errors import PythonException
 
 from termtally import InputError, OutputError, open_corpus, read_documents
-from termtally.jobs.corpus import pack_corpus, split_corpus, unpack_corpus
-from termtally.operators.corpus import manifest
+from termtally.jobs.corpus import list_manifest, pack_corpus, split_corpus, unpack_corpus
 from termtally.sources import trees
-from termtally.sources.corpus import class_table, list_corpus
 from tests.comparing import assert_rows
 from tests.samples import table, write_files
 
@@ -34,7 +32,7 @@ def tree(tmp_path_factory):
 
 
 def test_manifest_of_a_tree(spark, tree):
-    files = manifest(list_corpus(spark, tree), class_table(spark, CLASSES))
+    files = list_manifest(spark, tree, CLASSES)
     documents = [(path, "document", "c+d" not in path) for path in DOCUMENTS]
     others = [(path, status, None) for path, status in OTHER_FILES.items()]
     assert_rows(files.select("file_path", "status", "listed"), documents + others)

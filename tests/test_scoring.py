@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from termtally import COMPAT, DOCUMENTED, Model, predict, train
+from termtally import COMPAT, DOCUMENTED, Model, classify, predict, train
 from termtally.functions.vectors import MAX_LANES
 from termtally.operators import counting, formulas
 from termtally.operators.explanation import explain_predictions, lookup_term_counts
@@ -98,6 +98,14 @@ def test_predictions_match_brute_force(spark, any_size):
     assert_rows(found, expected_predictions(training, test))
 
 
+@pytest.mark.parametrize("formula", [formulas.multinomial, formulas.complement])
+def test_copies_of_a_document_are_scored_as_one(spark, any_size, formula):
+    scorer = Scorer(formula(train(documents(spark, stories(1, ["a", "b", "c"], 40)))))
+    test = stories(2, ["a", "b"], 12)
+    flooded = documents(spark, test + test[:4] * 300).repartition(5)
+    assert_rows(classify(flooded, scorer), classify(documents(spark, test), scorer).collect())
+
+
 @pytest.mark.parametrize("n_classes", [MAX_LANES, 3 * MAX_LANES + 1])
 def test_many_classes(spark, n_classes):
     training = [(i, f"c{i}", [f"t{i}", f"t{i // 3}", "all"]) for i in range(n_classes)]
@@ -132,7 +140,8 @@ def test_leaving_out_the_only_document(spark):
 
 def test_lookups_and_explanations(spark, any_size):
     model, doc = train(documents(spark, TEXTBOOK)), documents(spark, TEXTBOOK[4:])
-    assert_rows(lookup_term_counts(doc, model), [(5, "china", 5, 3, 15), (5, "other", 5, 5, 5)])
+    hits = [(5, "china", 5, 3, 15), (5, "other", 5, 5, 5)]
+    assert_rows(lookup_term_counts(doc.union(doc), model), hits)
     assert_rows(
         explain_predictions(doc, model),
         [(5, i, "other", "china", term, math.log(4)) for i, term in [(1, "japan"), (2, "tokyo")]],
