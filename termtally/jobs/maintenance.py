@@ -7,6 +7,7 @@ state or the new one, and a change that is repeated, or overtaken by a newer one
 from pyspark.sql import DataFrame, SparkSession
 
 from termtally.operators import changes as edit_rules
+from termtally.operators.corpus import select_classes
 from termtally.operators.counting import add_tallies
 from termtally.operators.model import Model
 from termtally.operators.reuse import materialize
@@ -65,7 +66,7 @@ def update_model(spark: SparkSession, folder: str, trained_on: Source, changes:
     difference = edit_rules.tally_of_edits(fresh, model.preset)
     classes = saved.table("classes")
     if classes is not None:
-        difference = difference.join(classes, "label", "left_semi")
+        difference = select_classes(difference, classes)
     updated = Model.from_tally(materialize(add_tallies(model.to_tally(), difference)), model.preset)
     records = {
         "edits": _all_edits(applied, fresh),

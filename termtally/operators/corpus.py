@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termtally.errors import InputError
 from termtally.functions import paths
 from termtally.functions.tokens import tokenize, with_marker
-from termtally.operators.joins import with_totals
+from termtally.operators.joins import join_classes, with_totals
 from termtally.operators.ranking import latest_per_key
 from termtally.operators.reuse import pin
 
@@ -58,13 +58,13 @@ def select_classes(docs: DataFrame, classes: DataFrame | Sequence[str]) -> DataF
     if not isinstance(classes, DataFrame):
         return docs.where(F.col("label").isin(list(classes)))
     keys = [key for key in CLASS_KEY if key in docs.columns and key in classes.columns]
-    return docs.join(classes, keys, "left_semi").select(*docs.columns)
+    return join_classes(docs, classes, keys, "left_semi").select(*docs.columns)
 
 
 def with_listed(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """Add ``listed``: whether the row's taxonomy and label are among the classes."""
     listed = classes.select(*CLASS_KEY).distinct().withColumn("listed", F.lit(True))
-    return rows.join(listed, CLASS_KEY, "left").fillna(False, ["listed"])
+    return join_classes(rows, listed, CLASS_KEY, "left").fillna(False, ["listed"])
 
 
 def documents_among(files: DataFrame) -> DataFrame:

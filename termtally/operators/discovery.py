@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from termtally.functions.scores import best_lane, micros, posteriors
 from termtally.functions.vectors import vector_sum
-from termtally.operators.joins import Lookup, attach
+from termtally.operators.joins import Lookup, attach, join_classes
 from termtally.operators.mixture import Mixture
 from termtally.operators.ranking import top_per_group
-from termtally.operators.reuse import literal_table, materialize, pin
+from termtally.operators.reuse import literal_table, materialize
 from termtally.operators.splitting import DEFAULT_SEED
 
 SMOOTHING = 0.1
@@ -98,5 +98,6 @@ def discover_classes(
         )
     )
     sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_docs"))
-    clusters = pin(sizes.join(_top_terms(counts, n_clusters, n_top_terms), "cluster", "left"))
-    return members.join(clusters, "cluster").select(*members.columns, "cluster_docs", "top_terms")
+    clusters = sizes.join(_top_terms(counts, n_clusters, n_top_terms), "cluster", "left")
+    described = join_classes(members, clusters, ["cluster"])
+    return described.select(*members.columns, "cluster_docs", "top_terms")

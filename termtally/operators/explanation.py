@@ -7,7 +7,7 @@ from termtally.functions.scores import best_lane, micros, replace_lane
 from termtally.functions.tokens import term_repeats, with_marker
 from termtally.operators.counting import class_term_counts, labelled
 from termtally.operators.formulas import Weights
-from termtally.operators.joins import Lookup, join_by_document
+from termtally.operators.joins import Lookup, join_by_document, join_classes
 from termtally.operators.model import Model
 from termtally.operators.prediction import scorer_for
 from termtally.operators.ranking import top_per_group
@@ -102,11 +102,10 @@ def _contests(docs: DataFrame, scorer: Scorer) -> DataFrame:
         )
     )
     slopes = scorer.candidates.select("label", "slope")
-    return (
-        contests.join(slopes.toDF("predicted", "first_slope"), "predicted")
-        .join(slopes.toDF("runner_up", "second_slope"), "runner_up")
-        .selectExpr("doc_id", "predicted", "runner_up", "first_slope - second_slope AS slope_gap")
-    )
+    for side in ("predicted", "runner_up"):
+        contests = join_classes(contests, slopes.toDF(side, f"{side}_slope"), [side])
+    slope_gap = "predicted_slope - runner_up_slope AS slope_gap"
+    return contests.selectExpr("doc_id", "predicted", "runner_up", slope_gap)
 
 
 def explain_predictions(docs: DataFrame, model: Model, k: int = 5) -> DataFrame:

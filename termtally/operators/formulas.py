@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from termtally.functions.tokens import hashed_tokens
 from termtally.operators.corpus import with_distinct_tokens
-from termtally.operators.joins import attach, with_totals
+from termtally.operators.joins import attach, join_classes, with_totals
 from termtally.operators.model import Model, class_priors, train
 from termtally.operators.reuse import materialize
 
@@ -152,7 +152,7 @@ def bernoulli(docs: DataFrame, min_docs: int = 5) -> Weights:
 
     smoothed_docs = F.col("n_docs") + 1
     absence = F.log1p(-F.col("n") / smoothed_docs)
-    terms = counts.join(model.class_stats, "label")
+    terms = join_classes(counts, model.class_stats)
     absences = terms.groupBy("label").agg(F.sum(absence).alias("absences"))
     classes = pooled_classes(model, vocabulary).join(absences, "label", "left")
     all_absent = F.zeroifnull("absences") - F.col("all_terms") * F.log1p(1 / smoothed_docs)

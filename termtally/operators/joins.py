@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from termtally.operators.reuse import materialize, summarize
+from termtally.operators.reuse import is_literal, materialize, pin, summarize
 from termtally.session import smallest_heap
 
 BROADCAST_SETTING = "spark.termtally.broadcastBytes"
@@ -16,6 +16,7 @@ MAX_BROADCAST_BYTES = 256 << 20
 HEAP_TO_BROADCAST_RATIO = 16
 LABELS_PER_PAGE = 10_000
 HEAT_LEVELS_PER_DOUBLING = 16
+N_SALTS = 64
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -64,6 +65,22 @@ def join_by_document(left: DataFrame, right: DataFrame, how: str = "inner") -> D
     return left.join(right.hint("merge"), "doc_id", how)
 
 
+def join_classes(
+    rows: DataFrame, classes: DataFrame, on: Sequence[str] = ("label",), how: str = "inner"
+) -> DataFrame:
+    """Join a table with a row per class to many rows, of which one class may hold most.
+
+    The table is broadcast if it proves to be small. If not, it is copied once per salt, so
+    that the rows of any class are shared among many tasks.
+    """
+    classes = pin(classes)
+    if is_literal(classes):
+        return rows.join(F.broadcast(classes), list(on), how)
+    copies = classes.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(N_SALTS - 1))))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % N_SALTS)
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
 class Lookup:
     """A stored table, prepared for left joins from many rows with very uneven keys.
 
@@ -107,7 +124,7 @@ class Lookup:
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of a summary that has one row per ``by``, or one row in all."""
     if by:
-        return rows.join(F.broadcast(summary) if summary.isLocal() else summary, list(by), "left")
+        return rows.join(F.broadcast(summary) if is_literal(summary) else summary, list(by), "left")
     values = summary.select(F.struct("*")).scalar()
     return rows.withColumn("_summary", values).select(*rows.columns, "_summary.*")
 
@@ -115,7 +132,7 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
 def with_totals(rows: DataFrame, by: Sequence[str] = (), **totals: Column) -> DataFrame:
     """Add aggregates over each ``by`` group to its rows, without moving the group to one task."""
     summary = summarize(rows, by, **totals)
-    if not rows.isLocal():
+    if not is_literal(rows):
         return attach(rows, summary, by)
     if by:
         return attach(rows, F.broadcast(summary), by)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from termtally.functions.scores import best_lane, posteriors
 from termtally.functions.tokens import with_marker
 from termtally.functions.vectors import constant_vector, vector_sum
-from termtally.operators.joins import Lookup, join_by_document
+from termtally.operators.joins import Lookup, join_by_document, join_classes
 from termtally.operators.model import Model, train
 from termtally.operators.ranking import class_count, index_labels
 from termtally.operators.reuse import cached, materialize
@@ -89,8 +89,7 @@ def _dense_counts(model: Model, classes: DataFrame, width: int, docs: DataFrame)
     entry = F.when(F.col("n").isNotNull(), F.struct(F.col("label_index").cast("int"), "n"))
     doc_terms = _occurrences(docs).distinct()
     return materialize(
-        model.to_tally()
-        .join(classes, "label")
+        join_classes(model.to_tally(), classes)
         .unionByName(doc_terms, allowMissingColumns=True)
         .groupBy("term")
         .agg(
@@ -140,10 +139,9 @@ def em_with_unlabelled(
         counts.unionByName(untouched)
         .select("term", F.posexplode("counts").alias("label_index", "n"))
         .where(F.col("n") > 0)
-        .join(classes, "label_index")
     )
     winners = mixture.score(counts).withColumn("label_index", best_lane(F.col("scores")))
-    predictions = winners.join(classes, "label_index", "left").select(
+    predictions = join_classes(winners, classes, ["label_index"], "left").select(
         "doc_id", F.col("label").alias("predicted"), F.get("scores", "label_index").alias("score")
     )
-    return tally.select("label", "term", "n"), predictions
+    return join_classes(tally, classes, ["label_index"]).select("label", "term", "n"), predictions

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termtally.errors import ModelError
 from termtally.functions.tokens import skip_first_token, with_marker
 from termtally.operators import counting
-from termtally.operators.joins import with_totals
+from termtally.operators.joins import join_classes, with_totals
 from termtally.operators.reuse import materialize, pin
 
 
@@ -89,6 +89,10 @@ class Model:
         documents = self.class_stats.select(*self.by, "label", F.col("n_docs").alias("n"))
         return self.term_counts.unionByName(documents, allowMissingColumns=True)
 
+    def counts_with_totals(self) -> DataFrame:
+        """Each term count beside the statistics of its class."""
+        return join_classes(self.term_counts, self.class_stats, [*self.by, "label"])
+
     def scoring_counts(self) -> DataFrame:
         """The term counts in which tokens are looked up."""
         if not self.preset.cut_hyphens:
@@ -139,13 +143,9 @@ def term_likelihoods(model: Model) -> DataFrame:
     """The add-one smoothed probability of each term in each class, and that of an unseen term."""
     denominator = model.preset.denominator()
     keys = [*model.by, "label"]
-    return (
-        model.scoring_counts()
-        .join(model.class_stats, keys)
-        .select(
-            *keys,
-            "term",
-            ((F.col("n") + 1) / denominator).alias("likelihood"),
-            (1 / denominator).alias("unseen_likelihood"),
-        )
+    return join_classes(model.scoring_counts(), model.class_stats, keys).select(
+        *keys,
+        "term",
+        ((F.col("n") + 1) / denominator).alias("likelihood"),
+        (1 / denominator).alias("unseen_likelihood"),
     )

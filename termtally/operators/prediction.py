@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from termtally.functions.scores import best_lane, micros, posteriors, ranked_lanes
 from termtally.operators.formulas import multinomial
+from termtally.operators.joins import join_classes
 from termtally.operators.model import Model
 from termtally.operators.scoring import Scorer
 
@@ -59,7 +60,7 @@ def class_scores(docs: DataFrame, model: Model) -> DataFrame:
     priors = scorer.candidates.withColumnsRenamed({"label": "candidate", "bias": "log_prior"})
     log_lik = (F.col("score") - F.col("log_prior")).alias("log_lik")
     keys = [*model.by, "candidate"]
-    return cells.join(priors, keys).select("doc_id", *keys, "log_prior", log_lik, "score")
+    return join_classes(cells, priors, keys).select("doc_id", *keys, "log_prior", log_lik, "score")
 
 
 def top_classes(scored: DataFrame, k: int) -> DataFrame:

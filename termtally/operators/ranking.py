@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termtally.operators.reuse import literal_table, materialize, rows_if_small
+from termtally.operators.reuse import is_literal, literal_table, materialize, rows_if_small
 
 
 def number_chunks(
@@ -29,7 +29,7 @@ def number_chunks(
     shift_table = literal_table(rows.sparkSession, shifts, sizes.drop("size").schema)
     kept = [column for column in rows.columns if column not in chunk]
     number = F.col("_id") + F.col("_shift")
-    return marked.join(shift_table, keys).select(*kept, number.alias(name))
+    return marked.join(F.broadcast(shift_table), keys).select(*kept, number.alias(name))
 
 
 def index_labels(classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -50,7 +50,7 @@ def index_labels(classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def class_count(indexed: DataFrame) -> int:
     """The number of classes that ``index_labels`` numbered, in the largest model if several."""
-    if indexed.isLocal():
+    if is_literal(indexed):
         return max((row.label_index + 1 for row in indexed.collect()), default=0)
     return indexed.agg(F.zeroifnull(F.max("label_index") + 1)).first()[0]
 

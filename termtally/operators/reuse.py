@@ -48,12 +48,18 @@ def literal_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def is_literal(frame: DataFrame) -> bool:
+    """Whether a table is a literal one, or only selects from one. No job is needed to tell."""
+    return frame._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
+
+
 def pin(frame: DataFrame) -> DataFrame:
     """Compute a summary once, such as a table with one row per class.
 
-    A small one becomes a literal table, which Spark broadcasts because it knows its size.
-    A large one is materialized and joined like any other table.
+    One that proves to be small becomes a literal table, and any other is materialized.
     """
+    if is_literal(frame):
+        return frame
     rows = rows_if_small(frame)
     if rows is None:
         return materialize(frame)
@@ -62,5 +68,5 @@ def pin(frame: DataFrame) -> DataFrame:
 
 def summarize(frame: DataFrame, by: Sequence[str | Column] = (), **values: Column) -> DataFrame:
     """Named aggregates per ``by``. A literal table is known to be small, and skips the shuffle."""
-    rows = frame.coalesce(1) if frame.isLocal() else frame
+    rows = frame.coalesce(1) if is_literal(frame) else frame
     return rows.groupBy(*by).agg(*[value.alias(name) for name, value in values.items()])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtally.operators.counting import labelled
-from termtally.operators.reuse import pin
+from termtally.operators.joins import join_classes
 
 DEFAULT_RATIO = 0.8
 DEFAULT_SEED = 42
@@ -40,17 +40,16 @@ def _buckets(drawn: DataFrame, classes: list[str]) -> DataFrame:
     )
 
 
-def _ranked(drawn: DataFrame, buckets: DataFrame, classes: list[str]) -> DataFrame:
-    """The documents of the given buckets, with their ``rank`` in the class."""
-    bucket = [*classes, "_bucket"]
-    within = F.row_number().over(Window.partitionBy(*bucket).orderBy("_draw"))
-    return drawn.join(buckets, bucket).withColumn("rank", F.col("_before") + within - 1)
+def _ranked(bucketed: DataFrame, classes: list[str]) -> DataFrame:
+    """Add the ``rank`` in their class to documents that were joined with their buckets."""
+    within = F.row_number().over(Window.partitionBy(*classes, "_bucket").orderBy("_draw"))
+    return bucketed.withColumn("rank", F.col("_before") + within - 1)
 
 
 def class_ranks(docs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add each labelled document's random ``rank`` in its class, from 0, and ``class_size``."""
     drawn = _with_draws(docs, seed, None)
-    ranked = _ranked(drawn, _buckets(drawn, ["label"]), ["label"])
+    ranked = _ranked(drawn.join(_buckets(drawn, ["label"]), ["label", "_bucket"]), ["label"])
     return ranked.select(*docs.columns, "rank", "class_size")
 
 
@@ -78,11 +77,12 @@ def stratified_split(
     drawn = _with_draws(docs, seed, key)
     n_train = F.floor(F.col("class_size") * float(ratio))
     holds_cut = n_train.between(F.col("_before"), F.col("_before") + F.col("_size") - 1)
-    cut_buckets = pin(_buckets(drawn, classes).where(holds_cut))
-    first_test = _ranked(drawn, cut_buckets, classes).where(F.col("rank") == n_train)
-    cuts = pin(first_test.select(*classes, F.col("_draw").alias("_cut")))
+    cut_buckets = _buckets(drawn, classes).where(holds_cut)
+    near_cut = join_classes(drawn, cut_buckets, [*classes, "_bucket"])
+    first_test = _ranked(near_cut, classes).where(F.col("rank") == n_train)
+    cuts = first_test.select(*classes, F.col("_draw").alias("_cut"))
     split = F.when(F.col("_draw") >= F.col("_cut"), "test").otherwise("train")
-    return drawn.join(cuts, classes, "left").select(*docs.columns, split.alias("split"))
+    return join_classes(drawn, cuts, classes, "left").select(*docs.columns, split.alias("split"))
 
 
 def train_and_test(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

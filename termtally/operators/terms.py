@@ -7,7 +7,7 @@ from termtally.functions.scores import micros
 from termtally.functions.vectors import PACKED_LANE, pack_lanes, per_lane
 from termtally.operators.corpus import with_distinct_tokens
 from termtally.operators.formulas import pooled_classes, pooled_vocabulary, with_term_totals
-from termtally.operators.joins import join_null_safe
+from termtally.operators.joins import join_classes, join_null_safe
 from termtally.operators.model import Model, class_priors, train
 from termtally.operators.ranking import index_labels, top_per_group
 
@@ -22,7 +22,7 @@ def _top_terms(terms: DataFrame, measure: str, k: int) -> DataFrame:
 def select_terms_chi_square(docs: DataFrame, k: int = 100) -> DataFrame:
     """Each class's ``k`` terms whose presence in a document is most strongly tied to it."""
     presence = train(with_distinct_tokens(docs))
-    pairs = with_term_totals(presence.term_counts).join(class_priors(presence.class_stats), "label")
+    pairs = join_classes(with_term_totals(presence.term_counts), class_priors(presence.class_stats))
 
     def exact(name: str) -> Column:
         return F.col(name).cast("decimal(18, 0)")
@@ -42,10 +42,8 @@ def distinctive_terms(model: Model, k: int = 20) -> DataFrame:
     n, n_tokens, smoothing = F.col("n"), F.col("n_tokens"), F.col("all_terms")
     inside = (n + 1) / (n_tokens + smoothing)
     outside = (F.col("n_all") - n + 1) / (F.col("all_tokens") - n_tokens + smoothing)
-    ratios = (
-        with_term_totals(model.term_counts)
-        .join(classes, "label")
-        .select("label", "term", "n", (F.log(inside) - F.log(outside)).alias("log_ratio"))
+    ratios = join_classes(with_term_totals(model.term_counts), classes).select(
+        "label", "term", "n", (F.log(inside) - F.log(outside)).alias("log_ratio")
     )
     return _top_terms(ratios, "log_ratio", k)
 
@@ -62,7 +60,7 @@ def class_similarity(model: Model) -> DataFrame:
     with_text = model.class_stats.where(F.col("n_tokens") > 0)
     classes = index_labels(with_text.select(*by, "label", "n_tokens"), by)
     index = F.col("label_index")
-    shares = model.to_tally().join(classes, [*by, "label"]).select(
+    shares = join_classes(model.to_tally(), classes, [*by, "label"]).select(
         *by,
         "term",
         "label_index",

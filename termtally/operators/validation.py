@@ -16,7 +16,7 @@ from termtally.operators import counting
 from termtally.operators.corpus import latest_reviews
 from termtally.operators.evaluation import class_outcomes, confusion_counts, is_correct
 from termtally.operators.formulas import multinomial
-from termtally.operators.joins import candidate_classes, join_by_document, repeat_for
+from termtally.operators.joins import candidate_classes, join_by_document, join_classes, repeat_for
 from termtally.operators.model import DOCUMENTED, Model, Preset, class_priors, train, train_variants
 from termtally.operators.prediction import best_class, classify, predict, scorer_for
 from termtally.operators.reuse import materialize, pin
@@ -75,7 +75,7 @@ def _own_class_without_document(docs: DataFrame, model: Model, scorer: Scorer) -
         + F.col("gain")
         - F.col("length") * F.log(denominator)
     )
-    return evidence.join(class_priors(model.class_stats), "label").select(
+    return join_classes(evidence, class_priors(model.class_stats)).select(
         "doc_id", "total_docs", F.when(tokens_left > 0, score).alias("own_score")
     )
 

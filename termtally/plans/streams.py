@@ -19,8 +19,7 @@ def stream_train_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         {inbox: data.texts("train_docs")},
         lambda: training.stream_train_counts(spark, inbox, folder),
     )
-    model = training.live_model(spark, folder)
-    return model.term_counts.join(model.class_stats.select("label", "n_docs"), "label")
+    return training.live_model(spark, folder).counts_with_totals().drop("n_tokens", "n_terms")
 
 
 def stream_model_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:

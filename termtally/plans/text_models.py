@@ -62,5 +62,4 @@ def read_model(spark: SparkSession, data_dir: str) -> DataFrame:
     write_text_model(data.model().to_tally().where(text_models.fits_text_format()), location)
     lines = read_model_lines(spark, location)
     parsed = text_models.parse_model_lines(lines, model_text.WIDE_DIGITS)
-    loaded = text_models.model_from_lines(parsed)
-    return loaded.term_counts.join(loaded.class_stats, "label")
+    return text_models.model_from_lines(parsed).counts_with_totals()

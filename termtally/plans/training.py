@@ -26,7 +26,7 @@ def train_documented_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved documented model: each count beside the totals of its class."""
     data = DataFolder(spark, data_dir)
     saved = jobs.train_model(spark, data.texts("train_docs"), data.output("model"))
-    return saved.term_counts.join(saved.class_stats, "label")
+    return saved.counts_with_totals()
 
 
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +41,7 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of the ``compat`` model: each one beside the totals of its class."""
-    trained = model.train(DataFolder(spark, data_dir).training(), COMPAT)
-    return trained.term_counts.join(trained.class_stats, "label")
+    return model.train(DataFolder(spark, data_dir).training(), COMPAT).counts_with_totals()
 
 
 def class_doc_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,14 @@ def test_lookup_broadcasts_the_hottest_keys_within_its_budget(spark, configure):
     assert terms and terms == {f"t{i}" for i in range(50 - len(terms), 50)}
 
 
+def test_a_dominant_class_is_joined_in_many_tasks(spark, any_size, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = spark.range(0, 3200, 1, 32).selectExpr("if(id < 3000, 'big', 'unlisted') AS label")
+    joined = joins.join_classes(rows, label_table(spark, ["big", "small"]).distinct())
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 1000
+
+
 def test_candidate_classes_beyond_one_page(spark, monkeypatch):
     monkeypatch.setattr(joins, "LABELS_PER_PAGE", 3)
     pairs = joins.candidate_classes(spark.range(4), label_table(spark, ODD_TERMS))
@@ -89,7 +97,8 @@ def test_a_flood_of_one_unknown_term_is_split_among_tasks(spark, sample, configu
     assert "skew=true" in plan_of(winners)
 
 
-def test_splitting_does_not_shuffle_the_documents(spark, sample):
+def test_splitting_does_not_shuffle_the_documents(spark, sample, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     plan = plan_of(stratified_split(read_table(spark, sample, "train_docs")))
     assert "hashpartitioning" not in plan and "Window" not in plan
 
