@@ -17,6 +17,7 @@ HEAP_TO_BROADCAST_RATIO = 16
 LABELS_PER_PAGE = 10_000
 HEAT_LEVELS_PER_DOUBLING = 16
 N_SALTS = 64
+SALTS_PER_TASK = 4
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -56,6 +57,28 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def salt_of(spark: SparkSession, by: Column) -> Column:
+    """A hash of a value, with enough different results for one key to reach every reducer."""
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(n_partitions, spark.sparkContext.defaultParallelism)
+    return F.pmod(F.xxhash64(by), F.lit(SALTS_PER_TASK * n_tasks)).cast("int")
+
+
+def join_spread(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], by: Column, how: str = "left"
+) -> DataFrame:
+    """Join a table of any size to rows of which one key may hold most. Null matches null.
+
+    The rows are salted ``by`` a value that varies within a key. A row of the table is copied only
+    to the salts that ask for it, so a rare key costs one copy and a hot key is shared by all
+    tasks. This needs no adaptive execution, which stateful streams do not have.
+    """
+    salted = rows.withColumn("_salt", salt_of(rows.sparkSession, by))
+    requests = salted.select(*on, "_salt").distinct()
+    copies = join_null_safe(requests, table.hint("merge"), on, "inner")
+    return join_null_safe(salted, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
 def join_by_document(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Join two tables that both have a row per document.
 
