@@ -68,7 +68,7 @@ def _later_occurrences(windows: DataFrame) -> DataFrame:
     # A filter on the rank would be pushed below the shuffle, which both branches should share.
     winners = salted.withColumn("ahead", F.lag("start").over(heat)).where("ahead IS NULL")
     beaten_in_final = winners.withColumn("rank", F.rank().over(final)).where("rank > 1")
-    return beaten.unionByName(beaten_in_final).select(*PLACE)
+    return beaten.select(*PLACE).union(beaten_in_final.select(*PLACE))
 
 
 def _merge_windows(starts: Column, window: int) -> Column:
