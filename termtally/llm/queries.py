@@ -3,11 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtally.llm.decontamination import find_leaks
 from termtally.llm.line_dedup import remove_repeated_lines
 from termtally.llm.mixing import mix_sources
+from termtally.llm.quality_classifier import fit_quality_model, is_held_out, score_quality
 from termtally.llm.quality_rules import judge_quality
 from termtally.llm.secret_scan import FORMS, RANDOM, find_secrets
 from termtally.llm.tables import read_table
+from termtally.llm.token_files import read_token_files, write_token_files
+from termtally.sources.storage import scratch_path
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +36,19 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, which ones, and how much of them."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    measures = ("score", "question_overlap", "answer_overlap")
+    return find_leaks(docs, items).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("bigint").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        *[F.zeroifnull(F.array_max(f"leaks.{name}")).alias(name) for name in measures],
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three or more lines that occurred earlier."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
@@ -43,6 +60,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents"))
 
 
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place, length and checksum, read back from compressed token files."""
+    path = scratch_path(spark, "tokens")
+    write_token_files(read_table(spark, data_dir, "documents"), path)
+    return read_token_files(spark, path, with_ids=False)
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and its verdict under the thresholds of its language and source."""
     return judge_quality(read_table(spark, data_dir, "documents")).select(
@@ -56,3 +80,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         F.array_join("outliers", ",").alias("outliers"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality under a network that has seen no label of the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    network = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    scored = score_quality(docs, network)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
