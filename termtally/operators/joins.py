@@ -6,7 +6,7 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from termtally.operators.reuse import is_literal, materialize, pin, summarize
 from termtally.session import smallest_heap
@@ -28,15 +28,27 @@ def broadcast_budget(spark: SparkSession) -> int:
     return min(MAX_BROADCAST_BYTES, smallest_heap(spark) // HEAP_TO_BROADCAST_RATIO)
 
 
+def _variable_bytes(value: Column, kind: DataType) -> Column:
+    """An upper bound on what a value takes beside the eight bytes of its slot."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.zeroifnull(F.octet_length(value)) + 8
+    if isinstance(kind, StructType):
+        inner = [_variable_bytes(value.getField(field.name), field.dataType) for field in kind]
+        return reduce(add, inner, F.lit(32 + 8 * len(kind)).cast("bigint"))
+    if isinstance(kind, ArrayType):
+        slots = F.zeroifnull(F.array_size(value)).cast("bigint") * 9 + 16
+        if isinstance(kind.elementType, NumericType):
+            return slots
+        inner = F.aggregate(value, slots, lambda n, x: n + _variable_bytes(x, kind.elementType))
+        return F.zeroifnull(inner)
+    return F.lit(0)
+
+
 def _row_bytes(table: DataFrame) -> Column:
-    """An upper bound on the size of a row of strings, numbers and arrays of numbers."""
-    sizes = [F.lit(32 + 8 * len(table.columns)).cast("bigint")]
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            sizes.append(F.zeroifnull(F.octet_length(field.name)) + 8)
-        elif isinstance(field.dataType, ArrayType):
-            sizes.append(F.zeroifnull(F.array_size(field.name)) * 9 + 16)
-    return reduce(add, sizes)
+    """An upper bound on the size of a row."""
+    wide = [field for field in table.schema if not isinstance(field.dataType, NumericType)]
+    inner = [_variable_bytes(F.col(field.name), field.dataType) for field in wide]
+    return reduce(add, inner, F.lit(32 + 8 * len(table.columns)).cast("bigint"))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
