@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from termtally.llm.arrays import portions
+from termtally.llm.arrays import portions, runs
 from termtally.operators.joins import fits_broadcast, join_null_safe, join_spread
 from termtally.sources.storage import scratch_folder, scratch_path
 
@@ -73,6 +74,21 @@ def text_portions(texts: pa.Array, budget: int = PORTION_BYTES) -> Iterator[pa.A
     return (texts[part] for part in portions(pc.binary_length(texts).to_numpy() + 64, budget))
 
 
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], *keys: str
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches sorted by integer keys, cut anew between groups, with the size of each group."""
+    rest = None
+    for batch in batches:
+        batch = batch if rest is None else pa.concat_batches([rest, batch])
+        starts, sizes = runs(*(batch[key].to_numpy() for key in keys))
+        if len(starts) > 1:
+            yield batch[: starts[-1]], sizes[:-1]
+        rest = batch[starts[-1] :]
+    if rest is not None:
+        yield rest, np.array([rest.num_rows])
+
+
 def per_text(
     function: Callable[[list[bytes]], Mapping[str, Sequence]], ddl: str, text: Column | str = "text"
 ) -> Column:
@@ -103,6 +119,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], by: Col
     return join_spread(rows, summary, on, by)
 
 
+def join_per_document(rows: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
+    """Join a stored table by ``identity``. Texts move only if it is too large to broadcast."""
+    results = F.broadcast(results) if fits_broadcast(results) else results.hint("merge")
+    return rows.join(results, ["doc", "version"], how)
+
+
 def _write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
     # Small row groups bound the memory of each writer and let later scans split the files.
     rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")

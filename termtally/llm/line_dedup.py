@@ -1,9 +1,10 @@
 """Removing runs of lines that occurred earlier in the corpus, in built-in functions only."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtally.llm.frames import identity, select_as, text_or_empty, unwrap, wrap
+from termtally.llm.spans import evaluated_once, map_gaps, merge_spans, span, total_length
 from termtally.operators.joins import salt_of
 
 PLACE = ("doc", "version", "start")
@@ -23,20 +24,19 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one line")
     later = _later_occurrences(_windows(docs, window))
-    starts = later.groupBy("doc", "version").agg(F.sort_array(F.collect_set("start")).alias("at"))
-    rows = wrap(docs, **identity()).join(starts.hint("merge"), ["doc", "version"], "left")
-    # A generator computes its arguments once, where a projection could be inlined into a lambda.
-    parts = F.struct(
-        F.split(text_or_empty("row.text"), "\n").alias("lines"),
-        _merge_windows(F.coalesce("at", F.array()), window).alias("removed"),
+    spans = F.sort_array(F.collect_set(span(F.col("start"), F.col("start") + window)))
+    found = later.groupBy("doc", "version").agg(spans.alias("spans"))
+    rows = wrap(docs, **identity()).join(found.hint("merge"), ["doc", "version"], "left")
+    parts = evaluated_once(
+        lines=F.split(text_or_empty("row.text"), "\n"),
+        removed=merge_spans(F.coalesce("spans", F.array())),
     )
-    rows = rows.select("row", F.inline(F.array(parts)))
-    n_removed = F.aggregate("removed", F.lit(0), lambda n, run: n + run["end"] - run["start"])
+    kept = map_gaps(F.col("removed"), F.size("lines"), lambda at, n: F.slice("lines", at, n))
     return unwrap(
-        rows,
-        text=F.array_join(_outside(F.col("lines"), F.col("removed")), "\n"),
+        rows.select("row", parts),
+        text=F.array_join(F.flatten(kept), "\n"),
         n_lines=F.size("lines").cast("bigint"),
-        n_removed_lines=n_removed.cast("bigint"),
+        n_removed_lines=total_length(F.col("removed")),
         removed=F.col("removed"),
     )
 
@@ -69,24 +69,3 @@ def _later_occurrences(windows: DataFrame) -> DataFrame:
     winners = salted.withColumn("ahead", F.lag("start").over(heat)).where("ahead IS NULL")
     beaten_in_final = winners.withColumn("rank", F.rank().over(final)).where("rank > 1")
     return beaten.select(*PLACE).union(beaten_in_final.select(*PLACE))
-
-
-def _merge_windows(starts: Column, window: int) -> Column:
-    """The maximal runs of lines that windows with these ascending starts cover."""
-    edges = F.arrays_zip(
-        F.array_prepend(starts, F.lit(None).cast("int")).alias("before"), starts.alias("after")
-    )
-    gaps = F.filter(edges, lambda e: F.coalesce(e["after"] > e["before"] + window, F.lit(True)))
-    n_runs = F.size(gaps) - 1
-    return F.zip_with(
-        F.slice(gaps, 1, n_runs),
-        F.slice(gaps, 2, n_runs),
-        lambda a, b: F.struct(a["after"].alias("start"), (b["before"] + window).alias("end")),
-    )
-
-
-def _outside(lines: Column, removed: Column) -> Column:
-    """The lines before, between and after the removed runs."""
-    starts = F.array_prepend(removed["end"], 0)
-    ends = F.array_append(removed["start"], F.size(lines))
-    return F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(lines, a + 1, b - a)))

@@ -65,13 +65,13 @@ def _poisson_count(key: Column, n_draws: Column, cdf: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), n_draws), F.lit(0), add_draw)
 
 
-def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0, annotate: bool = True) -> DataFrame:
     """Each document a Poisson number of times, with the ``rate`` of its source as the mean.
 
-    Adds ``copy`` (from 0), ``n_copies`` and ``shuffle_key``, by which the result is sorted.
-    All three are hashed from the seed, id and text, so a retried task or another partitioning
-    gives the same mix. Repeated rows draw the same count and each yield their copies. Null ids
-    and texts are hashed like other values and passed on. A source without a rate is left out.
+    With ``annotate`` it adds ``copy`` (from 0), ``n_copies`` and the ``shuffle_key`` that orders
+    the result. Counts and order are hashed from the seed, id and text, so a retried task or
+    another partitioning gives the same mix. Repeated rows draw the same count and each yield
+    their copies. Null ids and texts are passed on. A source without a rate is left out.
     """
     n_draws = F.greatest(F.ceil(F.col("rate") / MAX_RATE_PER_DRAW), F.lit(1)).cast("int")
     draws = rates.select(
@@ -84,12 +84,10 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
         .select("row", "key", count.alias("n"))
         .select("row", "key", F.posexplode(F.array_repeat("n", "n")).alias("copy", "n_copies"))
     )
-    return unwrap(
-        copies,
-        copy=F.col("copy"),
-        n_copies=F.col("n_copies"),
-        shuffle_key=F.xxhash64(F.lit("order"), "key", "copy"),
-    ).orderBy("shuffle_key")
+    order = F.xxhash64(F.lit("order"), "key", "copy")
+    shuffled = copies.withColumn("shuffle_key", order).orderBy("shuffle_key")
+    added = ("copy", "n_copies", "shuffle_key") if annotate else ()
+    return unwrap(shuffled, **{name: F.col(name) for name in added})
 
 
 def mix_sources(
@@ -98,9 +96,10 @@ def mix_sources(
     temperature: float = 2.0,
     epochs: float = 1.0,
     seed: int = 0,
+    annotate: bool = True,
 ) -> DataFrame:
     """A globally shuffled mix in which each source is expected to hold its target share of text.
 
     See ``repetition_rates`` for the targets, and ``replicate`` for the result and for odd rows.
     """
-    return replicate(docs, repetition_rates(docs, weights, temperature, epochs), seed)
+    return replicate(docs, repetition_rates(docs, weights, temperature, epochs), seed, annotate)

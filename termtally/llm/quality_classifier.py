@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtally.llm.byte_cnn import Network, fit
-from termtally.llm.frames import identity, per_text, select_as, text_or_empty, with_fields
+from termtally.llm.frames import identity, per_text, select_as, text_or_empty, with_fields, wrap
 from termtally.operators.reuse import literal_table
 
 N_FOLDS = 5
@@ -63,3 +63,9 @@ def score_quality(docs: DataFrame, network: Network, threshold: float = THRESHOL
     score = per_text(lambda texts: {"score": network.probabilities(texts)}, "score double")
     predicted = (F.col("score") >= threshold).cast("int")
     return with_fields(docs, score).withColumn("predicted", predicted)
+
+
+def filter_by_quality(docs: DataFrame, network: Network, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows, unchanged, whose score reaches the threshold."""
+    scored = score_quality(wrap(docs, text=F.col("text")), network, threshold)
+    return scored.where("predicted = 1").select("row.*")

@@ -4,16 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.llm.decontamination import find_leaks
+from termtally.llm.html_extraction import extract_main_text
 from termtally.llm.line_dedup import remove_repeated_lines
 from termtally.llm.mixing import mix_sources
+from termtally.llm.near_dedup import near_duplicates
 from termtally.llm.quality_classifier import fit_quality_model, is_held_out, score_quality
 from termtally.llm.quality_rules import judge_quality
 from termtally.llm.secret_scan import FORMS, RANDOM, find_secrets
+from termtally.llm.substring_dedup import remove_repeated_strings
 from termtally.llm.tables import read_table
 from termtally.llm.token_files import read_token_files, write_token_files
 from termtally.sources.storage import scratch_path
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.8 between sets of word pairs."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts by kind, a digest of those of known form, and all spans."""
 
@@ -60,6 +68,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents"))
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 50-byte strings of earlier ones, and a digest of the rest."""
+    return remove_repeated_strings(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, read back from compressed token files."""
     path = scratch_path(spark, "tokens")
@@ -67,6 +86,11 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, path, with_ids=False)
 
 
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, as plain text."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and its verdict under the thresholds of its language and source."""
     return judge_quality(read_table(spark, data_dir, "documents")).select(
