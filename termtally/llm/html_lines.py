@@ -43,6 +43,8 @@ CHROME_WORDS = set(
 DESCRIPTIVE_CLASS = re.compile(r"\b(has|with|no|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Python refuses to read numbers of thousands of digits. Eight already exceed every code point.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 MAX_LINK_SHARE = 0.7
 
 
@@ -64,7 +66,7 @@ class _Element(NamedTuple):
 def parse_lines(html: str) -> list[Line]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
     parser = _Parser()
-    parser.feed(html)
+    parser.feed(LONG_REFERENCE.sub(r"&#\1", html))
     parser.close()
     main_zone = max([PAGE, *(element.zone for _, element, _ in parser.blocks)])
     lines = []
