@@ -19,8 +19,8 @@ def connected_components(links: DataFrame, keep: Store) -> DataFrame:
         parents = keep(edges.groupBy("a").agg(F.min("b").alias("parent_a")))
         joined = join_summary(edges, parents, ["a"], by=F.col("b"))
         joined = join_summary(joined, parents.toDF("b", "parent_b"), ["b"], by=F.col("a"))
-        to_parent = F.col("b") == F.col("parent_a")
-        ends = F.when(to_parent, F.col("a")).otherwise(F.col("parent_a")), F.coalesce("parent_b", "b")
+        to_parent, above_b = F.col("b") == F.col("parent_a"), F.coalesce("parent_b", "b")
+        ends = F.when(to_parent, F.col("a")).otherwise(F.col("parent_a")), above_b
         settled = to_parent & F.col("parent_b").isNull()
         moved = select_as(joined, a=F.greatest(*ends), b=F.least(*ends), settled=settled)
         moved = keep(moved.where("a > b").groupBy("a", "b").agg(F.max("settled").alias("settled")))

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from termtally.llm.arrays import bounds_of, distinct, owners_of, ranges
+from termtally.llm.arrays import bounds_of, distinct, owners_of
 from termtally.llm.bm25 import Index
 from termtally.llm.frames import identity, per_text, select_as, store, text_or_empty, unwrap, wrap
 from termtally.llm.words import Words, split_words
@@ -25,7 +25,7 @@ LEAKS = (
     "question_overlap: double, answer_overlap: double>>"
 )
 # Punctuation beyond ASCII: the Latin-1 signs, and the general and CJK blocks.
-WIDE_PUNCTUATION = re.compile("[\u0080-¿ -⁯　-〿]")
+WIDE_PUNCTUATION = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u303f]")
 BLANK_OUT_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 

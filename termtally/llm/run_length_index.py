@@ -54,7 +54,8 @@ class RunLengthIndex:
         self._run_starts, sizes = runs(transform)
         self._run_ends = self._run_starts + sizes - 1
         self._heads = transform[self._run_starts]
-        self._start_samples, self._end_samples = suffixes[self._run_starts], suffixes[self._run_ends]
+        self._start_samples = suffixes[self._run_starts]
+        self._end_samples = suffixes[self._run_ends]
         self._by_symbol = np.argsort(self._heads, kind="stable")
         self._symbol_keys = self._heads[self._by_symbol].astype(np.int64) << 32 | self._by_symbol
         # The last-to-first mapping moves all rows of a run by the same distance.

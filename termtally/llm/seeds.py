@@ -86,7 +86,8 @@ def _find_homes(reports: pa.Table) -> pa.Table:
     order = np.argsort(holders["key"])
     starts, sizes = runs(holders["key"][order])
     totals = np.add.reduceat(holders["n"][order], starts)
-    order, sizes, totals = order[np.repeat(totals > 1, sizes)], sizes[totals > 1], totals[totals > 1]
+    shared = totals > 1
+    order, sizes, totals = order[np.repeat(shared, sizes)], sizes[shared], totals[shared]
     order = order[np.lexsort([holders[field][order] for field in ("start", "doc", "key")])]
     homes = holders[order[bounds_of(sizes)[:-1]]]
     homes["n"] = totals

@@ -39,9 +39,12 @@ from termtally.llm.spans import evaluated_once, map_gaps, merge_spans, total_len
 INDEX_BYTES = 2 << 20
 OUTCOMES = "doc bigint, version bigint, start int, end int, bytes binary"
 ORIGINAL, REPEATED, UNDECIDED = range(3)
+BROKEN_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
-def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50, seed_bytes: int = 24) -> DataFrame:
+def remove_repeated_strings(
+    docs: DataFrame, min_bytes: int = 50, seed_bytes: int = 24
+) -> DataFrame:
     """Remove each byte in a string of ``min_bytes`` that a document with a smaller id holds too.
 
     Texts are UTF-8 bytes, matches never cross documents, and strings are judged on the input.
@@ -56,7 +59,7 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50, seed_bytes: in
     rows = rows.select("row", evaluated_once(data=data, removed=spans))
     size, spans = F.octet_length("data"), F.col("removed")
     parts = map_gaps(spans, size, lambda at, n: F.substring("data", at, n).cast("string"))
-    whole = F.transform(parts, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("�")))
+    whole = F.transform(parts, lambda p: F.btrim(F.make_valid_utf8(p), F.lit(BROKEN_CHARACTER)))
     return unwrap(
         rows,
         text=F.array_join(F.when(F.size(spans) > 0, whole).otherwise(parts), ""),
