@@ -40,7 +40,7 @@ def identity(prefix: str = "") -> dict[str, Column]:
     }
 
 
-def select_as(rows: DataFrame, **columns: Column) -> DataFrame:
+def select_as(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Only the given columns, under the given names."""
     return rows.select(*[column.alias(name) for name, column in columns.items()])
 
@@ -52,9 +52,11 @@ def wrap(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unwrap(wrapped: DataFrame, **added: Column) -> DataFrame:
     """The caller's columns again, with results that replace any column of the same name."""
+    # Inside a lambda, an earlier alias of the same projection would hide a working column.
+    results = select_as(wrapped, row=F.col("row"), **{f"new {n}": c for n, c in added.items()})
     names = wrapped.schema["row"].dataType.names
     columns = {n.lower() if n.lower() in added else n: F.col("row").getField(n) for n in names}
-    return wrapped.select(*[column.alias(name) for name, column in (columns | added).items()])
+    return select_as(results, **columns | {name: F.col(f"new {name}") for name in added})
 
 
 def with_fields(rows: DataFrame, values: Column) -> DataFrame:
