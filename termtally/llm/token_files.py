@@ -3,7 +3,7 @@
 An output holds two Parquet tables and a manifest:
 
 * ``blocks``: one row per run of whole documents, with their ids and lengths and a rANS frame of
-  their tokens. Each task writes one ``shard``, in which ``offset`` counts the tokens before a block.
+  their tokens. Each task writes one ``shard``; ``offset`` counts its tokens before a block.
 * ``shards``: the number of tokens before each shard.
 * ``tokens.json``: the vocabulary, and the frequency table that all frames share.
 
@@ -63,7 +63,7 @@ def write_token_files(
     spark, vocabulary = docs.sparkSession, vocabulary or Vocabulary()
     with Output(spark, path).publish(overwrite) as folder, working_tables(spark) as keep:
         doc_id = F.col("doc_id").cast("bigint")
-        tokens = keep(select_as(docs, doc_id=doc_id, ids=vocabulary.packed_ids()))
+        tokens = keep(select_as(docs, doc_id=doc_id, ids=vocabulary.packed_ids(spark)))
         counts = _count_ids(tokens, vocabulary.id_type, vocabulary.n_ids)
         frequencies = frequencies_from(counts)
         if sort_by_id:

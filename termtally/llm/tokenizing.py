@@ -3,22 +3,34 @@
 import os
 from array import array
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from termtally.llm.arrays import bounds_of, portions, sizes_of
+from termtally.llm.arrays import GOLDEN, bounds_of, eight_byte_view, portions, ranges, sizes_of
 from termtally.llm.frames import computed_once, text_or_empty, text_portions
 from termtally.llm.vocabularies import read_vocabulary
+from termtally.llm.words import LOW_BYTES
 
-PORTION_BYTES = 2 << 20
-CALL_BYTES = 16 << 10
-WORDS_PER_CALL = 256
-MEMO_BYTES = 80 << 20
-MEMO_ENTRY_BYTES = 140
-PROBE = "It's two  spaces, e.g. \n\n\tand (more)... Été, Straße. 1,5 x.,y ΟΔΟΣ ́a 語. "
+CALL_CHARS = 16 << 10
+WORDS_PER_TEXT = 128
+CACHE_BITS = 21
+CACHE_IDS = 1 << 24
+LONGEST_CACHED = 15
+PROBE = "It's  two, e.g. \n\n\t(more)... Été, Straße. 1,5 x.,y ΟΔΟΣ \N{COMBINING TILDE}a 語. "
+
+
+class Encoded(NamedTuple):
+    """The ids of several texts end to end, and how many each text has."""
+
+    ids: np.ndarray
+    counts: np.ndarray
 
 
 class Encoder:
@@ -28,6 +40,9 @@ class Encoder:
     comma. Texts are cut there, and only new pieces go to the library, which is several times
     faster than giving it every word. A tokenizer for which a probe text shows any difference
     gets whole texts instead.
+
+    The cache has a fixed size. A slot holds the bytes and length of a piece, and the place of its
+    ids in a pool; a piece that hashes to a taken slot replaces what was there.
     """
 
     def __init__(self, definition: str):
@@ -38,85 +53,93 @@ class Encoder:
         self.n_ids = max(tokens.values()) + 1
         self.id_type = np.dtype(np.uint16 if self.n_ids <= 1 << 16 else np.uint32)
         self._ends_word = np.zeros(self.n_ids, bool)
-        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if suffix and all(byte + suffix in tokens for byte in ByteLevel.alphabet()):
             self._ends_word[[i for token, i in tokens.items() if token.endswith(suffix)]] = True
-        self._memo, self._memo_bytes = {}, 0
+        self._forget()
+
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe = [" ".join([PROBE, *added, PROBE]).encode()]
-        self._can_cut = self._encode_in_pieces(probe) == self._encode_whole(probe)
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text as an array of ``id_type``, without special tokens added."""
-        return self._encode_in_pieces(texts) if self._can_cut else self._encode_whole(texts)
-
-    def _encode_whole(self, texts: list[bytes]) -> list[bytes]:
-        encoded, code = [], self.id_type.char
-        for part in portions(sizes_of(texts) + 64, CALL_BYTES):
-            strings = [text.decode(errors="replace") for text in texts[part]]
-            results = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            encoded += [array(code, result.ids).tobytes() for result in results]
-        return encoded
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Words as one text, at half the cost, if tokens that end words tell them apart again."""
+        probe = " ".join([PROBE, *added, PROBE])
+        in_pieces = self._encode_in_pieces([probe.encode()])
+        self.can_cut = np.array_equal(in_pieces.ids, self._encode_whole([probe]).ids)
+
+    def encode(self, texts: list[bytes]) -> Encoded:
+        """The ids of valid UTF-8 texts, without special tokens added."""
+        if self.can_cut:
+            return self._encode_in_pieces(texts)
+        return self._encode_whole([text.decode() for text in texts])
+
+    def _forget(self) -> None:
+        self._slots = np.zeros((1 << CACHE_BITS, 3), np.uint64)
+        self._pool = array(self.id_type.char)
+
+    def _encode_whole(self, texts: list[str]) -> Encoded:
+        ids, counts = array(self.id_type.char), []
+        for part in portions(sizes_of(texts) + 64, CALL_CHARS):
+            for result in self._tokenizer.encode_batch_fast(texts[part], add_special_tokens=False):
+                ids.fromlist(result.ids)
+                counts.append(len(result))
+        return Encoded(np.frombuffer(ids, self.id_type), np.array(counts, np.int64))
+
+    def _encode_words(self, words: list[str]) -> Encoded:
+        """Many words as one text, at half the cost, if tokens that end words tell them apart."""
         if self._ends_word.any():
-            (ids,) = self._encode_whole([b" ".join(words)])
-            ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, self.id_type)]) + 1
+            firsts = range(0, len(words), WORDS_PER_TEXT)
+            ids, _ = self._encode_whole([" ".join(words[i : i + WORDS_PER_TEXT]) for i in firsts])
+            ends = np.flatnonzero(self._ends_word[ids])
             if len(ends) == len(words):
-                bounds = [0, *(ends * self.id_type.itemsize).tolist()]
-                return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+                return Encoded(ids, np.diff(ends, prepend=-1))
         return self._encode_whole(words)
 
-    def _encode_in_pieces(self, texts: list[bytes]) -> list[bytes]:
-        pieces, first_pieces = _cut(texts)
+    def _add_to_pool(self, pieces: pa.Array) -> np.ndarray:
+        """Tokenize pieces. A place has the start of its ids above bit 32 and their number below."""
         coded = pieces.dictionary_encode()
-        known = pa.array(self._recall(coded.dictionary.to_pylist()), pa.large_binary())
-        _, offsets, data = known.take(coded.indices).buffers()
-        bounds, ids = np.frombuffer(offsets, np.int64)[first_pieces].tolist(), data.to_pybytes()
-        return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
-
-    def _recall(self, pieces: list[bytes]) -> list[bytes]:
-        known = list(map(self._memo.get, pieces))
-        new = self._encode_new([piece for piece, ids in zip(pieces, known) if ids is None])
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        self._memo |= new
-        self._memo_bytes += 2 * sum(map(len, new)) + MEMO_ENTRY_BYTES * len(new)
-        return [new[piece] if ids is None else ids for piece, ids in zip(pieces, known)]
-
-    def _encode_new(self, pieces: list[bytes]) -> dict[bytes, bytes]:
-        words, others = [], []
-        for piece in pieces:
-            (words if piece.lstrip().decode("utf-8", "replace").isalpha() else others).append(piece)
-        encoded = dict(zip(others, self._encode_whole(others)))
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL]
-            encoded.update(zip(some, self._encode_words(some)))
-        return encoded
-
-
-def _cut(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """The pieces of all texts, and the number of the piece at which each text starts or ends."""
-    joined, bounds = b"".join(texts), bounds_of(sizes_of(texts))
-    data = np.frombuffer(joined, np.uint8)
+        is_word = pc.utf8_is_alpha(pc.ascii_ltrim_whitespace(coded.dictionary))
+        is_word = is_word.to_numpy(zero_copy_only=False)
+        places = np.empty(len(is_word), np.uint64)
+        for chosen, encode in ((is_word, self._encode_words), (~is_word, self._encode_whole)):
+            ids, counts = encode(coded.dictionary.filter(chosen).to_pylist())
+            places[chosen] = len(self._pool) + bounds_of(counts)[:-1] << 32 | counts
+            self._pool.frombytes(ids.tobytes())
+        return places[coded.indices.to_numpy()]
+
+    def _encode_in_pieces(self, texts: list[bytes]) -> Encoded:
+        if len(self._pool) > CACHE_IDS:
+            self._forget()
+        joined, bounds = b"".join(texts), bounds_of(sizes_of(texts))
+        cuts = _cuts(np.frombuffer(joined, np.uint8), bounds)
+        starts, sizes, view = cuts[:-1], np.diff(cuts), eight_byte_view(joined + bytes(8))
+        head = view[starts] & LOW_BYTES[np.minimum(sizes, 8)]
+        tail = view[starts + 8] & LOW_BYTES[np.clip(sizes - 8, 0, 7)]
+        tail |= np.minimum(sizes, LONGEST_CACHED + 1).view(np.uint64) << 56
+        slots = (((head ^ head >> 29) * GOLDEN + tail) * GOLDEN >> 64 - CACHE_BITS).view(np.int64)
+
+        entries = self._slots.take(slots, axis=0)
+        new = np.flatnonzero((entries[:, 0] != head) | (entries[:, 1] != tail))
+        pieces = pa.LargeStringArray.from_buffers(len(starts), *map(pa.py_buffer, (cuts, joined)))
+        entries[new] = np.column_stack([head[new], tail[new], self._add_to_pool(pieces.take(new))])
+        short = new[sizes[new] <= LONGEST_CACHED]
+        self._slots[slots[short]] = entries[short]
+
+        places = entries[:, 2].astype(np.int64)
+        counts = places & 0xFFFFFFFF
+        ids = np.frombuffer(self._pool, self.id_type)[ranges(places >> 32, counts)]
+        return Encoded(ids, np.diff(bounds_of(counts)[np.searchsorted(cuts, bounds)]))
+
+
+def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where each piece starts, and where the last one ends."""
     blank = (data == 32) | (data - np.uint8(9) < 5)
     letter = (data | 32) - np.uint8(ord("a")) < 26
     stop = (data == ord(".")) | (data == ord(","))
+    # Beyond ASCII, white space has the UTF-8 lead byte C2, or one from E1 to E3.
+    may_end_blank = blank.copy()
+    may_end_blank[1:] |= data[:-1] == 0xC2
+    may_end_blank[2:] |= data[:-2] - np.uint8(0xE1) < 3
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = blank[1:] & ~_may_end_white_space(data, blank)[:-1] | stop[1:] & letter[:-1]
+    cuts[1:-1] = blank[1:] & ~may_end_blank[:-1] | stop[1:] & letter[:-1]
     cuts[bounds] = True
-    offsets = np.flatnonzero(cuts)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined)]
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-    return pieces, np.searchsorted(offsets, bounds)
-
-
-def _may_end_white_space(data: np.ndarray, blank: np.ndarray) -> np.ndarray:
-    """Beyond ASCII, white space has the UTF-8 lead byte C2, or one from E1 to E3."""
-    ends = blank.copy()
-    ends[1:] |= data[:-1] == 0xC2
-    ends[2:] |= data[:-2] - np.uint8(0xE1) < 3
-    return ends
+    return np.flatnonzero(cuts)
 
 
 class Vocabulary:
@@ -130,18 +153,26 @@ class Vocabulary:
         if not 0 <= end_id < self.n_ids:
             raise ValueError(f"{file} has no id {end_id}")
 
-    def packed_ids(self, text: Column | str = "text") -> Column:
+    def packed_ids(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The ids of a whole text and then the end id, as the bytes of an array of ``id_type``."""
-        definition, end = self._definition, self.id_type.type(self.end_id).tobytes()
+        shared, end_id = spark.sparkContext.broadcast({"definition": self._definition}), self.end_id
+
+        def encoder() -> Encoder:
+            """A Python worker keeps its copy of a broadcast between tasks, and so its cache."""
+            if "encoder" not in shared.value:
+                # A task has one core, and the library would start a thread for each that it sees.
+                os.environ["TOKENIZERS_PARALLELISM"] = "false"
+                shared.value["encoder"] = Encoder(shared.value["definition"])
+            return shared.value["encoder"]
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            # Spark gives a task one core, and the library would start a thread for each it sees.
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            encoder = None
             for batch in batches:
-                encoder = encoder or Encoder(definition)
-                for texts in text_portions(batch, PORTION_BYTES):
-                    encoded = encoder.encode(texts.to_pylist())
-                    yield pa.array([ids + end for ids in encoded], pa.binary())
-
-        return computed_once(encode, "binary")(text_or_empty(text).cast("binary"))
+                for texts in text_portions(batch):
+                    ids, counts = encoder().encode(texts.to_pylist())
+                    ended = np.insert(ids, np.cumsum(counts), end_id)
+                    offsets = (bounds_of(counts + 1) * ids.itemsize).astype(np.int32)
+                    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ended)]
+                    yield pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+
+        valid_text = F.make_valid_utf8(text_or_empty(text)).cast("binary")
+        return computed_once(encode, "binary")(valid_text)
