@@ -55,9 +55,9 @@ class Forest:
             below = 1 - (1 - one_way * below) ** self.fan_out
         return one_way**2 * below
 
-    def top_nodes(self, sketches: np.ndarray) -> np.ndarray:
+    def top_nodes(self, sketches: np.ndarray, n_trees: int | None = None) -> np.ndarray:
         """The node of each sketch in each tree. The whole corpus takes a double step at once."""
-        return _descend(self._root, sketches, self.n_trees, 2 * self.tokens_per_step)
+        return _descend(self._root, sketches, n_trees or self.n_trees, 2 * self.tokens_per_step)
 
     def children(self, nodes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
         """The nodes that each sketch reaches in one step from its own."""

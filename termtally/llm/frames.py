@@ -18,6 +18,7 @@ from termtally.sources.storage import scratch_folder, scratch_path
 
 LAST_ID = 2**63 - 1
 PORTION_BYTES = 1 << 19
+GROUP_BATCH_BYTES = 8 << 20
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -82,11 +83,14 @@ def whole_groups(
     """Batches sorted by integer keys, cut anew between groups, with the size of each group."""
     rest = None
     for batch in batches:
-        batch = batch if rest is None else pa.concat_batches([rest, batch])
-        starts, sizes = runs(*(batch[key].to_numpy() for key in keys))
-        if len(starts) > 1:
-            yield batch[: starts[-1]], sizes[:-1]
-        rest = batch[starts[-1] :]
+        step = batch.num_rows * GROUP_BATCH_BYTES // (batch.nbytes + 1) + 1
+        for first in range(0, batch.num_rows, step):
+            rows = batch.slice(first, step)
+            rows = rows if rest is None else pa.concat_batches([rest, rows])
+            starts, sizes = runs(*(rows[key].to_numpy() for key in keys))
+            if len(starts) > 1:
+                yield rows[: starts[-1]], sizes[:-1]
+            rest = rows[starts[-1] :]
     if rest is not None:
         yield rest, np.array([rest.num_rows])
 

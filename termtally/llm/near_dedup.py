@@ -1,31 +1,19 @@
 """Near-duplicate detection by a chosen-path set similarity join on MinHash sketches.
 
-1. Each text becomes a sketch and a digest of its shingle set. Equal sets go on as one.
-2. Every set enters the top node of each tree. Only ids move, and sets alone in a node stop.
-3. A task follows each remaining node down its subtree, and compares the sketches in the leaves.
-4. Each distinct group of alike sketches gets its texts, and is linked on the full sets. Only the
-   links that connect something are kept, never all pairs.
-5. A node too large for a task is searched in slices. Unless that connects all of it, Spark
-   branches it one step further and returns to 3.
-
-Every link is exact, up to 64-bit hashes of the shingles. ``Forest`` sets the chance to miss one.
+Each text becomes a sketch and a digest of its shingle set. Equal sets go on as one, however many
+copies there are, and ``similarity_join`` connects the distinct sets. Every link is confirmed on
+the full sets of 64-bit shingle hashes, and ``Forest`` sets the chance to miss one.
 """
 
 import hashlib
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtally.llm.arrays import bounds_of, sizes_of
+from termtally.llm.arrays import sizes_of
 from termtally.llm.chosen_path import Forest
-from termtally.llm.components import connected_components
 from termtally.llm.frames import (
-    Store,
-    arrow_schema,
     identity,
     join_per_document,
     join_summary,
@@ -33,43 +21,38 @@ from termtally.llm.frames import (
     select_as,
     store,
     text_or_empty,
-    whole_groups,
     with_fields,
     working_tables,
     wrap,
 )
-from termtally.llm.minhash import SKETCH_SIZE, by_jaccard, clusters, shingle_sets, sketch
-
-LINKS = "a bigint, b bigint"
-LEAST_WEIGHT = 256
-LEAST_SETS_PER_TASK = 8
+from termtally.llm.minhash import shingle_sets, sketch
+from termtally.llm.similarity_join import Limits, SimilarityJoin, with_root
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, forest: Forest | None = None, task_size: int = 3 << 20
+    docs: DataFrame, shingle_words: int = 5, forest: Forest | None = None, limits: Limits = Limits()
 ) -> DataFrame:
     """Group the documents that chains of similar shingle sets connect, by default at 0.8.
 
     Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in its group) and
     ``kept`` (whether that is its own). A null, empty or blank text has no shingles and links with
     nothing. A null id is linked like any other and leads only a group without other ids. Rows
-    that share an id are each judged by their own text. Other columns are not read. A task holds
-    sets of about ``task_size`` shingles in all at a time.
+    that share an id are each judged by their own text. Other columns are not read.
     """
-    grouped = _group(docs, shingle_words, forest or Forest(), task_size)
+    grouped = _group(docs, shingle_words, forest or Forest(), limits)
     component = F.coalesce("leader.doc_id", "doc_id")
-    kept = F.col("doc_id").eqNullSafe(component)
-    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    kept = F.col("doc_id").eqNullSafe(component).alias("kept")
+    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), kept)
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, forest: Forest | None = None, task_size: int = 3 << 20
+    docs: DataFrame, shingle_words: int = 5, forest: Forest | None = None, limits: Limits = Limits()
 ) -> DataFrame:
     """One unchanged row of each group of ``near_duplicates``: one with the smallest id.
 
     Repeated rows are copies too, and one of them stays. All rows without words stay.
     """
-    grouped = _group(docs, shingle_words, forest or Forest(), task_size)
+    grouped = _group(docs, shingle_words, forest or Forest(), limits)
     leads = (F.col("doc") == F.col("leader.doc")) & (F.col("version") == F.col("leader.version"))
     members = grouped.where("leader IS NOT NULL").select("doc", "version", leads.alias("leads"))
     rows = join_per_document(wrap(docs, **identity()), store(members.distinct()))
@@ -77,7 +60,7 @@ def drop_near_duplicates(
     return rows.where("leads IS NULL").union(leaders).select("row.*")
 
 
-def _group(docs: DataFrame, shingle_words: int, forest: Forest, task_size: int) -> DataFrame:
+def _group(docs: DataFrame, shingle_words: int, forest: Forest, limits: Limits) -> DataFrame:
     """Each row's identity and set size, and the ``leader`` of its group unless it is alone."""
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
@@ -85,8 +68,15 @@ def _group(docs: DataFrame, shingle_words: int, forest: Forest, task_size: int)
     with working_tables(docs.sparkSession) as keep:
         rows = keep(_fingerprint(texts, shingle_words))
         sets = keep(_distinct_sets(rows))
-        roots = _Join(texts, sets, shingle_words, forest, task_size, keep).components()
-        rooted = _with_root(sets.drop("sketch"), roots)
+
+        def shingles_of(ids: DataFrame) -> DataFrame:
+            needed = sets.join(ids.hint("merge"), "id").select("id", "first.doc", "first.version")
+            found = join_per_document(texts, keep(needed), "inner").dropDuplicates(["id"])
+            return found.select("id", _shingles(shingle_words).alias("shingles"))
+
+        sketched = sets.select("id", "n_shingles", "sketch")
+        roots = SimilarityJoin(sketched, shingles_of, forest, limits, keep).components()
+        rooted = with_root(sets.drop("sketch"), roots)
         groups = rooted.groupBy("root").agg(F.min("first").alias("leader"), F.sum("n").alias("n"))
         leaders = keep(groups.where("n > 1").select("root", "leader"))
         led = join_summary(rooted, leaders, ["root"], by=F.col("id")).where("leader IS NOT NULL")
@@ -116,119 +106,8 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     ).withColumn("id", F.monotonically_increasing_id())
 
 
-def _with_root(members: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = members.join(roots.hint("merge"), "id", "left")
-    return joined.withColumn("root", F.coalesce("root", "id"))
-
-
-def _sketches_of(batch: pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint16).reshape(-1, SKETCH_SIZE)
-
-
-@dataclass(frozen=True)
-class _Join:
-    """The distributed recursion. A member is one set in one node: ``node, id, n_shingles``."""
-
-    texts: DataFrame
-    sets: DataFrame
-    shingle_words: int
-    forest: Forest
-    task_size: int
-    keep: Store
-
-    def components(self) -> DataFrame:
-        """Each linked set's ``id`` with the ``root`` of its component."""
-        members, roots = self._branch(self.sets.select("id", "n_shingles", "sketch")), None
-        while True:
-            sliced = self._slice(members)
-            links = self._confirm(self._search(sliced))
-            links = self.keep(links if roots is None else links.union(roots))
-            roots = connected_components(links, self.keep)
-            oversize = sliced.where("n_slices > 1")
-            if oversize.isEmpty():
-                return roots
-            unsettled = self._unsettled(oversize, roots)
-            if unsettled.isEmpty():
-                return roots
-            members = self._branch(self._with_sketch(unsettled))
-
-    def _with_sketch(self, members: DataFrame) -> DataFrame:
-        return members.join(self.sets.select("id", "sketch").hint("merge"), "id")
-
-    def _branch(self, members: DataFrame) -> DataFrame:
-        """Move sets into their top nodes, or members into the children of their nodes."""
-        forest = self.forest
-
-        def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if "node" in batch.schema.names:
-                    nodes = forest.children(batch["node"].to_numpy(), _sketches_of(batch))
-                else:
-                    nodes = forest.top_nodes(_sketches_of(batch))
-                rows = np.arange(nodes.size) // nodes.shape[1]
-                copies = batch.select(["id", "n_shingles"]).take(rows)
-                yield copies.append_column("node", pa.array(nodes.ravel()))
-
-        return self.keep(members.mapInArrow(branch, "id bigint, n_shingles bigint, node bigint"))
-
-    def _slice(self, members: DataFrame) -> DataFrame:
-        """The members that are not alone, dealt into as many slices as their node needs tasks."""
-        heaviest = F.lit(self.task_size / LEAST_SETS_PER_TASK)
-        weight = F.least(F.greatest("n_shingles", F.lit(LEAST_WEIGHT)), heaviest)
-        sizes = members.groupBy("node").agg(
-            F.count("*").alias("n"), F.ceil(F.sum(weight) / self.task_size).alias("n_slices")
-        )
-        shared = self.keep(sizes.where("n > 1").drop("n"))
-        sliced = join_summary(members, shared, ["node"], by=F.col("id")).where("n_slices > 0")
-        return self.keep(sliced.withColumn("slice", F.pmod(F.xxhash64("node", "id"), "n_slices")))
-
-    def _search(self, sliced: DataFrame) -> DataFrame:
-        """Each ``id`` in each distinct ``group`` of alike sketches."""
-        forest, ddl = self.forest, "ids array<bigint>"
-        schema = arrow_schema(ddl)
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, sizes in whole_groups(batches, "node", "slice"):
-                nodes, ids = batch["node"].to_numpy(), batch["id"].to_numpy()
-                sketches, bounds = _sketches_of(batch), bounds_of(sizes)
-                groups = [
-                    np.sort(ids[start + group])
-                    for start, end in zip(bounds, bounds[1:])
-                    for group in forest.candidate_groups(nodes[start], sketches[start:end])
-                ]
-                yield pa.record_batch({"ids": groups}, schema)
-
-        members = self._with_sketch(sliced.select("node", "slice", "id"))
-        together = members.repartition("node", "slice").sortWithinPartitions("node", "slice")
-        groups = together.mapInArrow(search, ddl).distinct()
-        return self.keep(select_as(groups, group=F.xxhash64("ids"), id=F.explode("ids")))
-
-    def _confirm(self, groups: DataFrame) -> DataFrame:
-        """Links that connect whatever the full sets of each group connect."""
-        shingle_words, threshold = self.shingle_words, self.forest.threshold
-        schema = arrow_schema(LINKS)
-
-        def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, sizes in whole_groups(batches, "group"):
-                ids, links = batch["id"].to_numpy(), {"a": [], "b": []}
-                for start, size in zip(bounds_of(sizes), sizes):
-                    sets = shingle_sets(batch["text"].slice(start, size).to_pylist(), shingle_words)
-                    for cluster in clusters(size, by_jaccard(sets, threshold)):
-                        least, *others = sorted(ids[start + cluster].tolist())
-                        links["a"] += others
-                        links["b"] += [least] * len(others)
-                yield pa.record_batch(links, schema)
-
-        needed = self.sets.join(groups.hint("merge"), "id", "left_semi")
-        needed = self.keep(needed.select("id", "first.doc", "first.version"))
-        texts = join_per_document(self.texts, needed, "inner").dropDuplicates(["id"])
-        texts = texts.select("id", F.col("text").cast("binary"))
-        together = groups.join(texts.hint("merge"), "id").repartition("group")
-        return together.sortWithinPartitions("group").mapInArrow(confirm, LINKS)
-
-    def _unsettled(self, members: DataFrame, roots: DataFrame) -> DataFrame:
-        """The members of the nodes that still hold more than one component."""
-        mixed = (F.min("root") < F.max("root")).alias("mixed")
-        nodes = self.keep(_with_root(members, roots).groupBy("node").agg(mixed))
-        unsettled = join_summary(members, nodes, ["node"], by=F.col("id")).where("mixed")
-        return self.keep(unsettled.select("node", "id", "n_shingles"))
+def _shingles(shingle_words: int) -> Column:
+    def shingles(contents: list[bytes]) -> dict:
+        return {"shingles": [own.view(np.int64) for own in shingle_sets(contents, shingle_words)]}
+
+    return per_text(shingles, "shingles array<bigint>")["shingles"]
