@@ -3,7 +3,9 @@
     bytes → learned filters → maximum over each chunk → hidden layer → mean over chunks → logit
 
 Chunks are two blocks long and start at every block, so they overlap by half and cover the whole
-text. The maximum is taken per block first, which filters each byte only once.
+text. The maximum is taken per block first, which filters each byte only once. The hidden layer
+also sees how far the maxima of a chunk's two blocks differ: in a text that repeats itself, they
+are the same whatever its words.
 """
 
 from collections.abc import Sequence
@@ -18,6 +20,12 @@ FILTER_WIDTH = 5
 N_FILTERS = 32
 N_HIDDEN = 32
 BLOCKS_AT_ONCE = 24
+INITIAL_SPREAD = 0.15
+# About the highest response of an initial filter in a chunk of prose.
+USUAL_PEAK = 0.8
+FILTER_RATE_SHARE = 0.15
+# UTF-8 never uses this byte.
+PADDING = b"\xff"
 
 
 class Network(NamedTuple):
@@ -37,13 +45,12 @@ class Network(NamedTuple):
 
 
 class _Layout:
-    """Texts laid end to end in whole blocks. Each is filled up from its own start, as a ring."""
+    """Texts laid end to end, each padded to whole blocks."""
 
     def __init__(self, texts: Sequence[bytes]):
         n_blocks = np.maximum(-(-sizes_of(texts) // BLOCK), 2)
         sizes = n_blocks * BLOCK + FILTER_WIDTH - 1
-        rings = (text + b"\n" for text in texts)
-        filled = [(ring * -(-n // len(ring)))[:n] for ring, n in zip(rings, sizes.tolist())]
+        filled = [text.ljust(n, PADDING) for text, n in zip(texts, sizes.tolist())]
         self.data = np.frombuffer(b"".join(filled), np.uint8)
         self.block_starts = np.repeat(bounds_of(sizes)[:-1], n_blocks) + BLOCK * ranges(0, n_blocks)
         self.n_chunks = n_blocks - 1
@@ -74,8 +81,9 @@ def _block_peaks(filters: np.ndarray, layout: _Layout, locate: bool = False):
 
 def _head(network: Network, layout: _Layout, peaks: np.ndarray):
     """The activations of every layer after the filters, the logits last."""
-    pooled = np.maximum(peaks[layout.first_blocks], peaks[layout.first_blocks + 1])
-    hidden = np.maximum(np.einsum("cf,fh->ch", pooled, network.hidden) + network.hidden_bias, 0)
+    first, second = peaks[layout.first_blocks], peaks[layout.first_blocks + 1]
+    pooled = np.hstack([np.maximum(first, second) - USUAL_PEAK, np.abs(first - second)])
+    hidden = np.tanh(np.einsum("cf,fh->ch", pooled, network.hidden) + network.hidden_bias)
     means = np.add.reduceat(hidden, bounds_of(layout.n_chunks)[:-1]) / layout.n_chunks[:, None]
     return pooled, hidden, means, (means * network.output).sum(axis=1) + network.output_bias
 
@@ -88,18 +96,19 @@ def gradients(network: Network, texts: Sequence[bytes], targets: np.ndarray) ->
 
     d_logits = (_sigmoid(logits) - targets) / len(texts)
     d_chunks = (d_logits / layout.n_chunks)[owners_of(layout.n_chunks)]
-    d_hidden = d_chunks[:, None] * network.output * (hidden > 0)
-    d_pooled = np.einsum("ch,fh->cf", d_hidden, network.hidden).ravel()
-
-    # Only the bytes under a chunk's peak have any influence.
-    first = layout.first_blocks
-    winners = np.where(peaks[first] >= peaks[first + 1], places[first], places[first + 1])
-    n_filters = peaks.shape[1]
-    cells = [
-        layout.data[winners + offset].astype(np.intp) * n_filters + np.arange(n_filters)
+    d_hidden = d_chunks[:, None] * network.output * (1 - hidden**2)
+    d_maximum, d_contrast = np.hsplit(np.einsum("ch,fh->cf", d_hidden, network.hidden), 2)
+    first, d_peaks = layout.first_blocks, np.zeros(peaks.shape)
+    lead = np.sign(peaks[first] - peaks[first + 1])
+    d_peaks[first] += d_maximum * (lead >= 0) + d_contrast * lead
+    d_peaks[first + 1] += d_maximum * (lead < 0) - d_contrast * lead
+
+    # Only the bytes under a block's peak have any influence.
+    cells = (
+        layout.data[places + offset].astype(np.intp) * N_FILTERS + np.arange(N_FILTERS)
         for offset in range(FILTER_WIDTH)
-    ]
-    d_filters = [np.bincount(cell.ravel(), d_pooled, 256 * n_filters) for cell in cells]
+    )
+    d_filters = [np.bincount(cell.ravel(), d_peaks.ravel(), 256 * N_FILTERS) for cell in cells]
     return Network(
         np.reshape(d_filters, network.filters.shape),
         np.einsum("cf,ch->fh", pooled, d_hidden),
@@ -111,11 +120,9 @@ def gradients(network: Network, texts: Sequence[bytes], targets: np.ndarray) ->
 
 def initial_network(random: np.random.Generator) -> Network:
     """Random filters under an output layer of zeros, so that every text has probability 0.5."""
-    hidden = random.normal(0, N_FILTERS**-0.5, (N_FILTERS, N_HIDDEN))
     weights = (
-        random.normal(0, 0.15, (FILTER_WIDTH, 256, N_FILTERS)),
-        # Peaks are all positive. Centring keeps their common level from switching units off.
-        hidden - hidden.mean(axis=0),
+        random.normal(0, INITIAL_SPREAD, (FILTER_WIDTH, 256, N_FILTERS)),
+        random.normal(0, 0.05, (2 * N_FILTERS, N_HIDDEN)),
         np.zeros(N_HIDDEN),
         np.zeros(N_HIDDEN),
         np.zeros(1),
@@ -126,12 +133,15 @@ def initial_network(random: np.random.Generator) -> Network:
 def fit(
     texts: Sequence[bytes],
     targets: Sequence[float],
-    n_steps: int = 500,
+    n_steps: int = 600,
     batch_bytes: int = 96 << 10,
     learning_rate: float = 0.02,
     seed: int = 0,
 ) -> Network:
-    """Train with Adam on shuffled batches of whole texts, at a rate that falls to zero."""
+    """Train with Adam on shuffled batches of whole texts, at a rate that falls to zero.
+
+    The filters start late and learn slowly, or they would memorize the words of a small sample.
+    """
     random = np.random.default_rng(seed)
     network = initial_network(random)
     sizes, targets, batches = sizes_of(texts) + 2 * BLOCK, np.asarray(targets, float), []
@@ -144,8 +154,10 @@ def fit(
         slopes = gradients(network, [texts[i] for i in batch], targets[batch])
         rate = learning_rate * min(1, 2 * (1 - (step - 1) / n_steps))
         rate *= (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        filter_rate = rate * FILTER_RATE_SHARE * (3 * step > n_steps)
         for weights, slope, (mean, square) in zip(network, slopes, moments):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
-            weights -= rate * mean / (np.sqrt(square) + 1e-4)
+            own_rate = filter_rate if weights is network.filters else rate
+            weights -= own_rate * mean / (np.sqrt(square) + 1e-4)
     return network

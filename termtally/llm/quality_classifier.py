@@ -1,6 +1,6 @@
 """Scoring documents for quality with a byte-level convolutional network.
 
-The network is fitted on a bounded sample of labelled documents. Its 42,000 weights then travel
+The network is fitted on a bounded sample of labelled documents. Its 43,000 weights then travel
 with the tasks, which score every byte of every text without a shuffle.
 """
 
