@@ -52,3 +52,8 @@ def vector_sum(vector: str, width: int) -> Column:
         return per_lane(f"sum({vector}[{{lane}}])", width)
     dense = array_to_vector(F.coalesce(vector, F.array_repeat(F.lit(0.0), width)))
     return vector_to_array(Summarizer.sum(dense))
+
+
+def vector_total(vector: Column) -> Column:
+    """The sum of all lanes of one array."""
+    return F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value)

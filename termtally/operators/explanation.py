@@ -12,7 +12,7 @@ from termtally.operators.model import Model
 from termtally.operators.prediction import scorer_for
 from termtally.operators.ranking import top_per_group
 from termtally.operators.reuse import materialize
-from termtally.operators.scoring import Scorer, marked_tokens, marker_first
+from termtally.operators.scoring import Scorer, document_totals, marked_tokens, marker_first
 
 
 def lookup_term_counts(docs: DataFrame, model: Model) -> DataFrame:
@@ -20,7 +20,7 @@ def lookup_term_counts(docs: DataFrame, model: Model) -> DataFrame:
     model.require_plain("a lookup of counts")
     raw_counts = Weights(
         model.class_stats.selectExpr("label", "0L AS bias", "0L AS slope"),
-        model.scoring_counts().selectExpr("label", "term", "n AS weight"),
+        model.scoring_counts().selectExpr("label", "term", "n AS weight", "n AS heat"),
     )
     cells = F.arrays_zip("labels", "hits", "scores")
     return (
@@ -52,10 +52,14 @@ class Vocabulary:
         return cls(labelled(docs).select(term, F.lit(1).alias("n")))
 
     def count_unseen(self, docs: DataFrame) -> DataFrame:
-        """Replace ``tokens`` by ``n_tokens`` and ``n_unseen``, those with an unknown term."""
-        tokens, carried = marked_tokens(docs)
-        unseen = F.count_if(F.col("term").isNotNull() & F.col("n").isNull())
-        return self._lookup.join(tokens).groupBy(*carried).agg(unseen.alias("n_unseen"))
+        """Replace ``tokens`` by ``n_tokens`` and ``n_unseen``, those with an unknown term.
+
+        Exact copies of a document give one row.
+        """
+        tokens, keys = marked_tokens(docs)
+        unseen = F.count_if(F.col("term").isNotNull() & F.col("n").isNull()).alias("n_unseen")
+        totals = self._lookup.join(tokens).groupBy(*keys).agg(unseen, *document_totals(keys))
+        return totals.select(*keys, "n_tokens", F.expr("n_unseen div n_copies AS n_unseen"))
 
 
 def unseen_term_rates(docs: DataFrame, model: Model) -> DataFrame:

@@ -26,7 +26,7 @@ class Weights:
 
     Attributes:
         classes: ``label``, ``bias`` and ``slope`` of each candidate class.
-        terms: ``label``, ``term`` and ``weight``.
+        terms: ``label``, ``term``, ``weight`` and ``heat``, how often training met the pair.
         vocabulary: ``term`` and a ``weight`` that all classes share. If it is given, other
             tokens are ignored and do not count toward a document's length.
         features: turns a document's tokens into the terms that are looked up, if they differ.
@@ -71,7 +71,7 @@ def _classes(stats: DataFrame, bias: Column, slope: Column, by: tuple[str, ...]
 
 
 def _terms(counts: DataFrame, weight: Column, by: tuple[str, ...] = ()) -> DataFrame:
-    return counts.select(*by, "label", "term", weight.alias("weight"))
+    return counts.select(*by, "label", "term", weight.alias("weight"), F.col("n").alias("heat"))
 
 
 def multinomial(model: Model, alpha: Column | float = 1.0) -> Weights:

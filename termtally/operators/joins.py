@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from termtally.operators.reuse import is_literal, materialize, pin, summarize
+from termtally.operators.reuse import count_rows, is_literal, materialize, pin, summarize
 from termtally.session import smallest_heap
 
 BROADCAST_SETTING = "spark.termtally.broadcastBytes"
@@ -16,7 +16,6 @@ MAX_BROADCAST_BYTES = 256 << 20
 HEAP_TO_BROADCAST_RATIO = 16
 LABELS_PER_PAGE = 10_000
 HEAT_LEVELS_PER_DOUBLING = 16
-N_SALTS = 64
 SALTS_PER_TASK = 4
 
 
@@ -58,8 +57,8 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """The table, marked for broadcast only if it fits the budget."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    """The table, marked for broadcast if it fits the budget and for a shuffle join if not."""
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -69,11 +68,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def salt_of(spark: SparkSession, by: Column) -> Column:
-    """A hash of a value, with enough different results for one key to reach every reducer."""
+def _n_salts(spark: SparkSession) -> int:
+    """Enough salts for one key to reach every reducer."""
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = max(n_partitions, spark.sparkContext.defaultParallelism)
-    return F.pmod(F.xxhash64(by), F.lit(SALTS_PER_TASK * n_tasks)).cast("int")
+    return SALTS_PER_TASK * max(n_partitions, spark.sparkContext.defaultParallelism)
+
+
+def salt_of(spark: SparkSession, by: Column) -> Column:
+    """A salt that is hashed from a value, and so the same whenever a task is retried."""
+    return F.pmod(F.xxhash64(by), F.lit(_n_salts(spark))).cast("int")
 
 
 def join_spread(
@@ -105,15 +108,21 @@ def join_classes(
 ) -> DataFrame:
     """Join a table with a row per class to many rows, of which one class may hold most.
 
-    The table is broadcast if it proves to be small. If not, it is copied once per salt, so
-    that the rows of any class are shared among many tasks.
+    The table is broadcast if it fits the budget. If not, each class gets salts in proportion to
+    its share of the rows, and only the few classes with several salts are copied.
     """
-    classes = pin(classes)
-    if is_literal(classes):
-        return rows.join(F.broadcast(classes), list(on), how)
-    copies = classes.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(N_SALTS - 1))))
-    salted = rows.withColumn("_salt", F.spark_partition_id() % N_SALTS)
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    classes, on = pin(classes), list(on)
+    if is_literal(classes) or fits_broadcast(classes):
+        return rows.join(F.broadcast(classes), on, how)
+    sizes = materialize(rows.groupBy(*on).count())
+    rows_per_salt = (sizes.agg(F.sum("count")).first()[0] or 1) / _n_salts(rows.sparkSession)
+    # No more classes than there are salts can each hold more than one salt's share.
+    shares = sizes.select(*on, F.ceil(F.col("count") / rows_per_salt).alias("_n_salts"))
+    hot, n_salts = F.broadcast(shares.where("_n_salts > 1")), F.coalesce("_n_salts", F.lit(1))
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    copies = classes.join(hot, on, "left").select(*classes.columns, every_salt.alias("_salt"))
+    salted = rows.join(hot, on, "left").withColumn("_salt", F.spark_partition_id() % n_salts)
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt", "_n_salts")
 
 
 class Lookup:
@@ -121,8 +130,9 @@ class Lookup:
 
     A table within the broadcast budget is broadcast whole. Of a larger one, only the hottest
     keys are broadcast, as many as fit. Word frequencies are so steep that these serve most
-    tokens without a shuffle, and they are the keys that would overload a reducer. The rare
-    keys go through a shuffle join, where adaptive execution splits any skew that is left.
+    tokens without a shuffle. For the rows that miss, the table is filtered by their distinct
+    keys, and the result is broadcast if it fits and joined with a salt if not. A flood of one
+    unknown word is thus spread too, with or without adaptive execution.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str], heat: Column):
@@ -152,8 +162,17 @@ class Lookup:
             return join_null_safe(rows, F.broadcast(self._table), self._on, "left")
         hot_rows = F.broadcast(self._hot_rows)
         hot = join_null_safe(rows, hot_rows, self._on, "inner")
-        rare = join_null_safe(rows, hot_rows, self._on, "left_anti")
-        return hot.unionByName(join_null_safe(rare, self._table.hint("merge"), self._on, "left"))
+        misses = join_null_safe(rows, hot_rows, self._on, "left_anti")
+        misses = materialize(misses.withColumn("_miss", F.monotonically_increasing_id()))
+        return hot.unionByName(self._join_misses(misses).drop("_miss"))
+
+    def _join_misses(self, misses: DataFrame) -> DataFrame:
+        keys, table = materialize(misses.select(*self._on).distinct()), self._table
+        if fits_broadcast(keys):
+            table = materialize(join_null_safe(table, F.broadcast(keys), self._on, "left_semi"))
+            if fits_broadcast(table):
+                return join_null_safe(misses, F.broadcast(table), self._on, "left")
+        return join_spread(misses, table, self._on, by=F.col("_miss"))
 
 
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -184,11 +203,12 @@ def repeat_for(rows: DataFrame, name: str, values: Sequence) -> DataFrame:
 def candidate_classes(
     rows: DataFrame, classes: DataFrame, name: str = "candidate", by: Sequence[str] = ()
 ) -> DataFrame:
-    """Each row once per class, for results that need a cell even where nothing was counted.
+    """Each row once per class: the product behind a report with a cell for every class.
 
+    It is for summaries, such as classes or days, and never for documents.
     The labels travel as arrays of bounded size and are unfolded where the rows already are.
     """
-    n_pages = classes.count() // LABELS_PER_PAGE + 1
+    n_pages = count_rows(classes) // LABELS_PER_PAGE + 1
     if n_pages > 1:
         by = [*by, "_page"]
         classes = classes.withColumn("_page", F.pmod(F.hash("label"), n_pages))

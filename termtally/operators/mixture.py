@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from termtally.functions.scores import best_lane, posteriors
 from termtally.functions.tokens import with_marker
-from termtally.functions.vectors import constant_vector, vector_sum
+from termtally.functions.vectors import constant_vector, vector_sum, vector_total
 from termtally.operators.joins import Lookup, join_by_document, join_classes
 from termtally.operators.model import Model, train
 from termtally.operators.ranking import class_count, index_labels
@@ -40,15 +40,13 @@ class Mixture:
     docs: DataFrame
     width: int
     n_terms: int
-    anchor: DataFrame | None
+    anchor: DataFrame
     other_tokens: list[float]
 
     def maximize(self, memberships: DataFrame) -> DataFrame:
         """Weighted ``counts`` per term, from each document's ``weights``."""
         weighted = join_by_document(self.docs, memberships.withColumnRenamed("weights", "counts"))
-        rows = _occurrences(weighted, "counts")
-        if self.anchor is not None:
-            rows = rows.unionByName(self.anchor)
+        rows = _occurrences(weighted, "counts").unionByName(self.anchor)
         total = vector_sum("counts", self.width).alias("counts")
         return materialize(rows.groupBy("term").agg(total))
 
@@ -64,11 +62,11 @@ class Mixture:
         ]
         log_priors = [math.log(max(n / sum(n_docs), math.ulp(0.0))) for n in n_docs]
         gains = F.transform("counts", lambda n: F.log1p(n / alpha))
-        weights = counts.select(
-            "term", F.when(is_marker, constant_vector(log_priors)).otherwise(gains).alias("weights")
-        )
+        weights = F.when(is_marker, constant_vector(log_priors)).otherwise(gains)
+        heat = vector_total(F.col("counts"))
+        table = counts.select("term", weights.alias("weights"), heat.alias("heat"))
         sums = (
-            Lookup(weights, ["term"], marker_first(F.array_max("weights")))
+            Lookup(table, ["term"], marker_first(F.col("heat")))
             .join(_occurrences(self.docs, "doc_id"))
             .groupBy("doc_id")
             .agg(vector_sum("weights", self.width).alias("sums"), F.count("term").alias("length"))

@@ -1,13 +1,14 @@
 """Numbering and ranking rows without sorting a whole table or group in one task."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termtally.operators.reuse import is_literal, literal_table, materialize, rows_if_small
+from termtally.operators.joins import join_classes
+from termtally.operators.reuse import is_literal, literal_table, materialize, pin
 
 
 def number_chunks(
@@ -16,32 +17,28 @@ def number_chunks(
     """Number rows that are already in order, restarting for each ``by``.
 
     The ``chunk`` columns name and order stretches of rows that each lie together in one
-    partition, such as the splits of a file. Only one size per chunk leaves the executors.
+    partition, such as the splits of a file. The running total has one row per chunk.
     """
     keys = [*by, *chunk]
     marked = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
-    sizes = marked.groupBy(*keys).agg(F.min("_id").alias("_shift"), F.count("*").alias("size"))
-    rows_before, shifts = Counter(), []
-    for *key, first_id, size in sorted(sizes.collect()):
-        group = tuple(key[: len(by)])
-        shifts.append((*key, start + rows_before[group] - first_id))
-        rows_before[group] += size
-    shift_table = literal_table(rows.sparkSession, shifts, sizes.drop("size").schema)
+    sizes = marked.groupBy(*keys).agg(F.min("_id").alias("_first"), F.count("*").alias("_size"))
+    rows_before = F.sum("_size").over(Window.partitionBy(*by).orderBy(*chunk)) - F.col("_size")
+    shifts = sizes.select(*keys, (start + rows_before - F.col("_first")).alias("_shift"))
     kept = [column for column in rows.columns if column not in chunk]
     number = F.col("_id") + F.col("_shift")
-    return marked.join(F.broadcast(shift_table), keys).select(*kept, number.alias(name))
+    return join_classes(marked, shifts, keys).select(*kept, number.alias(name))
 
 
 def index_labels(classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``label_index``: each class's position, from 0, in the byte order of the labels."""
-    rows = rows_if_small(classes)
-    if rows is None:
+    classes = pin(classes)
+    if not is_literal(classes):
         order = [*by, "label"]
-        ordered = materialize(classes).repartitionByRange(*order).sortWithinPartitions(*order)
+        ordered = classes.repartitionByRange(*order).sortWithinPartitions(*order)
         ranges = ordered.withColumn("_range", F.spark_partition_id())
         return number_chunks(ranges, ["_range"], "label_index", by)
     # Python compares strings by code point, which is also the order of their UTF-8 bytes.
-    rows.sort(key=lambda row: row.label)
+    rows = sorted(classes.collect(), key=lambda row: row.label)
     positions = defaultdict(count)
     numbered = [(*row, next(positions[tuple(row[key] for key in by)])) for row in rows]
     schema = classes.selectExpr("*", "0L AS label_index").schema

@@ -53,6 +53,18 @@ def is_literal(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
 
 
+def count_rows(frame: DataFrame) -> int:
+    """The number of rows, which for a literal table takes no job."""
+    return len(frame.select().collect()) if is_literal(frame) else frame.count()
+
+
+def _with_shuffles_kept(frame: DataFrame) -> DataFrame:
+    """The same rows, for which a second action repeats only the last stage."""
+    spark, source = frame.sparkSession, frame._jdf
+    rows, schema = source.queryExecution().toRdd(), source.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, schema, False), spark)
+
+
 def pin(frame: DataFrame) -> DataFrame:
     """Compute a summary once, such as a table with one row per class.
 
@@ -60,13 +72,18 @@ def pin(frame: DataFrame) -> DataFrame:
     """
     if is_literal(frame):
         return frame
-    rows = rows_if_small(frame)
+    computed = _with_shuffles_kept(frame)
+    rows = rows_if_small(computed)
     if rows is None:
-        return materialize(frame)
+        return materialize(computed)
     return literal_table(frame.sparkSession, rows, frame.schema)
 
 
+def compacted(frame: DataFrame) -> DataFrame:
+    """A literal table, which is known to be small, in one partition. Any other stays as it is."""
+    return frame.coalesce(1) if is_literal(frame) else frame
+
+
 def summarize(frame: DataFrame, by: Sequence[str | Column] = (), **values: Column) -> DataFrame:
-    """Named aggregates per ``by``. A literal table is known to be small, and skips the shuffle."""
-    rows = frame.coalesce(1) if is_literal(frame) else frame
-    return rows.groupBy(*by).agg(*[value.alias(name) for name, value in values.items()])
+    """Named aggregates per ``by``. A literal table skips the shuffle."""
+    return compacted(frame).groupBy(*by).agg(*[value.alias(name) for name, value in values.items()])

@@ -29,10 +29,24 @@ def marker_first(heat: Column) -> Column:
 
 
 def marked_tokens(docs: DataFrame) -> tuple[DataFrame, list[str]]:
-    """A ``term`` row per token and one for the marker, and the columns of their document."""
-    sized = docs.withColumn("n_tokens", F.size("tokens").cast("bigint"))
-    carried = [column for column in sized.columns if column != "tokens"]
-    return sized.select(*carried, F.explode(with_marker(F.col("tokens"))).alias("term")), carried
+    """A ``term`` row per token and one for the marker, and the columns that name its document."""
+    keys = [column for column in docs.columns if column != "tokens"]
+    sized = docs.selectExpr("*", "bigint(size(tokens)) AS n_tokens", "xxhash64(tokens) AS digest")
+    term = F.explode(with_marker(F.col("tokens"))).alias("term")
+    return sized.select(*keys, "n_tokens", "digest", term), keys
+
+
+def document_totals(keys: list[str]) -> list[Column]:
+    """Aggregates of marked tokens: ``n_tokens``, and the ``n_copies`` that the rows came from.
+
+    Rows with the same keys and different tokens are no copies, and fail the job.
+    """
+    name = f"string(struct({', '.join(f'`{key}`' for key in keys)}))"
+    conflict = f"raise_error('different texts are given for the document ' || {name})"
+    return [
+        F.expr("max(n_tokens) AS n_tokens"),
+        F.expr(f"if(min(digest) = max(digest), count_if(term IS NULL), {conflict}) AS n_copies"),
+    ]
 
 
 def _in_order(column: str, position: str) -> Column:
@@ -92,7 +106,7 @@ class Scorer:
             .agg(
                 *pack_lanes("weight", self._width),
                 F.expr("max(if(lane IS NULL, weight, NULL)) AS shared"),
-                F.expr("sum(abs(weight)) AS heat"),
+                F.expr("coalesce(sum(heat), 0) AS heat"),
             )
         )
 
@@ -111,6 +125,7 @@ class Scorer:
 
         Exact copies of a document give one row. Their sums are divided by their number of
         markers, which spares the shuffle of all text that removing them first would take.
+        Different texts under the same keys fail the job.
         """
         tokens, carried = marked_tokens(self._view(docs).withColumnRenamed("label", "actual"))
         own_keys = [key for key in self._by if key in carried]
@@ -126,9 +141,8 @@ class Scorer:
         if count_hits:
             per_class["hits"] = f"count({PACKED_LANE}, term)"
             results["hits"] = "transform(hits, n -> n div n_copies)"
-        return self._add_up(found, keys, per_class).select(
-            *keys, *[F.expr(f"coalesce({sql}, array()) AS {name}") for name, sql in results.items()]
-        )
+        arrays = [F.expr(f"coalesce({sql}, array()) AS {name}") for name, sql in results.items()]
+        return self._add_up(found, keys, per_class).select(*keys, "n_tokens", *arrays)
 
     def _add_up(self, found: DataFrame, keys: list[str], per_class: dict[str, str]) -> DataFrame:
         """One row per document, with an array over all its candidates for each aggregate."""
@@ -136,7 +150,7 @@ class Scorer:
             *[per_lane(value, self._width).alias(name) for name, value in per_class.items()],
             F.expr("sum(shared) AS shared"),
             F.expr("count(shared) AS n_known"),
-            F.expr("count_if(term IS NULL) AS n_copies"),
+            *document_totals(keys),
         )
         in_use = {name: F.expr(f"slice({name}, 1, array_size(labels))") for name in per_class}
         tiles = attach(totals, self._legend, self._by + self._tile).withColumns(in_use)
@@ -147,6 +161,7 @@ class Scorer:
             *[F.flatten(_in_order(name, "tile")).alias(name) for name in arrays],
             F.sum("shared").alias("shared"),
             F.sum("n_known").alias("n_known"),
+            F.max("n_tokens").alias("n_tokens"),
             F.max("n_copies").alias("n_copies"),
         )
 

@@ -54,5 +54,5 @@ def any_size(request, configure, monkeypatch):
     if request.param != "fits":
         configure({BROADCAST_SETTING: 1500, "spark.sql.autoBroadcastJoinThreshold": -1})
     if request.param == "many_classes":
-        configure({SMALL_ROWS_SETTING: 1})
+        configure({SMALL_ROWS_SETTING: 1, BROADCAST_SETTING: 100})
         monkeypatch.setattr(scoring, "MAX_LANES", 2)
