@@ -1,34 +1,32 @@
 """Proposing classes for unlabelled documents, by fitting the count model with no labels at all.
 
-Plain expectation-maximization does this badly on text: posteriors are near 0 or 1 after the
-first step, so the clusters freeze where they started. Three choices keep them moving. Clusters
-grow from single documents, a term counts once per document, and while fitting, a document's
-evidence is scaled down to that of a few terms.
+Plain expectation-maximization does this badly on text: a document's rare terms have been counted
+into its own cluster and hold it there, so the clusters freeze where they started. Here each
+document is scored against the counts of all the others, as in collapsed variational inference
+(Asuncion and others, 2009). Every term takes part, and each cluster is smoothed toward the
+collection as a whole.
 """
 
-from pyspark.sql import DataFrame
+import logging
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtally.functions.scores import best_lane, micros, posteriors
-from termtally.functions.vectors import vector_sum
-from termtally.operators.joins import Lookup, attach, join_classes
-from termtally.operators.mixture import Mixture
+from termtally.functions.tokens import with_marker
+from termtally.functions.vectors import constant_vector, per_lane, vector_sum, vector_total
+from termtally.operators.corpus import with_distinct_tokens
+from termtally.operators.joins import Lookup, attach, join_by_document, join_classes
 from termtally.operators.ranking import top_per_group
 from termtally.operators.reuse import literal_table, materialize
+from termtally.operators.scoring import marker_first
 from termtally.operators.splitting import DEFAULT_SEED
 
-SMOOTHING = 0.1
-EFFECTIVE_LENGTH = 8
-
+log = logging.getLogger(__name__)
 
-def _shared_terms_only(docs: DataFrame, min_docs: int) -> tuple[DataFrame, int]:
-    """The documents reduced to their distinct terms that others share, and how many those are."""
-    terms = docs.select("doc_id", F.explode_outer(F.array_distinct("tokens")).alias("term"))
-    counts = terms.dropna().groupBy("term").agg(F.count("*").alias("n"))
-    shared = materialize(counts.where(F.col("n") >= min_docs))
-    kept = F.collect_list(F.when(F.col("n").isNotNull(), F.col("term"))).alias("tokens")
-    reduced = Lookup(shared, ["term"], F.col("n")).join(terms).groupBy("doc_id").agg(kept)
-    return materialize(reduced), shared.count()
+# All documents move at once, and alike ones would swap clusters for ever if they moved all the way.
+STEP = 0.7
 
 
 def _founders(docs: DataFrame, n_clusters: int, seed: int) -> DataFrame:
@@ -44,23 +42,56 @@ def _founders(docs: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     return literal_table(docs.sparkSession, rows, schema)
 
 
-def _tempered(scored: DataFrame) -> DataFrame:
-    damping = EFFECTIVE_LENGTH / F.greatest("length", F.lit(EFFECTIVE_LENGTH))
-    weights = posteriors(F.transform("scores", lambda score: score * damping))
-    return scored.select("doc_id", weights.alias("weights"))
+def _cluster_counts(terms: DataFrame, n_clusters: int) -> DataFrame:
+    """Per term, its ``n`` documents and their ``counts`` by cluster. The marker counts them all."""
+    counts = vector_sum("weights", n_clusters).alias("counts")
+    return materialize(terms.groupBy("term").agg(counts, F.count("*").alias("n")))
 
 
-def _top_terms(counts: DataFrame, n_clusters: int, k: int) -> DataFrame:
-    """The terms that add most to each cluster's divergence from the collection as a whole."""
+def _scores(members: DataFrame, terms: DataFrame, counts: DataFrame, n_clusters: int) -> DataFrame:
+    """Add each document's ``length``, and its ``scores`` under the counts of all the others.
+
+    A score is the log of a cluster's prior times its likelihood, over that of the collection.
+    """
+    is_marker = F.col("term").isNull()
+    sums = counts.groupBy(is_marker).agg(F.struct(vector_sum("counts", n_clusters), F.sum("n")))
+    totals, nothing = dict(sums.collect()), ([0.0] * n_clusters, 1)
+    (n_docs, _), (sizes, all_terms) = totals.get(True, nothing), totals.get(False, nothing)
+    log_priors = constant_vector([math.log((n + 1) / (sum(n_docs) + n_clusters)) for n in n_docs])
+
+    others = "greatest(counts[{lane}] - weights[{lane}], 0)"
+    gains = per_lane(f"if(term IS NULL, 0, log1p({others} * {n_clusters} / n))", n_clusters)
+    found = Lookup(counts, ["term"], marker_first(F.col("n"))).join(terms)
+    evidence = found.withColumn("gains", gains).groupBy("doc_id").agg(
+        vector_sum("gains", n_clusters).alias("gains"), F.count("term").alias("length")
+    )
+
+    def score(gain: Column, lane: Column) -> Column:
+        size = F.get(constant_vector(sizes), lane) - F.col("length") * F.get("weights", lane)
+        dilution = F.log1p(F.greatest(size, F.lit(0.0)) * n_clusters / all_terms)
+        return F.get(log_priors, lane) + gain - F.col("length") * dilution
 
-    def total(vector: str):
-        return F.aggregate(vector, F.lit(0.0), lambda so_far, n: so_far + n)
+    return join_by_document(members, evidence).withColumn("scores", F.transform("gains", score))
 
+
+def _reassign(scored: DataFrame, step: float) -> DataFrame:
+    """Each document's ``posteriors``, its ``weights`` moved toward them, and its ``fit``."""
+    moved = F.zip_with("weights", "posteriors", lambda old, new: old + step * (new - old))
+    fit = F.array_max("scores") - F.log(F.array_max("posteriors"))
+    return materialize(
+        scored.withColumn("posteriors", posteriors(F.col("scores"))).select(
+            "doc_id", "length", "posteriors", moved.alias("weights"), fit.alias("fit")
+        )
+    )
+
+
+def _top_terms(counts: DataFrame, n_clusters: int, k: int) -> DataFrame:
+    """The terms that add most to each cluster's divergence from the collection as a whole."""
     terms = counts.dropna(subset=["term"])
     sizes = terms.agg(vector_sum("counts", n_clusters).alias("sizes"))
     cells = (
         attach(terms, sizes)
-        .withColumn("overall", total("counts") / total("sizes"))
+        .withColumn("overall", vector_total(F.col("counts")) / vector_total(F.col("sizes")))
         .select("term", "overall", "sizes", F.posexplode("counts").alias("cluster", "n"))
     )
     share = F.try_divide("n", F.get("sizes", "cluster"))
@@ -73,29 +104,38 @@ def _top_terms(counts: DataFrame, n_clusters: int, k: int) -> DataFrame:
 def discover_classes(
     docs: DataFrame,
     n_clusters: int = 32,
-    n_iterations: int = 6,
-    min_docs: int = 3,
+    tolerance: float = 0.002,
+    max_passes: int = 100,
     n_top_terms: int = 8,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Each document's ``cluster`` and its ``membership`` in it, from 0 to 1.
+    """Each document's likeliest ``cluster``, and its posterior there as ``membership``.
 
-    ``cluster_docs`` and ``top_terms`` describe the cluster, so that an editor can name it.
-    Terms of fewer than ``min_docs`` documents cannot tie a cluster together and are ignored.
+    ``cluster_docs`` and ``top_terms`` describe the cluster, so that an editor can name it. A term
+    counts once per document. Fitting ends when a pass changes the log likelihood per term by
+    less than ``tolerance``, or with a warning after ``max_passes``.
     """
-    docs, n_terms = _shared_terms_only(docs, min_docs)
-    mixture = Mixture(docs, n_clusters, n_terms, None, [0.0] * n_clusters)
-    memberships = _founders(docs, n_clusters, seed)
-    for _ in range(n_iterations):
-        counts = mixture.maximize(memberships)
-        memberships = _tempered(mixture.score(counts, SMOOTHING))
-
-    members = materialize(
-        memberships.select(
-            "doc_id",
-            best_lane(F.col("weights")).cast("bigint").alias("cluster"),
-            F.array_max("weights").alias("membership"),
-        )
+    docs = materialize(with_distinct_tokens(docs).select("doc_id", "tokens"))
+    founders = F.broadcast(_founders(docs, n_clusters, seed))
+    weights = F.coalesce("weights", F.array_repeat(F.lit(0.0), n_clusters))
+    state, fit = docs.join(founders, "doc_id", "left").withColumn("weights", weights), math.inf
+    for number in range(max_passes):
+        state, term = state.select("doc_id", "weights"), F.explode(with_marker(F.col("tokens")))
+        terms = join_by_document(docs, state).select("doc_id", "weights", term.alias("term"))
+        counts = _cluster_counts(terms, n_clusters)
+        state = _reassign(_scores(state, terms, counts, n_clusters), STEP if number else 1.0)
+        per_term = F.zeroifnull(F.try_divide(F.sum("fit"), F.sum("length")))
+        # The first pass only deals the documents out among the founders.
+        previous, fit = fit, state.agg(per_term).first()[0] if number else math.inf
+        if abs(fit - previous) < tolerance:
+            break
+    else:
+        log.warning("the clusters were still changing after %d passes", max_passes)
+
+    members = state.select(
+        "doc_id",
+        best_lane(F.col("posteriors")).cast("bigint").alias("cluster"),
+        F.array_max("posteriors").alias("membership"),
     )
     sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_docs"))
     clusters = sizes.join(_top_terms(counts, n_clusters, n_top_terms), "cluster", "left")

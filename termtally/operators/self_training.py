@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from termtally.functions.scores import margin
 from termtally.operators.counting import add_tallies, labelled, tally
-from termtally.operators.formulas import multinomial
-from termtally.operators.joins import join_by_document
+from termtally.operators.joins import broadcast_if_small
 from termtally.operators.model import Model
-from termtally.operators.prediction import best_class
+from termtally.operators.prediction import best_class, scorer_for
 from termtally.operators.reuse import materialize
-from termtally.operators.scoring import Scorer
 
 
 def self_train(
@@ -20,22 +18,23 @@ def self_train(
 
     Each pass scores the documents that are still waiting and adopts, for good, all whose winner
     leads by ``min_lead``. Only they are counted, and added to the model's counts. A pass that
-    adopts nothing is the last.
+    adopts nothing is the last. The tokens are stored once; a pass stores only ids and labels.
     """
     model.require_plain("self-training")
-    waiting = unlabelled.select("doc_id", "tokens")
-    adoptions = waiting.limit(0).selectExpr(
+    docs = waiting = materialize(unlabelled.select("doc_id", "tokens"))
+    adoptions = docs.limit(0).selectExpr(
         "doc_id", "bigint(NULL) AS adopted_round", "string(NULL) AS adopted_label"
     )
     is_clear = F.coalesce(margin(F.col("scores")) >= min_lead, F.lit(True))
+    label = F.when(is_clear, F.col("predicted")).alias("label")
     for number in range(1, max_passes + 1):
-        scored = Scorer(multinomial(model).needed_for(waiting)).score(waiting)
-        label = F.when(is_clear, F.col("predicted")).alias("label")
-        judged = materialize(join_by_document(waiting, best_class(scored).select("doc_id", label)))
-        intake, waiting = labelled(judged), judged.where(F.col("label").isNull()).drop("label")
+        scored = best_class(scorer_for(model).score(waiting))
+        intake = labelled(materialize(scored.select("doc_id", label)))
         if intake.isEmpty():
             break
         adoptions = adoptions.union(intake.select("doc_id", F.lit(number), "label"))
-        counts = add_tallies(model.to_tally(), tally(model.preset.training_view(intake)))
+        intake = broadcast_if_small(intake)
+        waiting, adopted = waiting.join(intake, "doc_id", "left_anti"), docs.join(intake, "doc_id")
+        counts = add_tallies(model.to_tally(), tally(model.preset.training_view(adopted)))
         model = Model.from_tally(materialize(counts), model.preset)
     return model, adoptions

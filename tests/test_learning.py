@@ -7,7 +7,8 @@ from statistics import fmean
 
 import pytest
 
-from termtally import scorer_for, train
+from termtally import predict, scorer_for, train
+from termtally.operators.corpus import latest_reviews
 from termtally.operators.discovery import discover_classes
 from termtally.operators.linear_baseline import LinearBaseline
 from termtally.operators.mixture import em_with_unlabelled
@@ -15,8 +16,9 @@ from termtally.operators.offsets import tune_class_offsets
 from termtally.operators.reuse import literal_table
 from termtally.operators.self_training import self_train
 from termtally.operators.temperature import fit_temperature
-from termtally.plans.learning import learned_linear_baseline
+from termtally.plans import learning
 from termtally.plans.prediction import predict_documented
+from termtally.sources.tables import read_table
 from tests.brute_force import Counts, log_sum_exp, macro_f1, winner
 from tests.comparing import assert_rows
 from tests.samples import documents, stories
@@ -89,6 +91,34 @@ def test_discovered_clusters_follow_the_hidden_classes(spark):
     assert top_terms.startswith(labels.most_common(1)[0][0])
 
 
+def test_discovery_agrees_with_editors_and_finds_the_untrained_class(spark, data_root, caplog):
+    folder = str(data_root / "sf0.1")
+    reviews = latest_reviews(read_table(spark, folder, "doc_reviews")).dropna(subset=["label"])
+    rows = learning.discover_classes(spark, folder).join(reviews, "doc_id").collect()
+    assert "still changing" not in caplog.text
+
+    members = defaultdict(Counter)
+    for row in rows:
+        members[row.cluster][row.label] += 1
+    assert sum(max(labels.values()) for labels in members.values()) >= 0.65 * len(rows)
+    trained = {row.label for row in read_table(spark, folder, "train_docs")[["label"]].collect()}
+    [(new, n_new)] = Counter(row.label for row in rows if row.label not in trained).most_common(1)
+    home = max(members.values(), key=lambda labels: labels[new])
+    assert home[new] >= 0.7 * n_new and home[new] >= 0.5 * home.total()
+
+
+def test_membership_is_the_posterior_given_all_other_documents(spark):
+    topics = [[f"{topic}{n}" for n in range(12)] for topic in "ab"]
+    rows = [(i, None, ["shared", f"own{i}", *topics[i % 2]]) for i in range(8)]
+    found = discover_classes(documents(spark, rows), n_clusters=2, tolerance=1e-4).collect()
+    assert {(row.doc_id % 2 == row.cluster) for row in found} in ({True}, {False})
+    # Each cluster holds 4 documents of 14 terms, and is smoothed by half of all 112 counts.
+    own = math.log(3 + 4) + math.log(0.5) + 12 * math.log(3 + 2) - 14 * math.log(42 + 56)
+    other = math.log(4 + 4) + math.log(0.5) + 12 * math.log(0 + 2) - 14 * math.log(56 + 56)
+    odds = [math.log(row.membership / (1 - row.membership)) for row in found]
+    assert odds == pytest.approx([own - other] * 8, abs=0.01)
+
+
 def test_temperature_has_the_least_loss(spark):
     rng, labels = random.Random(1), ["a", "b", "c"]
     rows = [("a", labels, [rng.gauss(lead, 20) for lead in (25, 0, 0)]) for _ in range(300)]
@@ -146,11 +176,21 @@ def test_no_single_offset_can_be_improved(spark):
 def test_linear_baseline_rivals_the_count_model(spark, data_root):
     linear, counted = (
         query(spark, str(data_root / "sf0.01")).where("actual = predicted").count()
-        for query in (learned_linear_baseline, predict_documented)
+        for query in (learning.learned_linear_baseline, predict_documented)
     )
     assert linear >= 0.9 * counted
 
 
+def test_linear_baseline_weighs_every_term_of_many_classes(spark):
+    labels = [f"c{i}x" for i in range(700)]
+    training, test = stories(1, labels, 5000), documents(spark, stories(2, labels, 600))
+    baseline = LinearBaseline.fit(documents(spark, training))
+    weighted = {row.term for row in baseline.terms.where("weight != 0").select("term").collect()}
+    assert weighted == {token for *_, tokens in training for token in tokens}
+    counted = predict(test, train(documents(spark, training))).where("actual = predicted").count()
+    assert baseline.predict(test).where("actual = predicted").count() >= max(counted, 300)
+
+
 @pytest.mark.parametrize(
     "training, expected",
     [
