@@ -43,7 +43,8 @@ def fresh_edits(changes: DataFrame, *history: DataFrame | None) -> DataFrame:
     versions = changes.limit(0)
     for table in filter(None, history):
         versions = versions.unionByName(table, allowMissingColumns=True).select(*changes.columns)
-    touched = versions.join(broadcast_if_small(changes.select("doc_id")), "doc_id", "left_semi")
+    ids = broadcast_if_small(changes.select("doc_id").distinct())
+    touched = versions.join(ids, "doc_id", "left_semi")
     previous = latest_per_key(touched, ["doc_id"], CHANGE_ORDER).select(
         "doc_id",
         F.struct(*CHANGE_ORDER).alias("_age"),

@@ -1,29 +1,18 @@
 """Reading files as they arrive, and handing each micro-batch to ordinary batch operators."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from termtally.operators.corpus import without_repeats
-from termtally.operators.reuse import cached
+from termtally.operators.joins import broadcast_if_small
+from termtally.operators.reuse import materialize
 from termtally.sources.tables import SCHEMAS
+from termtally.streaming.ledger import KeyedLedger
 
 BatchStep = Callable[[DataFrame, int], None]
 
-# State that holds every id ever seen belongs on disk, not on the executors' heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-_STARTING = Lock()
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -45,59 +34,6 @@ def arriving(spark: SparkSession, inbox: str, schema: str, pace: Pace) -> DataFr
     return spark.readStream.schema(schema).options(**options).parquet(inbox)
 
 
-def new_stories(spark: SparkSession, inbox: str, pace: Pace) -> DataFrame:
-    """Arriving stories, each the first time it comes. The stream remembers ids, not texts.
-
-    A stream's deduplication has no partial step, so a story that is resent in bulk would flood
-    the one task that owns its id. Each reading task therefore drops the copies that it sees.
-    """
-
-    def drop_nearby_copies(batches):
-        import numpy as np
-
-        for batch in batches:
-            yield batch.take(np.unique(batch["doc_id"], return_index=True)[1])
-
-    stories = arriving(spark, inbox, SCHEMAS["incoming_docs"], pace)
-    return without_repeats(stories.mapInArrow(drop_nearby_copies, stories.schema))
-
-
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Adjust the session while a stream starts; the stream keeps its own copy of the settings."""
-    conf, context = spark.conf, spark.sparkContext
-    settings = {name: conf.get(name, value) for name, value in STATE_SETTINGS.items()}
-    if context.master.startswith("local"):
-        # Stateful partitions are never merged, and one machine gains nothing from more than cores.
-        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    with _STARTING:
-        before = {name: conf.get(name, None) for name in settings}
-        for name, value in settings.items():
-            conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    conf.unset(name)
-                else:
-                    conf.set(name, value)
-
-
-def read_once(process: BatchStep) -> BatchStep:
-    """Wrap the batch step of a stateful stream, whose batches must be read exactly once.
-
-    Reading a batch is what commits the state, even on a replay that has nothing left to write.
-    """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            batch.count()
-            process(batch, batch_id)
-
-    return run
-
-
 def start(rows: DataFrame, folder: str, process: BatchStep, pace: Pace) -> StreamingQuery:
     """Call ``process(batch, batch_id)`` for each micro-batch, keeping progress in the folder.
 
@@ -105,5 +41,23 @@ def start(rows: DataFrame, folder: str, process: BatchStep, pace: Pace) -> Strea
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(process).trigger(**trigger)
-    with _stream_settings(rows.sparkSession):
-        return writer.option("checkpointLocation", f"{folder}/progress").start()
+    return writer.option("checkpointLocation", f"{folder}/progress").start()
+
+
+def start_on_new_stories(
+    spark: SparkSession, inbox: str, folder: str, process: BatchStep, pace: Pace
+) -> StreamingQuery:
+    """Like ``start``, for the arriving stories that no earlier batch has had.
+
+    The stream remembers ids, not texts, and only distinct ids are shuffled to compare them. Copies
+    inside one batch stay for the step to collapse, which scoring does on the way.
+    """
+    seen = KeyedLedger(spark, f"{folder}/seen", "doc_id bigint", lambda ids: ids.distinct())
+
+    def process_new(batch: DataFrame, batch_id: int) -> None:
+        ids = materialize(batch.select("doc_id").distinct())
+        seen.record(batch_id, ids)
+        repeats = broadcast_if_small(materialize(seen.fetch(ids, before=batch_id)))
+        process(batch.join(repeats, "doc_id", "left_anti"), batch_id)
+
+    return start(arriving(spark, inbox, SCHEMAS["incoming_docs"], pace), folder, process_new, pace)

@@ -6,13 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termtally.operators.corpus import with_tokens
 from termtally.operators.counting import add_tallies
-from termtally.operators.joins import broadcast_if_small
 from termtally.operators.prediction import classify
-from termtally.operators.reuse import cached
+from termtally.operators.reuse import materialize
 from termtally.operators.scoring import Scorer
 from termtally.sources.tables import SCHEMAS
-from termtally.streaming.arrivals import Pace, arriving, new_stories, read_once, start
-from termtally.streaming.ledger import Ledger
+from termtally.streaming.arrivals import Pace, arriving, start, start_on_new_stories
+from termtally.streaming.ledger import KeyedLedger, Ledger
 
 STORY_STATE = (
     "doc_id bigint, predicted string, "
@@ -32,12 +31,11 @@ def stream_classify(
     """Append exactly one prediction per story, under a model that was prepared beforehand."""
     table = predictions(spark, folder)
 
-    @read_once
     def process(batch: DataFrame, batch_id: int) -> None:
-        table.record(batch_id, classify(with_tokens(batch), scorer))
+        stories = with_tokens(batch.select("doc_id", "feed", "content"))
+        table.record(batch_id, classify(stories, scorer))
 
-    stories = new_stories(spark, inbox, pace).select("doc_id", "feed", "content")
-    return start(stories, folder, process, pace)
+    return start_on_new_stories(spark, inbox, folder, process, pace)
 
 
 def review_confusion(spark: SparkSession, folder: str) -> Ledger:
@@ -69,21 +67,21 @@ def stream_review_confusion(
     """Keep a confusion matrix of predictions against each story's latest review.
 
     Either side may come first. For every story that a batch touches, the cell that it was
-    counted in gets -1 and the cell that it now belongs in gets +1.
+    counted in gets -1 and the cell that it now belongs in gets +1. Only the buckets of those
+    stories are read.
     """
     confusion = review_confusion(spark, folder)
-    states = Ledger(spark, f"{folder}/stories", STORY_STATE, _story_states)
+    states = KeyedLedger(spark, f"{folder}/stories", STORY_STATE, _story_states)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         stories = batch.where(F.col("review").isNull()).drop("review")
         reviews = batch.dropna(subset=["review"]).drop("content")
         events = classify(with_tokens(stories), scorer).unionByName(reviews, True)
-        with cached(_story_states(events)) as news:
-            states.record(batch_id, news)
-            touched = broadcast_if_small(news.select("doc_id"))
-            old = states.read(before=batch_id).join(touched, "doc_id", "left_semi")
-            new = _story_states(old.unionByName(news))
-            confusion.record(batch_id, add_tallies(_cells(old, -1), _cells(new, 1)))
+        news = materialize(_story_states(events))
+        states.record(batch_id, news)
+        old = states.fetch(news, before=batch_id)
+        new = _story_states(old.unionByName(news))
+        confusion.record(batch_id, add_tallies(_cells(old, -1), _cells(new, 1)))
 
     review = F.struct("reviewed_at", "review_id", "label").alias("review")
     stories = arriving(spark, story_inbox, SCHEMAS["incoming_docs"], pace)

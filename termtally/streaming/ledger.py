@@ -1,76 +1,123 @@
-"""A table that takes each micro-batch exactly once, at a cost that follows the batch."""
+"""Tables that take each micro-batch exactly once, at a cost that follows the batch."""
 
-import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from termtally.operators.joins import broadcast_if_small
 from termtally.operators.reuse import literal_table
 from termtally.sources import storage
-from termtally.sources.outputs import FINISHED_MARKER, is_finished, mark_finished
+from termtally.sources.outputs import Output
 
 OPENING_BATCH = -1
-
-
-def _prefix(batch_id: int) -> str:
-    return f"{batch_id - OPENING_BATCH:010d}"
+# Ids are often handed out in sequence. Runs of this many share a bucket, so a batch touches few.
+ID_RUN_BITS = 8
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """A folder with one entry per batch, which counts once its marker file is there.
+    """A folder with one entry per batch, and maybe an opening entry before them.
 
     Without ``merge`` the table is its entries one after the other. With it, the table is
-    ``merge`` of them, such as a sum per key. Once at least ``min_entries`` have piled up and
-    they outweigh the first, the next entry stores the merged total, and reading starts from
-    there. A large table is thus rewritten rarely, however small the batches are.
+    ``merge`` of them, such as a sum per key. Every tenth entry takes in the nine before it, every
+    hundredth the ninety-nine before it, and so on for any other ``fan_in``. A row is thus
+    rewritten once per level, and the few entries to read follow from a batch's number alone, so
+    the folder is never listed.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    min_entries: int = 10
-
-    def _live_entries(self, before: int | None) -> list[str]:
-        """The folders of the finished entries, from the newest back to the last total."""
-        live = []
-        for name in storage.names_from_last(self.spark, self.folder):
-            entry = f"{self.folder}/{name}"
-            if (before is None or name < _prefix(before)) and is_finished(self.spark, entry):
-                live.append(entry)
-                if "-total-" in name:
-                    break
-        return live
-
-    def _is_due_for_total(self, batch_id: int) -> bool:
-        live = self._live_entries(batch_id) if self.merge else []
-        if len(live) < self.min_entries:
-            return False
-        newest, oldest = (storage.size_of(self.spark, entry) for entry in (live[0], live[-1]))
-        return newest * (len(live) - 1) >= oldest
+    fan_in: int = 10
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it stood before a batch, which is what a replay of it needs."""
-        paths = [f"{entry}/rows" for entry in self._live_entries(before)]
+    def _entry(self, batch_id: int) -> Output:
+        return Output(self.spark, f"{self.folder}/{batch_id - OPENING_BATCH:010d}")
+
+    def _first_in(self, batch_id: int) -> int:
+        """The earliest batch whose rows the entry of a batch holds."""
+        span = 1
+        while batch_id != OPENING_BATCH and (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return batch_id + 1 - span
+
+    def _entries(self, before: int, since: int = OPENING_BATCH) -> list[str]:
+        """The folders that together hold a range of batches."""
+        folders = []
+        while before > max(since, 0):
+            folders.append(self._entry(before - 1).current())
+            before = self._first_in(before - 1)
+        opening = self._entry(OPENING_BATCH).latest() if since < before else None
+        return [*folders, opening] if opening else folders
+
+    def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return literal_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows) if self.merge else rows
 
+    def _write(self, rows: DataFrame, entry: str) -> None:
+        rows.write.parquet(f"{entry}/rows")
+
     def has(self, batch_id: int) -> bool:
         """Whether a batch is already part of the table."""
-        pattern = f"{self.folder}/{_prefix(batch_id)}-*/{FINISHED_MARKER}"
-        return storage.any_match(self.spark, pattern)
+        return self._entry(batch_id).latest() is not None
+
+    def next_batch(self) -> int:
+        """The first batch that is not yet part of the table."""
+        bound = 1
+        while self.has(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, key=lambda batch_id: not self.has(batch_id))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it stood before a batch, which is what a replay of it needs."""
+        entries = self._entries(self.next_batch() if before is None else before)
+        return self._merged(self._scan([f"{entry}/rows" for entry in entries]))
 
     def record(self, batch_id: int, rows: DataFrame) -> None:
-        """Add a batch's rows, unless an earlier attempt has done so."""
-        if self.has(batch_id):
-            return
-        kind = "batch"
-        if self._is_due_for_total(batch_id):
-            kind, rows = "total", self.merge(self.read(batch_id).unionByName(rows))
-        entry = f"{self.folder}/{_prefix(batch_id)}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{entry}/rows")
-        mark_finished(self.spark, entry)
+        """Add a batch's rows, unless an earlier attempt has done so. No batch may be left out."""
+        if earlier := self._entries(batch_id, since=self._first_in(batch_id)):
+            taken_in = self._scan([f"{entry}/rows" for entry in earlier])
+            rows = self._merged(taken_in.unionByName(rows))
+        self._entry(batch_id).ensure(lambda entry: self._write(rows, entry))
+
+
+@dataclass(frozen=True)
+class KeyedLedger(Ledger):
+    """A ledger whose entries are cut into buckets by ``doc_id``, as many as their size needs."""
+
+    rows_per_bucket: int = 100_000
+
+    def _write(self, rows: DataFrame, entry: str) -> None:
+        n_rows, low, high = rows.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
+        layout = {"n_buckets": n_rows // self.rows_per_bucket + 1, "low": low, "high": high}
+        placed = rows.withColumn("bucket", _bucket(**layout)).repartition("bucket")
+        ordered = placed.sortWithinPartitions("bucket", "doc_id")
+        ordered.write.parquet(f"{entry}/rows", partitionBy="bucket")
+        storage.write_json(self.spark, f"{entry}/layout.json", layout)
+
+    def near(self, ids: DataFrame, before: int) -> DataFrame:
+        """The rows, not merged, of only those buckets that can hold one of the ids."""
+        entries = self._entries(before)
+        layouts = [storage.read_json(self.spark, f"{entry}/layout.json") for entry in entries]
+        buckets = F.posexplode(F.array(*[_bucket(**layout) for layout in layouts]))
+        touched = ids.select(buckets).dropna().distinct().collect() if entries else []
+        paths = (f"{entries[number]}/rows/bucket={bucket}" for number, bucket in touched)
+        return self._scan([path for path in paths if storage.exists(self.spark, path)])
+
+    def fetch(self, ids: DataFrame, before: int) -> DataFrame:
+        """The rows of some distinct ids, as they stood before a batch."""
+        wanted = broadcast_if_small(ids.select("doc_id"))
+        return self._merged(self.near(ids, before).join(wanted, "doc_id", "left_semi"))
+
+
+def _bucket(n_buckets: int, low: int | None, high: int | None) -> Column:
+    """The bucket of a row's id in an entry, or null outside the entry's range of ids."""
+    run = F.shiftright(F.col("doc_id").cast("bigint"), ID_RUN_BITS)
+    return F.when(F.col("doc_id").between(low, high), F.pmod(F.xxhash64(run), n_buckets))

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termtally.functions.dates import utc_date
-from termtally.operators.corpus import with_tokens
+from termtally.operators.corpus import with_tokens, without_repeats
 from termtally.operators.explanation import Vocabulary
 from termtally.operators.prediction import classify
 from termtally.operators.scoring import Scorer
-from termtally.streaming.arrivals import Pace, new_stories, read_once, start
+from termtally.streaming.arrivals import Pace, start_on_new_stories
 from termtally.streaming.ledger import Ledger
 
 UNKNOWN_FEED = "unknown"
@@ -55,15 +55,14 @@ def stream_class_volumes(
     reason = F.when(delay.isNull(), "undated").when(is_late, "late")
     published_on = utc_date(F.col("published_at")).alias("published_on")
 
-    @read_once
     def process(batch: DataFrame, batch_id: int) -> None:
-        set_aside.record(batch_id, batch.dropna(subset=["reason"]))
+        batch = batch.withColumn("reason", reason)
+        set_aside.record(batch_id, without_repeats(batch.dropna(subset=["reason"])))
         timely = batch.where(F.col("reason").isNull()).select("doc_id", published_on, "content")
         classified = classify(with_tokens(timely), scorer).withColumn("n_docs", F.lit(1))
         volumes.record(batch_id, _sum_volumes(classified.dropna(subset=["predicted"])))
 
-    stories = new_stories(spark, inbox, pace).withColumn("reason", reason)
-    return start(stories, folder, process, pace)
+    return start_on_new_stories(spark, inbox, folder, process, pace)
 
 
 def _sum_days(rows: DataFrame) -> DataFrame:
@@ -94,18 +93,13 @@ def stream_vocabulary_drift(
     Stories are summed per day first, so only the daily sums are copied into their windows.
     """
     windows = _windows(spark, folder)
+    feed = F.coalesce("feed", F.lit(UNKNOWN_FEED)).alias("feed")
+    day = utc_date(F.col("published_at")).alias("day")
 
-    @read_once
     def process(batch: DataFrame, batch_id: int) -> None:
-        stories = vocabulary.count_unseen(with_tokens(batch)).withColumn("n_docs", F.lit(1))
+        dated = batch.dropna(subset=["published_at"]).select("doc_id", feed, day, "content")
+        stories = vocabulary.count_unseen(with_tokens(dated)).withColumn("n_docs", F.lit(1))
         starts = F.sequence(F.date_sub("day", window_days - 1), "day")
         windows.record(batch_id, _sum_days(_sum_days(stories).withColumn("day", F.explode(starts))))
 
-    dated = new_stories(spark, inbox, pace).dropna(subset=["published_at"])
-    stories = dated.select(
-        "doc_id",
-        F.coalesce("feed", F.lit(UNKNOWN_FEED)).alias("feed"),
-        utc_date(F.col("published_at")).alias("day"),
-        "content",
-    )
-    return start(stories, folder, process, pace)
+    return start_on_new_stories(spark, inbox, folder, process, pace)

@@ -9,12 +9,12 @@ from termtally.operators import changes
 from termtally.operators.corpus import with_tokens
 from termtally.operators.counting import add_tallies, tally
 from termtally.operators.model import DOCUMENTED, Model, Preset
-from termtally.operators.reuse import cached
+from termtally.operators.reuse import materialize
 from termtally.sources import storage
 from termtally.sources.outputs import recorded_settings, require_same_settings
 from termtally.sources.tables import SCHEMAS
 from termtally.streaming.arrivals import Pace, arriving, start
-from termtally.streaming.ledger import OPENING_BATCH, Ledger
+from termtally.streaming.ledger import OPENING_BATCH, KeyedLedger, Ledger
 
 CHANGES = SCHEMAS["train_changes"]
 
@@ -66,18 +66,19 @@ def stream_model_upkeep(
 ) -> StreamingQuery:
     """Keep the model of the ``base`` documents equal to a retraining while changes arrive.
 
-    The base is counted once. After that, a batch scans it only to fetch the old text of the
-    edited documents, and recounts those.
+    The base is counted once, and stored in buckets by id as the oldest version of each document.
+    A batch reads only the buckets of the documents that it edits, and recounts those documents.
     """
     require_same_settings(spark, folder, asdict(preset))
     counts, quarantine = _counts(spark, folder), quarantined_changes(spark, folder)
-    edits = Ledger(spark, f"{folder}/edits", CHANGES, changes.latest_edits)
+    edits = KeyedLedger(spark, f"{folder}/edits", CHANGES, changes.latest_edits)
     counts.record(OPENING_BATCH, _tally(base, preset))
+    edits.record(OPENING_BATCH, base.selectExpr("bigint(doc_id) AS doc_id", "label", "content"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         quarantine.record(batch_id, changes.rejected_changes(batch))
-        with cached(changes.fresh_edits(batch, base, edits.read(before=batch_id))) as fresh:
-            edits.record(batch_id, fresh.drop("previous"))
-            counts.record(batch_id, changes.tally_of_edits(fresh, preset))
+        fresh = materialize(changes.fresh_edits(batch, edits.near(batch, before=batch_id)))
+        edits.record(batch_id, fresh.drop("previous"))
+        counts.record(batch_id, changes.tally_of_edits(fresh, preset))
 
     return start(arriving(spark, inbox, CHANGES, pace), folder, process, pace)

@@ -44,7 +44,7 @@ def test_from_a_folder_tree_to_a_report_and_a_stream(spark, tmp_path, capsys):
 
     write_rows(tmp_path / "inbox/1.parquet", "incoming_docs", [(1, "f", None, at(0), "a")])
     run("stream-classify @model @inbox @stream")
-    assert list(tmp_path.glob("stream/predictions/*/_FINISHED"))
+    assert list(tmp_path.glob("stream/predictions/*/*/_FINISHED"))
 
 
 def test_running_a_query_by_name(spark, data_root, tmp_path):

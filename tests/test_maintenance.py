@@ -11,7 +11,7 @@ from tests.comparing import assert_rows
 from tests.samples import BASE_DOCS, CHANGE_BATCHES, EDITED_DOCS, table
 
 
-def test_stored_training_set_follows_the_latest_changes(spark, tmp_path):
+def test_stored_training_set_follows_the_latest_changes(spark, any_size, tmp_path):
     maintenance.store_training_set(spark, table(spark, "train_docs", BASE_DOCS), str(tmp_path))
     for batch in [*CHANGE_BATCHES, CHANGE_BATCHES[0]]:
         changes = table(spark, "train_changes", batch)
@@ -22,7 +22,7 @@ def test_stored_training_set_follows_the_latest_changes(spark, tmp_path):
 
 
 @pytest.mark.parametrize("preset, classes", [(DOCUMENTED, None), (COMPAT, ["a", "b", "gone"])])
-def test_updated_model_equals_a_retrained_one(spark, tmp_path, preset, classes):
+def test_updated_model_equals_a_retrained_one(spark, any_size, tmp_path, preset, classes):
     base = table(spark, "train_docs", BASE_DOCS)
     train_model(spark, base, str(tmp_path), classes, preset)
     for batch in [*CHANGE_BATCHES, CHANGE_BATCHES[0]]:

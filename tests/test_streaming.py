@@ -5,12 +5,15 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from termtally import scorer_for, train, with_tokens
 from termtally.jobs.classification import open_model
 from termtally.operators.counting import add_tallies
 from termtally.operators.explanation import Vocabulary
+from termtally.operators.joins import BROADCAST_SETTING, Lookup
 from termtally.operators.reuse import literal_table
+from termtally.sources import outputs, storage
 from termtally.streaming import classification, ledger, monitoring, training
 from termtally.streaming.arrivals import Pace
 from tests.comparing import assert_rows
@@ -44,7 +47,7 @@ def model(spark):
 @pytest.fixture
 def run_with_crashes(monkeypatch):
     """Run a stream that dies once before and once after finishing each of its writes."""
-    mark_finished = ledger.mark_finished
+    mark_finished = outputs.mark_finished
 
     def run(start):
         attempts = itertools.count()
@@ -55,7 +58,7 @@ def run_with_crashes(monkeypatch):
             raise InterruptedError("simulated crash")
 
         with monkeypatch.context() as patch:
-            patch.setattr(ledger, "mark_finished", crash)
+            patch.setattr(outputs, "mark_finished", crash)
             while True:
                 try:
                     return start().awaitTermination()
@@ -67,16 +70,63 @@ def run_with_crashes(monkeypatch):
 
 def test_ledger_compacts_and_ignores_a_repeated_batch(spark, tmp_path):
     schema = "key string, n bigint"
-    sums = ledger.Ledger(spark, str(tmp_path), schema, add_tallies, min_entries=3)
+    sums = ledger.Ledger(spark, str(tmp_path), schema, add_tallies, fan_in=3)
     assert_rows(sums.read(), [])
     for batch_id in (0, 1, 1, 2, 3, 3, 4, 5):
         sums.record(batch_id, literal_table(spark, [("a", 1), ("b", (-1) ** batch_id)], schema))
     assert_rows(sums.read(), [("a", 6)])
     assert_rows(sums.read(before=3), [("a", 3), ("b", 1)])
-    assert len({path.split("/")[-3] for path in sums.read().inputFiles()}) == 3
+    assert len({path.split("/")[-4] for path in sums.read().inputFiles()}) == 2
 
 
-def test_streamed_counts_equal_batch_counts(spark, tmp_path, folder, run_with_crashes):
+def test_an_appended_ledger_is_compacted_and_never_listed(spark, tmp_path, monkeypatch):
+    listed, names_from_last = [], storage.names_from_last
+    monkeypatch.setattr(
+        storage, "names_from_last", lambda *args: listed.append(args[1]) or names_from_last(*args)
+    )
+    rows = ledger.Ledger(spark, str(tmp_path), "id bigint", fan_in=2)
+    for batch_id in range(ledger.OPENING_BATCH, 9):
+        rows.record(batch_id, spark.range(batch_id, batch_id + 1, 1, 1))
+        assert rows.next_batch() == batch_id + 1
+    assert_rows(rows.read(), [(n,) for n in range(-1, 9)])
+    assert len({path.split("/")[-4] for path in rows.read().inputFiles()}) == 3
+    assert listed and str(tmp_path) not in listed
+
+
+def test_a_small_batch_reads_only_the_buckets_that_it_touches(spark, tmp_path):
+    def ids(*values):
+        return literal_table(spark, [(value,) for value in values], "doc_id bigint")
+
+    stored = ledger.KeyedLedger(spark, str(tmp_path), "doc_id bigint", rows_per_bucket=1000)
+    stored.record(0, spark.range(50_000).toDF("doc_id"))
+    stored.record(1, ids())
+    stored.record(2, ids(60_000))
+    assert_rows(stored.fetch(ids(7, 30_000, 60_000, 99_999), 3), [(7,), (30_000,), (60_000,)])
+    assert_rows(stored.fetch(ids(60_000), before=2), [])
+    assert stored.near(ids(7, 30_000), before=3).count() < 5000
+    assert not stored.near(ids(99_999), before=3).inputFiles()
+
+
+def test_a_stream_spreads_a_flood_of_one_unknown_term(
+    spark, model, tmp_path, folder, configure, monkeypatch
+):
+    configure({BROADCAST_SETTING: 0, "spark.sql.adaptive.enabled": False})
+    join, sizes = Lookup.join, []
+
+    def measured_join(lookup, rows):
+        found = join(lookup, rows)
+        sizes.extend(n for _, n in found.groupBy(F.spark_partition_id()).count().collect())
+        return found
+
+    monkeypatch.setattr(Lookup, "join", measured_join)
+    inbox = Inbox(tmp_path, "incoming_docs")
+    inbox.deliver([(i, "f", None, at(0), "unheard\n" * 19) for i in range(400)])
+    classification.stream_classify(spark, scorer_for(model), inbox.path, folder).awaitTermination()
+    assert classification.predictions(spark, folder).read().count() == 400
+    assert sum(sizes) == 8000 and max(sizes) <= 2400
+
+
+def test_streamed_counts_equal_batch_counts(spark, any_size, tmp_path, folder, run_with_crashes):
     inbox = Inbox(tmp_path, "train_docs")
     inbox.deliver(BASE_DOCS[:2])
     inbox.deliver([*BASE_DOCS[2:], (9, None, "unlabelled")])
@@ -86,7 +136,7 @@ def test_streamed_counts_equal_batch_counts(spark, tmp_path, folder, run_with_cr
     assert_rows(open_model(spark, folder).model.to_tally(), expected.to_tally().collect())
 
 
-def test_upkeep_equals_retraining(spark, tmp_path, folder, run_with_crashes):
+def test_upkeep_equals_retraining(spark, any_size, tmp_path, folder, run_with_crashes):
     inbox, base = Inbox(tmp_path, "train_changes"), table(spark, "train_docs", BASE_DOCS)
 
     def start():
@@ -101,7 +151,7 @@ def test_upkeep_equals_retraining(spark, tmp_path, folder, run_with_crashes):
     assert_rows(training.quarantined_changes(spark, folder).read().select("change_id"), [(14,)])
 
 
-def test_one_prediction_per_story(spark, model, tmp_path, folder, run_with_crashes):
+def test_one_prediction_per_story(spark, any_size, model, tmp_path, folder, run_with_crashes):
     inbox, scorer = Inbox(tmp_path, "incoming_docs"), scorer_for(model)
     first, second = (1, "f", None, at(0), "a"), (2, None, at(-900), at(20), "b")
     for delivery in ([first, first], [second, first], [second]):
@@ -111,9 +161,9 @@ def test_one_prediction_per_story(spark, model, tmp_path, folder, run_with_crash
     assert_rows(found, [(1, "f", "A"), (2, None, "B")])
 
 
-def test_a_running_stream_counts_timely_stories_only(spark, model, tmp_path, folder):
+def test_a_running_stream_counts_timely_stories_only(spark, any_size, model, tmp_path, folder):
     inbox, scorer = Inbox(tmp_path, "incoming_docs"), scorer_for(model)
-    inbox.deliver([(1, "f", at(20), at(20), "a"), (2, "f", None, at(20), "a")])
+    inbox.deliver([(1, "f", at(20), at(20), "a"), (2, "f", None, at(20), "a")] * 2)
     pace = Pace("100 milliseconds")
     stream = monitoring.stream_class_volumes(spark, scorer, inbox.path, folder, pace=pace)
     try:
@@ -128,10 +178,10 @@ def test_a_running_stream_counts_timely_stories_only(spark, model, tmp_path, fol
     assert_rows(set_aside.select("doc_id", "reason"), [(2, "undated"), (4, "late")])
 
 
-def test_a_late_story_joins_its_windows(spark, model, tmp_path, folder):
+def test_a_late_story_joins_its_windows(spark, any_size, model, tmp_path, folder):
     inbox, vocabulary = Inbox(tmp_path, "incoming_docs"), Vocabulary.of_model(model)
     for delivery in ([(1, None, at(2), at(2), "a\nnew")], [(2, "unknown", at(1.99), at(25), None)]):
-        inbox.deliver(delivery)
+        inbox.deliver(delivery * 2)
         stream = monitoring.stream_vocabulary_drift(spark, vocabulary, inbox.path, folder, 2)
         stream.awaitTermination()
     assert_rows(
@@ -144,7 +194,9 @@ def test_a_late_story_joins_its_windows(spark, model, tmp_path, folder):
     )
 
 
-def test_reviews_move_and_withdraw_counts(spark, model, tmp_path, folder, run_with_crashes):
+def test_reviews_move_and_withdraw_counts(
+    spark, any_size, model, tmp_path, folder, run_with_crashes
+):
     stories, reviews = Inbox(tmp_path, "incoming_docs"), Inbox(tmp_path, "doc_reviews")
     scorer, matrix = scorer_for(model), classification.review_confusion(spark, folder)
 
