@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termtally.functions.metrics import METRICS, quality, strict_mean
 from termtally.operators.counting import labelled
 from termtally.operators.joins import attach, candidate_classes
-from termtally.operators.reuse import literal_table, pin
+from termtally.operators.reuse import literal_table, pin, summarize
 
 
 def is_correct() -> Column:
@@ -67,8 +67,7 @@ def class_metrics(outcomes: DataFrame, undefined: float | None = None) -> DataFr
 
 def macro_metrics(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each metric's unweighted mean. Macro F1 is the mean of F1, not the F1 of the means."""
-    means = [strict_mean(F.col(name)).alias(f"macro_{name}") for name in METRICS]
-    return metrics.groupBy(*by).agg(*means)
+    return summarize(metrics, by, **{f"macro_{name}": strict_mean(F.col(name)) for name in METRICS})
 
 
 def with_macro_metrics(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -58,6 +58,37 @@ def assign_folds(docs: DataFrame, n_folds: int, seed: int = DEFAULT_SEED) -> Dat
     return class_ranks(docs, seed).select(*docs.columns, (F.col("rank") % n_folds).alias("fold"))
 
 
+def _cuts(drawn: DataFrame, classes: list[str], ranks: Column) -> DataFrame:
+    """The ``_draw`` at each of some ranks in each class, with that ``rank`` and the ``class_size``.
+
+    ``ranks`` is an array that may depend on ``class_size``. Only their buckets are sorted.
+    """
+    first, last = F.col("_before"), F.col("_before") + F.col("_size") - 1
+    cut_buckets = _buckets(drawn, classes).where(F.exists(ranks, lambda n: n.between(first, last)))
+    near_cuts = _ranked(join_classes(drawn, cut_buckets, [*classes, "_bucket"]), classes)
+    at_cuts = near_cuts.where(F.array_contains(ranks, F.col("rank")))
+    return at_cuts.select(*classes, "_draw", "rank", "class_size")
+
+
+def nested_shares(docs: DataFrame, percents: Sequence[int], seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``min_percent``: the smallest of some shares of its class that a document is in.
+
+    A share is the first ``floor(size * percent / 100)`` documents, so each holds the smaller ones.
+    As in ``stratified_split``, the cuts are found from keys alone and no text is shuffled.
+    """
+
+    def size_of(percent: Column) -> Column:
+        return F.call_function("div", F.col("class_size") * percent, F.lit(100))
+
+    drawn, percents = _with_draws(docs, seed, None), F.lit(sorted(percents))
+    cuts = _cuts(drawn, ["label"], F.transform(percents, size_of)).groupBy("label", "class_size")
+    cuts = cuts.agg(F.collect_list(F.struct("_draw", "rank")).alias("_cuts"))
+    passed = F.array_max(F.filter("_cuts", lambda cut: cut["_draw"] <= F.col("_draw"))["rank"])
+    holding = F.filter(percents, lambda percent: passed.isNull() | (size_of(percent) > passed))
+    smallest = F.array_min(holding).alias("min_percent")
+    return join_classes(drawn, cuts, how="left").select(*docs.columns, smallest)
+
+
 def stratified_split(
     docs: DataFrame,
     ratio: float = DEFAULT_RATIO,
@@ -76,11 +107,7 @@ def stratified_split(
     classes = [*by, "label"]
     drawn = _with_draws(docs, seed, key)
     n_train = F.floor(F.col("class_size") * float(ratio))
-    holds_cut = n_train.between(F.col("_before"), F.col("_before") + F.col("_size") - 1)
-    cut_buckets = _buckets(drawn, classes).where(holds_cut)
-    near_cut = join_classes(drawn, cut_buckets, [*classes, "_bucket"])
-    first_test = _ranked(near_cut, classes).where(F.col("rank") == n_train)
-    cuts = first_test.select(*classes, F.col("_draw").alias("_cut"))
+    cuts = _cuts(drawn, classes, F.array(n_train)).select(*classes, F.col("_draw").alias("_cut"))
     split = F.when(F.col("_draw") >= F.col("_cut"), "test").otherwise("train")
     return join_classes(drawn, cuts, classes, "left").select(*docs.columns, split.alias("split"))
 

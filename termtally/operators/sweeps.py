@@ -15,6 +15,7 @@ from termtally.operators.model import Model, Preset, train_variants
 from termtally.operators.prediction import classify
 from termtally.operators.reuse import pin
 from termtally.operators.scoring import Scorer
+from termtally.operators.splitting import nested_shares
 
 SWITCHES = ("drop_first", "cut_hyphens", "add_docs")
 
@@ -76,12 +77,10 @@ def pruning_sweep(model: Model, test: DataFrame, min_counts: Sequence[int]) -> D
     )
 
 
-def learning_curve(ranked: DataFrame, test: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Accuracy when training on a growing share of each class, taken in order of ``rank``."""
-    shares = {
-        percent: (F.col("rank") + 1) * 100 <= F.col("class_size") * percent for percent in percents
-    }
-    models = train_variants(ranked, "train_percent", shares)
+def learning_curve(training: DataFrame, test: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Accuracy when training on a growing random share of each class."""
+    shares = {percent: F.col("min_percent") <= percent for percent in percents}
+    models = train_variants(nested_shares(training, percents), "train_percent", shares)
     return (
         _accuracies(test, multinomial(models), percents)
         .join(counting.total_docs(models.class_stats, models.by), "train_percent", "left")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtally.functions.metrics import METRICS, strict_mean
 from termtally.jobs import evaluation as jobs
 from termtally.operators import evaluation
 from termtally.operators.corpus import select_classes, with_tokens
@@ -86,9 +87,14 @@ def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def macro_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean precision, recall and F1 over the classes that were both tested and predicted."""
-    outcomes = class_outcomes(spark, data_dir).where("tp + fn > 0 AND tp + fp > 0")
-    return evaluation.macro_metrics(evaluation.class_metrics(outcomes))
+    """Mean precision, recall and F1 over all trained or tested classes.
+
+    One undefined class value makes a mean null. The means that end in ``_zero`` count it as 0.
+    """
+    means = [strict_mean(F.col(name)).alias(f"macro_{name}") for name in METRICS]
+    lenient = [F.avg(F.zeroifnull(name)).alias(f"macro_{name}_zero") for name in METRICS]
+    metrics = evaluation.class_metrics(class_outcomes(spark, data_dir))
+    return metrics.agg(F.count("*").alias("n_classes"), *means, *lenient)
 
 
 def summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,11 +77,12 @@ CLASS_METRICS = statement(
 )
 
 MACRO_METRICS = statement(
-    documented("labelled_test"),
-    measured(
-        "SELECT v, actual AS label FROM predictions INTERSECT SELECT v, predicted FROM predictions"
-    ),
-    "SELECT max(COLUMNS(* EXCLUDE (v))) FROM macro",
+    _TESTED,
+    """
+    SELECT count(*) AS n_classes, max(COLUMNS('^macro_')),
+           avg(coalesce("precision", 0)) AS macro_precision_zero,
+           avg(coalesce(recall, 0)) AS macro_recall_zero, avg(coalesce(f1, 0)) AS macro_f1_zero
+    FROM metrics JOIN macro USING (v)""",
 )
 
 SUMMARY_METRICS = statement(

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtally.functions.scores import ranked_lanes
 from termtally.jobs import classification as jobs
 from termtally.operators import explanation, formulas, joins, prediction
 from termtally.operators.corpus import with_tokens
-from termtally.operators.evaluation import labels_of
 from termtally.operators.model import COMPAT, train
-from termtally.operators.reuse import pin
 from termtally.operators.scoring import Scorer
 from termtally.operators.splitting import stratified_split
 from termtally.operators.validation import hold_out
@@ -66,10 +65,15 @@ def predict_bernoulli(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each test document beside each trained class."""
-    data = DataFolder(spark, data_dir)
-    classes = pin(labels_of(data.table("train_docs")))
-    return joins.candidate_classes(data.table("test_docs").select("doc_id"), classes)
+    """Each test document with all classes that could win it, from the likeliest down."""
+    data = DataFolder(spark, data_dir)
+    ranked = F.transform(ranked_lanes(F.col("scores")), lambda lane: F.get("labels", lane))
+    scored = data.scorer().score(data.held_out())
+    return scored.select(
+        "doc_id",
+        F.size("labels").cast("bigint").alias("n_candidates"),
+        F.array_join(ranked, ", ").alias("candidates"),
+    )
 
 
 def lookup_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,11 @@ PREDICT_BERNOULLI = statement(
 )
 
 CANDIDATE_CLASSES = statement(
-    "SELECT doc_id, unnest((SELECT list(DISTINCT label) FROM train)) AS candidate FROM test"
+    documented(),
+    """
+    SELECT doc_id, count(place) AS n_candidates,
+           coalesce(string_agg(candidate, ', ' ORDER BY place), '') AS candidates
+    FROM test LEFT JOIN ranked USING (doc_id) GROUP BY doc_id""",
 )
 
 LOOKUP_TERM_COUNTS = statement(

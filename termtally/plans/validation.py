@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termtally.operators import sweeps, validation
 from termtally.operators.corpus import with_tokens
 from termtally.operators.reuse import materialize
-from termtally.operators.splitting import assign_folds, class_ranks
+from termtally.operators.splitting import assign_folds
 from termtally.plans.data_folder import DataFolder
 
 N_FOLDS = 5
@@ -35,8 +35,7 @@ def daily_test_then_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy at growing amounts of training data, to see whether more labelling pays."""
     data = DataFolder(spark, data_dir)
-    ranked = with_tokens(class_ranks(data.table("train_docs")))
-    return sweeps.learning_curve(ranked, data.held_out(), TRAIN_PERCENTS)
+    return sweeps.learning_curve(data.training(), data.held_out(), TRAIN_PERCENTS)
 
 
 def smoothing_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,30 @@
 """The building blocks that keep jobs even and bounded, and the shape of the main plans."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
-from termtally import predict, stratified_split, train, with_tokens
+from termtally import predict, scorer_for, stratified_split, train, with_tokens
 from termtally.operators import counting, joins
 from termtally.operators.ranking import index_labels
-from termtally.operators.reuse import literal_table
+from termtally.operators.reuse import is_literal, literal_table, pin
+from termtally.operators.splitting import nested_shares
 from termtally.plans.corpus import scan_manifest
 from termtally.sources.corpus import label_table
 from termtally.sources.tables import read_table
 from tests.comparing import assert_rows
-from tests.samples import ODD_TERMS
+from tests.samples import ODD_TERMS, documents
 
 
 def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def task_sizes(frame) -> list[int]:
+    return [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @pytest.fixture
 def sample(data_root):
     return str(data_root / "sf0.001")
@@ -44,11 +51,49 @@ def test_lookup_broadcasts_the_hottest_keys_within_its_budget(spark, configure):
     assert terms and terms == {f"t{i}" for i in range(50 - len(terms), 50)}
 
 
+def test_a_term_that_is_frequent_in_a_single_class_is_broadcast(spark, configure):
+    configure({joins.BROADCAST_SETTING: 1000})
+    everywhere = [(i, f"class{i}", [f"t{n}" for n in range(50)]) for i in range(20)]
+    scorer = scorer_for(train(documents(spark, [*everywhere, (99, "class0", ["common"] * 500)])))
+    scorer.score(documents(spark, everywhere))
+    (lookup,) = scorer._lookups.values()
+    assert {row.term for row in lookup._hot_rows.collect()} == {None, "common"}
+
+
+@pytest.mark.parametrize("budget", [0, 1000])
+def test_a_flood_of_misses_is_spread_without_adaptive_execution(spark, configure, budget):
+    configure({joins.BROADCAST_SETTING: budget, "spark.sql.adaptive.enabled": False})
+    table = literal_table(spark, [(f"t{i}", i) for i in range(100)], "term string, n bigint")
+    flood = spark.range(0, 8000, 1, 8).selectExpr("if(id % 2 = 0, 'unheard', 't0') AS term")
+    sizes = task_sizes(joins.Lookup(table, ["term"], F.col("n")).join(flood))
+    assert sum(sizes) == 8000 and max(sizes) <= 2000
+
+
+def test_a_class_table_is_broadcast_by_its_bytes_and_not_its_rows(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    classes = spark.range(25_000).selectExpr("string(id) AS label")
+    assert "hashpartitioning" not in plan_of(joins.join_classes(classes.alias("rows"), classes))
+
+
+@pytest.mark.parametrize("summary", [pin, index_labels])
+def test_a_large_summary_reads_its_input_once(spark, summary):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(25_000).mapInArrow(counted, "id bigint")
+    result = summary(rows.selectExpr("string(id) AS label").distinct())
+    assert not is_literal(result) and result.count() == reads.value == 25_000
+
+
 def test_a_dominant_class_is_joined_in_many_tasks(spark, any_size, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = spark.range(0, 3200, 1, 32).selectExpr("if(id < 3000, 'big', 'unlisted') AS label")
     joined = joins.join_classes(rows, label_table(spark, ["big", "small"]).distinct())
-    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = task_sizes(joined)
     assert sum(sizes) == 3000 and max(sizes) <= 1000
 
 
@@ -80,26 +125,19 @@ def test_scoring_tokenizes_once_and_shuffles_only_document_sums(spark, sample):
     assert "Python" not in plan
 
 
-def test_a_flood_of_one_unknown_term_is_split_among_tasks(spark, sample, configure):
-    adaptive = "spark.sql.adaptive"
-    configure(
-        {
-            joins.BROADCAST_SETTING: 10_000,
-            f"{adaptive}.forceOptimizeSkewedJoin": False,
-            f"{adaptive}.skewJoin.skewedPartitionThresholdInBytes": 1000,
-            f"{adaptive}.advisoryPartitionSizeInBytes": 1000,
-        }
-    )
+def test_a_flood_of_one_unknown_term_is_never_shuffled(spark, sample, configure):
+    configure({joins.BROADCAST_SETTING: 10_000})
     flood = spark.range(0, 20_000, 1, 8).selectExpr("id AS doc_id", "array('unheard') AS tokens")
     model = train(with_tokens(read_table(spark, sample, "train_docs")))
     winners = predict(flood, model).groupBy("predicted").count()
     assert [row["count"] for row in winners.collect()] == [20_000]
-    assert "skew=true" in plan_of(winners)
+    assert "SortMergeJoin" not in plan_of(winners)
 
 
-def test_splitting_does_not_shuffle_the_documents(spark, sample, configure):
+@pytest.mark.parametrize("draw", [stratified_split, partial(nested_shares, percents=[5, 50])])
+def test_splitting_does_not_shuffle_the_documents(spark, sample, configure, draw):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    plan = plan_of(stratified_split(read_table(spark, sample, "train_docs")))
+    plan = plan_of(draw(read_table(spark, sample, "train_docs")))
     assert "hashpartitioning" not in plan and "Window" not in plan
 
 
