@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -76,7 +77,7 @@ ARGUMENTS = {
     "--max-digits": {
         "type": int,
         "choices": [NARROW_DIGITS, WIDE_DIGITS],
-        "help": "the longest count in a text model (default 10)",
+        "help": "the longest count in a text model (default: as its writer recorded, else 10)",
     },
     "--min-confidence": {"type": float, "help": "needed to file a document (default 0.9)"},
     "--overwrite": {"action": "store_true", "help": "publish a new version of an existing output"},
@@ -130,7 +131,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
 
 
 def _model(spark: SparkSession, location: str) -> Model:
-    model = classification.open_model(spark, location, strict=True, max_digits=WIDE_DIGITS).model
+    model = classification.open_model(spark, location, strict=True).model
     model.require_single("this command")
     return model
 
@@ -199,7 +200,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name in LOADERS.keys() & arguments.keys():
             arguments[name] = LOADERS[name](spark, arguments[name])
         _finish(job(spark, **arguments))
-    except TermTallyError as error:
+    except (TermTallyError, SparkRuntimeException) as error:
         print(f"termtally: {error}", file=sys.stderr)
         return 1
     return 0

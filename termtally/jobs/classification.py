@@ -1,23 +1,27 @@
 """Classifying documents with a saved model."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtally.functions.model_text import NARROW_DIGITS
 from termtally.operators import text_models
 from termtally.operators.corpus import with_tokens, without_repeats
 from termtally.operators.joins import join_by_document
 from termtally.operators.model import Model
 from termtally.operators.prediction import predict, route_by_confidence, scorer_for
+from termtally.operators.reuse import literal_table
+from termtally.session import together
 from termtally.sources.corpus import Source, read_unlabelled
 from termtally.sources.models import holds_model, load_model
 from termtally.sources.outputs import Output, resolve
-from termtally.sources.tables import write_table, write_tables
-from termtally.sources.text_files import read_model_lines
+from termtally.sources.tables import MODEL_LINES, write_table, write_tables
+from termtally.sources.text_files import count_digits, ordered_model_lines, read_model_lines
 from termtally.streaming.training import holds_live_model, live_model
 
+log = logging.getLogger(__name__)
+
 DEFAULT_CONFIDENCE = 0.9
 REVIEW_FOLDER = "any"
 
@@ -31,22 +35,32 @@ class OpenedModel:
 
 
 def open_model(
-    spark: SparkSession, location: str, strict: bool = False, max_digits: int = NARROW_DIGITS
+    spark: SparkSession, location: str, strict: bool = False, max_digits: int | None = None
 ) -> OpenedModel:
     """Load a model saved as tables, kept by a stream, or written as text (scored as ``compat``).
 
-    Malformed text lines are set aside as ``quarantine``, or stop the job if ``strict``.
+    Malformed text lines are set aside as ``quarantine`` with a warning, or stop the job if
+    ``strict``. Counts may have ``max_digits``, by default as many as the model's writer recorded.
     """
     if holds_model(spark, location):
         return OpenedModel(load_model(spark, location), {})
     if holds_live_model(spark, location):
         return OpenedModel(live_model(spark, location), {})
-    lines = read_model_lines(spark, resolve(spark, location))
-    parsed = text_models.parse_model_lines(lines, max_digits)
+    location = resolve(spark, location)
+    digits = max_digits or count_digits(spark, location)
+    parsed = text_models.parse_model_lines(ordered_model_lines(spark, location), digits)
+    model, n_malformed = together(
+        spark,
+        lambda: text_models.compat_model_from_lines(parsed),
+        text_models.malformed_lines(parsed).count,
+    )
+    if not n_malformed:
+        return OpenedModel(model, {"quarantine": literal_table(spark, [], MODEL_LINES)})
+    numbered = text_models.parse_model_lines(read_model_lines(spark, location), digits)
     if strict:
-        text_models.require_well_formed(parsed)
-    model = text_models.compat_model_from_lines(parsed)
-    return OpenedModel(model, {"quarantine": text_models.malformed_lines(parsed)})
+        text_models.require_well_formed(numbered)
+    log.warning("%d malformed lines of %s are left out of the model", n_malformed, location)
+    return OpenedModel(model, {"quarantine": text_models.malformed_lines(numbered)})
 
 
 def classify_documents(
@@ -55,7 +69,7 @@ def classify_documents(
     source: Source,
     output: str,
     strict: bool = False,
-    max_digits: int = NARROW_DIGITS,
+    max_digits: int | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
     """Write ``predictions``: each document's most likely class and its score.

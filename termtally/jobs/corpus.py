@@ -92,12 +92,8 @@ def pack_corpus(
         n_bytes = F.octet_length("content").cast("bigint").alias("n_bytes")
         rows = corpus.read().select("file_path", *CLASS_KEY, "content", n_bytes)
         n_files = listed[1] // bytes_per_file + 1
-        # Merging tasks spares a shuffle of all the text, but only a large corpus has enough.
-        if n_files >= spark.sparkContext.defaultParallelism:
-            rows = rows.coalesce(n_files)
-        else:
-            rows = rows.repartition(n_files, "file_path")
-        packed = write_table(rows, f"{version}/documents")
+        # Merging the reading tasks instead would leave each with the opens of a whole packed file.
+        packed = write_table(rows.repartition(n_files, "file_path"), f"{version}/documents")
         stored = tuple(packed.agg(*size).first())
         if stored != listed:
             raise OutputError(f"listed {listed} documents and bytes, but packed {stored}")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.errors import ModelError
-from termtally.functions.model_text import NARROW_DIGITS
 from termtally.jobs.classification import open_model
 from termtally.jobs.corpus import SPLIT_SCHEMA, split_documents
 from termtally.operators import evaluation
@@ -15,10 +14,10 @@ from termtally.operators.corpus import CLASS_KEY, with_tokens
 from termtally.operators.counting import labelled
 from termtally.operators.model import COMPAT, DOCUMENTED, Preset, train
 from termtally.operators.prediction import classify, predict, scorer_for
-from termtally.operators.reuse import pin
+from termtally.operators.reuse import compacted, pin
 from termtally.operators.splitting import DEFAULT_RATIO, DEFAULT_SEED, split_sizes, train_and_test
 from termtally.sources.corpus import Classes, Source, describe_inputs, open_corpus, read_documents
-from termtally.sources.models import holds_model, load_model, save_model
+from termtally.sources.models import holds_model, load_model, train_into
 from termtally.sources.outputs import Output, require_same_settings
 from termtally.sources.tables import spread, write_table, write_tables
 
@@ -52,7 +51,7 @@ class Report:
 
     def write(self, version: str, **other_tables: DataFrame) -> "Report":
         """Write the tables into a folder, and return them as written."""
-        own = {name: table.hint("rebalance") for name, table in vars(self).items()}
+        own = {name: compacted(table) for name, table in vars(self).items()}
         written = write_tables(version, **own, **other_tables)
         return Report(*(written[name] for name in own))
 
@@ -64,7 +63,7 @@ def evaluate_saved_model(
     report_folder: str,
     taxonomy: str | None = None,
     strict: bool = False,
-    max_digits: int = NARROW_DIGITS,
+    max_digits: int | None = None,
     overwrite: bool = False,
 ) -> Report:
     """Test a saved model on the documents of the classes that it can predict.
@@ -120,11 +119,12 @@ def corpus_to_metrics(
     """From a raw corpus to a report, for all taxonomies at once: split, train, test, measure.
 
     The folder receives ``split``, ``model`` and ``report``. Each step reads what the one before
-    it saved, and a run that was stopped picks up at the first step that is not finished.
+    it saved, and a run that was stopped picks up at the first step that is not finished. It is
+    resumed only on the data and settings with which it was started.
     """
     settings = {"ratio": ratio, "seed": seed, "preset": asdict(preset)}
-    require_same_settings(spark, folder, describe_inputs(source, classes) | settings)
-    by = ["taxonomy"]
+    require_same_settings(spark, folder, describe_inputs(spark, source, classes) | settings)
+    by = ("taxonomy",)
 
     def write_split(version: str) -> None:
         split = split_documents(open_corpus(spark, source, classes), ratio, seed)
@@ -137,7 +137,7 @@ def corpus_to_metrics(
 
     model_folder = f"{folder}/model"
     if not holds_model(spark, model_folder):
-        save_model(train(training, preset, by), model_folder)
+        train_into(training, model_folder, preset, by)
 
     def write_report(version: str) -> None:
         sizes = pin(split_sizes(stored, by))

@@ -28,19 +28,28 @@ from termtally.sources.tables import write_table, write_tables
 log = logging.getLogger(__name__)
 
 
-def _parsed_lines(spark: SparkSession, source: Source, strict: bool, max_digits: int) -> DataFrame:
-    lines = open_table(spark, source)
+def _parsed_lines(
+    spark: SparkSession, source: Source, strict: bool, max_digits: int | None
+) -> DataFrame:
+    """Without ``max_digits``, each model's counts may be as long as its writer recorded."""
+    lines, digits, wide = open_table(spark, source), NARROW_DIGITS, []
     if lines is None:
         location = resolve(spark, source)
         paths = text_files.model_paths(location)
         present = {name: path for name, path in paths.items() if storage.exists(spark, path)}
         if present:
             lines = text_files.read_model_lines(spark, present)
+            digits = text_files.count_digits(spark, location)
         else:
             lines = text_files.read_model_collection(spark, location)
+            wide = text_files.wide_models(spark, location)
     if "model_id" not in lines.columns:
         lines = lines.select(F.lit(0).cast("bigint").alias("model_id"), "*")
-    parsed = text_models.parse_model_lines(lines, max_digits)
+    parsed = text_models.parse_model_lines(lines, max_digits or digits)
+    if wide and not max_digits:
+        is_wide = F.col("model_id").isin(wide)
+        in_full = text_models.parse_model_lines(lines.where(is_wide), WIDE_DIGITS)
+        parsed = parsed.where(~is_wide).union(in_full)
     if strict:
         text_models.require_well_formed(parsed)
     return parsed
@@ -51,7 +60,7 @@ def import_text_models(
     source: Source,
     output: str,
     strict: bool = False,
-    max_digits: int = NARROW_DIGITS,
+    max_digits: int | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
     """Write typed ``doc_counts``, ``term_counts`` and ``token_totals``, and a ``quarantine``.
@@ -84,7 +93,7 @@ def audit_text_models(
     spark: SparkSession,
     source: Source,
     output: str,
-    max_digits: int = NARROW_DIGITS,
+    max_digits: int | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
     """Write and return ``classes``, the audit per model and class, and write ``malformed``.
@@ -110,12 +119,12 @@ def merge_text_models(
     source: Source,
     output: str,
     strict: bool = False,
-    max_digits: int = NARROW_DIGITS,
+    max_digits: int | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
     """Add up models into one text model, and return its ``file_name``, ``model_key`` and ``n``.
 
-    Sums can outgrow ten digits. Load such a model with ``max_digits=WIDE_DIGITS``.
+    Sums that outgrow ten digits are written, and loaded again, in full.
     """
     parsed = _parsed_lines(spark, source, strict, max_digits)
     with Output(spark, output).publish(overwrite) as version:

@@ -8,7 +8,7 @@ from termtally.errors import InputError
 from termtally.functions.model_text import MODEL_FILES
 from termtally.operators import counting
 from termtally.operators.corpus import require_unique_ids, with_tokens
-from termtally.operators.model import COMPAT, DOCUMENTED, Model, Preset, train
+from termtally.operators.model import COMPAT, DOCUMENTED, Model, Preset
 from termtally.operators.reuse import materialize
 from termtally.operators.text_models import fits_text_format, rejected_counts
 from termtally.sources import storage
@@ -25,12 +25,12 @@ from termtally.sources.models import (
     DOC_COUNTS,
     TERM_COUNTS,
     load_model,
-    save_model,
+    train_into,
     write_manifest,
 )
 from termtally.sources.outputs import Output, require_same_settings
 from termtally.sources.tables import write_table
-from termtally.sources.text_files import read_model_lines, write_text_model
+from termtally.sources.text_files import scan_model_lines, write_text_model
 
 
 class TrainingStopped(Exception):
@@ -58,7 +58,7 @@ def train_model(
         require_unique_ids(read_documents(spark, table))
     docs = with_tokens(read_documents(spark, source, classes, taxonomy))
     scope = {} if classes is None else {"classes": label_table(spark, classes, taxonomy)}
-    save_model(train(docs, preset), folder, overwrite, scope)
+    train_into(docs, folder, preset, overwrite=overwrite, extra_tables=scope)
     return load_model(spark, folder)
 
 
@@ -91,7 +91,7 @@ def train_text_model(
     write_table(rejected_counts(counts), quarantine)
     paths = dict(zip(MODEL_FILES, folders))
     write_text_model(counts.where(fits_text_format()), paths)
-    return read_model_lines(spark, paths)
+    return scan_model_lines(spark, paths).select("file_name", "line")
 
 
 def train_resumably(
@@ -107,10 +107,11 @@ def train_resumably(
 
     A finished step is kept and an unfinished one is done afresh. The class totals come from the
     saved term counts, not from the corpus, and the model appears only after all three steps.
+    A run is resumed only on the data and settings with which it was started.
     ``stop_in`` names a step to leave unfinished, for rehearsing a recovery.
     """
-    settings = describe_inputs(source, classes) | {"preset": asdict(preset), "taxonomy": taxonomy}
-    require_same_settings(spark, folder, settings)
+    settings = {"preset": asdict(preset), "taxonomy": taxonomy}
+    require_same_settings(spark, folder, describe_inputs(spark, source, classes) | settings)
     docs = with_tokens(read_documents(spark, source, classes, taxonomy))
     tables = {}
 

@@ -51,9 +51,9 @@ def tally_classes(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def class_doc_counts(docs: DataFrame) -> DataFrame:
+def class_doc_counts(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Documents per class, empty ones included. Reads only the label."""
-    return labelled(docs).groupBy("label").agg(F.count("*").alias("n_docs"))
+    return labelled(docs).groupBy(*by, "label").agg(F.count("*").alias("n_docs"))
 
 
 def class_term_counts(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -61,9 +61,9 @@ def class_term_counts(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return tally_terms(tally(docs, by))
 
 
-def class_totals(term_counts: DataFrame) -> DataFrame:
+def class_totals(term_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Tokens (``n_tokens``) and distinct terms (``n_terms``) of each class that has any."""
-    return term_counts.groupBy("label").agg(
+    return term_counts.groupBy(*by, "label").agg(
         F.sum("n").alias("n_tokens"), F.count("*").alias("n_terms")
     )
 

@@ -11,15 +11,16 @@ from termtally.operators.evaluation import labels_of
 from termtally.operators.model import COMPAT
 from termtally.operators.reuse import pin
 from termtally.plans.data_folder import DataFolder
-from termtally.sources.text_files import model_paths
+from termtally.sources.text_files import model_paths, read_model_lines
 
 
 def train_text_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of the ``compat`` text model of the listed region classes."""
     data = DataFolder(spark, data_dir)
-    folders = model_paths(data.output("text-model")).values()
+    paths = model_paths(data.output("text-model"))
     files, classes = data.path("corpus_files"), data.table("class_list")
-    return jobs.train_text_model(spark, files, *folders, classes, taxonomy="region")
+    jobs.train_text_model(spark, files, *paths.values(), classes, taxonomy="region")
+    return read_model_lines(spark, paths)
 
 
 def train_documented_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from termtally.errors import InputError
 from termtally.functions import paths
 from termtally.operators.corpus import CLASS_KEY, documents_among, select_classes
 from termtally.operators.reuse import literal_table, materialize
+from termtally.session import together
 from termtally.sources import storage, trees
 from termtally.sources.outputs import resolve
 from termtally.sources.tables import spread, write_table
@@ -74,15 +75,28 @@ def label_table(spark: SparkSession, labels: Classes, taxonomy: str | None = Non
     return labels.select("label").distinct()
 
 
-def describe_inputs(source: Source, classes: Classes | None) -> dict:
-    """A short record of a job's inputs, by which a resumed run recognizes its own work."""
-    if isinstance(classes, DataFrame):
-        keys = [key for key in CLASS_KEY if key in classes.columns]
-        digest = F.bit_xor(F.xxhash64(*keys))
-        chosen = classes.select(*keys).distinct().agg(digest).first()[0]
-    else:
-        chosen = None if classes is None else sorted(set(classes))
-    return {"source": source if isinstance(source, str) else "a DataFrame", "classes": chosen}
+def _fingerprint(rows: DataFrame) -> str:
+    """The number of rows and the sum of their hashes, which no order or partitioning changes."""
+    return "{}:{}".format(*rows.selectExpr("count(*)", "sum(xxhash64(*)::decimal(20))").first())
+
+
+def describe_inputs(spark: SparkSession, source: Source, classes: Classes | None) -> dict:
+    """A short record of a job's inputs, by which a resumed run recognizes its own work.
+
+    A table is known by all of its values, and a tree by its files' names, sizes and times.
+    """
+
+    def data() -> str:
+        table = open_table(spark, source)
+        return _fingerprint(table or trees.list_tree(spark, resolve(spark, source)))
+
+    def chosen() -> str | list[str] | None:
+        if isinstance(classes, DataFrame):
+            keys = [key for key in CLASS_KEY if key in classes.columns]
+            return _fingerprint(classes.select(*keys).distinct())
+        return None if classes is None else sorted(set(classes))
+
+    return dict(zip(("data", "classes"), together(spark, data, chosen)))
 
 
 def _class_files(
@@ -98,7 +112,7 @@ def _class_files(
         for level in range(1, depth):
             folders = in_place(trees.list_folders(root, folders).where("is_folder"), level)
     files = trees.list_folders(root, in_place(folders, depth - 1)).where("NOT is_folder")
-    return materialize(in_place(files, depth).drop("is_folder"))
+    return materialize(trees.measure(root, in_place(files, depth)).select("file_path", "n_bytes"))
 
 
 @dataclass(frozen=True)

@@ -60,10 +60,34 @@ def save_model(
         **(extra_tables or {}),
     }
     with Output(stats.sparkSession, folder).publish(overwrite) as version:
-        write_tables(version, **tables)
-        prefix = version.removeprefix(f"{folder}/")
-        placed = {name: (f"{prefix}/{name}", table) for name, table in tables.items()}
-        write_manifest(version, placed, model.preset, model.by, model.n_buckets)
+        written = write_tables(version, **tables)
+        write_manifest(version, _placed(version, written), model.preset, model.by, model.n_buckets)
+
+
+def train_into(
+    docs: DataFrame,
+    folder: str,
+    preset: Preset,
+    by: tuple[str, ...] = (),
+    overwrite: bool = False,
+    extra_tables: Mapping[str, DataFrame] | None = None,
+) -> None:
+    """Train and publish a model. Its counts are written once, and the totals taken from there."""
+    tables = {
+        DOC_COUNTS: counting.class_doc_counts(docs, by),
+        TERM_COUNTS: counting.class_term_counts(preset.training_view(docs), by),
+        **(extra_tables or {}),
+    }
+    with Output(docs.sparkSession, folder).publish(overwrite) as version:
+        written = write_tables(version, **tables)
+        totals = counting.class_totals(written[TERM_COUNTS], by)
+        written |= write_tables(version, **{CLASS_TOTALS: totals})
+        write_manifest(version, _placed(version, written), preset, by)
+
+
+def _placed(version: str, tables: Mapping[str, DataFrame]) -> dict[str, tuple[str, DataFrame]]:
+    prefix = version.rpartition("/")[2]
+    return {name: (f"{prefix}/{name}", table) for name, table in tables.items()}
 
 
 def _model_version(spark: SparkSession, folder: str) -> str | None:

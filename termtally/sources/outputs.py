@@ -104,5 +104,5 @@ def require_same_settings(spark: SparkSession, folder: str, settings: dict) -> N
         lambda version: storage.write_json(spark, f"{version}/settings.json", settings)
     )
     recorded = recorded_settings(spark, folder)
-    if recorded != settings:
-        raise OutputError(f"{folder} was started with {recorded}, not {settings}")
+    if changed := sorted(k for k in recorded | settings if recorded.get(k) != settings.get(k)):
+        raise OutputError(f"{folder} was started with different {', '.join(changed)}: {recorded}")

@@ -43,6 +43,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in system.globStatus(location) or []]
+
+
 def names_from_last(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in a folder in descending order, fetched as needed; none if it is missing."""
     system, pattern = _locate(spark, f"{folder}/*")
@@ -108,7 +114,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context._jsc.sc().isLocal():
+        if context.master.partition("[")[0] != "local":
             raise OutputError(f"set {CHECKPOINT_SETTING} to a folder that the cluster shares")
         folder = tempfile.mkdtemp(prefix="termtally-")
     if context.getCheckpointDir() is None:

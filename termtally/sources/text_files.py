@@ -7,13 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.errors import ModelError
-from termtally.functions.model_text import MODEL_FILES, format_model_line
+from termtally.functions.model_text import (
+    DOC_COUNTS_FILE,
+    MODEL_FILES,
+    NARROW_DIGITS,
+    WIDE_DIGITS,
+    format_model_line,
+)
 from termtally.operators.ranking import number_chunks
 from termtally.operators.text_models import model_files
 from termtally.session import together
 from termtally.sources import storage
 
 SPLIT_KEY = ["_path", "_offset"]
+# Marks a model whose counts may exceed ten digits. Readers of the parts pass over such names.
+WIDE_MARKER = "_WIDE_COUNTS"
 
 
 def model_paths(location: str) -> dict[str, str]:
@@ -21,6 +29,18 @@ def model_paths(location: str) -> dict[str, str]:
     return {name: f"{location}/{name}" for name in MODEL_FILES}
 
 
+def count_digits(spark: SparkSession, location: str) -> int:
+    """The digits that a model's counts may have: ten, unless its writer has recorded more."""
+    is_wide = storage.exists(spark, f"{location}/{DOC_COUNTS_FILE}/{WIDE_MARKER}")
+    return WIDE_DIGITS if is_wide else NARROW_DIGITS
+
+
+def wide_models(spark: SparkSession, root: str) -> list[str]:
+    """The subfolders of ``root`` whose models may have counts of more than ten digits."""
+    markers = storage.matching_paths(spark, f"{root}/*/{DOC_COUNTS_FILE}/{WIDE_MARKER}")
+    return [path.split("/")[-3] for path in markers]
+
+
 def _scan(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """The lines under each path, with the file and the split that they came from."""
     scans = [
@@ -48,6 +68,12 @@ def scan_model_lines(spark: SparkSession, location: str | Mapping[str, str]) ->
     return _scan(spark, paths)
 
 
+def ordered_model_lines(spark: SparkSession, location: str) -> DataFrame:
+    """A model's lines with a ``line_no`` that orders them without counting, which takes no job."""
+    position = F.struct(*SPLIT_KEY, F.monotonically_increasing_id()).alias("line_no")
+    return scan_model_lines(spark, location).select("file_name", position, "line")
+
+
 def read_model_lines(spark: SparkSession, location: str | Mapping[str, str]) -> DataFrame:
     """A model's lines with their ``line_no``, from 1 through the parts in order of their names."""
     lines = scan_model_lines(spark, location)
@@ -77,11 +103,14 @@ def write_text_model(counts: DataFrame, location: str | Mapping[str, str]) -> No
     """Write a stored tally as a text model, one file after the other.
 
     Each file is a folder of parts that hold consecutive ranges of keys, so it is sorted as a
-    whole without passing through one task. The rows must pass ``fits_text_format``.
+    whole without passing through one task. The rows must pass ``fits_text_format``. Counts are
+    written in full, and the model is marked so that they are read back in full.
     """
     paths = model_paths(location) if isinstance(location, str) else location
     for name, rows in model_files(counts).items():
         rows.select(format_model_line(F.col("key"), F.col("n"))).write.text(paths[name])
+        if name == DOC_COUNTS_FILE:
+            storage.create_file(counts.sparkSession, f"{paths[name]}/{WIDE_MARKER}")
 
 
 def export_model_lines(lines: DataFrame, location: str) -> None:

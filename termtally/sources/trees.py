@@ -3,6 +3,10 @@
 Spark's own file sources hold the whole listing in one process and pass over empty files, but
 an empty file is a document. Here the listing is itself a DataFrame, and tasks reach the files
 through Arrow's file systems (local, HDFS, S3, GCS and Azure).
+
+No file system lets several clients share the listing of one folder. The task that lists a folder
+therefore only passes the names on, page by page; all tasks then measure and open the files,
+several at a time.
 """
 
 import os
@@ -10,9 +14,10 @@ import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
@@ -27,53 +32,85 @@ from termtally.sources import storage
 # Tasks get these functions with their closure, so executors need not install this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ENTRY_SCHEMA = "file_path string, is_folder boolean, n_bytes bigint"
+ENTRY_SCHEMA = "file_path string, is_folder boolean, n_bytes bigint, modified bigint"
+ENTRY_TYPES = (pa.string(), pa.bool_(), pa.int64(), pa.int64())
 ENTRIES_PER_BATCH = 10_000
 BYTES_PER_BATCH = 16 << 20
 BYTES_PER_TASK = 128 << 20
 OPEN_COST_BYTES = 4 << 10
+OPEN_FILES = 16
 
 
 def _connect(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
 
 
-def _entries(system: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int]]:
-    """Name, kind and size of what a folder holds; nothing if it is missing."""
-    if system.get_file_info(folder).type != arrow_fs.FileType.Directory:
+def _concurrently(function: Callable, items: Sequence) -> list:
+    """A function of each item, in order. Remote files cost mostly waiting, which threads share."""
+    size = len(items) // OPEN_FILES + 1
+    shares = [items[first : first + size] for first in range(0, len(items), size)]
+    with ThreadPoolExecutor(OPEN_FILES) as pool:
+        return list(chain.from_iterable(pool.map(lambda share: list(map(function, share)), shares)))
+
+
+def _entry(path: str, info: arrow_fs.FileInfo) -> tuple:
+    if info.type == arrow_fs.FileType.NotFound:
+        raise FileNotFoundError(info.path)
+    return path, not info.is_file, info.size or 0, info.mtime_ns
+
+
+def _entry_batch(entries: Sequence[tuple]) -> pa.RecordBatch:
+    names = [field.split()[0] for field in ENTRY_SCHEMA.split(",")]
+    return pa.record_batch(list(map(pa.array, zip(*entries), ENTRY_TYPES)), names)
+
+
+def _entries(system: arrow_fs.FileSystem, root: str, folder: str) -> Iterator[tuple]:
+    """What a folder holds, with sizes and times only where the listing brings them along."""
+    location = f"{root}/{folder}"
+    if system.get_file_info(location).type != arrow_fs.FileType.Directory:
         return
     if isinstance(system, arrow_fs.LocalFileSystem):
-        with os.scandir(folder) as entries:
-            yield from ((entry.name, entry.is_dir(), entry.stat().st_size) for entry in entries)
+        with os.scandir(location) as entries:
+            yield from ((posixpath.join(folder, e.name), e.is_dir(), None, None) for e in entries)
     else:
-        for info in system.get_file_info(arrow_fs.FileSelector(folder)):
-            yield info.base_name, not info.is_file, info.size or 0
+        for info in system.get_file_info(arrow_fs.FileSelector(location)):
+            yield _entry(posixpath.join(folder, info.base_name), info)
 
 
 def _list_task(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = _connect(uri)
-    entries = (
-        {"file_path": posixpath.join(folder, name), "is_folder": is_folder, "n_bytes": n_bytes}
-        for batch in batches
-        for folder in batch["file_path"].to_pylist()
-        for name, is_folder, n_bytes in _entries(system, f"{root}/{folder}")
-    )
-    while chunk := list(islice(entries, ENTRIES_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk)
+    folders = (folder for batch in batches for folder in batch["file_path"].to_pylist())
+    entries = (entry for folder in folders for entry in _entries(system, root, folder))
+    while page := list(islice(entries, ENTRIES_PER_BATCH)):
+        yield _entry_batch(page)
+
+
+def _measure_task(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = _connect(uri)
+
+    def measured(path: str) -> tuple:
+        return _entry(path, system.get_file_info(f"{root}/{path}"))
+
+    for batch in batches:
+        paths = batch["file_path"].to_pylist()
+        yield _entry_batch(_concurrently(measured, paths)) if batch["n_bytes"].null_count else batch
 
 
 def _read_task(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = _connect(uri)
+
+    def content(path: str) -> bytes:
+        with system.open_input_file(f"{root}/{path}") as file:
+            return file.read()
+
     for batch in batches:
-        contents, n_bytes = [], 0
-        for end, path in enumerate(batch["file_path"].to_pylist(), 1):
-            with system.open_input_file(f"{root}/{path}") as file:
-                contents.append(file.read())
-            n_bytes += len(contents[-1])
+        first, n_bytes = 0, 0
+        for end, size in enumerate(batch["n_bytes"].to_pylist(), 1):
+            n_bytes += size
             if n_bytes >= BYTES_PER_BATCH or end == len(batch):
-                rows = batch.slice(end - len(contents), len(contents))
-                yield rows.append_column("content", pa.array(contents, pa.binary()))
-                contents, n_bytes = [], 0
+                contents = _concurrently(content, batch["file_path"][first:end].to_pylist())
+                yield batch[first:end].append_column("content", pa.array(contents, pa.binary()))
+                first, n_bytes = end, 0
 
 
 def _write_task(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,18 +143,26 @@ def list_folders(root: str, folders: DataFrame) -> DataFrame:
     return shared.mapInArrow(task, ENTRY_SCHEMA)
 
 
+def measure(root: str, files: DataFrame) -> DataFrame:
+    """Fill in ``n_bytes`` and ``modified`` of listed files, which all tasks share out by path."""
+    spark = files.sparkSession
+    task = partial(_measure_task, storage.absolute_uri(spark, root))
+    shared = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return shared.mapInArrow(task, ENTRY_SCHEMA).drop("is_folder")
+
+
 def top_folder(spark: SparkSession) -> DataFrame:
     """The root itself, to start a listing from."""
     return literal_table(spark, [("",)], "file_path string")
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path`` and ``n_bytes`` of every file at any depth, hidden and empty ones too."""
+    """The path, size and time of every file at any depth, hidden and empty ones too."""
     entries = level = materialize(list_folders(root, top_folder(spark)))
     while not level.where("is_folder").isEmpty():
         level = materialize(list_folders(root, level.where("is_folder")))
         entries = entries.unionByName(level)
-    return entries.where("NOT is_folder").drop("is_folder")
+    return materialize(measure(root, entries.where("NOT is_folder")))
 
 
 def read_files(root: str, files: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """Reading, splitting and packing real folder trees."""
 
 import logging
+import threading
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from termtally import InputError, OutputError, open_corpus, read_documents
@@ -72,6 +75,43 @@ def test_packing_and_unpacking_keeps_every_byte(spark, tmp_path):
     assert len(repacked.inputFiles()) == 3
 
 
+def test_a_large_folder_is_listed_in_pages_of_bare_names(tree, monkeypatch):
+    monkeypatch.setattr(trees, "ENTRIES_PER_BATCH", 8)
+    pages = list(trees._list_task(tree, [pa.record_batch({"file_path": ["region/A"]})]))
+    assert [page.num_rows for page in pages] == [page["n_bytes"].null_count for page in pages]
+    assert [page.num_rows for page in pages] == [8, 8, 6]
+
+
+def test_a_task_opens_several_files_at_once(monkeypatch):
+    all_open = threading.Barrier(4, timeout=20)
+
+    class SlowFiles:
+        def open_input_file(self, path):
+            all_open.wait()
+            return pa.BufferReader(path.encode())
+
+    monkeypatch.setattr(trees, "_connect", lambda uri: (SlowFiles(), uri))
+    files = pa.record_batch({"file_path": list("abcd"), "n_bytes": [3] * 4})
+    (read,) = trees._read_task("r", [files])
+    assert read["content"].to_pylist() == [b"r/a", b"r/b", b"r/c", b"r/d"]
+
+
+def test_packing_one_class_keeps_all_its_reading_tasks(spark, tmp_path, monkeypatch):
+    n_cores, n_tasks = spark.sparkContext.defaultParallelism, spark.sparkContext.accumulator(0)
+    files = {f"t/only/{i}": "x" * 100 for i in range(4 * n_cores)}
+    read_task = trees._read_task
+
+    def counted(uri, batches):
+        n_tasks.add(int(TaskContext.get().partitionId() >= 2 * n_cores))
+        return read_task(uri, batches)
+
+    monkeypatch.setattr(trees, "_read_task", counted)
+    monkeypatch.setattr(trees, "BYTES_PER_TASK", 100 + trees.OPEN_COST_BYTES)
+    source = write_files(tmp_path / "tree", files)
+    packed = pack_corpus(spark, source, str(tmp_path / "pack"), bytes_per_file=400)
+    assert len(packed.inputFiles()) <= n_cores + 1 and n_tasks.value == 2 * n_cores
+
+
 def test_an_incomplete_pack_is_not_published(spark, tree, tmp_path, monkeypatch):
     read_files = trees.read_files
     monkeypatch.setattr(trees, "read_files", lambda *args: read_files(*args).where("n_bytes > 0"))

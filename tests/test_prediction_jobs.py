@@ -3,9 +3,13 @@
 import math
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from termtally import ModelError, OutputError, train
+from termtally import COMPAT, Model, ModelError, OutputError, predict, train
 from termtally.jobs import classification, evaluation
+from termtally.jobs.text_models import import_text_models
+from termtally.operators.reuse import literal_table
+from termtally.sources.text_files import write_text_model
 from tests.comparing import assert_rows
 from tests.samples import documents, table, write_files
 
@@ -32,6 +36,35 @@ def test_classification_writes_predictions_and_quarantine(spark, model_location,
     assert_rows(spark.read.parquet(f"{output}/v000001/quarantine"), [("job2", 3, "broken")])
 
 
+def test_malformed_model_lines_are_reported(spark, model_location, caplog):
+    classification.open_model(spark, model_location)
+    assert "1 malformed lines" in caplog.text
+
+
+def test_counts_beyond_ten_digits_survive_the_text_format(spark, tmp_path):
+    counts = [("big", None, 5), ("big", "x", 9), ("big", "y", 3 * 10**10)]
+    counts += [("small", None, 5), ("small", "x", 2), ("small", "z", 50)]
+    tally = literal_table(spark, counts, "label string, term string, n bigint")
+    write_text_model(tally, str(tmp_path / "ours"))
+    reloaded = classification.open_model(spark, str(tmp_path / "ours"), strict=True).model
+    docs = documents(spark, [(1, None, "x"), (2, None, "y")])
+    expected = predict(docs, Model.from_tally(tally, COMPAT)).collect()
+    assert sorted(row.predicted for row in expected) == ["big", "small"]
+    assert_rows(predict(docs, reloaded), expected)
+
+    write_files(tmp_path / "theirs", {"job1": "A\t1\n", "job3": "A\t30000000000\n"})
+    lines = import_text_models(spark, str(tmp_path), str(tmp_path / "_imported"))
+    assert_rows(lines.where("NOT ok").select("model_id", "file_name"), [("theirs", "job3")])
+
+
+@pytest.mark.parametrize("other", ["b\n", "a\na\n"])
+def test_two_texts_under_one_id_stop_the_job(spark, any_size, model_location, tmp_path, other):
+    docs = table(spark, "test_docs", [(7, None, "a\n"), (7, None, other)])
+    with pytest.raises(SparkRuntimeException, match=r"different texts .* \{7\}"):
+        classification.classify_documents(spark, model_location, docs, str(tmp_path / "out"))
+    assert not list(tmp_path.rglob("_FINISHED"))
+
+
 def test_classifying_a_folder_or_a_single_file(spark, model_location, tmp_path):
     folder = write_files(tmp_path / "in", {"one": "b\nb", "deep/er/two": "a", "_SUCCESS": ""})
 
@@ -83,7 +116,7 @@ def test_the_whole_flow_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
-    for step in ("save_model", "predict"):
+    for step in ("train_into", "predict"):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(evaluation, step, stop)
             run()

@@ -75,6 +75,16 @@ def test_the_shared_folder_is_the_one_that_the_cluster_names():
     assert chosen == ["hdfs:///shared"]
 
 
-def test_a_cluster_never_gets_a_local_temporary_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
+def test_a_cluster_never_gets_a_local_temporary_folder(master):
     with pytest.raises(OutputError, match="spark.checkpoint.dir"):
-        storage.shared_folder(session_like("yarn", None)[0])
+        storage.shared_folder(session_like(master, None)[0])
+
+
+def test_a_scratch_folder_is_removed_and_its_neighbours_stay(spark):
+    neighbour = storage.scratch_path(spark, "work")
+    storage.make_folder(spark, neighbour)
+    with pytest.raises(InterruptedError), storage.scratch_folder(spark, "work") as folder:
+        storage.create_file(spark, f"{folder}/part")
+        raise InterruptedError
+    assert not storage.exists(spark, folder) and storage.exists(spark, neighbour)

@@ -87,7 +87,7 @@ def test_a_model_is_replaced_only_on_request(spark, tmp_path):
     assert_rows(model.class_stats, [("b", 1, 1, 1)])
 
 
-def test_training_resumes_wherever_it_stopped(spark, tmp_path):
+def test_training_resumes_wherever_it_stopped(spark, tmp_path, monkeypatch):
     def run(rows, **options):
         docs = table(spark, "train_docs", rows)
         return training.train_resumably(spark, docs, str(tmp_path), ["a", "b"], COMPAT, **options)
@@ -99,10 +99,32 @@ def test_training_resumes_wherever_it_stopped(spark, tmp_path):
         with pytest.raises(ModelError, match="no finished model"):
             load_model(spark, str(tmp_path))
 
-    # With the corpus gone, the last step can only have come from the saved term counts.
+    # With no documents to read, the last step can only have come from the saved term counts.
+    monkeypatch.setattr(training, "read_documents", lambda *_: table(spark, "train_docs", []))
     for _ in range(2):
-        assert_rows(run([]).class_stats, [("a", 2, 2, 1), ("b", 1, 0, 0)])
+        assert_rows(run(DOCS).class_stats, [("a", 2, 2, 1), ("b", 1, 0, 0)])
     assert [len(list((tmp_path / step).iterdir())) for step in steps] == [2, 2, 2]
 
     with pytest.raises(OutputError, match="was started with"):
         training.train_resumably(spark, table(spark, "train_docs", DOCS), str(tmp_path), ["c"])
+
+
+def test_training_is_not_resumed_on_another_table(spark, tmp_path):
+    def run(rows, **options):
+        docs = table(spark, "train_docs", rows)
+        return training.train_resumably(spark, docs, str(tmp_path), **options)
+
+    with pytest.raises(training.TrainingStopped):
+        run([(1, "a", "x"), (2, "b", "y")], stop_in=TERM_COUNTS)
+    with pytest.raises(OutputError, match="different data"):
+        run([(1, "a", "x"), (2, "b", "z")])
+    assert_rows(run([(2, "b", "y"), (1, "a", "x")]).term_counts, [("a", "x", 1), ("b", "y", 1)])
+
+
+def test_training_is_not_resumed_on_an_edited_tree(spark, tmp_path):
+    locations = write_files(tmp_path / "tree", {"a/1": "x"}), str(tmp_path / "model")
+    with pytest.raises(training.TrainingStopped):
+        training.train_resumably(spark, *locations, stop_in=TERM_COUNTS)
+    write_files(tmp_path / "tree", {"a/1": "y"})
+    with pytest.raises(OutputError, match="different data"):
+        training.train_resumably(spark, *locations)
