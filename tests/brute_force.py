@@ -4,6 +4,10 @@ import math
 from collections import Counter, defaultdict
 
 
+def lines_of(content):
+    return [line.decode() for line in (content or "").encode().splitlines()]
+
+
 class Counts:
     """Weighted document and term counts per class."""
 
