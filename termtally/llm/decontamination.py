@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from termtally.llm.arrays import bounds_of, distinct, owners_of
+from termtally.llm.arrays import bounds_of, distinct, groups_of, owners_of
 from termtally.llm.bm25 import Index
 from termtally.llm.frames import identity, per_text, select_as, store, text_or_empty, unwrap, wrap
 from termtally.llm.words import Words, split_words
@@ -72,15 +72,15 @@ class Matcher:
     def leaks(self, texts: Sequence[str]) -> list[list[tuple]]:
         """For each text, its best passage for every item that it leaks."""
         best = [{} for _ in texts]
-        for text, item, score, passage in self._retrieve(texts) if self._items else ():
-            if overlaps := self._verify(item, passage):
+        for text, item, score, runs in self._retrieve(texts) if self._items else ():
+            if overlaps := self._verify(item, runs):
                 best[text][item] = max(best[text].get(item, ()), (*overlaps, score))
         return [
             [(self._items[item][0], score, *parts) for item, (_, *parts, score) in found.items()]
             for found in best
         ]
 
-    def _retrieve(self, texts: Sequence[str]) -> Iterator[tuple[int, int, float, list[int]]]:
+    def _retrieve(self, texts: Sequence[str]) -> Iterator[tuple[int, int, float, set]]:
         """Query the index with every passage. Passage ``i`` is the strides ``i`` and ``i + 1``."""
         words, stride = plain_words(texts), self._stride
         n_passages = np.maximum(-(-words.counts // stride) - 1, 1)
@@ -94,17 +94,21 @@ class Matcher:
         pairs = distinct(np.concatenate(keys))
         hits = self._index.search(pairs >> 32, pairs & 0xFFFFFFFF, self._criteria.min_score)
 
-        owners = owners_of(n_passages)[hits.queries]
-        starts = first_word[owners] + (hits.queries - first_passage[owners]) * stride
-        ends = np.minimum(starts + 2 * stride, first_word[owners + 1])
-        passages = (words.hashes[start:end].tolist() for start, end in zip(starts, ends))
-        return zip(owners.tolist(), hits.items.tolist(), hits.scores.round(9).tolist(), passages)
-
-    def _verify(self, item: int, passage: list[int]) -> tuple[float, float, float] | None:
-        """The covered shares of the whole item, its question and its answer, if they suffice."""
+        owners = owners_of(n_passages)
+        for found in groups_of(hits.queries):
+            passage = hits.queries[found[0]]
+            text = owners[passage]
+            start = first_word[text] + (passage - first_passage[text]) * stride
+            own = words.hashes[start : min(start + 2 * stride, first_word[text + 1])]
+            present = set(_word_runs(own.tolist(), self._criteria.run_words))
+            for item, score in zip(hits.items[found].tolist(), hits.scores[found].tolist()):
+                yield text, item, round(score, 9), present
+
+    def _verify(self, item: int, present: set) -> tuple[float, float, float] | None:
+        """The shares of an item, its question and its answer that runs cover, if they suffice."""
         _, hashes, n_answer = self._items[item]
         n, n_question = self._criteria.run_words, len(hashes) - n_answer
-        present, covered = set(_word_runs(passage, n)), bytearray(len(hashes))
+        covered = bytearray(len(hashes))
         for start, run in enumerate(_word_runs(hashes.tolist(), n)):
             if run in present:
                 covered[start : start + n] = b"\1" * n
