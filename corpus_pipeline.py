@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from termtally.llm.decontamination import decontaminate
-from termtally.llm.frames import store
+from termtally.llm.frames import working_tables
 from termtally.llm.mixing import mix_sources
 from termtally.llm.near_dedup import drop_near_duplicates
 from termtally.llm.quality_classifier import filter_by_quality, fit_quality_model, is_held_out
@@ -71,9 +71,10 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """
     *preparations, (_, finish) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in preparations:
-        docs = store(stage(spark, docs, sf_dir))
-    return finish(spark, docs, sf_dir, output)
+    with working_tables(spark) as keep:
+        for _, stage in preparations:
+            docs = keep(stage(spark, docs, sf_dir))
+        return finish(spark, docs, sf_dir, output)
 
 
 def main() -> None:
