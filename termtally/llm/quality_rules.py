@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtally.llm.arrays import GOLDEN, bounds_of, sizes_of
+from termtally.llm.arrays import GOLDEN, bounds_of, owners_of, sizes_of
 from termtally.llm.frames import join_summary, per_text, store, unwrap, with_fields, wrap
 from termtally.llm.quantile_sketch import quantiles, sketch
 from termtally.llm.words import Words, covered_words, ngrams, split_words
@@ -29,7 +29,7 @@ CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 UTF8_CONTINUATIONS = bytes(range(0x80, 0xC0))
 COUNTS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-    "n_repeat_words bigint, n_lines bigint, n_capitals bigint"
+    "n_repeat_words bigint, n_lines bigint, n_capitals bigint, n_echoes bigint"
 )
 
 
@@ -57,7 +57,7 @@ SIGNALS = (
     Signal("symbols", "n_symbols", "word_chars", 0.01),
     Signal("capitals", "n_capitals", "word_chars", 0.08),
     Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.12),
-    Signal("repeated_words", "n_repeat_words", "n_words", 0.07),
+    Signal("echoes", "n_echoes", "n_words", 0.07),
 )
 
 
@@ -66,8 +66,8 @@ def count_signals(docs: DataFrame) -> DataFrame:
 
     Words end at ASCII white space. ``word_chars`` are their code points. ``n_lines`` have a word,
     and ``n_dup_lines`` of them equal an earlier one. ``n_repeat_words`` lie in a run of 8 words
-    that the text holds twice or more. ``base_failed`` marks what no source should keep: fewer
-    than 20 words, or more than 30% of them repeated.
+    that the text holds twice or more, and ``n_echoes`` equal the word before them. ``base_failed``
+    marks what no source should keep: fewer than 20 words, or more than 30% of them repeated.
     """
     counted = with_fields(docs, per_text(_count, COUNTS))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -79,6 +79,8 @@ def _count(texts: list[bytes]) -> dict:
         return sizes_of([text.translate(None, unwanted) for text in texts])
 
     words = split_words(texts)
+    owners = owners_of(words.counts)
+    echoes = (np.diff(words.hashes) == 0) & (np.diff(owners) == 0)
     lines = [[line for line in text.split(b"\n") if line.strip()] for text in texts]
     return {
         "n_words": words.counts,
@@ -88,6 +90,7 @@ def _count(texts: list[bytes]) -> dict:
         "n_repeat_words": _repeated_words(words),
         "n_lines": sizes_of(lines),
         "n_capitals": sizes_of(texts) - sizes_without(CAPITALS),
+        "n_echoes": np.bincount(owners[1:][echoes], minlength=len(texts)),
     }
 
 

@@ -34,8 +34,10 @@ def test_counts(spark):
     texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(200)]
     texts += [" ".join(map(str, [*range(9), *range(n)])) for n in (50, 51)]
     rows = [*enumerate(texts), *odd_texts()]
-    found = count_signals(texts_table(spark, rows)).drop("text", "n_lines", "n_capitals")
-    assert_rows(found, [(i, *counts_of(text or "")) for i, text in rows])
+    found, others = count_signals(texts_table(spark, rows)), ["n_lines", "n_capitals", "n_echoes"]
+    assert_rows(found.drop("text", *others), [(i, *counts_of(text or "")) for i, text in rows])
+    found = count_signals(texts_table(spark, [(1, "Ha Ha\n\nHa ha"), (2, "ha É")], 1))
+    assert_rows(found.select(*others), [(2, 3, 2), (1, 0, 0)])
 
 
 def test_sketches_merge_exactly_and_keep_their_error_bound(spark):
@@ -72,6 +74,7 @@ def test_the_same_text_passes_in_one_source_and_fails_in_another(spark, configur
         (code, "xx", "tiny", True),
         (plain, "rare", "tiny", True),
         (lambda: plain().upper(), "en", "news", False),
+        (lambda: re.sub(r"\w+ ", r"\g<0>" * 3, plain()), "en", "news", False),
         (lambda: "too short", "en", "news", False),
         (lambda: None, "none", "usable", False),
     ]
