@@ -28,6 +28,8 @@ from termtally.llm.frames import (
 from termtally.llm.minhash import shingle_sets, sketch
 from termtally.llm.similarity_join import Limits, SimilarityJoin, with_root
 
+SETS_PER_FILE = 200_000
+
 
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, forest: Forest | None = None, limits: Limits = Limits()
@@ -65,8 +67,15 @@ def _group(docs: DataFrame, shingle_words: int, forest: Forest, limits: Limits)
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
     texts = select_as(docs, doc_id=F.col("doc_id"), **identity(), text=text_or_empty())
-    with working_tables(docs.sparkSession) as keep:
-        rows = keep(_fingerprint(texts, shingle_words))
+    with working_tables(docs.sparkSession) as write:
+        rows = write(_fingerprint(texts, shingle_words))
+        n_cores = docs.sparkSession.sparkContext.defaultParallelism
+        n_files = max(rows.count() // SETS_PER_FILE, 2 * n_cores)
+
+        def keep(table: DataFrame) -> DataFrame:
+            """These tables are narrow, and a file per shuffle partition would be tiny."""
+            return write(table.coalesce(n_files))
+
         sets = keep(_distinct_sets(rows))
 
         def shingles_of(ids: DataFrame) -> DataFrame:

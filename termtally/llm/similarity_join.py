@@ -167,7 +167,7 @@ class SimilarityJoin:
     def _without_crowds(self, members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The members that are in no crowd, and the groups that compare others with the crowds."""
         size = self.limits.n_slices(self.limits.crowd).alias("size")
-        parts = members.groupBy("node", "root").agg(size).where("size > 1")
+        parts = members.where("root != id").groupBy("node", "root").agg(size).where("size > 1")
         # Only the largest crowd leaves a node. Any other leaves its children, if it gets that far.
         largest = F.max(F.struct("size", "root"))["root"].alias("crowd")
         nodes = self.keep(parts.groupBy("node").agg(largest))
