@@ -3,7 +3,8 @@
 An output holds two Parquet tables and a manifest:
 
 * ``blocks``: one row per run of whole documents, with their ids and lengths and a rANS frame of
-  their tokens. Each task writes one ``shard``; ``offset`` counts its tokens before a block.
+  their tokens. Blocks that one task writes in a row form a ``shard``, and ``offset`` counts the
+  shard's tokens before a block.
 * ``shards``: the number of tokens before each shard.
 * ``tokens.json``: the vocabulary, and the frequency table that all frames share.
 
@@ -11,12 +12,12 @@ Every block starts from its own checkpoint and carries its own checksum, so any
 any block, and damage is both noticed and confined.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from pathlib import PurePath
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +34,8 @@ from termtally.llm.tokenizing import Vocabulary
 from termtally.sources import storage
 from termtally.sources.outputs import Output
 
-BLOCKS = "shard int, offset bigint, doc_ids array<bigint>, lengths array<bigint>, frame binary"
-SHARDS = "shard int, shard_start bigint"
+BLOCKS = "shard bigint, offset bigint, doc_ids array<bigint>, lengths array<bigint>, frame binary"
+SHARDS = "shard bigint, shard_start bigint"
 MANIFEST = "tokens.json"
 # Frames are large and already compressed. Row groups of a few keep writers and readers small.
 BLOCK_FILE_OPTIONS = {
@@ -63,11 +64,11 @@ def write_token_files(
     spark, vocabulary = docs.sparkSession, vocabulary or Vocabulary()
     with Output(spark, path).publish(overwrite) as folder, working_tables(spark) as keep:
         doc_id = F.col("doc_id").cast("bigint")
-        tokens = keep(select_as(docs, doc_id=doc_id, ids=vocabulary.packed_ids(spark)))
+        tokens = keep(_numbered(select_as(docs, doc_id=doc_id, ids=vocabulary.packed_ids(spark))))
         counts = _count_ids(tokens, vocabulary.id_type, vocabulary.n_ids)
         frequencies = frequencies_from(counts)
         if sort_by_id:
-            tokens = tokens.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("ids"))
+            tokens = _numbered(tokens.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("ids")))
         blocks = _encode_blocks(tokens, vocabulary.id_type, Coder(frequencies), block_tokens)
         blocks.write.options(**BLOCK_FILE_OPTIONS).parquet(f"{folder}/blocks")
         written = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks")
@@ -81,6 +82,11 @@ def write_token_files(
         storage.write_json(spark, f"{folder}/{MANIFEST}", manifest)
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Record the order of the rows, which a table does not keep between its files."""
+    return rows.withColumn("position", F.monotonically_increasing_id())
+
+
 def _count_ids(tokens: DataFrame, id_type: np.dtype, n_ids: int) -> np.ndarray:
     """How often each id occurs in the whole corpus. Each task sends one row per id at most."""
 
@@ -99,18 +105,22 @@ def _count_ids(tokens: DataFrame, id_type: np.dtype, n_ids: int) -> np.ndarray:
     return totals
 
 
-def _runs_of_documents(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[list[tuple]]:
-    """Consecutive rows, cut as soon as their packed ids reach a size."""
-    run, size = [], 0
+def _runs_of_documents(
+    batches: Iterable[pa.RecordBatch], n_bytes: int
+) -> Iterator[tuple[int, list[tuple]]]:
+    """Consecutive rows of about a size, each with the position at which its shard begins."""
+    shard, expected, run, size = None, None, [], 0
     for batch in batches:
-        for doc_id, ids in zip(batch["doc_id"], batch["ids"]):
-            run.append((doc_id.as_py(), ids.as_py()))
-            size += len(run[-1][1])
-            if size >= n_bytes:
-                yield run
+        columns = (batch[name].to_pylist() for name in ("position", "doc_id", "ids"))
+        for position, doc_id, ids in zip(*columns):
+            if run and (position != expected or size >= n_bytes):
+                yield shard, run
                 run, size = [], 0
+            shard = shard if position == expected else position
+            run.append((doc_id, ids))
+            expected, size = position + 1, size + len(ids)
     if run:
-        yield run
+        yield shard, run
 
 
 def _encode_blocks(
@@ -119,19 +129,20 @@ def _encode_blocks(
     schema = arrow_schema(BLOCKS)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, offset = TaskContext.get().partitionId(), 0
-        for run in _runs_of_documents(batches, block_tokens * id_type.itemsize):
+        written = Counter()
+        for shard, run in _runs_of_documents(batches, block_tokens * id_type.itemsize):
             doc_ids, packed = zip(*run)
             ids = np.frombuffer(b"".join(packed), id_type)
-            block = shard, offset, doc_ids, sizes_of(packed) // id_type.itemsize, coder.encode(ids)
+            lengths = sizes_of(packed) // id_type.itemsize
+            block = shard, written[shard], doc_ids, lengths, coder.encode(ids)
             yield pa.record_batch([[value] for value in block], schema=schema)
-            offset += len(ids)
+            written[shard] += len(ids)
 
     return tokens.mapInArrow(encode, BLOCKS)
 
 
 def _shard_starts(blocks: DataFrame) -> DataFrame:
-    """A running total over one row per writing task."""
+    """A running total over about one row per writing task."""
     n_tokens = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, n: total + n)
     sizes = blocks.groupBy("shard").agg(F.sum(n_tokens).alias("n"))
     start = F.sum("n").over(Window.orderBy("shard")) - F.col("n")
@@ -147,7 +158,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     """
     folder = Output(spark, path).current()
     coder = Coder(np.array(storage.read_json(spark, f"{folder}/{MANIFEST}")["frequencies"]))
-    ddl = "shard int, doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+    ddl = "shard bigint, doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
     ddl += ", ids array<int>" if with_ids else ""
     schema = arrow_schema(ddl)
 

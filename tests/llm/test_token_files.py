@@ -97,7 +97,7 @@ def test_every_damaged_byte_and_a_wrong_table_are_noticed():
 def test_files_hold_every_row_in_order(spark, tmp_path, configure, sort_by_id):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rng, tokenizer = random.Random(2), Tokenizer.from_str(read_vocabulary("word_bpe_49k.json"))
-    rows = [*odd_texts(), *((i, prose(rng, i)) for i in rng.sample(range(150), 150))]
+    rows = [*((i, prose(rng, i)) for i in rng.sample(range(150), 150)), *odd_texts()]
     path = str(tmp_path / "tokens")
     write_token_files(texts_table(spark, rows), path, sort_by_id=sort_by_id, block_tokens=900)
     stored = read_token_files(spark, path)
