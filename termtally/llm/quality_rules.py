@@ -17,7 +17,6 @@ from termtally.llm.arrays import GOLDEN, bounds_of, owners_of, sizes_of
 from termtally.llm.frames import join_summary, per_text, store, unwrap, with_fields, wrap
 from termtally.llm.quantile_sketch import quantiles, sketch
 from termtally.llm.words import Words, covered_words, ngrams, split_words
-from termtally.operators.joins import join_null_safe
 
 GROUP = ("lang", "source")
 MIN_WORDS = 20
@@ -132,9 +131,10 @@ def fit_thresholds(
         found = quantiles(sketches, [*by, "signal"], lower=0.25, upper=0.75)
         return found.select(*by, "signal", F.struct("n", "lower", "upper").alias(name))
 
-    levels = join_null_safe(
-        quartiles("own", *GROUP), quartiles("language", "lang"), ["lang", "signal"], "inner"
-    ).join(quartiles("corpus"), "signal")
+    languages = store(quartiles("language", "lang"))
+    levels = join_summary(quartiles("own", *GROUP), languages, ["lang", "signal"], F.col("source"))
+    # The corpus has one row per signal.
+    levels = levels.join(F.broadcast(quartiles("corpus")), "signal")
     enough = [F.when(F.col(f"{n}.n") >= min_documents, F.col(n)) for n in ("own", "language")]
     chosen = levels.select(*GROUP, "signal", F.coalesce(*enough, "corpus").alias("quartiles"))
     lower, upper, fences = F.col("quartiles.lower"), F.col("quartiles.upper"), []
