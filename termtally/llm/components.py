@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtally.llm.frames import Store, join_summary, select_as
+from termtally.llm.frames import Store, select_as
+from termtally.operators.joins import join_spread
 
 
 def connected_components(links: DataFrame, keep: Store) -> DataFrame:
@@ -12,13 +13,14 @@ def connected_components(links: DataFrame, keep: Store) -> DataFrame:
     Roots themselves are left out. In each pass, a vertex takes its smallest neighbour as its
     parent. The link to the parent moves on to the grandparent, and every other link moves to the
     parents of its ends (Liu and Tarjan, 2019). The links never become more, chains halve, and the
-    passes end when only stars are left. Each pass is stored with ``keep``.
+    passes end when only stars are left. Each pass is stored with ``keep``, and both joins are
+    salted, because one vertex may be linked to most others.
     """
     edges = select_as(links, a=F.greatest("a", "b"), b=F.least("a", "b")).where("a > b")
     while True:
         parents = keep(edges.groupBy("a").agg(F.min("b").alias("parent_a")))
-        joined = join_summary(edges, parents, ["a"], by=F.col("b"))
-        joined = join_summary(joined, parents.toDF("b", "parent_b"), ["b"], by=F.col("a"))
+        joined = join_spread(edges, parents, ["a"], by=F.col("b"))
+        joined = join_spread(joined, parents.toDF("b", "parent_b"), ["b"], by=F.col("a"))
         to_parent, above_b = F.col("b") == F.col("parent_a"), F.coalesce("parent_b", "b")
         ends = F.when(to_parent, F.col("a")).otherwise(F.col("parent_a")), above_b
         settled = to_parent & F.col("parent_b").isNull()

@@ -16,7 +16,6 @@ from termtally.llm.chosen_path import Forest
 from termtally.llm.frames import (
     identity,
     join_per_document,
-    join_summary,
     per_text,
     select_as,
     store,
@@ -27,6 +26,7 @@ from termtally.llm.frames import (
 )
 from termtally.llm.minhash import shingle_sets, sketch
 from termtally.llm.similarity_join import Limits, SimilarityJoin, with_root
+from termtally.operators.joins import join_spread
 
 SETS_PER_FILE = 200_000
 
@@ -56,8 +56,8 @@ def drop_near_duplicates(
     """
     grouped = _group(docs, shingle_words, forest or Forest(), limits)
     leads = (F.col("doc") == F.col("leader.doc")) & (F.col("version") == F.col("leader.version"))
-    members = grouped.where("leader IS NOT NULL").select("doc", "version", leads.alias("leads"))
-    rows = join_per_document(wrap(docs, **identity()), store(members.distinct()))
+    members = store(grouped.select("doc", "version", leads.alias("leads")).dropna().distinct())
+    rows = wrap(docs, **identity()).join(members.hint("merge"), ["doc", "version"], "left")
     leaders = rows.where("leads").dropDuplicates(["doc", "version"])
     return rows.where("leads IS NULL").union(leaders).select("row.*")
 
@@ -85,12 +85,12 @@ def _group(docs: DataFrame, shingle_words: int, forest: Forest, limits: Limits)
 
         sketched = sets.select("id", "n_shingles", "sketch")
         roots = SimilarityJoin(sketched, shingles_of, forest, limits, keep).components()
-        rooted = with_root(sets.drop("sketch"), roots)
+        rooted = keep(with_root(sets.drop("sketch"), roots))
         groups = rooted.groupBy("root").agg(F.min("first").alias("leader"), F.sum("n").alias("n"))
-        leaders = keep(groups.where("n > 1").select("root", "leader"))
-        led = join_summary(rooted, leaders, ["root"], by=F.col("id")).where("leader IS NOT NULL")
-        led = keep(led.select("digest", "leader"))
-        return store(join_summary(rows, led, ["digest"], by=F.col("doc")).drop("digest", "sketch"))
+        leaders = groups.where("n > 1").select("root", "leader")
+        led = join_spread(rooted, leaders, ["root"], by=F.col("id"), how="inner")
+        grouped = join_spread(rows, led.select("digest", "leader"), ["digest"], by=F.col("doc"))
+        return store(grouped.drop("digest", "sketch").coalesce(n_files))
 
 
 def _fingerprint(texts: DataFrame, shingle_words: int) -> DataFrame:

@@ -162,7 +162,8 @@ class SimilarityJoin:
 
         groups = self.keep(groups)
         full = groups.join(self.shingles_of(groups.select("id").distinct()).hint("merge"), "id")
-        return full.repartition("group").sortWithinPartitions("group").mapInArrow(confirm, LINKS)
+        together = full.repartition("group").sortWithinPartitions("group")
+        return together.mapInArrow(confirm, LINKS).distinct()
 
     def _without_crowds(self, members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The members that are in no crowd, and the groups that compare others with the crowds."""
