@@ -18,7 +18,8 @@ from termtally.sources.storage import scratch_folder, scratch_path
 
 LAST_ID = 2**63 - 1
 PORTION_BYTES = 1 << 19
-GROUP_BATCH_BYTES = 8 << 20
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -83,7 +84,7 @@ def whole_groups(
     """Batches sorted by integer keys, cut anew between groups, with the size of each group."""
     rest = None
     for batch in batches:
-        step = batch.num_rows * GROUP_BATCH_BYTES // (batch.nbytes + 1) + 1
+        step = batch.num_rows * BATCH_BYTES // (batch.nbytes + 1) + 1
         for first in range(0, batch.num_rows, step):
             rows = batch.slice(first, step)
             rows = rows if rest is None else pa.concat_batches([rest, rows])
@@ -110,7 +111,13 @@ def per_text(
 
 
 def computed_once(function: Callable, ddl: str) -> Callable[..., Column]:
-    """An Arrow UDF that the optimizer may not copy into each filter that reads its result."""
+    """An Arrow UDF that the optimizer may not copy into each filter that reads its result.
+
+    Spark's default batches hold up to 64 MB of text, several times over in each task. A session
+    that has not chosen a size gets a smaller one.
+    """
+    settings = SparkSession.active().conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, str(BATCH_BYTES)))
     return F.arrow_udf(function, ddl).asNondeterministic()
 
 
@@ -148,3 +155,8 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
     numbers = count()
     with scratch_folder(spark, "work") as folder:
         yield lambda rows: _write_and_reopen(rows, f"{folder}/{next(numbers)}")
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk of finished jobs now. Spark does so only after a garbage collection."""
+    getattr(spark._jvm, "java.lang.System").gc()

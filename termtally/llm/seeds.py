@@ -68,16 +68,22 @@ def route_segments(pieces: DataFrame, window: int, seed_bytes: int, attempt: int
 
 
 def _pack(holders: np.ndarray) -> bytes:
-    """Records byte plane by byte plane, in which form the shuffle compresses them well."""
-    return holders.view(np.uint8).reshape(-1, HOLDER.itemsize).T.tobytes()
+    """Records in the order of their keys: a count, and the compressed planes of their bytes."""
+    steps = holders.copy()
+    steps["key"][1:] -= holders["key"][:-1]
+    planes = steps.view(np.uint8).reshape(-1, HOLDER.itemsize).T.tobytes()
+    return len(planes).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The records of all rows, and the row of each."""
-    blobs = table["holders"].to_pylist()
-    planes = [np.frombuffer(blob, np.uint8).reshape(HOLDER.itemsize, -1) for blob in blobs]
-    holders = np.frombuffer(np.concatenate(planes, axis=1).T.tobytes(), HOLDER)
-    return holders, owners_of(sizes_of(blobs) // HOLDER.itemsize)
+    parts = []
+    for blob in table["holders"].to_pylist():
+        planes = pa.decompress(blob[4:], int.from_bytes(blob[:4], "little"), "zstd")
+        records = np.frombuffer(planes, np.uint8).reshape(HOLDER.itemsize, -1).T.flatten()
+        parts.append(records.view(HOLDER))
+        parts[-1]["key"] = np.cumsum(parts[-1]["key"])
+    return np.frombuffer(b"".join(parts), HOLDER), owners_of(sizes_of(parts))
 
 
 def _find_homes(reports: pa.Table) -> pa.Table:

@@ -24,6 +24,7 @@ from termtally.llm.arrays import bounds_of, owners_of, portions, ranges, runs, s
 from termtally.llm.frames import (
     arrow_schema,
     identity,
+    release_shuffles,
     select_as,
     store,
     text_or_empty,
@@ -43,7 +44,7 @@ BROKEN_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
 def remove_repeated_strings(
-    docs: DataFrame, min_bytes: int = 50, seed_bytes: int = 24
+    docs: DataFrame, min_bytes: int = 50, seed_bytes: int = 32
 ) -> DataFrame:
     """Remove each byte in a string of ``min_bytes`` that a document with a smaller id holds too.
 
@@ -70,7 +71,7 @@ def remove_repeated_strings(
     )
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int = 50, seed_bytes: int = 24) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_bytes: int = 50, seed_bytes: int = 32) -> DataFrame:
     """The ``removed`` runs of each ``doc`` and ``version`` that has any."""
     if min(min_bytes, seed_bytes) < 1:
         raise ValueError("matches and seeds have at least one byte")
@@ -79,6 +80,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, seed_bytes: int = 24) -
         for attempt in count():
             segments = route_segments(pieces, min_bytes, seed_bytes, attempt)
             outcomes = keep(_match(segments, min_bytes))
+            release_shuffles(docs.sparkSession)
             matches.append(outcomes.where("bytes IS NULL"))
             pieces, seed_bytes = outcomes.where("bytes IS NOT NULL").drop("end"), min_bytes
             if pieces.isEmpty():
