@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termtally.llm.frames import identity, select_as, text_or_empty, unwrap, wrap
+from termtally.llm.frames import identity, select_as, store, text_or_empty, unwrap, wrap
 from termtally.llm.spans import evaluated_once, map_gaps, merge_spans, span, total_length
 from termtally.operators.joins import salt_of
 
@@ -23,9 +23,9 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     """
     if window < 1:
         raise ValueError("a window has at least one line")
-    later = _later_occurrences(_windows(docs, window))
+    later = _later_occurrences(_windows(docs, window).distinct())
     spans = F.sort_array(F.collect_set(span(F.col("start"), F.col("start") + window)))
-    found = later.groupBy("doc", "version").agg(spans.alias("spans"))
+    found = store(later.groupBy("doc", "version").agg(spans.alias("spans")))
     rows = wrap(docs, **identity()).join(found.hint("merge"), ["doc", "version"], "left")
     parts = evaluated_once(
         lines=F.split(text_or_empty("row.text"), "\n"),

@@ -47,9 +47,11 @@ def route_segments(pieces: DataFrame, window: int, seed_bytes: int, attempt: int
     over several shards, which each get the source. ``has_rivals`` tells whether a piece other
     than the home shares any seed of a query.
     """
-    size = F.octet_length("bytes")
-    totals = pieces.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.sum(size - window + 1)))
-    n_bytes, n_windows = totals.first()
+    sizes = pieces.groupBy("doc", "version", "start", F.octet_length("bytes").alias("size")).count()
+    totals = "size", f"size - {window - 1}", "size * (count - 1)"
+    n_bytes, n_windows, repeated = sizes.selectExpr([f"nvl(sum({t}), 0)" for t in totals]).first()
+    # Repeated rows do no harm to the result, but all copies of one would meet in the same block.
+    pieces = pieces.distinct() if repeated > BLOCK_BYTES else pieces
     n_seeds = n_windows * 2 / (window - seed_bytes + 2)
     n_cores = pieces.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(max(n_bytes / BLOCK_BYTES, n_seeds / BLOCK_SEEDS)), 2 * n_cores)

@@ -68,7 +68,8 @@ def write_token_files(
         counts = _count_ids(tokens, vocabulary.id_type, vocabulary.n_ids)
         frequencies = frequencies_from(counts)
         if sort_by_id:
-            tokens = _numbered(tokens.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("ids")))
+            order = F.asc_nulls_last("doc_id"), F.xxhash64("ids"), "position"
+            tokens = _numbered(tokens.orderBy(*order))
         blocks = _encode_blocks(tokens, vocabulary.id_type, Coder(frequencies), block_tokens)
         blocks.write.options(**BLOCK_FILE_OPTIONS).parquet(f"{folder}/blocks")
         written = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks")

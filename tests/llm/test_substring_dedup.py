@@ -69,7 +69,7 @@ def test_copies_passages_and_odd_rows(spark):
     texts += [f"{prose(rng, 3)} {passage} {prose(rng, 3)}" for _ in range(700)]
     texts += [long + long, long[16_000:17_000], "y" * 49, "y" * 49, "z" * 50, "z" * 51]
     rng.shuffle(texts)
-    check(spark, [*enumerate(texts), *odd_texts()], 50, 24)
+    check(spark, [*enumerate(texts), *odd_texts()], 50, 32)
 
 
 @pytest.mark.parametrize("n, seed_bytes", [(12, 3), (9, 9), (1, 24)])
@@ -88,6 +88,12 @@ def test_colliding_hashes_only_add_passes(spark, monkeypatch):
     check(spark, [(i, "".join(rng.choices("ab", k=40))) for i in range(20)], 10, 5)
 
 
+def test_a_row_repeated_beyond_the_size_of_a_block(spark, monkeypatch):
+    monkeypatch.setattr(seeds, "BLOCK_BYTES", 1000)
+    text = prose(random.Random(5), 40)
+    check(spark, [(1, text[:80]), *[(2, text)] * 50, (3, text[100:])], 50, 32)
+
+
 def test_the_text_keeps_only_whole_characters(spark):
     shared = "-" * 60
     docs = texts_table(spark, [(1, f"a{shared}é"), (2, f"b{shared}è and more"), (3, None)])
