@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from termtally.llm.alignment import common_subsequence
 from termtally.llm.frames import arrow_schema, per_text, select_as, store, unwrap, working_tables
 from termtally.llm.html_lines import FURNITURE, LOOSE, PROSE, parse_lines
-from termtally.operators.joins import fits_broadcast, join_spread
+from termtally.operators.joins import broadcast_if_small, join_spread
 
 # Groups: the host with its port, and the path with its query.
 URL_PARTS = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
@@ -42,8 +42,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         ranges = addresses.repartitionByRange("host", "path")
         neighbours = _neighbours(keep(ranges.withColumn("range", F.spark_partition_id())))
         pairs = join_spread(outlines, neighbours, ["host", "path"], by=F.col("number"))
-        deletions = store(_difference(pairs))
-    deletions = F.broadcast(deletions) if fits_broadcast(deletions) else deletions.hint("merge")
+        deletions = broadcast_if_small(store(_difference(pairs)))
     deleted = F.coalesce("deleted", F.array())
     kept = F.filter("texts", lambda _, i: ~F.get(deleted, i).eqNullSafe(True))
     rows = parsed.join(deletions, "number", "left").withColumn("text", F.array_join(kept, "\n\n"))

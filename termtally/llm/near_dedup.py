@@ -15,7 +15,6 @@ from termtally.llm.arrays import sizes_of
 from termtally.llm.chosen_path import Forest
 from termtally.llm.frames import (
     identity,
-    join_per_document,
     per_text,
     select_as,
     store,
@@ -26,7 +25,7 @@ from termtally.llm.frames import (
 )
 from termtally.llm.minhash import shingle_sets, sketch
 from termtally.llm.similarity_join import Limits, SimilarityJoin, with_root
-from termtally.operators.joins import join_spread
+from termtally.operators.joins import broadcast_if_small, join_spread
 
 SETS_PER_FILE = 200_000
 
@@ -80,8 +79,8 @@ def _group(docs: DataFrame, shingle_words: int, forest: Forest, limits: Limits)
 
         def shingles_of(ids: DataFrame) -> DataFrame:
             needed = sets.join(ids.hint("merge"), "id").select("id", "first.doc", "first.version")
-            found = join_per_document(texts, keep(needed), "inner").dropDuplicates(["id"])
-            return found.select("id", _shingles(shingle_words).alias("shingles"))
+            found = texts.join(broadcast_if_small(keep(needed)), ["doc", "version"])
+            return found.dropDuplicates(["id"]).select("id", _shingles(shingle_words))
 
         sketched = sets.select("id", "n_shingles", "sketch")
         roots = SimilarityJoin(sketched, shingles_of, forest, limits, keep).components()
@@ -119,4 +118,4 @@ def _shingles(shingle_words: int) -> Column:
     def shingles(contents: list[bytes]) -> dict:
         return {"shingles": [own.view(np.int64) for own in shingle_sets(contents, shingle_words)]}
 
-    return per_text(shingles, "shingles array<bigint>")["shingles"]
+    return per_text(shingles, "shingles array<bigint>")["shingles"].alias("shingles")
