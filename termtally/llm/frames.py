@@ -24,9 +24,9 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 Store = Callable[[DataFrame], DataFrame]
 
 
-def id_order(doc_id: Column | str = "doc_id") -> Column:
+def id_order() -> Column:
     """An id as a number that is never null: a null id comes after all others."""
-    return F.coalesce(doc_id, F.lit(LAST_ID)).cast("bigint")
+    return F.coalesce("doc_id", F.lit(LAST_ID)).cast("bigint")
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -34,12 +34,9 @@ def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def identity(prefix: str = "") -> dict[str, Column]:
+def identity() -> dict[str, Column]:
     """What tells documents apart: ``doc``, and ``version`` for different texts under one id."""
-    return {
-        "doc": id_order(f"{prefix}doc_id"),
-        "version": F.xxhash64(text_or_empty(f"{prefix}text")),
-    }
+    return {"doc": id_order(), "version": F.xxhash64(text_or_empty())}
 
 
 def select_as(rows: DataFrame, /, **columns: Column) -> DataFrame:
@@ -73,9 +70,10 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def text_portions(texts: pa.Array, budget: int = PORTION_BYTES) -> Iterator[pa.Array]:
+def text_portions(texts: pa.Array) -> Iterator[pa.Array]:
     """A batch of texts in slices whose working arrays stay small. No text is cut."""
-    return (texts[part] for part in portions(pc.binary_length(texts).to_numpy() + 64, budget))
+    sizes = pc.binary_length(texts).to_numpy() + 64
+    return (texts[part] for part in portions(sizes, PORTION_BYTES))
 
 
 def whole_groups(
@@ -132,12 +130,6 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], by: Col
     return join_spread(rows, summary, on, by)
 
 
-def join_per_document(rows: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
-    """Join a stored table by ``identity``. Texts move only if it is too large to broadcast."""
-    results = F.broadcast(results) if fits_broadcast(results) else results.hint("merge")
-    return rows.join(results, ["doc", "version"], how)
-
-
 def _write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
     # Small row groups bound the memory of each writer and let later scans split the files.
     rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
@@ -158,5 +150,5 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
 
 
 def release_shuffles(spark: SparkSession) -> None:
-    """Free the disk of finished jobs now. Spark does so only after a garbage collection."""
+    """Free the disk of all jobs but the last. Spark does so only after a garbage collection."""
     getattr(spark._jvm, "java.lang.System").gc()
