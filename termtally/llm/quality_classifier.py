@@ -38,9 +38,8 @@ def fit_quality_model(
     gives every text 0.5.
     """
     targets = labels.groupBy("doc_id").agg(F.avg(label).alias("target")).dropna()
-    texts = select_as(
-        docs, doc_id=F.col("doc_id"), version=identity()["version"], text=text_or_empty()
-    )
+    text = text_or_empty().cast("binary")
+    texts = select_as(docs, doc_id=F.col("doc_id"), version=identity()["version"], text=text)
     keys = ["doc_id", "version"]
     sizes = texts.select(*keys, F.octet_length("text").alias("size"))
     labelled = sizes.where(F.col("size") <= max_bytes).distinct().join(targets, "doc_id")
@@ -50,7 +49,7 @@ def fit_quality_model(
 
     chosen = literal_table(docs.sparkSession, list(sample), sizes.select(*keys).schema)
     found = texts.join(F.broadcast(chosen), keys, "left_semi").distinct().collect()
-    text_of = {row[:2]: row.text.encode() for row in found}
+    text_of = {row[:2]: row.text for row in found}
     return fit([text_of[key] for key in sample], list(sample.values()), seed=seed)
 
 
