@@ -79,8 +79,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, seed_bytes: int = 32) -
     with working_tables(docs.sparkSession) as keep:
         for attempt in count():
             segments = route_segments(pieces, min_bytes, seed_bytes, attempt)
+            if attempt:
+                release_shuffles(docs.sparkSession)
             outcomes = keep(_match(segments, min_bytes))
-            release_shuffles(docs.sparkSession)
             matches.append(outcomes.where("bytes IS NULL"))
             pieces, seed_bytes = outcomes.where("bytes IS NOT NULL").drop("end"), min_bytes
             if pieces.isEmpty():
