@@ -1,21 +1,23 @@
 """Finding the training documents that hold items of a benchmark.
 
-The items are indexed with BM25, and every passage of every document is a query. Passages are
-twice as long as the longest item and overlap by half, so a copied item lies whole in one of them.
-Each item that a passage retrieves is then checked for runs of words shared with its question and
-with its answer. The index goes to the documents, which are not shuffled.
+The items are indexed with BM25, long ones in sections, and every passage of every document is a
+query. Passages are twice as long as the longest section and overlap by half, so a copied section
+lies whole in one of them. What a passage retrieves is then checked for shared runs of words, and
+the overlap with the item's question and answer is measured. The index goes to the documents,
+which are not shuffled.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from termtally.llm.arrays import bounds_of, distinct, groups_of, owners_of
+from termtally.llm.arrays import bounds_of, distinct, groups_of, owners_of, sizes_of
 from termtally.llm.bm25 import Index
 from termtally.llm.frames import identity, per_text, select_as, store, text_or_empty, unwrap, wrap
 from termtally.llm.words import Words, split_words
@@ -33,14 +35,42 @@ BLANK_OUT_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in
 class Criteria:
     """When a passage counts as a leak of an item.
 
-    It must retrieve the item with ``min_score`` of the item's own BM25 score. Shared runs of
-    ``run_words`` must then cover ``min_overlap`` of the question, or of question and answer
-    together. An item shorter than one run cannot be told from chance and matches nothing.
+    Attributes:
+        min_score: the share of a section's own BM25 score with which the passage must retrieve it.
+        min_overlap: the share of that section which shared runs of words must then cover.
+        run_words: the length of a run. A shorter item cannot be told from chance and never leaks.
+        question_words: the length from which a question leaks without its answer.
+        section_words: the longest text that is indexed whole. Longer ones are cut into sections
+            that overlap by half, so a quotation of one and a half times this length always leaks.
     """
 
     min_score: float = 0.5
     min_overlap: float = 0.6
     run_words: int = 5
+    question_words: int = 13
+    section_words: int = 64
+
+    def __post_init__(self):
+        if not (0 < self.min_score <= 1 and 0 < self.min_overlap <= 1):
+            raise ValueError("the least score and overlap must be in (0, 1]")
+        if not 0 < self.run_words < self.section_words:
+            raise ValueError("a run has at least one word, and a section more than a run")
+
+
+class _Item(NamedTuple):
+    """The hashed words of a question, followed by those of its answer."""
+
+    item_id: int | None
+    words: np.ndarray
+    n_question: int
+
+    def sections(self, criteria: Criteria) -> list[np.ndarray]:
+        """What is indexed: the whole item and its question alone, in pieces of bounded size."""
+        size, ends = criteria.section_words, [len(self.words)]
+        if self.n_question >= criteria.question_words:
+            ends.append(self.n_question)
+        stops = {min(start + size, end) for end in ends for start in range(0, end, size // 2)}
+        return [self.words[max(stop - size, 0) : stop] for stop in sorted(stops)]
 
 
 def plain_words(texts: Sequence[str]) -> Words:
@@ -62,27 +92,29 @@ class Matcher:
         bounds = bounds_of(words.counts).tolist()
         for item, start, middle, end in zip(items, bounds[::2], bounds[1::2], bounds[2::2]):
             if end - start >= criteria.run_words:
-                n_answer = end - middle or (end - start) // 4
-                self._items.append((item.item_id, words.hashes[start:end], n_answer))
-        if self._items:
-            hashes = [own for _, own, _ in self._items]
-            self._index = Index(Words(np.concatenate(hashes), np.array(list(map(len, hashes)))))
-            self._stride = max(map(len, hashes))
+                n_question = end - start - (end - middle or (end - start) // 4)
+                self._items.append(_Item(item.item_id, words.hashes[start:end], n_question))
+        by_item = [item.sections(criteria) for item in self._items]
+        self._sections = [section for sections in by_item for section in sections]
+        if self._sections:
+            self._item_of = owners_of(sizes_of(by_item))
+            self._index = Index(Words(np.concatenate(self._sections), sizes_of(self._sections)))
+            self._stride = max(map(len, self._sections))
 
     def leaks(self, texts: Sequence[str]) -> list[list[tuple]]:
-        """For each text, its best passage for every item that it leaks."""
-        best = [{} for _ in texts]
-        for text, item, score, runs in self._retrieve(texts) if self._items else ():
-            if overlaps := self._verify(item, runs):
-                best[text][item] = max(best[text].get(item, ()), (*overlaps, score))
-        return [
-            [(self._items[item][0], score, *parts) for item, (_, *parts, score) in found.items()]
-            for found in best
-        ]
-
-    def _retrieve(self, texts: Sequence[str]) -> Iterator[tuple[int, int, float, set]]:
+        """For each text and item that it leaks: the id, the best score and the two overlaps."""
+        words, best = plain_words(texts), [{} for _ in texts]
+        for text, section, score, present in self._retrieve(words) if self._sections else ():
+            covered = self._covered(self._sections[section], present)
+            if _share(covered) >= self._criteria.min_overlap:
+                item = self._item_of[section]
+                best[text][item] = max(best[text].get(item, 0.0), score)
+        own_words = np.split(words.hashes, bounds_of(words.counts)[1:-1])
+        return [self._measure(own, found) if found else [] for own, found in zip(own_words, best)]
+
+    def _retrieve(self, words: Words) -> Iterator[tuple[int, int, float, set]]:
         """Query the index with every passage. Passage ``i`` is the strides ``i`` and ``i + 1``."""
-        words, stride = plain_words(texts), self._stride
+        stride = self._stride
         n_passages = np.maximum(-(-words.counts // stride) - 1, 1)
         first_word, first_passage = bounds_of(words.counts), bounds_of(n_passages)
         terms = self._index.term_numbers(words.hashes)
@@ -100,25 +132,36 @@ class Matcher:
             text = owners[passage]
             start = first_word[text] + (passage - first_passage[text]) * stride
             own = words.hashes[start : min(start + 2 * stride, first_word[text + 1])]
-            present = set(_word_runs(own.tolist(), self._criteria.run_words))
-            for item, score in zip(hits.items[found].tolist(), hits.scores[found].tolist()):
-                yield text, item, round(score, 9), present
-
-    def _verify(self, item: int, present: set) -> tuple[float, float, float] | None:
-        """The shares of an item, its question and its answer that runs cover, if they suffice."""
-        _, hashes, n_answer = self._items[item]
-        n, n_question = self._criteria.run_words, len(hashes) - n_answer
-        covered = bytearray(len(hashes))
-        for start, run in enumerate(_word_runs(hashes.tolist(), n)):
+            present = set(self._runs(own))
+            for section, score in zip(hits.items[found].tolist(), hits.scores[found].tolist()):
+                yield text, section, round(score, 9), present
+
+    def _measure(self, text: np.ndarray, scores: dict[int, float]) -> list[tuple]:
+        """Add to each item's score how much of its question and answer the whole text holds."""
+        items = [self._items[number] for number in scores]
+        wanted = {run for item in items for run in self._runs(item.words)}
+        present, leaks = wanted.intersection(self._runs(text)), []
+        for item, score in zip(items, scores.values()):
+            covered = self._covered(item.words, present)
+            question, answer = covered[: item.n_question], covered[item.n_question :]
+            leaks.append((item.item_id, score, _share(question), _share(answer)))
+        return leaks
+
+    def _runs(self, words: np.ndarray) -> Iterator[tuple]:
+        hashes = words.tolist()
+        return zip(*(hashes[step:] for step in range(self._criteria.run_words)))
+
+    def _covered(self, words: np.ndarray, present: set) -> bytearray:
+        """For each word, whether it lies in one of the runs that are present."""
+        n, covered = self._criteria.run_words, bytearray(len(words))
+        for start, run in enumerate(self._runs(words)):
             if run in present:
                 covered[start : start + n] = b"\1" * n
-        parts = covered, covered[:n_question], covered[n_question:]
-        shares = tuple(sum(part) / max(len(part), 1) for part in parts)
-        return shares if max(shares[:2]) >= self._criteria.min_overlap else None
+        return covered
 
 
-def _word_runs(words: list[int], n: int) -> Iterator[tuple]:
-    return zip(*(words[step:] for step in range(n)))
+def _share(flags: bytearray) -> float:
+    return flags.count(1) / max(len(flags), 1)
 
 
 def _item_shards(items: DataFrame, max_bytes: int) -> list[DataFrame]:
@@ -150,7 +193,7 @@ def find_leaks(
     criteria: Criteria = Criteria(),
     max_index_bytes: int = 8 << 20,
 ) -> DataFrame:
-    """Add ``contaminated``, and ``leaks``: each leaked item's id, BM25 score and overlaps.
+    """Add ``contaminated``, and ``leaks``: each leaked item's id, best BM25 score and overlaps.
 
     ``items`` has an ``item_id``, a ``question`` or else a ``text``, and maybe an ``answer``. One
     index holds about ``max_index_bytes`` of their text, and each further one takes another pass

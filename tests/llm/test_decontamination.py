@@ -6,9 +6,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from termtally.llm import bm25
-from termtally.llm.decontamination import decontaminate, find_leaks, plain_words
+from termtally.llm.decontamination import Criteria, Matcher, decontaminate, find_leaks, plain_words
 from termtally.operators.reuse import literal_table
 from tests.comparing import assert_rows
 from tests.llm.corpora import edited, odd_texts, prose, table, texts_table, words
@@ -72,3 +73,40 @@ def test_questions_and_answers_are_verified_apart(spark):
     assert_rows(found, [(1, [1.0], [1.0]), (2, [1.0], [0.0]), (3, [], [])])
     assert_rows(decontaminate(docs, items), [(3, answer)])
     assert_rows(decontaminate(docs, items.limit(0)), docs.collect())
+
+
+def leaks_of(items, texts):
+    """For each text, the id and the two overlaps of every item that it leaks."""
+    rows = [Row(item_id=i, question=q, answer=a) for i, (q, a) in enumerate(items)]
+    found = Matcher(rows, Criteria()).leaks(texts)
+    return [[(item_id, *overlaps) for item_id, _, *overlaps in own] for own in found]
+
+
+def test_a_question_leaks_without_its_much_longer_answer():
+    rng = random.Random(4)
+    question, answer = prose(rng, 20), prose(rng, 200)
+    opening = " ".join(answer.split()[:10])
+    texts = [f"{prose(rng, 90)} {question} {prose(rng, 90)}", f"{question} {opening}"]
+    assert leaks_of([(question, answer)], texts) == [[(0, 1.0, 0.0)], [(0, 1.0, 0.05)]]
+
+
+def test_a_stock_question_leaks_only_with_its_answer():
+    question, answer = "Which of the following statements is true?", prose(random.Random(5), 30)
+    texts = [question, f"{question} {answer}"]
+    assert leaks_of([(question, answer)], texts) == [[], [(0, 1.0, 1.0)]]
+
+
+def test_an_excerpt_of_a_very_long_item_leaks_wherever_it_starts():
+    rng = random.Random(6)
+    story = prose(rng, 4800).split()
+    items = [(" ".join(story), "yes"), *((prose(rng, 30), "") for _ in range(20))]
+    excerpts = [" ".join(story[start : start + 96]) for start in [*range(70), 4704]]
+    texts = [f"{prose(rng, 5 * i)} quote {part} unquote" for i, part in enumerate(excerpts)]
+    assert leaks_of(items, texts) == [[(0, 0.02, 0.0)]] * len(texts)
+    assert leaks_of(items, [" ".join([*story, "yes"]), prose(rng, 5000)]) == [[(0, 1.0, 1.0)], []]
+
+
+@pytest.mark.parametrize("setting", [{"min_score": 0}, {"min_overlap": 2}, {"section_words": 4}])
+def test_impossible_criteria_are_refused(setting):
+    with pytest.raises(ValueError):
+        Criteria(**setting)
