@@ -23,7 +23,9 @@ BLOCKS_AT_ONCE = 24
 INITIAL_SPREAD = 0.15
 # About the highest response of an initial filter in a chunk of prose.
 USUAL_PEAK = 0.8
-FILTER_RATE_SHARE = 0.15
+# Adam's epsilon: a weight whose gradient is below it moves only in proportion to that gradient.
+FILTER_DAMPING = 1e-2
+HEAD_DAMPING = 1e-4
 # UTF-8 never uses this byte.
 PADDING = b"\xff"
 
@@ -130,6 +132,11 @@ def initial_network(random: np.random.Generator) -> Network:
     return Network(*(array.astype(np.float32) for array in weights))
 
 
+def _rotated(text: bytes, random: np.random.Generator) -> bytes:
+    start = random.integers(len(text) + 1)
+    return text[start:] + text[:start]
+
+
 def fit(
     texts: Sequence[bytes],
     targets: Sequence[float],
@@ -140,7 +147,9 @@ def fit(
 ) -> Network:
     """Train with Adam on shuffled batches of whole texts, at a rate that falls to zero.
 
-    The filters start late and learn slowly, or they would memorize the words of a small sample.
+    Two things keep a small sample from being memorized. The filters are damped, so that bytes
+    which mark many texts outweigh the words of single ones. And each text is rotated to a new
+    random start whenever it is drawn, which cuts it into other chunks.
     """
     random = np.random.default_rng(seed)
     network = initial_network(random)
@@ -151,13 +160,12 @@ def fit(
             order = random.permutation(len(texts))
             batches = [order[part] for part in portions(sizes[order], batch_bytes)]
         batch = batches.pop()
-        slopes = gradients(network, [texts[i] for i in batch], targets[batch])
+        slopes = gradients(network, [_rotated(texts[i], random) for i in batch], targets[batch])
         rate = learning_rate * min(1, 2 * (1 - (step - 1) / n_steps))
         rate *= (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        filter_rate = rate * FILTER_RATE_SHARE * (3 * step > n_steps)
         for weights, slope, (mean, square) in zip(network, slopes, moments):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
-            own_rate = filter_rate if weights is network.filters else rate
-            weights -= own_rate * mean / (np.sqrt(square) + 1e-4)
+            damping = FILTER_DAMPING if weights is network.filters else HEAD_DAMPING
+            weights -= rate * mean / (np.sqrt(square) + damping)
     return network

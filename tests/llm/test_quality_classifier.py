@@ -46,6 +46,20 @@ def test_every_part_of_a_long_text_counts(network):
     assert max(others) < untouched
 
 
+def test_a_mark_is_learned_from_a_few_examples_and_their_words_are_not():
+    rng = random.Random(5)
+
+    def sample(n):
+        is_clean = np.arange(n) % 8 > 0
+        texts = [prose(rng, 60).replace(" ", " " if clean else " | ") for clean in is_clean]
+        return [text.encode() for text in texts], is_clean
+
+    network = byte_cnn.fit(*sample(32))
+    texts, is_clean = sample(400)
+    kept = network.probabilities(texts) >= quality_classifier.THRESHOLD
+    assert (kept == is_clean).all()
+
+
 def test_scores_depend_on_the_text_alone(spark, network):
     rng = random.Random(4)
     good = [(i, prose(rng, 60)) for i in range(20)]
