@@ -1,6 +1,7 @@
 """Joins that broadcast only what was measured and stay even when one key dominates."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
@@ -8,7 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from termtally.operators.reuse import count_rows, is_literal, materialize, pin, summarize
+from termtally.operators.reuse import (
+    count_rows,
+    is_literal,
+    literal_table,
+    materialize,
+    observed,
+    pin,
+    summarize,
+)
 from termtally.session import smallest_heap
 
 BROADCAST_SETTING = "spark.termtally.broadcastBytes"
@@ -17,6 +26,7 @@ HEAP_TO_BROADCAST_RATIO = 16
 LABELS_PER_PAGE = 10_000
 HEAT_LEVELS_PER_DOUBLING = 16
 SALTS_PER_TASK = 4
+MIN_ROWS_PER_SALT = 32
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -43,7 +53,7 @@ def _variable_bytes(value: Column, kind: DataType) -> Column:
     return F.lit(0)
 
 
-def _row_bytes(table: DataFrame) -> Column:
+def row_bytes(table: DataFrame) -> Column:
     """An upper bound on the size of a row."""
     wide = [field for field in table.schema if not isinstance(field.dataType, NumericType)]
     inner = [_variable_bytes(F.col(field.name), field.dataType) for field in wide]
@@ -52,10 +62,35 @@ def _row_bytes(table: DataFrame) -> Column:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table against the broadcast budget."""
-    size = table.agg(F.sum(_row_bytes(table))).first()[0] or 0
+    size = table.agg(F.sum(row_bytes(table))).first()[0] or 0
     return size <= broadcast_budget(table.sparkSession)
 
 
+@dataclass(frozen=True)
+class Measured:
+    """A stored table with its size."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table is within the broadcast budget."""
+        return self.n_bytes <= broadcast_budget(self.rows.sparkSession)
+
+    def __add__(self, other: "Measured") -> "Measured":
+        rows = self.rows.unionByName(other.rows)
+        return Measured(rows, self.n_rows + other.n_rows, self.n_bytes + other.n_bytes)
+
+
+def measured(table: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> Measured:
+    """Store a table with ``keep``, and measure it in the same job."""
+    n_bytes = F.zeroifnull(F.sum(row_bytes(table)))
+    stored, size = observed(table, keep, n_rows=F.count("*"), n_bytes=n_bytes)
+    return Measured(stored, **size)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """The table, marked for broadcast if it fits the budget and for a shuffle join if not."""
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
@@ -79,19 +114,58 @@ def salt_of(spark: SparkSession, by: Column) -> Column:
     return F.pmod(F.xxhash64(by), F.lit(_n_salts(spark))).cast("int")
 
 
+class Salts:
+    """How many salts the keys of a table need, so that none is too much for one task.
+
+    Keys are counted by their hash. One that holds more than a salt's share of the rows is
+    *frequent*, and gets a salt per share. There are fewer frequent keys than shares, so their
+    list is bounded by the size of the cluster, whatever the size of the table.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        spark = rows.sparkSession
+        self._on, self._key = list(on), F.xxhash64(*on)
+        sizes = rows.groupBy(self._key.alias("_key")).count()
+        share = sizes.agg(F.sum("count") / _n_salts(spark)).scalar()
+        n_salts = F.ceil(F.col("count") / F.greatest(share, F.lit(MIN_ROWS_PER_SALT)))
+        frequent = sizes.select("_key", n_salts.alias("_n_salts")).where("_n_salts > 1")
+        found = frequent.collect()
+        self.any_frequent = bool(found)
+        self._frequent = F.broadcast(literal_table(spark, found, frequent.schema))
+
+    def _match(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self._frequent, self._key == F.col("_key"), how).drop("_key")
+
+    def frequent(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is frequent."""
+        return self._match(rows, "left_semi")
+
+    def rare(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not frequent."""
+        return self._match(rows, "left_anti") if self.any_frequent else rows
+
+    def join(self, rows: DataFrame, table: DataFrame, by: Column, how: str) -> DataFrame:
+        """Join by a shuffle, with a copy of the table's rows for each salt of their key."""
+        if not self.any_frequent:
+            return join_null_safe(rows, table.hint("merge"), self._on, how)
+        n_salts = F.coalesce("_n_salts", F.lit(1))
+        salt, every_salt = F.pmod(F.xxhash64(by), n_salts), F.sequence(F.lit(0), n_salts - 1)
+        salted = self._match(rows, "left").withColumn("_salt", salt).drop("_n_salts")
+        copies = self._match(table, "left").withColumn("_salt", F.explode(every_salt))
+        copies = copies.drop("_n_salts").hint("merge")
+        return join_null_safe(salted, copies, [*self._on, "_salt"], how).drop("_salt")
+
+
 def join_spread(
     rows: DataFrame, table: DataFrame, on: Sequence[str], by: Column, how: str = "left"
 ) -> DataFrame:
     """Join a table of any size to rows of which one key may hold most. Null matches null.
 
-    The rows are salted ``by`` a value that varies within a key. A row of the table is copied only
-    to the salts that ask for it, so a rare key costs one copy and a hot key is shared by all
-    tasks. This needs no adaptive execution, which stateful streams do not have.
+    The keys of the rows are counted first. A frequent key is shared out among tasks ``by`` a
+    value that varies within it, and only its rows of the table are copied; those of any other
+    key move once. This needs no adaptive execution, which stateful streams do not have.
     """
-    salted = rows.withColumn("_salt", salt_of(rows.sparkSession, by))
-    requests = salted.select(*on, "_salt").distinct()
-    copies = join_null_safe(requests, table.hint("merge"), on, "inner")
-    return join_null_safe(salted, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return Salts(rows, on).join(rows, table, by, how)
 
 
 def join_by_document(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -144,7 +218,7 @@ class Lookup:
     def _hottest(self, heat: Column) -> DataFrame:
         level = F.floor(F.log2(1 + F.sum(heat.cast("double"))) * HEAT_LEVELS_PER_DOUBLING)
         keys = self._table.groupBy(*self._on).agg(
-            level.alias("level"), F.sum(_row_bytes(self._table)).alias("n_bytes")
+            level.alias("level"), F.sum(row_bytes(self._table)).alias("n_bytes")
         )
         # Levels are logarithms of a double, so there are only a few thousand of them.
         level_sizes = keys.groupBy("level").sum("n_bytes").collect()

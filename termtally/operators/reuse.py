@@ -1,10 +1,11 @@
 """Computing a result once when several later steps read it."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -13,6 +14,8 @@ from termtally.sources.storage import shared_folder
 SMALL_ROWS_SETTING = "spark.termtally.smallTableRows"
 DEFAULT_SMALL_ROWS = 20_000
 
+Result = TypeVar("Result")
+
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Store a result in the shared folder, where it survives the loss of any executor."""
@@ -20,6 +23,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def observed(
+    frame: DataFrame, action: Callable[[DataFrame], Result], **totals: Column
+) -> tuple[Result, dict]:
+    """Run an action that reads every row once, and take aggregates of the rows as they pass.
+
+    This spares a second job that would only count or measure them.
+    """
+    observation = Observation()
+    watched = frame.observe(observation, *[total.alias(name) for name, total in totals.items()])
+    return action(watched), observation.get
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a result for one block. Lost partitions are recomputed from its lineage."""
