@@ -9,6 +9,8 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
 
