@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from termtally.errors import TermTallyError
+from termtally.llm.chat_formatting import format_chats
 from termtally.llm.decontamination import decontaminate
+from termtally.llm.hard_negatives import mine_hard_negatives
 from termtally.llm.html_extraction import extract_main_text
 from termtally.llm.line_dedup import remove_repeated_lines
 from termtally.llm.mixing import mix_sources
@@ -16,6 +18,7 @@ from termtally.llm.quality_classifier import fit_quality_model, score_quality
 from termtally.llm.quality_rules import filter_quality
 from termtally.llm.secret_scan import redact_secrets
 from termtally.llm.substring_dedup import remove_repeated_strings
+from termtally.llm.token_alignment import align_tokens, map_vocabularies
 from termtally.llm.token_files import write_token_files
 from termtally.session import build_session
 from termtally.sources.corpus import require_table
@@ -39,6 +42,10 @@ COMMANDS = {
     "decontaminate": (decontaminate, ["documents", "benchmark"]),
     "mix": (mix_sources, ["documents"]),
     "write-tokens": (write_token_files, ["documents"]),
+    "format-chats": (format_chats, ["conversations"]),
+    "mine-negatives": (mine_hard_negatives, ["embeddings"]),
+    "align-tokens": (align_tokens, ["documents"]),
+    "map-vocabularies": (map_vocabularies, ["documents"]),
 }
 
 

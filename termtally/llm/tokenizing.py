@@ -2,7 +2,7 @@
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +33,71 @@ class Encoded(NamedTuple):
     counts: np.ndarray
 
 
+Encode = Callable[[list[str]], Encoded]
+
+
+class WordCache:
+    """The ids of the pieces of text that a tokenizer has met, in memory of a fixed size.
+
+    A slot holds the bytes and length of a piece, and the place of its ids in a pool. A piece that
+    hashes to a taken slot replaces what was there.
+    """
+
+    def __init__(self, encode_words: Encode, encode_others: Encode, id_type: np.dtype):
+        """New pieces go to ``encode_words`` if they are letters after any white space."""
+        self._encode_words, self._encode_others = encode_words, encode_others
+        self._id_type = id_type
+        self._forget()
+
+    def _forget(self) -> None:
+        self._slots = np.zeros((1 << CACHE_BITS, 3), np.uint64)
+        self._pool = array(self._id_type.char)
+
+    def _add_to_pool(self, pieces: pa.Array) -> np.ndarray:
+        """Tokenize pieces. A place has the start of its ids above bit 32 and their number below."""
+        coded = pieces.dictionary_encode()
+        is_word = pc.utf8_is_alpha(pc.ascii_ltrim_whitespace(coded.dictionary))
+        is_word = is_word.to_numpy(zero_copy_only=False)
+        places = np.empty(len(is_word), np.uint64)
+        for chosen, encode in ((is_word, self._encode_words), (~is_word, self._encode_others)):
+            ids, counts = encode(coded.dictionary.filter(chosen).to_pylist())
+            places[chosen] = len(self._pool) + bounds_of(counts)[:-1] << 32 | counts
+            self._pool.frombytes(ids.tobytes())
+        return places[coded.indices.to_numpy()]
+
+    def encode(self, joined: bytes, bounds: np.ndarray, cuts: np.ndarray) -> Encoded:
+        """The ids of the texts between ``bounds``, from those of the pieces between ``cuts``."""
+        if len(self._pool) > CACHE_IDS:
+            self._forget()
+        starts, sizes, view = cuts[:-1], np.diff(cuts), eight_byte_view(joined + bytes(8))
+        head = view[starts] & LOW_BYTES[np.minimum(sizes, 8)]
+        tail = view[starts + 8] & LOW_BYTES[np.clip(sizes - 8, 0, 7)]
+        tail |= np.minimum(sizes, LONGEST_CACHED + 1).view(np.uint64) << 56
+        slots = (((head ^ head >> 29) * GOLDEN + tail) * GOLDEN >> 64 - CACHE_BITS).view(np.int64)
+
+        entries = self._slots.take(slots, axis=0)
+        new = np.flatnonzero((entries[:, 0] != head) | (entries[:, 1] != tail))
+        pieces = pa.LargeStringArray.from_buffers(len(starts), *map(pa.py_buffer, (cuts, joined)))
+        entries[new] = np.column_stack([head[new], tail[new], self._add_to_pool(pieces.take(new))])
+        short = new[sizes[new] <= LONGEST_CACHED]
+        self._slots[slots[short]] = entries[short]
+
+        places = entries[:, 2].astype(np.int64)
+        counts = places & 0xFFFFFFFF
+        ids = np.frombuffer(self._pool, self._id_type)[ranges(places >> 32, counts)]
+        return Encoded(ids, np.diff(bounds_of(counts)[np.searchsorted(cuts, bounds)]))
+
+
+def encode_whole(tokenizer: Tokenizer, texts: list[str], id_type: np.dtype) -> Encoded:
+    """The ids that the library gives each text, without special tokens added."""
+    ids, counts = array(id_type.char), []
+    for part in portions(sizes_of(texts) + 64, CALL_CHARS):
+        for result in tokenizer.encode_batch_fast(texts[part], add_special_tokens=False):
+            ids.fromlist(result.ids)
+            counts.append(len(result))
+    return Encoded(np.frombuffer(ids, id_type), np.array(counts, np.int64))
+
+
 class Encoder:
     """A tokenizer that remembers the ids of the words it has met.
 
@@ -40,9 +105,6 @@ class Encoder:
     comma. Texts are cut there, and only new pieces go to the library, which is several times
     faster than giving it every word. A tokenizer for which a probe text shows any difference
     gets whole texts instead.
-
-    The cache has a fixed size. A slot holds the bytes and length of a piece, and the place of its
-    ids in a pool; a piece that hashes to a taken slot replaces what was there.
     """
 
     def __init__(self, definition: str):
@@ -56,7 +118,7 @@ class Encoder:
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         if suffix and all(byte + suffix in tokens for byte in ByteLevel.alphabet()):
             self._ends_word[[i for token, i in tokens.items() if token.endswith(suffix)]] = True
-        self._forget()
+        self._cache = WordCache(self._encode_words, self._encode_whole, self.id_type)
 
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = " ".join([PROBE, *added, PROBE])
@@ -69,17 +131,8 @@ class Encoder:
             return self._encode_in_pieces(texts)
         return self._encode_whole([text.decode() for text in texts])
 
-    def _forget(self) -> None:
-        self._slots = np.zeros((1 << CACHE_BITS, 3), np.uint64)
-        self._pool = array(self.id_type.char)
-
     def _encode_whole(self, texts: list[str]) -> Encoded:
-        ids, counts = array(self.id_type.char), []
-        for part in portions(sizes_of(texts) + 64, CALL_CHARS):
-            for result in self._tokenizer.encode_batch_fast(texts[part], add_special_tokens=False):
-                ids.fromlist(result.ids)
-                counts.append(len(result))
-        return Encoded(np.frombuffer(ids, self.id_type), np.array(counts, np.int64))
+        return encode_whole(self._tokenizer, texts, self.id_type)
 
     def _encode_words(self, words: list[str]) -> Encoded:
         """Many words as one text, at half the cost, if tokens that end words tell them apart."""
@@ -91,43 +144,13 @@ class Encoder:
                 return Encoded(ids, np.diff(ends, prepend=-1))
         return self._encode_whole(words)
 
-    def _add_to_pool(self, pieces: pa.Array) -> np.ndarray:
-        """Tokenize pieces. A place has the start of its ids above bit 32 and their number below."""
-        coded = pieces.dictionary_encode()
-        is_word = pc.utf8_is_alpha(pc.ascii_ltrim_whitespace(coded.dictionary))
-        is_word = is_word.to_numpy(zero_copy_only=False)
-        places = np.empty(len(is_word), np.uint64)
-        for chosen, encode in ((is_word, self._encode_words), (~is_word, self._encode_whole)):
-            ids, counts = encode(coded.dictionary.filter(chosen).to_pylist())
-            places[chosen] = len(self._pool) + bounds_of(counts)[:-1] << 32 | counts
-            self._pool.frombytes(ids.tobytes())
-        return places[coded.indices.to_numpy()]
-
     def _encode_in_pieces(self, texts: list[bytes]) -> Encoded:
-        if len(self._pool) > CACHE_IDS:
-            self._forget()
         joined, bounds = b"".join(texts), bounds_of(sizes_of(texts))
-        cuts = _cuts(np.frombuffer(joined, np.uint8), bounds)
-        starts, sizes, view = cuts[:-1], np.diff(cuts), eight_byte_view(joined + bytes(8))
-        head = view[starts] & LOW_BYTES[np.minimum(sizes, 8)]
-        tail = view[starts + 8] & LOW_BYTES[np.clip(sizes - 8, 0, 7)]
-        tail |= np.minimum(sizes, LONGEST_CACHED + 1).view(np.uint64) << 56
-        slots = (((head ^ head >> 29) * GOLDEN + tail) * GOLDEN >> 64 - CACHE_BITS).view(np.int64)
-
-        entries = self._slots.take(slots, axis=0)
-        new = np.flatnonzero((entries[:, 0] != head) | (entries[:, 1] != tail))
-        pieces = pa.LargeStringArray.from_buffers(len(starts), *map(pa.py_buffer, (cuts, joined)))
-        entries[new] = np.column_stack([head[new], tail[new], self._add_to_pool(pieces.take(new))])
-        short = new[sizes[new] <= LONGEST_CACHED]
-        self._slots[slots[short]] = entries[short]
-
-        places = entries[:, 2].astype(np.int64)
-        counts = places & 0xFFFFFFFF
-        ids = np.frombuffer(self._pool, self.id_type)[ranges(places >> 32, counts)]
-        return Encoded(ids, np.diff(bounds_of(counts)[np.searchsorted(cuts, bounds)]))
+        cuts = word_cuts(np.frombuffer(joined, np.uint8), bounds)
+        return self._cache.encode(joined, bounds, cuts)
 
 
-def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where each piece starts, and where the last one ends."""
     blank = (data == 32) | (data - np.uint8(9) < 5)
     letter = (data | 32) - np.uint8(ord("a")) < 26

@@ -10,14 +10,19 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_FILE_BYTES = 64 << 20
 
 
-def read_vocabulary(file: str) -> str:
+def read_bytes(file: str) -> bytes:
     """The content of a vocabulary file. A relative path starts at ``$TOKENIZER_DIR``."""
     path = Path(os.environ.get(FOLDER_VARIABLE, ""), file)
     if not path.is_file():
         raise InputError(f"no vocabulary at {path}; give a full path or set {FOLDER_VARIABLE}")
     if path.stat().st_size > MAX_FILE_BYTES:
         raise InputError(f"{path} is too large to send to every executor")
-    return path.read_text(encoding="utf-8")
+    return path.read_bytes()
+
+
+def read_vocabulary(file: str) -> str:
+    """The content of a vocabulary file that is text."""
+    return read_bytes(file).decode()
 
 
 def read_ranks(file: str) -> dict[bytes, int]:

@@ -18,6 +18,7 @@ from tests.llm.corpora import odd_texts, table
 from tests.llm.test_near_dedup import all_pairs
 from tests.llm.test_quality_rules import counts_of
 from tests.llm.test_substring_dedup import every_window
+from tests.llm.test_token_alignment import summaries
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +109,11 @@ def test_quality_scores_on_held_out_documents(spark, data_root):
         assert tested.count(label) >= least * len(tested) > 0
 
 
+def test_token_alignment_equals_that_of_the_libraries(spark, folder):
+    expected = summaries(rows_of(folder, "documents", "doc_id", "text"))
+    assert_rows(queries.token_alignment(spark, folder), expected)
+
+
 def through_the_stages(spark, docs, folder):
     results = [docs]
     for _, stage in corpus_pipeline.STAGES:

@@ -15,6 +15,7 @@ from termtally.llm.quality_classifier import filter_by_quality, score_quality
 from termtally.llm.quality_rules import filter_quality, judge_quality
 from termtally.llm.secret_scan import find_secrets, redact_secrets
 from termtally.llm.substring_dedup import remove_repeated_strings
+from termtally.llm.token_alignment import align_tokens, count_links, score_links
 from termtally.llm.token_files import read_token_files, write_token_files
 from termtally.sources.storage import scratch_path
 from tests.comparing import assert_rows
@@ -22,7 +23,8 @@ from tests.llm.corpora import odd_texts, table
 
 CLASHING = (
     "rows row doc version values id key n salt _salt start end lines keys data bytes spans removed "
-    "rate size cdf copy Score leaks kept leads digest sketch ids number host path n_words a.b"
+    "rate size cdf copy Score leaks kept leads digest sketch ids number host path n_words a.b "
+    "links n_best"
 ).split()
 
 
@@ -36,6 +38,11 @@ def token_round_trip(docs):
     return read_token_files(docs.sparkSession, path, with_ids=False)
 
 
+def aligned_and_scored(docs):
+    aligned = align_tokens(docs)
+    return score_links(aligned, count_links(aligned))
+
+
 def as_pages(docs):
     return docs.withColumns({"html": F.col("text"), "url": F.format_string("//h/%d", "doc_id")})
 
@@ -51,6 +58,7 @@ ANNOTATING = {
     "mix_sources": mix_sources,
     "extract_main_text": lambda docs: extract_main_text(as_pages(docs)),
     "filter_quality": filter_quality,
+    "align_tokens": aligned_and_scored,
     "score_quality": lambda docs: score_quality(docs, fit([], [])),
     "filter_by_quality": lambda docs: filter_by_quality(docs, fit([], [])),
 }
