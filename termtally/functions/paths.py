@@ -30,3 +30,8 @@ def label_from_path(path: Column) -> Column:
 def document_key(path: Column) -> Column:
     """``label/name``, which identifies a document within its taxonomy."""
     return F.substring_index(path, "/", -2)
+
+
+def without_prefix(path: Column, prefix: str) -> Column:
+    """What follows a prefix, or the whole of a path that starts otherwise."""
+    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)

@@ -6,19 +6,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtally.errors import OutputError
-from termtally.functions.paths import document_key
+from termtally.errors import InputError, OutputError
+from termtally.functions.paths import document_key, label_from_path, taxonomy_from_path
 from termtally.operators.corpus import CLASS_KEY, manifest
 from termtally.operators.splitting import DEFAULT_RATIO, DEFAULT_SEED, stratified_split
 from termtally.sources.corpus import Classes, Corpus, Source, class_table, list_corpus, open_corpus
 from termtally.sources.outputs import Output
+from termtally.sources.sequence_files import write_sequence_files
 from termtally.sources.tables import write_table
-from termtally.sources.trees import write_tree
+from termtally.sources.trees import open_tree, write_tree
 
 log = logging.getLogger(__name__)
 
-SPLIT_SCHEMA = "file_path string, taxonomy string, label string, split string, content string"
+SPLIT_COLUMNS = ["file_path", *CLASS_KEY, "split", "content"]
+SPLIT_SCHEMA = ", ".join(f"{name} string" for name in SPLIT_COLUMNS)
 DEFAULT_PACK_BYTES = 512 << 20
+PACK_WRITERS = {"parquet": write_table, "sequence": write_sequence_files}
 CLASSES_LOGGED = 20
 
 
@@ -36,10 +39,9 @@ def list_manifest(spark: SparkSession, source: Source, classes: Classes = ()) ->
 
 
 def split_documents(corpus: Corpus, ratio: float, seed: int) -> DataFrame:
-    """The corpus's documents with their ``split``, drawn from their paths alone."""
+    """The corpus's index with ``content`` and the ``split``, which is drawn from paths alone."""
     key = document_key(F.col("file_path"))
-    index = stratified_split(corpus.index, ratio, seed, by=["taxonomy"], key=key)
-    return corpus.read(index).select("file_path", *CLASS_KEY, "split", "content")
+    return corpus.read(stratified_split(corpus.index, ratio, seed, by=["taxonomy"], key=key))
 
 
 def split_corpus(
@@ -59,7 +61,7 @@ def split_corpus(
     """
     corpus = open_corpus(spark, source, classes)
     with Output(spark, output).publish(overwrite) as version:
-        split = split_documents(corpus, ratio, seed)
+        split = split_documents(corpus, ratio, seed).select(*SPLIT_COLUMNS)
         documents = write_table(split, f"{version}/documents", ("split", *CLASS_KEY))
         if as_files:
             path = F.concat_ws("/", "split", "file_path")
@@ -79,27 +81,49 @@ def pack_corpus(
     classes: Classes | None = None,
     bytes_per_file: int = DEFAULT_PACK_BYTES,
     overwrite: bool = False,
+    pack_format: str = "parquet",
 ) -> DataFrame:
-    """Pack a corpus into ``documents``, Parquet files of about ``bytes_per_file`` of text each.
+    """Pack a corpus into ``documents``, files of about ``bytes_per_file`` of text each.
 
-    The pack is published only if it holds as many documents and bytes as the source listed.
-    It can stand in for the tree in every other job.
+    The format is ``parquet`` or, for Hadoop's SequenceFiles, ``sequence``. The pack is published
+    only if it holds as many documents and bytes as the source listed. In either format it can
+    stand in for the tree in every other job.
     """
+    if pack_format not in PACK_WRITERS:
+        raise InputError(f"the format must be one of {sorted(PACK_WRITERS)}, not {pack_format!r}")
     corpus = open_corpus(spark, source, classes)
     size = [F.count("*"), F.zeroifnull(F.sum("n_bytes"))]
     with Output(spark, output).publish(overwrite) as version:
         listed = tuple(corpus.index.agg(*size).first())
-        n_bytes = F.octet_length("content").cast("bigint").alias("n_bytes")
-        rows = corpus.read().select("file_path", *CLASS_KEY, "content", n_bytes)
-        n_files = listed[1] // bytes_per_file + 1
         # Merging the reading tasks instead would leave each with the opens of a whole packed file.
-        packed = write_table(rows.repartition(n_files, "file_path"), f"{version}/documents")
+        rows = _as_packed(corpus.read()).repartition(listed[1] // bytes_per_file + 1, "file_path")
+        packed = _as_packed(PACK_WRITERS[pack_format](rows, f"{version}/documents"))
         stored = tuple(packed.agg(*size).first())
         if stored != listed:
             raise OutputError(f"listed {listed} documents and bytes, but packed {stored}")
     return packed
 
 
+def _as_packed(files: DataFrame) -> DataFrame:
+    """The columns of a pack, all of which follow from ``file_path`` and ``content``."""
+    path = F.col("file_path")
+    return files.select(
+        path,
+        taxonomy_from_path(path).alias("taxonomy"),
+        label_from_path(path).alias("label"),
+        "content",
+        F.octet_length("content").cast("bigint").alias("n_bytes"),
+    )
+
+
+def write_inventory(
+    spark: SparkSession, tree: str, output: str, overwrite: bool = False
+) -> DataFrame:
+    """List a folder tree once into ``files``, an inventory that spares later jobs the listing."""
+    with Output(spark, output).publish(overwrite) as version:
+        return write_table(open_tree(spark, tree).all_files(), f"{version}/files")
+
+
 def unpack_corpus(spark: SparkSession, source: Source, root: str) -> int:
     """Write a packed corpus out as a new folder tree, and return the number of documents."""
     return write_tree(open_corpus(spark, source).read(), root)

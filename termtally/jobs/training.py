@@ -56,7 +56,7 @@ def train_model(
     table = open_table(spark, source)
     if table is not None:
         require_unique_ids(read_documents(spark, table))
-    docs = with_tokens(read_documents(spark, source, classes, taxonomy))
+    docs = with_tokens(read_documents(spark, source, classes, taxonomy, in_pieces=True))
     scope = {} if classes is None else {"classes": label_table(spark, classes, taxonomy)}
     train_into(docs, folder, preset, overwrite=overwrite, extra_tables=scope)
     return load_model(spark, folder)
@@ -86,7 +86,7 @@ def train_text_model(
         raise InputError("name at least one class")
     storage.require_absent(spark, *folders, quarantine)
 
-    docs = with_tokens(read_documents(spark, source, classes, taxonomy))
+    docs = with_tokens(read_documents(spark, source, classes, taxonomy, in_pieces=True))
     counts = materialize(counting.tally(COMPAT.training_view(docs)))
     write_table(rejected_counts(counts), quarantine)
     paths = dict(zip(MODEL_FILES, folders))
@@ -112,7 +112,7 @@ def train_resumably(
     """
     settings = {"preset": asdict(preset), "taxonomy": taxonomy}
     require_same_settings(spark, folder, describe_inputs(spark, source, classes) | settings)
-    docs = with_tokens(read_documents(spark, source, classes, taxonomy))
+    docs = with_tokens(read_documents(spark, source, classes, taxonomy, in_pieces=True))
     tables = {}
 
     def step(name: str, rows: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ one row per task.
 A *tally* is the whole model in one table of ``label``, ``term`` and ``n``: the term counts,
 plus one row per class whose term is null and whose ``n`` counts the documents. Tallies add and
 subtract, which is all that merging, updating and streaming a model takes.
+
+A document that is too large for one row may come as several. All but its first are then marked
+``_continued``, and add their tokens without counting as documents.
 """
 
 from collections.abc import Sequence
@@ -16,6 +19,13 @@ from pyspark.sql import functions as F
 
 from termtally.functions.tokens import cut_at_hyphen, with_marker
 
+CONTINUED = "_continued"
+
+
+def starts_document(docs: DataFrame) -> Column:
+    """Whether a row is a whole document or the first piece of one."""
+    return ~F.col(CONTINUED) if CONTINUED in docs.columns else F.lit(True)
+
 
 def labelled(docs: DataFrame) -> DataFrame:
     """The documents that have a class."""
@@ -24,7 +34,8 @@ def labelled(docs: DataFrame) -> DataFrame:
 
 def tally(docs: DataFrame, by: Sequence[str] = (), weight: Column | None = None) -> DataFrame:
     """Count documents and terms per class in one pass, each document ``weight`` times."""
-    terms = labelled(docs).withColumn("term", F.explode(with_marker(F.col("tokens"))))
+    tokens = F.when(starts_document(docs), with_marker(F.col("tokens"))).otherwise(F.col("tokens"))
+    terms = labelled(docs).withColumn("term", F.explode(tokens))
     n = F.count("*") if weight is None else F.sum(weight)
     return terms.groupBy(*by, "label", "term").agg(n.alias("n"))
 
@@ -53,7 +64,8 @@ def tally_classes(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def class_doc_counts(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Documents per class, empty ones included. Reads only the label."""
-    return labelled(docs).groupBy(*by, "label").agg(F.count("*").alias("n_docs"))
+    firsts = labelled(docs).where(starts_document(docs))
+    return firsts.groupBy(*by, "label").agg(F.count("*").alias("n_docs"))
 
 
 def class_term_counts(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -29,9 +29,11 @@ class Preset:
 
     def training_view(self, docs: DataFrame) -> DataFrame:
         """The documents with only the tokens that training counts."""
-        if self.drop_first:
-            return docs.withColumn("tokens", skip_first_token(F.col("tokens")))
-        return docs
+        if not self.drop_first:
+            return docs
+        tokens = F.col("tokens")
+        counted = F.when(counting.starts_document(docs), skip_first_token(tokens)).otherwise(tokens)
+        return docs.withColumn("tokens", counted)
 
     def denominator(self, alpha: Column | float = 1.0) -> Column:
         """What a smoothed count is divided by, from a row of class statistics."""

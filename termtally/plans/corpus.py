@@ -18,8 +18,8 @@ def _as_tree(data: DataFolder) -> str:
     return root
 
 
-def _listed_from_tree(data: DataFolder) -> DataFrame:
-    return sources.open_corpus(data.spark, _as_tree(data), data.table("class_list")).read()
+def _listed_from_tree(data: DataFolder) -> sources.Corpus:
+    return sources.open_corpus(data.spark, _as_tree(data), data.table("class_list"))
 
 
 def split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +43,12 @@ def scan_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_token_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled row per line of the files in the listed class folders."""
-    docs = _listed_from_tree(DataFolder(spark, data_dir))
-    return corpus.token_lines(docs.select("file_path", "label", "content"))
+    return _listed_from_tree(DataFolder(spark, data_dir)).lines().drop("taxonomy")
 
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per file in the listed class folders, with its tokens in order."""
-    docs = _listed_from_tree(DataFolder(spark, data_dir))
+    docs = _listed_from_tree(DataFolder(spark, data_dir)).read()
     return corpus.with_tokens(docs.select("file_path", "taxonomy", "label", "content"))
 
 

@@ -1,40 +1,63 @@
-"""Opening documents wherever they lie: in a folder tree, a Parquet table or a job's output."""
+"""Opening documents wherever they lie: in a folder tree, a table or a job's output."""
 
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.errors import InputError
 from termtally.functions import paths
-from termtally.operators.corpus import CLASS_KEY, documents_among, select_classes
-from termtally.operators.reuse import literal_table, materialize
+from termtally.operators.corpus import CLASS_KEY, documents_among, select_classes, token_lines
+from termtally.operators.counting import CONTINUED
+from termtally.operators.reuse import literal_table
 from termtally.session import together
-from termtally.sources import storage, trees
+from termtally.sources import storage
+from termtally.sources.listing import entries_of
 from termtally.sources.outputs import resolve
+from termtally.sources.sequence_files import is_sequence_file, read_sequence_files
 from termtally.sources.tables import spread, write_table
+from termtally.sources.trees import Tree, open_tree
 
-Source = str | DataFrame
+Source = str | DataFrame | Tree
 Classes = DataFrame | Sequence[str]
 
 PARQUET_MAGIC = b"PAR1"
-TABLE_PARTS = ("*.parquet", "*=*/*.parquet", "*=*/*=*")
+ENTRIES_INSPECTED = 100
+
+
+def _table_format(spark: SparkSession, path: str) -> str | None:
+    """``parquet``, ``sequence``, or None for plain files. A folder is told by its first entries."""
+    if storage.is_file(spark, path):
+        if storage.read_start(spark, path, len(PARQUET_MAGIC)) == PARQUET_MAGIC:
+            return "parquet"
+        return "sequence" if is_sequence_file(spark, path) else None
+    entries = list(islice(entries_of(spark, open_tree(spark, path).store), ENTRIES_INSPECTED))
+    if any(entry.name.endswith(".parquet") for entry in entries):
+        return "parquet"
+    parts = (e for e in entries if ("=" in e.name if e.is_folder else e.name.startswith("part-")))
+    first = min((part.name for part in parts), default=None)
+    return first and _table_format(spark, f"{path}/{first}")
 
 
 def open_table(spark: SparkSession, source: Source) -> DataFrame | None:
-    """The table at a source, or None if the source consists of plain files."""
-    if isinstance(source, DataFrame):
-        return source
+    """The table or pack at a source, or None if the source consists of plain files."""
+    if not isinstance(source, str):
+        return source if isinstance(source, DataFrame) else None
     source = resolve(spark, source)
     if not storage.exists(spark, source):
         raise InputError(f"{source} does not exist")
-    if storage.is_file(spark, source):
-        is_table = storage.read_start(spark, source, len(PARQUET_MAGIC)) == PARQUET_MAGIC
-    else:
-        is_table = any(storage.any_match(spark, f"{source}/{part}") for part in TABLE_PARTS)
-    return read_parquet(spark, source) if is_table else None
+    readers = {"parquet": read_parquet, "sequence": read_sequence_files}
+    found = _table_format(spark, source)
+    return found and readers[found](spark, source)
+
+
+def _tree_at(spark: SparkSession, source: str | Tree, folder: str | None = None) -> Tree:
+    if isinstance(source, Tree):
+        return source.below(folder) if folder else source
+    return open_tree(spark, resolve(spark, f"{source}/{folder}" if folder else source))
 
 
 def require_table(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,9 +98,14 @@ def label_table(spark: SparkSession, labels: Classes, taxonomy: str | None = Non
     return labels.select("label").distinct()
 
 
+def fingerprint_of(*columns: str) -> Column:
+    """Aggregate: the number of rows and the sum of their hashes, which no order changes."""
+    hashes = F.sum(F.xxhash64(*columns).cast("decimal(20)"))
+    return F.concat_ws(":", F.count("*"), F.coalesce(hashes.cast("string"), F.lit("None")))
+
+
 def _fingerprint(rows: DataFrame) -> str:
-    """The number of rows and the sum of their hashes, which no order or partitioning changes."""
-    return "{}:{}".format(*rows.selectExpr("count(*)", "sum(xxhash64(*)::decimal(20))").first())
+    return rows.agg(fingerprint_of("*")).first()[0]
 
 
 def describe_inputs(spark: SparkSession, source: Source, classes: Classes | None) -> dict:
@@ -88,7 +116,7 @@ def describe_inputs(spark: SparkSession, source: Source, classes: Classes | None
 
     def data() -> str:
         table = open_table(spark, source)
-        return _fingerprint(table or trees.list_tree(spark, resolve(spark, source)))
+        return _fingerprint(table or _tree_at(spark, source).all_files())
 
     def chosen() -> str | list[str] | None:
         if isinstance(classes, DataFrame):
@@ -99,22 +127,6 @@ def describe_inputs(spark: SparkSession, source: Source, classes: Classes | None
     return dict(zip(("data", "classes"), together(spark, data, chosen)))
 
 
-def _class_files(
-    spark: SparkSession, root: str, folders: DataFrame | None, depth: int
-) -> DataFrame:
-    """The document files at ``depth``, in the given folders or else in all of them."""
-
-    def in_place(entries: DataFrame, level: int) -> DataFrame:
-        return entries.where(paths.file_status(F.col("file_path"), level) == "document")
-
-    if folders is None:
-        folders = trees.top_folder(spark)
-        for level in range(1, depth):
-            folders = in_place(trees.list_folders(root, folders).where("is_folder"), level)
-    files = trees.list_folders(root, in_place(folders, depth - 1)).where("NOT is_folder")
-    return materialize(trees.measure(root, in_place(files, depth)).select("file_path", "n_bytes"))
-
-
 @dataclass(frozen=True)
 class Corpus:
     """The documents of a ``taxonomy/label/name`` tree, or of a table of such files.
@@ -124,12 +136,17 @@ class Corpus:
     """
 
     index: DataFrame
-    root: str | None = None
+    tree: Tree | None = None
 
     def read(self, index: DataFrame | None = None) -> DataFrame:
         """The index, or rows derived from it, with their ``content``."""
         rows = self.index if index is None else index
-        return rows if self.root is None else trees.read_files(self.root, rows)
+        return rows if self.tree is None else self.tree.read(rows)
+
+    def lines(self) -> DataFrame:
+        """A row per line of each document, with the line as ``term``. Tasks share a large file."""
+        pieces = self.index if self.tree is None else self.tree.read_in_pieces(self.index)
+        return token_lines(pieces.select("file_path", *CLASS_KEY, "content"))
 
 
 def open_corpus(spark: SparkSession, source: Source, classes: Classes | None = None) -> Corpus:
@@ -139,8 +156,8 @@ def open_corpus(spark: SparkSession, source: Source, classes: Classes | None = N
     if table is None:
         folder = F.concat_ws("/", *CLASS_KEY).alias("file_path")
         folders = None if chosen is None else chosen.select(folder)
-        root = resolve(spark, source)
-        return Corpus(documents_among(_class_files(spark, root, folders, 3)), root)
+        tree = _tree_at(spark, source)
+        return Corpus(documents_among(tree.documents(3, folders)), tree)
     n_bytes = F.octet_length("content").cast("bigint").alias("n_bytes")
     index = documents_among(table.select("file_path", "content", n_bytes))
     return Corpus(index if chosen is None else select_classes(index, chosen))
@@ -148,16 +165,16 @@ def open_corpus(spark: SparkSession, source: Source, classes: Classes | None = N
 
 def list_corpus(spark: SparkSession, source: Source) -> DataFrame:
     """The ``file_path`` of every file, document or not. No content is read."""
-    table = open_table(spark, source)
-    return (trees.list_tree(spark, source) if table is None else table).select("file_path")
+    return (open_table(spark, source) or _tree_at(spark, source).all_files()).select("file_path")
 
 
-def _read_class_folders(spark: SparkSession, root: str, labels: DataFrame | None) -> DataFrame:
-    folders = None if labels is None else labels.toDF("file_path")
+def _read_class_folders(tree: Tree, labels: DataFrame | None, in_pieces: bool) -> DataFrame:
+    files = tree.documents(2, None if labels is None else labels.toDF("file_path"))
     path = F.col("file_path")
-    return trees.read_files(root, _class_files(spark, root, folders, 2)).select(
-        path.alias("doc_id"), paths.label_from_path(path).alias("label"), "content"
-    )
+    columns = [path.alias("doc_id"), paths.label_from_path(path).alias("label"), "content"]
+    if in_pieces:
+        return tree.read_in_pieces(files).select(*columns, (F.col("offset") > 0).alias(CONTINUED))
+    return tree.read(files).select(*columns)
 
 
 def _as_documents(table: DataFrame, source: Source) -> DataFrame:
@@ -171,19 +188,23 @@ def _as_documents(table: DataFrame, source: Source) -> DataFrame:
 
 
 def read_documents(
-    spark: SparkSession, source: Source, labels: Classes | None = None, taxonomy: str | None = None
+    spark: SparkSession,
+    source: Source,
+    labels: Classes | None = None,
+    taxonomy: str | None = None,
+    in_pieces: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``content`` and, where the source has them, ``label`` and further columns.
 
     The source is a table of documents, a table of files, or a folder of class folders. Files
     are identified by their path. ``taxonomy`` picks one top folder of a corpus and ``labels``
-    picks classes; a class without documents is skipped.
+    picks classes; a class without documents is skipped. ``in_pieces`` lets a large file come as
+    several rows, which serves for counting (see ``counting``) but not for scoring.
     """
     table = open_table(spark, source)
     if table is None:
-        root = resolve(spark, f"{source}/{taxonomy}" if taxonomy else source)
         chosen = None if labels is None else label_table(spark, labels, taxonomy)
-        return _read_class_folders(spark, root, chosen)
+        return _read_class_folders(_tree_at(spark, source, taxonomy), chosen, in_pieces)
     docs = _as_documents(table, source)
     if taxonomy is not None:
         docs = docs.where(F.col("taxonomy") == taxonomy)
@@ -195,14 +216,14 @@ def read_unlabelled(spark: SparkSession, source: Source) -> DataFrame:
     table = open_table(spark, source)
     if table is not None:
         return _as_documents(table, source).select("doc_id", "content")
-    root = resolve(spark, source)
-    if storage.is_file(spark, root):
-        entry = (posixpath.basename(root), storage.size_of(spark, root))
-        root = posixpath.dirname(root) or "."
+    if isinstance(source, str) and storage.is_file(spark, file := resolve(spark, source)):
+        tree = open_tree(spark, posixpath.dirname(file) or ".")
+        entry = (posixpath.basename(file), storage.size_of(spark, file))
         files = literal_table(spark, [entry], "file_path string, n_bytes bigint")
     else:
-        files = trees.list_tree(spark, root).where(~F.col("file_path").rlike(paths.HIDDEN_SEGMENT))
-    return trees.read_files(root, files).select(F.col("file_path").alias("doc_id"), "content")
+        tree = _tree_at(spark, source)
+        files = tree.all_files().where(~F.col("file_path").rlike(paths.HIDDEN_SEGMENT))
+    return tree.read(files).select(F.col("file_path").alias("doc_id"), "content")
 
 
 def write_split(docs: DataFrame, path: str) -> DataFrame:

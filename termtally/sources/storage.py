@@ -56,16 +56,32 @@ def names_from_last(spark: SparkSession, folder: str) -> Iterator[str]:
     return (entry.getPath().getName() for entry in reversed(ascending))
 
 
+def paged_names(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool]]:
+    """Each name in a folder, and whether it is a folder, as the store's client pages through it."""
+    system, location = _locate(spark, folder)
+    if system.isDirectory(location):
+        entries = system.listStatusIterator(location)
+        while entries.hasNext():
+            entry = entries.next()
+            yield entry.getPath().getName(), entry.isDirectory()
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes in a file or under a folder."""
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, as Spark's own readers take it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def absolute_uri(spark: SparkSession, path: str) -> str:
-    """The path as a URI that means the same on every machine."""
+    """An existing path as a URI that means the same on every machine, with mounts resolved."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return system.resolvePath(location).toUri().toASCIIString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -1,120 +1,86 @@
-"""Folder trees of many small files, listed, read and written by the executors.
+"""Folder trees of documents, listed, read and written by the executors.
 
 Spark's own file sources hold the whole listing in one process and pass over empty files, but
-an empty file is a document. Here the listing is itself a DataFrame, and tasks reach the files
-through Arrow's file systems (local, HDFS, S3, GCS and Azure).
-
-No file system lets several clients share the listing of one folder. The task that lists a folder
-therefore only passes the names on, page by page; all tasks then measure and open the files,
-several at a time.
+an empty file is a document. Here the listing is itself a DataFrame (see ``listing``), and all
+tasks share the files, whichever folders they lie in. A large file is shared as well, by ranges of
+bytes, wherever its lines need not be in one row.
 """
 
-import os
 import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import chain, islice
 
 import pyarrow as pa
-import pyarrow.fs as arrow_fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.errors import InputError
+from termtally.functions.paths import file_status, without_prefix
+from termtally.operators.joins import join_classes
 from termtally.operators.reuse import literal_table, materialize
 from termtally.sources import storage
+from termtally.sources.listing import concurrently, list_folders, measure
+from termtally.sources.stores import Store, store_at
 
 # Tasks get these functions with their closure, so executors need not install this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ENTRY_SCHEMA = "file_path string, is_folder boolean, n_bytes bigint, modified bigint"
-ENTRY_TYPES = (pa.string(), pa.bool_(), pa.int64(), pa.int64())
-ENTRIES_PER_BATCH = 10_000
 BYTES_PER_BATCH = 16 << 20
+BYTES_PER_PIECE = 8 << 20
 BYTES_PER_TASK = 128 << 20
+MAX_VALUE_BYTES = 1 << 30
 OPEN_COST_BYTES = 4 << 10
-OPEN_FILES = 16
-
-
-def _connect(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    return arrow_fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
-
-
-def _concurrently(function: Callable, items: Sequence) -> list:
-    """A function of each item, in order. Remote files cost mostly waiting, which threads share."""
-    size = len(items) // OPEN_FILES + 1
-    shares = [items[first : first + size] for first in range(0, len(items), size)]
-    with ThreadPoolExecutor(OPEN_FILES) as pool:
-        return list(chain.from_iterable(pool.map(lambda share: list(map(function, share)), shares)))
-
-
-def _entry(path: str, info: arrow_fs.FileInfo) -> tuple:
-    if info.type == arrow_fs.FileType.NotFound:
-        raise FileNotFoundError(info.path)
-    return path, not info.is_file, info.size or 0, info.mtime_ns
-
+PROBE_BYTES = 4 << 10
+LINE_BREAK = re.compile(rb"\r\n|\r|\n")
 
-def _entry_batch(entries: Sequence[tuple]) -> pa.RecordBatch:
-    names = [field.split()[0] for field in ENTRY_SCHEMA.split(",")]
-    return pa.record_batch(list(map(pa.array, zip(*entries), ENTRY_TYPES)), names)
 
+def _next_line(file: pa.NativeFile, position: int, limit: int) -> int:
+    """Where the first line at or after a position starts. The search gives up at ``limit``."""
+    while 0 < position < limit:
+        # One byte more than is searched, so that a CR at the edge is seen with its LF.
+        found = LINE_BREAK.search(file.read_at(PROBE_BYTES + 1, position - 1))
+        if found and found.start() < PROBE_BYTES:
+            return position - 1 + found.end()
+        position += PROBE_BYTES
+    return min(position, limit)
 
-def _entries(system: arrow_fs.FileSystem, root: str, folder: str) -> Iterator[tuple]:
-    """What a folder holds, with sizes and times only where the listing brings them along."""
-    location = f"{root}/{folder}"
-    if system.get_file_info(location).type != arrow_fs.FileType.Directory:
-        return
-    if isinstance(system, arrow_fs.LocalFileSystem):
-        with os.scandir(location) as entries:
-            yield from ((posixpath.join(folder, e.name), e.is_dir(), None, None) for e in entries)
-    else:
-        for info in system.get_file_info(arrow_fs.FileSelector(location)):
-            yield _entry(posixpath.join(folder, info.base_name), info)
 
+def lines_between(file: pa.NativeFile, start: int, end: int | None) -> bytes:
+    """The whole lines that start in a range of bytes, which without an end is the rest of the file.
 
-def _list_task(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = _connect(uri)
-    folders = (folder for batch in batches for folder in batch["file_path"].to_pylist())
-    entries = (entry for folder in folders for entry in _entries(system, root, folder))
-    while page := list(islice(entries, ENTRIES_PER_BATCH)):
-        yield _entry_batch(page)
-
-
-def _measure_task(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = _connect(uri)
-
-    def measured(path: str) -> tuple:
-        return _entry(path, system.get_file_info(f"{root}/{path}"))
-
-    for batch in batches:
-        paths = batch["file_path"].to_pylist()
-        yield _entry_batch(_concurrently(measured, paths)) if batch["n_bytes"].null_count else batch
+    Neighbouring ranges get each line exactly once, wherever they meet.
+    """
+    size = file.size()
+    end = size if end is None else min(end, size)
+    first = _next_line(file, start, end)
+    return file.read_at(_next_line(file, end, size) - first, first) if first < end else b""
 
 
-def _read_task(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = _connect(uri)
+def _read_task(store: Store, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = store.connect()
 
-    def content(path: str) -> bytes:
-        with system.open_input_file(f"{root}/{path}") as file:
-            return file.read()
+    def content(piece: dict) -> bytes:
+        with system.open_input_file(f"{root}/{piece['file_path']}") as file:
+            return lines_between(file, piece["_start"], piece["_end"])
 
     for batch in batches:
+        pieces = batch.select(["file_path", "n_bytes", "_start", "_end"]).to_pylist()
         first, n_bytes = 0, 0
-        for end, size in enumerate(batch["n_bytes"].to_pylist(), 1):
-            n_bytes += size
+        for end, piece in enumerate(pieces, 1):
+            n_bytes += (piece["_end"] or piece["n_bytes"]) - piece["_start"]
             if n_bytes >= BYTES_PER_BATCH or end == len(batch):
-                contents = _concurrently(content, batch["file_path"][first:end].to_pylist())
+                contents = concurrently(content, pieces[first:end])
                 yield batch[first:end].append_column("content", pa.array(contents, pa.binary()))
                 first, n_bytes = end, 0
 
 
-def _write_task(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = _connect(uri)
+def _write_task(store: Store, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = store.connect()
     draft_name, folders = f".draft-{uuid.uuid4().hex}", set()
     for batch in batches:
         for path, content in zip(batch["file_path"].to_pylist(), batch["content"].to_pylist()):
@@ -131,52 +97,115 @@ def _write_task(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.record_batch({"n_files": [len(batch)]})
 
 
-def list_folders(root: str, folders: DataFrame) -> DataFrame:
-    """The entries of the folders in ``file_path``. Paths are relative; a missing one is skipped."""
-    spark = folders.sparkSession
-    if not storage.exists(spark, root):
-        raise InputError(f"{root} does not exist")
-    task = partial(_list_task, storage.absolute_uri(spark, root))
-    shared = folders.select("file_path").repartition(
-        spark.sparkContext.defaultParallelism, "file_path"
-    )
-    return shared.mapInArrow(task, ENTRY_SCHEMA)
-
-
-def measure(root: str, files: DataFrame) -> DataFrame:
-    """Fill in ``n_bytes`` and ``modified`` of listed files, which all tasks share out by path."""
-    spark = files.sparkSession
-    task = partial(_measure_task, storage.absolute_uri(spark, root))
-    shared = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return shared.mapInArrow(task, ENTRY_SCHEMA).drop("is_folder")
-
-
-def top_folder(spark: SparkSession) -> DataFrame:
-    """The root itself, to start a listing from."""
-    return literal_table(spark, [("",)], "file_path string")
+@dataclass(frozen=True)
+class Tree:
+    """A folder tree. Every job that takes the location of one takes this as well.
 
+    Attributes:
+        store: where it lies.
+        inventory: the relative ``file_path`` of all its files, if they are known without listing.
+    """
 
-def list_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The path, size and time of every file at any depth, hidden and empty ones too."""
-    entries = level = materialize(list_folders(root, top_folder(spark)))
-    while not level.where("is_folder").isEmpty():
-        level = materialize(list_folders(root, level.where("is_folder")))
-        entries = entries.unionByName(level)
-    return materialize(measure(root, entries.where("NOT is_folder")))
-
-
-def read_files(root: str, files: DataFrame) -> DataFrame:
-    """Add each listed file's ``content``, byte for byte.
-
-    Files are dealt to tasks by the hash of their path, however unevenly the folders are filled.
+    spark: SparkSession
+    store: Store
+    inventory: DataFrame | None = None
+
+    def below(self, folder: str) -> "Tree":
+        """The tree under one of this tree's folders."""
+        path, prefix = F.col("file_path"), f"{folder}/"
+        inside = self.inventory and self.inventory.where(path.startswith(prefix))
+        inventory = inside and inside.withColumn("file_path", without_prefix(path, prefix))
+        return Tree(self.spark, self.store.below(folder), inventory)
+
+    def all_files(self) -> DataFrame:
+        """The path, size and time of every file at any depth, hidden and empty ones too."""
+        if self.inventory:
+            return self._measured(self.inventory)
+        entries = level = materialize(list_folders(self.store, self._top()))
+        while not level.where("is_folder").isEmpty():
+            level = materialize(list_folders(self.store, level.where("is_folder")))
+            entries = entries.unionByName(level)
+        return self._measured(entries)
+
+    def documents(self, depth: int, folders: DataFrame | None = None) -> DataFrame:
+        """The same of the visible files at a depth, in all folders or only in the given ones."""
+
+        def in_place(entries: DataFrame, level: int) -> DataFrame:
+            return entries.where(file_status(F.col("file_path"), level) == "document")
+
+        if self.inventory:
+            files = in_place(self.inventory, depth)
+            if folders is not None:
+                placed = files.withColumn("folder", F.substring_index("file_path", "/", depth - 1))
+                chosen = join_classes(placed, folders.toDF("folder"), ["folder"], "left_semi")
+                files = chosen.drop("folder")
+            return self._measured(files)
+        if folders is None:
+            folders = self._top()
+            for level in range(1, depth):
+                folders = in_place(list_folders(self.store, folders).where("is_folder"), level)
+        entries = list_folders(self.store, in_place(folders, depth - 1))
+        return self._measured(in_place(entries, depth))
+
+    def read(self, files: DataFrame) -> DataFrame:
+        """Add each listed file's ``content``, byte for byte."""
+        whole = files.withColumns({"_start": F.lit(0), "_end": F.lit(None).cast("bigint")})
+        return self._read(whole).drop("_start", "_end")
+
+    def read_in_pieces(self, files: DataFrame) -> DataFrame:
+        """Like ``read``, with a row for each piece of a file, so that a file may have any size.
+
+        A piece's ``content`` is the whole lines that start in its range of bytes, and ``offset``
+        is where that range begins. Every file has a piece at 0, and an empty file no other.
+        """
+        last_byte = F.greatest(F.col("n_bytes") - 1, F.lit(0))
+        starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(BYTES_PER_PIECE)))
+        end = F.col("_start") + BYTES_PER_PIECE
+        pieces = files.withColumn("_start", starts)
+        pieces = pieces.withColumn("_end", F.when(end <= last_byte, end))
+        return self._read(pieces).withColumnRenamed("_start", "offset").drop("_end")
+
+    def _top(self) -> DataFrame:
+        return literal_table(self.spark, [("",)], "file_path string")
+
+    def _measured(self, entries: DataFrame) -> DataFrame:
+        return materialize(measure(self.store, entries.where("NOT is_folder")))
+
+    def _read(self, pieces: DataFrame) -> DataFrame:
+        """Pieces are dealt to tasks by their hash, however unevenly folders and files are sized."""
+        size = F.coalesce("_end", "n_bytes") - F.col("_start")
+        work, largest = pieces.agg(F.sum(size + OPEN_COST_BYTES), F.max(size)).first()
+        if (largest or 0) > MAX_VALUE_BYTES:
+            raise InputError(f"a file of {largest} bytes is too large for one row; read its lines")
+        n_tasks = max(self.spark.sparkContext.defaultParallelism, (work or 0) // BYTES_PER_TASK)
+        schema = pieces.withColumn("content", F.lit(None).cast("binary")).schema
+        shared = pieces.repartition(n_tasks, "file_path", "_start")
+        read = shared.mapInArrow(partial(_read_task, self.store), schema)
+        return read.withColumn("content", F.col("content").cast("string"))
+
+
+def open_tree(spark: SparkSession, root: str, inventory: DataFrame | None = None) -> Tree:
+    """The tree at a location. With an ``inventory``, none of its folders is ever listed.
+
+    An inventory is a table of ``file_path``, such as the report that an object store can write of
+    a bucket. A path is relative to the root, or starts with the root as it is given here. Repeated
+    and null paths, folders, and files elsewhere are ignored. Unless the table also has ``n_bytes``,
+    tasks measure the files. A file that it names but that is gone fails the job.
     """
-    spark = files.sparkSession
-    work = files.agg(F.sum(F.col("n_bytes") + OPEN_COST_BYTES)).first()[0] or 0
-    n_tasks = max(spark.sparkContext.defaultParallelism, work // BYTES_PER_TASK)
-    schema = files.withColumn("content", F.lit(None).cast("binary")).schema
-    task = partial(_read_task, storage.absolute_uri(spark, root))
-    read = files.repartition(n_tasks, "file_path").mapInArrow(task, schema)
-    return read.withColumn("content", F.col("content").cast("string"))
+    if not storage.exists(spark, root):
+        raise InputError(f"{root} does not exist")
+    store = store_at(storage.absolute_uri(spark, root))
+    if inventory is None:
+        return Tree(spark, store)
+    if "file_path" not in inventory.columns:
+        raise InputError(f"an inventory needs file_path, not {inventory.columns}")
+    path = without_prefix(F.col("file_path"), f"{root.rstrip('/')}/").alias("file_path")
+    figures = [
+        F.max(name if name in inventory.columns else F.lit(None)).cast("bigint").alias(name)
+        for name in ("n_bytes", "modified")
+    ]
+    files = inventory.groupBy(path).agg(F.lit(False).alias("is_folder"), *figures)
+    return Tree(spark, store, files.where(~F.col("file_path").rlike(r"(?:\A|/)(?:\.\.)?(?:/|\z)")))
 
 
 def write_tree(files: DataFrame, root: str) -> int:
@@ -184,7 +213,7 @@ def write_tree(files: DataFrame, root: str) -> int:
     spark = files.sparkSession
     storage.require_absent(spark, root)
     storage.make_folder(spark, root)
-    task = partial(_write_task, storage.absolute_uri(spark, root))
+    task = partial(_write_task, open_tree(spark, root).store)
     written = files.select("file_path", F.col("content").cast("binary")).mapInArrow(
         task, "n_files bigint"
     )

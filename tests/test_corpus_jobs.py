@@ -2,6 +2,7 @@
 
 import logging
 import threading
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,8 @@ from pyspark.errors import PythonException
 
 from termtally import InputError, OutputError, open_corpus, read_documents
 from termtally.jobs.corpus import list_manifest, pack_corpus, split_corpus, unpack_corpus
-from termtally.sources import trees
+from termtally.sources import listing, trees
+from termtally.sources.stores import MountedStore
 from tests.comparing import assert_rows
 from tests.samples import table, write_files
 
@@ -57,12 +59,13 @@ def test_a_missing_corpus_is_an_error(spark, tmp_path):
         open_corpus(spark, str(tmp_path / "nothing"))
 
 
-def test_packing_and_unpacking_keeps_every_byte(spark, tmp_path):
+@pytest.mark.parametrize("pack_format", ["parquet", "sequence"])
+def test_packing_and_unpacking_keeps_every_byte(spark, tmp_path, pack_format):
     files = {path: text.encode() for path, text in DOCUMENTS.items()} | {"t/l/raw": b"\xff\x00\xe9"}
     source, pack = write_files(tmp_path / "tree", files | OTHER_FILES), str(tmp_path / "pack")
-    packed = pack_corpus(spark, source, pack)
+    packed = pack_corpus(spark, source, pack, pack_format=pack_format)
     assert_rows(packed.select("file_path", "n_bytes"), [(p, len(b)) for p, b in files.items()])
-    assert len(packed.inputFiles()) == 1
+    assert len(list(tmp_path.glob("pack/v000001/documents/part-*"))) == 1
 
     copy = tmp_path / "copy"
     assert unpack_corpus(spark, f"{pack}/current/documents", str(copy)) == len(files)
@@ -71,28 +74,41 @@ def test_packing_and_unpacking_keeps_every_byte(spark, tmp_path):
 
     with pytest.raises(OutputError, match="already exists"):
         pack_corpus(spark, source, pack)
-    repacked = pack_corpus(spark, source, pack, bytes_per_file=50, overwrite=True)
-    assert len(repacked.inputFiles()) == 3
+    pack_corpus(spark, source, pack, bytes_per_file=50, overwrite=True, pack_format=pack_format)
+    assert len(list(tmp_path.glob("pack/v000002/documents/part-*"))) == 3
+
+
+def test_sequence_files_of_other_tools_and_of_nothing(spark, tree, tmp_path):
+    theirs = str(tmp_path / "theirs")
+    records = spark.sparkContext.parallelize([("t/a/1", "é\r\n"), ("t/b/2", "")], 2)
+    records.saveAsSequenceFile(theirs)
+    docs = read_documents(spark, theirs).select("doc_id", "label", "content")
+    assert_rows(docs, [("t/a/1", "a", "é\r\n"), ("t/b/2", "b", "")])
+    empty = pack_corpus(spark, tree, str(tmp_path / "empty"), ["no/class"], pack_format="sequence")
+    assert empty.isEmpty()
 
 
 def test_a_large_folder_is_listed_in_pages_of_bare_names(tree, monkeypatch):
-    monkeypatch.setattr(trees, "ENTRIES_PER_BATCH", 8)
-    pages = list(trees._list_task(tree, [pa.record_batch({"file_path": ["region/A"]})]))
+    monkeypatch.setattr(listing, "ENTRIES_PER_PAGE", 8)
+    store = MountedStore(Path(tree).as_uri())
+    pages = list(listing._list_task(store, [pa.record_batch({"file_path": ["region/A"]})]))
     assert [page.num_rows for page in pages] == [page["n_bytes"].null_count for page in pages]
     assert [page.num_rows for page in pages] == [8, 8, 6]
 
 
-def test_a_task_opens_several_files_at_once(monkeypatch):
+def test_a_task_opens_several_files_at_once():
     all_open = threading.Barrier(4, timeout=20)
 
     class SlowFiles:
+        def connect(self):
+            return self, "r"
+
         def open_input_file(self, path):
             all_open.wait()
             return pa.BufferReader(path.encode())
 
-    monkeypatch.setattr(trees, "_connect", lambda uri: (SlowFiles(), uri))
-    files = pa.record_batch({"file_path": list("abcd"), "n_bytes": [3] * 4})
-    (read,) = trees._read_task("r", [files])
+    files = [{"file_path": name, "n_bytes": 3, "_start": 0, "_end": None} for name in "abcd"]
+    (read,) = trees._read_task(SlowFiles(), [pa.RecordBatch.from_pylist(files)])
     assert read["content"].to_pylist() == [b"r/a", b"r/b", b"r/c", b"r/d"]
 
 
@@ -101,9 +117,9 @@ def test_packing_one_class_keeps_all_its_reading_tasks(spark, tmp_path, monkeypa
     files = {f"t/only/{i}": "x" * 100 for i in range(4 * n_cores)}
     read_task = trees._read_task
 
-    def counted(uri, batches):
+    def counted(store, batches):
         n_tasks.add(int(TaskContext.get().partitionId() >= 2 * n_cores))
-        return read_task(uri, batches)
+        return read_task(store, batches)
 
     monkeypatch.setattr(trees, "_read_task", counted)
     monkeypatch.setattr(trees, "BYTES_PER_TASK", 100 + trees.OPEN_COST_BYTES)
@@ -113,8 +129,8 @@ def test_packing_one_class_keeps_all_its_reading_tasks(spark, tmp_path, monkeypa
 
 
 def test_an_incomplete_pack_is_not_published(spark, tree, tmp_path, monkeypatch):
-    read_files = trees.read_files
-    monkeypatch.setattr(trees, "read_files", lambda *args: read_files(*args).where("n_bytes > 0"))
+    read = trees.Tree.read
+    monkeypatch.setattr(trees.Tree, "read", lambda *args: read(*args).where("n_bytes > 0"))
     with pytest.raises(OutputError, match="but packed"):
         pack_corpus(spark, tree, str(tmp_path))
     assert not list(tmp_path.rglob("_FINISHED"))
