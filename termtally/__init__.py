@@ -9,6 +9,8 @@ from termtally.operators.splitting import stratified_split, train_and_test
 from termtally.session import build_session
 from termtally.sources.corpus import open_corpus, read_documents
 from termtally.sources.models import load_model, save_model
+from termtally.sources.scorers import load_scorer, save_scorer
+from termtally.sources.trees import open_tree
 
 __all__ = [
     "COMPAT",
@@ -23,10 +25,13 @@ __all__ = [
     "build_session",
     "classify",
     "load_model",
+    "load_scorer",
     "open_corpus",
+    "open_tree",
     "predict",
     "read_documents",
     "save_model",
+    "save_scorer",
     "scorer_for",
     "select_classes",
     "stratified_split",

@@ -27,9 +27,14 @@ def constant_vector(values: Sequence, element_type: str = "double") -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def lane_values(template: str, width: int) -> list[str]:
+    """A SQL expression with ``{lane}`` set to 0, 1, ... ``width`` - 1."""
+    return [template.format(lane=lane) for lane in range(width)]
+
+
 def per_lane(template: str, width: int) -> Column:
-    """An array of a SQL expression, evaluated with ``{lane}`` set to 0, 1, ... ``width`` - 1."""
-    return F.expr(f"array({', '.join(template.format(lane=lane) for lane in range(width))})")
+    """The array of a SQL expression's ``lane_values``."""
+    return F.expr(f"array({', '.join(lane_values(template, width))})")
 
 
 def pack_lanes(value: str, width: int) -> list[Column]:

@@ -17,10 +17,10 @@ from termtally.functions.scores import best_lane, micros, posteriors
 from termtally.functions.tokens import with_marker
 from termtally.functions.vectors import constant_vector, per_lane, vector_sum, vector_total
 from termtally.operators.corpus import with_distinct_tokens
-from termtally.operators.joins import Lookup, attach, join_by_document, join_classes
+from termtally.operators.joins import attach, join_by_document, join_classes
+from termtally.operators.lookup import Lookup
 from termtally.operators.ranking import top_per_group
 from termtally.operators.reuse import literal_table, materialize
-from termtally.operators.scoring import marker_first
 from termtally.operators.splitting import DEFAULT_SEED
 
 log = logging.getLogger(__name__)
@@ -61,7 +61,7 @@ def _scores(members: DataFrame, terms: DataFrame, counts: DataFrame, n_clusters:
 
     others = "greatest(counts[{lane}] - weights[{lane}], 0)"
     gains = per_lane(f"if(term IS NULL, 0, log1p({others} * {n_clusters} / n))", n_clusters)
-    found = Lookup(counts, ["term"], marker_first(F.col("n"))).join(terms)
+    found = Lookup.of(counts.withColumn("heat", F.col("n"))).join(terms)
     evidence = found.withColumn("gains", gains).groupBy("doc_id").agg(
         vector_sum("gains", n_clusters).alias("gains"), F.count("term").alias("length")
     )

@@ -7,12 +7,13 @@ from termtally.functions.scores import best_lane, micros, replace_lane
 from termtally.functions.tokens import term_repeats, with_marker
 from termtally.operators.counting import class_term_counts, labelled
 from termtally.operators.formulas import Weights
-from termtally.operators.joins import Lookup, join_by_document, join_classes
+from termtally.operators.joins import join_by_document, join_classes
+from termtally.operators.lookup import Lookup
 from termtally.operators.model import Model
 from termtally.operators.prediction import scorer_for
 from termtally.operators.ranking import top_per_group
 from termtally.operators.reuse import materialize
-from termtally.operators.scoring import Scorer, document_totals, marked_tokens, marker_first
+from termtally.operators.scoring import Scorer, sum_per_document
 
 
 def lookup_term_counts(docs: DataFrame, model: Model) -> DataFrame:
@@ -36,8 +37,7 @@ class Vocabulary:
 
     def __init__(self, counts: DataFrame):
         """``counts`` is a tally, or any table of ``term`` and ``n``."""
-        terms = materialize(counts.groupBy("term").agg(F.sum("n").alias("n")))
-        self._lookup = Lookup(terms, ["term"], marker_first(F.col("n")))
+        self._lookup = Lookup.of(counts.groupBy("term").agg(F.sum("n").alias("heat")))
 
     @classmethod
     def of_model(cls, model: Model) -> "Vocabulary":
@@ -56,10 +56,9 @@ class Vocabulary:
 
         Exact copies of a document give one row.
         """
-        tokens, keys = marked_tokens(docs)
-        unseen = F.count_if(F.col("term").isNotNull() & F.col("n").isNull()).alias("n_unseen")
-        totals = self._lookup.join(tokens).groupBy(*keys).agg(unseen, *document_totals(keys))
-        return totals.select(*keys, "n_tokens", F.expr("n_unseen div n_copies AS n_unseen"))
+        totals = sum_per_document(docs, self._lookup, {"n_known": "int(term IS NOT NULL)"})
+        n_unseen = F.expr("n_tokens - n_known div n_copies")
+        return totals.withColumn("n_unseen", n_unseen).drop("n_known", "n_copies")
 
 
 def unseen_term_rates(docs: DataFrame, model: Model) -> DataFrame:

@@ -6,9 +6,8 @@
 that. Only pairs of class and term that occurred in training need a row.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +19,25 @@ from termtally.operators.model import Model, class_priors, train
 from termtally.operators.reuse import materialize
 
 
+@dataclass(frozen=True)
+class Features:
+    """How a document's tokens become the terms that are looked up.
+
+    Attributes:
+        distinct: each term counts once per document.
+        n_buckets: the terms are the numbers of that many hash buckets instead of text.
+    """
+
+    distinct: bool = False
+    n_buckets: int | None = None
+
+    def view(self, docs: DataFrame) -> DataFrame:
+        """The documents with the tokens that are looked up."""
+        if self.n_buckets:
+            docs = docs.withColumn("tokens", hashed_tokens(F.col("tokens"), self.n_buckets))
+        return with_distinct_tokens(docs) if self.distinct else docs
+
+
 @dataclass(frozen=True)
 class Weights:
     """A linear classifier over tokens, or one for each value of ``by``.
@@ -29,18 +47,14 @@ class Weights:
         terms: ``label``, ``term``, ``weight`` and ``heat``, how often training met the pair.
         vocabulary: ``term`` and a ``weight`` that all classes share. If it is given, other
             tokens are ignored and do not count toward a document's length.
-        features: turns a document's tokens into the terms that are looked up, if they differ.
+        features: turns a document's tokens into the terms that are looked up.
     """
 
     classes: DataFrame
     terms: DataFrame
     by: tuple[str, ...] = ()
     vocabulary: DataFrame | None = None
-    features: Callable[[Column], Column] | None = None
-
-    def scoring_view(self, docs: DataFrame) -> DataFrame:
-        """The documents with the tokens that are looked up."""
-        return docs.withColumn("tokens", self.features(F.col("tokens"))) if self.features else docs
+    features: Features = Features()
 
     def needed_for(self, docs: DataFrame) -> "Weights":
         """Leave out the terms that none of the documents holds. Their scores do not change.
@@ -49,7 +63,7 @@ class Weights:
         """
         keys = [key for key in self.by if key in docs.columns]
         term = F.explode_outer("tokens").alias("term")
-        needed = self.scoring_view(docs).select(*keys, term).distinct()
+        needed = self.features.view(docs).select(*keys, term).distinct()
         return replace(self, terms=self.terms.join(needed, [*keys, "term"], "left_semi"))
 
     def tagged(self, **tags: object) -> "Weights":
@@ -88,7 +102,7 @@ def multinomial(model: Model, alpha: Column | float = 1.0) -> Weights:
         _classes(candidates, F.col("log_prior"), -F.log(denominator / alpha), model.by),
         _terms(model.scoring_counts(), F.log1p(F.col("n") / alpha), model.by),
         model.by,
-        features=partial(hashed_tokens, n_buckets=model.n_buckets) if model.n_buckets else None,
+        features=Features(n_buckets=model.n_buckets),
     )
 
 
@@ -160,5 +174,5 @@ def bernoulli(docs: DataFrame, min_docs: int = 5) -> Weights:
         _classes(classes, F.col("log_prior") + all_absent, -F.log(smoothed_docs)),
         _terms(terms, F.log1p("n") - absence),
         vocabulary=vocabulary,
-        features=F.array_distinct,
+        features=Features(distinct=True),
     )

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from termtally.operators.reuse import (
+    compacted,
     count_rows,
     is_literal,
     literal_table,
@@ -19,12 +20,12 @@ from termtally.operators.reuse import (
     summarize,
 )
 from termtally.session import smallest_heap
+from termtally.sources.buckets import buckets_for
 
 BROADCAST_SETTING = "spark.termtally.broadcastBytes"
 MAX_BROADCAST_BYTES = 256 << 20
 HEAP_TO_BROADCAST_RATIO = 16
 LABELS_PER_PAGE = 10_000
-HEAT_LEVELS_PER_DOUBLING = 16
 SALTS_PER_TASK = 4
 MIN_ROWS_PER_SALT = 32
 
@@ -114,18 +115,22 @@ def salt_of(spark: SparkSession, by: Column) -> Column:
     return F.pmod(F.xxhash64(by), F.lit(_n_salts(spark))).cast("int")
 
 
+def key_sizes(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``count`` of rows per ``_key``, the hash of their key."""
+    return rows.groupBy(F.xxhash64(*on).alias("_key")).count()
+
+
 class Salts:
     """How many salts the keys of a table need, so that none is too much for one task.
 
-    Keys are counted by their hash. One that holds more than a salt's share of the rows is
-    *frequent*, and gets a salt per share. There are fewer frequent keys than shares, so their
-    list is bounded by the size of the cluster, whatever the size of the table.
+    A key that holds more than a salt's share of the rows is *frequent*, and gets a salt per share.
+    There are fewer frequent keys than shares, so their list is bounded by the size of the
+    cluster, whatever the size of the table.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
-        spark = rows.sparkSession
-        self._on, self._key = list(on), F.xxhash64(*on)
-        sizes = rows.groupBy(self._key.alias("_key")).count()
+    def __init__(self, sizes: DataFrame, key: Sequence[str]):
+        """``sizes`` are the ``key_sizes`` of the table."""
+        spark, self._key = sizes.sparkSession, F.xxhash64(*key)
         share = sizes.agg(F.sum("count") / _n_salts(spark)).scalar()
         n_salts = F.ceil(F.col("count") / F.greatest(share, F.lit(MIN_ROWS_PER_SALT)))
         frequent = sizes.select("_key", n_salts.alias("_n_salts")).where("_n_salts > 1")
@@ -144,16 +149,18 @@ class Salts:
         """The rows whose key is not frequent."""
         return self._match(rows, "left_anti") if self.any_frequent else rows
 
-    def join(self, rows: DataFrame, table: DataFrame, by: Column, how: str) -> DataFrame:
-        """Join by a shuffle, with a copy of the table's rows for each salt of their key."""
+    def join(
+        self, rows: DataFrame, table: DataFrame, on: Sequence[str], by: Column, how: str
+    ) -> DataFrame:
+        """Join on columns that include the key, with a copy of a table row for each salt."""
         if not self.any_frequent:
-            return join_null_safe(rows, table.hint("merge"), self._on, how)
+            return join_null_safe(rows, table.hint("merge"), on, how)
         n_salts = F.coalesce("_n_salts", F.lit(1))
         salt, every_salt = F.pmod(F.xxhash64(by), n_salts), F.sequence(F.lit(0), n_salts - 1)
         salted = self._match(rows, "left").withColumn("_salt", salt).drop("_n_salts")
         copies = self._match(table, "left").withColumn("_salt", F.explode(every_salt))
         copies = copies.drop("_n_salts").hint("merge")
-        return join_null_safe(salted, copies, [*self._on, "_salt"], how).drop("_salt")
+        return join_null_safe(salted, copies, [*on, "_salt"], how).drop("_salt")
 
 
 def join_spread(
@@ -165,7 +172,7 @@ def join_spread(
     value that varies within it, and only its rows of the table are copied; those of any other
     key move once. This needs no adaptive execution, which stateful streams do not have.
     """
-    return Salts(rows, on).join(rows, table, by, how)
+    return Salts(key_sizes(rows, on), on).join(rows, table, on, by, how)
 
 
 def join_by_document(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -177,6 +184,32 @@ def join_by_document(left: DataFrame, right: DataFrame, how: str = "inner") -> D
     return left.join(right.hint("merge"), "doc_id", how)
 
 
+def same_values(left: Column, right: Column) -> Column:
+    """Equality of two structs that Spark checks after a join's keys have matched.
+
+    A plain equality would be one more join key, for which a bucketed side is shuffled again.
+    """
+    return left.between(right, right)
+
+
+def join_narrow(
+    docs: DataFrame, values: Measured, also_on: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """Join a few values per ``doc_id`` to documents, whose text is never sorted.
+
+    The values are broadcast if they fit. If not, they are dealt into buckets that a task can hash,
+    and the documents stream past them. Documents that are stored in buckets by id stay in place.
+    """
+    if values.fits_broadcast:
+        return docs.join(F.broadcast(values.rows), ["doc_id", *also_on], how)
+    keys = F.struct("doc_id", *also_on)
+    others = values.rows.drop("doc_id", *also_on).columns
+    table = values.rows.select(F.col("doc_id").alias("_id"), keys.alias("_keys"), *others)
+    buckets = table.repartition(buckets_for(docs.sparkSession, values.n_bytes), "_id")
+    matches = (F.col("doc_id") == F.col("_id")) & same_values(keys, F.col("_keys"))
+    return docs.join(buckets.hint("shuffle_hash"), matches, how).drop("_id", "_keys")
+
+
 def join_classes(
     rows: DataFrame, classes: DataFrame, on: Sequence[str] = ("label",), how: str = "inner"
 ) -> DataFrame:
@@ -199,56 +232,6 @@ def join_classes(
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt", "_n_salts")
 
 
-class Lookup:
-    """A stored table, prepared for left joins from many rows with very uneven keys.
-
-    A table within the broadcast budget is broadcast whole. Of a larger one, only the hottest
-    keys are broadcast, as many as fit. Word frequencies are so steep that these serve most
-    tokens without a shuffle. For the rows that miss, the table is filtered by their distinct
-    keys, and the result is broadcast if it fits and joined with a salt if not. A flood of one
-    unknown word is thus spread too, with or without adaptive execution.
-    """
-
-    def __init__(self, table: DataFrame, on: Sequence[str], heat: Column):
-        """``heat`` is non-negative and grows with how often a row is expected to be needed."""
-        self._table = table
-        self._on = list(on)
-        self._hot_rows = None if fits_broadcast(table) else self._hottest(heat)
-
-    def _hottest(self, heat: Column) -> DataFrame:
-        level = F.floor(F.log2(1 + F.sum(heat.cast("double"))) * HEAT_LEVELS_PER_DOUBLING)
-        keys = self._table.groupBy(*self._on).agg(
-            level.alias("level"), F.sum(row_bytes(self._table)).alias("n_bytes")
-        )
-        # Levels are logarithms of a double, so there are only a few thousand of them.
-        level_sizes = keys.groupBy("level").sum("n_bytes").collect()
-        room, levels = broadcast_budget(keys.sparkSession), []
-        for number, n_bytes in sorted(level_sizes, reverse=True):
-            if n_bytes <= room:
-                room -= n_bytes
-                levels.append(number)
-        hot_keys = F.broadcast(keys.where(F.col("level").isin(levels)).select(*self._on))
-        return materialize(join_null_safe(self._table, hot_keys, self._on, "left_semi"))
-
-    def join(self, rows: DataFrame) -> DataFrame:
-        """Left-join the table to the rows."""
-        if self._hot_rows is None:
-            return join_null_safe(rows, F.broadcast(self._table), self._on, "left")
-        hot_rows = F.broadcast(self._hot_rows)
-        hot = join_null_safe(rows, hot_rows, self._on, "inner")
-        misses = join_null_safe(rows, hot_rows, self._on, "left_anti")
-        misses = materialize(misses.withColumn("_miss", F.monotonically_increasing_id()))
-        return hot.unionByName(self._join_misses(misses).drop("_miss"))
-
-    def _join_misses(self, misses: DataFrame) -> DataFrame:
-        keys, table = materialize(misses.select(*self._on).distinct()), self._table
-        if fits_broadcast(keys):
-            table = materialize(join_null_safe(table, F.broadcast(keys), self._on, "left_semi"))
-            if fits_broadcast(table):
-                return join_null_safe(misses, F.broadcast(table), self._on, "left")
-        return join_spread(misses, table, self._on, by=F.col("_miss"))
-
-
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of a summary that has one row per ``by``, or one row in all."""
     if by:
@@ -263,7 +246,8 @@ def with_totals(rows: DataFrame, by: Sequence[str] = (), **totals: Column) -> Da
     if not is_literal(rows):
         return attach(rows, summary, by)
     if by:
-        return attach(rows, F.broadcast(summary), by)
+        group = Window.partitionBy(*by)
+        return compacted(rows).withColumns({name: n.over(group) for name, n in totals.items()})
     # With constants added, a literal table is still one, and reading it takes no job.
     found = zip(summary.schema, summary.collect()[0])
     return rows.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in found})
@@ -287,5 +271,5 @@ def candidate_classes(
         by = [*by, "_page"]
         classes = classes.withColumn("_page", F.pmod(F.hash("label"), n_pages))
         rows = rows.withColumn("_page", F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))))
-    pages = classes.groupBy(*by).agg(F.collect_list("label").alias("_labels"))
+    pages = summarize(classes, by, _labels=F.collect_list("label"))
     return attach(rows, pages, by).withColumn(name, F.explode("_labels")).drop("_labels", "_page")

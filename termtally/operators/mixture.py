@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from termtally.functions.scores import best_lane, posteriors
 from termtally.functions.tokens import with_marker
-from termtally.functions.vectors import constant_vector, vector_sum, vector_total
-from termtally.operators.joins import Lookup, join_by_document, join_classes
+from termtally.functions.vectors import constant_vector, lane_values, vector_sum, vector_total
+from termtally.operators.joins import join_by_document, join_classes
+from termtally.operators.lookup import Lookup
 from termtally.operators.model import Model, train
 from termtally.operators.ranking import class_count, index_labels
 from termtally.operators.reuse import cached, materialize
-from termtally.operators.scoring import marker_first
+from termtally.operators.scoring import sum_per_document
 
 
 def _occurrences(docs: DataFrame, *carried: str) -> DataFrame:
@@ -65,16 +66,12 @@ class Mixture:
         weights = F.when(is_marker, constant_vector(log_priors)).otherwise(gains)
         heat = vector_total(F.col("counts"))
         table = counts.select("term", weights.alias("weights"), heat.alias("heat"))
-        sums = (
-            Lookup(table, ["term"], marker_first(F.col("heat")))
-            .join(_occurrences(self.docs, "doc_id"))
-            .groupBy("doc_id")
-            .agg(vector_sum("weights", self.width).alias("sums"), F.count("term").alias("length"))
-        )
+        lanes = {"sums": lane_values("weights[{lane}]", self.width)}
+        sums = sum_per_document(self.docs, Lookup.of(table), lanes)
         scores = F.zip_with(
-            "sums", constant_vector(slopes), lambda total, slope: total + F.col("length") * slope
+            "sums", constant_vector(slopes), lambda total, slope: total + F.col("n_tokens") * slope
         )
-        return sums.select("doc_id", "length", scores.alias("scores"))
+        return sums.select("doc_id", scores.alias("scores"))
 
 
 def _memberships(scored: DataFrame) -> DataFrame:

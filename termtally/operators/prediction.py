@@ -1,20 +1,30 @@
 """From scores to decisions. Each of these steps works within a row and shuffles nothing."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtally.functions.scores import best_lane, micros, posteriors, ranked_lanes
 from termtally.operators.formulas import multinomial
-from termtally.operators.joins import join_classes
+from termtally.operators.joins import broadcast_budget, join_classes
 from termtally.operators.model import Model
 from termtally.operators.scoring import Scorer
 
 NEGLIGIBLE_POSTERIOR = 1e-12
 
+_scorers: WeakKeyDictionary[Model, dict[int, Scorer]] = WeakKeyDictionary()
+
 
 def scorer_for(model: Model) -> Scorer:
-    """A scorer for the formula that the model was trained for."""
-    return Scorer(multinomial(model))
+    """A scorer for the formula that the model was trained for.
+
+    A model is packed when it is first scored with, and again only if the broadcast budget changes.
+    """
+    known, budget = _scorers.setdefault(model, {}), broadcast_budget(model.class_stats.sparkSession)
+    if budget not in known:
+        known[budget] = Scorer(multinomial(model))
+    return known[budget]
 
 
 def best_class(scored: DataFrame) -> DataFrame:

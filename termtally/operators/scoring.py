@@ -1,52 +1,52 @@
 """Scoring documents against every candidate class: look up each token, then sum per document.
 
-A term's weights are packed into an array with one *lane* per class, so a token costs one lookup
-and one row however many classes know it. More than ``MAX_LANES`` classes are cut into *tiles*
-of lanes, and a token then meets only the tiles in which some class knows it.
-
-The vocabulary stays a distributed table. The tokens of a document are summed in the task that
-read it, unless they are too rare for the broadcast (see ``Lookup``).
+The vocabulary stays a distributed table (see ``packing``). Each text is tokenized once, and its
+tokens are summed in the task that read it, unless they are too rare for the broadcast (see
+``lookup``).
 """
 
-from math import ceil
+from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtally.functions.tokens import with_marker
-from termtally.functions.vectors import MAX_LANES, PACKED_LANE, pack_lanes, per_lane
+from termtally.functions.vectors import PACKED_LANE, lane_values
 from termtally.operators.formulas import Weights
-from termtally.operators.joins import Lookup, attach
-from termtally.operators.ranking import class_count, index_labels
-from termtally.operators.reuse import materialize, pin, summarize
-
-MARKER_HEAT = 1e100
-
+from termtally.operators.joins import attach
+from termtally.operators.lookup import Lookup, Sums
+from termtally.operators.packing import PackedWeights, pack_weights
+from termtally.operators.reuse import is_literal, literal_table, pin
 
-def marker_first(heat: Column) -> Column:
-    """A term's heat for a ``Lookup``, topped by the marker, which every document looks up."""
-    return F.when(F.col("term").isNull(), MARKER_HEAT).otherwise(heat)
 
+def sum_per_document(
+    docs: DataFrame, lookup: Lookup, sums: Sums, table_keys: Sequence[str] = ()
+) -> DataFrame:
+    """Replace ``tokens`` by ``n_tokens``, by ``sums`` over those found, and by ``n_copies``.
 
-def marked_tokens(docs: DataFrame) -> tuple[DataFrame, list[str]]:
-    """A ``term`` row per token and one for the marker, and the columns that name its document."""
-    keys = [column for column in docs.columns if column != "tokens"]
+    The other columns identify a document. Those that are among the ``table_keys`` choose its rows
+    of the table, and the remaining ``table_keys`` give it one result each. Exact copies of a
+    document give one row, whose sums count them all; that spares the shuffle of all text that
+    removing them first would take. Different texts under the same keys fail the job.
+    """
+    own = [column for column in docs.columns if column != "tokens"]
+    on = [*(key for key in table_keys if key in own), "term"]
+    keys = list(dict.fromkeys([*own, *table_keys]))
     sized = docs.selectExpr("*", "bigint(size(tokens)) AS n_tokens", "xxhash64(tokens) AS digest")
     term = F.explode(with_marker(F.col("tokens"))).alias("term")
-    return sized.select(*keys, "n_tokens", "digest", term), keys
-
-
-def document_totals(keys: list[str]) -> list[Column]:
-    """Aggregates of marked tokens: ``n_tokens``, and the ``n_copies`` that the rows came from.
-
-    Rows with the same keys and different tokens are no copies, and fail the job.
-    """
-    name = f"string(struct({', '.join(f'`{key}`' for key in keys)}))"
-    conflict = f"raise_error('different texts are given for the document ' || {name})"
-    return [
+    totals = lookup.total(
+        sized.select(*own, "n_tokens", "digest", term),
+        on,
+        keys,
+        {**sums, "n_markers": "int(term IS NULL)"},
         F.expr("max(n_tokens) AS n_tokens"),
-        F.expr(f"if(min(digest) = max(digest), count_if(term IS NULL), {conflict}) AS n_copies"),
-    ]
+        F.expr("min(digest) = max(digest) AS are_copies"),
+    )
+    name = f"string(struct({', '.join(f'`{key}`' for key in own)}))"
+    conflict = f"raise_error('different texts are given for the document ' || {name})"
+    n_copies = F.expr(f"if(are_copies, n_markers, {conflict}) AS n_copies")
+    return totals.select(*keys, "n_tokens", *sums, n_copies)
 
 
 def _in_order(column: str, position: str) -> Column:
@@ -54,107 +54,72 @@ def _in_order(column: str, position: str) -> Column:
     return F.expr(f"sort_array(collect_list(struct({position}, {column}))).{column}")
 
 
+def _legend(packed: PackedWeights) -> DataFrame:
+    keys = [*packed.by, *packed.tiling.keys]
+    placed = packed.candidates.withColumns(packed.tiling.place())
+    arrays = [_in_order(name, "label_index").alias(f"{name}s") for name in ("label", "slope")]
+    legend = placed.groupBy(*keys).agg(*arrays)
+    if not is_literal(placed):
+        return pin(legend)
+    tiles = defaultdict(list)
+    for row in sorted(placed.collect(), key=lambda row: row.label_index):
+        tiles[tuple(row[key] for key in keys)].append((row.label, row.slope))
+    rows = [(*tile, *map(list, zip(*lanes))) for tile, lanes in tiles.items()]
+    return literal_table(placed.sparkSession, rows, legend.schema)
+
+
 class Scorer:
-    """Weights, prepared once to score any number of batches of documents.
+    """Weights, packed once to score any number of batches of documents.
 
     Attributes:
+        packed: the packed weights, which can be saved.
         candidates: the classes that can win, with their ``bias``, ``slope`` and ``label_index``.
+        legend: the ``labels`` and ``slopes`` of the lanes of each model and tile.
     """
 
-    def __init__(self, weights: Weights):
-        self._by = list(weights.by)
-        self._view = weights.scoring_view
-        self._length = "n_tokens" if weights.vocabulary is None else "n_known div n_copies"
-        self._divide = "div" if dict(weights.terms.dtypes)["weight"] == "bigint" else "/"
-        self.candidates = index_labels(weights.classes, self._by)
-
-        n_classes = max(1, class_count(self.candidates))
-        n_tiles = ceil(n_classes / MAX_LANES)
-        self._width = ceil(n_classes / n_tiles)
-        self._tile = ["tile"] if n_tiles > 1 else []
-        self._place = {
-            "tile": F.expr(f"int(coalesce(label_index, 0) div {self._width})"),
-            "lane": F.expr(f"int(label_index % {self._width})"),
-        }
-        self._legend = pin(
-            summarize(
-                self.candidates,
-                [*self._by, *(self._place[key].alias(key) for key in self._tile)],
-                labels=_in_order("label", "label_index"),
-                slopes=_in_order("slope", "label_index"),
-            )
-        )
-        self._table = materialize(self._pack(weights))
-        self._lookups: dict[tuple[str, ...], Lookup] = {}
-
-    def _pack(self, weights: Weights) -> DataFrame:
-        """A row per term and tile. The biases are the marker's weights.
-
-        A weight that all classes share has no label, and rides in the first tile.
-        """
-        biases = self.candidates.selectExpr(*self._by, "label", "bias AS weight")
-        entries = weights.terms.unionByName(biases, allowMissingColumns=True)
-        if weights.vocabulary is not None:
-            entries = entries.unionByName(weights.vocabulary, allowMissingColumns=True)
-        # Shuffling before the aggregation moves narrow rows instead of half-filled wide ones.
-        return (
-            attach(entries, self.candidates, [*self._by, "label"])
-            .where("label_index IS NOT NULL OR label IS NULL")
-            .withColumns(self._place)
-            .repartition("term")
-            .groupBy(*self._by, *self._tile, "term")
-            .agg(
-                *pack_lanes("weight", self._width),
-                F.expr("max(if(lane IS NULL, weight, NULL)) AS shared"),
-                F.expr("coalesce(sum(heat), 0) AS heat"),
-            )
-        )
-
-    def _look_up(self, rows: DataFrame, *on: str) -> DataFrame:
-        if on not in self._lookups:
-            self._lookups[on] = Lookup(self._table, on, marker_first(F.col("heat")))
-        return self._lookups[on].join(rows)
+    def __init__(self, weights: Weights | PackedWeights):
+        self.packed = pack_weights(weights) if isinstance(weights, Weights) else weights
+        self.candidates = self.packed.candidates
+        self._by, self._tiling = list(self.packed.by), self.packed.tiling
+        self.legend = _legend(self.packed)
 
     def score(self, docs: DataFrame, count_hits: bool = False) -> DataFrame:
         """Replace ``tokens`` by ``n_tokens``, the candidates' ``labels`` and their ``scores``.
 
         A document's own ``label`` becomes ``actual``. Its other columns are carried along as
         grouping keys, so they must identify it and should be short. A document that has the
-        ``by`` columns is scored by its own model; one that lacks them gets a row per model.
-        ``count_hits`` adds ``hits``, the number of tokens that each candidate has a weight for.
+        ``by`` columns is scored by its own model; one that lacks them gets a row per model. One
+        that names a ``tile`` meets only the classes of that tile. ``count_hits`` adds ``hits``,
+        the number of tokens that each candidate has a weight for.
 
-        Exact copies of a document give one row. Their sums are divided by their number of
-        markers, which spares the shuffle of all text that removing them first would take.
-        Different texts under the same keys fail the job.
+        Exact copies of a document give one row. Different texts under the same keys fail the job.
         """
-        tokens, carried = marked_tokens(self._view(docs).withColumnRenamed("label", "actual"))
-        own_keys = [key for key in self._by if key in carried]
-        keys = carried + [key for key in self._by if key not in carried]
-        found = self._look_up(tokens, *own_keys, "term").where("heat IS NOT NULL OR term IS NULL")
+        docs = self.packed.features.view(docs).withColumnRenamed("label", "actual")
+        keys = [key for key in dict.fromkeys(docs.columns + self._by) if key != "tokens"]
+        length = "n_known div n_copies" if self.packed.has_vocabulary else "n_tokens"
+        divide = "div" if dict(self.packed.lookup.table.dtypes)["shared"] == "bigint" else "/"
+        score = f"(total + coalesce(shared, 0)) {divide} n_copies + {length} * slope"
 
-        per_class = {"sums": f"sum({PACKED_LANE})"}
-        score = f"(total + coalesce(shared, 0)) {self._divide} n_copies + {self._length} * slope"
+        per_class = {"sums": PACKED_LANE}
         results = {
             "labels": "labels",
             "scores": f"zip_with(sums, slopes, (total, slope) -> {score})",
         }
         if count_hits:
-            per_class["hits"] = f"count({PACKED_LANE}, term)"
+            per_class["hits"] = f"int(term IS NOT NULL AND {PACKED_LANE} IS NOT NULL)"
             results["hits"] = "transform(hits, n -> n div n_copies)"
         arrays = [F.expr(f"coalesce({sql}, array()) AS {name}") for name, sql in results.items()]
-        return self._add_up(found, keys, per_class).select(*keys, "n_tokens", *arrays)
-
-    def _add_up(self, found: DataFrame, keys: list[str], per_class: dict[str, str]) -> DataFrame:
-        """One row per document, with an array over all its candidates for each aggregate."""
-        totals = found.groupBy(*keys, *self._tile).agg(
-            *[per_lane(value, self._width).alias(name) for name, value in per_class.items()],
-            F.expr("sum(shared) AS shared"),
-            F.expr("count(shared) AS n_known"),
-            *document_totals(keys),
-        )
+        return self._add_up(docs, keys, per_class).select(*keys, "n_tokens", *arrays)
+
+    def _add_up(self, docs: DataFrame, keys: list[str], per_class: dict[str, str]) -> DataFrame:
+        """One row per document, with an array over all its candidates for each value."""
+        tile_keys = [*self._by, *self._tiling.keys]
+        sums = {name: lane_values(value, self._tiling.width) for name, value in per_class.items()}
+        sums |= {"shared": "shared", "n_known": "int(shared IS NOT NULL)"}
+        totals = sum_per_document(docs, self.packed.lookup, sums, tile_keys)
         in_use = {name: F.expr(f"slice({name}, 1, array_size(labels))") for name in per_class}
-        tiles = attach(totals, self._legend, self._by + self._tile).withColumns(in_use)
-        if not self._tile:
+        tiles = attach(totals, self.legend, tile_keys).withColumns(in_use)
+        if set(tile_keys) <= set(keys):
             return tiles
         arrays = ["labels", "slopes", *per_class]
         return tiles.groupBy(*keys).agg(
@@ -167,12 +132,14 @@ class Scorer:
 
     def weigh(self, rows: DataFrame, **classes: str) -> DataFrame:
         """For each ``name=column``, add the weight of the row's ``term`` in the class it names."""
+        lookup, on = self.packed.lookup, [*self._by, *self._tiling.keys, "term"]
         weight = F.zeroifnull(F.expr(PACKED_LANE.format(lane="lane")))
-        found = rows if self._tile else self._look_up(rows, *self._by, "term")
+        found = rows if self._tiling.keys else lookup.join(rows, on)
         for name, column in classes.items():
             wanted = found.withColumn("label", F.col(column))
-            placed = attach(wanted, self.candidates, [*self._by, "label"]).withColumns(self._place)
-            if self._tile:
-                placed = self._look_up(placed, *self._by, "tile", "term")
+            placed = attach(wanted, self.candidates, [*self._by, "label"])
+            placed = placed.withColumns(self._tiling.place())
+            if self._tiling.keys:
+                placed = lookup.join(placed, on)
             found = placed.select(*found.columns, weight.alias(name))
         return found.select(*rows.columns, *classes)

@@ -6,6 +6,7 @@ the model's folder. It is part of a version of that folder, so a model appears a
 
 from collections.abc import Mapping
 from dataclasses import asdict
+from posixpath import relpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +20,8 @@ from termtally.sources.outputs import Output
 from termtally.sources.tables import write_tables
 
 DOC_COUNTS, TERM_COUNTS, CLASS_TOTALS = "doc_counts", "term_counts", "class_totals"
+# The part of a model's tally that came from reviewed stories.
+REVIEWED = "reviewed"
 MANIFEST = "model.json"
 
 
@@ -90,24 +93,19 @@ def _placed(version: str, tables: Mapping[str, DataFrame]) -> dict[str, tuple[st
     return {name: (f"{prefix}/{name}", table) for name, table in tables.items()}
 
 
-def _model_version(spark: SparkSession, folder: str) -> str | None:
-    version = Output(spark, folder).latest()
-    return version if version and storage.exists(spark, f"{version}/{MANIFEST}") else None
-
-
 def holds_model(spark: SparkSession, folder: str) -> bool:
     """Whether a folder holds a finished model saved as tables."""
-    return _model_version(spark, folder) is not None
+    return Output(spark, folder).latest_with(MANIFEST) is not None
 
 
 class SavedModel:
     """The newest finished version in a model's folder. Later versions do not affect it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        version = _model_version(spark, folder)
+        version = Output(spark, folder).latest_with(MANIFEST)
         if version is None:
             raise ModelError(f"{folder} holds no finished model")
-        self._spark, self._folder = spark, folder
+        self._spark, self._folder, self.version = spark, folder, version.rpartition("/")[2]
         self.manifest = storage.read_json(spark, f"{version}/{MANIFEST}")
 
     def table(self, name: str) -> DataFrame | None:
@@ -118,6 +116,11 @@ class SavedModel:
         reader = self._spark.read.schema(StructType.fromDDL(entry["schema"]))
         return reader.parquet(f"{self._folder}/{entry['path']}")
 
+    def extra_tables(self) -> dict[str, DataFrame]:
+        """The tables that were saved with the model, beside its counts."""
+        names = self.manifest["tables"].keys() - {DOC_COUNTS, TERM_COUNTS, CLASS_TOTALS}
+        return {name: self.table(name) for name in names}
+
     def load(self) -> Model:
         """The model, ready to score with."""
         preset, by = Preset(**self.manifest["preset"]), tuple(self.manifest["by"])
@@ -128,3 +131,12 @@ class SavedModel:
 def load_model(spark: SparkSession, folder: str) -> Model:
     """The newest finished model in a folder. An unfinished one is never loaded."""
     return SavedModel(spark, folder).load()
+
+
+def adopt_model(spark: SparkSession, folder: str, inner_folder: str) -> None:
+    """Make a model that is saved somewhere inside a folder that folder's newest, without a copy."""
+    manifest, prefix = SavedModel(spark, inner_folder).manifest, relpath(inner_folder, folder)
+    for table in manifest["tables"].values():
+        table["path"] = f"{prefix}/{table['path']}"
+    with Output(spark, folder).publish(overwrite=True) as version:
+        storage.write_json(spark, f"{version}/{MANIFEST}", manifest)

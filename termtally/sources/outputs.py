@@ -50,6 +50,11 @@ class Output:
         versions = map(self._version, self._numbers())
         return next((folder for folder in versions if is_finished(self.spark, folder)), None)
 
+    def latest_with(self, name: str) -> str | None:
+        """The folder of the newest finished version, if there is one and it holds this name."""
+        folder = self.latest()
+        return folder if folder and storage.exists(self.spark, f"{folder}/{name}") else None
+
     def current(self) -> str:
         """The folder of the newest finished version."""
         folder = self.latest()

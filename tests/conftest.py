@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from termtally.operators import scoring
+from termtally.operators import packing
 from termtally.operators.joins import BROADCAST_SETTING
 from termtally.operators.reuse import SMALL_ROWS_SETTING
 from termtally.session import build_session
@@ -55,4 +55,4 @@ def any_size(request, configure, monkeypatch):
         configure({BROADCAST_SETTING: 1500, "spark.sql.autoBroadcastJoinThreshold": -1})
     if request.param == "many_classes":
         configure({SMALL_ROWS_SETTING: 1, BROADCAST_SETTING: 100})
-        monkeypatch.setattr(scoring, "MAX_LANES", 2)
+        monkeypatch.setattr(packing, "MAX_LANES", 2)

@@ -3,26 +3,18 @@
 from functools import partial
 
 import pytest
-from pyspark.sql import functions as F
 
-from termtally import predict, scorer_for, stratified_split, train, with_tokens
+from termtally import predict, stratified_split, train, with_tokens
 from termtally.operators import counting, joins
 from termtally.operators.ranking import index_labels
-from termtally.operators.reuse import is_literal, literal_table, pin
+from termtally.operators.reuse import is_literal, pin
 from termtally.operators.splitting import nested_shares
 from termtally.plans.corpus import scan_manifest
 from termtally.sources.corpus import label_table
 from termtally.sources.tables import read_table
 from tests.comparing import assert_rows
-from tests.samples import ODD_TERMS, documents
-
-
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
-def task_sizes(frame) -> list[int]:
-    return [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+from tests.plans import plan_of, task_sizes
+from tests.samples import ODD_TERMS
 
 
 @pytest.fixture
@@ -30,45 +22,6 @@ def sample(data_root):
     return str(data_root / "sf0.001")
 
 
-@pytest.mark.parametrize("budget", [0, 1000, 1 << 20])
-def test_lookup_is_a_left_join_for_any_budget(spark, configure, budget):
-    configure({joins.BROADCAST_SETTING: budget})
-    entries = [(f"t{i}", 2**i + copy) for i in range(30) for copy in range(2)] + [(None, 5)]
-    keys = ["t29"] * 40 + ["unknown"] * 40 + ["t0", "t7", None]
-    table = literal_table(spark, entries, "term string, n bigint")
-    lookup = joins.Lookup(table, ["term"], F.col("n"))
-    found = lookup.join(literal_table(spark, [(key,) for key in keys], "term string"))
-    matches = {key: [n for term, n in entries if term == key] or [None] for key in keys}
-    assert_rows(found, [(key, n) for key in keys for n in matches[key]])
-
-
-def test_lookup_broadcasts_the_hottest_keys_within_its_budget(spark, configure):
-    configure({joins.BROADCAST_SETTING: 1000})
-    entries = literal_table(spark, [(f"t{i}", 2**i) for i in range(50)], "term string, n bigint")
-    hot_rows = joins.Lookup(entries, ["term"], F.col("n"))._hot_rows
-    terms = {row.term for row in hot_rows.collect()}
-    assert joins.fits_broadcast(hot_rows)
-    assert terms and terms == {f"t{i}" for i in range(50 - len(terms), 50)}
-
-
-def test_a_term_that_is_frequent_in_a_single_class_is_broadcast(spark, configure):
-    configure({joins.BROADCAST_SETTING: 1000})
-    everywhere = [(i, f"class{i}", [f"t{n}" for n in range(50)]) for i in range(20)]
-    scorer = scorer_for(train(documents(spark, [*everywhere, (99, "class0", ["common"] * 500)])))
-    scorer.score(documents(spark, everywhere))
-    (lookup,) = scorer._lookups.values()
-    assert {row.term for row in lookup._hot_rows.collect()} == {None, "common"}
-
-
-@pytest.mark.parametrize("budget", [0, 1000])
-def test_a_flood_of_misses_is_spread_without_adaptive_execution(spark, configure, budget):
-    configure({joins.BROADCAST_SETTING: budget, "spark.sql.adaptive.enabled": False})
-    table = literal_table(spark, [(f"t{i}", i) for i in range(100)], "term string, n bigint")
-    flood = spark.range(0, 8000, 1, 8).selectExpr("if(id % 2 = 0, 'unheard', 't0') AS term")
-    sizes = task_sizes(joins.Lookup(table, ["term"], F.col("n")).join(flood))
-    assert sum(sizes) == 8000 and max(sizes) <= 2000
-
-
 def test_a_class_table_is_broadcast_by_its_bytes_and_not_its_rows(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     classes = spark.range(25_000).selectExpr("string(id) AS label")

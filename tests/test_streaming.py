@@ -11,7 +11,8 @@ from termtally import scorer_for, train, with_tokens
 from termtally.jobs.classification import open_model
 from termtally.operators.counting import add_tallies
 from termtally.operators.explanation import Vocabulary
-from termtally.operators.joins import BROADCAST_SETTING, Lookup
+from termtally.operators.joins import BROADCAST_SETTING
+from termtally.operators.lookup import Lookup
 from termtally.operators.reuse import literal_table
 from termtally.sources import outputs, storage
 from termtally.streaming import classification, ledger, monitoring, training
@@ -111,14 +112,14 @@ def test_a_stream_spreads_a_flood_of_one_unknown_term(
     spark, model, tmp_path, folder, configure, monkeypatch
 ):
     configure({BROADCAST_SETTING: 0, "spark.sql.adaptive.enabled": False})
-    join, sizes = Lookup.join, []
+    fetch, sizes = Lookup._fetch, []
 
-    def measured_join(lookup, rows):
-        found = join(lookup, rows)
-        sizes.extend(n for _, n in found.groupBy(F.spark_partition_id()).count().collect())
+    def measured_fetch(*arguments):
+        found = fetch(*arguments)
+        sizes.extend(n for _, n in found.groupBy(F.spark_partition_id()).sum("repeats").collect())
         return found
 
-    monkeypatch.setattr(Lookup, "join", measured_join)
+    monkeypatch.setattr(Lookup, "_fetch", measured_fetch)
     inbox = Inbox(tmp_path, "incoming_docs")
     inbox.deliver([(i, "f", None, at(0), "unheard\n" * 19) for i in range(400)])
     classification.stream_classify(spark, scorer_for(model), inbox.path, folder).awaitTermination()
