@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtally.operators.counting import labelled
-from termtally.operators.joins import join_classes
+from termtally.operators.joins import join_classes, join_narrow, measured
 
 DEFAULT_RATIO = 0.8
 DEFAULT_SEED = 42
@@ -47,10 +47,15 @@ def _ranked(bucketed: DataFrame, classes: list[str]) -> DataFrame:
 
 
 def class_ranks(docs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add each labelled document's random ``rank`` in its class, from 0, and ``class_size``."""
-    drawn = _with_draws(docs, seed, None)
+    """Add each labelled document's random ``rank`` in its class, from 0, and ``class_size``.
+
+    Ranks are found on keys alone and then attached, so no text is sorted. Rows that share an id
+    and a label are one document, and share its rank.
+    """
+    drawn = _with_draws(docs.select("doc_id", "label").distinct(), seed, None)
     ranked = _ranked(drawn.join(_buckets(drawn, ["label"]), ["label", "_bucket"]), ["label"])
-    return ranked.select(*docs.columns, "rank", "class_size")
+    ranks = measured(ranked.select("doc_id", "label", "rank", "class_size"))
+    return join_narrow(docs, ranks, ["label"]).select(*docs.columns, "rank", "class_size")
 
 
 def assign_folds(docs: DataFrame, n_folds: int, seed: int = DEFAULT_SEED) -> DataFrame:

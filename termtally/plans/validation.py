@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termtally.operators import sweeps, validation
 from termtally.operators.corpus import with_tokens
-from termtally.operators.reuse import materialize
 from termtally.operators.splitting import assign_folds
 from termtally.plans.data_folder import DataFolder
+from termtally.sources.tables import spread
 
 N_FOLDS = 5
 TRAIN_PERCENTS = (5, 10, 25, 50, 100)
@@ -16,7 +16,8 @@ MIN_COUNTS = (1, 2, 5, 10)
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class outcomes of stratified five-fold cross-validation on the training set."""
-    folded = materialize(assign_folds(DataFolder(spark, data_dir).table("train_docs"), N_FOLDS))
+    docs = DataFolder(spark, data_dir).table("train_docs")
+    folded = spread(assign_folds(docs, N_FOLDS), "doc_id", scan=docs)
     return validation.cross_validate(with_tokens(folded), N_FOLDS)
 
 
