@@ -1,25 +1,34 @@
 """Measuring a model on labelled documents and writing the report."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtally.errors import ModelError
+from termtally.errors import ModelError, OutputError
 from termtally.jobs.classification import open_model
-from termtally.jobs.corpus import SPLIT_SCHEMA, split_documents
+from termtally.jobs.corpus import SPLIT_COLUMNS, SPLIT_SCHEMA, split_documents
 from termtally.operators import evaluation
 from termtally.operators.corpus import CLASS_KEY, with_tokens
 from termtally.operators.counting import labelled
-from termtally.operators.model import COMPAT, DOCUMENTED, Preset, train
+from termtally.operators.joins import attach
+from termtally.operators.model import COMPAT, DOCUMENTED, Model, Preset, train
 from termtally.operators.prediction import classify, predict, scorer_for
-from termtally.operators.reuse import compacted, pin
-from termtally.operators.splitting import DEFAULT_RATIO, DEFAULT_SEED, split_sizes, train_and_test
-from termtally.sources.corpus import Classes, Source, describe_inputs, open_corpus, read_documents
+from termtally.operators.reuse import compacted, observed, pin
+from termtally.operators.splitting import DEFAULT_RATIO, DEFAULT_SEED, train_and_test
+from termtally.sources import storage
+from termtally.sources.corpus import (
+    Classes,
+    Corpus,
+    Source,
+    fingerprint_of,
+    open_corpus,
+    read_documents,
+)
 from termtally.sources.models import holds_model, load_model, train_into
 from termtally.sources.outputs import Output, require_same_settings
-from termtally.sources.tables import spread, write_table, write_tables
+from termtally.sources.tables import spread, write_tables
 
 
 @dataclass(frozen=True)
@@ -122,26 +131,45 @@ def corpus_to_metrics(
     it saved, and a run that was stopped picks up at the first step that is not finished. It is
     resumed only on the data and settings with which it was started.
     """
-    settings = {"ratio": ratio, "seed": seed, "preset": asdict(preset)}
-    require_same_settings(spark, folder, describe_inputs(spark, source, classes) | settings)
-    by = ("taxonomy",)
-
-    def write_split(version: str) -> None:
-        split = split_documents(open_corpus(spark, source, classes), ratio, seed)
-        write_table(split, f"{version}/documents", ("split",))
-
-    split_version = Output(spark, f"{folder}/split").ensure(write_split)
-    stored = spark.read.schema(SPLIT_SCHEMA).parquet(f"{split_version}/documents")
-    docs = spread(stored.withColumn("doc_id", F.col("file_path")).drop("file_path"), "doc_id")
-    training, test = train_and_test(with_tokens(docs))
-
-    model_folder = f"{folder}/model"
+    require_same_settings(spark, folder, {"ratio": ratio, "seed": seed, "preset": asdict(preset)})
+    split = _ensure_split(open_corpus(spark, source, classes), f"{folder}/split", ratio, seed)
+    training, test = train_and_test(with_tokens(split.withColumnRenamed("file_path", "doc_id")))
+    by, model_folder, reports = ("taxonomy",), f"{folder}/model", Output(spark, f"{folder}/report")
     if not holds_model(spark, model_folder):
         train_into(training, model_folder, preset, by)
-
-    def write_report(version: str) -> None:
-        sizes = pin(split_sizes(stored, by))
-        report = Report.of(predict(test, load_model(spark, model_folder)), sizes, by)
-        Report(report.confusion, sizes.join(report.metrics, CLASS_KEY), report.macro).write(version)
-
-    return Report.read(spark, Output(spark, f"{folder}/report").ensure(write_report))
+    if finished := reports.latest():
+        return Report.read(spark, finished)
+    with reports.publish(overwrite=True) as version:
+        model = load_model(spark, model_folder)
+        report = Report.of(predict(test, model), model.class_stats, by)
+        return replace(report, metrics=_with_split_sizes(report.metrics, model)).write(version)
+
+
+def _ensure_split(corpus: Corpus, folder: str, ratio: float, seed: int) -> DataFrame:
+    """The stored split of a corpus. Its fingerprint is taken while it is being written."""
+    spark, fingerprint = corpus.index.sparkSession, fingerprint_of(*corpus.index.columns)
+    output = Output(spark, folder)
+    if version := output.latest():
+        recorded = storage.read_json(spark, f"{version}/source.json")["fingerprint"]
+        if recorded != corpus.index.agg(fingerprint).first()[0]:
+            raise OutputError(f"{folder} was started with different data or classes")
+    else:
+        with output.publish(overwrite=True) as version:
+
+            def write(rows: DataFrame) -> None:
+                writer = rows.select(*SPLIT_COLUMNS).write.partitionBy("split")
+                writer.parquet(f"{version}/documents")
+
+            split = split_documents(corpus, ratio, seed)
+            shared = split if corpus.tree else spread(split, "file_path", scan=corpus.index)
+            _, source = observed(shared, write, fingerprint=fingerprint)
+            storage.write_json(spark, f"{version}/source.json", source)
+    return spark.read.schema(SPLIT_SCHEMA).parquet(f"{version}/documents")
+
+
+def _with_split_sizes(metrics: DataFrame, model: Model) -> DataFrame:
+    """Add ``n_train`` and ``n_test``, which the model and the outcomes have counted already."""
+    n_train = F.zeroifnull("n_docs").alias("n_train")
+    n_test = (F.col("tp") + F.col("fn")).alias("n_test")
+    columns = [*CLASS_KEY, n_train, n_test, *metrics.drop(*CLASS_KEY).columns]
+    return attach(metrics, model.class_stats, CLASS_KEY).select(*columns)

@@ -1,5 +1,6 @@
 """Choosing, tokenizing, checking and sizing up documents."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 from termtally.errors import InputError
 from termtally.functions import paths
 from termtally.functions.tokens import tokenize, with_marker
-from termtally.operators.joins import join_classes, with_totals
+from termtally.operators.joins import join_classes, join_narrow, measured, with_totals
 from termtally.operators.ranking import latest_per_key
-from termtally.operators.reuse import pin
+from termtally.operators.reuse import is_literal, pin
 
 CLASS_KEY = ["taxonomy", "label"]
+MAX_CLASSES_IN_FILTER = 500
 
 
 def with_tokens(docs: DataFrame, text: str = "content", mode: str = "lines") -> DataFrame:
@@ -35,6 +37,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     return docs.dropDuplicates(["doc_id"])
 
 
+def without_ids_of(docs: DataFrame, others: DataFrame) -> DataFrame:
+    """The documents whose id is not among the others'. The overlap is found on ids alone."""
+    shared = measured(docs.select("doc_id").intersect(others.select("doc_id")))
+    return join_narrow(docs, shared, how="left_anti") if shared.n_rows else docs
+
+
 def latest_reviews(reviews: DataFrame) -> DataFrame:
     """Each document's last review. A null label there withdraws the earlier ones."""
     return latest_per_key(reviews, ["doc_id"], ["reviewed_at", "review_id"])
@@ -53,12 +61,22 @@ def select_classes(docs: DataFrame, classes: DataFrame | Sequence[str]) -> DataF
     """Keep the documents of the named classes. A class that is named twice counts once.
 
     ``classes`` is a list of labels or a table of them; the taxonomy is compared as well
-    when both tables have one.
+    when both tables have one. A few classes become a filter, which reaches the scan.
     """
     if not isinstance(classes, DataFrame):
         return docs.where(F.col("label").isin(list(classes)))
     keys = [key for key in CLASS_KEY if key in docs.columns and key in classes.columns]
-    return join_classes(docs, classes, keys, "left_semi").select(*docs.columns)
+    classes = pin(classes.select(*keys))
+    if not is_literal(classes) or len(named := classes.collect()) > MAX_CLASSES_IN_FILTER:
+        return join_classes(docs, classes, keys, "left_semi").select(*docs.columns)
+    labels = defaultdict(list)
+    for *taxonomy, label in named:
+        labels[tuple(taxonomy)].append(label)
+    is_named = F.lit(False)
+    for taxonomy, names in labels.items():
+        in_taxonomy = F.col("taxonomy") == taxonomy[0] if taxonomy else F.lit(True)
+        is_named |= in_taxonomy & F.col("label").isin(names)
+    return docs.where(is_named)
 
 
 def with_listed(rows: DataFrame, classes: DataFrame) -> DataFrame:

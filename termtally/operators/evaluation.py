@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termtally.functions.metrics import METRICS, quality, strict_mean
 from termtally.operators.counting import labelled
 from termtally.operators.joins import attach, candidate_classes
-from termtally.operators.reuse import literal_table, pin, summarize
+from termtally.operators.reuse import is_literal, literal_table, pin, summarize
 
 
 def is_correct() -> Column:
@@ -50,11 +50,10 @@ def class_outcomes(counts: DataFrame, classes: DataFrame, by: Sequence[str] = ()
     wrong = F.col("n") - right
     sides = F.array(side("actual", right, zero, wrong), side("predicted", zero, wrong, zero))
     blanks = classes.select(*by, F.inline(F.array(side("label", zero, zero, zero))))
-    return (
-        labelled(counts.select(*by, F.inline(sides)).unionByName(blanks))
-        .groupBy(*by, "label")
-        .agg(*[F.sum(name).alias(name) for name in ("tp", "fp", "fn")])
-    )
+    rows = labelled(counts.select(*by, F.inline(sides)).unionByName(blanks))
+    if is_literal(counts) and is_literal(classes):
+        rows = rows.coalesce(1)
+    return rows.groupBy(*by, "label").agg(*[F.sum(name).alias(name) for name in ("tp", "fp", "fn")])
 
 
 def class_metrics(outcomes: DataFrame, undefined: float | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,13 +46,6 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def rows_if_small(frame: DataFrame) -> list[Row] | None:
-    """All rows of a table that proves to be small, and None for any other."""
-    bound = int(frame.sparkSession.conf.get(SMALL_ROWS_SETTING, str(DEFAULT_SMALL_ROWS)))
-    rows = frame.take(bound + 1)
-    return rows if len(rows) <= bound else None
-
-
 def literal_table(
     spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
 ) -> DataFrame:
@@ -73,25 +67,22 @@ def count_rows(frame: DataFrame) -> int:
     return len(frame.select().collect()) if is_literal(frame) else frame.count()
 
 
-def _with_shuffles_kept(frame: DataFrame) -> DataFrame:
-    """The same rows, for which a second action repeats only the last stage."""
-    spark, source = frame.sparkSession, frame._jdf
-    rows, schema = source.queryExecution().toRdd(), source.schema()
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, schema, False), spark)
-
-
 def pin(frame: DataFrame) -> DataFrame:
     """Compute a summary once, such as a table with one row per class.
 
-    One that proves to be small becomes a literal table, and any other is materialized.
+    One that proves to be small becomes a literal table, and any other stays materialized. A small
+    one usually ends in a single partition, whose rows then come back with the count.
     """
     if is_literal(frame):
         return frame
-    computed = _with_shuffles_kept(frame)
-    rows = rows_if_small(computed)
-    if rows is None:
-        return materialize(computed)
-    return literal_table(frame.sparkSession, rows, frame.schema)
+    bound = int(frame.sparkSession.conf.get(SMALL_ROWS_SETTING, str(DEFAULT_SMALL_ROWS)))
+    numbered = frame.withColumn("_number", F.monotonically_increasing_id())
+    first_rows = F.collect_list(F.when(F.col("_number") < bound, F.struct("*")))
+    stored, seen = observed(numbered, materialize, n_rows=F.count("*"), rows=first_rows)
+    if seen["n_rows"] > bound:
+        return stored.drop("_number")
+    rows = seen["rows"] if len(seen["rows"]) == seen["n_rows"] else stored.collect()
+    return literal_table(frame.sparkSession, [row[:-1] for row in rows], frame.schema)
 
 
 def compacted(frame: DataFrame) -> DataFrame:
