@@ -9,18 +9,27 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from termtally.errors import TermTallyError
+from termtally.errors import ModelError, TermTallyError
 from termtally.functions.model_text import NARROW_DIGITS, WIDE_DIGITS
-from termtally.jobs import classification, corpus, evaluation, maintenance, text_models, training
+from termtally.jobs import (
+    classification,
+    corpus,
+    evaluation,
+    maintenance,
+    retraining,
+    text_models,
+    training,
+)
 from termtally.operators.evaluation import confusion_report, metrics_report
 from termtally.operators.explanation import Vocabulary
 from termtally.operators.model import PRESETS, Model
-from termtally.operators.prediction import scorer_for
+from termtally.operators.scoring import Scorer
 from termtally.operators.splitting import split_sizes
 from termtally.plans.catalog import all_queries
 from termtally.session import build_session
 from termtally.sources.corpus import require_table
 from termtally.sources.tables import write_table
+from termtally.sources.trees import open_tree
 from termtally.streaming import classification as classifying_streams
 from termtally.streaming import monitoring as monitoring_streams
 from termtally.streaming import training as training_streams
@@ -40,16 +49,19 @@ def run_query(
 
 # Each argument is named after the parameter that it fills.
 ARGUMENTS = {
-    "source": {"help": "a folder tree or a Parquet table"},
+    "source": {"help": "a folder tree, a pack or a Parquet table"},
+    "tree": {"help": "the root of a folder tree"},
     "train_source": {"help": "the training documents"},
     "test_source": {"help": "the labelled test documents"},
     "trained_on": {"help": "the table from which the model was first trained"},
     "base": {"help": "the table of documents that the changes apply to"},
     "changes": {"help": "a table of changes"},
+    "stories": {"help": "the incoming stories"},
+    "reviews": {"help": "a table of editors' labels"},
     "model": {"help": "a saved model"},
     "model_location": {"help": "a saved model: tables, text files or a stream's folder"},
     "model_folder": {"help": "a model saved as tables"},
-    "scorer": {"metavar": "model", "help": "a saved model"},
+    "scorer": {"metavar": "model", "help": "a saved model, best a packed one"},
     "vocabulary": {"metavar": "model", "help": "the saved model whose terms count as known"},
     "output": {"help": "the output folder"},
     "folder": {"help": "the job's own folder"},
@@ -72,6 +84,7 @@ ARGUMENTS = {
     "--seed": {"type": int, "help": "decides the split (default 42)"},
     "--as-files": {"action": "store_true", "help": "write plain folder trees as well"},
     "--bytes-per-file": {"type": int, "help": "text per packed file"},
+    "--format": {"dest": "pack_format", "choices": sorted(corpus.PACK_WRITERS)},
     "--quarantine": {"help": "where rejected labels and terms go"},
     "--strict": {"action": "store_true", "help": "stop at a malformed model line"},
     "--max-digits": {
@@ -80,17 +93,22 @@ ARGUMENTS = {
         "help": "the longest count in a text model (default: as its writer recorded, else 10)",
     },
     "--min-confidence": {"type": float, "help": "needed to file a document (default 0.9)"},
+    "--false-alarms": {"type": float, "help": "the share of known stories to flag (default 0.05)"},
+    "--skip-tiles": {"action": "store_true", "help": "bound scores to spare work on many classes"},
     "--overwrite": {"action": "store_true", "help": "publish a new version of an existing output"},
     "--every": {"dest": "pace", "metavar": "INTERVAL", "help": "keep running, as in '1 minute'"},
     "--save-to": {"help": "write the result as a new Parquet table"},
 }
 
+# The commands whose source may be a folder tree with an inventory.
+TREE_COMMANDS = "manifest split pack train train-resumably train-text classify route run".split()
 TEXT_OPTIONS = "--strict --max-digits --overwrite"
 
 COMMANDS: dict[str, tuple[Callable, str]] = {
     "manifest": (corpus.list_manifest, "source --classes"),
+    "inventory": (corpus.write_inventory, "tree output --overwrite"),
     "split": (corpus.split_corpus, "source output classes --ratio --seed --as-files --overwrite"),
-    "pack": (corpus.pack_corpus, "source output --classes --bytes-per-file --overwrite"),
+    "pack": (corpus.pack_corpus, "source output --classes --format --bytes-per-file --overwrite"),
     "unpack": (corpus.unpack_corpus, "source root"),
     "train": (training.train_model, "source folder --classes --taxonomy --preset --overwrite"),
     "train-resumably": (training.train_resumably, "source folder --classes --taxonomy --preset"),
@@ -99,7 +117,15 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
         "source doc_counts_folder term_counts_folder token_totals_folder classes "
         "--taxonomy --quarantine",
     ),
-    "classify": (classification.classify_documents, f"model_location source output {TEXT_OPTIONS}"),
+    "pack-model": (classification.pack_model, f"model_location output {TEXT_OPTIONS}"),
+    "classify": (
+        classification.classify_documents,
+        f"model_location source output --skip-tiles {TEXT_OPTIONS}",
+    ),
+    "find-novel": (
+        classification.detect_novel_stories,
+        "model trained_on test_source stories output --false-alarms --overwrite",
+    ),
     "route": (classification.route_documents, "model source output --min-confidence"),
     "evaluate": (
         evaluation.evaluate_saved_model,
@@ -117,6 +143,10 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "store": (maintenance.store_training_set, "source store --overwrite"),
     "apply-changes": (maintenance.apply_train_changes, "store changes"),
     "update-model": (maintenance.update_model, "folder trained_on changes"),
+    "retrain": (
+        retraining.retrain_from_reviews,
+        "model_folder trained_on stories reviews test_source",
+    ),
     "stream-train": (training_streams.stream_train_counts, "inbox folder --preset --every"),
     "stream-upkeep": (training_streams.stream_model_upkeep, "base inbox folder --preset --every"),
     "stream-classify": (classifying_streams.stream_classify, "scorer inbox folder --every"),
@@ -136,11 +166,18 @@ def _model(spark: SparkSession, location: str) -> Model:
     return model
 
 
+def _scorer(spark: SparkSession, location: str) -> Scorer:
+    scorer, _ = classification.open_scorer(spark, location, strict=True)
+    if scorer.packed.by:
+        raise ModelError(f"a stream needs a single model, not one per {scorer.packed.by[0]}")
+    return scorer
+
+
 # Arguments that are given as text but that a job takes as an object.
 LOADERS: dict[str, Callable[[SparkSession, str], object]] = {
     "base": require_table,
     "model": _model,
-    "scorer": lambda spark, location: scorer_for(_model(spark, location)),
+    "scorer": _scorer,
     "vocabulary": lambda spark, location: Vocabulary.of_model(_model(spark, location)),
     "preset": lambda _, name: PRESETS[name],
     "pace": lambda _, interval: Pace(interval),
@@ -162,6 +199,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for argument in arguments.split():
             command.add_argument(argument, **ARGUMENTS[argument])
+        if name in TREE_COMMANDS:
+            command.add_argument("--inventory", help="a table of the tree's files, to list nothing")
     return parser
 
 
@@ -181,6 +220,8 @@ def _finish(result: object) -> None:
             result.show(ROWS_SHOWN)
         case Model():
             _finish(result.class_stats.orderBy("label"))
+        case Scorer():
+            _finish(result.candidates.orderBy("label"))
         case corpus.Split():
             _finish(split_sizes(result.documents, ["taxonomy"]).orderBy("taxonomy", "label"))
         case evaluation.Report():
@@ -199,6 +240,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         for name in LOADERS.keys() & arguments.keys():
             arguments[name] = LOADERS[name](spark, arguments[name])
+        if "inventory" in arguments:
+            inventory = require_table(spark, arguments.pop("inventory"))
+            arguments["source"] = open_tree(spark, arguments["source"], inventory)
         _finish(job(spark, **arguments))
     except (TermTallyError, SparkRuntimeException) as error:
         print(f"termtally: {error}", file=sys.stderr)

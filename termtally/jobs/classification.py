@@ -6,16 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtally.errors import ModelError
 from termtally.operators import text_models
-from termtally.operators.corpus import with_tokens, without_repeats
-from termtally.operators.joins import join_by_document
+from termtally.operators.corpus import with_tokens, without_ids_of, without_repeats
+from termtally.operators.joins import join_by_document, join_narrow, measured
 from termtally.operators.model import Model
-from termtally.operators.prediction import predict, route_by_confidence, scorer_for
+from termtally.operators.novelty import DEFAULT_FALSE_ALARMS, judge_novelty
+from termtally.operators.prediction import classify, route_by_confidence, scorer_for
+from termtally.operators.pruning import TilePruner
 from termtally.operators.reuse import literal_table
+from termtally.operators.scoring import Scorer
 from termtally.session import together
-from termtally.sources.corpus import Source, read_unlabelled
+from termtally.sources.corpus import Source, read_documents, read_unlabelled
 from termtally.sources.models import holds_model, load_model
 from termtally.sources.outputs import Output, resolve
+from termtally.sources.scorers import holds_scorer, load_scorer, save_scorer
 from termtally.sources.tables import MODEL_LINES, write_table, write_tables
 from termtally.sources.text_files import count_digits, ordered_model_lines, read_model_lines
 from termtally.streaming.training import holds_live_model, live_model
@@ -46,6 +51,8 @@ def open_model(
         return OpenedModel(load_model(spark, location), {})
     if holds_live_model(spark, location):
         return OpenedModel(live_model(spark, location), {})
+    if holds_scorer(spark, location):
+        raise ModelError(f"{location} is packed and has no counts; name the model that it is from")
     location = resolve(spark, location)
     digits = max_digits or count_digits(spark, location)
     parsed = text_models.parse_model_lines(ordered_model_lines(spark, location), digits)
@@ -63,6 +70,35 @@ def open_model(
     return OpenedModel(model, {"quarantine": text_models.malformed_lines(numbered)})
 
 
+def open_scorer(
+    spark: SparkSession, location: str, strict: bool = False, max_digits: int | None = None
+) -> tuple[Scorer, dict[str, DataFrame]]:
+    """A packed model as it lies, or any other after packing it, with what was set aside."""
+    if holds_scorer(spark, location):
+        return load_scorer(spark, location), {}
+    opened = open_model(spark, location, strict, max_digits)
+    return scorer_for(opened.model), opened.set_aside
+
+
+def pack_model(
+    spark: SparkSession,
+    model_location: str,
+    output: str,
+    strict: bool = False,
+    max_digits: int | None = None,
+    overwrite: bool = False,
+) -> Scorer:
+    """Save a model in the form in which it is scored, in buckets by term.
+
+    Batches and streams that classify with the result neither pack nor shuffle the model.
+    """
+    if not overwrite:
+        Output(spark, output).require_unused()
+    scorer, _ = open_scorer(spark, model_location, strict, max_digits)
+    save_scorer(scorer, output, overwrite)
+    return load_scorer(spark, output)
+
+
 def classify_documents(
     spark: SparkSession,
     model_location: str,
@@ -71,15 +107,18 @@ def classify_documents(
     strict: bool = False,
     max_digits: int | None = None,
     overwrite: bool = False,
+    skip_tiles: bool = False,
 ) -> DataFrame:
     """Write ``predictions``: each document's most likely class and its score.
 
-    Rows that share a ``doc_id`` must be copies, and give one prediction.
+    Rows that share a ``doc_id`` must be copies, and give one prediction. ``skip_tiles`` finds the
+    same winners among very many classes, and leaves out the tiles of them that cannot hold one.
     """
-    opened = open_model(spark, model_location, strict, max_digits)
+    scorer, set_aside = open_scorer(spark, model_location, strict, max_digits)
     with Output(spark, output).publish(overwrite) as version:
-        predictions = predict(with_tokens(read_unlabelled(spark, source)), opened.model)
-        return write_tables(version, predictions=predictions, **opened.set_aside)["predictions"]
+        docs = with_tokens(read_unlabelled(spark, source))
+        predictions = TilePruner(scorer).classify(docs) if skip_tiles else classify(docs, scorer)
+        return write_tables(version, predictions=predictions, **set_aside)["predictions"]
 
 
 def route_documents(
@@ -102,3 +141,29 @@ def route_documents(
     with Output(spark, output).publish(overwrite=True) as version:
         placed = routed.withColumn("folder", folder)
         return write_table(placed, f"{version}/documents", ("route", "folder")).drop("folder")
+
+
+def detect_novel_stories(
+    spark: SparkSession,
+    model: Model,
+    trained_on: Source,
+    test_source: Source,
+    stories: Source,
+    output: str,
+    false_alarms: float = DEFAULT_FALSE_ALARMS,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Find the stories that belong to no class of a model, and write them to ``novel``.
+
+    The labelled test documents whose ids are not in ``trained_on`` set the bar, so that a share of
+    about ``false_alarms`` of ordinary stories is reported too. Returns the written ``verdicts``:
+    each story's ``fit``, its ``p_value`` and whether it is ``novel``.
+    """
+    docs = read_unlabelled(spark, stories)
+    held_out = without_ids_of(read_documents(spark, test_source), read_documents(spark, trained_on))
+    with Output(spark, output).publish(overwrite) as version:
+        judged = judge_novelty(with_tokens(docs), model, with_tokens(held_out), false_alarms)
+        verdicts = write_table(judged, f"{version}/verdicts")
+        novel = join_narrow(docs, measured(verdicts.where("novel").drop("novel")))
+        write_table(without_repeats(novel), f"{version}/novel")
+    return verdicts

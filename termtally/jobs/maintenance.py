@@ -68,10 +68,9 @@ def update_model(spark: SparkSession, folder: str, trained_on: Source, changes:
     if classes is not None:
         difference = select_classes(difference, classes)
     updated = Model.from_tally(materialize(add_tallies(model.to_tally(), difference)), model.preset)
-    records = {
+    records = saved.extra_tables() | {
         "edits": _all_edits(applied, fresh),
         "quarantine": edit_rules.rejected_changes(changes),
-        **({} if classes is None else {"classes": classes}),
     }
     save_model(updated, folder, overwrite=True, extra_tables=records)
     return load_model(spark, folder)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termtally.jobs import maintenance as jobs
+from termtally.jobs import retraining
 from termtally.plans.data_folder import DataFolder
 from termtally.sources.models import save_model
 
@@ -23,3 +24,12 @@ def update_model_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     new = jobs.update_model(spark, folder, data.table("train_docs"), data.table("train_changes"))
     before = old.term_counts.withColumnRenamed("n", "n_before")
     return new.term_counts.join(before, ["label", "term"], "left").fillna(0, ["n_before"])
+
+
+def retrain_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the model in use does against one with the reviewed stories, and which stays in use."""
+    data = DataFolder(spark, data_dir)
+    folder = data.output("model")
+    save_model(data.model(), folder)
+    tables = map(data.table, ("train_docs", "incoming_docs", "doc_reviews"))
+    return retraining.retrain_from_reviews(spark, folder, *tables, data.texts("test_docs"))

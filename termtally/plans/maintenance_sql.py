@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the maintenance queries, which retrains from nothing."""
 
-from termtally.plans.common_sql import counted, statement
+from termtally.plans.common_sql import DOCUMENTED, counted, scored, statement
 
 APPLY_TRAIN_CHANGES = statement("SELECT doc_id, label, content, change_id FROM edited_docs")
 
@@ -12,3 +12,32 @@ UPDATE_MODEL_INCREMENTALLY = statement(
            coalesce(max(term_counts.n) FILTER (v = 'old'), 0) AS n_before
     FROM term_counts GROUP BY label, term HAVING bool_or(v = 'new')""",
 )
+
+RETRAIN_FROM_REVIEWS = statement(
+    """
+    added AS (
+        SELECT doc_id, reviews.label, tokens FROM incoming JOIN reviews USING (doc_id)
+        WHERE reviews.label IN (SELECT label FROM train)),
+    versions AS (
+        SELECT *, unnest(['old', 'new']) AS age FROM train UNION ALL SELECT *, 'new' FROM added),
+    tested AS (
+        SELECT * FROM test ANTI JOIN train_docs USING (doc_id)
+        WHERE label IN (SELECT label FROM train))""",
+    counted("versions", v="age"),
+    DOCUMENTED,
+    scored("tested", v="unnest(['old', 'new'])"),
+    """
+    compared AS (
+        SELECT label,
+               (SELECT count(*) FROM added WHERE added.label = c.label) AS n_added,
+               (SELECT count(*) FROM tested WHERE tested.label = c.label) AS n_test,
+               count(*) FILTER (v = 'old') AS old_correct,
+               count(*) FILTER (v = 'new') AS new_correct
+        FROM (SELECT DISTINCT label FROM train) c
+        LEFT JOIN predictions ON actual = label AND predicted = label GROUP BY label),
+    decided AS (
+        SELECT *, sum(new_correct) OVER () > sum(old_correct) OVER () AS promoted FROM compared)""",
+    """
+    SELECT decided.*, n_docs
+    FROM decided JOIN stats ON stats.label = decided.label AND v = if(promoted, 'new', 'old')""",
+)

@@ -13,6 +13,7 @@ from termtally.operators.splitting import stratified_split
 from termtally.operators.validation import hold_out
 from termtally.plans.data_folder import DataFolder
 from termtally.session import together
+from termtally.sources.scorers import load_scorer, save_scorer
 
 
 def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +30,11 @@ def classify_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each incoming story's class under the documented model of the training set."""
+    """Each incoming story's class under the documented model, packed, saved and opened again."""
     data = DataFolder(spark, data_dir)
-    return prediction.predict(data.incoming(), data.model())
+    folder = data.output("packed-model")
+    save_scorer(data.scorer(), folder)
+    return prediction.classify(data.incoming(), load_scorer(spark, folder))
 
 
 def predict_documented(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +75,7 @@ def candidate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id",
         F.size("labels").cast("bigint").alias("n_candidates"),
-        F.array_join(ranked, ", ").alias("candidates"),
+        ranked.alias("candidates"),
     )
 
 
@@ -138,3 +141,10 @@ def compare_saved_and_retrained(spark: SparkSession, data_dir: str) -> DataFrame
     old, new = together(spark, data.saved_scorer, data.scorer)
     moves = joins.join_by_document(winners(old, "old_class"), winners(new, "new_class"))
     return moves.dropna().groupBy("old_class", "new_class").agg(F.count("*").alias("n_docs"))
+
+
+def detect_novel_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which incoming stories suit no trained class, at about five percent false alarms."""
+    data = DataFolder(spark, data_dir)
+    documents = data.table("train_docs"), data.texts("test_docs"), data.deliveries()
+    return jobs.detect_novel_stories(spark, data.model(), *documents, data.output("novel"))

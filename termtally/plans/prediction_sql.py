@@ -90,7 +90,7 @@ CANDIDATE_CLASSES = statement(
     documented(),
     """
     SELECT doc_id, count(place) AS n_candidates,
-           coalesce(string_agg(candidate, ', ' ORDER BY place), '') AS candidates
+           coalesce(list(candidate ORDER BY place) FILTER (place > 0), []) AS candidates
     FROM test LEFT JOIN ranked USING (doc_id) GROUP BY doc_id""",
 )
 
@@ -162,3 +162,28 @@ COMPARE_SAVED_AND_RETRAINED = f"""
     SELECT saved.predicted AS old_class, fresh.predicted AS new_class, count(*) AS n_docs
     FROM ({CLASSIFY_WITH_SAVED_MODEL}) saved JOIN ({PREDICT}) fresh USING (doc_id)
     WHERE old_class IS NOT NULL AND new_class IS NOT NULL GROUP BY ALL"""
+
+DETECT_NOVEL_STORIES = statement(
+    counted("train", v="unnest(['story', 'held out'])"),
+    DOCUMENTED,
+    """
+    judged AS (
+        SELECT 'story' AS kind, doc_id, label, tokens FROM incoming
+        UNION ALL SELECT 'held out', doc_id, label, tokens
+        FROM test ANTI JOIN train_docs USING (doc_id)
+        WHERE label IN (SELECT label FROM candidates))""",
+    scored("judged WHERE len(tokens) > 0", v="kind"),
+    """
+    fits AS (
+        SELECT v, doc_id, (max(log_lik) - avg(log_lik)) / any_value(len(tokens)) AS fit
+        FROM scores JOIN scoring USING (v, doc_id) GROUP BY v, doc_id),
+    known AS (SELECT round(fit, 6) AS level FROM fits WHERE v = 'held out'),
+    placed AS (
+        SELECT doc_id, fit,
+               (1 + (SELECT count(*) FROM known WHERE level <= round(fit, 6)))
+               / (1 + (SELECT count(*) FROM known)) AS p_value
+        FROM fits WHERE v = 'story')""",
+    """
+    SELECT doc_id, fit, p_value, coalesce(p_value <= 0.05, false) AS novel
+    FROM incoming LEFT JOIN placed USING (doc_id)""",
+)

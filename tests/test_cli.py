@@ -37,13 +37,16 @@ def test_from_a_folder_tree_to_a_report_and_a_stream(spark, tmp_path, capsys):
 
     files = {f"t/{label}/{i}": f"first\n{label}\n" for label in ("A", "a") for i in range(10)}
     write_files(tmp_path / "corpus", files)
-    assert "|t|A|8|2|" in run("split @corpus @split t/A t/a --as-files")
+    run("inventory @corpus @list")
+    split = run("split @corpus @split t/A t/a --as-files --inventory @list/current/files")
+    assert "|t|A|8|2|" in split
     run("train-text @split/current/files/train/t @model/job1 @model/job2 @model/job3 A a")
     report = run("evaluate @model @split/current/files/test/t @report")
     assert "|actual|A|a|" in report and "|a|0|2|" in report and "|f1|1.0|1.0|1.0|" in report
 
     write_rows(tmp_path / "inbox/1.parquet", "incoming_docs", [(1, "f", None, at(0), "a")])
-    run("stream-classify @model @inbox @stream")
+    run("pack-model @model @packed")
+    run("stream-classify @packed @inbox @stream")
     assert list(tmp_path.glob("stream/predictions/*/*/_FINISHED"))
 
 
