@@ -32,8 +32,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Also adds ``n_chars``, and ``n_template_lines``: the lines that only differencing removed.
     Null or empty HTML gives an empty text. A page whose ``url`` is null or has no host, or that is
     alone on its host, is judged by its markup. Rows with the same host and path, repeated rows
-    among them, are versions of one page and are not compared with each other. Every row is
-    returned, with its other columns. Pairing moves only hashes of the lines.
+    among them, are versions of one page and are not compared with each other. As a neighbour, a
+    page is the version whose line hashes sort last, which no order of rows changes. Every row is
+    returned, with its other columns. Pairing moves only hashes of the lines. Aligning takes linear
+    memory, but time that is quadratic in the lines that two pages share in different orders.
     """
     parsed = store(_parse(pages))
     with working_tables(pages.sparkSession) as keep:

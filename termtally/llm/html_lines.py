@@ -3,12 +3,14 @@
 import re
 import zlib
 from collections import defaultdict
+from collections.abc import Set
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 # How much a line's markup speaks for keeping it.
 FURNITURE, LOOSE, PROSE, ARTICLE_PROSE = range(4)
-# Where an element lies. The main text is in the highest of these that holds any.
+# Where an element lies, from least to most likely to hold the main text.
 HIDDEN, CHROME, PAGE, MAIN, ARTICLE = range(5)
 
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -17,7 +19,9 @@ HIDDEN_TAGS = set(
     "textarea title video".split()
 )
 CHROME_TAGS = set("aside dialog footer form header menu nav".split())
-PROSE_TAGS = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+HEADING_TAGS = set("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPH_TAGS = HEADING_TAGS.union("blockquote caption figcaption p pre".split())
+PROSE_TAGS = PARAGRAPH_TAGS.union("dd dt li td th".split())
 BLOCK_TAGS = CHROME_TAGS.union(
     PROSE_TAGS,
     "address article body center details div dl fieldset figure hgroup hr html main ol section "
@@ -39,13 +43,26 @@ CHROME_WORDS = set(
     "nav navbar navigation newsletter notice pagination popup promo related replies reply share "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-# Classes that state a layout or a topic, such as "has-sidebar" and "tag-social".
-DESCRIPTIVE_CLASS = re.compile(r"\b(has|with|no|tag|category)[-_]\S*")
+# Those of these tags and words that also name wrappers around a whole page, article and all.
+LAYOUT_SIGNS = set("form header menu modal sidebar toolbar widget".split())
+# Words that say nothing more about an id, as in "comments-section".
+FILLER_WORDS = set(
+    "area article articles bar block box buttons container links list post posts reader section "
+    "slot stories user wrap wrapper".split()
+)
+# Classes that state a layout, a topic or a setting: "has-sidebar", "tag-social", "comments-open".
+DESCRIPTIVE_CLASS = re.compile(
+    r"(has|is|with|without|no|tag|category)[-_].*"
+    r"|.*(ads|comments|share|sidebar)[-_](open|closed|enabled|disabled|on|off)"
+)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses to read numbers of thousands of digits. Eight already exceed every code point.
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-MAX_LINK_SHARE = 0.7
+LINK_HEAVY_SHARE = 0.7
+# What paragraphs need to outvote the markup: this many characters, and this many times the rest.
+MIN_UNMARKED_CHARS = 200
+UNMARKED_MAJORITY = 3
 
 
 class Line(NamedTuple):
@@ -56,11 +73,48 @@ class Line(NamedTuple):
     role: int
 
 
+@dataclass
+class _Region:
+    """An element that its markup sets apart, with the characters of text that it holds.
+
+    Attributes:
+        zone: what it is marked as, and once it is settled, where it lies.
+        signs: the tags and words that mark it as chrome.
+        is_doubtful: something hints at chrome, too weakly to decide without other pages.
+    """
+
+    outer: "_Region | None"
+    zone: int
+    signs: Set[str] = frozenset()
+    is_doubtful: bool = False
+    prose_chars: int = 0
+    article_chars: int = 0
+
+    @property
+    def may_wrap(self) -> bool:
+        return self.zone == CHROME and self.signs <= LAYOUT_SIGNS
+
+
 class _Element(NamedTuple):
     tag: str
-    zone: int
+    region: _Region
     path: int
     block_depth: int
+    is_muted: bool
+
+
+class _Block(NamedTuple):
+    text: str
+    element: _Element
+    is_links: bool
+
+    @property
+    def n_chars(self) -> int:
+        return 0 if self.is_links else len(self.text)
+
+    @property
+    def prose_chars(self) -> int:
+        return self.n_chars if self.element.tag in PROSE_TAGS else 0
 
 
 def parse_lines(html: str) -> list[Line]:
@@ -68,36 +122,100 @@ def parse_lines(html: str) -> list[Line]:
     parser = _Parser()
     parser.feed(LONG_REFERENCE.sub(r"&#\1", html))
     parser.close()
-    main_zone = max([PAGE, *(element.zone for _, element, _ in parser.blocks)])
-    lines = []
-    for text, element, is_links in parser.blocks:
-        if element.zone < main_zone or is_links and main_zone < ARTICLE:
-            role = FURNITURE
-        elif element.tag in PROSE_TAGS:
-            role = ARTICLE_PROSE if main_zone > PAGE else PROSE
+    _settle(parser.regions, parser.blocks)
+    main_zone = _main_zone(parser.blocks)
+    return [
+        Line(b.text, zlib.crc32(b.text.encode(), b.element.path), _role(b, main_zone))
+        for b in parser.blocks
+    ]
+
+
+def _settle(regions: list[_Region], blocks: list[_Block]) -> None:
+    """Decide where each region lies. Chrome that turns out to wrap the page's text is none."""
+    page, *inner = regions
+    for block in blocks:
+        region = block.element.region
+        region.prose_chars += block.n_chars if region.zone == ARTICLE else block.prose_chars
+    for region in reversed(inner):
+        if region.zone == ARTICLE:
+            region.article_chars = region.prose_chars
+        if region.zone > CHROME or region.may_wrap:
+            region.outer.prose_chars += region.prose_chars
+            region.outer.article_chars += region.article_chars
+    for region in inner:
+        holds_title = region.signs == {"header"} and region.outer.zone >= MAIN
+        if holds_title or region.may_wrap and _wraps(region, page):
+            region.zone = PAGE
+        if region.zone == MAIN or min(region.zone, region.outer.zone) > CHROME:
+            region.zone = max(region.zone, region.outer.zone)
         else:
-            role = LOOSE
-        lines.append(Line(text, zlib.crc32(text.encode(), element.path), role))
-    return lines
-
-
-def _zone(tag: str, attributes: dict, outer: int) -> int:
-    if outer == HIDDEN or tag in HIDDEN_TAGS:
-        return HIDDEN
-    if tag in ("html", "body"):
-        return outer
-    if "hidden" in attributes or INVISIBLE_STYLE.search(attributes.get("style") or ""):
-        return HIDDEN
+            region.zone = min(region.zone, CHROME)
+
+
+def _wraps(region: _Region, page: _Region) -> bool:
+    elsewhere = page.prose_chars - region.prose_chars
+    if not page.article_chars:
+        return _outvotes(region.prose_chars, elsewhere)
+    holds_most = 2 * region.article_chars > page.article_chars
+    return holds_most and not _outvotes(elsewhere, region.article_chars)
+
+
+def _outvotes(paragraph_chars: int, other_chars: int) -> bool:
+    return paragraph_chars >= max(MIN_UNMARKED_CHARS, UNMARKED_MAJORITY * other_chars)
+
+
+def _main_zone(blocks: list[_Block]) -> int:
+    """The innermost zone with text, unless that is a mere teaser among longer paragraphs."""
+    text, prose = [0] * (ARTICLE + 1), [0] * (ARTICLE + 1)
+    for block in blocks:
+        text[block.element.region.zone] += len(block.text)
+        prose[block.element.region.zone] += block.prose_chars
+    marked = text[MAIN] + text[ARTICLE]
+    if not marked or _outvotes(prose[PAGE], marked):
+        return PAGE
+    return ARTICLE if text[ARTICLE] >= max(prose[MAIN], 1) else MAIN
+
+
+def _role(block: _Block, main_zone: int) -> int:
+    """Whatever is in doubt is ``LOOSE``, and stays unless a neighbouring page has it too."""
+    region, tag = block.element.region, block.element.tag
+    is_menu_item = block.is_links and main_zone == PAGE and tag not in PARAGRAPH_TAGS
+    if region.zone < main_zone or is_menu_item:
+        return FURNITURE
+    is_doubtful = region.is_doubtful or region.zone > main_zone
+    if tag not in PROSE_TAGS or is_doubtful or block.is_links and main_zone < ARTICLE:
+        return LOOSE
+    return ARTICLE_PROSE if main_zone > PAGE else PROSE
+
+
+def _words(names: str | None) -> set[str]:
+    plain = (name for name in (names or "").split() if not DESCRIPTIVE_CLASS.fullmatch(name))
+    return {word.lower() for name in plain for word in NAME_WORD.findall(name)}
+
+
+def _regions_of(tag: str, attributes: dict, outer: _Region) -> list[_Region]:
+    """The regions that an element opens, each inside the one before."""
+    if outer.zone == HIDDEN or tag in ("html", "body"):
+        return []
+    is_invisible = "hidden" in attributes or INVISIBLE_STYLE.search(attributes.get("style") or "")
+    if tag in HIDDEN_TAGS or is_invisible:
+        return [_Region(outer, HIDDEN)]
     if tag == "main" or attributes.get("role") == "main":
-        return max(outer, MAIN)
-    signs = {tag} & CHROME_TAGS
-    if names := " ".join(filter(None, map(attributes.get, ("class", "id", "role")))):
-        words = NAME_WORD.findall(DESCRIPTIVE_CLASS.sub("", names))
-        signs |= CHROME_WORDS.intersection(map(str.lower, words))
-    # The header of an article holds its title.
-    if signs - {"header"} or signs and outer < MAIN or outer == CHROME:
-        return CHROME
-    return ARTICLE if tag == "article" or attributes.get("itemprop") == "articleBody" else outer
+        return [_Region(outer, MAIN)]
+    signs, opened = {tag} & CHROME_TAGS, [outer]
+    if attributes:
+        signs |= CHROME_WORDS & (_words(attributes.get("class")) | _words(attributes.get("role")))
+        # An id is often the slug of a title, such as "related-work", so only a whole one counts.
+        id_words = _words(attributes.get("id")) - FILLER_WORDS
+        if id_words <= CHROME_WORDS and tag not in HEADING_TAGS:
+            signs |= id_words
+        elif id_words & CHROME_WORDS:
+            opened.append(_Region(outer, PAGE, is_doubtful=True))
+    if signs:
+        opened.append(_Region(opened[-1], CHROME, signs))
+    if tag == "article" or attributes.get("itemprop") == "articleBody":
+        opened.append(_Region(opened[-1], ARTICLE))
+    return opened[1:]
 
 
 class _Parser(HTMLParser):
@@ -105,8 +223,9 @@ class _Parser(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.blocks: list[tuple[str, _Element, bool]] = []
-        self._open = [_Element("", PAGE, 0, 0)]
+        self.blocks: list[_Block] = []
+        self.regions = [_Region(None, PAGE)]
+        self._open = [_Element("", self.regions[0], 0, 0, False)]
         self._depths = defaultdict(list)
         self._pieces, self._link_chars = [], 0
 
@@ -116,8 +235,8 @@ class _Parser(HTMLParser):
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                is_links = self._link_chars > MAX_LINK_SHARE * (len(text) - text.count(" "))
-                self.blocks.append((text, self._block(), is_links))
+                is_links = self._link_chars > LINK_HEAVY_SHARE * (len(text) - text.count(" "))
+                self.blocks.append(_Block(text, self._block(), is_links))
             self._pieces, self._link_chars = [], 0
 
     def _close_from(self, depth: int) -> None:
@@ -135,11 +254,16 @@ class _Parser(HTMLParser):
             outer, depth = self._open[-1], len(self._open)
             # Inside code, classes such as "comment" only colour the text.
             attributes = {} if self._depths["pre"] or self._depths["code"] else dict(attrs)
-            zone = _zone(tag, attributes, outer.zone)
+            opened = _regions_of(tag, attributes, outer.region)
+            self.regions += opened
+            region = opened[-1] if opened else outer.region
             if tag in BLOCK_TAGS:
-                self._open.append(_Element(tag, zone, zlib.crc32(tag.encode(), outer.path), depth))
+                path = zlib.crc32(tag.encode(), outer.path)
+                self._open.append(_Element(tag, region, path, depth, region.zone == HIDDEN))
             else:
-                self._open.append(_Element(tag, zone, outer.path, outer.block_depth))
+                # Chrome in the middle of a block is cut out of the block's text.
+                is_muted = outer.is_muted or any(new.zone <= CHROME for new in opened)
+                self._open.append(_Element(tag, region, outer.path, outer.block_depth, is_muted))
             self._depths[tag].append(depth)
 
     def handle_endtag(self, tag):
@@ -150,8 +274,7 @@ class _Parser(HTMLParser):
                 self._close_from(depths[-1])
 
     def handle_data(self, data):
-        zone = self._open[-1].zone
-        if zone > HIDDEN and zone >= self._block().zone:
+        if not self._open[-1].is_muted:
             self._pieces.append(data)
             if self._depths["a"]:
                 self._link_chars += sum(map(len, data.split()))

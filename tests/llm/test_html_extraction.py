@@ -15,6 +15,7 @@ from tests.comparing import assert_rows
 from tests.llm.corpora import prose, table
 
 SEQUENCES = st.lists(st.integers(0, 5), max_size=14)
+LONG = " ".join(["A long paragraph."] * 20)
 MARKUP = "< > </ /> <! <![ <? <!-- --> p div li b a script svg article &# &amp x ; = ' \0".split()
 
 
@@ -47,6 +48,19 @@ def test_the_alignment_is_a_longest_common_subsequence(a, b):
         ("<table><tr><td class=menu>m<td>a<tr><td>b</table>", ["a", "b"]),
         ("<pre>x <span class=comment># why</span></pre></div></b>", ["x # why"]),
         ("<p>a <span class=sponsored>buy</span> b<![if x]>", ["a b"]),
+        ("<div class=content-sidebar-wrap><article><p>a</article><p class=sidebar>long", ["a"]),
+        ("<article class='post comments-open'><p>a<div id=comments><p>c</div></article>", ["a"]),
+        ("<form id=aspnetForm><nav>n</nav><div><article><p>a</article></div></form>", ["a"]),
+        (f"<form><div class=menu>m</div><p>{LONG}<div class=ad>ad</div></form>", [LONG]),
+        (f"<article><p>a</article><form><p>{LONG}</form>", ["a"]),
+        (f"<article><p>a</article><div class=comments><article><p>{LONG}</article></div>", ["a"]),
+        (f"<article><p>{LONG}</article><div class=sidebar><article><p>t</article></div>", [LONG]),
+        (f"<p>{LONG}<div class=sidebar><article><p>teaser</article></div>", [LONG]),
+        ("<form><p>Name<p>Password</form>", []),
+        ("<article><section id=market-share><p>a</section><h2 id=related-work>b", ["a", "b"]),
+        ("<article><h2 id=comments>On comments</h2><p>a</article>", ["On comments", "a"]),
+        ("<p>out<main><p>the real text<article><p>teaser</article>", ["the real text", "teaser"]),
+        ("<p>a<p>See <a href=x>the whole report</a>", ["a", "See the whole report"]),
     ],
 )
 def test_what_markup_alone_keeps(html, expected):
@@ -76,6 +90,38 @@ def test_a_template_without_any_markup_is_removed_across_ranges(spark, configure
     assert_rows(found.select("page_id", "text", "n_template_lines"), expected)
 
 
+def test_pairing_and_deleting_equal_a_plain_reading_of_the_rules(spark):
+    """Every line keeps its place in the template, so all shared lines are in the alignment."""
+    rng, pages = random.Random(2), {}
+    template = [(rng.choice(["div", "p"]), f"shared {n}") for n in range(12)]
+    for i in range(120):
+        lines = [line for line in template if rng.random() < 0.5]
+        lines.insert(rng.randint(0, len(lines)), ("p", f"only in {i}"))
+        pages[f"host{rng.choice([0, 0, 1, i])}", f"/{rng.randrange(10**6)}"] = lines
+
+    def expected(host, path):
+        paths = sorted(other for own, other in pages if own == host)
+        place = paths.index(path)
+        near = [pages[host, p] for p in paths[max(place - 1, 0) : place + 2] if p != path]
+        for line in pages[host, path]:
+            agree = all if line[0] == "p" else any
+            if not (near and agree(line in other for other in near)):
+                yield line[1]
+
+    urls = {address: "https://{}{}".format(*address) for address in pages}
+    rows = [(0, urls[a], "".join(f"<{t}>{text}</{t}>" for t, text in pages[a])) for a in pages]
+    found = extract_main_text(table(spark, "pages", rows))
+    assert_rows(found.select("url", "text"), [(urls[a], "\n\n".join(expected(*a))) for a in pages])
+    assert sum(row.n_template_lines for row in found.collect()) > 100
+
+
+def test_differencing_decides_what_markup_leaves_in_doubt(spark):
+    doubtful = "<p><a>Follow us</a><article><p>A teaser</article><div id=top-share><p>Tell all"
+    rows = [(i, f"//h/{i}", f"<main><p>{i} {LONG}<p><a>Source {i}</a>{doubtful}") for i in (1, 2)]
+    found = extract_main_text(table(spark, "pages", rows)).select("text", "n_template_lines")
+    assert_rows(found, [(f"{i} {LONG}\n\nSource {i}", 3) for i in (1, 2)])
+
+
 def test_articles_survive_copies_and_odd_rows(spark):
     def marked(*paragraphs):
         return f"<article><p>{'<p>'.join(paragraphs)}<div>Tell a friend</div></article>"
