@@ -80,6 +80,7 @@ class Scanner:
         self._ranks = read_ranks(vocabulary)
         self._max_chars_per_token = max_chars_per_token
         self._candidate = re.compile(rf"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}")
+        self._long_word = re.compile(rf"[a-z]{{{min_length},}}|[A-Z]{{{min_length},}}")
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
@@ -104,11 +105,17 @@ class Scanner:
 
     def _random_strings(self, text: str) -> Iterator[Secret]:
         for match in self._candidate.finditer(text):
-            if _is_harmless(match):
-                continue
-            if self.chars_per_token(match[0]) <= self._max_chars_per_token:
+            if not (_is_digest(match) or self._is_name(match[0])) and self._looks_random(match[0]):
                 yield Secret(RANDOM, *match.span())
 
+    def _looks_random(self, string: str) -> bool:
+        return self.chars_per_token(string) <= self._max_chars_per_token
+
+    def _is_name(self, string: str) -> bool:
+        """Whether it is made of words. A run that is long enough for a key must tokenize as one."""
+        has_shape = all(map(NAME_PART.fullmatch, NAME_SEPARATOR.split(string)))
+        return has_shape and not any(map(self._looks_random, self._long_word.findall(string)))
+
 
 def _known_forms(text: str) -> Iterator[Secret]:
     for kind, (pattern, group, least) in FORMS.items():
@@ -117,13 +124,10 @@ def _known_forms(text: str) -> Iterator[Secret]:
                 yield Secret(kind, *match.span())
 
 
-def _is_harmless(match: re.Match) -> bool:
+def _is_digest(match: re.Match) -> bool:
     start = match.start()
-    return bool(
-        all(map(NAME_PART.fullmatch, NAME_SEPARATOR.split(match[0])))
-        or HARMLESS.fullmatch(match[0])
-        or DIGEST_LABEL.search(match.string, max(start - LABEL_REACH, 0), start)
-    )
+    label = DIGEST_LABEL.search(match.string, max(start - LABEL_REACH, 0), start)
+    return bool(label or HARMLESS.fullmatch(match[0]))
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpora import odd_texts, table
 from tests.llm.test_near_dedup import all_pairs
 from tests.llm.test_quality_rules import counts_of
+from tests.llm.test_secret_scan import known_secrets
 from tests.llm.test_substring_dedup import every_window
 from tests.llm.test_token_alignment import summaries
 
@@ -53,9 +54,11 @@ def test_query_runs_without_python(spark, folder, query):
 
 def test_secret_scan_lists_and_digests_its_spans(spark, data_root):
     rows = queries.secret_scan(spark, str(data_root / "sf0.01")).collect()
+    texts = dict(rows_of(data_root / "sf0.01", "documents", "doc_id", "text"))
     assert any(row.n_assign and row.n_hex for row in rows)
     for row in rows:
-        base = [span for span in row.spans.split(",") if not span.startswith("random")]
+        base = ["{}:{}:{}".format(*secret) for secret in known_secrets(texts[row.doc_id])]
+        assert base == re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans)
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         for kind in ("assign", "access", "hex", "random"):
             assert row[f"n_{kind}"] == len(re.findall(rf"{kind}:\d+:\d+", row.spans))

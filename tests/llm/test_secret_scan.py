@@ -46,6 +46,69 @@ def test_random_strings_are_found_by_their_tokens(scanner):
     assert sum(scanner.scan(key) == [("random", 0, len(key))] for key in keys) >= 970
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_uppercase])
+@pytest.mark.parametrize("prefix", ["", "sk_"])
+def test_random_letters_of_one_case_are_no_identifier(scanner, alphabet, prefix):
+    rng = random.Random(3)
+    keys = [prefix + "".join(rng.choices(alphabet, k=32)) for _ in range(1000)]
+    assert sum(scanner.scan(key) == [("random", 0, len(key))] for key in keys) >= 950
+
+
+def run_of(text, start, characters):
+    """Where a run of some characters ends."""
+    while start < len(text) and text[start] in characters:
+        start += 1
+    return start
+
+
+def assignment_at(text, start):
+    """Where an assignment that starts here ends, and the length of its value."""
+    for key in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+        place = start + len(key)
+        if text[start:place].isascii() and text[start:place].lower() == key:
+            place = run_of(text, place + text.startswith(("'", '"'), place), " ")
+            if text.startswith((":", "="), place):
+                place = run_of(text, place + 1, " ")
+                place += text.startswith(("'", '"'), place)
+                end = run_of(text, place, string.ascii_letters + string.digits + "+/_.=-")
+                return (end, end - place) if end > place else None
+
+
+def known_secrets(text):
+    """The secrets of known forms, found one position at a time and without regular expressions."""
+
+    def run_after(prefix, characters):
+        def match(text, start):
+            if text.startswith(prefix, start):
+                end = run_of(text, start + len(prefix), characters)
+                return (end, end - start) if end > start + len(prefix) else None
+
+        return match
+
+    forms = [
+        ("assign", assignment_at, 6),
+        ("access", run_after("AKIA", string.ascii_uppercase + string.digits), 20),
+        ("hex", run_after("", "0123456789abcdef"), 24),
+    ]
+    found = []
+    for kind, match, least in forms:
+        start = 0
+        while start < len(text):
+            end, size = match(text, start) or (start + 1, 0)
+            found += [(kind, start, end)] * (size >= least)
+            start = end
+    return sorted(found, key=lambda secret: secret[1])
+
+
+def test_known_forms_equal_a_scan_of_every_position(scanner):
+    rng = random.Random(4)
+    parts = [*"'\": =é\n", "Token", "API_KEY", "apikey", "passwd", "AKIA", "Z9" * 5, "0f" * 7, "."]
+    texts = ["".join(rng.choices(parts, k=30)) for _ in range(2000)]
+    expected = list(map(known_secrets, texts))
+    assert {kind for found in expected for kind, *_ in found} == {"assign", "access", "hex"}
+    assert [[s for s in scanner.scan(text) if s.kind != "random"] for text in texts] == expected
+
+
 @pytest.mark.parametrize(
     "text",
     [
