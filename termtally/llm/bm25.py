@@ -26,13 +26,25 @@ class Hits(NamedTuple):
     scores: np.ndarray
 
 
+class Statistics(NamedTuple):
+    """What weights depend on: a collection's size, and ``df``, its items per sorted word hash."""
+
+    n_items: int
+    mean_length: float
+    hashes: np.ndarray
+    df: np.ndarray
+
+
 class Index:
     """The posting lists of some items. Scores are fractions of what an item scores for itself.
 
     The postings of one term in one block are a bit mask of items, and keep their highest weight.
     """
 
-    def __init__(self, items: Words, k1: float = 1.2, b: float = 0.75):
+    def __init__(
+        self, items: Words, whole: Statistics | None = None, k1: float = 1.2, b: float = 0.75
+    ):
+        """Items that are only part of a collection are weighted by the ``whole`` of it."""
         n_items = len(items.counts)
         self.n_blocks = -(-n_items // BLOCK_ITEMS)
         self.vocabulary, term_of_word = np.unique(items.hashes, return_inverse=True)
@@ -40,8 +52,10 @@ class Index:
         term, item = np.divmod(pairs, n_items)
 
         df = np.bincount(term)
-        idf = np.log1p((n_items - df + 0.5) / (df + 0.5))
-        relative_length = items.counts[item] / items.counts.mean()
+        whole = whole or Statistics(n_items, items.counts.mean(), self.vocabulary, df)
+        whole_df = whole.df[np.searchsorted(whole.hashes, self.vocabulary)]
+        idf = np.log1p((whole.n_items - whole_df + 0.5) / (whole_df + 0.5))
+        relative_length = items.counts[item] / whole.mean_length
         weights = idf[term] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * relative_length))
         self._weights = weights / np.bincount(item, weights)[item]
         self._term_max = np.maximum.reduceat(self._weights, bounds_of(df)[:-1])

@@ -7,6 +7,8 @@ the overlap with the item's question and answer is measured. The index goes to t
 which are not shuffled.
 """
 
+import json
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -14,21 +16,29 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from termtally.llm.arrays import bounds_of, distinct, groups_of, owners_of, sizes_of
-from termtally.llm.bm25 import Index
+from termtally.llm.bm25 import Index, Statistics
 from termtally.llm.frames import identity, per_text, select_as, store, text_or_empty, unwrap, wrap
 from termtally.llm.words import Words, split_words
+from termtally.operators.joins import broadcast_budget, broadcast_if_small
+
+log = logging.getLogger(__name__)
 
 LEAKS = (
     "array<struct<item_id: bigint, score: double, "
     "question_overlap: double, answer_overlap: double>>"
 )
-# Punctuation beyond ASCII: the Latin-1 signs, and the general and CJK blocks.
-WIDE_PUNCTUATION = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u303f]")
+# Punctuation beyond ASCII: the Latin-1 signs, and the general, CJK and full-width blocks.
+WIDE_PUNCTUATION = r"\x80-\xbf\u2000-\u206f\u3000-\u303f\uff01-\uff0f\uff1a-\uff20\uff5b-\uff65"
+# Scripts that put no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, kana and Han.
+UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WIDE_SIGN = re.compile(f"[{WIDE_PUNCTUATION}{UNSPACED}]")
+IS_UNSPACED = re.compile(f"[{UNSPACED}]").match
 BLANK_OUT_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+INDEX_BYTES_PER_TEXT_BYTE = 8
 
 
 @dataclass(frozen=True)
@@ -38,7 +48,9 @@ class Criteria:
     Attributes:
         min_score: the share of a section's own BM25 score with which the passage must retrieve it.
         min_overlap: the share of that section which shared runs of words must then cover.
-        run_words: the length of a run. A shorter item cannot be told from chance and never leaks.
+        run_words: the length of a run. A shorter item must be there whole, as one run.
+        min_words: with fewer words than this, and
+        min_chars: fewer letters and digits than this, an item cannot be told from chance.
         question_words: the length from which a question leaks without its answer.
         section_words: the longest text that is indexed whole. Longer ones are cut into sections
             that overlap by half, so a quotation of one and a half times this length always leaks.
@@ -49,6 +61,8 @@ class Criteria:
     run_words: int = 5
     question_words: int = 13
     section_words: int = 64
+    min_words: int = 4
+    min_chars: int = 16
 
     def __post_init__(self):
         if not (0 < self.min_score <= 1 and 0 < self.min_overlap <= 1):
@@ -64,6 +78,20 @@ class _Item(NamedTuple):
     words: np.ndarray
     n_question: int
 
+    @classmethod
+    def parse(cls, rows: Sequence[Sequence], criteria: Criteria) -> list["_Item | None"]:
+        """From each id, question and answer its item, or None if it is too short to search for."""
+        words = plain_words([part for _, *parts in rows for part in parts])
+        bounds, items = bounds_of(words.counts).tolist(), []
+        for (item_id, *parts), start, middle, end in zip(rows, *(bounds[i::2] for i in range(3))):
+            is_searchable = end - start >= criteria.min_words or (
+                sum(map(str.isalnum, "".join(parts))) >= criteria.min_chars
+            )
+            n_question = end - start - (end - middle or (end - start) // 4)
+            item = cls(item_id, words.hashes[start:end], n_question)
+            items.append(item if is_searchable and end > start else None)
+        return items
+
     def sections(self, criteria: Criteria) -> list[np.ndarray]:
         """What is indexed: the whole item and its question alone, in pieces of bounded size."""
         size, ends = criteria.section_words, [len(self.words)]
@@ -74,45 +102,75 @@ class _Item(NamedTuple):
 
 
 def plain_words(texts: Sequence[str]) -> Words:
-    """Words without their case and punctuation, which copies often change."""
+    """Words without their case and punctuation, which copies often change.
+
+    In a script without spaces, each character is a word.
+    """
+
+    def set_apart(sign: re.Match) -> str:
+        return f" {sign[0]} " if IS_UNSPACED(sign[0]) else " "
+
     lowered = (text.lower() for text in texts)
-    spaced = (text if text.isascii() else WIDE_PUNCTUATION.sub(" ", text) for text in lowered)
+    spaced = (text if text.isascii() else WIDE_SIGN.sub(set_apart, text) for text in lowered)
     return split_words([text.encode().translate(BLANK_OUT_PUNCTUATION) for text in spaced])
 
 
+class _Runs:
+    """The runs of consecutive words in a text, of each length that is asked for."""
+
+    def __init__(self, words: np.ndarray, run_words: int):
+        self._hashes, self._run_words, self._of_length = words.tolist(), run_words, {}
+
+    def cover(self, words: np.ndarray) -> bytearray:
+        """For each of some other words, whether it lies in a run that this text has too."""
+        n, covered = min(self._run_words, len(words)), bytearray(len(words))
+        if n not in self._of_length:
+            self._of_length[n] = set(_runs(self._hashes, n))
+        for start, run in enumerate(_runs(words.tolist(), n)):
+            if run in self._of_length[n]:
+                covered[start : start + n] = b"\1" * n
+        return covered
+
+
+def _runs(hashes: list[int], n: int) -> Iterator[int]:
+    return map(hash, zip(*(hashes[step:] for step in range(n))))
+
+
 class Matcher:
     """The index of some items, and the search for them in texts.
 
     An item without an answer is a text to be continued: its last quarter is taken as the answer.
     """
 
-    def __init__(self, items: Sequence[Row], criteria: Criteria):
-        self._criteria, self._items = criteria, []
-        words = plain_words([part for item in items for part in (item.question, item.answer)])
-        bounds = bounds_of(words.counts).tolist()
-        for item, start, middle, end in zip(items, bounds[::2], bounds[1::2], bounds[2::2]):
-            if end - start >= criteria.run_words:
-                n_question = end - start - (end - middle or (end - start) // 4)
-                self._items.append(_Item(item.item_id, words.hashes[start:end], n_question))
+    def __init__(
+        self,
+        items: Sequence[Row],
+        criteria: Criteria,
+        whole: Statistics | None = None,
+        longest_section: int = 0,
+    ):
+        """For a shard of a benchmark, the last two describe the sections of all shards."""
+        self._criteria = criteria
+        self._items = [item for item in _Item.parse(items, criteria) if item]
+        self.n_left_out = len(items) - len(self._items)
         by_item = [item.sections(criteria) for item in self._items]
         self._sections = [section for sections in by_item for section in sections]
         if self._sections:
-            self._item_of = owners_of(sizes_of(by_item))
-            self._index = Index(Words(np.concatenate(self._sections), sizes_of(self._sections)))
-            self._stride = max(map(len, self._sections))
+            self._item_of, lengths = owners_of(sizes_of(by_item)), sizes_of(self._sections)
+            self._index = Index(Words(np.concatenate(self._sections), lengths), whole)
+            self._stride = max(longest_section, lengths.max())
 
     def leaks(self, texts: Sequence[str]) -> list[list[tuple]]:
         """For each text and item that it leaks: the id, the best score and the two overlaps."""
         words, best = plain_words(texts), [{} for _ in texts]
-        for text, section, score, present in self._retrieve(words) if self._sections else ():
-            covered = self._covered(self._sections[section], present)
-            if _share(covered) >= self._criteria.min_overlap:
+        for text, section, score, passage in self._retrieve(words) if self._sections else ():
+            if _share(passage.cover(self._sections[section])) >= self._criteria.min_overlap:
                 item = self._item_of[section]
                 best[text][item] = max(best[text].get(item, 0.0), score)
         own_words = np.split(words.hashes, bounds_of(words.counts)[1:-1])
         return [self._measure(own, found) if found else [] for own, found in zip(own_words, best)]
 
-    def _retrieve(self, words: Words) -> Iterator[tuple[int, int, float, set]]:
+    def _retrieve(self, words: Words) -> Iterator[tuple[int, int, float, _Runs]]:
         """Query the index with every passage. Passage ``i`` is the strides ``i`` and ``i + 1``."""
         stride = self._stride
         n_passages = np.maximum(-(-words.counts // stride) - 1, 1)
@@ -132,58 +190,83 @@ class Matcher:
             text = owners[passage]
             start = first_word[text] + (passage - first_passage[text]) * stride
             own = words.hashes[start : min(start + 2 * stride, first_word[text + 1])]
-            present = set(self._runs(own))
+            present = _Runs(own, self._criteria.run_words)
             for section, score in zip(hits.items[found].tolist(), hits.scores[found].tolist()):
                 yield text, section, round(score, 9), present
 
     def _measure(self, text: np.ndarray, scores: dict[int, float]) -> list[tuple]:
         """Add to each item's score how much of its question and answer the whole text holds."""
-        items = [self._items[number] for number in scores]
-        wanted = {run for item in items for run in self._runs(item.words)}
-        present, leaks = wanted.intersection(self._runs(text)), []
-        for item, score in zip(items, scores.values()):
-            covered = self._covered(item.words, present)
+        present, leaks = _Runs(text, self._criteria.run_words), []
+        for number, score in scores.items():
+            item = self._items[number]
+            covered = present.cover(item.words)
             question, answer = covered[: item.n_question], covered[item.n_question :]
             leaks.append((item.item_id, score, _share(question), _share(answer)))
         return leaks
 
-    def _runs(self, words: np.ndarray) -> Iterator[tuple]:
-        hashes = words.tolist()
-        return zip(*(hashes[step:] for step in range(self._criteria.run_words)))
-
-    def _covered(self, words: np.ndarray, present: set) -> bytearray:
-        """For each word, whether it lies in one of the runs that are present."""
-        n, covered = self._criteria.run_words, bytearray(len(words))
-        for start, run in enumerate(self._runs(words)):
-            if run in present:
-                covered[start : start + n] = b"\1" * n
-        return covered
-
 
 def _share(flags: bytearray) -> float:
     return flags.count(1) / max(len(flags), 1)
 
 
-def _item_shards(items: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """The distinct items, dealt by hash into shards of a measured size."""
+def _as_items(items: DataFrame) -> DataFrame:
     question = "question" if "question" in items.columns else "text"
     answer = text_or_empty("answer") if "answer" in items.columns else F.lit("")
     item_id = F.col("item_id").cast("bigint")
-    items = select_as(items, item_id=item_id, question=text_or_empty(question), answer=answer)
-    n_bytes = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 16)).first()
-    n_shards = (n_bytes[0] or 0) // max_bytes + 1
-    shard = F.pmod(F.xxhash64(*items.columns), n_shards)
-    return [items.where(shard == number).distinct() for number in range(n_shards)]
+    return select_as(items, item_id=item_id, question=text_or_empty(question), answer=answer)
+
+
+def _sections_of(criteria: Criteria) -> Column:
+    """The hashed words of each section of a row's item."""
 
+    def sections(texts: list[bytes]) -> dict:
+        items = _Item.parse([(None, *json.loads(text)) for text in texts], criteria)
+        found = (item.sections(criteria) if item else [] for item in items)
+        return {"sections": [[words.view(np.int64) for words in own] for own in found]}
 
-def _leaks_of(shard: DataFrame, criteria: Criteria) -> Column:
-    # Items of similar length have similar weights, which keeps the maxima of their blocks tight.
-    items = sorted(shard.collect(), key=lambda item: (len(item.question + item.answer), item[1:]))
-    matcher = Matcher(items, criteria)
+    both = F.to_json(F.array("question", "answer"))
+    return per_text(sections, "sections array<array<bigint>>", both)["sections"]
 
+
+def unsearchable_items(items: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
+    """The ``item_id``, ``question`` and ``answer`` of the items that are too short to leak."""
+    return _as_items(items).where(F.size(_sections_of(criteria)) == 0)
+
+
+def _matchers(items: DataFrame, criteria: Criteria, max_bytes: int) -> Iterator[Matcher]:
+    """A matcher for each shard of a measured size, all weighted by the whole benchmark."""
+
+    def rows_of(shard: DataFrame) -> list[Row]:
+        # Items of similar length have similar weights, which keeps the maxima of blocks tight.
+        return sorted(shard.collect(), key=lambda row: (len(row.question + row.answer), row[1:]))
+
+    n_bytes = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 16)).first()
+    n_shards, items = (n_bytes[0] or 0) // max_bytes + 1, items.distinct()
+    if n_shards == 1:
+        yield Matcher(rows_of(items), criteria)
+        return
+    shard = F.pmod(F.xxhash64(*items.columns), n_shards).alias("shard")
+    sectioned = items.select(shard, _sections_of(criteria).alias("sections"))
+    sections = store(sectioned.select("shard", F.explode("sections").alias("words")))
+    length = F.size("words")
+    n_sections, mean, longest = sections.agg(F.count("*"), F.avg(length), F.max(length)).first()
+    postings = sections.select("shard", F.explode(F.array_distinct("words")).alias("word"))
+    df = F.sum("count").over(Window.partitionBy("word")).alias("df")
+    frequencies = store(postings.groupBy("shard", "word").count().select("shard", "word", df))
+    for number in range(n_shards):
+        words = frequencies.where(F.col("shard") == number).toArrow()
+        hashes = words["word"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        whole = Statistics(n_sections, mean, hashes[order], words["df"].to_numpy()[order])
+        yield Matcher(rows_of(items.where(shard == number)), criteria, whole, longest)
+
+
+def _leaks_of(matcher: Matcher) -> Column:
     def search(texts: list[bytes]) -> dict:
         return {"leaks": matcher.leaks([text.decode(errors="replace") for text in texts])}
 
+    if matcher.n_left_out:
+        log.warning("%d items are too short to leak; see unsearchable_items", matcher.n_left_out)
     return per_text(search, f"leaks {LEAKS}")["leaks"]
 
 
@@ -191,25 +274,27 @@ def find_leaks(
     docs: DataFrame,
     items: DataFrame,
     criteria: Criteria = Criteria(),
-    max_index_bytes: int = 8 << 20,
+    max_index_bytes: int | None = None,
 ) -> DataFrame:
     """Add ``contaminated``, and ``leaks``: each leaked item's id, best BM25 score and overlaps.
 
     ``items`` has an ``item_id``, a ``question`` or else a ``text``, and maybe an ``answer``. One
-    index holds about ``max_index_bytes`` of their text, and each further one takes another pass
-    over the documents. Null texts, questions and answers are empty, null ids are passed on,
-    repeated items count once, and repeated documents get the same result. With no items, every
-    document is clean.
+    index holds about ``max_index_bytes`` of their text, by default as much as the broadcast budget
+    allows. Each further one takes another pass over the documents, but changes no result.
+
+    Null texts, questions and answers are empty, null ids are passed on, repeated items count once,
+    and repeated documents get the same result. With no items, every document is clean. Items too
+    short to tell from chance are counted in a warning, and ``unsearchable_items`` lists them.
     """
-    first, *others = _item_shards(items, max_index_bytes)
-    rows = wrap(docs, **identity(), leaks=_leaks_of(first, criteria))
+    room = broadcast_budget(docs.sparkSession) // INDEX_BYTES_PER_TEXT_BYTE
+    matchers = _matchers(_as_items(items), criteria, max_index_bytes or max(room, 1 << 20))
+    rows = wrap(docs, **identity(), leaks=_leaks_of(next(matchers)))
+    passes = (select_as(docs, **identity(), more=_leaks_of(matcher)) for matcher in matchers)
     leaks = F.col("leaks")
-    if others:
-        passes = (select_as(docs, **identity(), more=_leaks_of(s, criteria)) for s in others)
-        found = [store(one.withColumn("more", F.explode("more"))) for one in passes]
-        by_document = reduce(lambda a, b: a.union(b), found).groupBy("doc", "version")
-        more = by_document.agg(F.collect_set("more").alias("more"))
-        rows = rows.join(more.hint("merge"), ["doc", "version"], "left")
+    if found := [store(one.withColumn("more", F.explode("more"))) for one in passes]:
+        by_document = reduce(DataFrame.union, found).groupBy("doc", "version")
+        more = store(by_document.agg(F.collect_set("more").alias("more")))
+        rows = rows.join(broadcast_if_small(more), ["doc", "version"], "left")
         leaks = F.coalesce(F.concat(leaks, "more"), leaks)
     return unwrap(rows, contaminated=F.size(leaks) > 0, leaks=F.sort_array(leaks))
 

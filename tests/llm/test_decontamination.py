@@ -9,10 +9,18 @@ import pytest
 from pyspark.sql import Row
 
 from termtally.llm import bm25
-from termtally.llm.decontamination import Criteria, Matcher, decontaminate, find_leaks, plain_words
+from termtally.llm.decontamination import (
+    Criteria,
+    Matcher,
+    decontaminate,
+    find_leaks,
+    plain_words,
+    unsearchable_items,
+)
 from termtally.operators.reuse import literal_table
 from tests.comparing import assert_rows
 from tests.llm.corpora import edited, odd_texts, prose, table, texts_table, words
+from tests.plans import plan_of
 
 
 @pytest.mark.parametrize("threshold", [0.05, 0.3, 0.6, 1.0])
@@ -75,6 +83,73 @@ def test_questions_and_answers_are_verified_apart(spark):
     assert_rows(decontaminate(docs, items.limit(0)), docs.collect())
 
 
+def every_passage_against_every_item(items, docs):
+    """The best score of each leak, for items of plain words that are too short to be cut."""
+    sections = [(i, item) for i, item in enumerate(items)]
+    sections += [(i, q) for i, item in enumerate(items) if len(q := item[: -(len(item) // 4)]) > 12]
+    stride = max(len(section) for _, section in sections)
+    mean = sum(len(section) for _, section in sections) / len(sections)
+    df = Counter(word for _, section in sections for word in set(section))
+
+    def score(passage, section):
+        damping, tf = 1.2 * (0.25 + 0.75 * len(section) / mean), Counter(section)
+        idf = {t: math.log(1 + (len(sections) - df[t] + 0.5) / (df[t] + 0.5)) for t in tf}
+        return sum(idf[t] * 2.2 * n / (n + damping) for t, n in tf.items() if t in passage)
+
+    def overlap(passage, section):
+        n, text = min(5, len(section)), f" {' '.join(passage)} "
+        runs = (range(start, start + n) for start in range(len(section) - n + 1))
+        shared = (run for run in runs if f" {' '.join(section[i] for i in run)} " in text)
+        return len(set().union(*shared)) / len(section)
+
+    best = Counter()
+    for doc_id, text in enumerate(docs):
+        for start in range(0, max(len(text) - stride, 1), stride):
+            passage = text[start : start + 2 * stride]
+            for item_id, section in sections:
+                share = score(passage, section) / score(section, section)
+                if share >= 0.5 and overlap(passage, section) >= 0.6:
+                    best[doc_id, item_id] = max(best[doc_id, item_id], share)
+    return [(*pair, share) for pair, share in best.items()]
+
+
+@pytest.mark.parametrize("max_index_bytes", [1 << 20, 1500])
+def test_partial_quotes_score_alike_in_one_shard_and_in_many(spark, max_index_bytes):
+    rng = random.Random(7)
+    items = [words(rng, rng.randint(4, 50)) for _ in range(30)]
+    quotes = [item[: round(len(item) * rng.uniform(0.3, 1))] for item in items * 6]
+    docs = [words(rng, rng.randrange(150)) + quote + words(rng, 20) for quote in quotes]
+    expected = every_passage_against_every_item(items, docs)
+    assert 60 < len(expected) < 160
+
+    benchmark = table(spark, "benchmark", enumerate(map(" ".join, items)))
+    texts = texts_table(spark, enumerate(map(" ".join, docs)))
+    found = find_leaks(texts, benchmark, max_index_bytes=max_index_bytes)
+    leaks = found.selectExpr("doc_id", "inline(leaks)")
+    assert_rows(leaks.select("doc_id", "item_id", "score"), expected)
+    assert "hashpartitioning" not in plan_of(found)
+
+
+def test_short_and_unspaced_items_leak_and_only_tiny_ones_are_set_aside(spark, caplog):
+    items = [
+        (1, "法国的首都是哪座城市？", "巴黎"),
+        (2, "Who wrote Hamlet?", "Shakespeare"),
+        (3, "Donaudampfschifffahrt?", None),
+        (4, "of the", None),
+    ]
+    items = literal_table(spark, items, "item_id bigint, question string, answer string")
+    texts = [
+        "今天的题目:法国的首都是哪座城市? 巴黎。谢谢",
+        "A quiz: who wrote Hamlet - Shakespeare did.",
+        "die Donaudampfschifffahrt",
+        "Shakespeare, who of the poets wrote Hamlet, 是哪座巴黎的法国城市首都",
+    ]
+    found = find_leaks(texts_table(spark, enumerate(texts, 1)), items)
+    assert_rows(found.select("doc_id", "leaks.item_id"), [(1, [1]), (2, [2]), (3, [3]), (4, [])])
+    assert "1 items are too short" in caplog.text
+    assert_rows(unsearchable_items(items), [(4, "of the", "")])
+
+
 def leaks_of(items, texts):
     """For each text, the id and the two overlaps of every item that it leaks."""
     rows = [Row(item_id=i, question=q, answer=a) for i, (q, a) in enumerate(items)]
