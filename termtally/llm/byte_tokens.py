@@ -22,7 +22,6 @@ from termtally.llm.tokenizing import (
     word_cuts,
 )
 
-ID_TYPE = np.dtype(np.int32)
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 SPACE_PIECE = "\N{LOWER ONE EIGHTH BLOCK}"
 # ``normalizer_spec { add_dummy_prefix: false }``. In a protocol buffer, a later field overrides.
@@ -66,7 +65,8 @@ class ByteTokenizer(ABC):
         pairs = {pair for spelling in spellings for pair in zip(spelling, spelling[1:])}
         for pair in pairs:
             self._inside_token[pair] = True
-        self._cache = WordCache(self._encode_words, self._encode_whole, ID_TYPE)
+        self._id_type = np.min_scalar_type(len(spellings) - 1)
+        self._cache = WordCache(self._id_type)
         in_pieces = self._encode_in_pieces([f" {PROBE}".encode()])
         self.can_cut = np.array_equal(in_pieces.ids, self._encode_whole([f" {PROBE}"]).ids)
 
@@ -96,7 +96,8 @@ class ByteTokenizer(ABC):
         cuts = word_cuts(data[:-1], bounds)
         is_safe = ~self._inside_token[data[cuts - 1], data[cuts]]
         is_safe[np.searchsorted(cuts, bounds)] = True
-        return self._cache.encode(joined, bounds, cuts[is_safe])
+        cuts = cuts[is_safe]
+        return self._cache.encode(joined, bounds, cuts, self._encode_words, self._encode_whole)
 
     def encode(self, texts: list[bytes]) -> Tokens:
         """The tokens of valid UTF-8 texts. The strings of special tokens are plain text."""
@@ -140,7 +141,7 @@ class ByteLevelTokenizer(ByteTokenizer):
         super().__init__(spellings)
 
     def _encode_whole(self, texts: list[str]) -> Encoded:
-        return encode_whole(self._tokenizer, texts, ID_TYPE)
+        return encode_whole(self._tokenizer, texts, self._id_type)
 
 
 class PieceTokenizer(ByteTokenizer):
@@ -158,7 +159,7 @@ class PieceTokenizer(ByteTokenizer):
 
     def _encode_whole(self, texts: list[str]) -> Encoded:
         lists = self._model.encode(texts, num_threads=1) if texts else []
-        return Encoded(np.fromiter(chain.from_iterable(lists), ID_TYPE), sizes_of(lists))
+        return Encoded(np.fromiter(chain.from_iterable(lists), self._id_type), sizes_of(lists))
 
 
 def load_tokenizer(file: str, definition: bytes) -> ByteTokenizer:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.llm.decontamination import find_leaks
-from termtally.llm.frames import store
+from termtally.llm.frames import store, with_fields
 from termtally.llm.html_extraction import extract_main_text
 from termtally.llm.line_dedup import remove_repeated_lines
 from termtally.llm.mixing import mix_sources
@@ -14,7 +14,7 @@ from termtally.llm.quality_rules import judge_quality
 from termtally.llm.secret_scan import FORMS, RANDOM, find_secrets
 from termtally.llm.substring_dedup import remove_repeated_strings
 from termtally.llm.tables import read_table
-from termtally.llm.token_alignment import align_tokens, count_links, groups_digest, score_links
+from termtally.llm.token_alignment import alignment, count_links, score_links, summary_of
 from termtally.llm.token_files import read_token_files, write_token_files
 from termtally.sources.storage import scratch_path
 
@@ -118,10 +118,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's tokens under two vocabularies line up, and how typical its links are."""
-    lists = {"n_a": "ids_a", "n_b": "ids_b", "n_groups": "group_sizes_a", "n_links": "links"}
-    sizes = [F.size(column).cast("bigint").alias(name) for name, column in lists.items()]
-    aligned = align_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    digest = groups_digest().alias("groups_sha256")
-    linked = store(aligned.select("doc_id", *sizes, digest, "links"))
-    scored = score_links(linked, count_links(linked))
-    return scored.select("doc_id", *lists, "n_best", "count_sum", "groups_sha256")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    linked = store(with_fields(docs, summary_of(alignment(spark))).drop("text"))
+    return score_links(linked, count_links(linked)).select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        "n_groups",
+        F.size("links").cast("bigint").alias("n_links"),
+        "n_best",
+        "count_sum",
+        "groups_sha256",
+    )

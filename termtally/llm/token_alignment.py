@@ -23,7 +23,7 @@ from termtally.errors import InputError
 from termtally.llm import merge_path
 from termtally.llm.arrays import bounds_of, portions, ranges
 from termtally.llm.byte_tokens import ByteTokenizer, load_tokenizer
-from termtally.llm.frames import computed_once, per_text, with_fields
+from termtally.llm.frames import arrow_schema, computed_once, per_text, with_fields
 from termtally.llm.vocabularies import read_bytes
 
 ALIGNMENT = (
@@ -31,37 +31,47 @@ ALIGNMENT = (
     "links array<bigint>"
 )
 OVERLAPS = "overlaps_a array<int>, overlaps_b array<int>"
+GROUP_FIELDS = ("ids_a", "ids_b", "group_sizes_a", "group_sizes_b")
+SUMMARY = "n_a bigint, n_b bigint, n_groups bigint, links array<bigint>, groups_sha256 string"
 LINK_SCORES = "n_best bigint, count_sum bigint"
 ID_BITS = 32
 PORTION_TOKENS = 1 << 18
 MAX_DISTINCT_LINKS = 4_000_000
 
 
-def align_tokens(
-    docs: DataFrame,
+def alignment(
+    spark: SparkSession,
     vocabulary_a: str = "byte_bpe_50k.json",
     vocabulary_b: str = "piece_bpe_32k.model",
     with_overlaps: bool = False,
-) -> DataFrame:
-    """Tokenize each whole text with two vocabularies, and cut the tokens into matching groups.
+) -> Column:
+    """A struct of a row's whole ``text`` under two vocabularies, cut into matching groups.
 
     A vocabulary is a byte-level ``.json`` of the tokenizers library or a SentencePiece model.
     Both see the text after one space, and treat the strings of special tokens as plain text.
 
-    Adds ``ids_a`` and ``ids_b``; ``group_sizes_a`` and ``group_sizes_b``, each group's number of
-    tokens; and ``links``, each group's last ids as ``id_a << 32 | id_b``. ``with_overlaps`` adds
-    ``overlaps_a`` and ``overlaps_b``, the places from 0 of all pairs of tokens that share a byte.
-
-    All of these are empty for a text that is null, empty or not UTF-8, or that either tokenizer
-    does not spell byte for byte. Each row is aligned on its own, repeated ones too.
+    The fields are ``ids_a`` and ``ids_b``; ``group_sizes_a`` and ``group_sizes_b``, each group's
+    number of tokens; and ``links``, each group's last ids as ``id_a << 32 | id_b``.
+    ``with_overlaps`` adds ``overlaps_a`` and ``overlaps_b``, the places from 0 of all pairs of
+    tokens that share a byte.
     """
-    tokenizers = _shared_tokenizers(docs.sparkSession, vocabulary_a, vocabulary_b)
+    tokenizers = _shared_tokenizers(spark, vocabulary_a, vocabulary_b)
 
     def align(texts: list[bytes]) -> dict[str, pa.Array]:
         return _align([text and b" " + text for text in texts], *tokenizers(), with_overlaps)
 
     ddl = f"{ALIGNMENT}, {OVERLAPS}" if with_overlaps else ALIGNMENT
-    return with_fields(docs, per_text(align, ddl, F.try_validate_utf8("text")))
+    return per_text(align, ddl, F.try_validate_utf8("text"))
+
+
+def align_tokens(docs: DataFrame, **choices) -> DataFrame:
+    """Tokenize each whole text with two vocabularies, and cut the tokens into matching groups.
+
+    Adds the fields of ``alignment``, whose parameters are the ``choices``. All of them are empty
+    for a text that is null, empty or not UTF-8, or that either tokenizer does not spell byte for
+    byte. Each row is aligned on its own, repeated ones too.
+    """
+    return with_fields(docs, alignment(docs.sparkSession, **choices))
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -109,21 +119,25 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     return with_fields(aligned, computed_once(score, LINK_SCORES)("links"))
 
 
-def groups_digest() -> Column:
-    """A fingerprint of a row's alignment, by which two runs or two implementations are compared.
+def summary_of(aligned: Column) -> Column:
+    """An ``alignment`` in brief: ``n_a``, ``n_b``, ``n_groups``, its ``links``, and a fingerprint.
 
-    It is the SHA-256, in hex, of the groups written as ``a1,a2|b1;a3|b2,b3`` with decimal ids.
-    A row without tokens gets the empty text.
+    ``groups_sha256`` is the hex digest of the groups written as ``a1,a2|b1;a3|b2,b3`` with decimal
+    ids, or empty without tokens; by it two runs can be compared. Applied straight to the result of
+    ``alignment``, this runs in the same Python worker, and the ids never travel.
     """
 
-    def digest(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    def summarize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         writer = _GroupWriter()
-        for columns in batches:
-            for part in portions(_lengths(columns[0]) + 1, PORTION_TOKENS):
-                texts = writer.write(*(column[part] for column in columns))
-                yield pa.array([hashlib.sha256(t).hexdigest() if t else "" for t in texts])
-
-    return computed_once(digest, "string")("ids_a", "ids_b", "group_sizes_a", "group_sizes_b")
+        for batch in batches:
+            for part in portions(_lengths(batch.field("ids_a")) + 1, PORTION_TOKENS):
+                lists = [batch.field(name)[part] for name in GROUP_FIELDS]
+                digests = [hashlib.sha256(t).hexdigest() if t else "" for t in writer.write(*lists)]
+                columns = [*map(_lengths, lists[:3]), batch.field("links")[part], digests]
+                yield pa.record_batch(columns, schema).to_struct_array()
+
+    schema = arrow_schema(SUMMARY)
+    return computed_once(summarize, SUMMARY)(aligned)
 
 
 def _shared_tokenizers(spark: SparkSession, *files: str) -> Callable[[], list[ByteTokenizer]]:

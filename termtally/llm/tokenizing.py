@@ -43,9 +43,7 @@ class WordCache:
     hashes to a taken slot replaces what was there.
     """
 
-    def __init__(self, encode_words: Encode, encode_others: Encode, id_type: np.dtype):
-        """New pieces go to ``encode_words`` if they are letters after any white space."""
-        self._encode_words, self._encode_others = encode_words, encode_others
+    def __init__(self, id_type: np.dtype):
         self._id_type = id_type
         self._forget()
 
@@ -53,20 +51,25 @@ class WordCache:
         self._slots = np.zeros((1 << CACHE_BITS, 3), np.uint64)
         self._pool = array(self._id_type.char)
 
-    def _add_to_pool(self, pieces: pa.Array) -> np.ndarray:
+    def _add_to_pool(self, pieces: pa.Array, words: Encode, others: Encode) -> np.ndarray:
         """Tokenize pieces. A place has the start of its ids above bit 32 and their number below."""
         coded = pieces.dictionary_encode()
         is_word = pc.utf8_is_alpha(pc.ascii_ltrim_whitespace(coded.dictionary))
         is_word = is_word.to_numpy(zero_copy_only=False)
         places = np.empty(len(is_word), np.uint64)
-        for chosen, encode in ((is_word, self._encode_words), (~is_word, self._encode_others)):
+        for chosen, encode in ((is_word, words), (~is_word, others)):
             ids, counts = encode(coded.dictionary.filter(chosen).to_pylist())
             places[chosen] = len(self._pool) + bounds_of(counts)[:-1] << 32 | counts
             self._pool.frombytes(ids.tobytes())
         return places[coded.indices.to_numpy()]
 
-    def encode(self, joined: bytes, bounds: np.ndarray, cuts: np.ndarray) -> Encoded:
-        """The ids of the texts between ``bounds``, from those of the pieces between ``cuts``."""
+    def encode(
+        self, joined: bytes, bounds: np.ndarray, cuts: np.ndarray, words: Encode, others: Encode
+    ) -> Encoded:
+        """The ids of the texts between ``bounds``, from those of the pieces between ``cuts``.
+
+        New pieces go to ``words`` if they are letters after any white space, else to ``others``.
+        """
         if len(self._pool) > CACHE_IDS:
             self._forget()
         starts, sizes, view = cuts[:-1], np.diff(cuts), eight_byte_view(joined + bytes(8))
@@ -78,7 +81,8 @@ class WordCache:
         entries = self._slots.take(slots, axis=0)
         new = np.flatnonzero((entries[:, 0] != head) | (entries[:, 1] != tail))
         pieces = pa.LargeStringArray.from_buffers(len(starts), *map(pa.py_buffer, (cuts, joined)))
-        entries[new] = np.column_stack([head[new], tail[new], self._add_to_pool(pieces.take(new))])
+        added = self._add_to_pool(pieces.take(new), words, others)
+        entries[new] = np.column_stack([head[new], tail[new], added])
         short = new[sizes[new] <= LONGEST_CACHED]
         self._slots[slots[short]] = entries[short]
 
@@ -118,7 +122,7 @@ class Encoder:
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         if suffix and all(byte + suffix in tokens for byte in ByteLevel.alphabet()):
             self._ends_word[[i for token, i in tokens.items() if token.endswith(suffix)]] = True
-        self._cache = WordCache(self._encode_words, self._encode_whole, self.id_type)
+        self._cache = WordCache(self.id_type)
 
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = " ".join([PROBE, *added, PROBE])
@@ -147,7 +151,7 @@ class Encoder:
     def _encode_in_pieces(self, texts: list[bytes]) -> Encoded:
         joined, bounds = b"".join(texts), bounds_of(sizes_of(texts))
         cuts = word_cuts(np.frombuffer(joined, np.uint8), bounds)
-        return self._cache.encode(joined, bounds, cuts)
+        return self._cache.encode(joined, bounds, cuts, self._encode_words, self._encode_whole)
 
 
 def word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from termtally.llm import merge_path
 from termtally.llm.byte_tokens import load_tokenizer
-from termtally.llm.token_alignment import align_tokens, count_links, groups_digest, score_links
+from termtally.llm.token_alignment import align_tokens, count_links, score_links, summary_of
 from termtally.llm.vocabularies import read_bytes, read_ranks
 from tests.comparing import assert_rows
 from tests.llm.corpora import odd_texts, prose, texts_table
@@ -122,7 +122,8 @@ def test_alignments_and_scores_of_ordinary_and_odd_texts(spark):
     scored = score_links(aligned, count_links(aligned))
     expected = list(summaries(docs))
     assert (50, 0, 0, 0, 0, 0, 0, "") in expected
-    assert_rows(scored.select("doc_id", *sizes, "n_best", "count_sum", groups_digest()), expected)
+    digest = summary_of(F.struct(*aligned.columns))["groups_sha256"]
+    assert_rows(scored.select("doc_id", *sizes, "n_best", "count_sum", digest), expected)
 
 
 def test_overlaps_are_counted_within_each_text(spark):
