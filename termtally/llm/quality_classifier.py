@@ -33,9 +33,9 @@ def fit_quality_model(
     """Fit a network to the texts of the documents that ``labels`` marks 0 or 1.
 
     It learns from whole texts, drawn in the order of a seeded hash until there are ``max_rows``
-    of them or ``max_bytes`` of text. Null labels and ids are ignored, several labels of one
-    document are averaged, and repeated rows count once. With nothing to learn from, the network
-    gives every text 0.5.
+    of them or ``max_bytes`` of text. A single text above ``max_bytes`` is never drawn, though it is
+    scored like any other. Null labels and ids are ignored, several labels of one document are
+    averaged, and repeated rows count once. With nothing to learn from, every text gets 0.5.
     """
     targets = labels.groupBy("doc_id").agg(F.avg(label).alias("target")).dropna()
     text = text_or_empty().cast("binary")

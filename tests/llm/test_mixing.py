@@ -65,3 +65,17 @@ def test_the_order_is_shuffled_and_depends_only_on_the_seed(docs):
     assert ids == order(docs.repartition(5), 1) != order(docs, 2)
     steps = Counter((a < b) - (a > b) for a, b in zip(ids, ids[1:]))
     assert steps[1] == pytest.approx(steps[-1], rel=0.1) and steps[0] < 10
+
+
+def test_null_ids_and_texts_are_drawn_like_any_other_and_repeats_draw_alike(spark):
+    def mixed(rows):
+        docs = table(spark, "documents", [(i, text, None, None, 0) for i, text in rows])
+        found = replicate(docs, literal_table(spark, [(None, 20.0)], RATES))
+        return found.select("doc_id", "text", "copy", "n_copies")
+
+    distinct = [(None, "a"), (None, "b"), (1, None), (1, "a")]
+    counts = {row[:2]: row.n_copies for row in mixed(distinct).collect()}
+    assert counts.keys() == set(distinct) and len(set(counts.values())) > 1
+    rows = distinct + distinct[::2]
+    expected = [(*row, copy, counts[row]) for row in rows for copy in range(counts[row])]
+    assert_rows(mixed(rows), expected)

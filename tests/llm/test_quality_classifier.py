@@ -1,5 +1,6 @@
 """The byte network: its gradients, what it reads, and what it learns from."""
 
+import math
 import random
 
 import numpy as np
@@ -23,6 +24,35 @@ def network():
     return byte_cnn.fit([t.encode() for t in texts], [i % 4 > 0 for i in range(200)], n_steps=80)
 
 
+def forward_in_plain_loops(network, text):
+    filters, hidden, hidden_bias, output, (logit,) = (array.tolist() for array in network)
+    block, width = byte_cnn.BLOCK, byte_cnn.FILTER_WIDTH
+    n_blocks = max(2, math.ceil(len(text) / block))
+    data = text.ljust(n_blocks * block + width, byte_cnn.PADDING)
+
+    def peak(number, f):
+        starts = range(number * block, (number + 1) * block)
+        return max(sum(filters[k][data[at + k]][f] for k in range(width)) for at in starts)
+
+    peaks = [[peak(number, f) for f in range(byte_cnn.N_FILTERS)] for number in range(n_blocks)]
+    for first, second in zip(peaks, peaks[1:]):
+        pooled = [max(a, b) - byte_cnn.USUAL_PEAK for a, b in zip(first, second)]
+        pooled += [abs(a - b) for a, b in zip(first, second)]
+        for unit, bias in enumerate(hidden_bias):
+            active = math.tanh(bias + sum(x * row[unit] for x, row in zip(pooled, hidden)))
+            logit += active * output[unit] / (n_blocks - 1)
+    return 1 / (1 + math.exp(-logit))
+
+
+def test_probabilities_equal_a_convolution_in_plain_loops():
+    rng = np.random.default_rng(6)
+    start = byte_cnn.initial_network(rng)
+    network = byte_cnn.Network(*(array + rng.normal(0, 0.1, array.shape) for array in start))
+    texts = [rng.bytes(n) for n in (0, 1, 127, 128, 256, 257, 3500)]
+    expected = [forward_in_plain_loops(network, text) for text in texts]
+    assert network.probabilities(texts) == pytest.approx(expected, abs=1e-12)
+
+
 def test_gradients_match_finite_differences():
     rng, targets = np.random.default_rng(2), np.array([1.0, 0.0, 1.0])
     start = byte_cnn.initial_network(rng)

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from termtally.llm.quality_rules import count_signals, filter_quality, judge_quality
+from termtally.llm.quality_rules import SIGNALS, count_signals, filter_quality, judge_quality
 from termtally.llm.quantile_sketch import RELATIVE_ERROR, merge, quantiles, sketch
 from termtally.operators.joins import BROADCAST_SETTING
 from termtally.operators.reuse import literal_table
@@ -83,3 +83,29 @@ def test_the_same_text_passes_in_one_source_and_fails_in_another(spark, configur
     assert_rows(judge_quality(docs).select("doc_id", "kept"), enumerate(verdicts))
     kept = [row for row, verdict in zip(rows, verdicts) if verdict]
     assert_rows(filter_quality(docs).select(*docs.columns), kept)
+
+
+def test_verdicts_equal_those_of_exact_quartiles_away_from_the_fences(spark):
+    rng, reach = random.Random(4), 0.5
+
+    def text(usual_symbols):
+        marks = "#" * round(rng.expovariate(1 / usual_symbols))
+        return f"{prose(rng, 60)} {marks}"
+
+    sources = {"tidy": 10, "busy": 60}
+    rows = [(i, text(n), "en", s, None) for i, (s, n) in enumerate([*sources.items()] * 200)]
+    judged, verdicts = judge_quality(table(spark, "documents", rows), reach).collect(), []
+    for source in sources:
+        group = [row for row in judged if row.source == source]
+        is_out, is_close = np.zeros((2, len(group)), bool)
+        for signal in SIGNALS:
+            values = np.array([row[signal.count] / row[signal.per] for row in group])
+            lower, upper = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
+            margin = reach * max(upper - lower, signal.least_spread)
+            low, high = lower - margin if signal.two_sided else -1, upper + margin
+            is_out |= (values < low) | (values > high)
+            error = (1 + 2 * reach) * RELATIVE_ERROR * upper
+            is_close |= np.minimum(abs(values - low), abs(values - high)) <= error
+        verdicts += [(r.kept, not out) for r, out, near in zip(group, is_out, is_close) if not near]
+    assert all(found == expected for found, expected in verdicts)
+    assert verdicts.count((True, True)) > 200 and verdicts.count((False, False)) > 30
