@@ -23,23 +23,39 @@ from termtally.sources.storage import scratch_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. A null text is scored as an empty one."""
+    """Drop what the quality classifier rejects.
+
+    Texts of any length are scored whole, a null text as an empty one, and repeated rows alike.
+    Columns of any name pass through, and an empty table stays empty.
+    """
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     return filter_by_quality(docs, fit_quality_model(docs, labels))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near copies and repeated rows, keep one with the smallest id. Texts without words stay."""
-    return drop_near_duplicates(docs)
+    """Of near copies and repeated rows, keep one with the smallest id.
+
+    Copies share 80 percent of the five-word runs of their whole texts. Null texts and others
+    without words stay. Columns of any name pass through, and an empty table stays empty.
+    """
+    return drop_near_duplicates(docs, shingle_words=5)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds an item of the benchmark. Null and empty texts stay."""
+    """Drop every row that holds an item of the benchmark, wherever in a long text it lies.
+
+    Null and empty texts stay, and repeated rows fare alike. Columns of any name pass through, and
+    an empty table stays empty.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and shuffle rows, unchanged, to even out the sources. Null is a source too."""
+    """Repeat and shuffle rows, unchanged, to even out the sources.
+
+    Null is a source too. A text counts by its whole length, and repeated rows draw the same count.
+    Columns of any name pass through, and an empty table stays empty.
+    """
     return mix_sources(docs, annotate=False)
 
 
@@ -48,7 +64,8 @@ def write_tokens(
 ) -> DataFrame:
     """Write every row's tokens in the shuffled order, and list what the files then hold.
 
-    A null or empty text is the end id alone.
+    A null or empty text is the end id alone, a long one is written whole, and so is every repeated
+    row. Other columns are not read, and an empty table gives files without documents.
     """
     output = output or scratch_path(spark, "tokens")
     write_token_files(docs, output, sort_by_id=False)
