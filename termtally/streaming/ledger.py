@@ -3,12 +3,14 @@
 from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.operators.joins import broadcast_if_small
-from termtally.operators.reuse import literal_table
+from termtally.operators.reuse import literal_table, materialize, observed
 from termtally.sources import storage
 from termtally.sources.outputs import Output
 
@@ -90,26 +92,45 @@ class Ledger:
 
 @dataclass(frozen=True)
 class KeyedLedger(Ledger):
-    """A ledger whose entries are cut into buckets by ``doc_id``, as many as their size needs."""
+    """A ledger whose entries are cut into buckets by ``doc_id``, as many as their size needs.
+
+    Up to ``max_named_buckets`` are read by their paths, which costs nothing for the others. For
+    more, Spark lists the entries and a join prunes their buckets.
+    """
 
     rows_per_bucket: int = 100_000
+    max_named_buckets: int = 32
 
     def _write(self, rows: DataFrame, entry: str) -> None:
         n_rows, low, high = rows.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
         layout = {"n_buckets": n_rows // self.rows_per_bucket + 1, "low": low, "high": high}
-        placed = rows.withColumn("bucket", _bucket(**layout)).repartition("bucket")
-        ordered = placed.sortWithinPartitions("bucket", "doc_id")
-        ordered.write.parquet(f"{entry}/rows", partitionBy="bucket")
+        placed = rows.withColumn("bucket", _bucket(layout)).repartition("bucket")
+        _, written = observed(
+            placed.sortWithinPartitions("bucket", "doc_id"),
+            lambda ordered: ordered.write.parquet(f"{entry}/rows", partitionBy="bucket"),
+            buckets=F.collect_set("bucket"),
+        )
+        layout["empty"] = sorted(set(range(layout["n_buckets"])).difference(written["buckets"]))
         storage.write_json(self.spark, f"{entry}/layout.json", layout)
 
     def near(self, ids: DataFrame, before: int) -> DataFrame:
         """The rows, not merged, of only those buckets that can hold one of the ids."""
         entries = self._entries(before)
+        if not entries:
+            return self._scan([])
         layouts = [storage.read_json(self.spark, f"{entry}/layout.json") for entry in entries]
-        buckets = F.posexplode(F.array(*[_bucket(**layout) for layout in layouts]))
-        touched = ids.select(buckets).dropna().distinct().collect() if entries else []
-        paths = (f"{entries[number]}/rows/bucket={bucket}" for number, bucket in touched)
-        return self._scan([path for path in paths if storage.exists(self.spark, path)])
+        buckets = F.posexplode(F.array(*map(_bucket, layouts))).alias("entry", "bucket")
+        touched = ids.select(buckets).dropna().distinct()
+        if len(few := touched.take(self.max_named_buckets + 1)) <= self.max_named_buckets:
+            return self._scan([f"{entries[number]}/rows/bucket={bucket}" for number, bucket in few])
+        touched = broadcast_if_small(materialize(touched))
+        reader = self.spark.read.schema(f"{self.schema}, bucket bigint")
+
+        def pruned(number: int, entry: str) -> DataFrame:
+            own = touched.where(F.col("entry") == number)
+            return reader.parquet(f"{entry}/rows").join(own, "bucket", "left_semi").drop("bucket")
+
+        return reduce(DataFrame.union, starmap(pruned, enumerate(entries)))
 
     def fetch(self, ids: DataFrame, before: int) -> DataFrame:
         """The rows of some distinct ids, as they stood before a batch."""
@@ -117,7 +138,9 @@ class KeyedLedger(Ledger):
         return self._merged(self.near(ids, before).join(wanted, "doc_id", "left_semi"))
 
 
-def _bucket(n_buckets: int, low: int | None, high: int | None) -> Column:
-    """The bucket of a row's id in an entry, or null outside the entry's range of ids."""
+def _bucket(layout: dict) -> Column:
+    """The bucket of a row's id in an entry, or null if the entry cannot hold that id."""
     run = F.shiftright(F.col("doc_id").cast("bigint"), ID_RUN_BITS)
-    return F.when(F.col("doc_id").between(low, high), F.pmod(F.xxhash64(run), n_buckets))
+    bucket = F.pmod(F.xxhash64(run), layout["n_buckets"])
+    is_in_range = F.col("doc_id").between(layout["low"], layout["high"])
+    return F.when(is_in_range & ~bucket.isin(layout.get("empty", [])), bucket)

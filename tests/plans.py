@@ -35,11 +35,32 @@ def nodes_of(plan):
         yield from nodes_of(plan.children().apply(number))
 
 
+def _nodes_after_running(frame) -> list:
+    frame.collect()
+    return list(nodes_of(frame._jdf.queryExecution().executedPlan()))
+
+
+def has_column(node, column: str) -> bool:
+    """Whether the rows that a node of a plan gives have a column."""
+    return column in list(node.schema().fieldNames())
+
+
+def steps_with(frame, column: str) -> set[str]:
+    """The kinds of steps whose rows have a column."""
+    nodes = nodes_of(frame._jdf.queryExecution().executedPlan())
+    return {node.nodeName() for node in nodes if has_column(node, column)}
+
+
 def rows_shuffled(frame, column: str) -> int:
     """Run a DataFrame, and count the shuffled rows that have a column."""
-    frame.collect()
     return sum(
         node.metrics().apply("shuffleRecordsWritten").value()
-        for node in nodes_of(frame._jdf.queryExecution().executedPlan())
-        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+        for node in _nodes_after_running(frame)
+        if node.nodeName() == "Exchange" and has_column(node, column)
     )
+
+
+def files_read(frame) -> int:
+    """Run a DataFrame, and count the Parquet files that it opened."""
+    scans = (node for node in _nodes_after_running(frame) if "parquet" in node.nodeName())
+    return sum(scan.metrics().apply("numFiles").value() for scan in scans)

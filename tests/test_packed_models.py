@@ -23,7 +23,7 @@ from termtally.operators.joins import BROADCAST_SETTING
 from termtally.operators.scoring import Scorer
 from termtally.streaming.classification import predictions, stream_classify
 from tests.comparing import assert_rows
-from tests.plans import nodes_of
+from tests.plans import has_column, nodes_of
 from tests.samples import ODD_LABELS, at, documents, stories, table, write_rows
 from tests.test_scoring import expected_predictions
 
@@ -48,7 +48,7 @@ def forbid_packing(monkeypatch):
 
 def scans_before_a_shuffle(plan, shuffled=False):
     """For each scan of the packed weights: whether they are shuffled before their first join."""
-    if plan.nodeName().startswith("Scan") and "packed" in list(plan.schema().fieldNames()):
+    if plan.nodeName().startswith("Scan") and has_column(plan, "packed"):
         yield shuffled
     shuffled = plan.nodeName() == "Exchange" or shuffled and "Join" not in plan.nodeName()
     for number in range(plan.children().size()):

@@ -18,6 +18,7 @@ from termtally.sources import outputs, storage
 from termtally.streaming import classification, ledger, monitoring, training
 from termtally.streaming.arrivals import Pace
 from tests.comparing import assert_rows
+from tests.plans import files_read
 from tests.samples import BASE_DOCS, CHANGE_BATCHES, EDITED_DOCS, at, documents, table, write_rows
 
 
@@ -108,6 +109,25 @@ def test_a_small_batch_reads_only_the_buckets_that_it_touches(spark, tmp_path):
     assert not stored.near(ids(99_999), before=3).inputFiles()
 
 
+def test_scattered_ids_cost_no_file_call_per_bucket(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": False})
+    sizes = {"rows_per_bucket": 200, "max_named_buckets": 4}
+    stored = ledger.KeyedLedger(spark, str(tmp_path), "doc_id bigint", **sizes)
+    is_stored = "doc_id NOT BETWEEN 5000 AND 15000"
+    stored.record(0, spark.range(30_000).toDF("doc_id").where(is_stored))
+    exists, asked = ledger.storage.exists, []
+    monkeypatch.setattr(ledger.storage, "exists", lambda *a: asked.append(a[1]) or exists(*a))
+
+    scattered = spark.range(0, 30_000, 1000).toDF("doc_id")
+    assert_rows(stored.fetch(scattered, 1), scattered.where(is_stored).collect())
+    assert 4 < files_read(stored.near(scattered, before=1)) <= 30
+
+    for first in range(5200, 9000, 1024):
+        absent = spark.range(first, first + 1024, 256).toDF("doc_id")
+        assert stored.fetch(absent, before=1).isEmpty()
+    assert not [path for path in asked if "bucket=" in path]
+
+
 def test_a_stream_spreads_a_flood_of_one_unknown_term(
     spark, model, tmp_path, folder, configure, monkeypatch
 ):
