@@ -5,6 +5,9 @@ into its own cluster and hold it there, so the clusters freeze where they starte
 document is scored against the counts of all the others, as in collapsed variational inference
 (Asuncion and others, 2009). Every term takes part, and each cluster is smoothed toward the
 collection as a whole.
+
+The documents are stored once, in buckets by id. A pass brings their memberships to them, and
+shuffles only those and the partial sums per term.
 """
 
 import logging
@@ -17,11 +20,12 @@ from termtally.functions.scores import best_lane, micros, posteriors
 from termtally.functions.tokens import with_marker
 from termtally.functions.vectors import constant_vector, per_lane, vector_sum, vector_total
 from termtally.operators.corpus import with_distinct_tokens
-from termtally.operators.joins import attach, join_by_document, join_classes
+from termtally.operators.joins import attach, join_classes
 from termtally.operators.lookup import Lookup
 from termtally.operators.ranking import top_per_group
-from termtally.operators.reuse import literal_table, materialize
+from termtally.operators.reuse import literal_table, materialize, observed
 from termtally.operators.splitting import DEFAULT_SEED
+from termtally.sources.buckets import store_in_buckets
 
 log = logging.getLogger(__name__)
 
@@ -42,47 +46,62 @@ def _founders(docs: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     return literal_table(docs.sparkSession, rows, schema)
 
 
-def _cluster_counts(terms: DataFrame, n_clusters: int) -> DataFrame:
-    """Per term, its ``n`` documents and their ``counts`` by cluster. The marker counts them all."""
+def _cluster_counts(terms: DataFrame, n_clusters: int) -> tuple[Lookup, dict]:
+    """Per term, its documents as ``heat`` and their ``counts`` by cluster; and the totals.
+
+    The marker counts all documents. ``n_docs`` are its counts, and ``sizes`` those of all others.
+    """
     counts = vector_sum("weights", n_clusters).alias("counts")
-    return materialize(terms.groupBy("term").agg(counts, F.count("*").alias("n")))
+    table = terms.groupBy("term").agg(counts, F.count("*").alias("heat"))
+    total = "nvl(sum(if(term {}, counts[{{lane}}], NULL)), 0)"
+    return observed(
+        table,
+        Lookup.of,
+        n_docs=per_lane(total.format("IS NULL"), n_clusters),
+        sizes=per_lane(total.format("IS NOT NULL"), n_clusters),
+        all_terms=F.expr("nvl(sum(if(term IS NULL, NULL, heat)), 1)"),
+    )
 
 
-def _scores(members: DataFrame, terms: DataFrame, counts: DataFrame, n_clusters: int) -> DataFrame:
-    """Add each document's ``length``, and its ``scores`` under the counts of all the others.
+def _scores(terms: DataFrame, counts: Lookup, totals: dict) -> DataFrame:
+    """Each document's ``weights``, ``length``, and ``scores`` under the counts of all the others.
 
     A score is the log of a cluster's prior times its likelihood, over that of the collection.
     """
-    is_marker = F.col("term").isNull()
-    sums = counts.groupBy(is_marker).agg(F.struct(vector_sum("counts", n_clusters), F.sum("n")))
-    totals, nothing = dict(sums.collect()), ([0.0] * n_clusters, 1)
-    (n_docs, _), (sizes, all_terms) = totals.get(True, nothing), totals.get(False, nothing)
+    n_docs, n_clusters = totals["n_docs"], len(totals["n_docs"])
     log_priors = constant_vector([math.log((n + 1) / (sum(n_docs) + n_clusters)) for n in n_docs])
-
     others = "greatest(counts[{lane}] - weights[{lane}], 0)"
-    gains = per_lane(f"if(term IS NULL, 0, log1p({others} * {n_clusters} / n))", n_clusters)
-    found = Lookup.of(counts.withColumn("heat", F.col("n"))).join(terms)
-    evidence = found.withColumn("gains", gains).groupBy("doc_id").agg(
-        vector_sum("gains", n_clusters).alias("gains"), F.count("term").alias("length")
+    gains = per_lane(f"if(term IS NULL, 0, log1p({others} * {n_clusters} / heat))", n_clusters)
+    own = F.when(F.col("term").isNull(), F.col("weights"))
+    evidence = (
+        counts.join(terms)
+        .select("doc_id", "term", gains.alias("gains"), own.alias("weights"))
+        .groupBy("doc_id")
+        .agg(
+            *[vector_sum(name, n_clusters).alias(name) for name in ("gains", "weights")],
+            F.count("term").alias("length"),
+        )
     )
 
     def score(gain: Column, lane: Column) -> Column:
-        size = F.get(constant_vector(sizes), lane) - F.col("length") * F.get("weights", lane)
-        dilution = F.log1p(F.greatest(size, F.lit(0.0)) * n_clusters / all_terms)
+        own_terms = F.col("length") * F.get("weights", lane)
+        size = F.get(constant_vector(totals["sizes"]), lane) - own_terms
+        dilution = F.log1p(F.greatest(size, F.lit(0.0)) * n_clusters / totals["all_terms"])
         return F.get(log_priors, lane) + gain - F.col("length") * dilution
 
-    return join_by_document(members, evidence).withColumn("scores", F.transform("gains", score))
+    return evidence.withColumn("scores", F.transform("gains", score))
 
 
-def _reassign(scored: DataFrame, step: float) -> DataFrame:
-    """Each document's ``posteriors``, its ``weights`` moved toward them, and its ``fit``."""
+def _reassign(scored: DataFrame, step: float) -> tuple[DataFrame, float]:
+    """Each document's ``posteriors`` and ``weights`` moved toward them; and the fit per term."""
     moved = F.zip_with("weights", "posteriors", lambda old, new: old + step * (new - old))
     fit = F.array_max("scores") - F.log(F.array_max("posteriors"))
-    return materialize(
-        scored.withColumn("posteriors", posteriors(F.col("scores"))).select(
-            "doc_id", "length", "posteriors", moved.alias("weights"), fit.alias("fit")
-        )
+    state = scored.withColumn("posteriors", posteriors(F.col("scores"))).select(
+        "doc_id", "length", "posteriors", moved.alias("weights"), fit.alias("fit")
     )
+    per_term = F.zeroifnull(F.try_divide(F.sum("fit"), F.sum("length")))
+    stored, totals = observed(state, materialize, per_term=per_term)
+    return stored, totals["per_term"]
 
 
 def _top_terms(counts: DataFrame, n_clusters: int, k: int) -> DataFrame:
@@ -115,18 +134,17 @@ def discover_classes(
     counts once per document. Fitting ends when a pass changes the log likelihood per term by
     less than ``tolerance``, or with a warning after ``max_passes``.
     """
-    docs = materialize(with_distinct_tokens(docs).select("doc_id", "tokens"))
-    founders = F.broadcast(_founders(docs, n_clusters, seed))
+    docs = store_in_buckets(with_distinct_tokens(docs).select("doc_id", "tokens"), "doc_id")
     weights = F.coalesce("weights", F.array_repeat(F.lit(0.0), n_clusters))
-    state, fit = docs.join(founders, "doc_id", "left").withColumn("weights", weights), math.inf
+    state, fit = _founders(docs, n_clusters, seed), math.inf
     for number in range(max_passes):
-        state, term = state.select("doc_id", "weights"), F.explode(with_marker(F.col("tokens")))
-        terms = join_by_document(docs, state).select("doc_id", "weights", term.alias("term"))
-        counts = _cluster_counts(terms, n_clusters)
-        state = _reassign(_scores(state, terms, counts, n_clusters), STEP if number else 1.0)
-        per_term = F.zeroifnull(F.try_divide(F.sum("fit"), F.sum("length")))
+        members = docs.join(state.select("doc_id", "weights").hint("merge"), "doc_id", "left")
+        term = F.explode(with_marker(F.col("tokens"))).alias("term")
+        terms = members.withColumn("weights", weights).select("doc_id", "weights", term)
+        counts, totals = _cluster_counts(terms, n_clusters)
+        state, per_term = _reassign(_scores(terms, counts, totals), STEP if number else 1.0)
         # The first pass only deals the documents out among the founders.
-        previous, fit = fit, state.agg(per_term).first()[0] if number else math.inf
+        previous, fit = fit, per_term if number else math.inf
         if abs(fit - previous) < tolerance:
             break
     else:
@@ -138,6 +156,6 @@ def discover_classes(
         F.array_max("posteriors").alias("membership"),
     )
     sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_docs"))
-    clusters = sizes.join(_top_terms(counts, n_clusters, n_top_terms), "cluster", "left")
+    clusters = sizes.join(_top_terms(counts.rows, n_clusters, n_top_terms), "cluster", "left")
     described = join_classes(members, clusters, ["cluster"])
     return described.select(*members.columns, "cluster_docs", "top_terms")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termtally.sources.storage import qualified_path
+from termtally.sources.storage import qualified_path, scratch_path
 
 BYTES_PER_BUCKET = 64 << 20
 
@@ -56,3 +56,10 @@ class Buckets:
                 f"CLUSTERED BY ({self.key}) INTO {self.n_buckets} BUCKETS LOCATION '{location}'"
             )
             return spark.table(name)
+
+
+def store_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Store rows in the shared folder, so that no later join or grouping by a key moves them."""
+    spark = rows.sparkSession
+    path, n_buckets = scratch_path(spark, "buckets"), buckets_for(spark, 0)
+    return Buckets.write(rows.repartition(n_buckets, key), path, key, n_buckets).open(spark, path)

@@ -4,17 +4,18 @@ from functools import partial
 
 import pytest
 
-from termtally import predict, stratified_split, train, with_tokens
-from termtally.operators import counting, joins
+from termtally import predict, select_classes, stratified_split, train, with_tokens
+from termtally.operators import counting, discovery, joins
 from termtally.operators.ranking import index_labels
 from termtally.operators.reuse import is_literal, pin
 from termtally.operators.splitting import nested_shares
 from termtally.plans.corpus import scan_manifest
+from termtally.plans.evaluation import corpus_to_metrics
 from termtally.sources.corpus import label_table
 from termtally.sources.tables import read_table
 from tests.comparing import assert_rows
-from tests.plans import plan_of, task_sizes
-from tests.samples import ODD_TERMS
+from tests.plans import count_jobs, plan_of, steps_with, task_sizes
+from tests.samples import ODD_TERMS, documents, stories
 
 
 @pytest.fixture
@@ -97,3 +98,26 @@ def test_splitting_does_not_shuffle_the_documents(spark, sample, configure, draw
 def test_listing_and_document_counts_read_no_text(spark, sample):
     doc_counts = counting.class_doc_counts(with_tokens(read_table(spark, sample, "train_docs")))
     assert "content" not in plan_of(doc_counts) + plan_of(scan_manifest(spark, sample))
+
+
+def test_the_whole_flow_takes_few_jobs(spark, sample):
+    assert count_jobs(spark, lambda: corpus_to_metrics(spark, sample).collect()) < 40
+
+
+def test_a_few_classes_are_selected_by_a_filter_on_the_scan(spark, sample):
+    chosen = select_classes(read_table(spark, sample, "train_docs"), label_table(spark, ["a", "b"]))
+    assert "PushedFilters: [In(label, [a,b])]" in plan_of(chosen)
+
+
+def test_no_pass_of_discovery_shuffles_the_tokens(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": False})
+    observed, steps = discovery.observed, []
+
+    def recorded(frame, *arguments, **totals):
+        steps.append(steps_with(frame, "tokens"))
+        return observed(frame, *arguments, **totals)
+
+    monkeypatch.setattr(discovery, "observed", recorded)
+    docs = documents(spark, stories(1, ["a", "b"], 40))
+    assert discovery.discover_classes(docs, n_clusters=2, max_passes=2).count() == 40
+    assert len(steps) == 4 and all(found and "Exchange" not in found for found in steps)
