@@ -126,9 +126,22 @@ def test_the_whole_flow_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     assert [len(list((folder / step).iterdir())) for step in ("split", "model")] == [1, 1]
     with pytest.raises(OutputError, match="was started with"):
         run(seed=1)
+    with pytest.raises(OutputError, match="different data or classes"):
+        evaluation.corpus_to_metrics(spark, corpus, ["t/c"], str(folder))
 
     saved = str(folder / "model"), corpus, str(tmp_path / "again")
     with pytest.raises(ModelError, match="one per taxonomy"):
         evaluation.evaluate_saved_model(spark, *saved)
     report = evaluation.evaluate_saved_model(spark, *saved, taxonomy="t")
     assert_rows(report.metrics.select("label", "tp"), [("a b", 5), ("c", 5)])
+
+
+def test_the_whole_flow_is_not_resumed_on_an_edited_table(spark, tmp_path):
+    def run(files):
+        source = table(spark, "corpus_files", files)
+        return evaluation.corpus_to_metrics(spark, source, ["t/a"], str(tmp_path)).metrics
+
+    files = [(f"t/a/{i}", "x\ny") for i in range(5)]
+    assert_rows(run(files), run(files[::-1]).collect())
+    with pytest.raises(OutputError, match="different data"):
+        run([*files[1:], ("t/a/0", "x\nz")])

@@ -16,9 +16,11 @@ WITHOUT_CANDIDATES = (
     "classify_with_saved_model",
     "compare_presets",
     "cross_validate",
+    "detect_novel_stories",
     "identify_language",
     "learned_linear_baseline",
     "pruning_sweep",
+    "retrain_from_reviews",
     "route_by_confidence",
     "self_training",
     "summary_metrics",

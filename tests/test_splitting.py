@@ -3,10 +3,14 @@
 from hashlib import md5
 
 import pytest
+from pyspark.sql import functions as F
 
 from termtally.operators import splitting
+from termtally.operators.joins import BROADCAST_SETTING
 from termtally.operators.reuse import literal_table
+from termtally.sources.buckets import store_in_buckets
 from tests.comparing import assert_rows
+from tests.plans import steps_with
 
 TRAIN_SIZES = {1: 0, 2: 1, 3: 2, 5: 4, 10: 8, 12: 9, 200: 160, 263: 210, 305: 244}
 ROWS = [(size * 1000 + i, str(size)) for size in TRAIN_SIZES for i in range(size)]
@@ -50,3 +54,21 @@ def test_extreme_ratios(docs, ratio, side):
 def test_ratio_must_be_a_share(docs):
     with pytest.raises(ValueError, match="ratio"):
         splitting.stratified_split(docs, 80)
+
+
+@pytest.mark.parametrize("budget, bucketed", [(1 << 20, False), (0, False), (0, True)])
+def test_folds_are_attached_without_sorting_any_text(docs, configure, budget, bucketed):
+    configure({BROADCAST_SETTING: budget, "spark.sql.adaptive.enabled": False})
+    texts = docs.withColumn("content", F.format_string("text %d", "doc_id"))
+    folded = splitting.assign_folds(store_in_buckets(texts, "doc_id") if bucketed else texts, 5)
+    expected = [(i, label, f"text {i}", rank % 5) for i, label, rank, _ in expected_ranks(42)]
+    assert_rows(folded, expected)
+    moves = steps_with(folded, "content") & {"Sort", "Window", "Exchange"}
+    assert moves == (set() if budget or bucketed else {"Exchange"})
+
+
+def test_copies_share_a_rank_and_one_id_may_be_in_two_classes(spark, any_size):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "b")]
+    ranked = splitting.class_ranks(literal_table(spark, rows, "doc_id bigint, label string"))
+    assert_rows(ranked.drop("rank"), [(1, "a", 1), (1, "a", 1), (1, "b", 2), (2, "b", 2)])
+    assert_rows(ranked.select("label", "rank"), [("a", 0), ("a", 0), ("b", 0), ("b", 1)])
