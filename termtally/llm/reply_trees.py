@@ -25,6 +25,7 @@ from termtally.operators.reuse import observed
 NODE = ["conv_id", "id"]
 SUMS = ["total", "n_turns"]
 SCORE_DECIMALS = 9
+TIE_CHARS = 16
 # Up to this many rows per group, Spark picks the best of each task before it shuffles.
 MAX_TOP_ROWS = 1000
 
@@ -44,9 +45,11 @@ def chain_turns(turns: DataFrame) -> DataFrame:
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Every row is a message, repeated
     ones too. Gaps between turn numbers do not matter, a null turn comes last, and rows of the same
-    turn are ordered by role and text. A conversation is one path, and is sorted in one task.
+    turn are ordered by role, the start of their text, and its hash; finding the links thus moves
+    no whole text. A conversation is one path, and is sorted in one task.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    ties = "role", F.substring("text", 1, TIE_CHARS), F.xxhash64("text")
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), *ties)
     number = F.row_number().over(order).alias("message_id")
     numbered = turns.select("conv_id", number, "role", "text")
     return numbered.withColumn("parent_id", F.nullif(F.col("message_id") - 1, F.lit(0)))
@@ -85,9 +88,9 @@ def best_paths(messages: DataFrame, n_branches: int | None = 1, rank_by: str = "
     with working_tables(messages.sparkSession) as keep:
         climb = _climb(_nodes(rows), keep)
         chosen = _choose(climb.paths.where("is_leaf"), n_branches, rank_by)
-        members = store(_spell_out(chosen, climb.pointers, keep))
+        members = measured(_spell_out(chosen, climb.pointers, keep), store)
     texts = rows.groupBy(*NODE).agg(F.min("said").alias("said"))
-    return join_spread(members, texts, NODE, by=F.col("leaf_id"), how="inner").select(
+    return _follow(members, texts, NODE, by="leaf_id").select(
         "conv_id", "branch", "leaf_id", "score", "turn", F.col("id").alias("message_id"), "said.*"
     )
 
