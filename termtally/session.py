@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -17,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No session adds code of its own, and a class loader per session slows code generation.
     "spark.sql.artifact.isolation.enabled": "false",
+    # By default a batch holds up to 64 MB of text, several times over in each Python task.
+    ARROW_BATCH_SETTING: str(8 << 20),
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -33,6 +36,12 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Give any session the Arrow batch size of ``build_session``, unless it has chosen one."""
+    chosen = spark.conf.get(ARROW_BATCH_SETTING, DEFAULT_SETTINGS[ARROW_BATCH_SETTING])
+    spark.conf.set(ARROW_BATCH_SETTING, chosen)
+
+
 def smallest_heap(spark: SparkSession) -> int:
     """The bytes of heap that each of the application's JVMs has at least."""
     heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
