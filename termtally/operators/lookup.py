@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termtally.operators.joins import (
+    Measured,
     Salts,
     broadcast_budget,
     join_null_safe,
@@ -33,6 +34,7 @@ from termtally.sources.buckets import Buckets, buckets_for
 
 HEAT_LEVELS_PER_DOUBLING = 16
 MARKER_HEAT = 1e100
+MAX_TERMS_IN_FILTER = 1000
 LAYOUT = "layout.json"
 
 # SQL expressions by name. A list of them is summed element by element, into an array.
@@ -147,8 +149,7 @@ class Lookup:
         """Left-join the table to rows that its hot part did not serve."""
         sizes = measured(key_sizes(misses, ["term"]))
         if sizes.fits_broadcast:
-            terms = F.broadcast(sizes.rows.select(F.col("_key").alias("term_hash")))
-            needed = measured(self.table.join(terms, "term_hash", "left_semi").drop("term_hash"))
+            needed = measured(self._rows_of(sizes).drop("term_hash"))
             if needed.fits_broadcast:
                 return join_null_safe(misses, F.broadcast(needed.rows), on, "left")
 
@@ -160,6 +161,13 @@ class Lookup:
         floods = salts.join(salts.frequent(misses), salts.frequent(self.rows), on, origin, "left")
         return found.unionByName(floods)
 
+    def _rows_of(self, sizes: Measured) -> DataFrame:
+        """The rows of some terms. For a few, only the buckets that hold them are read."""
+        hashes = sizes.rows.select(F.col("_key").alias("term_hash"))
+        if sizes.n_rows > MAX_TERMS_IN_FILTER:
+            return self.table.join(F.broadcast(hashes), "term_hash", "left_semi")
+        return self.table.where(F.col("term_hash").isin([key for key, in hashes.collect()]))
+
     def _join_buckets(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         values = [column for column in self.rows.columns if column not in on]
         table = self.table.select("term_hash", F.struct(*on).alias("_keys"), *values)

@@ -1,16 +1,24 @@
 """Lookups and salted joins within the broadcast budget and past it: their rows, and what moves."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from termtally import scorer_for, train, with_tokens
 from termtally.operators.explanation import lookup_term_counts
-from termtally.operators.joins import BROADCAST_SETTING, fits_broadcast, join_spread
+from termtally.operators.joins import (
+    BROADCAST_SETTING,
+    fits_broadcast,
+    join_spread,
+    key_sizes,
+    measured,
+)
 from termtally.operators.lookup import Lookup
 from termtally.operators.reuse import literal_table
 from termtally.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.plans import rows_shuffled, task_sizes
+from tests.plans import plan_of, rows_shuffled, task_sizes
 from tests.queries import SQL
 from tests.samples import documents
 
@@ -73,6 +81,14 @@ def test_only_a_frequent_term_leaves_its_bucket(spark, configure, flood, most_co
     assert sum(task_sizes(found)) == 30_000 and max(task_sizes(found)) < 4500
 
 
+def test_a_small_batch_reads_only_the_buckets_of_its_rare_terms(spark, configure):
+    configure({BROADCAST_SETTING: 1000, **WITHOUT_ADAPTING})
+    batch = measured(key_sizes(terms(spark, [("t1", 0), ("t2", 0)]), ["term"]))
+    needed = Lookup.of(vocabulary(spark, 5000))._rows_of(batch)
+    assert_rows(needed.select("term"), [("t1",), ("t2",)])
+    assert re.search("SelectedBucketsCount: [12] out of 8", plan_of(needed))
+
+
 def test_a_spread_join_moves_a_rare_key_once_and_shares_out_a_frequent_one(spark, configure):
     configure(WITHOUT_ADAPTING)
     rows = tokens_with_a_flood(spark, "t0")
