@@ -17,7 +17,7 @@ from termtally.llm.near_dedup import drop_near_duplicates
 from termtally.llm.quality_classifier import filter_by_quality, fit_quality_model, is_held_out
 from termtally.llm.tables import read_table
 from termtally.llm.token_files import read_token_files, write_token_files
-from termtally.session import build_session
+from termtally.session import build_session, use_small_batches
 from termtally.sources.outputs import Output
 from termtally.sources.storage import scratch_path
 
@@ -28,6 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Texts of any length are scored whole, a null text as an empty one, and repeated rows alike.
     Columns of any name pass through, and an empty table stays empty.
     """
+    use_small_batches(spark)
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     return filter_by_quality(docs, fit_quality_model(docs, labels))
 
@@ -38,6 +39,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Copies share 80 percent of the five-word runs of their whole texts. Null texts and others
     without words stay. Columns of any name pass through, and an empty table stays empty.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5)
 
 
@@ -47,6 +49,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and empty texts stay, and repeated rows fare alike. Columns of any name pass through, and
     an empty table stays empty.
     """
+    use_small_batches(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -67,6 +70,7 @@ def write_tokens(
     A null or empty text is the end id alone, a long one is written whole, and so is every repeated
     row. Other columns are not read, and an empty table gives files without documents.
     """
+    use_small_batches(spark)
     output = output or scratch_path(spark, "tokens")
     write_token_files(docs, output, sort_by_id=False)
     return read_token_files(spark, output, with_ids=False)
