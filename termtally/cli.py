@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from termtally.errors import ModelError, TermTallyError
+from termtally.errors import TermTallyError
 from termtally.functions.model_text import NARROW_DIGITS, WIDE_DIGITS
 from termtally.jobs import (
     classification,
@@ -59,7 +59,7 @@ ARGUMENTS = {
     "stories": {"help": "the incoming stories"},
     "reviews": {"help": "a table of editors' labels"},
     "model": {"help": "a saved model"},
-    "model_location": {"help": "a saved model: tables, text files or a stream's folder"},
+    "model_location": {"help": "a saved model: tables, packed, text files or a stream's folder"},
     "model_folder": {"help": "a model saved as tables"},
     "scorer": {"metavar": "model", "help": "a saved model, best a packed one"},
     "vocabulary": {"metavar": "model", "help": "the saved model whose terms count as known"},
@@ -126,7 +126,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
         classification.detect_novel_stories,
         "model trained_on test_source stories output --false-alarms --overwrite",
     ),
-    "route": (classification.route_documents, "model source output --min-confidence"),
+    "route": (classification.route_documents, "scorer source output --min-confidence"),
     "evaluate": (
         evaluation.evaluate_saved_model,
         f"model_location test_source report_folder --taxonomy {TEXT_OPTIONS}",
@@ -168,8 +168,7 @@ def _model(spark: SparkSession, location: str) -> Model:
 
 def _scorer(spark: SparkSession, location: str) -> Scorer:
     scorer, _ = classification.open_scorer(spark, location, strict=True)
-    if scorer.packed.by:
-        raise ModelError(f"a stream needs a single model, not one per {scorer.packed.by[0]}")
+    scorer.require_single("this command")
     return scorer
 
 

@@ -123,7 +123,7 @@ def classify_documents(
 
 def route_documents(
     spark: SparkSession,
-    model: Model,
+    scorer: Scorer,
     source: Source,
     output: str,
     min_confidence: float = DEFAULT_CONFIDENCE,
@@ -132,9 +132,9 @@ def route_documents(
 
     Every run publishes a whole new version, in which each document has exactly one place.
     """
-    model.require_single("routing")
+    scorer.require_single("routing")
     docs = read_unlabelled(spark, source)
-    verdicts = route_by_confidence(scorer_for(model).score(with_tokens(docs)), min_confidence)
+    verdicts = route_by_confidence(scorer.score(with_tokens(docs)), min_confidence)
     verdicts = verdicts.select("doc_id", "predicted", "confidence", "route")
     routed = join_by_document(verdicts, without_repeats(docs))
     folder = F.when(F.col("route") == "filed", F.col("predicted")).otherwise(REVIEW_FOLDER)

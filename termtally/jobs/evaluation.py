@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.errors import ModelError, OutputError
-from termtally.jobs.classification import open_model
+from termtally.jobs.classification import open_scorer
 from termtally.jobs.corpus import SPLIT_COLUMNS, SPLIT_SCHEMA, split_documents
 from termtally.operators import evaluation
 from termtally.operators.corpus import CLASS_KEY, with_tokens
@@ -79,17 +79,17 @@ def evaluate_saved_model(
 
     ``taxonomy`` picks the documents of a corpus, and the model if there is one per taxonomy.
     """
-    opened = open_model(spark, model_location, strict, max_digits)
-    model = opened.model
-    if taxonomy is not None and "taxonomy" in model.by:
-        model = model.only("taxonomy", taxonomy)
-    model.require_single("an evaluation")
+    scorer, set_aside = open_scorer(spark, model_location, strict, max_digits)
+    classes, columns = scorer.candidates, ["doc_id", "label", "content"]
+    if taxonomy is not None and scorer.packed.by == ("taxonomy",):
+        classes = classes.where(F.col("taxonomy") == taxonomy)
+        columns.append(F.lit(taxonomy).alias("taxonomy"))
+    else:
+        scorer.require_single("an evaluation")
     with Output(spark, report_folder).publish(overwrite) as version:
-        scorer = scorer_for(model)
-        classes = scorer.candidates.select("label")
         test = read_documents(spark, test_source, classes, taxonomy)
-        predictions = classify(with_tokens(test.select("doc_id", "label", "content")), scorer)
-        return Report.of(predictions, classes).write(version, **opened.set_aside)
+        predictions = classify(with_tokens(test.select(*columns)), scorer)
+        return Report.of(predictions, classes).write(version, **set_aside)
 
 
 def train_and_evaluate(

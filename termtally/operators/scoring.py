@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termtally.errors import ModelError
 from termtally.functions.tokens import with_marker
 from termtally.functions.vectors import PACKED_LANE, lane_values
 from termtally.operators.formulas import Weights
@@ -83,6 +84,11 @@ class Scorer:
         self._by, self._tiling = list(self.packed.by), self.packed.tiling
         self.legend = _legend(self.packed)
 
+    def require_single(self, purpose: str) -> None:
+        """Fail if this scores with several models side by side."""
+        if self._by:
+            raise ModelError(f"{purpose} needs a single model, not one per {', '.join(self._by)}")
+
     def score(self, docs: DataFrame, count_hits: bool = False) -> DataFrame:
         """Replace ``tokens`` by ``n_tokens``, the candidates' ``labels`` and their ``scores``.
 

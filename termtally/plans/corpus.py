@@ -9,6 +9,7 @@ from termtally.operators import corpus, splitting
 from termtally.operators.model import COMPAT
 from termtally.plans.data_folder import DataFolder
 from termtally.sources import corpus as sources
+from termtally.sources.trees import open_tree
 
 
 def _as_tree(data: DataFolder) -> str:
@@ -35,6 +36,13 @@ def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.pack_corpus(spark, _as_tree(data), data.output("pack"))
 
 
+def pack_sequence_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree as Hadoop SequenceFiles, packed from its table of paths without any listing."""
+    data = DataFolder(spark, data_dir)
+    tree = open_tree(spark, _as_tree(data), data.table("corpus_files").select("file_path"))
+    return jobs.pack_corpus(spark, tree, data.output("pack"), pack_format="sequence")
+
+
 def scan_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's role and class, and whether that class is listed, from its path alone."""
     data = DataFolder(spark, data_dir)

@@ -10,6 +10,8 @@ PACK_CORPUS = statement(
     "SELECT file_path, taxonomy, label, content, strlen(content) AS n_bytes FROM corpus"
 )
 
+PACK_SEQUENCE_FILES = PACK_CORPUS
+
 SCAN_MANIFEST = statement("""
     SELECT file_path, status, taxonomy, label, doc_key,
            if(status = 'document', file_path IN (SELECT file_path FROM listed_corpus), NULL)

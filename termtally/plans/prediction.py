@@ -8,6 +8,7 @@ from termtally.jobs import classification as jobs
 from termtally.operators import explanation, formulas, joins, prediction
 from termtally.operators.corpus import with_tokens
 from termtally.operators.model import COMPAT, train
+from termtally.operators.pruning import TilePruner
 from termtally.operators.scoring import Scorer
 from termtally.operators.splitting import stratified_split
 from termtally.operators.validation import hold_out
@@ -105,6 +106,13 @@ def best_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return winners.select("doc_id", "predicted", "score", "confidence")
 
 
+def best_of_all_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incoming story's likeliest folder of the raw corpus, found by bounds on tiles."""
+    data = DataFolder(spark, data_dir)
+    model = train(data.corpus().withColumn("label", F.concat_ws("/", "taxonomy", "label")))
+    return TilePruner(prediction.scorer_for(model)).classify(data.incoming()).drop("n_tiles")
+
+
 def top_classes_with_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most likely classes of each incoming story, with their probabilities."""
     data = DataFolder(spark, data_dir)
@@ -114,7 +122,7 @@ def top_classes_with_posteriors(spark: SparkSession, data_dir: str) -> DataFrame
 def route_by_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming stories, filed by class where the model is sure and set out for review if not."""
     data = DataFolder(spark, data_dir)
-    return jobs.route_documents(spark, data.model(), data.deliveries(), data.output("routed"))
+    return jobs.route_documents(spark, data.scorer(), data.deliveries(), data.output("routed"))
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,6 +116,13 @@ DOC_LOG_LIKELIHOOD = statement(
 
 BEST_CLASS = statement(documented(), "SELECT doc_id, predicted, score, confidence FROM predictions")
 
+BEST_OF_ALL_FOLDERS = statement(
+    counted("(SELECT taxonomy || '/' || label AS label, tokens FROM corpus)"),
+    DOCUMENTED,
+    scored("incoming"),
+    _WITHOUT_ACTUAL,
+)
+
 TOP_CLASSES_WITH_POSTERIORS = statement(
     documented("incoming"),
     """

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from termtally import COMPAT, Model, ModelError, OutputError, predict, train
+from termtally import COMPAT, Model, ModelError, OutputError, predict, scorer_for, train
 from termtally.jobs import classification, evaluation
 from termtally.jobs.text_models import import_text_models
 from termtally.operators.reuse import literal_table
@@ -76,7 +76,11 @@ def test_classifying_a_folder_or_a_single_file(spark, model_location, tmp_path):
     assert_rows(winners(f"{folder}/one"), [("one", "B")])
 
 
-def test_evaluation_of_class_folders_with_one_missing(spark, model_location, tmp_path):
+@pytest.mark.parametrize("packed", [False, True])
+def test_evaluation_of_class_folders_with_one_missing(spark, model_location, tmp_path, packed):
+    if packed:
+        classification.pack_model(spark, model_location, str(tmp_path / "packed"))
+        model_location = str(tmp_path / "packed")
     files = {"A/1": "a\n", "A/empty": "", "B/1": "b\n", "B/2": "a\n", "UNKNOWN/1": "a\n"}
     test = write_files(tmp_path / "test", files)
     report = evaluation.evaluate_saved_model(spark, model_location, test, str(tmp_path / "out"))
@@ -93,11 +97,11 @@ def test_evaluation_needs_a_candidate(spark, tmp_path):
 
 
 def test_rerouting_leaves_each_document_in_one_place(spark, tmp_path):
-    model = train(documents(spark, [(1, "01", "a a a"), (2, "1", "b b b")]))
+    scorer = scorer_for(train(documents(spark, [(1, "01", "a a a"), (2, "1", "b b b")])))
     docs = table(spark, "test_docs", [(1, None, "a\na\na"), (2, None, "b"), (3, None, None)])
 
     def routes(min_confidence):
-        routed = classification.route_documents(spark, model, docs, str(tmp_path), min_confidence)
+        routed = classification.route_documents(spark, scorer, docs, str(tmp_path), min_confidence)
         return routed.select("doc_id", "predicted", "route")
 
     assert_rows(routes(0.9), [(1, "01", "filed"), (2, "1", "review"), (3, "01", "review")])
