@@ -115,9 +115,9 @@ def salt_of(spark: SparkSession, by: Column) -> Column:
     return F.pmod(F.xxhash64(by), F.lit(_n_salts(spark))).cast("int")
 
 
-def key_sizes(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The ``count`` of rows per ``_key``, the hash of their key."""
-    return rows.groupBy(F.xxhash64(*on).alias("_key")).count()
+def key_sizes(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """The ``count`` of rows per ``_key``, a hash of their key."""
+    return rows.groupBy(key_hash.alias("_key")).count()
 
 
 class Salts:
@@ -128,9 +128,9 @@ class Salts:
     cluster, whatever the size of the table.
     """
 
-    def __init__(self, sizes: DataFrame, key: Sequence[str]):
-        """``sizes`` are the ``key_sizes`` of the table."""
-        spark, self._key = sizes.sparkSession, F.xxhash64(*key)
+    def __init__(self, sizes: DataFrame, key_hash: Column):
+        """``sizes`` are the ``key_sizes`` of the table under the same hash."""
+        spark, self._key = sizes.sparkSession, key_hash
         share = sizes.agg(F.sum("count") / _n_salts(spark)).scalar()
         n_salts = F.ceil(F.col("count") / F.greatest(share, F.lit(MIN_ROWS_PER_SALT)))
         frequent = sizes.select("_key", n_salts.alias("_n_salts")).where("_n_salts > 1")
@@ -172,7 +172,9 @@ def join_spread(
     value that varies within it, and only its rows of the table are copied; those of any other
     key move once. This needs no adaptive execution, which stateful streams do not have.
     """
-    return Salts(key_sizes(rows, on), on).join(rows, table, on, by, how)
+    # Equal numbers of different types have different hashes.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in on])
+    return Salts(key_sizes(rows, key_hash), key_hash).join(rows, table, on, by, how)
 
 
 def join_by_document(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:

@@ -147,13 +147,13 @@ class Lookup:
 
     def _fetch(self, misses: DataFrame, on: Sequence[str]) -> DataFrame:
         """Left-join the table to rows that its hot part did not serve."""
-        sizes = measured(key_sizes(misses, ["term"]))
+        sizes = measured(key_sizes(misses, F.xxhash64("term")))
         if sizes.fits_broadcast:
             needed = measured(self._rows_of(sizes).drop("term_hash"))
             if needed.fits_broadcast:
                 return join_null_safe(misses, F.broadcast(needed.rows), on, "left")
 
-        salts = Salts(sizes.rows, ["term"])
+        salts = Salts(sizes.rows, F.xxhash64("term"))
         found = self._join_buckets(salts.rare(misses), on)
         if not salts.any_frequent:
             return found

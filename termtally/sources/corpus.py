@@ -34,7 +34,8 @@ def _table_format(spark: SparkSession, path: str) -> str | None:
         if storage.read_start(spark, path, len(PARQUET_MAGIC)) == PARQUET_MAGIC:
             return "parquet"
         return "sequence" if is_sequence_file(spark, path) else None
-    entries = list(islice(entries_of(spark, open_tree(spark, path).store), ENTRIES_INSPECTED))
+    visible = (e for e in entries_of(spark, open_tree(spark, path).store) if e.name[0] not in "_.")
+    entries = list(islice(visible, ENTRIES_INSPECTED))
     if any(entry.name.endswith(".parquet") for entry in entries):
         return "parquet"
     parts = (e for e in entries if ("=" in e.name if e.is_folder else e.name.startswith("part-")))

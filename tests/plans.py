@@ -60,7 +60,7 @@ def rows_shuffled(frame, column: str) -> int:
     )
 
 
-def files_read(frame) -> int:
-    """Run a DataFrame, and count the Parquet files that it opened."""
+def scanned(frame, metric: str) -> int:
+    """Run a DataFrame, and add up a metric of its Parquet scans."""
     scans = (node for node in _nodes_after_running(frame) if "parquet" in node.nodeName())
-    return sum(scan.metrics().apply("numFiles").value() for scan in scans)
+    return sum(scan.metrics().apply(metric).value() for scan in scans)

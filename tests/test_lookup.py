@@ -1,7 +1,5 @@
 """Lookups and salted joins within the broadcast budget and past it: their rows, and what moves."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from termtally.operators.lookup import Lookup
 from termtally.operators.reuse import literal_table
 from termtally.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.plans import plan_of, rows_shuffled, task_sizes
+from tests.plans import rows_shuffled, scanned, task_sizes
 from tests.queries import SQL
 from tests.samples import documents
 
@@ -83,10 +81,10 @@ def test_only_a_frequent_term_leaves_its_bucket(spark, configure, flood, most_co
 
 def test_a_small_batch_reads_only_the_buckets_of_its_rare_terms(spark, configure):
     configure({BROADCAST_SETTING: 1000, **WITHOUT_ADAPTING})
-    batch = measured(key_sizes(terms(spark, [("t1", 0), ("t2", 0)]), ["term"]))
+    batch = measured(key_sizes(terms(spark, [("t1", 0), ("t2", 0)]), F.xxhash64("term")))
     needed = Lookup.of(vocabulary(spark, 5000))._rows_of(batch)
     assert_rows(needed.select("term"), [("t1",), ("t2",)])
-    assert re.search("SelectedBucketsCount: [12] out of 8", plan_of(needed))
+    assert scanned(needed, "numOutputRows") < 5000 / 3
 
 
 def test_a_spread_join_moves_a_rare_key_once_and_shares_out_a_frequent_one(spark, configure):
@@ -97,6 +95,13 @@ def test_a_spread_join_moves_a_rare_key_once_and_shares_out_a_frequent_one(spark
     assert joined.where("term = 't' || heat").count() == 30_000 and max(task_sizes(joined)) < 7500
 
 
+def test_a_spread_join_matches_frequent_nulls_and_numbers_of_another_type(spark):
+    rows = spark.range(2000).selectExpr("id", "if(id % 2 = 0, 7, NULL) AS key")
+    table = literal_table(spark, [(7, "a"), (None, "b"), (2**40, "c")], "key bigint, value string")
+    joined = join_spread(rows, table, ["key"], by=F.col("id"))
+    assert_rows(joined.groupBy("value").count(), [("a", 1000), ("b", 1000)])
+
+
 def test_past_the_budget_texts_are_read_once_and_no_token_is_stored(
     spark, data_root, configure, monkeypatch
 ):

@@ -18,7 +18,7 @@ from termtally.sources import outputs, storage
 from termtally.streaming import classification, ledger, monitoring, training
 from termtally.streaming.arrivals import Pace
 from tests.comparing import assert_rows
-from tests.plans import files_read
+from tests.plans import scanned
 from tests.samples import BASE_DOCS, CHANGE_BATCHES, EDITED_DOCS, at, documents, table, write_rows
 
 
@@ -120,7 +120,7 @@ def test_scattered_ids_cost_no_file_call_per_bucket(spark, tmp_path, configure,
 
     scattered = spark.range(0, 30_000, 1000).toDF("doc_id")
     assert_rows(stored.fetch(scattered, 1), scattered.where(is_stored).collect())
-    assert 4 < files_read(stored.near(scattered, before=1)) <= 30
+    assert 4 < scanned(stored.near(scattered, before=1), "numFiles") <= 30
 
     for first in range(5200, 9000, 1024):
         absent = spark.range(first, first + 1024, 256).toDF("doc_id")
