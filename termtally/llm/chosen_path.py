@@ -63,11 +63,11 @@ class Forest:
         """The nodes that each sketch reaches in one step from its own."""
         return _descend(nodes.view(np.uint64), sketches, self.fan_out, self.tokens_per_step)
 
-    def candidate_groups(self, node: int, sketches: np.ndarray) -> Iterator[np.ndarray]:
-        """The groups of alike sketches in the subtree of a node, as positions among its members.
+    def leaves(self, node: int, sketches: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The nodes in which the subtree of a node ends, each with positions among its members.
 
-        A node is compared exhaustively if it is small, or if its members are so alike that
-        branching would not halve the pairs.
+        Branching ends where a node is small, or its members are so alike that another step would
+        not halve the pairs.
         """
         pending = [(node, np.arange(len(sketches)))]
         while pending:
@@ -79,8 +79,12 @@ class Forest:
                 if 2 * sum(len(branch) ** 2 for branch in branches) <= len(members) ** 2:
                     pending += [(below[b[0]], members[b // self.fan_out]) for b in branches]
                     continue
-            for group in clusters(len(members), by_agreement(own, self.min_agreement)):
-                yield members[group]
+            yield node, members
+
+    def candidate_groups(self, sketches: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
+        """The groups of alike sketches among the members of a leaf, compared exhaustively."""
+        alike = by_agreement(sketches[members], self.min_agreement)
+        return [members[group] for group in clusters(len(members), alike)]
 
 
 def _descend(nodes: np.ndarray, sketches: np.ndarray, n_ways: int, n_tokens: int) -> np.ndarray:

@@ -10,8 +10,13 @@
 Branching cannot part a *crowd* of near copies, so crowds are taken out of the trees. A few scouting
 trees, cut into small slices, connect each crowd first. The sets that then meet a crowd in any node
 are compared with all of it, unless their shingles alone prove that no member can be close enough.
+
+Nor can it part a *family* of documents from one template, which are alike but mostly not linked.
+Their large leaves, from all trees, are merged and leave the trees too. Each family is then joined
+once and exactly: whole if it is small, and otherwise on its rarest shingles (``prefix_filter``).
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,6 +30,7 @@ from termtally.llm.chosen_path import Forest
 from termtally.llm.components import connected_components
 from termtally.llm.frames import Store, arrow_schema, join_summary, select_as, whole_groups
 from termtally.llm.minhash import SKETCH_SIZE, by_jaccard, clusters
+from termtally.llm.prefix_filter import prefix_blocks
 
 LINKS = "a bigint, b bigint"
 SCOUTING_TREES = 4
@@ -39,11 +45,12 @@ class Limits:
         shingles: the shingles of all sets in one node or slice.
         sets: the sets in one node.
         slice: the sets in one slice of a scouting node or of a crowd.
-        crowd: the sets of one component in one node that make a crowd.
+        crowd: the sets of one component in one node that make a crowd, and those in a leaf that
+            make a family.
     """
 
     shingles: int = 2 << 20
-    sets: int = 4096
+    sets: int = 1024
     slice: int = 48
     crowd: int = 192
 
@@ -82,15 +89,21 @@ class SimilarityJoin:
     def components(self) -> DataFrame:
         """Each linked set's ``id`` with the ``root`` of its component."""
         scouts = self._branch(self.sets.withColumn("root", F.col("id")), SCOUTING_TREES)
-        links = self._confirm(self._search(self._slice(scouts, self.limits.slice)))
+        links = self._confirm(self._search(self._slice(scouts, self.limits.slice), math.inf))
         roots, pending = connected_components(self.keep(links), self.keep), self.sets
         while True:
             members, duels = self._without_crowds(self._branch(with_root(pending, roots)))
             sliced = self._slice(members, self.limits.sets)
-            groups = self._search(sliced)
-            links = self._confirm(groups if duels is None else groups.unionByName(duels))
-            roots = connected_components(self.keep(links.union(roots)), self.keep)
+            groups = self._search(sliced, self.limits.crowd)
             oversize = sliced.where("n_slices > 1").select("node", "id")
+            if not groups.where("is_large").isEmpty():
+                families = self._families(groups.where("is_large"))
+                others = self._beyond(families, groups.where("NOT is_large"), "group")
+                groups = self.keep(others.union(self._within(with_root(families, roots))))
+                oversize = self.keep(self._beyond(families, oversize, "node"))
+            groups = groups.select("group", "id")
+            links = self._confirm(groups if duels is None else groups.union(self.keep(duels)))
+            roots = connected_components(self.keep(links.union(roots)), self.keep)
             if oversize.isEmpty():
                 return roots
             pending = oversize.join(self.sets.hint("merge"), "id")
@@ -122,28 +135,36 @@ class SimilarityJoin:
         sliced = join_summary(members, unfinished, ["node"], by=F.col("id")).where("n_slices > 0")
         return self.keep(sliced.withColumn("slice", F.pmod(F.xxhash64("node", "id"), "n_slices")))
 
-    def _search(self, sliced: DataFrame) -> DataFrame:
-        """Each ``id`` in each distinct ``group`` of alike sketches that could add a link."""
-        forest, ddl = self.forest, "ids array<bigint>"
+    def _search(self, sliced: DataFrame, largest_leaf: float) -> DataFrame:
+        """Each ``id`` in each distinct ``group`` of alike sketches that could add a link.
+
+        A leaf that ``is_large`` is passed on whole, and its parts in all slices are one group.
+        """
+        forest, ddl = self.forest, "leaf bigint, ids array<bigint>"
         schema = arrow_schema(ddl)
 
+        def groups_in(node: pa.RecordBatch) -> Iterator[dict]:
+            ids, roots = node["id"].to_numpy(), node["root"].to_numpy()
+            sketches = _sketches_of(node)
+            for leaf, members in forest.leaves(node["node"][0].as_py(), sketches):
+                if len(members) > largest_leaf:
+                    yield {"leaf": leaf, "ids": ids[members]}
+                else:
+                    alike = forest.candidate_groups(sketches, members)
+                    yield from ({"ids": np.sort(ids[own])} for own in alike if np.ptp(roots[own]))
+
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, sizes in whole_groups(batches, "node", "slice"):
-                nodes, ids, roots = (batch[name].to_numpy() for name in ("node", "id", "root"))
-                sketches, bounds = _sketches_of(batch), bounds_of(sizes)
-                groups = (
-                    start + group
-                    for start, end in zip(bounds, bounds[1:])
-                    for group in forest.candidate_groups(nodes[start], sketches[start:end])
-                )
-                mixed = [np.sort(ids[group]) for group in groups if np.ptp(roots[group])]
-                yield pa.record_batch({"ids": mixed}, schema)
+                nodes = map(batch.slice, bounds_of(sizes), sizes)
+                found = [group for node in nodes for group in groups_in(node)]
+                yield pa.RecordBatch.from_pylist(found, schema)
 
         sketches = self.sets.select("id", "sketch").hint("merge")
         members = sliced.select("node", "slice", "id", "root").join(sketches, "id")
         together = members.repartition("node", "slice").sortWithinPartitions("node", "slice")
-        groups = together.mapInArrow(search, ddl).distinct()
-        return select_as(groups, group=F.xxhash64("ids"), id=F.explode("ids"))
+        groups, leaf = together.mapInArrow(search, ddl).distinct(), F.col("leaf")
+        group, is_large = F.coalesce(leaf, F.xxhash64("ids")), leaf.isNotNull()
+        return self.keep(select_as(groups, group=group, id=F.explode("ids"), is_large=is_large))
 
     def _confirm(self, groups: DataFrame) -> DataFrame:
         """Links that connect whatever the full sets of each group connect."""
@@ -160,7 +181,6 @@ class SimilarityJoin:
                         links["b"] += [least] * len(others)
                 yield pa.record_batch(links, schema)
 
-        groups = self.keep(groups)
         full = groups.join(self.shingles_of(groups.select("id").distinct()).hint("merge"), "id")
         together = full.repartition("group").sortWithinPartitions("group")
         return together.mapInArrow(confirm, LINKS).distinct()
@@ -177,7 +197,7 @@ class SimilarityJoin:
         members = join_summary(members, nodes, ["node"], by=F.col("id"))
         inside = F.col("root").eqNullSafe(F.col("crowd"))
         sides = members.select("crowd", "id", inside.alias("inside")).dropna().distinct()
-        duels = self._duels(self.keep(self._within_reach(self.keep(sides))))
+        duels = self._duels(self.keep(self._within_reach(self.keep(sides))), self.limits.slice)
         return members.where(~inside).drop("crowd"), duels
 
     def _within_reach(self, sides: DataFrame) -> DataFrame:
@@ -198,10 +218,10 @@ class SimilarityJoin:
         close = reach.where(F.col("best") >= self.forest.threshold - 1e-9).drop("best")
         return close.unionByName(sides.where("inside"))
 
-    def _duels(self, sides: DataFrame) -> DataFrame:
+    def _duels(self, sides: DataFrame, max_sets: int) -> DataFrame:
         """A group for each slice of a crowd with each slice of the sets that may be like it."""
         sizes = sides.join(self.sets.select("id", "n_shingles").hint("merge"), "id")
-        n_slices = self.limits.n_slices(self.limits.slice).alias("n")
+        n_slices = self.limits.n_slices(max_sets).alias("n")
         counts = sizes.groupBy("crowd", "inside").agg(n_slices).groupBy("crowd")
         counts = counts.agg(
             F.max(F.when(F.col("inside"), F.col("n"))).alias("n_inside"),
@@ -216,3 +236,59 @@ class SimilarityJoin:
         tiles = counted.withColumn("i", slices(F.col("inside"), "n_inside"))
         tiles = tiles.withColumn("j", slices(~F.col("inside"), "n_outside"))
         return select_as(tiles, group=F.xxhash64("crowd", "i", "j", F.lit("duel")), id=F.col("id"))
+
+    def _families(self, large_leaves: DataFrame) -> DataFrame:
+        """Each ``id`` in a large leaf, with its ``family``. Leaves that share a set are in one."""
+        links = large_leaves.selectExpr("group AS a", "id AS b")
+        merged = connected_components(links, self.keep)
+        ids = large_leaves.select("id").distinct()
+        return self.keep(with_root(ids, merged).withColumnRenamed("root", "family"))
+
+    def _beyond(self, families: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+        """The ``key`` and ``id`` of those groups of rows that do not lie within a single family."""
+        placed = rows.join(families.hint("merge"), "id", "left")
+        family = F.coalesce("family", "id")
+        spans = placed.groupBy(key).agg((F.min(family) < F.max(family)).alias("is_beyond"))
+        marked = join_summary(rows, self.keep(spans.where("NOT is_beyond")), [key], by=F.col("id"))
+        return marked.where("is_beyond IS NULL").select(key, "id")
+
+    def _within(self, families: DataFrame) -> DataFrame:
+        """Groups in which any two similar sets of a family meet, unless they are connected."""
+        members = families.join(self.sets.select("id", "n_shingles").hint("merge"), "id")
+        sizes = members.groupBy("family").agg(
+            (F.min("root") < F.max("root")).alias("mixed"),
+            F.count("*").alias("n_sets"),
+            self.limits.n_slices(self.limits.sets).alias("n_slices"),
+        )
+        sizes = self.keep(sizes.where("mixed"))
+        members = self.keep(join_summary(families, sizes, ["family"], by=F.col("id")))
+        small = members.where("n_slices = 1").select(F.xxhash64("family").alias("group"), "id")
+        if sizes.where("n_slices > 1").isEmpty():
+            return small
+        blocks = self._blocks(members.where("n_slices > 1").select("family", "id"), sizes)
+        sides = F.explode(F.when(F.col("leads"), F.lit([True, False])).otherwise(F.lit([False])))
+        sides = blocks.select(F.col("block").alias("crowd"), "id", sides.alias("inside"))
+        tiles = self._duels(sides, self.limits.sets).groupBy("group")
+        # Two similar sets share many rare shingles, and are still compared only once.
+        groups = tiles.agg(F.sort_array(F.collect_set("id")).alias("ids")).where("size(ids) > 1")
+        distinct = groups.select("ids").distinct()
+        return small.union(distinct.select(F.xxhash64("ids"), F.explode("ids")))
+
+    def _blocks(self, members: DataFrame, sizes: DataFrame) -> DataFrame:
+        """The blocks of large families. One in which no shingle is rare is cheaper as one block."""
+        sets = members.join(self.shingles_of(members.select("id")).hint("merge"), "id")
+        blocks = prefix_blocks(sets, self.forest.threshold, self.keep)
+        counts = blocks.groupBy("family", "block").agg(
+            F.count("*").cast("double").alias("n"), F.count_if("leads").alias("n_leading")
+        )
+        sums = counts.where("n > 1").groupBy("family").agg(
+            F.sum("n").alias("n_met"), F.sum(F.col("n") * F.col("n_leading")).alias("n_pairs")
+        )
+        # How many sets either way would ship, at the family's own number of sets per slice.
+        by_blocks = F.col("n_met") + F.col("n_pairs") * F.col("n_slices") / F.col("n_sets")
+        as_one = sums.join(sizes, "family").where(by_blocks > F.col("n_sets") * F.col("n_slices"))
+        as_one = self.keep(as_one.select("family", F.lit(True).alias("as_one")))
+        whole = members.selectExpr("*", "family AS block", "true AS leads", "true AS is_whole")
+        both = blocks.withColumn("is_whole", F.lit(False)).unionByName(whole)
+        chosen = join_summary(both, as_one, ["family"], by=F.col("id"))
+        return self.keep(chosen.where("is_whole = (as_one IS NOT NULL)").select(*blocks.columns))

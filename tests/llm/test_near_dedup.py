@@ -1,6 +1,7 @@
 """Near-duplicate groups against all pairs in plain Python."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -12,6 +13,7 @@ from termtally.llm.components import connected_components
 from termtally.llm.frames import store
 from termtally.llm.minhash import by_jaccard, clusters, sketch
 from termtally.llm.near_dedup import drop_near_duplicates, near_duplicates
+from termtally.llm.prefix_filter import prefix_blocks
 from termtally.llm.similarity_join import LINKS, Limits, SimilarityJoin
 from termtally.operators.joins import BROADCAST_SETTING
 from termtally.operators.reuse import literal_table
@@ -90,6 +92,62 @@ def test_a_crowd_leaves_the_trees_and_still_gets_its_single_links(spark, monkeyp
     assert sum(searched) < 6 * len(rows) and 300 < duels[0] <= 312
 
 
+def from_a_template(i):
+    """Any two share 60 of their 70 words, a similarity of 0.75."""
+    return " ".join([*(f"common{n}" for n in range(60)), *(f"own{i}.{n}" for n in range(10))])
+
+
+def test_a_templated_family_takes_one_round_and_keeps_its_links(spark, monkeypatch):
+    n, confirm, shipped = 10_000, SimilarityJoin._confirm, []
+    # Three own words in common make 63 of 77, which is a link, and two make none.
+    planted = [
+        (n + i, from_a_template(n + i).replace(f"own{n + i}.", f"own{i}.", 2 + i % 2))
+        for i in range(200)
+    ]
+
+    def counted(join, groups):
+        shipped.append(groups.count())
+        return confirm(join, groups)
+
+    monkeypatch.setattr(SimilarityJoin, "_confirm", counted)
+    members = results_of(monkeypatch, "_branch")
+    rows = [(i, from_a_template(i)) for i in range(n)] + planted
+    found = near_duplicates(texts_table(spark, rows), 1).where("NOT kept")
+    assert_rows(found.select("doc_id", "component_id"), [(n + i, i) for i in range(1, 200, 2)])
+    assert members[1:] == [Forest().n_trees * len(rows)] and sum(shipped) < 5 * n
+
+
+def test_families_of_every_kind_equal_all_pairs(spark, monkeypatch):
+    """One fits a task, one has rare words and many lengths, and in one no word is rare."""
+    rng, blocks = random.Random(6), results_of(monkeypatch, "_blocks")
+
+    def family(name, n, own_words):
+        template = [f"{name}{k}" for k in range(60)]
+        return [" ".join(template + [f"{name}.{word}" for word in own_words()]) for _ in range(n)]
+
+    texts = family("a", 35, lambda: rng.sample(range(150), 10))
+    texts += family("b", 250, lambda: rng.sample(range(3000), rng.randint(7, 14)))
+    texts += family("c", 120, lambda: rng.sample(range(70), 18))
+    rows, limits = list(enumerate(texts)), Limits(sets=40, slice=4, crowd=12)
+    found = near_duplicates(texts_table(spark, rows), 1, Forest(leaf_size=8), limits)
+    assert_rows(found, all_pairs(rows, 1))
+    assert blocks and 30 < found.where("NOT kept").count() < 300
+
+
+def test_every_similar_pair_meets_in_a_block_that_its_smaller_set_leads(spark):
+    rng = random.Random(7)
+    sets = [set(rng.sample(range(14), rng.randint(1, 13))) for _ in range(200)]
+    rows = [(0, i, list(shingles)) for i, shingles in enumerate(sets)]
+    table = literal_table(spark, rows, "family bigint, id bigint, shingles array<bigint>")
+    met, led = defaultdict(set), defaultdict(set)
+    for row in prefix_blocks(table, 0.8, store).collect():
+        met[row.id].add(row.block)
+        led[row.id].update([row.block] * row.leads)
+    by_size = sorted(range(len(sets)), key=lambda i: len(sets[i]))
+    for i, j in combinations(by_size, 2):
+        assert led[i] & met[j] or 5 * len(sets[i] & sets[j]) < 4 * len(sets[i] | sets[j])
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(3)
     a, b, c = (prose(rng, 200) for _ in range(3))
@@ -114,9 +172,10 @@ def test_pairs_on_the_threshold_are_found_among_sets_that_share_boilerplate():
     found = set()
     for nodes in forest.top_nodes(sketches).T:
         for node, size in zip(*np.unique(nodes, return_counts=True)):
-            members = np.flatnonzero(nodes == node) if size > 1 else []
-            for group in forest.candidate_groups(node, sketches[members]):
-                found.update(np.flatnonzero(np.bincount(members[group] // 2) == 2))
+            members = np.flatnonzero(nodes == node)
+            for _, leaf in forest.leaves(node, sketches[members]) if size > 1 else ():
+                for group in forest.candidate_groups(sketches, members[leaf]):
+                    found.update(np.flatnonzero(np.bincount(group // 2) == 2))
     assert len(found) >= 0.99 * n_pairs
     assert Forest(recall=0.9).n_trees < forest.n_trees < Forest().n_trees
 
