@@ -13,7 +13,6 @@ from termtally.operators.reuse import (
     compacted,
     count_rows,
     is_literal,
-    literal_table,
     materialize,
     observed,
     pin,
@@ -131,12 +130,21 @@ class Salts:
     def __init__(self, sizes: DataFrame, key_hash: Column):
         """``sizes`` are the ``key_sizes`` of the table under the same hash."""
         spark, self._key = sizes.sparkSession, key_hash
-        share = sizes.agg(F.sum("count") / _n_salts(spark)).scalar()
-        n_salts = F.ceil(F.col("count") / F.greatest(share, F.lit(MIN_ROWS_PER_SALT)))
-        frequent = sizes.select("_key", n_salts.alias("_n_salts")).where("_n_salts > 1")
-        found = frequent.collect()
-        self.any_frequent = bool(found)
-        self._frequent = F.broadcast(literal_table(spark, found, frequent.schema))
+        size = F.col("count")
+        large, total = observed(
+            sizes, lambda keys: pin(keys.where(size > MIN_ROWS_PER_SALT)), n_rows=F.sum(size)
+        )
+        share = max((total["n_rows"] or 0) / _n_salts(spark), MIN_ROWS_PER_SALT)
+        frequent = large.where(size > share).select("_key", F.ceil(size / share).alias("_n_salts"))
+        self.any_frequent = count_rows(frequent) > 0
+        self._frequent = F.broadcast(frequent)
+
+    @classmethod
+    def of(cls, rows: DataFrame, on: Sequence[str]) -> "Salts":
+        """Count the keys of some rows."""
+        # Equal numbers of different types have different hashes.
+        key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in on])
+        return cls(key_sizes(rows, key_hash), key_hash)
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(self._frequent, self._key == F.col("_key"), how).drop("_key")
@@ -172,9 +180,7 @@ def join_spread(
     value that varies within it, and only its rows of the table are copied; those of any other
     key move once. This needs no adaptive execution, which stateful streams do not have.
     """
-    # Equal numbers of different types have different hashes.
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in on])
-    return Salts(key_sizes(rows, key_hash), key_hash).join(rows, table, on, by, how)
+    return Salts.of(rows, on).join(rows, table, on, by, how)
 
 
 def join_by_document(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
