@@ -103,13 +103,18 @@ class Lookup:
         hot_rows = table.where(F.col("level").isin(hot_levels)).drop("level", "term_hash")
         return cls(table.drop("level"), n_bytes, materialize(hot_rows))
 
-    def join(self, rows: DataFrame, on: Sequence[str] = ("term",)) -> DataFrame:
-        """Left-join the table to rows that are cheap to read more than once. Null matches null."""
+    def join(
+        self, rows: DataFrame, on: Sequence[str] = ("term",), store_misses: bool = False
+    ) -> DataFrame:
+        """Left-join the table to the rows. Null matches null.
+
+        Past the budget, the rows are read several times, or twice with ``store_misses``.
+        """
         if self.hot_rows is None:
             return join_null_safe(rows, F.broadcast(self.rows), on, "left")
         hits = join_null_safe(rows, F.broadcast(self.hot_rows), on, "inner")
         misses = join_null_safe(rows, F.broadcast(self.hot_rows), on, "left_anti")
-        return hits.unionByName(self._fetch(misses, on))
+        return hits.unionByName(self._fetch(materialize(misses) if store_misses else misses, on))
 
     def total(
         self, tokens: DataFrame, on: Sequence[str], by: Sequence[str], sums: Sums, *others: Column

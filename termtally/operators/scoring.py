@@ -7,6 +7,7 @@ tokens are summed in the task that read it, unless they are too rare for the bro
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -138,14 +139,15 @@ class Scorer:
 
     def weigh(self, rows: DataFrame, **classes: str) -> DataFrame:
         """For each ``name=column``, add the weight of the row's ``term`` in the class it names."""
-        lookup, on = self.packed.lookup, [*self._by, *self._tiling.keys, "term"]
+        on = [*self._by, *self._tiling.keys, "term"]
+        look_up = partial(self.packed.lookup.join, on=on, store_misses=True)
         weight = F.zeroifnull(F.expr(PACKED_LANE.format(lane="lane")))
-        found = rows if self._tiling.keys else lookup.join(rows, on)
+        found = rows if self._tiling.keys else look_up(rows)
         for name, column in classes.items():
             wanted = found.withColumn("label", F.col(column))
             placed = attach(wanted, self.candidates, [*self._by, "label"])
             placed = placed.withColumns(self._tiling.place())
             if self._tiling.keys:
-                placed = lookup.join(placed, on)
+                placed = look_up(placed)
             found = placed.select(*found.columns, weight.alias(name))
         return found.select(*rows.columns, *classes)
