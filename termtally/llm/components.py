@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtally.llm.frames import Store, select_as
-from termtally.operators.joins import join_spread
+from termtally.operators.joins import Salts, join_spread
 
 
 def connected_components(links: DataFrame, keep: Store) -> DataFrame:
@@ -20,7 +20,8 @@ def connected_components(links: DataFrame, keep: Store) -> DataFrame:
     while True:
         parents = keep(edges.groupBy("a").agg(F.min("b").alias("parent_a")))
         joined = join_spread(edges, parents, ["a"], by=F.col("b"))
-        joined = join_spread(joined, parents.toDF("b", "parent_b"), ["b"], by=F.col("a"))
+        parents_of_b = parents.toDF("b", "parent_b")
+        joined = Salts.of(edges, ["b"]).join(joined, parents_of_b, ["b"], F.col("a"), "left")
         to_parent, above_b = F.col("b") == F.col("parent_a"), F.coalesce("parent_b", "b")
         ends = F.when(to_parent, F.col("a")).otherwise(F.col("parent_a")), above_b
         settled = to_parent & F.col("parent_b").isNull()
