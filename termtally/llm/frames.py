@@ -14,12 +14,12 @@ from pyspark.sql.types import StructType
 
 from termtally.llm.arrays import portions, runs
 from termtally.operators.joins import fits_broadcast, join_null_safe, join_spread
+from termtally.operators.reuse import materialize
 from termtally.sources.storage import scratch_folder, scratch_path
 
 LAST_ID = 2**63 - 1
 PORTION_BYTES = 1 << 19
 BATCH_BYTES = 8 << 20
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -109,13 +109,7 @@ def per_text(
 
 
 def computed_once(function: Callable, ddl: str) -> Callable[..., Column]:
-    """An Arrow UDF that the optimizer may not copy into each filter that reads its result.
-
-    Spark's default batches hold up to 64 MB of text, several times over in each task. A session
-    that has not chosen a size gets a smaller one.
-    """
-    settings = SparkSession.active().conf
-    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, str(BATCH_BYTES)))
+    """An Arrow UDF that the optimizer may not copy into each filter that reads its result."""
     return F.arrow_udf(function, ddl).asNondeterministic()
 
 
@@ -149,6 +143,8 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _write_and_reopen(rows, f"{folder}/{next(numbers)}")
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Free the disk of all jobs but the last. Spark does so only after a garbage collection."""
-    getattr(spark._jvm, "java.lang.System").gc()
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows, and free the disk of the shuffles behind them, which nothing needs again."""
+    stored = materialize(rows)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return stored

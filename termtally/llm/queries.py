@@ -16,12 +16,19 @@ from termtally.llm.substring_dedup import remove_repeated_strings
 from termtally.llm.tables import read_table
 from termtally.llm.token_alignment import alignment, count_links, score_links, summary_of
 from termtally.llm.token_files import read_token_files, write_token_files
+from termtally.session import use_small_batches
 from termtally.sources.storage import scratch_path
 
 
+def _texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of texts. A query is a whole job, and so sets up its session for them."""
+    use_small_batches(spark)
+    return read_table(spark, data_dir, name)
+
+
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 0.8 between sets of word pairs."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
+    return near_duplicates(_texts(spark, data_dir), shingle_words=2)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +44,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(spans, ",")
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(_texts(spark, data_dir)).select(
         "doc_id",
         *map(count, FORMS),
         F.sha2(listed(of_kinds(*FORMS)), 256).alias("base_sha256"),
@@ -48,7 +55,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds items of the benchmark, which ones, and how much of them."""
-    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, items = _texts(spark, data_dir), read_table(spark, data_dir, "benchmark")
     measures = ("score", "question_overlap", "answer_overlap")
     return find_leaks(docs, items).select(
         "doc_id",
@@ -61,18 +68,18 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three or more lines that occurred earlier."""
-    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    cleaned = remove_repeated_lines(_texts(spark, data_dir))
     return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source's share follows the square root of its size."""
-    return mix_sources(read_table(spark, data_dir, "documents"))
+    return mix_sources(_texts(spark, data_dir))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 50-byte strings of earlier ones, and a digest of the rest."""
-    return remove_repeated_strings(read_table(spark, data_dir, "documents")).select(
+    return remove_repeated_strings(_texts(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -84,18 +91,18 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, read back from compressed token files."""
     path = scratch_path(spark, "tokens")
-    write_token_files(read_table(spark, data_dir, "documents"), path)
+    write_token_files(_texts(spark, data_dir), path)
     return read_token_files(spark, path, with_ids=False)
 
 
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, as plain text."""
-    return extract_main_text(read_table(spark, data_dir, "pages"))
+    return extract_main_text(_texts(spark, data_dir, "pages"))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and its verdict under the thresholds of its language and source."""
-    return judge_quality(read_table(spark, data_dir, "documents")).select(
+    return judge_quality(_texts(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -110,7 +117,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality under a network that has seen no label of the held-out fifth."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _texts(spark, data_dir)
     network = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
     scored = score_quality(docs, network)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
@@ -118,7 +125,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's tokens under two vocabularies line up, and how typical its links are."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _texts(spark, data_dir).select("doc_id", "text")
     linked = store(with_fields(docs, summary_of(alignment(spark))).drop("text"))
     return score_links(linked, count_links(linked)).select(
         "doc_id",

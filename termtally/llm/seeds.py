@@ -18,7 +18,6 @@ from termtally.llm.arrays import (
     GOLDEN,
     bounds_of,
     eight_byte_view,
-    groups_of,
     owners_of,
     portions,
     ranges,
@@ -27,12 +26,12 @@ from termtally.llm.arrays import (
     sizes_of,
 )
 from termtally.llm.frames import arrow_schema
+from termtally.llm.seed_exchange import HOLDER, MESSAGES, Exchange, unpack
 
 BLOCK_BYTES = 8 << 20
 BLOCK_SEEDS = 500_000
 BYTES_AT_ONCE = 48 << 10
 HOLDERS_PER_SALT = 128
-HOLDER = np.dtype([("key", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("n", "<i8")])
 SEGMENTS = (
     "shard bigint, is_source boolean, has_rivals boolean, "
     "doc bigint, version bigint, start int, bytes binary"
@@ -57,58 +56,19 @@ def route_segments(pieces: DataFrame, window: int, seed_bytes: int, attempt: int
     n_blocks = max(math.ceil(max(n_bytes / BLOCK_BYTES, n_seeds / BLOCK_SEEDS)), 2 * n_cores)
     # Short seeds only suggest a home, so a collision costs little and their keys can be short.
     key_bits = 64 if seed_bytes == window else min(n_bytes.bit_length() + 8, 64)
+    exchange = Exchange.among(n_blocks)
     router = _Router(window, seed_bytes, attempt, key_bits, n_blocks, arrow_schema(SEGMENTS))
 
+    def report(own: pa.Table) -> pa.Table:
+        return exchange.report(router.holders(own), own["block"][0])
+
     block = F.pmod(F.xxhash64("doc", "version", "start"), F.lit(n_blocks))
     blocks = pieces.withColumn("block", block).repartition("block")
-    reports = blocks.groupBy("block").applyInArrow(
-        lambda own: router.report(own), "bucket bigint, sender bigint, holders binary"
-    )
-    homes = reports.groupBy("bucket").applyInArrow(_find_homes, "sender bigint, holders binary")
+    homes = exchange.homes(blocks.groupBy("block").applyInArrow(report, MESSAGES))
     answered = blocks.groupBy("block").cogroup(homes.groupBy("sender"))
     return answered.applyInArrow(lambda own, replies: router.cut(own, replies), SEGMENTS)
 
 
-def _pack(holders: np.ndarray) -> bytes:
-    """Records in the order of their keys: a count, and the compressed planes of their bytes."""
-    steps = holders.copy()
-    steps["key"][1:] -= holders["key"][:-1]
-    planes = steps.view(np.uint8).reshape(-1, HOLDER.itemsize).T.tobytes()
-    return len(planes).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The records of all rows, and the row of each."""
-    parts = []
-    for blob in table["holders"].to_pylist():
-        planes = pa.decompress(blob[4:], int.from_bytes(blob[:4], "little"), "zstd")
-        records = np.frombuffer(planes, np.uint8).reshape(HOLDER.itemsize, -1).T.flatten()
-        parts.append(records.view(HOLDER))
-        parts[-1]["key"] = np.cumsum(parts[-1]["key"])
-    return np.frombuffer(b"".join(parts), HOLDER), owners_of(sizes_of(parts))
-
-
-def _find_homes(reports: pa.Table) -> pa.Table:
-    """Tell each block the home, and the number of holders, of its seeds that are shared."""
-    holders, rows = _unpack(reports)
-    order = np.argsort(holders["key"])
-    starts, sizes = runs(holders["key"][order])
-    totals = np.add.reduceat(holders["n"][order], starts)
-    shared = totals > 1
-    order, sizes, totals = order[np.repeat(shared, sizes)], sizes[shared], totals[shared]
-    order = order[np.lexsort([holders[field][order] for field in ("start", "doc", "key")])]
-    homes = holders[order[bounds_of(sizes)[:-1]]]
-    homes["n"] = totals
-    replies, senders = np.repeat(homes, sizes), reports["sender"].to_numpy()[rows[order]]
-    groups = list(groups_of(senders))
-    return pa.table(
-        {
-            "sender": pa.array([senders[group[0]] for group in groups], pa.int64()),
-            "holders": pa.array([_pack(replies[group]) for group in groups], pa.binary()),
-        }
-    )
-
-
 @dataclass(frozen=True)
 class _Router:
     window: int
@@ -150,8 +110,8 @@ class _Router:
         unused_bits = np.uint64(64 - self.key_bits)
         return [scramble(seeds) >> unused_bits << unused_bits, *places]
 
-    def report(self, pieces: pa.Table) -> pa.Table:
-        """Each seed of a block with its first holder and their number, packed by bucket."""
+    def holders(self, pieces: pa.Table) -> np.ndarray:
+        """Each seed of a block, in order, with its first holder and their number."""
         pieces = pieces.sort_by([("doc", "ascending"), ("start", "ascending")])
         keys, piece, _, _ = self._stretches(pieces["bytes"].to_pylist())
         order = np.argsort(keys, kind="stable")
@@ -161,21 +121,13 @@ class _Router:
         holders["key"], holders["n"] = keys[order[starts]], n_holders
         for field in ("doc", "start"):
             holders[field] = pieces[field].to_numpy()[piece[order[starts]]]
-        buckets = ((holders["key"] >> 32) * self.n_blocks >> 32).astype(np.int64)
-        firsts, _ = runs(buckets)
-        return pa.table(
-            {
-                "bucket": buckets[firsts],
-                "sender": pa.repeat(pieces["block"][0], len(firsts)),
-                "holders": [_pack(part) for part in np.split(holders, firsts[1:])],
-            }
-        )
+        return holders
 
     def cut(self, pieces: pa.Table, replies: pa.Table) -> pa.Table:
         """The longest runs of a block's windows that go to the same shards."""
         if not replies.num_rows:
             return self.schema.empty_table()
-        homes, _ = _unpack(replies)
+        homes, _ = unpack(replies)
         homes = homes[np.argsort(homes["key"])]
         texts = pieces["bytes"].to_pylist()
         keys, *places = self._stretches(texts)

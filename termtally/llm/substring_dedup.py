@@ -24,13 +24,12 @@ from termtally.llm.arrays import bounds_of, owners_of, portions, ranges, runs, s
 from termtally.llm.frames import (
     arrow_schema,
     identity,
-    release_shuffles,
+    materialize_and_release,
     select_as,
     store,
     text_or_empty,
     unwrap,
     whole_groups,
-    working_tables,
     wrap,
 )
 from termtally.llm.run_length_index import RunLengthIndex
@@ -76,19 +75,16 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, seed_bytes: int = 32) -
     if min(min_bytes, seed_bytes) < 1:
         raise ValueError("matches and seeds have at least one byte")
     pieces, seed_bytes, matches = _pieces(docs, min_bytes), min(seed_bytes, min_bytes), []
-    with working_tables(docs.sparkSession) as keep:
-        for attempt in count():
-            segments = route_segments(pieces, min_bytes, seed_bytes, attempt)
-            if attempt:
-                release_shuffles(docs.sparkSession)
-            outcomes = keep(_match(segments, min_bytes))
-            matches.append(outcomes.where("bytes IS NULL"))
-            pieces, seed_bytes = outcomes.where("bytes IS NOT NULL").drop("end"), min_bytes
-            if pieces.isEmpty():
-                break
-        spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-        found = reduce(lambda a, b: a.union(b), matches).groupBy("doc", "version").agg(spans)
-        return store(found.select("doc", "version", merge_spans(F.col("spans")).alias("removed")))
+    for attempt in count():
+        segments = route_segments(pieces, min_bytes, seed_bytes, attempt)
+        outcomes = materialize_and_release(_match(segments, min_bytes))
+        matches.append(outcomes.where("bytes IS NULL"))
+        pieces, seed_bytes = outcomes.where("bytes IS NOT NULL").drop("end"), min_bytes
+        if pieces.isEmpty():
+            break
+    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
+    found = reduce(lambda a, b: a.union(b), matches).groupBy("doc", "version").agg(spans)
+    return store(found.select("doc", "version", merge_spans(F.col("spans")).alias("removed")))
 
 
 def _pieces(docs: DataFrame, window: int, n_windows: int = 16 << 10) -> DataFrame:

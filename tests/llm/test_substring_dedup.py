@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termtally.llm import seeds
+from termtally.llm import seed_exchange, seeds
 from termtally.llm.frames import LAST_ID
 from termtally.llm.run_length_index import RunLengthIndex, suffix_array
 from termtally.llm.substring_dedup import remove_repeated_strings
@@ -78,6 +78,25 @@ def test_windows_whose_seed_first_occurs_elsewhere(spark, n, seed_bytes):
     check(spark, [(i, "".join(rng.choices("ab", k=60))) for i in range(60)], n, seed_bytes)
 
 
+@pytest.mark.parametrize("fan_out", [2, 5])
+def test_homes_found_through_relays_are_the_same(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(seed_exchange, "MAX_FAN_OUT", fan_out)
+    rng = random.Random(6)
+    passages = [prose(rng, 15) for _ in range(40)]
+    check(spark, [(i, " ".join(rng.sample(passages, 2))) for i in range(50)], 30, 30)
+
+
+@pytest.mark.parametrize("n_blocks, n_levels", [(1, 1), (169, 1), (16_900, 2), (169_000, 3)])
+def test_a_block_sends_few_messages_however_many_blocks_there_are(n_blocks, n_levels):
+    holders = np.zeros(100_000, seed_exchange.HOLDER)
+    holders["key"] = np.sort(np.frombuffer(random.Random(7).randbytes(800_000), np.uint64))
+    exchange = seed_exchange.Exchange.among(n_blocks)
+    messages = exchange.report(holders, 0)
+    assert exchange.n_levels == n_levels and exchange.fan_out**n_levels >= n_blocks
+    assert messages.num_rows <= seed_exchange.MAX_FAN_OUT
+    assert np.array_equal(seed_exchange.unpack(messages)[0], holders)
+
+
 def test_colliding_hashes_only_add_passes(spark, monkeypatch):
     router, rng = seeds._Router, random.Random(4)
 
