@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from termtally.operators.counting import labelled
 from termtally.operators.joins import join_classes, join_narrow, measured
+from termtally.operators.reuse import count_rows, pin
 
 DEFAULT_RATIO = 0.8
 DEFAULT_SEED = 42
@@ -64,12 +65,16 @@ def assign_folds(docs: DataFrame, n_folds: int, seed: int = DEFAULT_SEED) -> Dat
 
 
 def _cuts(drawn: DataFrame, classes: list[str], ranks: Column) -> DataFrame:
-    """The ``_draw`` at each of some ranks in each class, with that ``rank`` and the ``class_size``.
+    """The ``_draw`` from which each of some ranks begins, with that ``rank`` and ``class_size``.
 
-    ``ranks`` is an array that may depend on ``class_size``. Only their buckets are sorted.
+    ``ranks`` is an array that may depend on ``class_size``. Only their buckets are sorted, and if
+    each is the first of its bucket, the buckets' own names are the cuts.
     """
     first, last = F.col("_before"), F.col("_before") + F.col("_size") - 1
     cut_buckets = _buckets(drawn, classes).where(F.exists(ranks, lambda n: n.between(first, last)))
+    cut_buckets = pin(cut_buckets)
+    if not count_rows(cut_buckets.where(F.exists(ranks, lambda n: n.between(first + 1, last)))):
+        return cut_buckets.selectExpr(*classes, "_bucket AS _draw", "_before AS rank", "class_size")
     near_cuts = _ranked(join_classes(drawn, cut_buckets, [*classes, "_bucket"]), classes)
     at_cuts = near_cuts.where(F.array_contains(ranks, F.col("rank")))
     return at_cuts.select(*classes, "_draw", "rank", "class_size")

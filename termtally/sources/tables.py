@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termtally.session import together
 
+# By default Spark cuts no file into splits below this size.
+BYTES_PER_SPLIT = 4 << 20
 LABELLED_DOCS = "doc_id bigint, label string, content string"
 MODEL_LINES = "file_name string, line_no bigint, line string"
 
@@ -47,8 +49,10 @@ def spread(rows: DataFrame, *unique_key: str, scan: DataFrame | None = None) ->
     rows were read from, if they are not that table itself.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores, *unique_key) if n_splits < cores else rows
+    scan = rows if scan is None else scan
+    n_bytes = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    is_small = n_bytes < cores * BYTES_PER_SPLIT and len(scan.inputFiles()) < cores
+    return rows.repartition(cores, *unique_key) if is_small else rows
 
 
 def write_table(table: DataFrame, path: str, folders: tuple[str, ...] = ()) -> DataFrame:
