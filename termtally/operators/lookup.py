@@ -122,7 +122,7 @@ class Lookup:
         """Look tokens up, and add up expressions of ``term`` and the table's columns per ``by``.
 
         A token that the table lacks is left out, unless it is the marker. ``others`` are
-        aggregates of the tokens' own columns that repeated rows do not change, such as a maximum.
+        minima or maxima of the tokens' further columns, which must be the same as their marker's.
 
         The tokens are read once. Those that the broadcast serves are summed on the way, and the
         others are reduced to one row per document and term, with its repeats. Those rows are only
@@ -135,8 +135,10 @@ class Lookup:
 
         own = [column for column in tokens.columns if column != "term"]
         missed = F.when(F.col("heat").isNull(), F.struct("term")).alias("missed")
+        further = {name: F.when(is_found, F.col(name)) for name in own if name not in by}
         first_pass = (
             join_null_safe(tokens, F.broadcast(self.hot_rows), on, "left")
+            .withColumns(further)
             .groupBy(*dict.fromkeys([*own, *by]), missed)
             .agg(F.struct(*_summed(sums, "{value}")).alias("hot"), F.count("*").alias("repeats"))
             .withColumn("hot", F.when(F.col("missed").isNull(), F.col("hot")))
