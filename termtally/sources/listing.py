@@ -134,13 +134,13 @@ def _list_in_rounds(store: OrderedStore, folders: DataFrame) -> DataFrame:
 def _round_task(store: OrderedStore, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def advance(file_path: str, after: str, until: str | None) -> Iterator[tuple]:
         def is_inside(entry: Entry) -> bool:
-            return until is None or entry.key <= until
+            return until is None or store.key(entry) <= until
 
         page = list(islice(takewhile(is_inside, store.entries(file_path, after)), ENTRIES_PER_PAGE))
         yield from ((*_placed(file_path, entry), None, None) for entry in page)
         if len(page) == ENTRIES_PER_PAGE:
-            cuts = cut_range([entry.key for entry in page], until)
-            for bounds in zip([page[-1].key, *cuts], [*cuts, until]):
+            cuts = cut_range(list(map(store.key, page)), until)
+            for bounds in zip([store.key(page[-1]), *cuts], [*cuts, until]):
                 yield file_path, True, None, None, *bounds
 
     ranges = (row for batch in batches for row in batch.to_pylist())

@@ -4,6 +4,7 @@ Files are opened through Arrow's file systems (local, HDFS, S3, GCS and Azure).
 folder only whole, so each kind of store has its own way to go through one a page at a time.
 """
 
+import json
 import os
 import re
 import sys
@@ -11,10 +12,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from http import HTTPStatus
 from importlib import import_module
 from importlib.util import find_spec
 from typing import NamedTuple
-from urllib.parse import quote, unquote, urlsplit
+from urllib.error import HTTPError
+from urllib.parse import quote, unquote, urlencode, urlsplit
+from urllib.request import urlopen
 
 import pyarrow.fs as arrow_fs
 from pyspark import cloudpickle
@@ -23,6 +27,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 S3_SCHEME = re.compile(r"\As3[an]?:")
+REQUEST_SECONDS = 120
 
 
 class Entry(NamedTuple):
@@ -33,11 +38,6 @@ class Entry(NamedTuple):
     n_bytes: int | None = None
     modified: int | None = None
 
-    @property
-    def key(self) -> str:
-        """What an ordered store sorts it by."""
-        return f"{self.name}/" if self.is_folder else self.name
-
 
 @dataclass(frozen=True)
 class Store:
@@ -70,6 +70,10 @@ class MountedStore(Store):
 class OrderedStore(Store, ABC):
     """A store that can start a listing at any key, so that many tasks can share one folder."""
 
+    def key(self, entry: Entry) -> str:
+        """What the entries of a folder are sorted by."""
+        return entry.name
+
     @abstractmethod
     def entries(self, folder: str, after: str = "") -> Iterator[Entry]:
         """The entries whose key follows ``after``, in byte order, fetched a page at a time."""
@@ -92,6 +96,10 @@ class S3Store(OrderedStore):
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_client"}
 
+    def key(self, entry: Entry) -> str:
+        """A folder is only the common start of some keys, up to and with a slash."""
+        return f"{entry.name}/" if entry.is_folder else entry.name
+
     def entries(self, folder: str, after: str = "") -> Iterator[Entry]:
         """The entries whose key follows ``after``, in byte order, fetched a page at a time."""
         address = urlsplit(self.below(folder).uri)
@@ -108,13 +116,56 @@ class S3Store(OrderedStore):
                 modified = round(item["LastModified"].timestamp() * 1000) * 10**6
                 found.append(Entry(item["Key"][len(prefix) :], False, item["Size"], modified))
             # A listing that starts at a folder's key names that folder again.
-            wanted = (entry for entry in found if entry.name and entry.key > after)
-            yield from sorted(wanted, key=lambda entry: entry.key)
+            wanted = (entry for entry in found if entry.name and self.key(entry) > after)
+            yield from sorted(wanted, key=self.key)
             position = page["IsTruncated"] and {"ContinuationToken": page["NextContinuationToken"]}
 
 
-def store_at(uri: str) -> Store:
-    """The kind of store that a URI names. Tasks list S3 themselves if boto3 is installed."""
+def _get_json(url: str) -> dict:
+    with urlopen(url, timeout=REQUEST_SECONDS) as response:
+        return json.load(response)
+
+
+@dataclass(frozen=True)
+class WebHdfsStore(OrderedStore):
+    """A tree in HDFS, listed through the name node's web interface at ``address``.
+
+    The address may carry parameters, as in ``http://namenode:9870?user.name=etl``. A cluster that
+    needs more to authenticate can be reached with a ``get_json`` of one's own.
+    """
+
+    address: str
+    get_json: Callable[[str], dict] = _get_json
+
+    def entries(self, folder: str, after: str = "") -> Iterator[Entry]:
+        """The entries whose name follows ``after``, in byte order, fetched a page at a time."""
+        server, path = urlsplit(self.address), urlsplit(self.below(folder).uri).path
+        while True:
+            request = urlencode({"op": "LISTSTATUS_BATCH", "startAfter": after}, quote_via=quote)
+            query = "&".join(filter(None, [request, server.query]))
+            url = server._replace(path=f"{server.path.rstrip('/')}/webhdfs/v1{path}", query=query)
+            try:
+                page = self.get_json(url.geturl())["DirectoryListing"]
+            except HTTPError as error:
+                if error.code == HTTPStatus.NOT_FOUND:
+                    return
+                raise
+            for item in page["partialListing"]["FileStatuses"]["FileStatus"]:
+                # A file is listed as itself, without a name.
+                if after := item["pathSuffix"]:
+                    modified = item["modificationTime"] * 10**6
+                    yield Entry(after, item["type"] == "DIRECTORY", item["length"], modified)
+            if not page["remainingEntries"]:
+                return
+
+
+def store_at(uri: str, web_hdfs_address: str | None = None) -> Store:
+    """The kind of store that a URI names.
+
+    Tasks list S3 themselves if boto3 is installed, and HDFS if its web address is known.
+    """
     if uri.startswith("file:"):
         return MountedStore(uri)
+    if uri.startswith("hdfs:") and web_hdfs_address:
+        return WebHdfsStore(uri, web_hdfs_address)
     return S3Store(uri) if S3_SCHEME.match(uri) and find_spec("boto3") else Store(uri)

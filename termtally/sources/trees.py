@@ -30,10 +30,11 @@ from termtally.sources.stores import Store, store_at
 # Tasks get these functions with their closure, so executors need not install this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+WEB_HDFS_SETTING = "spark.termtally.webHdfsAddress"
 BYTES_PER_BATCH = 16 << 20
 BYTES_PER_PIECE = 8 << 20
 BYTES_PER_TASK = 128 << 20
-MAX_VALUE_BYTES = 1 << 30
+MAX_VALUE_BYTES = (2 << 30) - 2 * BYTES_PER_BATCH
 OPEN_COST_BYTES = 4 << 10
 PROBE_BYTES = 4 << 10
 LINE_BREAK = re.compile(rb"\r\n|\r|\n")
@@ -194,7 +195,7 @@ def open_tree(spark: SparkSession, root: str, inventory: DataFrame | None = None
     """
     if not storage.exists(spark, root):
         raise InputError(f"{root} does not exist")
-    store = store_at(storage.absolute_uri(spark, root))
+    store = store_at(storage.absolute_uri(spark, root), spark.conf.get(WEB_HDFS_SETTING, None))
     if inventory is None:
         return Tree(spark, store)
     if "file_path" not in inventory.columns:

@@ -1,9 +1,12 @@
-"""An object store that lives in the process that uses it. It answers listings as S3 does."""
+"""Stores that live in the process that uses them, and answer listings as S3 and HDFS do."""
 
+import os
 import sys
 from bisect import bisect_right
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from urllib.error import HTTPError
+from urllib.parse import parse_qsl, unquote, urlsplit
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
@@ -72,3 +75,26 @@ def fake_tree(spark, files: dict[str, bytes], page_size: int = 10) -> Tree:
     objects |= {f"{ROOT}-other/t/a/1": b"x", f"{ROOT}0": b"x", f"{ROOT}/": b""}
     bucket = FakeBucket(objects, page_size, spark.sparkContext.accumulator([], Lists([])))
     return Tree(spark, FakeStore("s3://bucket/my%20corpus", lambda: bucket, bucket))
+
+
+def fake_name_node(url: str, page_size: int = 3) -> dict:
+    """Answer a request for a batch of a folder's entries, from the local file system."""
+    address = urlsplit(url)
+    request = dict(parse_qsl(address.query, keep_blank_values=True))
+    assert (request["op"], request["user.name"]) == ("LISTSTATUS_BATCH", "tester")
+    folder = unquote(address.path).removeprefix("/webhdfs/v1")
+    if not os.path.exists(folder):
+        raise HTTPError(url, 404, "Not Found", None, None)
+    names = sorted(name for name in os.listdir(folder) if name > request["startAfter"])
+    statuses = [
+        {
+            "pathSuffix": name,
+            "type": "DIRECTORY" if os.path.isdir(f"{folder}/{name}") else "FILE",
+            "length": os.path.getsize(f"{folder}/{name}"),
+            "modificationTime": 0,
+        }
+        for name in names[:page_size]
+    ]
+    batch = {"FileStatuses": {"FileStatus": statuses}}
+    n_left = len(names) - len(statuses)
+    return {"DirectoryListing": {"partialListing": batch, "remainingEntries": n_left}}

@@ -13,9 +13,9 @@ from termtally import open_corpus, open_tree, read_documents
 from termtally.jobs.corpus import list_manifest, pack_corpus
 from termtally.operators.reuse import literal_table
 from termtally.sources import listing, trees
-from termtally.sources.stores import Store
+from termtally.sources.stores import MountedStore, Store, WebHdfsStore, store_at
 from tests.comparing import assert_rows
-from tests.fake_store import fake_tree
+from tests.fake_store import fake_name_node, fake_tree
 from tests.samples import write_files
 
 FILES = {
@@ -74,6 +74,20 @@ def test_a_remote_tree_at_any_depth_and_by_taxonomy(spark, monkeypatch):
     assert_rows(read_documents(spark, tree, taxonomy="u"), [("01/\U0001f600", "01", "x")])
 
 
+def test_tasks_page_through_hdfs_by_its_web_interface(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "ENTRIES_PER_PAGE", 5)
+    uri = Path(write_files(tmp_path / "my tree", FILES)).as_uri()
+    tree = trees.Tree(spark, WebHdfsStore(uri, "http://unused?user.name=tester", fake_name_node))
+    classes = ["t/missing", *{path.rpartition("/")[0] for path in DOCUMENTS}]
+    assert_rows(contents(open_corpus(spark, tree, classes)), DOCUMENTS.items())
+
+
+def test_the_store_follows_from_the_uri():
+    assert store_at("file:/a", "http://web") == MountedStore("file:/a")
+    assert store_at("hdfs://n/a", "http://web") == WebHdfsStore("hdfs://n/a", "http://web")
+    assert store_at("hdfs://n/a") == Store("hdfs://n/a")
+
+
 def test_other_stores_are_paged_through_hadoop_into_a_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(listing, "ENTRIES_PER_PAGE", 16)
     store = Store(Path(write_files(tmp_path / "my tree", FILES)).as_uri())
