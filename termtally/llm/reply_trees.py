@@ -113,7 +113,7 @@ def _nodes(rows: DataFrame) -> DataFrame:
 def _follow(rows: Measured, table: DataFrame, on: list[str], by: str) -> DataFrame:
     """An inner join. Most rounds serve a few deep trees, and then leave all others unshuffled."""
     if rows.fits_broadcast:
-        return join_null_safe(F.broadcast(rows.rows), table, on, "inner")
+        return join_null_safe(table, F.broadcast(rows.rows), on, "inner")
     return join_spread(rows.rows, table, on, F.col(by), "inner")
 
 
