@@ -100,7 +100,7 @@ def test_training_resumes_wherever_it_stopped(spark, tmp_path, monkeypatch):
             load_model(spark, str(tmp_path))
 
     # With no documents to read, the last step can only have come from the saved term counts.
-    monkeypatch.setattr(training, "read_documents", lambda *_: table(spark, "train_docs", []))
+    monkeypatch.setattr(training, "read_documents", lambda *_, **__: table(spark, "train_docs", []))
     for _ in range(2):
         assert_rows(run(DOCS).class_stats, [("a", 2, 2, 1), ("b", 1, 0, 0)])
     assert [len(list((tmp_path / step).iterdir())) for step in steps] == [2, 2, 2]
