@@ -7,7 +7,9 @@ document is scored against the counts of all the others, as in collapsed variati
 collection as a whole.
 
 The documents are stored once, in buckets by id. A pass brings their memberships to them, and
-shuffles only those and the partial sums per term.
+shuffles only those and the partial sums per term. A term of a single document has no count in all
+the others, so it needs no row in the lookup, which about halves it. A token that is too rare for
+the broadcast asks for its counts with its term and its document's id alone.
 """
 
 import logging
@@ -46,24 +48,28 @@ def _founders(docs: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     return literal_table(docs.sparkSession, rows, schema)
 
 
-def _cluster_counts(terms: DataFrame, n_clusters: int) -> tuple[Lookup, dict]:
-    """Per term, its documents as ``heat`` and their ``counts`` by cluster; and the totals.
+def _cluster_counts(terms: DataFrame, n_clusters: int) -> DataFrame:
+    """Per term, its documents as ``heat`` and their ``counts`` by cluster."""
+    counts = vector_sum("weights", n_clusters).alias("counts")
+    return terms.groupBy("term").agg(counts, F.count("*").alias("heat"))
+
+
+def _shared_counts(counts: DataFrame, n_clusters: int) -> tuple[Lookup, dict]:
+    """The counts of the terms that several documents hold, and the totals over all terms.
 
     The marker counts all documents. ``n_docs`` are its counts, and ``sizes`` those of all others.
     """
-    counts = vector_sum("weights", n_clusters).alias("counts")
-    table = terms.groupBy("term").agg(counts, F.count("*").alias("heat"))
     total = "nvl(sum(if(term {}, counts[{{lane}}], NULL)), 0)"
     return observed(
-        table,
-        Lookup.of,
+        counts,
+        lambda table: Lookup.of(table.where("heat > 1")),
         n_docs=per_lane(total.format("IS NULL"), n_clusters),
         sizes=per_lane(total.format("IS NOT NULL"), n_clusters),
         all_terms=F.expr("nvl(sum(if(term IS NULL, NULL, heat)), 1)"),
     )
 
 
-def _scores(terms: DataFrame, counts: Lookup, totals: dict) -> DataFrame:
+def _scores(counted: DataFrame, totals: dict) -> DataFrame:
     """Each document's ``weights``, ``length``, and ``scores`` under the counts of all the others.
 
     A score is the log of a cluster's prior times its likelihood, over that of the collection.
@@ -74,8 +80,7 @@ def _scores(terms: DataFrame, counts: Lookup, totals: dict) -> DataFrame:
     gains = per_lane(f"if(term IS NULL, 0, log1p({others} * {n_clusters} / heat))", n_clusters)
     own = F.when(F.col("term").isNull(), F.col("weights"))
     evidence = (
-        counts.join(terms)
-        .select("doc_id", "term", gains.alias("gains"), own.alias("weights"))
+        counted.select("doc_id", "term", gains.alias("gains"), own.alias("weights"))
         .groupBy("doc_id")
         .agg(
             *[vector_sum(name, n_clusters).alias(name) for name in ("gains", "weights")],
@@ -139,10 +144,13 @@ def discover_classes(
     state, fit = _founders(docs, n_clusters, seed), math.inf
     for number in range(max_passes):
         members = docs.join(state.select("doc_id", "weights").hint("merge"), "doc_id", "left")
+        members = members.withColumn("weights", weights)
         term = F.explode(with_marker(F.col("tokens"))).alias("term")
-        terms = members.withColumn("weights", weights).select("doc_id", "weights", term)
-        counts, totals = _cluster_counts(terms, n_clusters)
-        state, per_term = _reassign(_scores(terms, counts, totals), STEP if number else 1.0)
+        terms = members.select("doc_id", "weights", term)
+        counts = _cluster_counts(terms, n_clusters)
+        shared, totals = _shared_counts(counts, n_clusters)
+        counted = shared.join_wide(terms, members.drop("tokens"))
+        state, per_term = _reassign(_scores(counted, totals), STEP if number else 1.0)
         # The first pass only deals the documents out among the founders.
         previous, fit = fit, per_term if number else math.inf
         if abs(fit - previous) < tolerance:
@@ -156,6 +164,6 @@ def discover_classes(
         F.array_max("posteriors").alias("membership"),
     )
     sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_docs"))
-    clusters = sizes.join(_top_terms(counts.rows, n_clusters, n_top_terms), "cluster", "left")
+    clusters = sizes.join(_top_terms(counts, n_clusters, n_top_terms), "cluster", "left")
     described = join_classes(members, clusters, ["cluster"])
     return described.select(*members.columns, "cluster_docs", "top_terms")

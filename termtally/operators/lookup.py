@@ -22,6 +22,7 @@ from termtally.operators.joins import (
     Measured,
     Salts,
     broadcast_budget,
+    join_by_document,
     join_null_safe,
     key_sizes,
     measured,
@@ -112,10 +113,21 @@ class Lookup:
         """
         if self.hot_rows is None:
             return join_null_safe(rows, F.broadcast(self.rows), on, "left")
-        hits = join_null_safe(rows, F.broadcast(self.hot_rows), on, "inner")
-        misses = join_null_safe(rows, F.broadcast(self.hot_rows), on, "left_anti")
+        hits, misses = self._try_hot_rows(rows, on)
         return hits.unionByName(self._fetch(materialize(misses) if store_misses else misses, on))
 
+    def join_wide(self, tokens: DataFrame, per_document: DataFrame) -> DataFrame:
+        """Like ``join``, for tokens that repeat the columns of a table with a row per ``doc_id``.
+
+        A token that the broadcast misses goes to its term's bucket without those columns, and
+        gets them back where its document's tokens meet again.
+        """
+        if self.hot_rows is None:
+            return self.join(tokens)
+        hits, misses = self._try_hot_rows(tokens, ["term"])
+        found = self._fetch(misses.drop(*per_document.drop("doc_id").columns), ["term"])
+        return hits.unionByName(join_by_document(found, per_document))
+
     def total(
         self, tokens: DataFrame, on: Sequence[str], by: Sequence[str], sums: Sums, *others: Column
     ) -> DataFrame:
@@ -152,6 +164,11 @@ class Lookup:
             totals = _summed(sums, "coalesce(hot.{place}, repeats * ({value}))")
             return materialize(parts.groupBy(*by).agg(*totals, *others))
 
+    def _try_hot_rows(self, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows that the broadcast serves, joined to it, and those that it misses."""
+        hot = F.broadcast(self.hot_rows)
+        return join_null_safe(rows, hot, on, "inner"), join_null_safe(rows, hot, on, "left_anti")
+
     def _fetch(self, misses: DataFrame, on: Sequence[str]) -> DataFrame:
         """Left-join the table to rows that its hot part did not serve."""
         sizes = measured(key_sizes(misses, F.xxhash64("term")))

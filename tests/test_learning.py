@@ -10,6 +10,7 @@ import pytest
 from termtally import predict, scorer_for, train
 from termtally.operators.corpus import latest_reviews
 from termtally.operators.discovery import discover_classes
+from termtally.operators.joins import BROADCAST_SETTING
 from termtally.operators.linear_baseline import LinearBaseline
 from termtally.operators.mixture import em_with_unlabelled
 from termtally.operators.offsets import tune_class_offsets
@@ -119,6 +120,19 @@ def test_membership_is_the_posterior_given_all_other_documents(spark):
     assert odds == pytest.approx([own - other] * 8, abs=0.01)
 
 
+def test_discovery_gives_the_same_memberships_past_the_broadcast_budget(spark, configure):
+    rows = [(i, None, [*tokens, f"own{i}"]) for i, _, tokens in stories(4, LABELS, 60)]
+    docs = documents(spark, [*rows, (999, None, [])])
+
+    def memberships():
+        found = discover_classes(docs, n_clusters=3, max_passes=2).orderBy("doc_id").collect()
+        return [(row.cluster, row.top_terms) for row in found], [row.membership for row in found]
+
+    clusters, shares = memberships()
+    configure({BROADCAST_SETTING: 600})
+    assert memberships() == (clusters, pytest.approx(shares))
+
+
 def test_temperature_has_the_least_loss(spark):
     rng, labels = random.Random(1), ["a", "b", "c"]
     rows = [("a", labels, [rng.gauss(lead, 20) for lead in (25, 0, 0)]) for _ in range(300)]

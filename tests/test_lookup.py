@@ -79,6 +79,18 @@ def test_only_a_frequent_term_leaves_its_bucket(spark, configure, flood, most_co
     assert sum(task_sizes(found)) == 30_000 and max(task_sizes(found)) < 4500
 
 
+@pytest.mark.parametrize("budget", [0, 1000, 1 << 20])
+def test_a_missed_token_travels_without_its_documents_columns(spark, configure, budget):
+    configure({BROADCAST_SETTING: budget, **WITHOUT_ADAPTING})
+    weights = "array_repeat(doc_id, 3) AS weights"
+    docs = spark.range(100).selectExpr("id AS doc_id", weights)
+    tokens = tokens_with_a_flood(spark, "unheard").selectExpr("id % 100 AS doc_id", weights, "term")
+    lookup = Lookup.of(vocabulary(spark, 2000))
+    found = lookup.join_wide(tokens, docs)
+    assert rows_shuffled(found, "weights") <= 100
+    assert found.count() == 30_000 and found.exceptAll(lookup.join(tokens)).isEmpty()
+
+
 def test_a_small_batch_reads_only_the_buckets_of_its_rare_terms(spark, configure):
     configure({BROADCAST_SETTING: 1000, **WITHOUT_ADAPTING})
     batch = measured(key_sizes(terms(spark, [("t1", 0), ("t2", 0)]), F.xxhash64("term")))
