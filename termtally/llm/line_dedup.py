@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from termtally.llm.frames import identity, select_as, store, text_or_empty, unwrap, wrap
 from termtally.llm.spans import evaluated_once, map_gaps, merge_spans, span, total_length
-from termtally.operators.joins import salt_of
+from termtally.operators.joins import measured, salt_of
+from termtally.operators.sparse_join import join_sparse
 
 PLACE = ("doc", "version", "start")
 
@@ -25,8 +26,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         raise ValueError("a window has at least one line")
     later = _later_occurrences(_windows(docs, window).distinct())
     spans = F.sort_array(F.collect_set(span(F.col("start"), F.col("start") + window)))
-    found = store(later.groupBy("doc", "version").agg(spans.alias("spans")))
-    rows = wrap(docs, **identity()).join(found.hint("merge"), ["doc", "version"], "left")
+    found = measured(later.groupBy("doc", "version").agg(spans.alias("spans")), store)
+    rows = join_sparse(wrap(docs, **identity()), found, ["doc", "version"])
     parts = evaluated_once(
         lines=F.split(text_or_empty("row.text"), "\n"),
         removed=merge_spans(F.coalesce("spans", F.array())),

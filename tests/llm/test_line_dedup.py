@@ -9,6 +9,7 @@ from termtally.llm.frames import id_order
 from termtally.llm.line_dedup import _later_occurrences, _windows, remove_repeated_lines
 from tests.comparing import assert_rows
 from tests.llm.corpora import odd_texts, texts_table
+from tests.plans import rows_shuffled
 
 
 def one_by_one(rows, n):
@@ -41,6 +42,14 @@ def test_overlapping_and_touching_windows_merge(spark):
     assert removed == {3: ("-\n+", [(1, 8), (9, 12)])}
 
 
+def test_texts_that_lose_nothing_are_not_shuffled(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    docs = texts_table(spark, [(i, f"a\nb\n{i % 1900}") for i in range(2000)])
+    cleaned = remove_repeated_lines(docs)
+    assert 100 <= rows_shuffled(cleaned, "row") <= 150
+    assert cleaned.where("n_removed_lines = 3").count() == 100
+
+
 def test_a_window_in_every_document_is_ranked_by_all_tasks(spark, configure):
     configure({"spark.sql.adaptive.enabled": False})
     docs = spark.range(4000).selectExpr("id AS doc_id", r"'a\nb\nc' AS text")
