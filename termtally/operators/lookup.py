@@ -129,40 +129,51 @@ class Lookup:
         return hits.unionByName(join_by_document(found, per_document))
 
     def total(
-        self, tokens: DataFrame, on: Sequence[str], by: Sequence[str], sums: Sums, *others: Column
+        self, tokens: DataFrame, on: Sequence[str], by: Sequence[str], sums: Sums
     ) -> DataFrame:
         """Look tokens up, and add up expressions of ``term`` and the table's columns per ``by``.
 
-        A token that the table lacks is left out, unless it is the marker. ``others`` are
-        minima or maxima of the tokens' further columns, which must be the same as their marker's.
+        A token that the table lacks is left out, unless it is the marker. Each further column of
+        the tokens, which must be the same as their marker's, gives a ``min_`` and a ``max_``.
 
         The tokens are read once. Those that the broadcast serves are summed on the way, and the
         others are reduced to one row per document and term, with its repeats. Those rows are only
-        cached; what is stored is the result.
+        cached, and return with their weights to the partition in which their document's sums wait.
+        What is stored is the result.
         """
         is_found = F.col("heat").isNotNull() | F.col("term").isNull()
+        further = [column for column in tokens.columns if column not in (*by, "term")]
+        extremes = {f"{kind}_{name}": (kind, name) for name in further for kind in ("min", "max")}
+        of_tokens = [F.expr(f"{kind}({of}) AS {name}") for name, (kind, of) in extremes.items()]
         if self.hot_rows is None:
             found = self.join(tokens, on).where(is_found)
-            return found.groupBy(*by).agg(*_summed(sums, "{value}"), *others)
+            return found.groupBy(*by).agg(*_summed(sums, "{value}"), *of_tokens)
 
-        own = [column for column in tokens.columns if column != "term"]
-        missed = F.when(F.col("heat").isNull(), F.struct("term")).alias("missed")
-        further = {name: F.when(is_found, F.col(name)) for name in own if name not in by}
+        own, keys = [column for column in tokens.columns if column in by], [*by, "missed"]
+        hot = F.struct(*_summed(sums, "{value}")).alias("hot")
         first_pass = (
             join_null_safe(tokens, F.broadcast(self.hot_rows), on, "left")
-            .withColumns(further)
-            .groupBy(*dict.fromkeys([*own, *by]), missed)
-            .agg(F.struct(*_summed(sums, "{value}")).alias("hot"), F.count("*").alias("repeats"))
+            .withColumn("missed", F.when(F.col("heat").isNull(), F.struct("term")))
+            .withColumns({name: F.when(is_found, F.col(name)) for name in further})
+            .groupBy(*keys)
+            .agg(hot, F.count("*").alias("repeats"), *of_tokens)
             .withColumn("hot", F.when(F.col("missed").isNull(), F.col("hot")))
         )
         with cached(first_pass):
-            hits = first_pass.where("missed IS NULL").drop("missed", "repeats")
-            misses = first_pass.where("missed IS NOT NULL").select(*own, "missed.term", "repeats")
-            found = self._fetch(misses, on).where(is_found)
-            # Misses of one document rarely meet before the shuffle, so they travel unsummed.
-            parts = hits.unionByName(found, allowMissingColumns=True).repartition(*by)
+            hits = first_pass.where("missed IS NULL").drop("repeats")
+            misses = first_pass.where("missed IS NOT NULL")
+            found = (
+                self._fetch(misses.select(*own, *extremes, "missed.term", "repeats"), on)
+                .withColumn("missed", F.when(~is_found, F.struct("term")))
+                .where("missed IS NULL")
+            )
+            # A union of tables that are partitioned alike is grouped without another shuffle.
+            # Misses of one document rarely meet before they arrive, so they travel unsummed.
+            arrived = found.repartition(buckets_for(tokens.sparkSession, 0), *keys)
+            parts = hits.unionByName(arrived, allowMissingColumns=True)
             totals = _summed(sums, "coalesce(hot.{place}, repeats * ({value}))")
-            return materialize(parts.groupBy(*by).agg(*totals, *others))
+            of_parts = [F.expr(f"{kind}({name}) AS {name}") for name, (kind, _) in extremes.items()]
+            return materialize(parts.groupBy(*keys).agg(*totals, *of_parts).drop("missed"))
 
     def _try_hot_rows(self, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The rows that the broadcast serves, joined to it, and those that it misses."""

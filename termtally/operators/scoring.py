@@ -37,18 +37,12 @@ def sum_per_document(
     keys = list(dict.fromkeys([*own, *table_keys]))
     sized = docs.selectExpr("*", "bigint(size(tokens)) AS n_tokens", "xxhash64(tokens) AS digest")
     term = F.explode(with_marker(F.col("tokens"))).alias("term")
-    totals = lookup.total(
-        sized.select(*own, "n_tokens", "digest", term),
-        on,
-        keys,
-        {**sums, "n_markers": "int(term IS NULL)"},
-        F.expr("max(n_tokens) AS n_tokens"),
-        F.expr("min(digest) = max(digest) AS are_copies"),
-    )
+    tokens = sized.select(*own, "n_tokens", "digest", term)
+    totals = lookup.total(tokens, on, keys, {**sums, "n_markers": "int(term IS NULL)"})
     name = f"string(struct({', '.join(f'`{key}`' for key in own)}))"
     conflict = f"raise_error('different texts are given for the document ' || {name})"
-    n_copies = F.expr(f"if(are_copies, n_markers, {conflict}) AS n_copies")
-    return totals.select(*keys, "n_tokens", *sums, n_copies)
+    n_copies = F.expr(f"if(min_digest = max_digest, n_markers, {conflict}) AS n_copies")
+    return totals.select(*keys, F.col("max_n_tokens").alias("n_tokens"), *sums, n_copies)
 
 
 def _in_order(column: str, position: str) -> Column:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termtally import scorer_for, train, with_tokens
+from termtally.operators import lookup as lookups
 from termtally.operators.explanation import lookup_term_counts
 from termtally.operators.joins import (
     BROADCAST_SETTING,
@@ -13,7 +14,7 @@ from termtally.operators.joins import (
     measured,
 )
 from termtally.operators.lookup import Lookup
-from termtally.operators.reuse import literal_table
+from termtally.operators.reuse import literal_table, materialize
 from termtally.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.plans import rows_shuffled, scanned, task_sizes
@@ -91,6 +92,22 @@ def test_a_missed_token_travels_without_its_documents_columns(spark, configure,
     assert found.count() == 30_000 and found.exceptAll(lookup.join(tokens)).isEmpty()
 
 
+def test_sums_wait_in_place_for_their_documents_missed_terms(spark, configure, monkeypatch):
+    configure({BROADCAST_SETTING: 20_000, **WITHOUT_ADAPTING})
+    lookup, moved = Lookup.of(vocabulary(spark, 2000)), []
+    tokens = tokens_with_a_flood(spark, "t1999").selectExpr("id % 99 AS doc_id", "term")
+    n_missed = tokens.join(lookup.hot_rows, "term", "left_anti").distinct().count()
+
+    def recorded(frame):
+        moved.append(rows_shuffled(frame, "missed"))
+        return materialize(frame)
+
+    monkeypatch.setattr(lookups, "materialize", recorded)
+    totals = lookup.total(tokens, ["term"], ["doc_id"], {"total": "heat"})
+    assert moved == [n_missed]
+    assert_rows(totals, tokens.join(lookup.rows, "term").groupBy("doc_id").sum("heat").collect())
+
+
 def test_a_small_batch_reads_only_the_buckets_of_its_rare_terms(spark, configure):
     configure({BROADCAST_SETTING: 1000, **WITHOUT_ADAPTING})
     batch = measured(key_sizes(terms(spark, [("t1", 0), ("t2", 0)]), F.xxhash64("term")))
