@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from termtally.operators.corpus import with_tokens
 from termtally.operators.counting import tally
-from termtally.operators.joins import broadcast_if_small, join_by_document
+from termtally.operators.joins import join_by_document
 from termtally.operators.model import DOCUMENTED, Preset
 from termtally.operators.ranking import latest_per_key
+from termtally.operators.sparse_join import join_few
 
 PUT, DELETE = "put", "delete"
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -38,13 +39,12 @@ def fresh_edits(changes: DataFrame, *history: DataFrame | None) -> DataFrame:
     """The deciding changes that are news, each with the ``previous`` version that it replaces.
 
     ``history`` is the edits already applied and any documents, which are older than every
-    change. It is only filtered, never shuffled whole, while the changed ids fit a broadcast.
+    change. It is not shuffled whole while the changed ids, or a filter of them, fit a broadcast.
     """
     versions = changes.limit(0)
     for table in filter(None, history):
         versions = versions.unionByName(table, allowMissingColumns=True).select(*changes.columns)
-    ids = broadcast_if_small(changes.select("doc_id").distinct())
-    touched = versions.join(ids, "doc_id", "left_semi")
+    touched = join_few(versions, changes.select("doc_id").distinct(), ["doc_id"], "left_semi")
     previous = latest_per_key(touched, ["doc_id"], CHANGE_ORDER).select(
         "doc_id",
         F.struct(*CHANGE_ORDER).alias("_age"),
@@ -58,9 +58,10 @@ def fresh_edits(changes: DataFrame, *history: DataFrame | None) -> DataFrame:
 def apply_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
     """The documents after the edits, each with the ``change_id`` that last wrote it, if any.
 
-    While the edited ids fit a broadcast, the untouched documents are not shuffled.
+    While the edited ids fit a broadcast, the untouched documents are not shuffled. While a filter
+    of them does, only its few false positives are.
     """
-    untouched = docs.join(broadcast_if_small(edits.select("doc_id")), "doc_id", "left_anti")
+    untouched = join_few(docs, edits.select("doc_id"), ["doc_id"], "left_anti")
     written = edits.where(F.col("op") == PUT).select(*DOCUMENT, "change_id")
     return untouched.unionByName(written, allowMissingColumns=True)
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtally.operators.joins import Measured, broadcast_budget
+from termtally.operators.joins import Measured, broadcast_budget, row_bytes
 
 BITS_PER_KEY = 4
 HASH_BITS_PER_BIT = 6
@@ -22,6 +22,14 @@ KEYS_PER_WORD = 4
 MAX_KEYS_PER_WORD = 22
 
 
+def join_few(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Measure a table, and join it by a broadcast if it fits, or else with ``join_sparse``."""
+    sized = Measured(table, *table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes(table)))).first())
+    if sized.fits_broadcast:
+        return rows.join(F.broadcast(table), list(on), how)
+    return join_sparse(rows, sized, on, how)
+
+
 def join_sparse(
     rows: DataFrame, table: Measured, on: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -5,9 +5,12 @@ import pytest
 from termtally import COMPAT, DOCUMENTED, load_model, train, with_tokens
 from termtally.jobs import maintenance
 from termtally.jobs.training import train_model
+from termtally.operators.changes import apply_edits
+from termtally.operators.joins import BROADCAST_SETTING
 from termtally.sources import outputs
 from termtally.sources.corpus import read_documents
 from tests.comparing import assert_rows
+from tests.plans import rows_shuffled
 from tests.samples import BASE_DOCS, CHANGE_BATCHES, EDITED_DOCS, table
 
 
@@ -34,6 +37,15 @@ def test_updated_model_equals_a_retrained_one(spark, any_size, tmp_path, preset,
     assert_rows(updated.class_stats, retrained.class_stats.collect())
 
 
+def test_edits_beyond_a_broadcast_leave_most_documents_in_place(spark, configure):
+    configure({BROADCAST_SETTING: 15_000, "spark.sql.adaptive.enabled": False})
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'a' AS label", "string(id) AS content")
+    edits = docs.where("doc_id % 20 = 0").selectExpr("*", "'delete' AS op", "doc_id AS change_id")
+    edited = apply_edits(docs.checkpoint(), edits)
+    assert 1000 <= rows_shuffled(edited, "content") <= 1250
+    assert edited.where("doc_id % 20 > 0").count() == edited.count() == 19_000
+
+
 def test_a_stopped_update_leaves_the_old_state(spark, tmp_path, monkeypatch):
     base = table(spark, "train_docs", BASE_DOCS)
     changes = table(spark, "train_changes", CHANGE_BATCHES[0])
