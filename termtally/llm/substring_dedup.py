@@ -35,6 +35,8 @@ from termtally.llm.frames import (
 from termtally.llm.run_length_index import RunLengthIndex
 from termtally.llm.seeds import route_segments
 from termtally.llm.spans import evaluated_once, map_gaps, merge_spans, total_length
+from termtally.operators.joins import Measured, measured
+from termtally.operators.sparse_join import join_sparse
 
 INDEX_BYTES = 2 << 20
 OUTCOMES = "doc bigint, version bigint, start int, end int, bytes binary"
@@ -54,7 +56,7 @@ def remove_repeated_strings(
     null ids come last. ``seed_bytes`` changes the cost and never the result.
     """
     removed = repeated_spans(docs, min_bytes, seed_bytes)
-    rows = wrap(docs, **identity()).join(removed.hint("merge"), ["doc", "version"], "left")
+    rows = join_sparse(wrap(docs, **identity()), removed, ["doc", "version"])
     data, spans = text_or_empty("row.text").cast("binary"), F.coalesce("removed", F.array())
     rows = rows.select("row", evaluated_once(data=data, removed=spans))
     size, spans = F.octet_length("data"), F.col("removed")
@@ -70,7 +72,7 @@ def remove_repeated_strings(
     )
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int = 50, seed_bytes: int = 32) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_bytes: int = 50, seed_bytes: int = 32) -> Measured:
     """The ``removed`` runs of each ``doc`` and ``version`` that has any."""
     if min(min_bytes, seed_bytes) < 1:
         raise ValueError("matches and seeds have at least one byte")
@@ -84,7 +86,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, seed_bytes: int = 32) -
             break
     spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     found = reduce(lambda a, b: a.union(b), matches).groupBy("doc", "version").agg(spans)
-    return store(found.select("doc", "version", merge_spans(F.col("spans")).alias("removed")))
+    removed = merge_spans(F.col("spans")).alias("removed")
+    return measured(found.select("doc", "version", removed), store)
 
 
 def _pieces(docs: DataFrame, window: int, n_windows: int = 16 << 10) -> DataFrame:
