@@ -2,7 +2,8 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import chain
 from typing import NamedTuple
 
@@ -26,6 +27,8 @@ BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 SPACE_PIECE = "\N{LOWER ONE EIGHTH BLOCK}"
 # ``normalizer_spec { add_dummy_prefix: false }``. In a protocol buffer, a later field overrides.
 NO_ADDED_SPACE = bytes([0x1A, 0x02, 0x18, 0x00])
+# Whether a text may be cut depends on the bytes around the cut, which a window's end can hide.
+WINDOW_MARGIN = 8
 
 
 class Tokens(NamedTuple):
@@ -90,13 +93,17 @@ class ByteTokenizer(ABC):
         restored = pa.LargeListArray.from_arrays(places, ids).take(np.argsort(order))
         return Encoded(restored.flatten().to_numpy(), np.diff(restored.offsets))
 
-    def _encode_in_pieces(self, texts: list[bytes]) -> Encoded:
-        joined, bounds = b"".join(texts), bounds_of(sizes_of(texts))
+    def safe_cuts(self, joined: bytes, bounds: np.ndarray) -> np.ndarray:
+        """The ``bounds`` of joined texts, and the bounds of their words that no token crosses."""
         data = np.frombuffer(joined + b"\0", np.uint8)
         cuts = word_cuts(data[:-1], bounds)
         is_safe = ~self._inside_token[data[cuts - 1], data[cuts]]
         is_safe[np.searchsorted(cuts, bounds)] = True
-        cuts = cuts[is_safe]
+        return cuts[is_safe]
+
+    def _encode_in_pieces(self, texts: list[bytes]) -> Encoded:
+        joined, bounds = b"".join(texts), bounds_of(sizes_of(texts))
+        cuts = self.safe_cuts(joined, bounds)
         return self._cache.encode(joined, bounds, cuts, self._encode_words, self._encode_whole)
 
     def encode(self, texts: list[bytes]) -> Tokens:
@@ -115,6 +122,21 @@ class ByteTokenizer(ABC):
         return Tokens(ids, sizes, counts, exact)
 
 
+def sections(text: bytes, n_bytes: int, *tokenizers: ByteTokenizer) -> Iterator[bytes]:
+    """A text in sections whose tokens, end to end, are those of the whole under each tokenizer.
+
+    A section exceeds ``n_bytes`` only where that much of the text has no cut that all allow.
+    """
+    start, size, can_cut = 0, n_bytes, all(tokenizer.can_cut for tokenizer in tokenizers)
+    while can_cut and start + size < len(text):
+        window, bounds = text[start : start + size], np.array([0, size])
+        cuts = reduce(np.intersect1d, [each.safe_cuts(window, bounds) for each in tokenizers])
+        if last := int(cuts[cuts < size - WINDOW_MARGIN].max(initial=0)):
+            yield window[:last]
+        start, size = start + last, n_bytes if last else 2 * size
+    yield text[start:]
+
+
 def _byte_alphabet() -> dict[str, int]:
     """The byte behind each character of a byte-level vocabulary.
 

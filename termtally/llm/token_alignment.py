@@ -6,11 +6,13 @@ are a *link*. Counted over a corpus, links say which token of A stands for each
 
 Texts are aligned where they lie (see ``merge_path``), and only sums per pair of ids are shuffled.
 Of two linked tokens, one is a suffix of the other. The distinct links are therefore bounded by
-the bytes of the two vocabularies, whatever the size of the corpus.
+the bytes of the two vocabularies, whatever the size of the corpus. A long text is aligned in
+sections, so that only its result, and not the working arrays, grows with its length.
 """
 
 import hashlib
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,8 +23,8 @@ from pyspark.sql import functions as F
 
 from termtally.errors import InputError
 from termtally.llm import merge_path
-from termtally.llm.arrays import bounds_of, portions, ranges
-from termtally.llm.byte_tokens import ByteTokenizer, load_tokenizer
+from termtally.llm.arrays import bounds_of, ranges
+from termtally.llm.byte_tokens import ByteTokenizer, load_tokenizer, sections
 from termtally.llm.frames import arrow_schema, computed_once, per_text, with_fields
 from termtally.llm.vocabularies import read_bytes
 
@@ -35,7 +37,8 @@ GROUP_FIELDS = ("ids_a", "ids_b", "group_sizes_a", "group_sizes_b")
 SUMMARY = "n_a bigint, n_b bigint, n_groups bigint, links array<bigint>, groups_sha256 string"
 LINK_SCORES = "n_best bigint, count_sum bigint"
 ID_BITS = 32
-PORTION_TOKENS = 1 << 18
+SECTION_BYTES = 1 << 19
+GROUPS_AT_ONCE = 1 << 17
 MAX_DISTINCT_LINKS = 4_000_000
 
 
@@ -44,6 +47,7 @@ def alignment(
     vocabulary_a: str = "byte_bpe_50k.json",
     vocabulary_b: str = "piece_bpe_32k.model",
     with_overlaps: bool = False,
+    section_bytes: int = SECTION_BYTES,
 ) -> Column:
     """A struct of a row's whole ``text`` under two vocabularies, cut into matching groups.
 
@@ -53,12 +57,19 @@ def alignment(
     The fields are ``ids_a`` and ``ids_b``; ``group_sizes_a`` and ``group_sizes_b``, each group's
     number of tokens; and ``links``, each group's last ids as ``id_a << 32 | id_b``.
     ``with_overlaps`` adds ``overlaps_a`` and ``overlaps_b``, the places from 0 of all pairs of
-    tokens that share a byte.
+    tokens that share a byte. ``section_bytes`` of a text are aligned at once, which bounds the
+    working memory and never changes the result.
     """
+    if section_bytes < 1:
+        raise ValueError("a section has at least one byte")
     tokenizers = _shared_tokenizers(spark, vocabulary_a, vocabulary_b)
 
     def align(texts: list[bytes]) -> dict[str, pa.Array]:
-        return _align([text and b" " + text for text in texts], *tokenizers(), with_overlaps)
+        spaced, choices = [text and b" " + text for text in texts], (*tokenizers(), with_overlaps)
+        if max(map(len, spaced), default=0) <= section_bytes:
+            return _align(spaced, *choices)
+        rows = [_align_sections(text, section_bytes, *choices) for text in spaced]
+        return {name: pa.concat_arrays([row.pop(name) for row in rows]) for name in list(rows[0])}
 
     ddl = f"{ALIGNMENT}, {OVERLAPS}" if with_overlaps else ALIGNMENT
     return per_text(align, ddl, F.try_validate_utf8("text"))
@@ -130,11 +141,9 @@ def summary_of(aligned: Column) -> Column:
     def summarize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         writer = _GroupWriter()
         for batch in batches:
-            for part in portions(_lengths(batch.field("ids_a")) + 1, PORTION_TOKENS):
-                lists = [batch.field(name)[part] for name in GROUP_FIELDS]
-                digests = [hashlib.sha256(t).hexdigest() if t else "" for t in writer.write(*lists)]
-                columns = [*map(_lengths, lists[:3]), batch.field("links")[part], digests]
-                yield pa.record_batch(columns, schema).to_struct_array()
+            lists = [batch.field(name) for name in GROUP_FIELDS]
+            columns = [*map(_lengths, lists[:3]), batch.field("links"), writer.digests(*lists)]
+            yield pa.record_batch(columns, schema).to_struct_array()
 
     schema = arrow_schema(SUMMARY)
     return computed_once(summarize, SUMMARY)(aligned)
@@ -187,6 +196,25 @@ def _align(
     return columns
 
 
+def _align_sections(
+    text: bytes, n_bytes: int, first: ByteTokenizer, second: ByteTokenizer, with_overlaps: bool
+) -> dict[str, pa.Array]:
+    """Align one text a section at a time. If any section has no tokens, the text has none."""
+    parts, n_before = defaultdict(list), {"a": 0, "b": 0}
+    for section in sections(text, n_bytes, first, second):
+        aligned = _align([section], first, second, with_overlaps)
+        values = {name: lists.flatten().to_numpy() for name, lists in aligned.items()}
+        if not len(values["links"]):
+            return aligned
+        for side in n_before if with_overlaps else ():
+            values[f"overlaps_{side}"] = values[f"overlaps_{side}"] + n_before[side]
+            n_before[side] += len(values[f"ids_{side}"])
+        for name, own in values.items():
+            parts[name].append(own)
+    whole = {name: np.concatenate(parts.pop(name)) for name in list(parts)}
+    return {name: _lists(own, np.array([0, len(own)]), own.dtype) for name, own in whole.items()}
+
+
 class _GroupWriter:
     """Writes groups as text, by picking each id with what follows it from a table of all such."""
 
@@ -195,9 +223,27 @@ class _GroupWriter:
     def __init__(self):
         self._table = pa.array([], pa.large_string())
 
-    def write(self, *columns: pa.Array) -> list[pa.Buffer]:
-        """The text of each row, from its two lists of ids and its two lists of group sizes."""
+    def digests(self, *columns: pa.Array) -> list[str]:
+        """The digest of each row's text, from its two lists of ids and two of group sizes."""
         ids_a, ids_b, sizes_a, sizes_b = (column.flatten().to_numpy() for column in columns)
+        n_groups = _lengths(columns[2])
+        rows, hashes = bounds_of(n_groups), [hashlib.sha256() for _ in n_groups]
+        for first in range(0, len(sizes_a), GROUPS_AT_ONCE):
+            own_a, own_b = (sizes[first : first + GROUPS_AT_ONCE] for sizes in (sizes_a, sizes_b))
+            head_a, ids_a = np.split(ids_a, [own_a.sum()])
+            head_b, ids_b = np.split(ids_b, [own_b.sum()])
+            written, group_bounds = self._write(head_a, head_b, own_a, own_b)
+            starts = group_bounds[np.clip(rows - first, 0, len(own_a))]
+            # No separator follows the last group of a row.
+            ends = starts[1:] - (rows[1:] <= first + len(own_a))
+            for row in np.flatnonzero(np.diff(starts)):
+                hashes[row].update(written[starts[row] : ends[row]])
+        return [found.hexdigest() if n else "" for found, n in zip(hashes, n_groups)]
+
+    def _write(
+        self, ids_a: np.ndarray, ids_b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray
+    ) -> tuple[memoryview, np.ndarray]:
+        """Some groups as text, each with its closing separator, and their bounds in it."""
         width, bounds = len(self.SEPARATORS), bounds_of(sizes_a + sizes_b)
         entries = np.empty(bounds[-1], np.int64)
         entries[ranges(bounds[:-1], sizes_a)] = ids_a * width
@@ -209,6 +255,4 @@ class _GroupWriter:
             spelled = [f"{number}{mark}" for number in ids for mark in self.SEPARATORS]
             self._table = pa.array(spelled, pa.large_string())
         _, offsets, written = self._table.take(entries).buffers()
-        rows = bounds_of(_lengths(columns[0]) + _lengths(columns[1]))
-        starts = np.frombuffer(offsets, np.int64)[rows].tolist()
-        return [written[start : max(start, end - 1)] for start, end in zip(starts, starts[1:])]
+        return memoryview(written), np.frombuffer(offsets, np.int64)[bounds]
