@@ -6,106 +6,125 @@ document is scored against the counts of all the others, as in collapsed variati
 (Asuncion and others, 2009). Every term takes part, and each cluster is smoothed toward the
 collection as a whole.
 
-The documents are stored once, in buckets by id. A pass brings their memberships to them, and
-shuffles only those and the partial sums per term. A term of a single document has no count in all
-the others, so it needs no row in the lookup, which about halves it. A token that is too rare for
-the broadcast asks for its counts with its term and its document's id alone.
+The documents are stored once, in blocks (see ``blocks``), and their memberships beside them. A pass
+shuffles only counts, one row per block and term. A term of a single document has no count in all
+the others, so its counts are not sent back, which about halves the table that is.
 """
 
 import logging
 import math
+import sys
+from contextlib import ExitStack
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtally.functions.scores import best_lane, micros, posteriors
+from termtally.functions.scores import MICROS_PER_UNIT, micros
 from termtally.functions.tokens import with_marker
-from termtally.functions.vectors import constant_vector, per_lane, vector_sum, vector_total
+from termtally.functions.vectors import per_lane, vector_sum, vector_total
+from termtally.operators.blocks import Block, Blocks, normalized, store_by_block
 from termtally.operators.corpus import with_distinct_tokens
-from termtally.operators.joins import attach, join_classes
-from termtally.operators.lookup import Lookup
+from termtally.operators.joins import Measured, attach, join_classes, row_bytes
 from termtally.operators.ranking import top_per_group
 from termtally.operators.reuse import literal_table, materialize, observed
 from termtally.operators.splitting import DEFAULT_SEED
-from termtally.sources.buckets import store_in_buckets
+from termtally.sources.storage import scratch_folder
+
+# Tasks get these functions with their closure, so executors need not install this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 log = logging.getLogger(__name__)
 
 # All documents move at once, and alike ones would swap clusters for ever if they moved all the way.
 STEP = 0.7
+MEMBERSHIP = "weights array<double>, cluster bigint, membership double, length bigint, fit double"
 
 
-def _founders(docs: DataFrame, n_clusters: int, seed: int) -> DataFrame:
+def _founders(blocks: Blocks, n_clusters: int, seed: int) -> DataFrame:
     """A random document for each cluster, long ones likelier, as that cluster's only member."""
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), 1 << 40) + 1) / (1 << 40)
-    luck = F.log(uniform) / (F.size("tokens") + 0.01)
-    chosen = docs.orderBy(luck.desc(), "doc_id").select("doc_id").limit(n_clusters)
+    luck = F.log(uniform) / (F.size("tokens") - 1 + 0.01)
+    chosen = blocks.documents.orderBy(luck.desc(), "doc_id").select("block", "place")
     rows = [
-        (row.doc_id, [float(lane == cluster) for lane in range(n_clusters)])
-        for cluster, row in enumerate(chosen.collect())
+        (*row, [float(lane == cluster) for lane in range(n_clusters)])
+        for cluster, row in enumerate(chosen.limit(n_clusters).collect())
     ]
     schema = chosen.withColumn("weights", F.array(F.lit(0.0))).schema
-    return literal_table(docs.sparkSession, rows, schema)
+    return literal_table(chosen.sparkSession, rows, schema).repartition(blocks.n_blocks, "block")
 
 
-def _cluster_counts(terms: DataFrame, n_clusters: int) -> DataFrame:
+def _cluster_counts(blocks: Blocks, weights: DataFrame, n_clusters: int) -> DataFrame:
     """Per term, its documents as ``heat`` and their ``counts`` by cluster."""
-    counts = vector_sum("weights", n_clusters).alias("counts")
-    return terms.groupBy("term").agg(counts, F.count("*").alias("heat"))
+
+    def count(block: Block) -> list[np.ndarray]:
+        shares = block.matrix("weights", block.n_docs, n_clusters)
+        return [block.sum_per_term(shares), np.bincount(block.tokens)]
+
+    parts = blocks.per_term(count, "counts array<double>, heat bigint", weights)
+    sums = vector_sum("counts", n_clusters).alias("counts"), F.sum("heat").alias("heat")
+    return parts.repartition(blocks.n_blocks, "term").groupBy("term").agg(*sums)
 
 
-def _shared_counts(counts: DataFrame, n_clusters: int) -> tuple[Lookup, dict]:
-    """The counts of the terms that several documents hold, and the totals over all terms.
+def _store_counts(counts: DataFrame, n_clusters: int) -> tuple[DataFrame, Measured, dict]:
+    """All counts, those of the terms that several documents hold, and the totals over all terms.
 
     The marker counts all documents. ``n_docs`` are its counts, and ``sizes`` those of all others.
     """
     total = "nvl(sum(if(term {}, counts[{{lane}}], NULL)), 0)"
-    return observed(
+    is_shared = F.expr("heat > 1 AND term IS NOT NULL")
+    stored, totals = observed(
         counts,
-        lambda table: Lookup.of(table.where("heat > 1")),
+        materialize,
         n_docs=per_lane(total.format("IS NULL"), n_clusters),
         sizes=per_lane(total.format("IS NOT NULL"), n_clusters),
         all_terms=F.expr("nvl(sum(if(term IS NULL, NULL, heat)), 1)"),
+        n_rows=F.count(F.when(is_shared, 1)),
+        n_bytes=F.zeroifnull(F.sum(F.when(is_shared, row_bytes(counts)))),
     )
+    return stored, Measured(stored.where(is_shared), totals["n_rows"], totals["n_bytes"]), totals
 
 
-def _scores(counted: DataFrame, totals: dict) -> DataFrame:
-    """Each document's ``weights``, ``length``, and ``scores`` under the counts of all the others.
+def _scores(block: Block, weights: np.ndarray, totals: dict) -> np.ndarray:
+    """Each document's scores under the counts of all the others.
 
     A score is the log of a cluster's prior times its likelihood, over that of the collection.
     """
-    n_docs, n_clusters = totals["n_docs"], len(totals["n_docs"])
-    log_priors = constant_vector([math.log((n + 1) / (sum(n_docs) + n_clusters)) for n in n_docs])
-    others = "greatest(counts[{lane}] - weights[{lane}], 0)"
-    gains = per_lane(f"if(term IS NULL, 0, log1p({others} * {n_clusters} / heat))", n_clusters)
-    own = F.when(F.col("term").isNull(), F.col("weights"))
-    evidence = (
-        counted.select("doc_id", "term", gains.alias("gains"), own.alias("weights"))
-        .groupBy("doc_id")
-        .agg(
-            *[vector_sum(name, n_clusters).alias(name) for name in ("gains", "weights")],
-            F.count("term").alias("length"),
-        )
-    )
-
-    def score(gain: Column, lane: Column) -> Column:
-        own_terms = F.col("length") * F.get("weights", lane)
-        size = F.get(constant_vector(totals["sizes"]), lane) - own_terms
-        dilution = F.log1p(F.greatest(size, F.lit(0.0)) * n_clusters / totals["all_terms"])
-        return F.get(log_priors, lane) + gain - F.col("length") * dilution
-
-    return evidence.withColumn("scores", F.transform("gains", score))
-
-
-def _reassign(scored: DataFrame, step: float) -> tuple[DataFrame, float]:
-    """Each document's ``posteriors`` and ``weights`` moved toward them; and the fit per term."""
-    moved = F.zip_with("weights", "posteriors", lambda old, new: old + step * (new - old))
-    fit = F.array_max("scores") - F.log(F.array_max("posteriors"))
-    state = scored.withColumn("posteriors", posteriors(F.col("scores"))).select(
-        "doc_id", "length", "posteriors", moved.alias("weights"), fit.alias("fit")
-    )
+    n_docs, n_clusters = np.array(totals["n_docs"]), weights.shape[1]
+    counts, scales = block.matrix("counts", block.n_terms, n_clusters), np.zeros(block.n_terms)
+    for terms, heat in block.given("heat"):
+        scales[terms] = n_clusters / heat.to_numpy()
+
+    def gains(docs: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        others = counts.take(terms, axis=0)
+        others -= weights.take(docs, axis=0)
+        others *= scales[terms, None]
+        return np.log1p(np.maximum(others, 0, out=others), out=others)
+
+    lengths = block.lengths[:, None] - 1
+    sizes = np.maximum(np.array(totals["sizes"]) - lengths * weights, 0)
+    scores = -lengths * np.log1p(sizes * n_clusters / totals["all_terms"])
+    scores += np.log((n_docs + 1) / (n_docs.sum() + n_clusters))
+    scores += block.sum_per_document(gains, n_clusters)
+    return scores
+
+
+def _memberships(totals: dict, step: float, block: Block) -> list[np.ndarray]:
+    """The columns of ``MEMBERSHIP``, with ``weights`` moved a step toward the posteriors."""
+    weights = block.matrix("weights", block.n_docs, len(totals["n_docs"]))
+    posteriors, fit = normalized(_scores(block, weights, totals))
+    weights += step * (posteriors - weights)
+    cluster = np.rint(posteriors * MICROS_PER_UNIT).argmax(axis=1)
+    return [weights, cluster, posteriors.max(axis=1), block.lengths - 1, fit]
+
+
+def _store_memberships(state: DataFrame, folder: str, n_blocks: int) -> tuple[DataFrame, float]:
+    """The memberships, stored beside their blocks, and the fit per term."""
+    store = partial(store_by_block, path=f"{folder}/rows", n_blocks=n_blocks)
     per_term = F.zeroifnull(F.try_divide(F.sum("fit"), F.sum("length")))
-    stored, totals = observed(state, materialize, per_term=per_term)
+    stored, totals = observed(state, store, per_term=per_term)
     return stored, totals["per_term"]
 
 
@@ -139,30 +158,28 @@ def discover_classes(
     counts once per document. Fitting ends when a pass changes the log likelihood per term by
     less than ``tolerance``, or with a warning after ``max_passes``.
     """
-    docs = store_in_buckets(with_distinct_tokens(docs).select("doc_id", "tokens"), "doc_id")
-    weights = F.coalesce("weights", F.array_repeat(F.lit(0.0), n_clusters))
-    state, fit = _founders(docs, n_clusters, seed), math.inf
-    for number in range(max_passes):
-        members = docs.join(state.select("doc_id", "weights").hint("merge"), "doc_id", "left")
-        members = members.withColumn("weights", weights)
-        term = F.explode(with_marker(F.col("tokens"))).alias("term")
-        terms = members.select("doc_id", "weights", term)
-        counts = _cluster_counts(terms, n_clusters)
-        shared, totals = _shared_counts(counts, n_clusters)
-        counted = shared.join_wide(terms, members.drop("tokens"))
-        state, per_term = _reassign(_scores(counted, totals), STEP if number else 1.0)
-        # The first pass only deals the documents out among the founders.
-        previous, fit = fit, per_term if number else math.inf
-        if abs(fit - previous) < tolerance:
-            break
-    else:
-        log.warning("the clusters were still changing after %d passes", max_passes)
-
-    members = state.select(
-        "doc_id",
-        best_lane(F.col("posteriors")).cast("bigint").alias("cluster"),
-        F.array_max("posteriors").alias("membership"),
-    )
+    marked = with_distinct_tokens(docs).withColumn("tokens", with_marker(F.col("tokens")))
+    blocks = Blocks.of(marked.select("doc_id", "tokens"), n_clusters)
+    state, fit = _founders(blocks, n_clusters, seed), math.inf
+    with ExitStack() as folders:
+        for number in range(max_passes):
+            weights = state.select("block", "place", "weights")
+            counts = _cluster_counts(blocks, weights, n_clusters)
+            counts, shared, totals = _store_counts(counts, n_clusters)
+            reassign = partial(_memberships, totals, STEP if number else 1.0)
+            moved = blocks.per_document(reassign, MEMBERSHIP, weights, blocks.send(shared))
+            # The last pass's memberships are removed as soon as these replace them.
+            with folders.pop_all():
+                folder = folders.enter_context(scratch_folder(docs.sparkSession, "memberships"))
+                state, per_term = _store_memberships(moved, folder, blocks.n_blocks)
+            # The first pass only deals the documents out among the founders.
+            previous, fit = fit, per_term if number else math.inf
+            if abs(fit - previous) < tolerance:
+                break
+        else:
+            log.warning("the clusters were still changing after %d passes", max_passes)
+        members = materialize(state.select("doc_id", "cluster", "membership"))
+
     sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_docs"))
     clusters = sizes.join(_top_terms(counts, n_clusters, n_top_terms), "cluster", "left")
     described = join_classes(members, clusters, ["cluster"])
