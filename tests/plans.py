@@ -64,3 +64,16 @@ def scanned(frame, metric: str) -> int:
     """Run a DataFrame, and add up a metric of its Parquet scans."""
     scans = (node for node in _nodes_after_running(frame) if "parquet" in node.nodeName())
     return sum(scan.metrics().apply(metric).value() for scan in scans)
+
+
+def watch_checkpoints(spark, monkeypatch, look: Callable) -> list:
+    """A list that gains ``look(frame)`` for every DataFrame that is checkpointed from now on."""
+    frames, seen = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+
+    def recorded(frame):
+        seen.append(look(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frames, "checkpoint", recorded)
+    return seen
