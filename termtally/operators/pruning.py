@@ -5,6 +5,10 @@ any of its classes gives that token. These bounds are themselves a linear classi
 class per tile, and cost one row per token. The tile with the highest bound is summed first, and
 then only those whose bound reaches its winner, as in the threshold algorithm of Fagin and others
 (2001). The documents are read three times, so this pays for many tiles of distinct topics.
+
+A task holds a tile of sums for each of its documents, and for each of their terms that the
+broadcast misses. The documents are therefore stored in buckets of a bounded number of tokens,
+however large the files are that they came from.
 """
 
 from pyspark.sql import DataFrame
@@ -17,9 +21,11 @@ from termtally.operators.joins import attach, join_by_document, join_narrow, mea
 from termtally.operators.prediction import classify
 from termtally.operators.reuse import materialize
 from termtally.operators.scoring import Scorer
+from termtally.sources.buckets import store_in_buckets
 
 # Bounds and scores add the same numbers in different orders.
 RELATIVE_ROUNDING = 1e-9
+TOKENS_PER_BUCKET = 1 << 20
 
 
 class TilePruner:
@@ -35,6 +41,7 @@ class TilePruner:
         """The rows of ``classify``, ties included, with the ``n_tiles`` that were summed."""
         if self._bounds is None:
             return classify(docs, self._scorer).withColumn("n_tiles", F.lit(1).cast("bigint"))
+        docs = _in_buckets(docs, self._bounds.packed.tiling.n_tiles)
         bounds = self._bounds.score(docs.select("doc_id", "tokens"))
         bounds = materialize(bounds.select("doc_id", F.col("scores").alias("bounds")))
         likeliest = bounds.select("doc_id", best_lane(F.col("bounds")).alias("tile"))
@@ -58,6 +65,12 @@ class TilePruner:
         return classify(join_narrow(docs, measured(tiles)), self._scorer)
 
 
+def _in_buckets(docs: DataFrame, n_sums: int) -> DataFrame:
+    """The documents in bounded buckets by id. Each counts its tokens and its ``n_sums`` rows."""
+    size = docs.agg(F.sum(F.array_size("tokens") + n_sums)).first()[0] or 0
+    return store_in_buckets(docs, "doc_id", at_least=size // TOKENS_PER_BUCKET + 1)
+
+
 def _tile_bounds(scorer: Scorer) -> Weights:
     """Weights under which a tile, as a class, scores at least as much as any class in it."""
     label = F.format_string("%010d", "tile").alias("label")

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from termtally import COMPAT, ModelError, classify, scorer_for, train
-from termtally.operators import formulas, packing
+from termtally.operators import formulas, packing, pruning
+from termtally.operators.joins import BROADCAST_SETTING
+from termtally.operators.lookup import Lookup
 from termtally.operators.pruning import TilePruner
 from termtally.operators.scoring import Scorer
 from tests.comparing import assert_rows
+from tests.plans import task_sizes
 from tests.samples import ODD_LABELS, documents, stories
 from tests.test_scoring import expected_predictions
 
@@ -50,3 +53,36 @@ def test_one_tile_needs_no_bounds_and_a_shared_vocabulary_has_none(spark):
     assert_rows(TilePruner(scorer_for(model)).classify(docs), expected)
     with pytest.raises(ModelError, match="scores every token"):
         TilePruner(Scorer(formulas.shared_vocabulary(model)))
+
+
+def test_no_task_sums_all_of_a_large_partition(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_LANES", 2)
+    monkeypatch.setattr(pruning, "TOKENS_PER_BUCKET", 500, raising=False)
+    pruner = TilePruner(scorer_for(train(documents(spark, topical(1, "abc")))))
+    total, sizes = Lookup.total, []
+
+    def recorded(lookup, tokens, *arguments):
+        sizes.extend(task_sizes(tokens.select("doc_id", "term").distinct()))
+        return total(lookup, tokens, *arguments)
+
+    monkeypatch.setattr(Lookup, "total", recorded)
+    assert pruner.classify(documents(spark, topical(2, "abc" * 100)).coalesce(1)).count() == 300
+    assert max(sizes) <= 1000
+
+
+def test_a_broadcast_term_that_a_tile_lacks_gets_no_sums_of_its_own(spark, configure, monkeypatch):
+    configure({BROADCAST_SETTING: 1000})
+    table = spark.range(50).selectExpr("id % 2 AS tile", "'t' || id AS term", "pow(2, id) AS heat")
+    terms = "explode(array('t49', 't48', 't0')) AS term"
+    tokens = spark.range(20).selectExpr("id AS doc_id", "id % 2 AS tile", terms)
+    fetch, missed = Lookup._fetch, set()
+
+    def recorded(lookup, misses, on):
+        missed.update(row.term for row in misses.collect())
+        return fetch(lookup, misses, on)
+
+    monkeypatch.setattr(Lookup, "_fetch", recorded)
+    totals = Lookup.of(table).total(tokens, ["tile", "term"], ["doc_id", "tile"], {"total": "heat"})
+    expected = tokens.join(table, ["tile", "term"]).groupBy("doc_id", "tile").sum("heat")
+    assert sorted(totals.collect()) == sorted(expected.collect())
+    assert missed == {"t0"}
