@@ -1,30 +1,34 @@
 """Fitting the count model by expectation-maximization (Nigam et al., 2000).
 
 Each unlabelled document belongs to every class with its posterior as the weight, so the counts
-are dense. They are kept as one row per term with an array over the classes: both steps then
-cost one row per token, and the vocabulary stays a distributed table. As in a tally, the row
-of the null term counts the documents.
+are dense. They are kept as one row per term with an array over the classes, and the vocabulary
+stays a distributed table. As in a tally, the row of the null term counts the documents.
+
+The documents are stored once, in blocks (see ``blocks``). A block finds its documents' posteriors
+and counts with them in the same task, so an iteration shuffles neither tokens nor posteriors.
 """
 
 import math
+import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtally.functions.scores import best_lane, posteriors
+from termtally.functions.scores import best_lane
 from termtally.functions.tokens import with_marker
-from termtally.functions.vectors import constant_vector, lane_values, vector_sum, vector_total
-from termtally.operators.joins import join_by_document, join_classes
-from termtally.operators.lookup import Lookup
+from termtally.functions.vectors import vector_sum
+from termtally.operators.blocks import Block, Blocks, normalized
+from termtally.operators.joins import Measured, join_classes, measured
 from termtally.operators.model import Model, train
 from termtally.operators.ranking import class_count, index_labels
-from termtally.operators.reuse import cached, materialize
-from termtally.operators.scoring import sum_per_document
-
+from termtally.operators.reuse import materialize
 
-def _occurrences(docs: DataFrame, *carried: str) -> DataFrame:
-    return docs.select(*carried, F.explode(with_marker(F.col("tokens"))).alias("term"))
+# Tasks get these functions with their closure, so executors need not install this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)
@@ -32,57 +36,64 @@ class Mixture:
     """The unlabelled documents, and what stays fixed while a mixture is fitted to them.
 
     Attributes:
+        docs: the documents, each with the marker among its tokens.
         width: the number of classes.
         n_terms: the size of the vocabulary that smoothing spreads over.
         anchor: labelled ``counts`` of the documents' terms, added at every step.
         other_tokens: per class, the labelled tokens of terms that the documents lack.
     """
 
-    docs: DataFrame
+    docs: Blocks
     width: int
     n_terms: int
     anchor: DataFrame
     other_tokens: list[float]
 
-    def maximize(self, memberships: DataFrame) -> DataFrame:
-        """Weighted ``counts`` per term, from each document's ``weights``."""
-        weighted = join_by_document(self.docs, memberships.withColumnRenamed("weights", "counts"))
-        rows = _occurrences(weighted, "counts").unionByName(self.anchor)
-        total = vector_sum("counts", self.width).alias("counts")
-        return materialize(rows.groupBy("term").agg(total))
+    def improve(self, counts: Measured) -> Measured:
+        """New ``counts`` per term, with each document weighted by its posteriors under the old."""
+        scores = self._scoring(counts)
+        weighted = self.docs.per_term(
+            lambda block: [block.sum_per_term(normalized(scores(block))[0])],
+            "counts array<double>",
+            self.docs.send(counts),
+        )
+        rows = weighted.unionByName(self.anchor).repartition(self.docs.n_blocks, "term")
+        return measured(rows.groupBy("term").agg(vector_sum("counts", self.width).alias("counts")))
 
-    def score(self, counts: DataFrame, alpha: float = 1.0) -> DataFrame:
+    def score(self, counts: Measured, alpha: float = 1.0) -> DataFrame:
         """Each document's ``scores`` under the counts, smoothed by ``alpha``."""
-        is_marker = F.col("term").isNull()
-        totals = dict(counts.groupBy(is_marker).agg(vector_sum("counts", self.width)).collect())
-        n_docs = totals.get(True, [1.0] * self.width)
-        n_tokens = totals.get(False, [0.0] * self.width)
+        scores = self._scoring(counts, alpha)
+        scored = self.docs.per_document(
+            lambda block: [scores(block)], "scores array<double>", self.docs.send(counts)
+        )
+        return scored.select("doc_id", "scores")
+
+    def _scoring(self, counts: Measured, alpha: float = 1.0) -> Callable[[Block], np.ndarray]:
+        """The function that scores a block to which the counts were sent."""
+        width, is_marker = self.width, F.col("term").isNull()
+        totals = dict(counts.rows.groupBy(is_marker).agg(vector_sum("counts", width)).collect())
+        n_docs = totals.get(True, [1.0] * width)
+        n_tokens = totals.get(False, [0.0] * width)
         slopes = [
             -math.log(max(1.0, (own + other) / alpha + self.n_terms))
             for own, other in zip(n_tokens, self.other_tokens)
         ]
         log_priors = [math.log(max(n / sum(n_docs), math.ulp(0.0))) for n in n_docs]
-        gains = F.transform("counts", lambda n: F.log1p(n / alpha))
-        weights = F.when(is_marker, constant_vector(log_priors)).otherwise(gains)
-        heat = vector_total(F.col("counts"))
-        table = counts.select("term", weights.alias("weights"), heat.alias("heat"))
-        lanes = {"sums": lane_values("weights[{lane}]", self.width)}
-        sums = sum_per_document(self.docs, Lookup.of(table), lanes)
-        scores = F.zip_with(
-            "sums", constant_vector(slopes), lambda total, slope: total + F.col("n_tokens") * slope
-        )
-        return sums.select("doc_id", scores.alias("scores"))
 
+        def scores(block: Block) -> np.ndarray:
+            weights = np.log1p(block.matrix("counts", block.n_terms, width) / alpha)
+            weights[block.terms().is_null().to_numpy(zero_copy_only=False)] = log_priors
+            sums = block.sum_per_document(lambda _, terms: weights.take(terms, axis=0), width)
+            return sums + np.outer(block.lengths - 1, slopes)
 
-def _memberships(scored: DataFrame) -> DataFrame:
-    return scored.select("doc_id", posteriors(F.col("scores")).alias("weights"))
+        return scores
 
 
-def _dense_counts(model: Model, classes: DataFrame, width: int, docs: DataFrame) -> DataFrame:
+def _dense_counts(model: Model, classes: DataFrame, width: int, docs: Blocks) -> DataFrame:
     """The labelled ``counts`` of every term of either set; ``in_docs`` marks the unlabelled's."""
     lanes = F.sequence(F.lit(0), F.lit(width - 1))
     entry = F.when(F.col("n").isNotNull(), F.struct(F.col("label_index").cast("int"), "n"))
-    doc_terms = _occurrences(docs).distinct()
+    doc_terms = docs.vocabulary.select("term").distinct()
     return materialize(
         join_classes(model.to_tally(), classes)
         .unionByName(doc_terms, allowMissingColumns=True)
@@ -117,21 +128,21 @@ def em_with_unlabelled(
         tally = model.to_tally().withColumn("n", F.col("n").cast("double"))
         return tally, docs.select("doc_id").withColumns(nothing)
 
-    dense = _dense_counts(model, classes, width, docs)
-    anchor = dense.where("in_docs").drop("in_docs")
+    blocks = Blocks.of(docs.withColumn("tokens", with_marker(F.col("tokens"))), width)
+    dense = _dense_counts(model, classes, width, blocks)
+    anchor = measured(dense.where("in_docs").drop("in_docs"))
     untouched = dense.where("NOT in_docs").drop("in_docs")
     sizes = dense.groupBy("in_docs").agg(F.count("term"), vector_sum("counts", width)).collect()
     n_terms = sum(n for _, n, _ in sizes)
     other_tokens = next((sums for in_docs, _, sums in sizes if not in_docs), [0.0] * width)
-    mixture = Mixture(docs, width, n_terms, anchor, other_tokens)
+    mixture = Mixture(blocks, width, n_terms, anchor.rows, other_tokens)
 
     counts = anchor
-    with cached(docs):
-        for _ in range(n_iterations):
-            counts = mixture.maximize(_memberships(mixture.score(counts)))
+    for _ in range(n_iterations):
+        counts = mixture.improve(counts)
 
     tally = (
-        counts.unionByName(untouched)
+        counts.rows.unionByName(untouched)
         .select("term", F.posexplode("counts").alias("label_index", "n"))
         .where(F.col("n") > 0)
     )
