@@ -5,8 +5,9 @@ from one count of the corpus, and all of them are scored in one pass.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtally.functions.dates import utc_date
@@ -15,7 +16,7 @@ from termtally.functions.tokens import term_repeats
 from termtally.operators import counting
 from termtally.operators.corpus import latest_reviews
 from termtally.operators.evaluation import class_outcomes, confusion_counts, is_correct
-from termtally.operators.formulas import multinomial
+from termtally.operators.formulas import multinomial, with_term_totals
 from termtally.operators.joins import candidate_classes, join_by_document, join_classes, repeat_for
 from termtally.operators.model import DOCUMENTED, Model, Preset, class_priors, train, train_variants
 from termtally.operators.prediction import best_class, classify, predict, scorer_for
@@ -52,22 +53,41 @@ def cross_validate(docs: DataFrame, n_folds: int) -> DataFrame:
     )
 
 
-def _own_class_without_document(docs: DataFrame, model: Model, scorer: Scorer) -> DataFrame:
-    """Each document's ``own_score`` under its class's counts less its own, and ``total_docs``."""
+def _sum_evidence(weighed: DataFrame, *keys: Column) -> DataFrame:
+    """Add up a document's ``length``, the ``n_unique`` terms that only it has, and their ``gain``.
+
+    A row without a weight passes its three values on, so sums can be weighed and summed again.
+    """
+    # A weight is ln(n + 1), so the scorer's table serves for the counts as well.
+    others = F.greatest(F.rint(F.exp("weight")) - 1 - F.col("repeats"), F.lit(0))
+    return weighed.groupBy("doc_id", "actual", *keys).agg(
+        F.sum("length").alias("length"),
+        F.sum(F.when(others == 0, F.col("n_unique")).otherwise(0)).alias("n_unique"),
+        F.sum(F.col("gain") + F.col("length") * F.log(others + 1)).alias("gain"),
+    )
+
+
+def _own_evidence(docs: DataFrame, scorer: Scorer) -> DataFrame:
+    """What the rest of its class knows of each document, from one pass over the texts."""
     terms = docs.select(
         "doc_id", F.col("label").alias("actual"), F.inline_outer(term_repeats(F.col("tokens")))
+    ).selectExpr(
+        "*", "zeroifnull(repeats) AS length", "int(term IS NOT NULL) AS n_unique", "0D AS gain"
     )
-    # A weight is ln(n + 1), so the scorer's table serves for the counts as well.
-    others = F.rint(F.exp("weight")) - 1 - F.col("repeats")
-    evidence = (
-        scorer.weigh(terms, weight="actual")
-        .groupBy("doc_id", F.col("actual").alias("label"))
-        .agg(
-            F.zeroifnull(F.sum("repeats")).alias("length"),
-            F.count_if(others == 0).alias("n_unique"),
-            F.zeroifnull(F.sum(F.col("repeats") * F.log(others + 1))).alias("gain"),
-        )
-    )
+    hot, cold = scorer.split()
+    weighed = hot.weigh(terms, weight="actual")
+    if cold is None:
+        return _sum_evidence(weighed)
+    # The terms that the broadcast serves become one row per document. Each other keeps its row.
+    missed = [F.when(F.col("weight") == 0, F.col(key)).alias(key) for key in ("term", "repeats")]
+    parts = materialize(_sum_evidence(weighed, *missed))
+    fetched = cold.weigh(parts.where("term IS NOT NULL"), weight="actual")
+    return _sum_evidence(fetched.unionByName(parts.where("term IS NULL"), allowMissingColumns=True))
+
+
+def _own_class_without_document(docs: DataFrame, model: Model, scorer: Scorer) -> DataFrame:
+    """Each document's ``own_score`` under its class's counts less its own, and ``total_docs``."""
+    evidence = _own_evidence(docs, scorer).withColumnRenamed("actual", "label")
     tokens_left = F.col("n_tokens") - F.col("length")
     denominator = tokens_left + F.col("n_terms") - F.col("n_unique")
     score = (
@@ -87,7 +107,9 @@ def leave_one_out(docs: DataFrame) -> DataFrame:
     """
     docs = counting.labelled(docs)
     model = train(docs)
-    scorer = scorer_for(model)
+    # A term that occurs once leaves with its document, so no model that is scored with knows it.
+    recurring = with_term_totals(model.term_counts).where(F.col("n_all") > 1)
+    scorer = scorer_for(replace(model, term_counts=recurring))
     scored = join_by_document(scorer.score(docs), _own_class_without_document(docs, model, scorer))
     shifted = F.zip_with(
         "scores",
