compare_presets: share weights and sums between the two denominators

Symptom: compare_presets built, stored and scored eight sets of term weights, although add_docs changes only the denominator and just four of them differ.
Evidence: On 281,132 training and 70,493 test documents the hyphen cut ran twice, with identical shuffles of 44 and 42 MB each time, and the 620,650 packed rows were scanned four times.
Fix: Four sets are packed and summed. Both denominators are applied to each document's sums afterwards, and a class is still a candidate only where its denominator is positive.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1496 -> 2037 s, shuffle 3.88 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 7.43 -> 4.17 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 487 -> 308 MB; at 6 GB of input CPU 7029 -> 4462 s, shuffle 20.32 -> 10.47 GB, spill 0.00 -> 0.00 GB, read 44.05 -> 24.63 GB, longest task 128 -> 44 s, peak JVM execution memory of a task 908 -> 575 MB; with hot keys, at 1 GB of input CPU 2153 -> 1574 s, shuffle 3.89 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 7.43 -> 4.17 GB, longest task 45 -> 23 s, peak JVM execution memory of a task 487 -> 308 MB.

@@ -17,10 +17,10 @@ from termtally.errors import ModelError
 from termtally.functions.tokens import with_marker
 from termtally.functions.vectors import PACKED_LANE, lane_values
 from termtally.operators.formulas import Weights
-from termtally.operators.joins import attach
+from termtally.operators.joins import attach, repeat_for
 from termtally.operators.lookup import Lookup, Sums
 from termtally.operators.packing import PackedWeights, pack_weights
-from termtally.operators.reuse import is_literal, literal_table, pin
+from termtally.operators.reuse import is_literal, literal_table, pin, summarize
 
 
 def sum_per_document(
@@ -159,3 +159,33 @@ class Scorer:
                 placed = look_up(placed)
             found = placed.select(*found.columns, weight.alias(name))
         return found.select(*rows.columns, *classes)
+
+
+class SharedSumsScorer(Scorer):
+    """A scorer for variants of which one key, ``name``, changes nothing but the slopes.
+
+    Such variants are packed once and a document's tokens are summed once. A class's ``slope``
+    is a list, with an entry for each of the key's ``values``. Under a value for which the class
+    is no candidate, that entry and the score are null.
+    """
+
+    def __init__(self, variants: Weights, name: str, values: Sequence):
+        by = tuple(key for key in variants.by if key != name)
+        slopes = F.array([F.max(F.when(F.col(name) == value, F.col("slope"))) for value in values])
+        classes = summarize(pin(variants.classes), [*by, "label"], bias=F.max("bias"), slope=slopes)
+        terms = variants.terms.where(F.col(name) == values[0]).drop(name)
+        super().__init__(replace(variants, classes=classes, terms=terms, by=by))
+        self._name, self._values = name, list(values)
+
+    def score(self, docs: DataFrame, count_hits: bool = False) -> DataFrame:
+        """Like ``Scorer.score``, with a row for each of the values."""
+        return super().score(docs.withColumn(self._name, F.lit(self._values[0])), count_hits)
+
+    def _add_up(self, docs: DataFrame, keys: list[str], per_class: dict[str, str]) -> DataFrame:
+        """Sum without the key, then repeat the sums for each value, beside its slopes."""
+        others = [key for key in keys if key != self._name]
+        sums = super()._add_up(docs.drop(self._name), others, per_class)
+        place = F.array_position(F.lit(self._values), F.col(self._name)) - 1
+        slopes = F.transform("slopes", lambda by_value: by_value[F.col("_place")])
+        repeated = repeat_for(sums, self._name, self._values).withColumn("_place", place)
+        return repeated.withColumn("slopes", slopes).drop("_place")

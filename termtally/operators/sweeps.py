@@ -1,7 +1,8 @@
 """Trying several settings at once: one count of the training set, one scoring of the test set."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
@@ -14,14 +15,16 @@ from termtally.operators.joins import repeat_for, with_totals
 from termtally.operators.model import Model, Preset, train_variants
 from termtally.operators.prediction import classify
 from termtally.operators.reuse import pin
-from termtally.operators.scoring import Scorer
+from termtally.operators.scoring import Scorer, SharedSumsScorer
 from termtally.operators.splitting import nested_shares
 
 SWITCHES = ("drop_first", "cut_hyphens", "add_docs")
 
 
-def _predictions(test: DataFrame, variants: Weights) -> DataFrame:
-    return classify(test, Scorer(variants.needed_for(test)))
+def _predictions(
+    test: DataFrame, variants: Weights, scorer: Callable[[Weights], Scorer] = Scorer
+) -> DataFrame:
+    return classify(test, scorer(variants.needed_for(test)))
 
 
 def _settings(test: DataFrame, **values: Sequence) -> DataFrame:
@@ -108,11 +111,13 @@ def compare_presets(training: DataFrame, test: DataFrame) -> DataFrame:
             for cut, add in product([False, True], repeat=2)
         ]
     )
+    # The denominator has no part in the priors or in the weights of terms.
+    scorer = partial(SharedSumsScorer, name="add_docs", values=(False, True))
     test = counting.labelled(test)
     is_documented = ~F.greatest(*SWITCHES)
     baseline = F.max(F.when(is_documented, F.col("predicted"))).over(Window.partitionBy("doc_id"))
     outcomes = (
-        _predictions(test, variants)
+        _predictions(test, variants, scorer)
         .withColumn("baseline", baseline)
         .groupBy(*SWITCHES)
         .agg(

@@ -3,16 +3,20 @@
 All documents are made up for the tests.
 """
 
+from itertools import product
 from math import log
 
 import pytest
 
 from termtally.operators.joins import BROADCAST_SETTING
 from termtally.operators.lookup import Lookup
+from termtally.operators.sweeps import compare_presets
 from termtally.operators.validation import leave_one_out
 from tests.comparing import assert_rows
 from tests.samples import documents, stories
 
+SETTINGS = list(product([False, True], repeat=3))
+
 
 @pytest.fixture
 def lookups(monkeypatch):
@@ -67,3 +71,26 @@ def test_leave_one_out_with_nulls_and_repeated_ids(spark, any_size):
         (6, "c", "b", log(3 / 6 / 3)),
     ]
     assert_rows(leave_one_out(documents(spark, rows)), expected)
+
+
+def test_compare_presets_packs_a_term_once_for_both_denominators(spark, lookups):
+    docs = documents(spark, [(1, "a", "x x"), (2, "b", "x x x")])
+    assert compare_presets(docs, docs).count() == len(SETTINGS)
+    assert [table.count() for table in lookups] == [len(SETTINGS) // 2]
+
+
+def test_compare_presets_with_nulls_and_repeated_ids(spark, any_size):
+    training = [(1, "a", "x"), (1, "a", "x"), (None, "b", "y-z"), (3, None, "x"), (4, "a", None)]
+    training += [(i, "silent", "") for i in range(5, 9)]
+    test = [(1, "a", "x"), (1, "a", "x"), (None, "b", "y"), (2, "silent", ""), (2, "a", "")]
+    test += [(3, None, "x"), (4, "a", None)]
+    # Only add_docs makes a class without tokens a candidate, and drop_first leaves no other.
+    outcomes = [(2, 0), (2, 3), (3, 1), (3, 3), (0, 4), (2, 2), (0, 4), (2, 2)]
+    expected = [(*setting, 6, *outcome) for setting, outcome in zip(SETTINGS, outcomes)]
+    assert_rows(compare_presets(documents(spark, training), documents(spark, test)), expected)
+
+
+def test_compare_presets_with_an_empty_set(spark):
+    some, none = documents(spark, [(1, "a", "x y")]), documents(spark, [])
+    assert_rows(compare_presets(none, some), [(*setting, 1, 0, 0) for setting in SETTINGS])
+    assert_rows(compare_presets(some, none), [(*setting, 0, 0, 0) for setting in SETTINGS])
