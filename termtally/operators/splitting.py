@@ -54,8 +54,9 @@ def class_ranks(docs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     and a label are one document, and share its rank.
     """
     drawn = _with_draws(docs.select("doc_id", "label").distinct(), seed, None)
-    ranked = _ranked(drawn.join(_buckets(drawn, ["label"]), ["label", "_bucket"]), ["label"])
-    ranks = measured(ranked.select("doc_id", "label", "rank", "class_size"))
+    # An inner join would push a null check into one side, and the two could not share a scan.
+    bucketed = drawn.join(_buckets(drawn, ["label"]), ["label", "_bucket"], "left")
+    ranks = measured(_ranked(bucketed, ["label"]).select("doc_id", "label", "rank", "class_size"))
     return join_narrow(docs, ranks, ["label"]).select(*docs.columns, "rank", "class_size")
 
 

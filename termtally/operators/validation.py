@@ -35,11 +35,13 @@ def cross_validate(docs: DataFrame, n_folds: int) -> DataFrame:
     """Classify each ``fold`` by the model of the others, and count the outcome per class."""
     folds = range(n_folds)
     docs = docs.withColumn("fold", F.col("fold").cast("int"))
-    model = train_variants(docs, "fold", {fold: F.col("fold") != fold for fold in folds})
-    # Only a term of two or more folds is ever looked up in a model that knows it, and such a
-    # term is in the model of every fold.
-    n_models = F.size(F.collect_set("fold").over(Window.partitionBy("term")))
-    useful = model.term_counts.withColumn("n_models", n_models).where(F.col("n_models") == n_folds)
+    other_folds = {fold: F.col("fold") != fold for fold in folds}
+    model = train_variants(docs, "fold", other_folds, term_totals=True)
+    # A fold's model is only asked for the fold's own terms: those of which it lacks some tokens.
+    # Each token is counted in all models but one, so their sum tells how many there are in all.
+    totals = F.col("term_totals")
+    is_in_fold = totals[F.col("fold")] * (n_folds - 1) < sum(totals[fold] for fold in folds)
+    useful = model.term_counts.where(is_in_fold)
     predictions = predict(docs, Model(useful, model.class_stats, by=model.by))
 
     counts = pin(confusion_counts(predictions, ["fold"]))

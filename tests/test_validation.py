@@ -3,16 +3,23 @@
 All documents are made up for the tests.
 """
 
+from functools import reduce
 from itertools import product
 from math import log
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termtally.operators.joins import BROADCAST_SETTING
 from termtally.operators.lookup import Lookup
+from termtally.operators.splitting import assign_folds, class_ranks
 from termtally.operators.sweeps import compare_presets
-from termtally.operators.validation import leave_one_out
+from termtally.operators.validation import cross_validate, leave_one_out
+from termtally.sources.tables import write_table
+from tests.brute_force import Counts, winner
 from tests.comparing import assert_rows
+from tests.plans import nodes_of, watch_checkpoints
 from tests.samples import documents, stories
 
 SETTINGS = list(product([False, True], repeat=3))
@@ -94,3 +101,57 @@ def test_compare_presets_with_an_empty_set(spark):
     some, none = documents(spark, [(1, "a", "x y")]), documents(spark, [])
     assert_rows(compare_presets(none, some), [(*setting, 1, 0, 0) for setting in SETTINGS])
     assert_rows(compare_presets(some, none), [(*setting, 0, 0, 0) for setting in SETTINGS])
+
+
+def in_folds(spark, *folds):
+    """Documents with their ``fold``, from one list of rows per fold."""
+    parts = [documents(spark, rows).withColumn("fold", F.lit(i)) for i, rows in enumerate(folds)]
+    return reduce(DataFrame.union, parts)
+
+
+def test_a_folds_model_is_packed_with_only_the_terms_of_that_fold(spark, lookups):
+    folds = [(1, "a", "all two own own")], [(2, "b", "all two")], [(3, "a", "all")]
+    cross_validate(in_folds(spark, *folds), 3)
+    packed = [(0, "all"), (1, "all"), (2, "all"), (0, "two"), (1, "two")]
+    assert_rows(lookups[0].select("fold", "term"), packed)
+
+
+def test_folds_are_ranked_from_one_scan(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.adaptive.enabled": False})
+    docs = write_table(documents(spark, stories(1, ["a", "b"], 20)), str(tmp_path / "docs"))
+
+    def count_scans(frame):
+        nodes = nodes_of(frame._jdf.queryExecution().executedPlan())
+        return sum("parquet" in node.nodeName() for node in nodes)
+
+    scans = watch_checkpoints(spark, monkeypatch, count_scans)
+    assert assign_folds(docs, 5).count() == 20
+    assert scans == [1]
+
+
+def test_ranks_are_broadcast_with_the_id_as_their_only_key(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    folded = assign_folds(documents(spark, stories(1, ["a", "b"], 20)), 5)
+    nodes = nodes_of(folded._jdf.queryExecution().executedPlan())
+    assert [node.rightKeys().size() for node in nodes if "Join" in node.nodeName()] == [1]
+
+
+def test_null_ids_take_the_first_rank_and_are_left_out(spark, any_size):
+    rows = [(None, "a", ""), (None, "a", ""), (1, "a", ""), (None, "b", ""), (2, None, "")]
+    assert_rows(class_ranks(documents(spark, rows)).drop("tokens"), [(1, "a", 1, 2)])
+
+
+def test_cross_validation_with_nulls_and_repeated_ids_equals_retraining(spark, any_size):
+    folds = [stories(i, ["a", "b", "c", None], 15, first_id=20 * i, focus=0.1) for i in range(3)]
+    folds[0] += [(70, "a", ["rare", "b1"])] * 2 + [(None, "b", ["rare"]), (71, "lone", [])]
+    folds[1] += [(70, "c", ["rare", "rare"])]
+    folds.append([])
+    expected = []
+    for fold, rows in enumerate(folds):
+        counts = Counts(row for other in folds if other is not rows for row in other)
+        winners = {(i, label): winner(counts.scores(tokens)) for i, label, tokens in rows if label}
+        for label in ("a", "b", "c", "lone"):
+            own = [predicted for (_, actual), predicted in winners.items() if actual == label]
+            n_predicted = list(winners.values()).count(label)
+            expected.append((fold, label, len(own), n_predicted, own.count(label)))
+    assert_rows(cross_validate(in_folds(spark, *folds), len(folds)), expected)
